@@ -1,0 +1,24 @@
+"""Lists and maps as constant columns."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A typed list or dict as one literal, which is far cheaper to build than a literal per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def strings(values: Iterable[str]) -> Column:
+    """A constant array of strings; it may be empty."""
+    return constant(list(values), "array<string>")
+
+
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of doubles; it may be empty."""
+    return constant([float(value) for value in values], "array<double>")
