@@ -19,7 +19,7 @@ from tagloom.features.embedding import Encoder
 from tagloom.features.svd import SVD_RANK, fit_directions, project
 from tagloom.features.tfidf import MAX_TERMS, MAX_TERMS_WITH_BIGRAMS, MIN_DOCUMENT_FREQUENCY, Vocabulary
 from tagloom.features.vectors import Shape, unit_length
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings
 from tagloom.functions.text import minimal_text, terms, with_ngrams
 from tagloom.operators.cleaning import TextCleaner
 from tagloom.plans.bounded import collect_bounded

@@ -33,10 +33,10 @@ def fit_directions(features: DataFrame, n_sparse: int, rank: int = SVD_RANK, see
 
     There are `rank` of them, or fewer if the matrix has fewer rows or columns.
     """
+    if n_sparse == 0:
+        return np.zeros((0, 0))
     with Blocks(features.select(*FEATURE_COLUMNS), lambda batch: feature_block(batch, n_sparse, 0)) as blocks:
         rank = min(rank, blocks.n_rows, n_sparse)
-        if rank == 0:
-            return np.zeros((n_sparse, 0))
         width = min(rank + _SPARE_DIRECTIONS, blocks.n_rows, n_sparse)
         image = np.random.default_rng(seed).standard_normal((n_sparse, width), np.float32)
         captured = 0.0

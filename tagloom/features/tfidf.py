@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import with_total_marker
 from tagloom.plans.bounded import collect_bounded
 from tagloom.plans.lookup import WordTable, broadcast_lookup, list_offsets, match_tokens
 
@@ -35,24 +36,24 @@ class Vocabulary:
         cls, docs: DataFrame, terms: Column, max_terms: int = MAX_TERMS, min_df: int = MIN_DOCUMENT_FREQUENCY
     ) -> Vocabulary:
         """Of the terms in at least `min_df` documents, keep the `max_terms` commonest; the first on ties."""
-        size = Observation()
-        # A document lists its distinct terms first and then all of them, so one pass counts both ways.
+        # A document lists a null, its distinct terms and then all of them. One pass thus counts the
+        # documents, the document frequencies and the occurrences.
         occurrences = (
-            docs.observe(size, F.count("*").alias("n_docs"))
-            .select(terms.alias("terms"))
-            .select("terms", F.array_distinct("terms").alias("distinct"))
-            .select(F.size("distinct").alias("n_distinct"), F.posexplode(F.concat("distinct", "terms")))
+            docs.select(terms.alias("terms"))
+            .select("terms", with_total_marker(F.array_distinct("terms")).alias("distinct"))
+            .select(F.size("distinct").alias("n_distinct"), F.posexplode_outer(F.concat("distinct", "terms")))
         )
-        is_distinct = F.col("pos") < F.col("n_distinct")
+        n_occurrences = F.count_if(F.col("pos") >= F.col("n_distinct"))
         commonest = (
             occurrences.groupBy(F.col("col").alias("term"))
-            .agg(F.count_if(is_distinct).alias("df"), F.count_if(~is_distinct).alias("total_count"))
+            .agg((F.count("*") - n_occurrences).alias("df"), n_occurrences.alias("total_count"))
             .where(F.col("df") >= min_df)
-            .orderBy(F.desc("total_count"), "term")
-            .limit(max_terms)
+            .orderBy(F.isnotnull("term"), F.desc("total_count"), "term")
+            .limit(max_terms + 1)
         )
-        table = collect_bounded(commonest, VOCABULARY_LIMIT, "the vocabulary")
-        n_docs = size.get["n_docs"] if table.num_rows else 0
+        table = collect_bounded(commonest, VOCABULARY_LIMIT + 1, "the vocabulary")
+        n_docs = sum(table.filter(table["term"].is_null())["df"].to_pylist())
+        table = table.drop_null()
         idf = np.log((1 + n_docs) / (1 + table["df"].to_numpy())) + 1
         return cls(docs.sparkSession, table.append_column("idf", pa.array(idf)))
 

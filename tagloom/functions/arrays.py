@@ -1,4 +1,4 @@
-"""Lists and maps as constant columns."""
+"""Constant arrays and maps, and a marker for counting totals."""
 
 from __future__ import annotations
 
@@ -22,3 +22,11 @@ def strings(values: Iterable[str]) -> Column:
 def doubles(values: Iterable[float]) -> Column:
     """A constant array of doubles; it may be empty."""
     return constant([float(value) for value in values], "array<double>")
+
+
+def with_total_marker(values: Column) -> Column:
+    """An array of strings followed by a null that stands for the row itself.
+
+    Exploded and grouped, this counts per value and over all rows in the same pass.
+    """
+    return F.concat(values, F.array(F.lit(None).cast("string")))

@@ -7,7 +7,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import constant
+from tagloom.functions.arrays import constant
 
 # The rest of a tag: up to the first > outside a quoted attribute value.
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""

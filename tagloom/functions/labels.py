@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings
 
 _LABEL_COLUMN = re.compile(r"label[ _]\d+", re.IGNORECASE)
 
@@ -34,14 +34,6 @@ def label_code(label: Column) -> Column:
     return F.substring_index(label, " - ", 1)
 
 
-def labels_and_total(labels: Column) -> Column:
-    """The labels followed by a null that stands for the document itself.
-
-    Exploded and grouped, this counts per label and over all documents in the same pass.
-    """
-    return F.concat(labels, F.array(F.lit(None).cast("string")))
-
-
 def encode_target(labels: Column, dictionary: Iterable[str]) -> Column:
     """One entry per dictionary label: 1 if it is among `labels`, else 0."""
     return F.transform(strings(dictionary), lambda label: F.array_contains(labels, label).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings
 from tagloom.functions.labels import label_code
 from tagloom.jobs.inputs import Inputs
 from tagloom.operators import labels

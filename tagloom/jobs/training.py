@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.features.featurizer import EMBEDDING, FUSED, LATENT, MINIMAL_WORDS, WORDS, WORDS_AND_PAIRS, WORDS_AND_TYPE
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings
 from tagloom.jobs.inputs import Inputs
 from tagloom.learning import validation
 from tagloom.learning.baseline import commonest_labels

@@ -35,8 +35,7 @@ class Descent:
             step = self.trial - self.best
             slope = float(self._gradient @ step)
             if not value <= self._value + _SUFFICIENT_DECREASE * slope:
-                parabola_minimum = -slope / (2 * (value - self._value - slope))
-                self._try(step * min(0.5, max(0.02, parabola_minimum)))
+                self._try(step * _shortening(value - self._value, slope, float(gradient @ step)))
                 return
             change = gradient - self._gradient
             if (curvature := float(step @ change)) > 0:
@@ -62,6 +61,18 @@ class Descent:
         return direction
 
 
+def _shortening(rise: float, start_slope: float, end_slope: float) -> float:
+    """The share of a step that was too long at which the function should be lowest.
+
+    Hinge losses run straight up to a kink and only then bend upwards. Modelling that, rather than a
+    single parabola, avoids creeping up to the kink in many short steps.
+    """
+    excess, turn = rise - start_slope, end_slope - start_slope
+    bent_share = 2 * excess / turn if turn > 0 else 1.0
+    lowest = 1 - bent_share * end_slope / turn if bent_share < 1 else -start_slope / (2 * excess)
+    return min(0.9, max(0.001, lowest))
+
+
 def minimize(
     descents: Sequence[Descent],
     evaluate: Callable[[list[int], np.ndarray], tuple[np.ndarray, np.ndarray]],

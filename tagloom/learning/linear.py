@@ -25,9 +25,9 @@ from tagloom.plans.matrices import multiply, sparse_matrix, to_cells, to_lists,
 C_GRID = (0.01, 0.1, 0.5, 1.0, 5.0, 10.0)
 
 # The preconditioner assumes that about this many negatives per positive end up near the boundary,
-# and trusts the resulting diagonal of the Hessian only in part (Hsia, Chiang and Lin, 2018).
+# and damps the resulting diagonal of the Hessian (Hsia, Chiang and Lin, 2018).
 _CLOSE_NEGATIVES = 3.0
-_DIAGONAL_TRUST = 0.3
+_DAMPING = 3.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,7 +133,7 @@ def solve(blocks: Blocks, problems: Sequence[Problem], loss: Loss, max_iter: int
     descents = [
         Descent(
             coefficients[:, column].copy(),
-            _preconditioner(first_moments, second_moments, labels[column], costs[:, column] * loss.curvature),
+            _preconditioner(first_moments, second_moments, labels[column], problems[column].c * loss.curvature),
             loss.tolerance,
         )
         for column in varied
@@ -175,16 +175,15 @@ def _statistics(block: Block, parameters: tuple) -> Sums:
 
 
 def _preconditioner(
-    first_moments: np.ndarray, second_moments: np.ndarray, label: int, curvatures: np.ndarray
+    first_moments: np.ndarray, second_moments: np.ndarray, label: int, curvature: float
 ) -> Callable[[np.ndarray], np.ndarray]:
     """The inverse of a Hessian that is diagonal once the features are centred, which frees the intercept."""
     n_positive, n_all = first_moments[-1, [label, -1]]
-    positive, negative = curvatures
-    negative = min(negative, _CLOSE_NEGATIVES * positive * n_positive / max(n_all - n_positive, 1))
-    first, second = ((positive - negative) * m[:, label] + negative * m[:, -1] for m in (first_moments, second_moments))
-    means = (first / first[-1]).astype(np.float32)
-    diagonal = (1 + _DIAGONAL_TRUST * np.maximum(second - first * means, 0)).astype(np.float32)
-    means[-1], diagonal[-1] = 0, _DIAGONAL_TRUST * first[-1]
+    share = min(1, _CLOSE_NEGATIVES * n_positive / max(n_all - n_positive, 1))
+    first, second = (curvature * ((1 - share) * m[:, label] + share * m[:, -1]) for m in (first_moments, second_moments))
+    means = first / first[-1]
+    diagonal = _DAMPING + np.maximum(second - first * means, 0)
+    means[-1], diagonal[-1] = 0, first[-1]
 
     def apply(gradient: np.ndarray) -> np.ndarray:
         step = (gradient - means * gradient[-1]) / diagonal

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.features.featurizer import Featurizer, Preparer
-from tagloom.functions.constants import constant, strings
+from tagloom.functions.arrays import constant, strings
 from tagloom.functions.decisions import just_above
 from tagloom.learning.base import Classifier
 from tagloom.learning.linear import LinearModel

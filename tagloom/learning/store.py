@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.features.embedding import Encoder, WordVectorEncoder
@@ -62,9 +62,9 @@ def save_model(spark: SparkSession, model: TextModel, path: str) -> None:
         tables["word_vectors"] = encoder.vectors
 
     def write(name: str) -> dict:
-        size = Observation()
-        tables[name].observe(size, F.count("*").alias("n_rows")).write.mode("overwrite").parquet(f"{path}/{name}")
-        return {"schema": tables[name].schema.toDDL(), **size.get}
+        table = tables[name]
+        table.write.mode("overwrite").parquet(f"{path}/{name}")
+        return {"schema": table.schema.toDDL(), "n_rows": table.count()}
 
     manifest = {
         "format": FORMAT_VERSION,

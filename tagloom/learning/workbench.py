@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.features.featurizer import WORDS, FeatureSpec, Featurizer, Preparer
 from tagloom.features.vectors import FEATURE_COLUMNS
-from tagloom.functions.constants import doubles
+from tagloom.functions.arrays import doubles
 from tagloom.functions.labels import encode_target
 from tagloom.learning.base import Learner, TrainingSet
 from tagloom.learning.linear import C_GRID, LinearModel, LinearSVM
@@ -196,7 +196,7 @@ class Workbench:
             .withColumn("score_vector", F.slice("score_vector", F.col("part") * n_labels + 1, n_labels))
             .withColumn("scores", labelled_scores(self.labels))
         )
-        if recipe.thresholds == "default":
+        if recipe.thresholds == "default" or not self.labels:
             thresholds, decided = None, decide(scored, joint.model.threshold_map)
         else:
             thresholds = checkpoint(tune_thresholds(scored, self.labels, recipe.thresholds, ["c"]))

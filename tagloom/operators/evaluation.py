@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import constant, strings
-from tagloom.functions.labels import label_code, labels_and_total
+from tagloom.functions.arrays import constant, strings, with_total_marker
+from tagloom.functions.labels import label_code
 from tagloom.functions.numbers import correlation, f1_score, ratio, total
 from tagloom.operators.labels import RELIABLE_SUPPORT, LabelCounts
 
@@ -50,7 +50,7 @@ def _outcome_counts(decided: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         decided.select(*keys, "label_set", "predicted", F.array_union("label_set", "predicted").alias("touched"))
         .withColumns({"jaccard": ratio(n_hits, n_touched), "is_exact": n_hits == n_touched})
-        .withColumn("label", F.explode(labels_and_total(F.col("touched"))))
+        .withColumn("label", F.explode(with_total_marker(F.col("touched"))))
         .groupBy(*keys, "label")
         .agg(
             F.count_if(held & given).alias("tp"),
@@ -230,7 +230,7 @@ def compare_runs(decided: DataFrame, labels: Sequence[str], run_col: str = "run_
             F.first("label_set").alias("label_set"),
             F.sort_array(F.collect_list(F.struct(F.col(run_col).alias("run"), "predicted"))).alias("verdicts"),
         )
-        .withColumn("label", F.explode(labels_and_total(F.array_union("label_set", F.flatten("verdicts.predicted")))))
+        .withColumn("label", F.explode(with_total_marker(F.array_union("label_set", F.flatten("verdicts.predicted")))))
         .select(
             label,
             F.array_contains("label_set", label).alias("held"),

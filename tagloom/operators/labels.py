@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings, with_total_marker
 from tagloom.functions.labels import (
     decode_target,
     encode_target,
@@ -20,7 +20,6 @@ from tagloom.functions.labels import (
     label_columns,
     label_list,
     label_set,
-    labels_and_total,
 )
 from tagloom.plans.bounded import collect_bounded
 
@@ -54,7 +53,7 @@ def with_label_set(corpus: DataFrame) -> DataFrame:
 
 def count_labels(docs: DataFrame) -> LabelCounts:
     """Count documents per label, and collect the counts after checking the size of the dictionary."""
-    counts = docs.select(F.explode(labels_and_total(F.col("label_set"))).alias("label")).groupBy("label").count()
+    counts = docs.select(F.explode(with_total_marker(F.col("label_set"))).alias("label")).groupBy("label").count()
     table = collect_bounded(counts, MAX_LABELS + 1, "the label dictionary").to_pydict()
     by_label = dict(zip(table["label"], table["count"]))
     return LabelCounts(by_label.pop(None, 0), by_label)

@@ -18,8 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import constant, strings
-from tagloom.functions.labels import labels_and_total
+from tagloom.functions.arrays import constant, strings, with_total_marker
 from tagloom.operators.labels import count_labels
 from tagloom.plans.bounded import collect_bounded
 
@@ -171,7 +170,7 @@ def with_copies(train: DataFrame, rare_share: float = RARE_SHARE, factor: int =
 def oversampling_report(train: DataFrame) -> DataFrame:
     """Rows before and after repetition by `n_copies`: per label, and under a null label in total."""
     return (
-        train.select("n_copies", F.explode(labels_and_total(F.col("label_set"))).alias("label"))
+        train.select("n_copies", F.explode(with_total_marker(F.col("label_set"))).alias("label"))
         .groupBy("label")
         .agg(F.count("*").alias("n_before"), F.sum("n_copies").alias("n_after"))
     )

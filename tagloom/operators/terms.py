@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.labels import labels_and_total
+from tagloom.functions.arrays import with_total_marker
 from tagloom.plans.storage import checkpoint
 
 REPORT_VOCABULARY_SIZE = 8_000
@@ -36,7 +36,7 @@ def top_terms_per_label(
 ) -> DataFrame:
     """The `k` terms of the report vocabulary that occur most often in each label's documents."""
     counts = checkpoint(
-        docs.select(labels_and_total(F.col("label_set")).alias("labels"), terms.alias("terms"))
+        docs.select(with_total_marker(F.col("label_set")).alias("labels"), terms.alias("terms"))
         .select(F.explode_outer("labels").alias("label"), "terms")
         .select("label", F.explode_outer("terms").alias("term"))
         .groupBy("label", "term")

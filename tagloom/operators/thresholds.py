@@ -12,9 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import constant
+from tagloom.functions.arrays import constant, with_total_marker
 from tagloom.functions.decisions import just_above
-from tagloom.functions.labels import labels_and_total
 from tagloom.functions.numbers import count_reached, f1_score, ratio
 from tagloom.operators.evaluation import each_label_or_own
 from tagloom.plans.storage import checkpoint
@@ -41,7 +40,7 @@ def score_events(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     and one without a label, which counts the document.
     """
     no_score = F.lit(None).cast("double").alias("score")
-    tallies = F.transform(labels_and_total(F.col("label_set")), lambda label: F.struct(label.alias("label"), no_score))
+    tallies = F.transform(with_total_marker(F.col("label_set")), lambda label: F.struct(label.alias("label"), no_score))
     events = scored.select(*keys, "label_set", F.inline(F.concat("scores", tallies)))
     return events.select(*keys, "label", "score", F.array_contains("label_set", F.col("label")).alias("held"))
 

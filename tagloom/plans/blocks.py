@@ -16,6 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from tagloom.plans.storage import checkpoint
 
@@ -28,7 +29,7 @@ MAX_ROWS_PER_TASK = 250_000
 # The most partial sums that one task, or the final step, has to add.
 FAN_IN = 16
 
-_SCHEMA = "value binary"
+_SCHEMA = StructType().add("value", BinaryType())
 
 
 def _encode(value: object) -> pa.RecordBatch:
@@ -63,9 +64,11 @@ class Blocks:
         self._context = rows.sparkSession.sparkContext
         busy_cores = min(self._context.defaultParallelism, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
         self._n_tasks = max(2, busy_cores, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
-        self._frame = rows.coalesce(self._n_tasks).mapInArrow(
+        packed = rows.coalesce(self._n_tasks).mapInArrow(
             lambda batches: (_encode(pack(batch)) for batch in batches if batch.num_rows), _SCHEMA
         )
+        # A lost executor's blocks are read back from the checkpoint instead of being cleaned and vectorised again.
+        self._frame = checkpoint(packed)
 
     def __enter__(self) -> Blocks:
         self._frame.persist()

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.constants import strings
+from tagloom.functions.arrays import strings
 from tagloom.sources import files
 from tagloom.sources.tables import LABELLED, UNLABELLED
 

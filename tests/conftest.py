@@ -5,6 +5,7 @@ import pytest
 
 from tagloom.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import JobRunner
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,11 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def jobs(spark):
+    """Runs each job once per data folder, a few at a time, and keeps its result for all tests."""
+    runner = JobRunner(spark)
+    yield runner
+    runner.close()

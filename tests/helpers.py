@@ -1,11 +1,33 @@
-"""Comparing results with expectations."""
+"""Running jobs and comparing their results with expectations."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+class JobRunner:
+    """Small jobs mostly wait for Spark, so starting them ahead of their tests shortens the suite."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(4)
+        self._results: dict[tuple, Future] = {}
+
+    def start(self, job: Callable, data_dir: str) -> Future:
+        if (job, data_dir) not in self._results:
+            self._results[job, data_dir] = self._pool.submit(lambda: job(self._spark, data_dir).toArrow())
+        return self._results[job, data_dir]
+
+    def result(self, job: Callable, data_dir: str) -> pa.Table:
+        return self.start(job, data_dir).result()
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
