@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from tagloom.functions.text import ENCODER_CHARS, TERM_PATTERN, encoder_text, terms
+from tagloom.functions.text import ENCODER_CHARS, encoder_text
+from tagloom.functions.tokens import Tokens, TokenSource, match, terms
 from tagloom.plans.bounded import collect_bounded
-from tagloom.plans.lookup import WordTable, match_tokens
+from tagloom.plans.lookup import WordTable
 from tagloom.plans.matrices import multiply, sparse_matrix, to_lists
 
 DEFAULT_SENTENCE_MODEL = "all-MiniLM-L6-v2"
@@ -66,11 +67,11 @@ class WordVectorEncoder:
         """Add `embedding` and `n_known`, the number of words behind it. Without any, the vector is zero."""
         width = self.width
 
-        def average(words: pa.ListArray, table: pa.Table) -> pa.StructArray:
+        def average(words: Tokens, table: pa.Table) -> pa.StructArray:
             n_known, means = _mean_vectors(words, table, width)
             return pa.StructArray.from_arrays([pa.array(n_known), to_lists(means)], ["n_known", "embedding"])
 
-        opening = terms(encoder_text(text, self.max_chars))
+        opening = TokenSource(encoder_text(text, self.max_chars), terms)
         encoded = self._table.look_up(docs, "_encoded", opening, average, "n_known int, embedding array<float>")
         return encoded.select(*docs.columns, "_encoded.*")
 
@@ -81,16 +82,15 @@ class WordVectorEncoder:
         shared = self.vectors.sparkSession.sparkContext.broadcast(table)
 
         def encode(texts: Sequence[str], batch_size: int) -> np.ndarray:
-            spaced = pc.replace_substring_regex(pa.array(texts, pa.string()), rf"(?s)({TERM_PATTERN})|.", r"\1 ")
-            return _mean_vectors(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced)), shared.value, width)[1]
+            return _mean_vectors(terms(pa.array(texts, pa.string())), shared.value, width)[1]
 
         return lambda: SimpleNamespace(encode=encode)
 
 
-def _mean_vectors(words: pa.ListArray, table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    documents, entries = match_tokens(words, table["word"])
-    n_known = np.bincount(documents, minlength=len(words)).astype(np.int32)
-    shares = sparse_matrix(documents, entries, 1 / n_known[documents], len(words))
+def _mean_vectors(words: Tokens, table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    documents, entries = match(words, table["word"])
+    n_known = np.bincount(documents, minlength=words.n_documents).astype(np.int32)
+    shares = sparse_matrix(documents, entries, 1 / n_known[documents], words.n_documents)
     return n_known, multiply(shares, pc.list_flatten(table["embedding"]).to_numpy().reshape(-1, width))
 
 

@@ -7,7 +7,7 @@ can be cached and shared by all folds and experiments. A `Featurizer` holds what
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
 import numpy as np
@@ -20,7 +20,8 @@ from tagloom.features.svd import SVD_RANK, fit_directions, project
 from tagloom.features.tfidf import MAX_TERMS, MAX_TERMS_WITH_BIGRAMS, MIN_DOCUMENT_FREQUENCY, Vocabulary
 from tagloom.features.vectors import Shape, unit_length
 from tagloom.functions.arrays import strings
-from tagloom.functions.text import minimal_text, terms, with_ngrams
+from tagloom.functions.text import minimal_text
+from tagloom.functions.tokens import TokenSource, terms
 from tagloom.operators.cleaning import TextCleaner
 from tagloom.plans.bounded import collect_bounded
 
@@ -53,9 +54,9 @@ class FeatureSpec:
             raise ValueError("latent coordinates need a text to compute TF-IDF on")
 
     @property
-    def terms(self) -> Column:
+    def terms(self) -> TokenSource:
         """The terms of a prepared document."""
-        return with_ngrams(terms(F.col(_TEXT_COLUMNS[self.text])), self.ngrams)
+        return TokenSource(F.col(_TEXT_COLUMNS[self.text]), partial(terms, ngrams=self.ngrams))
 
 
 WORDS = FeatureSpec()

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import with_total_marker
+from tagloom.functions.tokens import Tokens, TokenSource, count_pairs, match, regroup
+from tagloom.operators.terms import term_statistics
 from tagloom.plans.bounded import collect_bounded
-from tagloom.plans.lookup import WordTable, broadcast_lookup, list_offsets, match_tokens
+from tagloom.plans.lookup import broadcast_lookup
 
 MAX_TERMS = 20_000
 MAX_TERMS_WITH_BIGRAMS = 30_000
@@ -33,21 +34,14 @@ class Vocabulary:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, terms: Column, max_terms: int = MAX_TERMS, min_df: int = MIN_DOCUMENT_FREQUENCY
+        cls, docs: DataFrame, terms: TokenSource, max_terms: int = MAX_TERMS, min_df: int = MIN_DOCUMENT_FREQUENCY
     ) -> Vocabulary:
         """Of the terms in at least `min_df` documents, keep the `max_terms` commonest; the first on ties."""
-        # A document lists a null, its distinct terms and then all of them. One pass thus counts the
-        # documents, the document frequencies and the occurrences.
-        occurrences = (
-            docs.select(terms.alias("terms"))
-            .select("terms", with_total_marker(F.array_distinct("terms")).alias("distinct"))
-            .select(F.size("distinct").alias("n_distinct"), F.posexplode_outer(F.concat("distinct", "terms")))
-        )
-        n_occurrences = F.count_if(F.col("pos") >= F.col("n_distinct"))
+        # The row of the null term, which counts the documents, is sorted first so that it is collected too.
         commonest = (
-            occurrences.groupBy(F.col("col").alias("term"))
-            .agg((F.count("*") - n_occurrences).alias("df"), n_occurrences.alias("total_count"))
+            term_statistics(docs, terms)
             .where(F.col("df") >= min_df)
+            .select("term", "df", F.col("n").alias("total_count"))
             .orderBy(F.isnotnull("term"), F.desc("total_count"), "term")
             .limit(max_terms + 1)
         )
@@ -69,45 +63,21 @@ class Vocabulary:
         """The vocabulary as a table: term, term_idx, the fitted counts and idf."""
         return self.spark.createDataFrame(self.table.add_column(1, "term_idx", pa.array(range(len(self)), pa.int32())))
 
-    def tfidf(self, terms: Column, with_terms: bool = False) -> Column:
+    def tfidf(self, terms: TokenSource, with_terms: bool = False) -> Column:
         """A document's sparse vector: ascending `indices` with their `weights` and, on request, `terms`.
 
         Unknown terms are ignored, so a document without known terms has empty lists.
         """
 
-        def vectorize(tokens: pa.ListArray, table: pa.Table) -> pa.StructArray:
-            documents, indices, counts = _count_matches(tokens, table["term"])
+        def vectorize(tokens: Tokens, table: pa.Table) -> pa.StructArray:
+            documents, indices, counts = count_pairs(*match(tokens, table["term"]))
             weights = (1 + np.log(counts)) * table["idf"].to_numpy()[indices]
             weights /= np.sqrt(np.bincount(documents, weights * weights))[documents]
             fields = {"indices": indices, "weights": weights}
             if with_terms:
                 fields["terms"] = table["term"].combine_chunks().take(indices)
-            return _regroup(fields, documents, len(tokens))
+            lists = [regroup(values, documents, tokens.n_documents) for values in fields.values()]
+            return pa.StructArray.from_arrays(lists, list(fields))
 
         result_type = "indices array<int>, weights array<double>" + (", terms array<string>" if with_terms else "")
         return broadcast_lookup(self._broadcast, terms, vectorize, result_type)
-
-
-def count_terms(docs: DataFrame, terms: Column, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and vocabulary `term` in it, with its count `n`. Counts within the row, not by a shuffle."""
-
-    def count(tokens: pa.ListArray, table: pa.Table) -> pa.StructArray:
-        documents, indices, counts = _count_matches(tokens, table["word"])
-        return _regroup({"term": table["word"].combine_chunks().take(indices), "n": counts}, documents, len(tokens))
-
-    words = WordTable(vocabulary.select(F.col("term").alias("word")), VOCABULARY_LIMIT)
-    counted = words.look_up(docs, "_counts", terms, count, "term array<string>, n array<bigint>")
-    return counted.select(*docs.columns, F.inline(F.arrays_zip("_counts.term", "_counts.n")).alias("term", "n"))
-
-
-def _count_matches(tokens: pa.ListArray, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (document, word) matches of a batch in ascending order, with their counts."""
-    documents, indices = match_tokens(tokens, words)
-    pairs, counts = np.unique((documents << 32) | indices, return_counts=True)
-    return pairs >> 32, pairs.astype(np.int32), counts
-
-
-def _regroup(fields: dict[str, np.ndarray | pa.Array], documents: np.ndarray, n_documents: int) -> pa.StructArray:
-    offsets = list_offsets(documents, n_documents)
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in fields.values()]
-    return pa.StructArray.from_arrays(lists, list(fields))

@@ -1,9 +1,7 @@
-"""Text cleaning and tokenising steps."""
+"""Measuring and lightly cleaning text."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,19 +10,10 @@ from tagloom.functions.html import strip_html
 # How much of a document a sentence encoder reads, in code points.
 ENCODER_CHARS = 1_000
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-_SPACE = r"\p{IsWhite_Space}"
-_URL = rf"(?:http|www)[^{_SPACE}]+"
-_NON_LETTERS = rf"[^a-z{_SPACE}]+"
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
-_MIN_WORD_LETTERS = 3
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+# The code points with Unicode's White_Space property.
+_LATIN_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0)
+_OTHER_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE = "".join(map(chr, _LATIN_SPACES + _OTHER_SPACES))
 
 
 def text_length(text: Column) -> Column:
@@ -39,32 +28,17 @@ def text_digest(text: Column) -> Column:
 
 def split_on_space(text: Column) -> Column:
     """The pieces between Unicode white space; none for null or blank text."""
-    return _matches(F.coalesce(text, F.lit("")), f"[^{_SPACE}]+")
-
-
-def remove_urls(text: Column) -> Column:
-    """Delete each http or www, even inside a word, together with what follows up to white space."""
-    return F.regexp_replace(text, _URL, "")
-
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\P{IsWhite_Space}+"), 0)
 
-def keep_letters(text: Column) -> Column:
-    """Delete everything but a-z and white space, so that under-five becomes underfive."""
-    return F.regexp_replace(text, _NON_LETTERS, "")
 
-
-def candidate_words(text: Column) -> Column:
-    """The words of three or more letters that remain of a `minimal_text` without URLs and non-letters."""
-    return _matches(keep_letters(remove_urls(text)), f"[a-z]{{{_MIN_WORD_LETTERS},}}")
-
-
-def type_token(doc_type: Column) -> Column:
-    """The document type as a token such as doctype_bid_notice; null for a null or empty type."""
-    return F.when(doc_type != "", F.concat(F.lit("doctype_"), F.translate(F.lower(doc_type), " ", "_")))
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode rules. Without the collation, the locale of each executor would have a say."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
 def minimal_text(raw_text: Column) -> Column:
     """Light cleaning for sentence encoders: no markup, lower case, no white space at the ends."""
-    return F.btrim(F.lower(strip_html(raw_text)), F.lit(WHITE_SPACE))
+    return F.btrim(lower_case(strip_html(raw_text)), F.lit(_WHITE_SPACE))
 
 
 def encoder_text(text: Column, max_chars: int = ENCODER_CHARS) -> Column:
@@ -72,37 +46,11 @@ def encoder_text(text: Column, max_chars: int = ENCODER_CHARS) -> Column:
     return F.substring(text, 1, max_chars)
 
 
-def terms(text: Column) -> Column:
-    """The runs of two or more Unicode letters, numbers or underscores."""
-    return _matches(text, TERM_PATTERN)
+def report_text(raw_text: Column) -> Column:
+    """The text behind the term reports: lower case, with anything in angle brackets turned into a space."""
+    return lower_case(F.regexp_replace(raw_text, "<[^>]++>", " "))
 
 
-def with_ngrams(words: Column, max_length: int) -> Column:
-    """The words, followed by each run of 2 to `max_length` adjacent words joined by spaces."""
-    if max_length == 1:
-        return words
-
-    def extend(shared: Column) -> Column:
-        grams = [shared]
-        for length in range(2, max_length + 1):
-            last_words = F.slice(shared, length, F.size(shared))
-            grams.append(F.zip_with(grams[-1], last_words, lambda head, word: F.concat(head, F.lit(" "), word)))
-        return F.array_compact(F.concat(*grams))
-
-    # Binding the words to a lambda variable evaluates them once, however often they are used.
-    return F.transform(F.array(words), extend)[0]
-
-
-def fold_accents(text: Column) -> Column:
-    """Apply Unicode compatibility decomposition, which Spark lacks, and drop combining marks."""
-
-    def fold(texts: pa.Array) -> pa.Array:
-        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"\pM+", "")
-
-    return F.arrow_udf(fold, "string")(text)
-
-
-def report_terms(raw_text: Column) -> Column:
-    """The terms behind the term reports: anything in angle brackets dropped, lower case, accents folded."""
-    untagged = F.regexp_replace(F.coalesce(raw_text, F.lit("")), "<[^>]++>", " ")
-    return terms(fold_accents(F.lower(untagged)))
+def type_token(doc_type: Column) -> Column:
+    """The document type as a token such as doctype_bid_notice; null for a null or empty type."""
+    return F.when(doc_type != "", F.concat(F.lit("doctype_"), F.translate(lower_case(doc_type), " ", "_")))

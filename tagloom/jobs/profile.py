@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.features.tfidf import count_terms
 from tagloom.functions.html import has_html
 from tagloom.functions.numbers import percent, total
-from tagloom.functions.text import ENCODER_CHARS, report_terms, split_on_space, text_length
+from tagloom.functions.text import ENCODER_CHARS, split_on_space, text_length
 from tagloom.jobs.inputs import Inputs
 from tagloom.operators import labels, sketches, terms
 from tagloom.operators.distributions import describe, histograms
 from tagloom.plans.parallel import spread
-from tagloom.plans.storage import checkpoint
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
@@ -38,7 +36,7 @@ def _length_summary(docs: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def _top_terms_per_label(inputs: Inputs) -> DataFrame:
-    return terms.top_terms_per_label(spread(inputs.docs), report_terms(F.col("text")), inputs.stop_words("report"))
+    return terms.top_terms_per_label(spread(inputs.docs), terms.report_terms(), inputs.stop_words("report"))
 
 
 def explore_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,9 +92,7 @@ def length_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the 8,000 commonest report terms in each labelled document."""
     inputs = Inputs(spark, data_dir)
-    docs = checkpoint(spread(inputs.labelled).select("row_id", report_terms(F.col("text")).alias("terms")))
-    vocabulary = terms.report_vocabulary(terms.term_totals(docs, F.col("terms")), inputs.stop_words("report"))
-    return count_terms(docs, F.col("terms"), vocabulary).select("row_id", "term", "n")
+    return terms.document_term_counts(spread(inputs.labelled), terms.report_terms(), inputs.stop_words("report"))
 
 
 def top_terms_per_label(spark: SparkSession, data_dir: str) -> DataFrame:

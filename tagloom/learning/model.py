@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tagloom.features.featurizer import Featurizer, Preparer
 from tagloom.functions.arrays import constant, strings
 from tagloom.functions.decisions import just_above
+from tagloom.functions.tokens import regroup
 from tagloom.learning.base import Classifier
 from tagloom.learning.linear import LinearModel
 from tagloom.operators.scores import decide
-from tagloom.plans.lookup import list_offsets
 from tagloom.plans.matrices import to_cells
 
 
@@ -72,7 +72,7 @@ class TextModel:
             kept = contributions > 0
             fields = [pa.array(-contributions[kept]), terms.combine_chunks().take(columns[kept])]
             entries = pa.StructArray.from_arrays(fields, ["negated", "term"])
-            return pa.ListArray.from_arrays(list_offsets(rows[kept], len(indices)), entries)
+            return regroup(entries, rows[kept], len(indices))
 
         label_idx = F.array_position(strings(self.labels), F.col("label")) - 1
         ranked = F.sort_array(

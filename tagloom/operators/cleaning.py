@@ -8,8 +8,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import candidate_words, minimal_text, type_token
-from tagloom.plans.lookup import WordTable, list_offsets
+from tagloom.functions.text import minimal_text, type_token
+from tagloom.functions.tokens import Tokens, TokenSource, candidate_words, regroup
+from tagloom.plans.lookup import WordTable
 
 MAX_BROADCAST_WORDS = 2_000_000
 
@@ -41,7 +42,7 @@ class TextCleaner:
         drop short words and stop words, replace forms by their lemmas, and put the type token first.
         """
         docs = docs.withColumn("minimal_text", minimal_text(F.col(text_col)))
-        words = candidate_words(F.col("minimal_text"))
+        words = TokenSource(F.col("minimal_text"), candidate_words)
         prefix = [type_token(F.col(type_col))] if type_col else []
         return (
             self.lexicon.look_up(docs, "_lemmas", words, _lemmatize, "text string, n_words int")
@@ -50,15 +51,14 @@ class TextCleaner:
         )
 
 
-def _lemmatize(words: pa.ListArray, lexicon: pa.Table) -> pa.StructArray:
+def _lemmatize(tokens: Tokens, lexicon: pa.Table) -> pa.StructArray:
     """Per document, its lemmas joined by spaces (null if there are none) and their number."""
     # The first match wins, so a word that is both a stop word and a form is dropped.
     lexicon = lexicon.take(pc.sort_indices(lexicon["lemma"].is_valid()))
-    flat = words.flatten()
-    entry = pc.index_in(flat, value_set=lexicon["word"])
-    lemmas = pc.if_else(entry.is_valid(), lexicon["lemma"].combine_chunks().take(entry), flat)
-    documents = pc.list_parent_indices(words).filter(lemmas.is_valid()).to_numpy()
-    kept = pa.ListArray.from_arrays(list_offsets(documents, len(words)), lemmas.drop_null())
+    entry = pc.index_in(tokens.words, value_set=lexicon["word"])
+    lemmas = pc.if_else(entry.is_valid(), lexicon["lemma"].combine_chunks().take(entry), tokens.words)
+    documents = tokens.documents[lemmas.is_valid().to_numpy(zero_copy_only=False)]
+    kept = regroup(lemmas.drop_null(), documents, tokens.n_documents)
     n_words = pc.list_value_length(kept)
     text = pc.if_else(pc.greater(n_words, 0), pc.binary_join(kept, pa.scalar(" ", lemmas.type)), None)
     return pa.StructArray.from_arrays([text, n_words], ["text", "n_words"])

@@ -1,62 +1,116 @@
-"""Term frequency reports."""
+"""Counting terms, and the reports that rest on the counts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import with_total_marker
+from tagloom.functions.arrays import strings, with_total_marker
+from tagloom.functions.text import report_text
+from tagloom.functions.tokens import Tokens, TokenSource, count_pairs, match, regroup, unaccented_terms
+from tagloom.plans.lookup import WordTable
 from tagloom.plans.storage import checkpoint
 
 REPORT_VOCABULARY_SIZE = 8_000
+MAX_BROADCAST_TERMS = 2_000_000
 
 
 def _commonest_first() -> list[Column]:
     return [F.desc("n"), F.asc("term")]
 
 
-def term_totals(docs: DataFrame, terms: Column) -> DataFrame:
-    """The number of occurrences `n` of each term."""
+def report_terms(text_col: str = "text") -> TokenSource:
+    """The lightly normalised terms of the term reports: no tags, lower case, accents folded."""
+    return TokenSource(report_text(F.col(text_col)), unaccented_terms)
+
+
+def term_statistics(docs: DataFrame, source: TokenSource, labels: Column | None = None) -> DataFrame:
+    """(label, term, df, n): in how many documents of each label a term occurs, and how often.
+
+    A null label stands for all documents, and a null term for the document itself, so its df counts
+    documents. Each batch is summed up before the shuffle, so common terms do not skew it.
+    """
+    text, tokenize = source
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch_statistics(tokenize(batch["text"]), batch["groups"]) for batch in batches)
+
     return (
-        docs.select(F.explode_outer(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("term").isNotNull())
+        docs.select(text.alias("text"), with_total_marker(strings([]) if labels is None else labels).alias("groups"))
+        .mapInArrow(count_batches, "label string, term string, df bigint, n bigint")
+        .groupBy("label", "term")
+        .agg(F.sum("df").alias("df"), F.sum("n").alias("n"))
+    )
+
+
+def _batch_statistics(tokens: Tokens, groups: pa.ListArray) -> pa.RecordBatch:
+    words, documents, n_documents = tokens
+    terms = pa.concat_arrays([words, pa.nulls(n_documents, words.type)]).dictionary_encode("encode")
+    documents, term_codes, counts = count_pairs(np.append(documents, np.arange(n_documents)), terms.indices.to_numpy())
+
+    labels = groups.flatten().dictionary_encode("encode")
+    cells_by_member = regroup(np.arange(len(counts)), documents, n_documents).take(pc.list_parent_indices(groups))
+    cells = cells_by_member.flatten().to_numpy()
+    label_codes = labels.indices.take(pc.list_parent_indices(cells_by_member))
+    sums = (
+        pa.table({"label": label_codes, "term": term_codes[cells], "n": counts[cells]})
+        .group_by(["label", "term"], use_threads=False)
+        .aggregate([("n", "count"), ("n", "sum")])
     )
+    label, term, df, n = (sums[name].combine_chunks() for name in ("label", "term", "n_count", "n_sum"))
+    return pa.record_batch({"label": labels.dictionary.take(label), "term": terms.dictionary.take(term), "df": df, "n": n})
 
 
-def report_vocabulary(totals: DataFrame, stop_words: DataFrame, size: int = REPORT_VOCABULARY_SIZE) -> DataFrame:
-    """The `size` commonest terms of a `term_totals` table that are not stop words."""
+def report_vocabulary(statistics: DataFrame, stop_words: DataFrame, size: int = REPORT_VOCABULARY_SIZE) -> DataFrame:
+    """The `size` commonest terms of a `term_statistics` table that are not stop words."""
+    totals = statistics.where(F.isnull("label") & F.isnotnull("term"))
     kept = totals.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     return kept.orderBy(*_commonest_first()).limit(size).select("term")
 
 
+def document_term_counts(
+    docs: DataFrame, source: TokenSource, stop_words: DataFrame, vocabulary_size: int = REPORT_VOCABULARY_SIZE
+) -> DataFrame:
+    """(row_id, term, n) for the terms of the report vocabulary, counted within each row and not by a shuffle."""
+
+    def count(tokens: Tokens, table: pa.Table) -> pa.ListArray:
+        documents, positions, counts = count_pairs(*match(tokens, table["word"]))
+        entries = pa.StructArray.from_arrays([table["word"].combine_chunks().take(positions), counts], ["term", "n"])
+        return regroup(entries, documents, tokens.n_documents)
+
+    texts = checkpoint(docs.select("row_id", source.text.alias("text")))
+    stored = source._replace(text=F.col("text"))
+    vocabulary = report_vocabulary(term_statistics(texts, stored), stop_words, vocabulary_size)
+    words = WordTable(vocabulary.withColumnRenamed("term", "word"), MAX_BROADCAST_TERMS)
+    counted = words.look_up(texts, "counts", stored, count, "array<struct<term: string, n: bigint>>")
+    # An inner explode would make Spark filter on the lookup's result, and so compute it twice.
+    return counted.select("row_id", F.inline_outer("counts")).where(F.isnotnull("term"))
+
+
 def top_terms_per_label(
-    docs: DataFrame, terms: Column, stop_words: DataFrame, k: int = 10, vocabulary_size: int = REPORT_VOCABULARY_SIZE
+    docs: DataFrame, source: TokenSource, stop_words: DataFrame, k: int = 10, vocabulary_size: int = REPORT_VOCABULARY_SIZE
 ) -> DataFrame:
     """The `k` terms of the report vocabulary that occur most often in each label's documents."""
-    counts = checkpoint(
-        docs.select(with_total_marker(F.col("label_set")).alias("labels"), terms.alias("terms"))
-        .select(F.explode_outer("labels").alias("label"), "terms")
-        .select("label", F.explode_outer("terms").alias("term"))
-        .groupBy("label", "term")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("term").isNotNull())
-    )
-    vocabulary = report_vocabulary(counts.where(F.col("label").isNull()), stop_words, vocabulary_size)
+    statistics = checkpoint(term_statistics(docs, source, F.col("label_set")).drop("df"))
     place = F.row_number().over(Window.partitionBy("label").orderBy(*_commonest_first()))
     return (
-        counts.where(F.col("label").isNotNull())
-        .join(vocabulary, "term", "left_semi")
+        statistics.where(F.isnotnull("label"))
+        .join(report_vocabulary(statistics, stop_words, vocabulary_size), "term", "left_semi")
         .select("label", place.alias("place"), "term", "n")
         .where(F.col("place") <= k)
     )
 
 
 def top_terms_weighted(docs: DataFrame, terms: Column, k: int = 200) -> DataFrame:
-    """The `k` commonest terms, each weighted by its count over the highest count."""
+    """The `k` commonest entries of the array `terms`, each weighted by its count over the highest count."""
     ranking = Window.orderBy(*_commonest_first())
-    top = term_totals(docs, terms).orderBy(*_commonest_first()).limit(k)
+    totals = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    top = totals.orderBy(*_commonest_first()).limit(k)
     return top.select(
         F.row_number().over(ranking).alias("place"),
         "term",

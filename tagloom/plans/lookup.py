@@ -2,80 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.tokens import Tokens, TokenSource, count_pairs
 from tagloom.plans.bounded import collect_if_small
 
-Kernel = Callable[[pa.ListArray, pa.Table], pa.Array]
+Kernel = Callable[[Tokens, pa.Table], pa.Array]
 
 
-def match_tokens(tokens: pa.ListArray, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """For every token that is one of `words`: the number of its document and that of the word."""
-    positions = pc.index_in(tokens.flatten(), value_set=words).fill_null(-1).to_numpy()
-    found = positions >= 0
-    return pc.list_parent_indices(tokens).to_numpy()[found], positions[found]
-
-
-def list_offsets(documents: np.ndarray, n_documents: int) -> np.ndarray:
-    """The list offsets that regroup values whose ascending document numbers are `documents`."""
-    return np.searchsorted(documents, np.arange(n_documents + 1)).astype(np.int32)
-
-
-def broadcast_lookup(table: Broadcast, tokens: Column, kernel: Kernel, result_type: str) -> Column:
+def broadcast_lookup(table: Broadcast, source: TokenSource, kernel: Kernel, result_type: str) -> Column:
     """`kernel(tokens, table)` over Arrow batches, for a table that is already broadcast."""
+    text, tokenize = source
 
-    def look_up(batch: pa.Array) -> pa.Array:
-        return kernel(batch, table.value)
+    def look_up(texts: pa.Array) -> pa.Array:
+        return kernel(tokenize(texts), table.value)
 
-    return F.arrow_udf(look_up, result_type)(tokens)
+    return F.arrow_udf(look_up, result_type)(text)
 
 
 class WordTable:
     """A table with a `word` column, such as lemmas or word vectors.
 
-    Spark has no hash lookup inside an array, and exploding, joining and regrouping would shuffle
-    every token of the corpus. So a table of up to `max_broadcast_rows` rows is broadcast and probed
-    batch by batch. A larger one is joined, and each document brings the rows that it needs.
+    Spark has no hash lookup inside a row, and exploding, joining and regrouping would shuffle every
+    token of the corpus. So a table of up to `max_broadcast_rows` rows is broadcast and probed batch by
+    batch. A larger one is joined, and each document brings along the rows that it needs.
     """
 
     def __init__(self, frame: DataFrame, max_broadcast_rows: int):
         self.frame = frame
         self.max_broadcast_rows = max_broadcast_rows
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.frame.sparkSession
-
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         table = collect_if_small(self.frame, self.max_broadcast_rows)
-        return None if table is None else self.spark.sparkContext.broadcast(table)
+        return None if table is None else self.frame.sparkSession.sparkContext.broadcast(table)
 
-    def look_up(self, docs: DataFrame, name: str, tokens: Column, kernel: Kernel, result_type: str) -> DataFrame:
+    def look_up(self, docs: DataFrame, name: str, source: TokenSource, kernel: Kernel, result_type: str) -> DataFrame:
         """Add the column `name` = `kernel(tokens, rows of this table)`; the rows may hold repeats."""
         if self._broadcast is not None:
-            return docs.withColumn(name, broadcast_lookup(self._broadcast, tokens, kernel, result_type))
+            return docs.withColumn(name, broadcast_lookup(self._broadcast, source, kernel, result_type))
+        text, tokenize = source
+
+        def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tokens = tokenize(batch["text"])
+                coded = tokens.words.dictionary_encode()
+                documents, codes, _ = count_pairs(tokens.documents, coded.indices.to_numpy())
+                yield pa.record_batch({"row_id": batch["row_id"].take(documents), "word": coded.dictionary.take(codes)})
 
-        def look_up(batch: pa.Array, entries: pa.Array) -> pa.Array:
-            return kernel(batch, pa.Table.from_struct_array(entries.flatten()))
+        def look_up(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            return kernel(tokenize(texts), pa.Table.from_struct_array(entries.flatten()))
 
         # Adaptive execution splits the join partitions of very common words.
         needed = (
-            docs.select("row_id", F.explode(F.array_distinct(tokens)).alias("word"))
+            docs.select(F.col("row_id").cast("bigint"), text.alias("text"))
+            .mapInArrow(distinct_words, "row_id bigint, word string")
             .join(self.frame, "word")
             .groupBy("row_id")
             .agg(F.collect_list(F.struct(*self.frame.columns)).alias("_entries"))
         )
         return (
             docs.join(needed, "row_id", "left")
-            .withColumn(name, F.arrow_udf(look_up, result_type)(tokens, "_entries"))
+            .withColumn(name, F.arrow_udf(look_up, result_type)(text, "_entries"))
             .drop("_entries")
         )

@@ -5,10 +5,11 @@ from html import unescape
 from html.entities import html5
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.functions import html, text
+from tagloom.functions import html, text, tokens
 from tagloom.operators.cleaning import TextCleaner
 from tests.helpers import physical_plan, rows_of
 
@@ -75,14 +76,27 @@ def test_minimal_text_trims_unicode_white_space_only_at_the_ends(apply):
     assert apply(text.minimal_text, ["\x85\t<p>&nbsp;CAFÉ  3.1\xa0x</p>\r\n", None]) == ["café  3.1\xa0x", ""]
 
 
+def test_lower_case_ignores_the_locale_of_the_jvm(spark, apply):
+    locale = spark._jvm.java.util.Locale
+    original = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("lt"))
+    try:
+        assert apply(text.lower_case, ["ÌÍ İ ΟΔΟΣ"]) == ["ÌÍ İ ΟΔΟΣ".lower()]
+    finally:
+        locale.setDefault(original)
+
+
 def test_report_terms_fold_accents_and_compatibility_characters(apply):
     raw = "<b\n>Café</b> \N{LATIN SMALL LIGATURE FI}eld m² ne\N{COMBINING ACUTE ACCENT}e a &amp; søvane"
-    assert apply(text.report_terms, [raw, None]) == [["cafe", "field", "m2", "nee", "amp", "søvane"], []]
+    found = tokens.unaccented_terms(pa.array(apply(text.report_text, [None, raw])))
+    assert found.words.to_pylist() == ["cafe", "field", "m2", "nee", "amp", "søvane"] and set(found.documents) == {1}
 
 
-def test_ngrams_join_adjacent_words(apply):
-    grams = apply(lambda raw: text.with_ngrams(text.terms(raw), 3), ["aa bb cc", "aa", ""])
-    assert grams == [["aa", "bb", "cc", "aa bb", "bb cc", "aa bb cc"], ["aa"], []]
+def test_ngrams_join_adjacent_words_of_one_document():
+    found = tokens.terms(pa.array(["aa, a bb cc", "", "dd"]), ngrams=3)
+    assert found.words.to_pylist() == ["aa", "bb", "cc", "dd", "aa bb", "bb cc", "aa bb cc"]
+    assert found.documents.tolist() == [0, 0, 0, 2, 0, 0, 0]
+    assert len(tokens.terms(pa.array([""]), ngrams=3).words) == 0
 
 
 def test_full_cleaning_with_the_english_stop_list(spark):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagloom.features.embedding import SentenceModelEncoder, WordVectorEncoder
 from tagloom.features.tfidf import Vocabulary
-from tagloom.functions.text import minimal_text, terms
+from tagloom.functions.text import minimal_text
+from tagloom.functions.tokens import TokenSource, terms
 from tagloom.jobs import features, features_sql
 from tagloom.plans import matrices
 from tests.brute_force import tfidf_matrices
@@ -20,11 +21,15 @@ def texts(spark, *values):
     return spark.createDataFrame(list(enumerate(values)), "row_id long, text string")
 
 
+def text_terms():
+    return TokenSource(F.col("text"), terms)
+
+
 def test_tfidf_by_hand(spark):
-    vocabulary = Vocabulary.fit(texts(spark, "aa aa bb", "aa bb", "bb cc"), terms(F.col("text")))
+    vocabulary = Vocabulary.fit(texts(spark, "aa aa bb", "aa bb", "bb cc"), text_terms())
     assert rows_of(vocabulary.to_frame()) == [("aa", 0, 2, 3, pytest.approx(1.287682)), ("bb", 1, 3, 3, 1.0)]
     docs = texts(spark, "aa aa bb", "bb aa", "bb cc", "cc zz", "")
-    assert rows_of(docs.select("row_id", vocabulary.tfidf(terms(F.col("text"))).alias("v")).select("row_id", "v.*")) == [
+    assert rows_of(docs.select("row_id", vocabulary.tfidf(text_terms()).alias("v")).select("row_id", "v.*")) == [
         (0, [0, 1], pytest.approx([0.908950, 0.416905], abs=1e-6)),
         (1, [0, 1], pytest.approx([0.789807, 0.613356], abs=1e-6)),
         (2, [1], [1.0]),
@@ -35,7 +40,7 @@ def test_tfidf_by_hand(spark):
 
 def test_the_vocabulary_cap_goes_by_total_count_and_then_by_term(spark):
     docs = texts(spark, "zz zz zz cc bb aa", "zz cc bb aa", "", None)
-    vocabulary = Vocabulary.fit(docs, terms(F.col("text")), max_terms=2)
+    vocabulary = Vocabulary.fit(docs, text_terms(), max_terms=2)
     assert rows_of(vocabulary.to_frame().select("term", "idf")) == [(term, np.log(5 / 3) + 1) for term in ("aa", "zz")]
 
 
