@@ -36,9 +36,14 @@ def lower_case(text: Column) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def lower_and_trim(text: Column) -> Column:
+    """Lower case, without Unicode white space at the ends."""
+    return F.btrim(lower_case(text), F.lit(_WHITE_SPACE))
+
+
 def minimal_text(raw_text: Column) -> Column:
-    """Light cleaning for sentence encoders: no markup, lower case, no white space at the ends."""
-    return F.btrim(lower_case(strip_html(raw_text)), F.lit(_WHITE_SPACE))
+    """Light cleaning for sentence encoders: markup goes and case is folded, but all else stays."""
+    return lower_and_trim(strip_html(raw_text))
 
 
 def encoder_text(text: Column, max_chars: int = ENCODER_CHARS) -> Column:

@@ -44,11 +44,11 @@ class TokenSource(NamedTuple):
 
 
 def candidate_words(texts: pa.Array) -> Tokens:
-    """The words of three or more letters in lower-case texts, after URLs and non-letters are deleted.
+    """The lower-case words of three or more letters that remain after URLs and non-letters are deleted.
 
     Deleting, rather than replacing, turns under-five into underfive.
     """
-    letters = pc.replace_substring_regex(texts, f"{_URL}|{_NON_LETTERS}", "")
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), f"{_URL}|{_NON_LETTERS}", "")
     return _long_enough(pc.utf8_split_whitespace(letters), MIN_WORD_LETTERS)
 
 
@@ -77,9 +77,9 @@ def match(tokens: Tokens, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return tokens.documents[found], positions[found]
 
 
-def count_pairs(documents: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (document, word position) pairs in ascending order, and how often each occurs."""
-    pairs, counts = np.unique((documents << 32) | positions, return_counts=True)
+def count_pairs(owners: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of an owner, such as a document, and a word position, in order and with their counts."""
+    pairs, counts = np.unique((owners.astype(np.int64) << 32) | positions, return_counts=True)
     return pairs >> 32, pairs.astype(np.int32), counts
 
 

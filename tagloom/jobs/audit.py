@@ -22,7 +22,7 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes labelled_docs, unlabelled_docs, quarantine and file_ledger, and returns the accepted records.
     Row ids depend only on file and position, and a rerun replaces the tables, so nothing lands twice.
     """
-    records = checkpoint(corpus_csv.parse_records(corpus_csv.read_csv_files(spark, data_dir)))
+    records = checkpoint(corpus_csv.read_records(spark, data_dir))
     stored = OutputFolder(spark, out_dir, "ingest").write_all(**corpus_csv.landing_tables(records))
 
     def accepted(corpus: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import minimal_text, type_token
+from tagloom.functions.html import strip_html
+from tagloom.functions.text import lower_and_trim, type_token
 from tagloom.functions.tokens import Tokens, TokenSource, candidate_words, regroup
 from tagloom.plans.lookup import WordTable
 
@@ -41,14 +42,17 @@ class TextCleaner:
         Minimal cleaning strips markup and lower-cases. Full cleaning goes on to delete URLs and non-letters,
         drop short words and stop words, replace forms by their lemmas, and put the type token first.
         """
-        docs = docs.withColumn("minimal_text", minimal_text(F.col(text_col)))
-        words = TokenSource(F.col("minimal_text"), candidate_words)
+        plain = F.col("_plain_text")
+        stripped = docs.withColumn("_plain_text", strip_html(F.col(text_col)))
         prefix = [type_token(F.col(type_col))] if type_col else []
-        return (
-            self.lexicon.look_up(docs, "_lemmas", words, _lemmatize, "text string, n_words int")
-            .withColumns({"clean_text": F.concat_ws(" ", *prefix, "_lemmas.text"), "n_words": F.col("_lemmas.n_words")})
-            .drop("_lemmas")
-        )
+        results = {
+            "minimal_text": lower_and_trim(plain),
+            "clean_text": F.concat_ws(" ", *prefix, "_lemmas.text"),
+            "n_words": F.col("_lemmas.n_words"),
+        }
+        words = TokenSource(plain, candidate_words)
+        lemmatized = self.lexicon.look_up(stripped, "_lemmas", words, _lemmatize, "text string, n_words int")
+        return lemmatized.withColumns(results).drop("_plain_text", "_lemmas")
 
 
 def _lemmatize(tokens: Tokens, lexicon: pa.Table) -> pa.StructArray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,47 +29,47 @@ def report_terms(text_col: str = "text") -> TokenSource:
     return TokenSource(report_text(F.col(text_col)), unaccented_terms)
 
 
-def term_statistics(docs: DataFrame, source: TokenSource, labels: Column | None = None) -> DataFrame:
-    """(label, term, df, n): in how many documents of each label a term occurs, and how often.
+def term_statistics(docs: DataFrame, source: TokenSource) -> DataFrame:
+    """(term, df, n): in how many documents each term occurs, and how often. The null term counts all documents.
 
-    A null label stands for all documents, and a null term for the document itself, so its df counts
-    documents. Each batch is summed up before the shuffle, so common terms do not skew it.
+    Each batch is summed up before the shuffle, so common terms do not skew it.
     """
     text, tokenize = source
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch_statistics(tokenize(batch["text"]), batch["groups"]) for batch in batches)
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, documents, n_documents = tokenize(batch["text"])
+        coded = words.dictionary_encode()
+        _, codes, _ = count_pairs(documents, coded.indices.to_numpy())
+        df, n = (np.append(np.bincount(values), n_documents) for values in (codes, coded.indices.to_numpy()))
+        return pa.record_batch({"term": pa.concat_arrays([coded.dictionary, pa.nulls(1, words.type)]), "df": df, "n": n})
 
-    return (
-        docs.select(text.alias("text"), with_total_marker(strings([]) if labels is None else labels).alias("groups"))
-        .mapInArrow(count_batches, "label string, term string, df bigint, n bigint")
-        .groupBy("label", "term")
-        .agg(F.sum("df").alias("df"), F.sum("n").alias("n"))
-    )
+    per_batch = docs.select(text.alias("text")).mapInArrow(partial(map, count), "term string, df bigint, n bigint")
+    return per_batch.groupBy("term").agg(F.sum("df").alias("df"), F.sum("n").alias("n"))
 
 
-def _batch_statistics(tokens: Tokens, groups: pa.ListArray) -> pa.RecordBatch:
-    words, documents, n_documents = tokens
-    terms = pa.concat_arrays([words, pa.nulls(n_documents, words.type)]).dictionary_encode("encode")
-    documents, term_codes, counts = count_pairs(np.append(documents, np.arange(n_documents)), terms.indices.to_numpy())
+def label_term_counts(docs: DataFrame, source: TokenSource) -> DataFrame:
+    """(label, term, n): a term's occurrences in each label's documents and, under a null label, in all."""
+    text, tokenize = source
 
-    labels = groups.flatten().dictionary_encode("encode")
-    cells_by_member = regroup(np.arange(len(counts)), documents, n_documents).take(pc.list_parent_indices(groups))
-    cells = cells_by_member.flatten().to_numpy()
-    label_codes = labels.indices.take(pc.list_parent_indices(cells_by_member))
-    sums = (
-        pa.table({"label": label_codes, "term": term_codes[cells], "n": counts[cells]})
-        .group_by(["label", "term"], use_threads=False)
-        .aggregate([("n", "count"), ("n", "sum")])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, documents, n_documents = tokenize(batch["text"])
+        terms, labels = words.dictionary_encode(), batch["labels"].flatten().dictionary_encode("encode")
+        per_label = regroup(terms.indices, documents, n_documents).take(pc.list_parent_indices(batch["labels"]))
+        label_codes = labels.indices.take(pc.list_parent_indices(per_label)).to_numpy()
+        label_codes, term_codes, n = count_pairs(label_codes, per_label.flatten().to_numpy())
+        return pa.record_batch({"label": labels.dictionary.take(label_codes), "term": terms.dictionary.take(term_codes), "n": n})
+
+    return (
+        docs.select(text.alias("text"), with_total_marker(F.col("label_set")).alias("labels"))
+        .mapInArrow(partial(map, count), "label string, term string, n bigint")
+        .groupBy("label", "term")
+        .agg(F.sum("n").alias("n"))
     )
-    label, term, df, n = (sums[name].combine_chunks() for name in ("label", "term", "n_count", "n_sum"))
-    return pa.record_batch({"label": labels.dictionary.take(label), "term": terms.dictionary.take(term), "df": df, "n": n})
 
 
-def report_vocabulary(statistics: DataFrame, stop_words: DataFrame, size: int = REPORT_VOCABULARY_SIZE) -> DataFrame:
-    """The `size` commonest terms of a `term_statistics` table that are not stop words."""
-    totals = statistics.where(F.isnull("label") & F.isnotnull("term"))
-    kept = totals.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+def report_vocabulary(totals: DataFrame, stop_words: DataFrame, size: int = REPORT_VOCABULARY_SIZE) -> DataFrame:
+    """The `size` commonest terms of a (term, n) table that are not stop words."""
+    kept = totals.where(F.isnotnull("term")).join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     return kept.orderBy(*_commonest_first()).limit(size).select("term")
 
 
@@ -96,11 +96,11 @@ def top_terms_per_label(
     docs: DataFrame, source: TokenSource, stop_words: DataFrame, k: int = 10, vocabulary_size: int = REPORT_VOCABULARY_SIZE
 ) -> DataFrame:
     """The `k` terms of the report vocabulary that occur most often in each label's documents."""
-    statistics = checkpoint(term_statistics(docs, source, F.col("label_set")).drop("df"))
+    counts = checkpoint(label_term_counts(docs, source))
     place = F.row_number().over(Window.partitionBy("label").orderBy(*_commonest_first()))
     return (
-        statistics.where(F.isnotnull("label"))
-        .join(report_vocabulary(statistics, stop_words, vocabulary_size), "term", "left_semi")
+        counts.where(F.isnotnull("label"))
+        .join(report_vocabulary(counts.where(F.isnull("label")), stop_words, vocabulary_size), "term", "left_semi")
         .select("label", place.alias("place"), "term", "n")
         .where(F.col("place") <= k)
     )

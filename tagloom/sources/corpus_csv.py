@@ -1,8 +1,9 @@
 """Corpus deliveries as Latin-1 CSV files.
 
 Spark's CSV reader cannot number a file's records, judge each file by its own header or keep a CRLF
-inside quotes. Files with quoted line breaks cannot be split across tasks anyway, so each one is read
-as a row and cut into records and fields by column expressions. That works on streams too.
+inside quotes, and it gives a file with quoted line breaks to a single task. So a file of ordinary size is
+read as one row and cut up by column expressions, which works on streams too, and a very large one is
+read line by line by many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import strings
+from tagloom.plans.bounded import collect_bounded
+from tagloom.plans.running import running_totals
 from tagloom.sources import files
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
@@ -38,8 +41,11 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "N
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
-# A row id keeps its low bits for the record number; a file of at most 2 GB cannot overflow them.
-_RECORD_BITS = 31
+MAX_UNSPLIT_BYTES = 128 * 2**20
+MAX_LARGE_FILES = 1_000_000
+
+# A row id keeps this many low bits for the record number.
+_RECORD_BITS = 36
 
 
 def write_csv_files(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
@@ -74,6 +80,14 @@ def read_csv_files(spark: SparkSession, folder: str, streaming: bool = False) ->
     return reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 
+def read_records(spark: SparkSession, folder: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
+    """The `parse_records` of all CSV files in a folder, with those beyond `max_unsplit_bytes` split across tasks."""
+    csv_files, is_large = read_csv_files(spark, folder), F.col("length") > max_unsplit_bytes
+    large = collect_bounded(csv_files.where(is_large).select("path"), MAX_LARGE_FILES, "the list of large files")
+    records = parse_records(csv_files.where(~is_large))
+    return records.unionByName(_parse_large_files(spark, large["path"].to_pylist())) if large else records
+
+
 def parse_records(csv_files: DataFrame) -> DataFrame:
     """Cut files into validated records: (file_id, path, corpus, record_no, fields, reason, record).
 
@@ -81,25 +95,67 @@ def parse_records(csv_files: DataFrame) -> DataFrame:
     rejected, and `record` then keeps its raw text; both are null for accepted rows.
     """
     records = F.array_remove(F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD)), "")
-    corpus = F.lit(REJECTED)
+    return _validate(
+        csv_files.select("path", records.alias("records"))
+        .withColumn("header", _read_header(F.get("records", 0)))
+        .select("path", "header", F.posexplode_outer("records").alias("record_no", "record"))
+        .fillna({"record_no": 0})
+    )
+
+
+def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`parse_records` from lines. One starts a record if an even number of quotes precedes it in its file.
+
+    This relies on regular quoting: a lone quote inside an unquoted field would merge records.
+    """
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
+    lines = spark.read.text([re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths], lineSep="\n").select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        position.alias("position"),
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+    )
+    n_quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    starts_record = (F.col("n_quotes_so_far") - n_quotes).bitwiseAND(1) == 0
+    quoted = running_totals(lines, ["path"], [F.col("position")], {"n_quotes_so_far": n_quotes})
+    filled = quoted.where(~(starts_record & F.col("line").isin("", "\r")))
+    numbered = running_totals(filled, ["path"], [F.col("position")], {"n_records": starts_record.cast("int")})
+
+    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
+    records = numbered.groupBy("path", (F.col("n_records") - 1).alias("record_no")).agg(
+        F.regexp_replace(joined_lines, r"\r\z", "").alias("record")
+    )
+    # There is one header per path, and the number of paths has been checked.
+    headers = records.where(F.col("record_no") == 0).select("path", _read_header(F.col("record")).alias("header"))
+    return _validate(records.join(F.broadcast(headers), "path"))
+
+
+def _read_header(record: Column) -> Column:
+    """The corpus that a header announces, and its number of columns."""
+    fields, corpus = _fields(record), F.lit(REJECTED)
     for name, layout in LAYOUTS.items():
-        corpus = F.when(F.col("header") == strings(layout), name).otherwise(corpus)
-    is_rejected = F.col("corpus") == REJECTED
-    kept = F.when(is_rejected, F.array(F.get("records", 0))).otherwise(F.col("records"))
+        corpus = F.when(fields == strings(layout), name).otherwise(corpus)
+    return F.struct(corpus.alias("corpus"), F.size(fields).alias("n_columns"))
+
+
+def _validate(records: DataFrame) -> DataFrame:
+    is_rejected = F.col("header.corpus") == REJECTED
     reason = (
-        F.when(F.col("record").isNull(), "empty file")
+        F.when(F.isnull("record"), "empty file")
         .when(is_rejected, "unknown header")
-        .when(F.size("fields") > F.col("n_columns"), "too many fields")
+        .when(F.size("fields") > F.col("header.n_columns"), "too many fields")
     )
     return (
-        csv_files.select(_file_id(F.col("path")).alias("file_id"), "path", records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .withColumns({"corpus": corpus, "n_columns": F.size("header")})
-        .select("file_id", "path", "corpus", "n_columns", F.posexplode(kept).alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": _fields(F.col("record"))})
-        .withColumn("reason", reason)
-        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
-        .drop("n_columns")
+        records.where(~is_rejected | (F.col("record_no") == 0))
+        .withColumn("fields", _fields(F.col("record")))
+        .select(
+            _file_id(F.col("path")).alias("file_id"),
+            "path",
+            "header.corpus",
+            F.col("record_no").cast("bigint"),
+            "fields",
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("record")).alias("record"),
+        )
     )
 
 
@@ -157,7 +213,7 @@ def _file_id(path: Column) -> Column:
 def _row_id(file_id: Column, record_no: Column) -> Column:
     """An id that depends on the file and the position alone, and rises within a file.
 
-    Files numbered beyond 32 bits start at a hashed negative id instead.
+    Files whose number does not fit the other bits start at a hashed negative id instead.
     """
     is_numbered = file_id.between(0, 2 ** (63 - _RECORD_BITS) - 1)
     hashed = F.shiftrightunsigned(F.xxhash64(file_id), 2) + F.lit(-(2**63))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.session import session_with
 from tagloom.sources import files
 from tagloom.sources.corpus_csv import read_csv_files, write_csv_files
 from tagloom.sources.outputs import OutputFolder
@@ -39,7 +40,9 @@ class Inbox:
 
     def csv_stream(self) -> DataFrame:
         """Arriving CSV files, one row each."""
-        return read_csv_files(self.spark, self.path, streaming=True)
+        # By default, Spark looks up the files of a batch with one task for each.
+        lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        return read_csv_files(session_with(self.spark, lookup_tasks), self.path, streaming=True)
 
     def backfill_table(self, flow: Flow, rows: DataFrame, *identity: str) -> DataFrame:
         """Feed `rows` through the flow, spread over the deliveries by `identity`, and return the flow's table."""

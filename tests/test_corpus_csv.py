@@ -9,6 +9,8 @@ import pytest
 
 from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folder
 from tagloom.jobs.streams import stream_ingest_csv
+from tagloom.session import session_with
+from tagloom.sources.corpus_csv import read_records
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import rows_of
 
@@ -63,6 +65,14 @@ def test_records_equal_those_of_the_csv_module(request, spark, folder):
     assert rows_of(ingest_corpus_csv(spark, data_dir)) == expected_records(data_dir)[0]
 
 
+def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_dir, tmp_path):
+    for file in pq.read_table(f"{dirty_dir}/csv_exports.parquet").to_pylist():
+        (tmp_path / f"a+b [{file['file_id']}].csv").write_bytes(file["content"].replace(b'5" disk', b"disk"))
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    split = read_records(session_with(spark, tiny_splits), str(tmp_path), max_unsplit_bytes=10)
+    assert rows_of(split) == rows_of(read_records(spark, str(tmp_path)))
+
+
 def test_a_rerun_lands_nothing_twice_and_rejects_keep_their_reason(spark, dirty_dir, tmp_path):
     def stored(name):
         return spark.read.parquet(f"{tmp_path}/{name}.parquet")

@@ -13,21 +13,14 @@ from tagloom.jobs.inputs import Inputs
 from tagloom.plans import bounded, storage
 from tagloom.plans.parallel import spread
 from tagloom.plans.running import running_totals
+from tagloom.session import session_with
 from tests.helpers import physical_plan, rows_of
 
 
-@pytest.fixture
-def tiny_partitions(spark):
-    """Keeps Spark from merging the partitions of small test data into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
-
-
-def test_running_totals_split_a_hot_group_across_tasks(spark, tiny_partitions):
+def test_running_totals_split_a_hot_group_across_tasks(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = [("hot" if n % 4 else [None, "a", "z"][n % 3], n, n % 7) for n in range(4_000)]
-    frame = spark.createDataFrame(rows, "key string, n int, amount int")
+    frame = session.createDataFrame(rows, "key string, n int, amount int")
     totals = running_totals(frame, ["key"], [F.desc("n")], {"total": F.col("amount"), "task": F.spark_partition_id()})
     result = rows_of(totals.select("n", "key", "total", "task"))[::-1]
     for key in ("hot", None, "a", "z"):
