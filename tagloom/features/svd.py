@@ -43,7 +43,10 @@ def fit_directions(features: DataFrame, n_sparse: int, rank: int = SVD_RANK, see
         for _ in range(_MAX_PASSES):
             basis = _whiten(image)
             [image] = blocks.total(_gram_product, basis)
-            before, captured = captured, np.linalg.eigvalsh(basis.T @ image)[-rank:].sum()
+            squares = np.linalg.eigvalsh(basis.T @ image)
+            # Shifting the spectrum down suppresses the unwanted directions faster (Feng et al., 2024).
+            image -= basis * (squares[0] / 2)
+            before, captured = captured, squares[-rank:].sum()
             if captured - before <= _MIN_GAIN * captured:
                 break
         basis = np.linalg.qr(image.astype(np.float64)).Q

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import Tokens, TokenSource, count_pairs, match, regroup
 from tagloom.operators.terms import term_statistics
-from tagloom.plans.bounded import collect_bounded
+from tagloom.plans.bounded import collect_bounded, distribute
 from tagloom.plans.lookup import broadcast_lookup
 
 MAX_TERMS = 20_000
@@ -61,7 +61,7 @@ class Vocabulary:
 
     def to_frame(self) -> DataFrame:
         """The vocabulary as a table: term, term_idx, the fitted counts and idf."""
-        return self.spark.createDataFrame(self.table.add_column(1, "term_idx", pa.array(range(len(self)), pa.int32())))
+        return distribute(self.spark, self.table.add_column(1, "term_idx", pa.array(range(len(self)), pa.int32())))
 
     def tfidf(self, terms: TokenSource, with_terms: bool = False) -> Column:
         """A document's sparse vector: ascending `indices` with their `weights` and, on request, `terms`.

@@ -26,9 +26,9 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = OutputFolder(spark, out_dir, "ingest").write_all(**corpus_csv.landing_tables(records))
 
     def accepted(corpus: str) -> DataFrame:
-        docs = stored[f"{corpus}_docs"]
+        docs = stored[f"{corpus}_docs"].withColumn("corpus", F.lit(corpus))
         labels = label_list(label_columns(docs.columns)).alias("labels")
-        return docs.select("file_id", "record_no", F.lit(corpus).alias("corpus"), "unique_id", "doc_type", "text", labels)
+        return docs.select("file_id", "record_no", "corpus", "unique_id", "doc_type", "text", labels)
 
     return accepted(LABELLED).unionByName(accepted(UNLABELLED))
 

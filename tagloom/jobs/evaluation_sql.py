@@ -1,6 +1,6 @@
 """The exact evaluation jobs in DuckDB SQL."""
 
-from tagloom.jobs.inputs_sql import CONFUSION, SCORE_CELLS, metrics_of
+from tagloom.jobs.inputs_sql import CONFUSION, LABEL_REPORT, SCORE_CELLS, metrics_of
 
 _PER_LABEL = f"""{SCORE_CELLS},
 per_label AS (SELECT run_name, label, count(*) AS n_docs, {CONFUSION} FROM cells GROUP BY run_name, label),
@@ -26,14 +26,10 @@ points AS (
 
 EVALUATE_RUNS = f"""
 WITH {SCORE_CELLS}
-SELECT run_name, n_docs, hamming_loss, f1_micro, f1_macro, jaccard, exact_match FROM ({metrics_of("cells", "run_name")})"""
+SELECT run_name, n_docs, hamming_loss, f1_micro, f1_macro, jaccard, exact_match
+FROM ({metrics_of("cells", "run_name")})"""
 
-CLASSIFICATION_REPORT = f"""
-WITH {_PER_LABEL}
-SELECT run_name, label, tp, fp, fn, n_docs - tp - fp - fn AS tn, tp + fn AS support,
-       if(tp > 0, tp / (tp + fp), 0) AS "precision", if(tp > 0, tp / support, 0) AS recall, f1,
-       CASE WHEN f1 < 0.3 THEN 'weak' WHEN f1 < 0.6 THEN 'fair' ELSE 'good' END AS band, support < 10 AS unreliable
-FROM per_label"""
+CLASSIFICATION_REPORT = f"WITH {_PER_LABEL} SELECT run_name, {LABEL_REPORT} FROM per_label"
 
 COMPARE_RUNS = f"""
 WITH {SCORE_CELLS},
@@ -64,7 +60,9 @@ ERROR_TOTALS = f"""
 WITH {SCORE_CELLS}
 SELECT run_name, if(label IS NULL, 'total', 'label') AS scope, coalesce(label, '') AS label, tp + fn AS n_actual,
        tp + fp AS n_predicted, fp, fn, fp / n_docs AS fp_per_doc, fn / n_docs AS fn_per_doc
-FROM (SELECT run_name, label, count(DISTINCT row_id) AS n_docs, {CONFUSION} FROM cells GROUP BY run_name, ROLLUP (label))"""
+FROM (
+    SELECT run_name, label, count(DISTINCT row_id) AS n_docs, {CONFUSION} FROM cells GROUP BY run_name, ROLLUP (label)
+)"""
 
 LABEL_COUNT_CORRELATION = f"""
 WITH {SCORE_CELLS}
@@ -75,7 +73,8 @@ GROUP BY run_name"""
 
 METRICS_BY_TYPE = f"""
 WITH {_PER_TYPE}
-SELECT run_name, doc_type, n_docs, hamming_loss, f1_micro, f1_macro, jaccard, hamming_loss > overall_loss AS above_overall
+SELECT run_name, doc_type, n_docs, hamming_loss, f1_micro, f1_macro, jaccard,
+       hamming_loss > overall_loss AS above_overall
 FROM per_type"""
 
 TYPE_DISPARITY = f"""
@@ -83,7 +82,8 @@ WITH {_PER_TYPE}
 SELECT run_name, count(*) AS n_types, first(doc_type ORDER BY hamming_loss, doc_type) AS best_type,
        first(doc_type ORDER BY hamming_loss DESC, doc_type) AS worst_type,
        min(hamming_loss) AS best_loss, max(hamming_loss) AS worst_loss, worst_loss - best_loss AS loss_range,
-       worst_loss / nullif(best_loss, 0) AS loss_ratio, overall_loss, count(*) FILTER (hamming_loss > overall_loss) AS n_above
+       worst_loss / nullif(best_loss, 0) AS loss_ratio, overall_loss,
+       count(*) FILTER (hamming_loss > overall_loss) AS n_above
 FROM per_type GROUP BY run_name, overall_loss"""
 
 HARDEST_LABELS = f"""

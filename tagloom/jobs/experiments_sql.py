@@ -25,16 +25,18 @@ QUALIFY row_number() OVER (
 ) = 1"""
 
 EXPERIMENT_EXTREMES = """
-SELECT study_id, side,
-       (row_number() OVER (PARTITION BY study_id, side ORDER BY sign * hamming_loss, sign * exp_no, sign * entry_id))::INT AS place,
-       entry_id, exp_no, hamming_loss, max(hamming_loss) OVER study - min(hamming_loss) OVER study AS loss_span,
+SELECT study_id, side, (row_number() OVER ranking)::INT AS place, entry_id, exp_no, hamming_loss,
+       max(hamming_loss) OVER study - min(hamming_loss) OVER study AS loss_span,
        100 * loss_span / nullif(max(hamming_loss) OVER study, 0) AS reduction_pct
 FROM study_log, (VALUES ('best', 1), ('worst', -1)) AS sides(side, sign) WHERE NOT isnan(hamming_loss)
-WINDOW study AS (PARTITION BY study_id) QUALIFY place <= 3"""
+WINDOW study AS (PARTITION BY study_id),
+       ranking AS (PARTITION BY study_id, side ORDER BY sign * hamming_loss, sign * exp_no, sign * entry_id)
+QUALIFY place <= 3"""
 
 EXPERIMENT_DELTAS = f"""
 WITH latest AS (
-    SELECT * FROM study_log QUALIFY row_number() OVER (PARTITION BY study_id, exp_no ORDER BY logged_at DESC, entry_id DESC) = 1
+    SELECT * FROM study_log
+    QUALIFY row_number() OVER (PARTITION BY study_id, exp_no ORDER BY logged_at DESC, entry_id DESC) = 1
 )
 SELECT study_id, own.exp_no, base.exp_no AS baseline_no,
        {", ".join(f"own.{metric} - base.{metric} AS delta_{metric}" for metric in _METRICS)},

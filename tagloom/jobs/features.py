@@ -15,6 +15,7 @@ from tagloom.features.tfidf import Vocabulary
 from tagloom.features.vectors import joined_lists, ml_vector
 from tagloom.functions.text import minimal_text
 from tagloom.jobs.inputs import Inputs
+from tagloom.plans.bounded import distribute
 from tagloom.plans.matrices import to_lists
 from tagloom.plans.parallel import spread
 from tagloom.plans.storage import checkpoint
@@ -45,10 +46,8 @@ def tfidf_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Give the unit-length TF-IDF weights of all documents. Writes them as Spark ML vectors, and the vocabulary."""
     inputs = Inputs(spark, data_dir)
     prepared, featurizer = _fitted(inputs, inputs.all_splits, WORDS)
-    OutputFolder(spark, out_dir, "tfidf").write_all(
-        features=featurizer.transform(prepared).select("split", "row_id", ml_vector(featurizer.shape).alias("features")),
-        vocabulary=featurizer.vocabulary.to_frame(),
-    )
+    vectors = featurizer.transform(prepared).select("split", "row_id", ml_vector(featurizer.shape).alias("features"))
+    OutputFolder(spark, out_dir, "tfidf").write_all(features=vectors, vocabulary=featurizer.vocabulary.to_frame())
     return _term_weights(prepared, featurizer.vocabulary, WORDS, "split", "row_id")
 
 
@@ -111,7 +110,7 @@ def svd_reduce(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     prepared, featurizer = _fitted(inputs, inputs.all_splits, LATENT)
     terms = featurizer.vocabulary.table
     directions = pa.table({"term": terms["term"], "idf": terms["idf"], "loadings": to_lists(featurizer.directions)})
-    OutputFolder(spark, out_dir, "svd").write("directions", spark.createDataFrame(directions))
+    OutputFolder(spark, out_dir, "svd").write("directions", distribute(spark, directions))
     return featurizer.transform(prepared).select("split", "row_id", F.col("dense").alias("coordinates"))
 
 

@@ -37,22 +37,29 @@ vectors AS (
 
 
 _WORDS = _tfidf("words", 20_000)
-_WORDS_AND_PAIRS = _tfidf("words || list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])", 30_000)
+_PAIRS = "list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])"
+_WORDS_AND_PAIRS = _tfidf(f"words || {_PAIRS}", 30_000)
 
 _TERM_WEIGHTS = """
 SELECT split, row_id, coalesce(term_idx, -1) AS term_idx, term, coalesce(weight, 0) AS weight
 FROM split_docs LEFT JOIN tfidf USING (split, row_id)"""
 
-SAVED_TFIDF = f"""{CLEAN_TEXTS},
+
+def saved_tfidf(corpus: str) -> str:
+    """Common table expressions up to saved_tfidf: one corpus under the saved model's vocabulary."""
+    return f"""{CLEAN_TEXTS},
+occurrences AS (
+    SELECT row_id, unnest(regexp_extract_all(clean_text, '{TERM}')) AS term FROM clean_texts WHERE corpus = '{corpus}'
+),
 saved_tfidf AS (
     SELECT row_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY row_id)) AS weight
     FROM (
         SELECT row_id, term, (1 + ln(count(*))) * idf AS raw
-        FROM (SELECT row_id, unnest(regexp_extract_all(clean_text, '{TERM}')) AS term FROM clean_texts WHERE corpus = 'unlabelled')
-        JOIN model_terms USING (term) GROUP BY row_id, term, idf
+        FROM occurrences JOIN model_terms USING (term) GROUP BY row_id, term, idf
     )
 )"""
 
+
 FIT_VOCABULARY = f"WITH {_WORDS} SELECT term, term_idx, df, total_count, idf FROM vocabulary"
 
 TFIDF_FEATURES = f"WITH {_WORDS} {_TERM_WEIGHTS}"
@@ -60,7 +67,7 @@ TFIDF_FEATURES = f"WITH {_WORDS} {_TERM_WEIGHTS}"
 TFIDF_BIGRAMS = f"WITH {_WORDS_AND_PAIRS} {_TERM_WEIGHTS}"
 
 TFIDF_SAVED_VOCABULARY = f"""
-WITH {SAVED_TFIDF}
+WITH {saved_tfidf("unlabelled")}
 SELECT row_id, coalesce(term, '') AS term, coalesce(weight, 0) AS weight
 FROM unlabelled_docs LEFT JOIN saved_tfidf USING (row_id)"""
 

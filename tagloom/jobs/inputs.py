@@ -16,7 +16,6 @@ from tagloom.operators.cleaning import TextCleaner
 from tagloom.operators.labels import LabelCounts, count_labels, with_label_set
 from tagloom.operators.sampling import with_split
 from tagloom.operators.scores import gather_predictions, gather_scores
-from tagloom.plans.parallel import spread
 from tagloom.sources.tables import DOCUMENT_COLUMNS, Tables
 
 RUN = ["run_name"]
@@ -48,6 +47,10 @@ class Inputs(Tables):
     def train_docs(self) -> DataFrame:
         return self.split_docs.where(F.col("split") == "train")
 
+    @property
+    def val_docs(self) -> DataFrame:
+        return self.split_docs.where(F.col("split") == "val")
+
     @property
     def all_splits(self) -> DataFrame:
         """The 'train' and 'val' documents together with the unlabelled ones as split 'test'."""
@@ -65,11 +68,12 @@ class Inputs(Tables):
     @property
     def preparer(self) -> Preparer:
         """The word lists and word vectors, as far as the folder has them."""
-        return Preparer(self.cleaner if self.has("stop_words") else None, self.encoder if self.has("word_vectors") else None)
+        cleaner = self.cleaner if self.has("stop_words") else None
+        return Preparer(cleaner, self.encoder if self.has("word_vectors") else None)
 
     def workbench(self, *specs: FeatureSpec) -> Workbench:
         """The labelled corpus under the standard split, ready for recipes with these features."""
-        return Workbench(spread(self.split_docs), self.labels, self.preparer, specs)
+        return Workbench.of(self.docs, self.preparer, specs)
 
     def saved_model(self, model_dir: str | None = None, calibrated: bool = False) -> TextModel:
         """The model saved in `model_dir`, or else the one in model_terms and model_labels."""

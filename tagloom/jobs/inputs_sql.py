@@ -46,12 +46,12 @@ _MARKUP = "|".join(
         f"<[A-Za-z/!?]{_ATTRIBUTES}>",
     ]
 )
-_ENTITIES = " ".join(f"&{name}" + ",".join(str(ord(c)) for c in text) for name, text in html5.items() if name[-1] == ";")
+# Every named entity followed by its text in hexadecimal UTF-8.
+_ENTITIES = " ".join(f"&{name}{text.encode().hex()}" for name, text in html5.items() if name.endswith(";"))
 
 PLAIN_TEXTS = rf"""{CORPORA},
 entities AS (
-    SELECT split_part(entry, ';', 1) || ';' AS piece,
-           array_to_string(list_transform(split(split_part(entry, ';', 2), ','), lambda code: chr(code::INT)), '') AS named
+    SELECT split_part(entry, ';', 1) || ';' AS piece, decode(unhex(split_part(entry, ';', 2))) AS named
     FROM unnest(split('{_ENTITIES}', ' ')) AS listed(entry)
 ),
 text_pieces AS (
@@ -102,20 +102,22 @@ clean_texts AS (
 EMBEDDINGS = rf"""
 known_words AS (
     SELECT corpus, row_id, word, count(*) AS n
-    FROM (SELECT corpus, row_id, unnest(regexp_extract_all(left(minimal_text, 1000), '{TERM}')) AS word FROM plain_texts)
-    SEMI JOIN word_vectors USING (word) GROUP BY ALL
+    FROM (
+        SELECT corpus, row_id, unnest(regexp_extract_all(left(minimal_text, 1000), '{TERM}')) AS word FROM plain_texts
+    ) SEMI JOIN word_vectors USING (word) GROUP BY ALL
+),
+vector_cells AS (
+    SELECT word, unnest(embedding) AS value, generate_subscripts(embedding, 1) AS position FROM word_vectors
 ),
 embedding_cells AS (
     SELECT corpus, row_id, position, (sum(n * value::DOUBLE) / sum(n))::FLOAT AS value
-    FROM known_words
-    JOIN (SELECT word, unnest(embedding) AS value, generate_subscripts(embedding, 1) AS position FROM word_vectors) USING (word)
-    GROUP BY ALL
+    FROM known_words JOIN vector_cells USING (word) GROUP BY ALL
 ),
 embeddings AS (
     SELECT *, list_transform(embedding, lambda value: if(norm > 0, value / norm, 0)) AS unit_embedding
     FROM (
-        SELECT corpus, row_id, coalesce(n_known, 0)::INT AS n_known,
-               coalesce(mean, list_transform(range(384), lambda position: 0::FLOAT)) AS embedding, coalesce(norm, 0) AS norm
+        SELECT corpus, row_id, coalesce(n_known, 0)::INT AS n_known, coalesce(norm, 0) AS norm,
+               coalesce(mean, list_transform(range(384), lambda position: 0::FLOAT)) AS embedding
         FROM corpora
         LEFT JOIN (SELECT corpus, row_id, sum(n) AS n_known FROM known_words GROUP BY ALL) USING (corpus, row_id)
         LEFT JOIN (
@@ -139,6 +141,10 @@ CONFUSION = """count(*) FILTER (actual AND predicted) AS tp,
            count(*) FILTER (actual AND NOT predicted) AS fn,
            if(tp > 0, 2 * tp / (2 * tp + fp + fn), 0) AS f1"""
 
+LABEL_REPORT = """label, tp, fp, fn, n_docs - tp - fp - fn AS tn, tp + fn AS support,
+       if(tp > 0, tp / (tp + fp), 0) AS "precision", if(tp > 0, tp / support, 0) AS recall, f1,
+       CASE WHEN f1 < 0.3 THEN 'weak' WHEN f1 < 0.6 THEN 'fair' ELSE 'good' END AS band, support < 10 AS unreliable"""
+
 
 def metrics_of(cells: str, keys: str) -> str:
     """A query for the pooled counts and the five metrics per `keys`, from (row_id, label, actual, predicted)."""

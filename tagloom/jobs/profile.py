@@ -65,7 +65,7 @@ def explore_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             "texts": reports["text_lengths"].select(F.struct("html_pct", "long_pct")).scalar(),
         }
     )
-    return headline.select("n_rows", "per_label.*", "mean_labels", "median_labels", "max_labels", "single_pct", "texts.*")
+    return headline.select("n_rows", "per_label.*", *per_document.drop("n_rows").columns, "texts.*")
 
 
 def text_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:

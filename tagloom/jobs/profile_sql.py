@@ -6,12 +6,12 @@ _QUARTILES = "quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median, qua
 
 # strip_accents leaves compatibility characters such as ligatures alone; the unit tests cover those.
 _TERM_COUNTS = f"""
+normalised AS (
+    SELECT row_id, strip_accents(lower(regexp_replace(text, '<[^>]+>', ' ', 'g'))) AS text FROM labelled_docs
+),
 occurrences AS (
-    SELECT * FROM (
-        SELECT row_id,
-               unnest(regexp_extract_all(strip_accents(lower(regexp_replace(text, '<[^>]+>', ' ', 'g'))), '{TERM}')) AS term
-        FROM labelled_docs
-    ) WHERE term NOT IN (SELECT word FROM stop_words WHERE list_name = 'report')
+    SELECT * FROM (SELECT row_id, unnest(regexp_extract_all(text, '{TERM}')) AS term FROM normalised)
+    WHERE term NOT IN (SELECT word FROM stop_words WHERE list_name = 'report')
 ),
 kept AS (SELECT term FROM occurrences GROUP BY term ORDER BY count(*) DESC, term LIMIT 8000),
 term_counts AS (SELECT row_id, term, count(*) AS n FROM occurrences JOIN kept USING (term) GROUP BY ALL)"""
@@ -47,12 +47,14 @@ FROM (SELECT *, len(tokens)::INT AS n FROM clean_texts) GROUP BY corpus"""
 LENGTH_HISTOGRAMS = f"""
 WITH {CLEAN_TEXTS},
 wide AS (
-    SELECT coalesce(length(text), 0)::DOUBLE AS chars, log10(greatest(chars, 1)) AS log_chars, len(tokens)::DOUBLE AS tokens
+    SELECT coalesce(length(text), 0)::DOUBLE AS chars, log10(greatest(chars, 1)) AS log_chars,
+           len(tokens)::DOUBLE AS tokens
     FROM clean_texts WHERE corpus = 'labelled'
 ),
 measured AS (UNPIVOT wide ON COLUMNS(*) INTO NAME measure VALUE value),
 ranges AS (
-    SELECT measure, if(min(value) = max(value), 0.5, 0) AS margin, min(value) - margin AS low, max(value) + margin AS high
+    SELECT measure, if(min(value) = max(value), 0.5, 0) AS margin,
+           min(value) - margin AS low, max(value) + margin AS high
     FROM measured GROUP BY measure
 ),
 bins AS (
@@ -76,5 +78,6 @@ TOP_TERMS_WEIGHTED = f"""
 WITH {CLEAN_TEXTS}
 SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS place, term, n, n / max(n) OVER () AS weight
 FROM (
-    SELECT term, count(*) AS n FROM (SELECT unnest(tokens) AS term FROM clean_texts WHERE corpus = 'labelled') GROUP BY term
+    SELECT term, count(*) AS n
+    FROM (SELECT unnest(tokens) AS term FROM clean_texts WHERE corpus = 'labelled') GROUP BY term
 ) QUALIFY place <= 200"""

@@ -8,7 +8,8 @@ KFOLD_ASSIGN = f"""
 WITH {SPLITS}
 SELECT 'outer5' AS scheme, row_id, (ntile(5) OVER (ORDER BY md5('42:' || row_id), row_id))::INT AS fold FROM splits
 UNION ALL
-SELECT 'inner3', row_id, (ntile(3) OVER (ORDER BY md5('42:' || row_id), row_id))::INT FROM splits WHERE split = 'train'"""
+SELECT 'inner3', row_id, (ntile(3) OVER (ORDER BY md5('42:' || row_id), row_id))::INT
+FROM splits WHERE split = 'train'"""
 
 SAMPLE_EXACT_N = f"""
 WITH {SPLITS}

@@ -10,7 +10,8 @@ FROM unlabelled_docs AS arrived WHERE unique_id IS NOT NULL GROUP BY unique_id""
 
 STREAM_TAG_DOCUMENTS = f"""
 WITH {TAGS}
-SELECT row_id, unique_id, list(label ORDER BY label) AS labels, bool_or(is_fallback) AS used_fallback FROM tags GROUP BY ALL"""
+SELECT row_id, unique_id, list(label ORDER BY label) AS labels, bool_or(is_fallback) AS used_fallback
+FROM tags GROUP BY ALL"""
 
 STREAM_DAILY_TAG_SUMMARY = f"""
 WITH {TAGS}

@@ -39,8 +39,8 @@ def preprocess_corpus(
     out = OutputFolder(spark, out_dir, "preprocess")
     cleaned = inputs.cleaner.clean(spread(inputs.corpora))
     stored = out.write("clean_docs", cleaned.select("corpus", "row_id", "clean_text", "n_words", "minimal_text"))
-    empty = stored.groupBy("corpus").agg(F.count("*").alias("n_rows"), F.count_if(F.col("n_words") == 0).alias("n_empty"))
-    out.write("empty_docs", empty)
+    n_empty = F.count_if(F.col("n_words") == 0).alias("n_empty")
+    out.write("empty_docs", stored.groupBy("corpus").agg(F.count("*").alias("n_rows"), n_empty))
     return stored.drop("minimal_text")
 
 

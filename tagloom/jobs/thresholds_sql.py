@@ -11,7 +11,10 @@ outcomes AS (
 ),
 fewest_errors AS (
     SELECT * REPLACE (if(fp + fn < n_docs, grid_idx, NULL) AS grid_idx), if(fp + fn < n_docs, candidate, 0) AS threshold
-    FROM (SELECT * FROM outcomes QUALIFY row_number() OVER (PARTITION BY run_name, stage, label ORDER BY fp + fn, grid_idx) = 1)
+    FROM (
+        SELECT * FROM outcomes
+        QUALIFY row_number() OVER (PARTITION BY run_name, stage, label ORDER BY fp + fn, grid_idx) = 1
+    )
 ),
 hamming AS (SELECT * FROM fewest_errors WHERE stage = 'val'),
 highest_f1 AS (
@@ -44,9 +47,9 @@ TUNE_THRESHOLDS_F1 = f"WITH {_TUNED} SELECT run_name, label, grid_idx, threshold
 
 THRESHOLD_SHIFT = f"""
 WITH {_TUNED}
-SELECT run_name, label, h.threshold AS hamming_threshold, f.threshold AS f1_threshold, f.threshold - h.threshold AS delta,
-       if(delta < 0, 'recall', 'precision') AS direction, h.fp AS fp_before, h.fn AS fn_before,
-       f.fp AS fp_after, f.fn AS fn_after, h.f1 AS f1_before, f.f1 AS f1_after
+SELECT run_name, label, h.threshold AS hamming_threshold, f.threshold AS f1_threshold,
+       f.threshold - h.threshold AS delta, if(delta < 0, 'recall', 'precision') AS direction,
+       h.fp AS fp_before, h.fn AS fn_before, f.fp AS fp_after, f.fn AS fn_after, h.f1 AS f1_before, f.f1 AS f1_after
 FROM hamming h JOIN highest_f1 f USING (run_name, label) WHERE abs(delta) > 0.15"""
 
 THRESHOLD_LEAKAGE = f"""
@@ -63,7 +66,7 @@ APPLY_THRESHOLDS = f"WITH {_DECIDED} SELECT run_name, row_id, labels, used_fallb
 
 PREDICTION_SUMMARY = f"""
 WITH {_DECIDED},
-expected AS (SELECT run_name, avg(len(label_set)) AS val_mean_labels FROM run_docs WHERE stage = 'val' GROUP BY run_name)
+expected AS (SELECT run_name, avg(len(label_set)) AS val_mean_labels FROM run_docs WHERE stage = 'val' GROUP BY ALL)
 SELECT run_name, count(*) AS n_docs, count(*) FILTER (used_fallback OR labels = []) AS n_empty_before,
        count(*) FILTER (labels = []) AS n_empty_after, count(*) FILTER (len(labels) > 10) AS n_over_ten,
        avg(len(labels)) AS mean_labels, val_mean_labels
@@ -71,7 +74,7 @@ FROM decided JOIN expected USING (run_name) GROUP BY run_name, val_mean_labels""
 
 SUBMIT_BEST_RUN = f"""
 WITH {_DECIDED},
-best AS (SELECT run_name FROM hamming GROUP BY run_name ORDER BY round_even(sum(fp + fn) / sum(n_docs), 4), run_name LIMIT 1)
+best AS (SELECT run_name FROM hamming GROUP BY ALL ORDER BY round_even(sum(fp + fn) / sum(n_docs), 4), run_name LIMIT 1)
 SELECT row_id, run_name, unique_id, {", ".join(f"labels[{n}] AS label_{n}" for n in range(1, 11))}
 FROM (SELECT * FROM unlabelled_docs, best) LEFT JOIN decided USING (run_name, row_id)"""
 

@@ -17,12 +17,13 @@ from tagloom.learning.boosting import BoostedTrees
 from tagloom.learning.calibration import CalibratedSVM
 from tagloom.learning.linear import LinearSVM, Logistic
 from tagloom.learning.store import save_model
-from tagloom.learning.study import OVERSAMPLED, PATIENT_SVM
-from tagloom.learning.workbench import Recipe, Trial
-from tagloom.operators.evaluation import METRICS, evaluate
-from tagloom.operators.labels import count_labels
+from tagloom.learning.study import OVERSAMPLED, PATIENT_SVM, RECOMMENDED
+from tagloom.learning.workbench import Recipe, Trial, union_all
+from tagloom.operators.evaluation import METRICS, compare_runs, evaluate
+from tagloom.operators.labels import count_labels, extreme_labels
+from tagloom.operators.ranking import average_precision, pr_curve
 from tagloom.operators.sampling import oversampling_report, with_copies
-from tagloom.plans.parallel import run_concurrently
+from tagloom.plans.parallel import map_concurrently, run_concurrently
 from tagloom.sources.outputs import OutputFolder
 
 _POOLED = ("n_cells", "n_actual", "tp", "fp", "fn", "hamming_loss")
@@ -49,7 +50,7 @@ def topk_baseline(spark: SparkSession, data_dir: str, k: int | None = None) -> D
     counts = count_labels(inputs.train_docs)
     k, chosen = commonest_labels([counts.by_label.get(label, 0) for label in inputs.labels], counts.n_rows, k)
     labels = strings(inputs.labels[position] for position in chosen)
-    decided = inputs.split_docs.where(F.col("split") == "val").withColumn("predicted", labels)
+    decided = inputs.val_docs.withColumn("predicted", labels)
     metrics = evaluate(decided, len(inputs.labels))
     return metrics.select(F.lit(k).alias("k"), labels.alias("labels"), F.col("n_docs").alias("n_val"), *METRICS)
 
@@ -126,7 +127,9 @@ def oof_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     recipe = Recipe(WORDS, LinearSVM())
     with Inputs(spark, data_dir).workbench(WORDS) as bench:
-        trial, out_of_fold = run_concurrently(spark, lambda: bench.run(recipe), lambda: bench.out_of_fold_scores(recipe))
+        trial, out_of_fold = run_concurrently(
+            spark, lambda: bench.run(recipe), lambda: bench.out_of_fold_scores(recipe)
+        )
     model = trial.tuned("hamming", out_of_fold).model
     save_model(spark, model, OutputFolder(spark, out_dir, "out-of-fold").path("model"))
     train, val = out_of_fold.withColumn("split", F.lit("train")), trial.scored.withColumn("split", F.lit("val"))
@@ -152,3 +155,24 @@ def preprocessing_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         results = validation.cleaning_ablation(bench, Recipe(WORDS, LinearSVM()))
     deltas = ("delta_hamming_loss", "delta_f1_micro", "delta_f1_macro")
     return results.select("variant", "n_terms", *_POOLED, "f1_micro", "f1_macro", *deltas)
+
+
+def calibrated_pr_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set the average precision of calibrated probabilities on the three commonest labels against the three rarest.
+
+    Writes the precision-recall curves of all labels.
+    """
+    inputs = Inputs(spark, data_dir)
+    with inputs.workbench(WORDS) as bench:
+        scored = bench.run(Recipe(WORDS, CalibratedSVM())).scored
+    OutputFolder(spark, out_dir, "calibrated-curves").write("pr_curves", pr_curve(scored, bench.labels))
+    areas = extreme_labels(inputs.split_docs).join(average_precision(scored, bench.labels), "label")
+    return areas.select("side", "place", "label", "n_train", "n_val", "average_precision")
+
+
+def oversampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per label how oversampling changes the fused model's errors and F1: a is without it, b with it."""
+    with Inputs(spark, data_dir).workbench(FUSED) as bench:
+        trials = map_concurrently(spark, bench.run, [RECOMMENDED, OVERSAMPLED])
+    decided = union_all([trial.decided.withColumn("run_name", F.lit(side)) for side, trial in zip("ab", trials)])
+    return compare_runs(decided, bench.labels).drop("run_a", "run_b")

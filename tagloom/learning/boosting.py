@@ -112,7 +112,8 @@ class BoostedTrees:
                 leaf_values = child_values[:, _level(self.max_depth - 1)].reshape(n_labels, 2**self.max_depth)
                 finished.append((*growing.pop(), self.learning_rate * leaf_values))
             if gain.any():
-                recent_gain = _GAIN_MEMORY * recent_gain + np.bincount(chosen[0].ravel(), gain.ravel(), width) / gain.sum()
+                gain_shares = np.bincount(features[choice].ravel(), gain.ravel(), width) / gain.sum()
+                recent_gain = _GAIN_MEMORY * recent_gain + gain_shares
         return finished
 
     def _draw_candidates(self, random: np.random.Generator, recent_gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

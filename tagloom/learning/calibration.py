@@ -50,7 +50,8 @@ class CalibratedSVM:
 
         positive, negative = (counts.reshape(n_folds, n_labels).sum(axis=0) for counts in (n_positive, n_negative))
         is_thin = np.minimum(positive, negative) < n_folds
-        return LinearModel(coefficients, np.where(is_thin, 0, slopes), np.where(is_thin, log_odds(positive, negative), shifts))
+        slopes[:, is_thin], shifts[:, is_thin] = 0, log_odds(positive, negative)[is_thin]
+        return LinearModel(coefficients, slopes, shifts)
 
 
 def _class_counts(block: Block, n_curves: int) -> Sums:

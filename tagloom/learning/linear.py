@@ -180,7 +180,8 @@ def _preconditioner(
     """The inverse of a Hessian that is diagonal once the features are centred, which frees the intercept."""
     n_positive, n_all = first_moments[-1, [label, -1]]
     share = min(1, _CLOSE_NEGATIVES * n_positive / max(n_all - n_positive, 1))
-    first, second = (curvature * ((1 - share) * m[:, label] + share * m[:, -1]) for m in (first_moments, second_moments))
+    mix = curvature * np.array([1 - share, share], np.float32)
+    first, second = first_moments[:, [label, -1]] @ mix, second_moments[:, [label, -1]] @ mix
     means = first / first[-1]
     diagonal = _DAMPING + np.maximum(second - first * means, 0)
     means[-1], diagonal[-1] = 0, first[-1]

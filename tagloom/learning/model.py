@@ -63,7 +63,8 @@ class TextModel:
             raise ValueError("only linear models on term features can be explained by their terms")
         # A calibrated model has one margin per fold; their mean stands for them.
         per_fold = classifier.coefficients.reshape(len(classifier.coefficients), -1, len(self.labels))
-        shared = docs.sparkSession.sparkContext.broadcast((per_fold.mean(axis=1), self.featurizer.vocabulary.table["term"]))
+        vocabulary = self.featurizer.vocabulary.table["term"]
+        shared = docs.sparkSession.sparkContext.broadcast((per_fold.mean(axis=1), vocabulary))
 
         def positive_terms(label_idx: pa.Array, indices: pa.Array, weights: pa.Array) -> pa.Array:
             coefficients, terms = shared.value
@@ -81,8 +82,9 @@ class TextModel:
         return (
             decide(self._scored(docs), self.threshold_map, fallback=True)
             .select("row_id", "indices", "weights", F.explode_outer("predicted").alias("label"))
-            .select("row_id", "label", F.posexplode(F.slice(ranked, 1, k)))
-            .select("row_id", "label", (F.col("pos") + 1).alias("place"), "col.term", (-F.col("col.negated")).alias("contribution"))
+            .select("row_id", "label", F.posexplode(F.slice(ranked, 1, k)).alias("position", "entry"))
+            .withColumns({"place": F.col("position") + 1, "contribution": -F.col("entry.negated")})
+            .select("row_id", "label", "place", "entry.term", "contribution")
         )
 
     def _scored(self, docs: DataFrame) -> DataFrame:

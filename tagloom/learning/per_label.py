@@ -56,8 +56,14 @@ class PerLabel:
             if lowest == highest:
                 value = highest if has_probabilities else 2 * highest - 1
                 return SQLTransformer(statement=f"SELECT *, double({value}) AS {score} FROM __THIS__")
-            columns = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "row_weight", "predictionCol": ""}
-            columns |= {"rawPredictionCol": "", "probabilityCol": score} if has_probabilities else {"rawPredictionCol": score}
+            columns = {
+                "featuresCol": "_features",
+                "labelCol": "_label",
+                "weightCol": "row_weight",
+                "predictionCol": "",
+                "rawPredictionCol": "" if has_probabilities else score,
+                "probabilityCol": score,
+            }
             settings = {param: columns[param.name] for param in self.classifier.params if param.name in columns}
             return self.classifier.fit(rows, settings)
 

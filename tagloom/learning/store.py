@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.features.embedding import Encoder, WordVectorEncoder
 from tagloom.features.featurizer import FUSED, FeatureSpec, Featurizer, Preparer
@@ -25,7 +24,7 @@ from tagloom.learning.model import TextModel
 from tagloom.learning.per_label import PerLabelModels
 from tagloom.operators.cleaning import TextCleaner
 from tagloom.operators.labels import MAX_LABELS
-from tagloom.plans.bounded import collect_bounded
+from tagloom.plans.bounded import collect_bounded, distribute
 from tagloom.plans.matrices import to_lists, to_matrix
 from tagloom.plans.parallel import map_concurrently
 from tagloom.sources import files
@@ -86,7 +85,8 @@ def load_model(spark: SparkSession, path: str, encoder: Encoder | None = None) -
     """Load a model from its folder alone. Only a sentence model is not saved; pass its `encoder` again."""
     manifest = _read_manifest(spark, path)
     parts = manifest["tables"]
-    tables = dict(zip(parts, map_concurrently(spark, lambda name: _read_table(spark, f"{path}/{name}", **parts[name]), parts)))
+    frames = map_concurrently(spark, lambda name: _read_table(spark, f"{path}/{name}", **parts[name]), parts)
+    tables = dict(zip(parts, frames))
     arrays = {name: _collect_array(tables[name], shape) for name, shape in manifest["shapes"].items()}
 
     spec = FeatureSpec(**manifest["features"])
@@ -123,16 +123,9 @@ def import_linear_model(
     max_terms = min(VOCABULARY_LIMIT, MAX_COEFFICIENTS // labels.num_rows)
     terms = collect_bounded(model_terms, max_terms, "model_terms").sort_by("term")
 
-    weights = terms["weights"].combine_chunks()
-    entries = weights.flatten()
-    label_idx = pc.index_in(entries.field("label"), value_set=labels["label"]).fill_null(-1).to_numpy()
-    known = label_idx >= 0
-    term_weights = np.zeros((terms.num_rows, labels.num_rows))
-    term_weights[pc.list_parent_indices(weights).to_numpy()[known], label_idx[known]] = entries.field("weight").to_numpy()[known]
-
     width = len(labels["dense_weights"][0])
     dense_weights = to_matrix(labels["dense_weights"].combine_chunks(), width).T
-    coefficients = np.vstack([term_weights, dense_weights, labels["intercept"].to_numpy()])
+    coefficients = np.vstack([_term_weights(terms, labels["label"]), dense_weights, labels["intercept"].to_numpy()])
     vocabulary = Vocabulary(model_terms.sparkSession, terms.select(["term", "idf"]))
     featurizer = Featurizer(FUSED, vocabulary, embedding_width=width)
     names = labels["label"].to_pylist()
@@ -140,12 +133,25 @@ def import_linear_model(
         curves = labels["sigmoids"].combine_chunks().flatten()
         slopes, shifts = (curves.field(name).to_numpy().reshape(len(names), -1).T for name in ("slope", "shift"))
         return TextModel(preparer, featurizer, LinearModel(coefficients, slopes, shifts), names)
-    return TextModel(preparer, featurizer, LinearModel(coefficients), names, dict(zip(names, labels["threshold"].to_pylist())))
+    thresholds = dict(zip(names, labels["threshold"].to_pylist()))
+    return TextModel(preparer, featurizer, LinearModel(coefficients), names, thresholds)
+
+
+def _term_weights(terms: pa.Table, labels: pa.ChunkedArray) -> np.ndarray:
+    """The terms' lists of (label, weight) as a matrix with a row per term and a column per label."""
+    lists = terms["weights"].combine_chunks()
+    entries = lists.flatten()
+    rows, weights = pc.list_parent_indices(lists).to_numpy(), entries.field("weight").to_numpy()
+    columns = pc.index_in(entries.field("label"), value_set=labels).fill_null(-1).to_numpy()
+    is_known = columns >= 0
+    matrix = np.zeros((terms.num_rows, len(labels)))
+    matrix[rows[is_known], columns[is_known]] = weights[is_known]
+    return matrix
 
 
 def _array_frame(spark: SparkSession, array: np.ndarray) -> DataFrame:
     rows = array.astype(np.float64).reshape(len(array), int(np.prod(array.shape[1:])))
-    return spark.createDataFrame(pa.table({"row_no": np.arange(len(rows)), "values": to_lists(rows)}))
+    return distribute(spark, pa.table({"row_no": np.arange(len(rows)), "values": to_lists(rows)}))
 
 
 def _collect_array(frame: DataFrame, shape: list[int]) -> np.ndarray:

@@ -10,14 +10,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.features import featurizer as features
-from tagloom.features.featurizer import FeatureSpec
+from tagloom.features.featurizer import (
+    EMBEDDING,
+    FUSED,
+    LATENT,
+    MINIMAL_WORDS,
+    NO_FEATURES,
+    WORDS,
+    WORDS_AND_PAIRS,
+    WORDS_AND_TYPE,
+    FeatureSpec,
+)
 from tagloom.learning.baseline import CommonestLabels
 from tagloom.learning.boosting import BoostedTrees
 from tagloom.learning.linear import LinearSVM, Logistic
 from tagloom.learning.model import TextModel
 from tagloom.learning.store import load_model, save_model
-from tagloom.learning.workbench import Recipe, Trial, Workbench
+from tagloom.learning.workbench import Recipe, ThresholdRule, Trial, Workbench
 from tagloom.operators.evaluation import mark_best
 from tagloom.plans.parallel import map_concurrently
 from tagloom.sources.experiment_log import ExperimentLog
@@ -27,7 +36,7 @@ logger = logging.getLogger(__name__)
 
 # For fits that may need more steps, such as those on dense features.
 PATIENT_SVM = LinearSVM(max_iter=3_000)
-RECOMMENDED = Recipe(features.FUSED, PATIENT_SVM, "hamming").with_c(0.1)
+RECOMMENDED = Recipe(FUSED, PATIENT_SVM, "hamming").with_c(0.1)
 OVERSAMPLED = replace(RECOMMENDED, oversample=True)
 
 
@@ -47,41 +56,27 @@ class Experiment:
     reuses_model: bool = False
 
 
+def _tuned(features: FeatureSpec, rule: ThresholdRule = "hamming") -> Recipe:
+    return Recipe(features, PATIENT_SVM if features.embedding else LinearSVM(), rule)
+
+
 EXPERIMENTS = {
-    0: Experiment("commonest labels", "starting point", Recipe(features.NO_FEATURES, CommonestLabels())),
-    1: Experiment("words, logistic regression", "first learned model", Recipe(learner=Logistic())),
-    2: Experiment("words and pairs, logistic regression", "word pairs added", Recipe(features.WORDS_AND_PAIRS, Logistic())),
-    3: Experiment("words, SVM", "margin classifier", Recipe()),
-    4: Experiment("words, balanced SVM", "classes weigh the same", Recipe(learner=LinearSVM(balanced=True))),
-    5: Experiment("words, SVM, best C", "C searched", Recipe(), sweeps_c=True),
-    6: Experiment(
-        "words, SVM, tuned", "thresholds from validation rows", Recipe(thresholds="hamming"), parent=5, reuses_model=True
-    ),
-    7: Experiment(
-        "words and type, SVM, tuned", "one-hot type added", Recipe(features.WORDS_AND_TYPE, thresholds="hamming"), parent=5
-    ),
-    8: Experiment(
-        "embedding, SVM, tuned", "embedding instead of words", Recipe(features.EMBEDDING, PATIENT_SVM, "hamming"), parent=5
-    ),
-    9: Experiment("fused, SVM, tuned", "words and embedding joined", Recipe(features.FUSED, PATIENT_SVM, "hamming"), parent=5),
-    10: Experiment("latent coordinates, boosted trees", "non-linear learner", Recipe(features.LATENT, BoostedTrees())),
-    11: Experiment("minimal text, SVM", "only markup and case cleaned", Recipe(features.MINIMAL_WORDS), parent=5),
-    12: Experiment(
-        "words, SVM, tuned out of fold",
-        "thresholds without validation rows",
-        Recipe(thresholds="out_of_fold"),
-        parent=5,
-        reuses_model=True,
-    ),
-    13: Experiment("fused, SVM, best C, tuned", "C searched again", RECOMMENDED, sweeps_c=True),
+    0: Experiment("commonest labels", "starting point", Recipe(NO_FEATURES, CommonestLabels())),
+    1: Experiment("words, logistic", "first learned model", Recipe(WORDS, Logistic())),
+    2: Experiment("words and pairs, logistic", "word pairs added", Recipe(WORDS_AND_PAIRS, Logistic())),
+    3: Experiment("words, SVM", "margin classifier", Recipe(WORDS)),
+    4: Experiment("words, balanced SVM", "classes weigh the same", Recipe(WORDS, LinearSVM(balanced=True))),
+    5: Experiment("words, SVM, best C", "C searched", Recipe(WORDS), sweeps_c=True),
+    6: Experiment("words, SVM, tuned", "thresholds from validation rows", _tuned(WORDS), parent=5, reuses_model=True),
+    7: Experiment("words and type, SVM, tuned", "one-hot type added", _tuned(WORDS_AND_TYPE), parent=5),
+    8: Experiment("embedding, SVM, tuned", "embedding instead of words", _tuned(EMBEDDING), parent=5),
+    9: Experiment("fused, SVM, tuned", "words and embedding joined", _tuned(FUSED), parent=5),
+    10: Experiment("latent coordinates, boosted trees", "non-linear learner", Recipe(LATENT, BoostedTrees())),
+    11: Experiment("minimal text, SVM", "only markup and case cleaned", Recipe(MINIMAL_WORDS), parent=5),
+    12: Experiment("words, SVM, tuned", "tuned out of fold", _tuned(WORDS, "out_of_fold"), parent=5, reuses_model=True),
+    13: Experiment("fused, SVM, best C, tuned", "C searched again", _tuned(FUSED), sweeps_c=True),
     14: Experiment("fused, oversampled SVM, tuned", "rare-label rows repeated", OVERSAMPLED, parent=13),
-    15: Experiment(
-        "fused, SVM, tuned for F1",
-        "thresholds maximise F1",
-        Recipe(features.FUSED, PATIENT_SVM, "f1"),
-        parent=13,
-        reuses_model=True,
-    ),
+    15: Experiment("fused, SVM, tuned", "thresholds maximise F1", _tuned(FUSED, "f1"), parent=13, reuses_model=True),
 }
 
 
@@ -102,8 +97,9 @@ class Study:
         self._log_lock = threading.Lock()
 
     def finished(self) -> list[int]:
-        logged = self.log.read().where((F.col("study_id") == self.STUDY_ID) & F.col("exp_no").isin(list(self.experiments)))
-        return sorted(row.exp_no for row in logged.select("exp_no").distinct().take(len(self.experiments)))
+        own = (F.col("study_id") == self.STUDY_ID) & F.col("exp_no").isin(list(self.experiments))
+        logged = self.log.read().where(own).select("exp_no").distinct()
+        return sorted(row.exp_no for row in logged.take(len(self.experiments)))
 
     def pending(self, wanted: Iterable[int] | None = None) -> list[int]:
         """The wanted experiments, by default all, and those they build on, as far as they are not finished."""
@@ -121,12 +117,13 @@ class Study:
 
     def run(self, bench: Workbench, pending: list[int]) -> None:
         """Run the `pending` experiments side by side, each after its parent."""
+        parents = {exp_no: self.experiments[exp_no].parent for exp_no in pending}
 
         def run_with_children(exp_no: int) -> None:
             self._record(exp_no, *self._fit(bench, self.experiments[exp_no]))
-            map_concurrently(self.spark, run_with_children, [n for n in pending if self.experiments[n].parent == exp_no])
+            map_concurrently(self.spark, run_with_children, [child for child in pending if parents[child] == exp_no])
 
-        map_concurrently(self.spark, run_with_children, [n for n in pending if self.experiments[n].parent not in pending])
+        map_concurrently(self.spark, run_with_children, [root for root in pending if parents[root] not in pending])
 
     def comparison(self) -> DataFrame:
         """The validation results of the finished experiments, with the best one marked."""

@@ -9,7 +9,7 @@ from functools import reduce
 from typing import Literal, get_args
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.features.featurizer import WORDS, FeatureSpec, Featurizer, Preparer
@@ -20,11 +20,12 @@ from tagloom.learning.base import Learner, TrainingSet
 from tagloom.learning.linear import C_GRID, LinearModel, LinearSVM
 from tagloom.learning.model import TextModel, labelled_scores
 from tagloom.operators.evaluation import evaluate, mark_best
-from tagloom.operators.sampling import with_copies, with_fold
+from tagloom.operators.labels import count_labels
+from tagloom.operators.sampling import SEED, VAL_SHARE, split_column, with_copies, with_fold
 from tagloom.operators.scores import apply_thresholds, decide
 from tagloom.operators.thresholds import Objective, tune_thresholds
 from tagloom.plans.bounded import collect_bounded
-from tagloom.plans.parallel import map_concurrently, run_concurrently
+from tagloom.plans.parallel import map_concurrently, run_concurrently, spread
 from tagloom.plans.storage import checkpoint
 
 ThresholdRule = Literal["default", "hamming", "f1", "out_of_fold"]
@@ -84,7 +85,8 @@ class Trial:
 
     def tuned(self, objective: Objective, scored: DataFrame | None = None) -> Trial:
         """With thresholds that are tuned on `scored`, or else on this trial's own documents."""
-        return self.with_thresholds(tune_thresholds(scored or self.scored, self.model.labels, objective))
+        scored = self.scored if scored is None else scored
+        return self.with_thresholds(tune_thresholds(scored, self.model.labels, objective))
 
     def with_thresholds(self, thresholds: DataFrame) -> Trial:
         table = collect_bounded(thresholds.select("label", "threshold"), len(self.model.labels), "the threshold table")
@@ -107,17 +109,35 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 class Workbench:
     """A labelled corpus that is cleaned and embedded once, and cached while the `with` block lasts.
 
-    `docs` has row_id, doc_type, text, label_set and split; `specs` are the features that recipes may
-    use. Trials and sweeps are checkpointed, so they stay usable after the block.
+    `prepared` comes from `preparer.prepare` and has row_id, doc_type, label_set and split. Trials and
+    sweeps are checkpointed, so they stay usable after the block.
     """
 
-    def __init__(self, docs: DataFrame, labels: Sequence[str], preparer: Preparer, specs: Sequence[FeatureSpec]):
-        self.spark = docs.sparkSession
+    def __init__(self, prepared: DataFrame, labels: Sequence[str], preparer: Preparer):
+        self.spark = prepared.sparkSession
+        self.docs = prepared
         self.labels = labels
         self.preparer = preparer
-        self.docs = preparer.prepare(docs.select("row_id", "doc_type", "text", "label_set", "split"), *specs)
         self._featurizers: dict[FeatureSpec, Featurizer] = {}
-        self._locks = {spec: threading.Lock() for spec in specs}
+        self._locks: dict[FeatureSpec, threading.Lock] = {}
+
+    @classmethod
+    def of(
+        cls,
+        docs: DataFrame,
+        preparer: Preparer,
+        specs: Sequence[FeatureSpec],
+        val_share: float = VAL_SHARE,
+        seed: int = SEED,
+    ) -> Workbench:
+        """Split raw documents with row_id, doc_type, text and label_set, and prepare them for these features."""
+        prepared, split, counts = run_concurrently(
+            docs.sparkSession,
+            lambda: preparer.prepare(spread(docs.select("row_id", "doc_type", "text", "label_set")), *specs),
+            lambda: split_column(docs, val_share, seed),
+            lambda: count_labels(docs),
+        )
+        return cls(prepared.withColumn("split", split), counts.labels, preparer)
 
     def __enter__(self) -> Workbench:
         self.docs.persist()
@@ -136,7 +156,7 @@ class Workbench:
 
     def featurizer(self, spec: FeatureSpec) -> Featurizer:
         """The features fitted on the training rows. Recipes with the same spec share them."""
-        with self._locks[spec]:
+        with self._locks.setdefault(spec, threading.Lock()):
             if spec not in self._featurizers:
                 self._featurizers[spec] = Featurizer.fit(self.train, spec, self.preparer)
             return self._featurizers[spec]
@@ -150,10 +170,11 @@ class Workbench:
         classifier = recipe.learner.fit(self._training_set(recipe, featurizer, rows))
         return TextModel(self.preparer, featurizer, classifier, self.labels)
 
-    def trial(self, model: TextModel, rows: DataFrame | None = None, keep: Sequence[str | Column] = ()) -> Trial:
+    def trial(self, model: TextModel, rows: DataFrame | None = None, keep: Sequence[str] = ()) -> Trial:
         """Score `rows`, by default the validation rows, keeping the columns `keep` beside the scores."""
-        scored = model.score_prepared(rows or self.val).select("row_id", "label_set", *keep, "score_vector")
-        return Trial(model, checkpoint(scored).withColumn("scores", labelled_scores(self.labels)))
+        scored = model.score_prepared(self.val if rows is None else rows)
+        stored = checkpoint(scored.select("row_id", "label_set", *keep, "score_vector"))
+        return Trial(model, stored.withColumn("scores", labelled_scores(self.labels)))
 
     def run(self, recipe: Recipe, fitted: TextModel | None = None) -> Trial:
         """Fit the recipe, unless its model is `fitted` already, set its thresholds and score the validation rows."""
@@ -192,7 +213,7 @@ class Workbench:
         side_by_side = LinearModel(np.hstack([classifier.coefficients for classifier in classifiers]))
         joint = self.trial(TextModel(self.preparer, featurizer, side_by_side, self.labels))
         scored = (
-            joint.scored.select("row_id", "label_set", "score_vector", F.posexplode(doubles(c_values)).alias("part", "c"))
+            joint.scored.select("*", F.posexplode(doubles(c_values)).alias("part", "c"))
             .withColumn("score_vector", F.slice("score_vector", F.col("part") * n_labels + 1, n_labels))
             .withColumn("scores", labelled_scores(self.labels))
         )
@@ -206,7 +227,7 @@ class Workbench:
         best_c = results.where("is_best").first().c
         is_best = F.col("c") == best_c
         best = Trial(replace(joint.model, classifier=classifiers[c_values.index(best_c)]), scored.where(is_best))
-        return Sweep(results, best_c, best.with_thresholds(thresholds.where(is_best)) if thresholds else best)
+        return Sweep(results, best_c, best if thresholds is None else best.with_thresholds(thresholds.where(is_best)))
 
     def _training_set(self, recipe: Recipe, featurizer: Featurizer, rows: DataFrame) -> TrainingSet:
         weighted = with_copies(rows) if recipe.oversample else rows.withColumn("n_copies", F.lit(1))

@@ -68,11 +68,8 @@ def evaluate(decided: DataFrame, n_labels: int, keys: Sequence[str] = ()) -> Dat
 
     Hamming loss and macro F1 run over all `n_labels` dictionary labels, also those absent from a group.
     """
-    sums = (
-        _outcome_counts(decided, keys)
-        .groupBy(*keys)
-        .agg(*[total(name).alias(name) for name in (*_COUNTS, "n_docs", "n_exact", "jaccard")], total(_f1()).alias("f1"))
-    )
+    totals = [total(name).alias(name) for name in (*_COUNTS, "n_docs", "n_exact", "jaccard")]
+    sums = _outcome_counts(decided, keys).groupBy(*keys).agg(*totals, total(_f1()).alias("f1"))
     n_docs = F.col("n_docs")
     return sums.select(
         *keys,
@@ -139,8 +136,8 @@ def error_totals(report: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def label_difficulty(report: DataFrame, corpus_counts: LabelCounts, keys: Sequence[str] = ()) -> DataFrame:
     """From a `classification_report`: each label's F1 beside its support outside and inside the evaluated rows."""
     n_holders = constant(corpus_counts.by_label, "map<string,bigint>")[F.col("label")]
-    support = F.col("support")
-    return report.select(*keys, "label", "f1", (n_holders - support).alias("train_support"), support.alias("val_support"))
+    train_support = (n_holders - F.col("support")).alias("train_support")
+    return report.select(*keys, "label", "f1", train_support, F.col("support").alias("val_support"))
 
 
 def hardest_labels(difficulty: DataFrame, keys: Sequence[str] = (), k: int = 10) -> DataFrame:

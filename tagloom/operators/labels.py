@@ -44,6 +44,10 @@ class LabelCounts:
         """The label dictionary: all labels in code point order."""
         return sorted(self.by_label)
 
+    def including(self, labels: Sequence[str]) -> LabelCounts:
+        """With these labels in the dictionary too, even if no document holds them."""
+        return LabelCounts(self.n_rows, dict.fromkeys(labels, 0) | self.by_label)
+
 
 def with_label_set(corpus: DataFrame) -> DataFrame:
     """Replace the sparse label columns by one sorted, duplicate-free `label_set`."""
@@ -72,7 +76,7 @@ def label_frequency(docs: DataFrame) -> DataFrame:
     """Documents per label, with a rarity band and the support to expect in a validation fifth."""
     n_rows = F.col("n_rows")
     expected_val = F.expr("n_rows div 5")
-    counts = docs.select(F.explode(F.col("label_set")).alias("label")).groupBy("label").agg(F.count("*").alias("n_rows"))
+    counts = docs.select(F.explode("label_set").alias("label")).groupBy("label").agg(F.count("*").alias("n_rows"))
     return counts.select(
         "label",
         (F.row_number().over(Window.orderBy("label")) - 1).alias("label_idx"),

@@ -113,13 +113,18 @@ def _fold_starts(n: int, k: int) -> list[int]:
     return [fold * (n // k) + min(fold, n % k) for fold in range(1, k)]
 
 
-def with_split(rows: DataFrame, val_share: float = VAL_SHARE, seed: int = SEED) -> DataFrame:
-    """Add `split`: 'val' for exactly `val_share` of the rows, rounded up, and 'train' for the others."""
+def split_column(rows: DataFrame, val_share: float = VAL_SHARE, seed: int = SEED) -> Column:
+    """An expression on row_id that is 'val' for exactly `val_share` of the rows, rounded up, and else 'train'."""
     if not 0 <= val_share <= 1:
         raise ValueError(f"val_share must lie between 0 and 1, not {val_share}")
     key = shuffle_key(seed)
     [cut] = _cuts(rows, key, lambda n: [math.ceil(n * Fraction(str(val_share)))])
-    return rows.withColumn("split", F.when(key < cut, "val").otherwise("train"))
+    return F.when(key < cut, "val").otherwise("train")
+
+
+def with_split(rows: DataFrame, val_share: float = VAL_SHARE, seed: int = SEED) -> DataFrame:
+    """Add the `split_column` as `split`."""
+    return rows.withColumn("split", split_column(rows, val_share, seed))
 
 
 def with_fold(rows: DataFrame, k: int, seed: int = SEED) -> DataFrame:
@@ -135,7 +140,8 @@ def with_stratified_folds(rows: DataFrame, n_labels: int, k: int, seed: int = SE
     """Add `folds`: for each entry of the 0/1 array `target`, a fold from 1 to `k` that is stratified by it."""
     keyed = rows.withColumn("key", shuffle_key(seed))
     strata = F.transform("target", lambda held, label_idx: 2 * label_idx + held)
-    cuts = rank_cuts(keyed.select(F.explode(strata).alias("ordering"), "key"), 2 * n_labels, lambda _, n: _fold_starts(n, k))
+    by_stratum = keyed.select(F.explode(strata).alias("ordering"), "key")
+    cuts = rank_cuts(by_stratum, 2 * n_labels, lambda _, n: _fold_starts(n, k))
     cuts_by_stratum = constant(cuts, "array<array<string>>")
 
     def fold(stratum: Column, key: Column) -> Column:

@@ -56,7 +56,9 @@ def decide(scored: DataFrame, thresholds: Column, fallback: bool = False) -> Dat
     return decided.withColumn("predicted", sorted_labels(F.col("chosen"))).drop("_reached")
 
 
-def apply_thresholds(scored: DataFrame, thresholds: DataFrame, keys: Sequence[str], fallback: bool = False) -> DataFrame:
+def apply_thresholds(
+    scored: DataFrame, thresholds: DataFrame, keys: Sequence[str], fallback: bool = False
+) -> DataFrame:
     """`decide` with a table of (keys, label, threshold). Documents of keys that it lacks are dropped."""
     by_key = (
         broadcast_if_small(thresholds.select(*keys, "label", "threshold"))

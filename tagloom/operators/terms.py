@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import strings, with_total_marker
+from tagloom.functions.arrays import with_total_marker
 from tagloom.functions.text import report_text
 from tagloom.functions.tokens import Tokens, TokenSource, count_pairs, match, regroup, unaccented_terms
 from tagloom.plans.lookup import WordTable
@@ -41,7 +41,8 @@ def term_statistics(docs: DataFrame, source: TokenSource) -> DataFrame:
         coded = words.dictionary_encode()
         _, codes, _ = count_pairs(documents, coded.indices.to_numpy())
         df, n = (np.append(np.bincount(values), n_documents) for values in (codes, coded.indices.to_numpy()))
-        return pa.record_batch({"term": pa.concat_arrays([coded.dictionary, pa.nulls(1, words.type)]), "df": df, "n": n})
+        terms = pa.concat_arrays([coded.dictionary, pa.nulls(1, words.type)])
+        return pa.record_batch({"term": terms, "df": df, "n": n})
 
     per_batch = docs.select(text.alias("text")).mapInArrow(partial(map, count), "term string, df bigint, n bigint")
     return per_batch.groupBy("term").agg(F.sum("df").alias("df"), F.sum("n").alias("n"))
@@ -57,7 +58,8 @@ def label_term_counts(docs: DataFrame, source: TokenSource) -> DataFrame:
         per_label = regroup(terms.indices, documents, n_documents).take(pc.list_parent_indices(batch["labels"]))
         label_codes = labels.indices.take(pc.list_parent_indices(per_label)).to_numpy()
         label_codes, term_codes, n = count_pairs(label_codes, per_label.flatten().to_numpy())
-        return pa.record_batch({"label": labels.dictionary.take(label_codes), "term": terms.dictionary.take(term_codes), "n": n})
+        label, term = labels.dictionary.take(label_codes), terms.dictionary.take(term_codes)
+        return pa.record_batch({"label": label, "term": term, "n": n})
 
     return (
         docs.select(text.alias("text"), with_total_marker(F.col("label_set")).alias("labels"))
@@ -93,7 +95,11 @@ def document_term_counts(
 
 
 def top_terms_per_label(
-    docs: DataFrame, source: TokenSource, stop_words: DataFrame, k: int = 10, vocabulary_size: int = REPORT_VOCABULARY_SIZE
+    docs: DataFrame,
+    source: TokenSource,
+    stop_words: DataFrame,
+    k: int = 10,
+    vocabulary_size: int = REPORT_VOCABULARY_SIZE,
 ) -> DataFrame:
     """The `k` terms of the report vocabulary that occur most often in each label's documents."""
     counts = checkpoint(label_term_counts(docs, source))

@@ -120,7 +120,8 @@ def tune_thresholds(
 
 def threshold_bias(threshold: Column) -> Column:
     """Whether a threshold favours 'precision' or 'recall', or is 'near-default'."""
-    return F.when(threshold > BIAS_MARGIN, "precision").when(threshold < -BIAS_MARGIN, "recall").otherwise("near-default")
+    leaning = F.when(threshold > BIAS_MARGIN, "precision").when(threshold < -BIAS_MARGIN, "recall")
+    return leaning.otherwise("near-default")
 
 
 def tuned_loss(thresholds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -94,6 +94,6 @@ class Blocks:
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`. The result is checkpointed, so lineage does not pile up."""
-        changed = checkpoint(self._frame.mapInArrow(lambda batches: map(_encode, map(change, _decode(batches))), _SCHEMA))
-        self._frame.unpersist()
-        self._frame = changed.persist()
+        changed = self._frame.mapInArrow(lambda batches: map(_encode, map(change, _decode(batches))), _SCHEMA)
+        previous, self._frame = self._frame, checkpoint(changed).persist()
+        previous.unpersist()

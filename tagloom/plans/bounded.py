@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 
+_ROWS_PER_CHUNK = 4_096
+
 
 class TooLargeError(ValueError):
     """A table that has to fit on one machine has more rows than allowed."""
@@ -27,6 +29,13 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def distribute(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A model-sized table as a DataFrame. It travels in chunks, because Spark plans slowly over many literal rows."""
+    offsets = pa.array([*range(0, table.num_rows, _ROWS_PER_CHUNK), table.num_rows], pa.int32())
+    rows = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], table.column_names)
+    return spark.createDataFrame(pa.table({"rows": pa.ListArray.from_arrays(offsets, rows)})).select(F.inline("rows"))
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """`frame` as the broadcast side of a join if it is small, otherwise unchanged for a shuffle join."""
     table = collect_if_small(frame, max_rows)

@@ -161,12 +161,12 @@ def _validate(records: DataFrame) -> DataFrame:
 
 def landed_documents(records: DataFrame, corpus: str) -> DataFrame:
     """The accepted records of one corpus in its declared layout; short records are padded with nulls."""
-    values = [F.get("fields", position) for position in range(len(LAYOUTS[corpus]))]
+    values = {name: F.get("fields", position) for position, name in enumerate(LAYOUTS[corpus].values())}
     return records.where((F.col("corpus") == corpus) & _is_landed()).select(
         _row_id(F.col("file_id"), F.col("record_no")).alias("row_id"),
         "file_id",
         "record_no",
-        *[F.when(~value.isin(*NULL_MARKERS), value).alias(name) for value, name in zip(values, LAYOUTS[corpus].values())],
+        *[F.when(~value.isin(*NULL_MARKERS), value).alias(name) for name, value in values.items()],
     )
 
 

@@ -20,8 +20,8 @@ class ExperimentLog:
         self.schema = StructType.fromDDL(SCHEMAS["study_log"])
 
     def exists(self) -> bool:
-        """Whether any write to the log has been completed."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether anything has been written to the log."""
+        return any(name.endswith(".parquet") for name in files.list_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All entries; none if nothing has been logged yet."""

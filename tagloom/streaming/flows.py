@@ -1,7 +1,8 @@
 """The streaming flows. Each takes a stream and an output folder and returns a `Flow` to be started.
 
 None of them uses a watermark: a row counts however late it is, so results do not depend on arrival
-order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store.
+order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store. A model
+that tags a stream must have word tables that are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagloom.functions.arrays import with_total_marker
 from tagloom.functions.numbers import ratio, total
 from tagloom.learning.model import TextModel
 from tagloom.operators.scores import predicted_label
@@ -34,8 +36,8 @@ class Flow:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with a trigger such as processingTime='1 minute'; by default, stop when all input is done."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return writer.option("checkpointLocation", self.progress_dir).trigger(**(trigger or {"availableNow": True})).start()
+        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", self.progress_dir)
+        return writer.foreachBatch(self.write_batch).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _appending(stream: DataFrame, out: OutputFolder, name: str) -> Flow:
@@ -51,13 +53,18 @@ def _upserting(
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Flow:
     table = UpsertTable(out.spark, out.table_path(name), enrich(stream).schema, keys)
-    return Flow(stream, lambda rows, batch_id: table.write_batch(enrich(rows), batch_id), out.path(f"progress/{name}"), table)
+
+    def upsert(changed_rows: DataFrame, batch_id: int) -> None:
+        table.write_batch(enrich(changed_rows), batch_id)
+
+    return Flow(stream, upsert, out.path(f"progress/{name}"), table)
 
 
 def ingest_csv(csv_files: DataFrame, out: OutputFolder) -> Flow:
     """Land arriving CSV files in labelled_docs, unlabelled_docs and quarantine. The flow's table is the ledger."""
     records = parse_records(csv_files)
-    tables = {name: AppendTable(out.spark, out.table_path(name), rows.schema) for name, rows in landing_tables(records).items()}
+    layouts = landing_tables(records)
+    tables = {name: AppendTable(out.spark, out.table_path(name), rows.schema) for name, rows in layouts.items()}
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -69,7 +76,7 @@ def ingest_csv(csv_files: DataFrame, out: OutputFolder) -> Flow:
 
 def audit_ids(docs: DataFrame, labelled: DataFrame, out: OutputFolder) -> Flow:
     """Keep id_audit current: each arriving id's rows, and its rows in the labelled corpus."""
-    n_labelled = checkpoint(labelled.dropna(subset="unique_id").groupBy("unique_id").agg(F.count("*").alias("n_labelled")))
+    n_labelled = checkpoint(labelled.groupBy("unique_id").agg(F.count("*").alias("n_labelled")))
     usage = (
         docs.where(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
@@ -79,9 +86,11 @@ def audit_ids(docs: DataFrame, labelled: DataFrame, out: OutputFolder) -> Flow:
             F.max("published_at").alias("last_published_at"),
         )
     )
-    return _upserting(
-        usage, out, "id_audit", ["unique_id"], lambda ids: ids.join(n_labelled, "unique_id", "left").fillna({"n_labelled": 0})
-    )
+
+    def with_overlap(ids: DataFrame) -> DataFrame:
+        return ids.join(n_labelled, "unique_id", "left").fillna({"n_labelled": 0})
+
+    return _upserting(usage, out, "id_audit", ["unique_id"], with_overlap)
 
 
 def tag_documents(docs: DataFrame, model: TextModel, out: OutputFolder) -> Flow:
@@ -116,9 +125,10 @@ def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str]
     is_document, is_held = F.col("label").isNull(), F.array_contains("label_set", F.col("label"))
     n_docs, tp, fp = F.count_if(is_document), F.count_if(is_held), F.count_if(~is_held)
     fn = total(F.when(is_document, F.size("label_set"))) - tp
+    document_and_label = F.array_distinct(with_total_marker(F.array(predicted_label(labels))))
     errors = (
         cells.where(F.col("stage") == "val")
-        .select("row_id", "run_name", F.explode(F.array_distinct(F.array(F.lit(None), predicted_label(labels)))).alias("label"))
+        .select("row_id", "run_name", F.explode(document_and_label).alias("label"))
         .dropDuplicates()
         .join(truth, "row_id")
         .groupBy("run_name", "doc_type")

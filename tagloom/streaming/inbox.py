@@ -41,13 +41,14 @@ class Inbox:
     def csv_stream(self) -> DataFrame:
         """Arriving CSV files, one row each."""
         # By default, Spark looks up the files of a batch with one task for each.
-        lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        return read_csv_files(session_with(self.spark, lookup_tasks), self.path, streaming=True)
+        n_tasks = self.spark.sparkContext.defaultParallelism
+        session = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
+        return read_csv_files(session, self.path, streaming=True)
 
     def backfill_table(self, flow: Flow, rows: DataFrame, *identity: str) -> DataFrame:
         """Feed `rows` through the flow, spread over the deliveries by `identity`, and return the flow's table."""
-        dealt = rows.withColumn("delivery", _delivery_no(*identity))
-        return self._backfill(flow, lambda: dealt.write.mode("overwrite").partitionBy("delivery").parquet(self._staging))
+        writer = rows.withColumn("delivery", _delivery_no(*identity)).write.partitionBy("delivery")
+        return self._backfill(flow, lambda: writer.mode("overwrite").parquet(self._staging))
 
     def backfill_csv(self, flow: Flow, exports: DataFrame) -> DataFrame:
         """Feed stored (file_id, content) rows through the flow as files, and return the flow's table."""

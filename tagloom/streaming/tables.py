@@ -26,7 +26,8 @@ class AppendTable:
         self.schema = schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
         return self._read_batches(self._complete_batches()).drop("batch")
@@ -57,7 +58,12 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys

@@ -50,10 +50,10 @@ SCHEMAS = {
     "labelled_docs": DOCUMENT | {f"label_{n}": STRING for n in range(1, 13)},
     "unlabelled_docs": DOCUMENT | {"published_at": TIME},
     "csv_exports": {"file_id": LONG, "file_name": STRING, "content": pa.binary()},
-    "run_scores": {"row_id": LONG, "run_name": STRING, "stage": STRING, "label": STRING, "score": DOUBLE, "scored_at": TIME},
-    "study_log": {"entry_id": LONG, "study_id": LONG, "exp_no": pa.int32(), "description": STRING, "change_note": STRING}
-    | dict.fromkeys(METRICS, DOUBLE)
-    | {"logged_at": TIME},
+    "run_scores": {"row_id": LONG, "run_name": STRING, "stage": STRING}
+    | {"label": STRING, "score": DOUBLE, "scored_at": TIME},
+    "study_log": {"entry_id": LONG, "study_id": LONG, "exp_no": pa.int32()}
+    | {"description": STRING, "change_note": STRING, **dict.fromkeys(METRICS, DOUBLE), "logged_at": TIME},
     "stop_words": {"word": STRING, "list_name": STRING},
     "lemma_forms": {"form": STRING, "lemma": STRING},
     "word_vectors": {"word": STRING, "embedding": pa.list_(pa.float32())},
@@ -108,14 +108,19 @@ def _unlabelled(rng: random.Random, labelled: list[tuple]) -> list[tuple]:
 def _run_scores(rng: random.Random, labelled: list[tuple], unlabelled: list[tuple]) -> list[tuple]:
     special = [None, math.nan, -1.0, 0.0, 1.0, math.inf, -math.inf, 1e9]
     stages = {"val": labelled[:60], "oof": labelled[60:], "test": [*unlabelled, (777,)]}
-    runs = {"a": stages, "B": {"val": [*labelled[30:90], (888,)], "test": unlabelled}, "only test": {"test": unlabelled}}
+    runs = {
+        "a": stages,
+        "B": {"val": [*labelled[30:90], (888,)], "test": unlabelled},
+        "only test": {"test": unlabelled},
+    }
     cells = []
     for run, run_stages in runs.items():
         for stage, docs in run_stages.items():
             for doc in docs:
                 for label in rng.sample([*LABELS, "withdrawn"], rng.choice([1, 6, 10, 13])):
                     margin = round(rng.gauss(0.4 if label in doc[4:] else -0.6, 0.5), 1)
-                    cells.append((doc[0], run, stage, label, rng.choice(special) if rng.random() < 0.15 else margin, START))
+                    score = rng.choice(special) if rng.random() < 0.15 else margin
+                    cells.append((doc[0], run, stage, label, score, START))
     # A run with a single document, which every candidate threshold gets wrong, and one with too many labels.
     cells += [(labelled[20][0], "single", stage, LABELS[0], -3.0, START) for stage in ("val", "oof")]
     cells += [(unlabelled[0][0], "single", "test", label, 2.0, START) for label in LABELS]
@@ -128,7 +133,8 @@ def _study_log(rng: random.Random) -> list[tuple]:
     def entry(study_id: int, values: list) -> tuple:
         metrics = [rng.choice(values) for _ in METRICS]
         logged_at = START + timedelta(hours=rng.randint(0, 2))
-        return study_id, rng.randint(0, 15), rng.choice(["words", None]), rng.choice(["", None, "note"]), *metrics, logged_at
+        exp_no, description, note = rng.randint(0, 15), rng.choice(["words", None]), rng.choice(["", None, "note"])
+        return study_id, exp_no, description, note, *metrics, logged_at
 
     entries = [entry(rng.choice([1, 1, 1, 2, 2**35]), [0.0, 0.05, 0.05, 0.07, 0.5, None, math.nan]) for _ in range(120)]
     entries += [entry(3, [None, math.nan]), entry(4, [0.0]), entry(4, [0.0])]
@@ -140,7 +146,8 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
         return [rng.gauss(0, scale) for _ in range(WIDTH)]
 
     def weights(term: str) -> list[tuple]:
-        return [(label, rng.gauss(2 * (term in TOPICS.get(label, [])), 0.3)) for label in rng.sample([*LABELS, "other"], 9)]
+        labels = rng.sample([*LABELS, "other"], 0 if term == "report" else 9)
+        return [(label, rng.gauss(2 * (term in TOPICS.get(label, [])), 0.3)) for label in labels]
 
     labelled = _labelled(rng)
     unlabelled = _unlabelled(rng, labelled)
@@ -162,6 +169,6 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
             ("clinics", "health post"),
         ],
         "word_vectors": [(word, numbers(1)) for word in words],
-        "model_terms": [(term, rng.uniform(1, 5), weights(term)) for term in [*words, "doctype_award"]] + [("report", 2.0, [])],
+        "model_terms": [(term, rng.uniform(1, 5), weights(term)) for term in [*words, "doctype_award", "report"]],
         "model_labels": [(label, -1.0, rng.uniform(-0.5, 0), numbers(0.1), rng.sample(curves, 5)) for label in LABELS],
     }

@@ -31,7 +31,8 @@ def exact_scores(train: np.ndarray, held: np.ndarray, costs: np.ndarray, new: np
         else:
             wrong = 1 / (1 + np.exp(margins))
             values, slopes, bends = np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
-        return penalty @ point**2 / 2 + costs @ values, penalty * point + rows.T @ (costs * signs * slopes), costs * bends
+        gradient = penalty * point + rows.T @ (costs * signs * slopes)
+        return penalty @ point**2 / 2 + costs @ values, gradient, costs * bends
 
     point = np.zeros(rows.shape[1])
     for _ in range(100):

@@ -57,7 +57,8 @@ def physical_plan(frame: DataFrame) -> str:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Rounding errors must not decide the order, so floating-point columns are sorted on last.
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     return list(zip(*(table.sort_by(order) if order else table).to_pydict().values()))
 
 
@@ -65,5 +66,6 @@ def _is_close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_is_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -108,7 +108,8 @@ def test_full_cleaning_with_the_english_stop_list(spark):
         '<script>var t="</p>";</script><!-- ad -->water': "water",
         "123 !!": "",
     }
-    docs = spark.createDataFrame([(n, raw, "Open Call") for n, raw in enumerate(cases)], "row_id long, body string, kind string")
+    rows = [(row_id, raw, "Open Call") for row_id, raw in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "row_id long, body string, kind string")
     cleaner = TextCleaner.english(spark)
     assert rows_of(cleaner.clean(docs, "body", None).select("row_id", "clean_text")) == list(enumerate(cases.values()))
     assert rows_of(cleaner.clean(docs, "body", "kind").select("row_id", "clean_text", "n_words")) == [
@@ -118,7 +119,8 @@ def test_full_cleaning_with_the_english_stop_list(spark):
 
 def test_a_lexicon_too_large_to_broadcast_is_joined_with_the_same_result(spark, awkward_dir):
     docs = spark.read.parquet(f"{awkward_dir}/labelled_docs.parquet")
-    lexicon = spark.createDataFrame([("the", None), ("wells", "well"), ("and", "plus"), ("and", None)], "word string, lemma string")
-    broadcast, joined = (TextCleaner(lexicon, limit).clean(docs).select("row_id", "clean_text", "n_words") for limit in (4, 3))
+    entries = [("the", None), ("wells", "well"), ("and", "plus"), ("and", None)]
+    lexicon = spark.createDataFrame(entries, "word string, lemma string")
+    broadcast, joined = (TextCleaner(lexicon, limit).clean(docs) for limit in (4, 3))
     assert "Join" not in physical_plan(broadcast) and "Join" in physical_plan(joined)
     assert rows_of(joined) == rows_of(broadcast)

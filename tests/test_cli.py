@@ -16,7 +16,8 @@ def test_every_job_is_listed_in_the_help():
 def test_options_follow_the_parameters_of_the_job():
     parse = build_parser().parse_args
     chosen = parse(["run_study", "tables", "--out-dir", "results", "--experiments", "5", "6"])
-    assert (chosen.job, chosen.data_dir, chosen.out_dir, chosen.experiments) == (study.run_study, "tables", "results", [5, 6])
+    assert (chosen.job, chosen.data_dir) == (study.run_study, "tables")
+    assert (chosen.out_dir, chosen.experiments) == ("results", [5, 6])
     assert parse(["apply_thresholds", "tables", "--no-fallback"]).fallback is False
     assert parse(["run_experiment", "tables", "--c", "0.5"]).c == 0.5
 
@@ -38,14 +39,16 @@ def test_other_column_names_must_be_declared(spark, jobs, awkward_dir, tmp_path)
 
 
 def test_the_fallback_can_be_switched_off(spark, jobs, awkward_dir):
-    with_fallback = jobs.result(thresholds.apply_thresholds, awkward_dir).to_pylist()
-    expected = [(row["run_name"], row["row_id"], [] if row["used_fallback"] else row["labels"], False) for row in with_fallback]
+    with_fallback = zip(*jobs.result(thresholds.apply_thresholds, awkward_dir).to_pydict().values())
+    expected = [(run, row_id, [] if used else labels, False) for run, row_id, labels, used in with_fallback]
     assert rows_of(thresholds.apply_thresholds(spark, awkward_dir, fallback=False)) == sorted(expected)
 
 
 def test_empty_tables_give_zeros_nulls_or_no_rows(spark, tmp_path):
     empty = write_awkward_tables(tmp_path, labelled_docs=[], unlabelled_docs=[], run_scores=[], csv_exports=[])
-    assert rows_of(audit.audit_corpus(spark, empty)) == [(corpus, 0, 0, 0, 0, 0, 0, []) for corpus in ("labelled", "unlabelled")]
+    zeros = [(corpus, 0, 0, 0, 0, 0, 0, []) for corpus in ("labelled", "unlabelled")]
+    assert rows_of(audit.audit_corpus(spark, empty)) == zeros
     assert rows_of(profile.explore_corpus(spark, empty)) == [(0, 0, None, None, None, None, 0, *[None] * 6)]
-    for job in (audit.ingest_corpus_csv, profile.length_histograms, profile.approx_top_terms, thresholds.submit_best_run):
+    assert thresholds.submit_best_run(spark, empty).isEmpty()
+    for job in (audit.ingest_corpus_csv, profile.length_histograms, profile.approx_top_terms):
         assert job(spark, empty).isEmpty()

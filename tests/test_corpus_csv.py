@@ -23,7 +23,8 @@ HAND_WRITTEN = [
     b"Unique ID,Type,Text",
     b"Unique ID,Type,Summary\n1,Award,wrong header\n",
     b"unique id,type,text\n1,Award,wrong case\n",
-    b'\n"Unique ID",Type,"Text"\r\n\r\n1,a,"x\r\n\r\ny"\n \n""\n,,\n2,b,c,\n2,"\\",caf\xe9 \x85\x00\n#3,5" disk,"NA"\n4,na, None',
+    b'\n"Unique ID",Type,"Text"\r\n\r\n1,a,"x\r\n\r\ny"\n \n""\n,,\n2,b,c,\n'
+    b'2,"\\",caf\xe9 \x85\x00\n#3,5" disk,"NA"\n4,na, None',
 ]
 
 
@@ -31,7 +32,8 @@ def expected_records(data_dir):
     """The accepted records and the ledger of the stored files."""
     records, ledger = [], []
     for file in pq.read_table(f"{data_dir}/csv_exports.parquet").to_pylist():
-        header, *rows = [row for row in csv.reader(io.StringIO(file["content"].decode("latin-1"), newline="")) if row] or [[]]
+        reader = csv.reader(io.StringIO(file["content"].decode("latin-1"), newline=""))
+        header, *rows = [row for row in reader if row] or [[]]
         corpus = {tuple(SHORT_HEADER): "unlabelled", tuple(LONG_HEADER): "labelled"}.get(tuple(header), "rejected")
         rows = [] if corpus == "rejected" else rows
         accepted = [(number, row) for number, row in enumerate(rows, 1) if len(row) <= len(header)]
@@ -52,7 +54,8 @@ def dirty_dir(tmp_path_factory):
         quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         lengths = [len(header) + rng.choice([-2, 0, 0, 0, 1]) for _ in range(15)]
         rows = [["".join(rng.choices(parts, k=rng.randint(0, 4))) for _ in range(length)] for length in lengths]
-        csv.writer(buffer, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"])).writerows([header, *rows, rows[0]])
+        writer = csv.writer(buffer, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
+        writer.writerows([header, *rows, rows[0]])
         contents.append(buffer.getvalue().encode("latin-1"))
     exports = [(file_id, "same name.csv", content) for file_id, content in enumerate(contents)]
     exports += [(file_id, "../copy.csv", contents[-1]) for file_id in (-1, 2**62)]
@@ -112,4 +115,5 @@ def test_the_stream_lands_the_same_records_and_resumes_with_new_files(spark, dir
         assert rows_of(streamed.drop("batch", "path")) == rows_of(batched.drop("path"))
 
     (tmp_path / "stream/inbox/500.csv").write_text("Unique ID,Type,Text\n1,Award,late\n")
-    assert rows_of(stream_ingest_csv(spark, dirty_dir, tmp_path / "stream")) == sorted([*ledger, (500, "unlabelled", 1, 0)])
+    resumed = stream_ingest_csv(spark, dirty_dir, tmp_path / "stream")
+    assert rows_of(resumed) == sorted([*ledger, (500, "unlabelled", 1, 0)])

@@ -30,9 +30,10 @@ def documents(data_dir):
 
 def test_distinct_counts(jobs, data_dir, documents):
     estimates = jobs.result(profile.approx_corpus_counts, data_dir).to_pylist()
-    assert {row["corpus"]: row["n_rows"] for row in estimates} == {corpus: len(docs) for corpus, docs in documents.items()}
+    assert sorted(row["corpus"] for row in estimates) == ["labelled", "unlabelled"]
     for row in estimates:
         docs = documents[row["corpus"]]
+        assert row["n_rows"] == len(docs)
         exact = {
             "n_ids": {doc["unique_id"] for doc in docs},
             "n_texts": {doc["text"] for doc in docs},

@@ -25,7 +25,8 @@ def scored(spark):
         ([], (-0.7, -0.7, -1.2)),
         (["B"], (0.1, 0.6, -0.4)),
     ]
-    return spark.createDataFrame([(n, held, list(zip(LABELS, values))) for n, (held, values) in enumerate(rows, 1)], SCORED)
+    documents = [(row_id, held, list(zip(LABELS, values))) for row_id, (held, values) in enumerate(rows, 1)]
+    return spark.createDataFrame(documents, SCORED)
 
 
 def decided(scored, by_label, fallback=False):
@@ -45,7 +46,10 @@ def test_default_rule_and_fallback(scored):
 
 @pytest.mark.parametrize(
     "objective, grid_indices, expected",
-    [("hamming", [20, 18, 15], (2 / 18, 6 / 7, 4 / 7, 2 / 3, 2 / 3)), ("f1", [20, 18, 0], (6 / 18, 2 / 3, 4 / 7, 5 / 12, 1 / 6))],
+    [
+        ("hamming", [20, 18, 15], (2 / 18, 6 / 7, 4 / 7, 2 / 3, 2 / 3)),
+        ("f1", [20, 18, 0], (6 / 18, 2 / 3, 4 / 7, 5 / 12, 1 / 6)),
+    ],
 )
 def test_tuning_takes_the_lowest_of_the_best_candidates(scored, objective, grid_indices, expected):
     tuned = rows_of(thresholds.tune_thresholds(scored, LABELS, objective).select("label", "grid_idx", "threshold"))
@@ -62,7 +66,8 @@ def test_a_score_on_a_candidate_reaches_it_and_one_just_below_does_not(spark):
 
 
 def test_winners_are_chosen_at_four_decimals_rounded_half_even(spark):
-    results = spark.createDataFrame([("a", 0.03135), ("b", 0.03125), ("c", 0.03116)], "name string, hamming_loss double")
+    losses = [("a", 0.03135), ("b", 0.03125), ("c", 0.03116)]
+    results = spark.createDataFrame(losses, "name string, hamming_loss double")
     assert rows_of(evaluation.mark_best(results, "name").where("is_best").select("name")) == [("b",)]
 
 
@@ -76,7 +81,13 @@ def test_average_precision_is_step_wise(scored):
 
 def test_estimated_average_precision_holds_its_bound_for_any_score_range(spark):
     rng = random.Random(5)
-    shapes = {"plain": lambda x: x, "crowded": lambda x: 1e6 + x, "tiny": lambda x: x * 1e-9, "huge": lambda x: x * 1e200, "tied": round}
+    shapes = {
+        "plain": lambda x: x,
+        "crowded": lambda x: 1e6 + x,
+        "tiny": lambda x: x * 1e-9,
+        "huge": lambda x: x * 1e200,
+        "tied": round,
+    }
     documents = [(held := rng.random() < 0.1, rng.gauss(1.5 * held, 1)) for _ in range(4_000)]
     rows = [
         (n, list(shapes) * held, [(label, float(shape(value))) for label, shape in shapes.items()])
@@ -86,7 +97,8 @@ def test_estimated_average_precision_holds_its_bound_for_any_score_range(spark):
     assert estimates.pop() == ("unused", 0, 0.0) and len(estimates) == len(shapes)
     for label, support, estimate in estimates:
         ranked = [(shapes[label](value), held) for held, value in documents]
-        retrieved = [[held for score, held in ranked if score >= cutoff] for cutoff, is_positive in ranked if is_positive]
+        cutoffs = [score for score, held in ranked if held]
+        retrieved = [[held for score, held in ranked if score >= cutoff] for cutoff in cutoffs]
         assert estimate == pytest.approx(sum(sum(hits) / len(hits) for hits in retrieved) / support, abs=0.01)
 
 

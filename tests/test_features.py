@@ -55,7 +55,8 @@ def test_sparse_products_equal_dense_ones(n_rows, density):
 
 
 def test_word_vectors_too_large_to_broadcast_are_joined_with_the_same_result(spark, awkward_dir):
-    docs, vectors = (spark.read.parquet(f"{awkward_dir}/{name}.parquet") for name in ("unlabelled_docs", "word_vectors"))
+    docs = spark.read.parquet(f"{awkward_dir}/unlabelled_docs.parquet")
+    vectors = spark.read.parquet(f"{awkward_dir}/word_vectors.parquet")
     broadcast, joined = (
         encoder.embed(docs, minimal_text(F.col("text")))
         for encoder in (WordVectorEncoder(vectors), WordVectorEncoder(vectors, max_broadcast_numbers=1_000))
@@ -90,7 +91,7 @@ def test_word_vectors_served_as_a_sentence_model_give_the_same_embeddings(jobs,
 def test_the_stored_feature_table_holds_the_returned_weights(spark, awkward_dir, tmp_path):
     returned = features.tfidf_features(spark, awkward_dir, tmp_path).where("term_idx >= 0").drop("term")
     stored = spark.read.parquet(f"{tmp_path}/features.parquet").collect()
-    cells = [(row.split, row.row_id, *cell) for row in stored for cell in zip(row.features.indices, row.features.values)]
+    cells = [(split, row_id, *cell) for split, row_id, vector in stored for cell in zip(vector.indices, vector.values)]
     assert sorted(cells) == rows_of(returned)
     assert {row.features.size for row in stored} == {spark.read.parquet(f"{tmp_path}/vocabulary.parquet").count()}
 
@@ -117,4 +118,5 @@ def test_latent_coordinates_against_an_exact_svd(request, jobs, folder):
     report = jobs.result(features.svd_explained_variance, data_dir).to_pandas().sort_values("component")
     assert report.component.tolist() == list(range(1, len(exact) + 1))
     assert np.allclose(report.singular_value, exact, rtol=0.05, atol=1e-4)
-    assert report.cumulative_ratio.iloc[-1] == pytest.approx((left * exact).var(axis=0).sum() / train.var(axis=0).sum(), rel=0.02)
+    exact_share = (left * exact).var(axis=0).sum() / train.var(axis=0).sum()
+    assert report.cumulative_ratio.iloc[-1] == pytest.approx(exact_share, rel=0.02)

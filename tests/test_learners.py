@@ -18,7 +18,9 @@ from tagloom.plans import blocks
 from tests.brute_force import exact_scores
 from tests.helpers import rows_of
 
-SCHEMA = "row_id long, indices array<int>, weights array<double>, dense array<double>, target array<int>, row_weight double"
+SCHEMA = (
+    "row_id long, indices array<int>, weights array<double>, dense array<double>, target array<int>, row_weight double"
+)
 RNG = np.random.default_rng(11)
 N_ROWS = 240
 SPARSE = RNG.random((N_ROWS, 30)) * (RNG.random((N_ROWS, 30)) < 0.15)
@@ -27,16 +29,15 @@ SPARSE[:5], DENSE[:3] = 0, 0
 FEATURES = np.hstack([SPARSE, DENSE])
 SIGNAL = FEATURES @ RNG.normal(size=(34, 3)) + RNG.normal(size=(N_ROWS, 3)) / 2
 # A common label, an uncommon one, one with three holders, one that nobody holds and one that everybody holds.
-TARGET = np.column_stack([SIGNAL > np.sort(SIGNAL, axis=0)[[120, 210, 236], range(3)], np.zeros(N_ROWS), np.ones(N_ROWS)]) > 0
+TARGET = np.column_stack([SIGNAL > np.sort(SIGNAL, axis=0)[[120, 210, 236], range(3)], [[False, True]] * N_ROWS])
 ONES = np.ones(N_ROWS)
 
 
 def training_set(spark, sparse=SPARSE, dense=DENSE, target=TARGET, weights=None):
-    weights = np.ones(len(target)) if weights is None else weights
-    rows = [
-        (n, np.flatnonzero(row).tolist(), row[row != 0].tolist(), dense[n].tolist(), target[n].astype(int).tolist(), float(weights[n]))
-        for n, row in enumerate(sparse)
-    ]
+    weights = np.ones(len(target)) if weights is None else weights.astype(float)
+    cells = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in sparse]
+    others = zip(dense.tolist(), target.astype(int).tolist(), weights.tolist())
+    rows = [(row_id, *cells[row_id], *rest) for row_id, rest in enumerate(others)]
     return TrainingSet(spark.createDataFrame(rows, SCHEMA), Shape(sparse.shape[1], dense.shape[1]), target.shape[1])
 
 
@@ -75,7 +76,8 @@ def test_balanced_weights_give_both_classes_half(training):
 def test_a_row_weight_counts_like_that_many_copies(spark, training):
     copies = np.where(TARGET[:, 1], 5, 1)
     repeated = training_set(spark, *(np.repeat(matrix, copies, axis=0) for matrix in (SPARSE, DENSE, TARGET)))
-    by_weight, by_copy = (scores_of(Logistic().fit(rows), training) for rows in (training_set(spark, weights=copies), repeated))
+    weighted = training_set(spark, weights=copies)
+    by_weight, by_copy = (scores_of(Logistic().fit(rows), training) for rows in (weighted, repeated))
     assert np.abs(by_weight - by_copy).max() < 0.002
 
 
@@ -103,7 +105,8 @@ def test_calibration_equals_fold_by_fold_platt_scaling(training):
             curve = np.zeros(2)
             for _ in range(30):
                 fitted = 1 / (1 + np.exp(-design[own] @ curve))
-                curve -= np.linalg.solve(design[own].T * (fitted * (1 - fitted)) @ design[own], design[own].T @ (fitted - targets))
+                hessian = design[own].T * (fitted * (1 - fitted)) @ design[own]
+                curve -= np.linalg.solve(hessian, design[own].T @ (fitted - targets))
             expected += 1 / (1 + np.exp(-design @ curve)) / 5
         assert np.abs(probabilities[:, label] - expected).max() < 0.02
     assert np.allclose(probabilities[:, 2:], TARGET[:, 2:].mean(axis=0))
@@ -129,7 +132,8 @@ def test_every_tree_takes_the_newton_step_over_all_rows(spark):
 def test_trees_learn_a_pattern_that_no_line_separates(spark):
     points = np.random.default_rng(2).normal(size=(1_200, 2))
     ring = (np.linalg.norm(points, axis=1) < 1)[:, None]
-    train, held_out = (training_set(spark, points[part, :0], points[part], ring[part]) for part in (slice(900), slice(900, None)))
+    parts = (slice(900), slice(900, None))
+    train, held_out = (training_set(spark, points[part, :0], points[part], ring[part]) for part in parts)
     model = BoostedTrees(n_trees=12, learning_rate=0.5, n_candidates=510).fit(train)
     assert ((scores_of(model, held_out) > 0.5) == ring[900:]).mean() > 0.95
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from tagloom.sources.submission import read_submission
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 RECIPES = {
-    "svm": Recipe(FeatureSpec("minimal", ngrams=2, doc_type=True, embedding=True), LinearSVM(0.1), "f1", oversample=True),
+    "svm": Recipe(FeatureSpec("minimal", ngrams=2, doc_type=True, embedding=True), LinearSVM(0.1), "f1", True),
     "calibrated": Recipe(WORDS, CalibratedSVM(0.1, n_folds=2)),
     "trees": Recipe(FeatureSpec(svd_rank=5), BoostedTrees(n_trees=3, max_depth=2)),
     "baseline": Recipe(NO_FEATURES, CommonestLabels()),
@@ -56,9 +57,11 @@ def test_a_reloaded_model_tags_raw_documents_identically(spark, inputs, bench, t
 
 def test_validation_rows_have_no_influence_on_the_fit(inputs, bench):
     is_val = F.col("split") == "val"
-    changes = {"text": F.lit("pump siren fever"), "label_set": F.array(F.lit("no code"))}
-    altered = inputs.split_docs.withColumns({name: F.when(is_val, new).otherwise(F.col(name)) for name, new in changes.items()})
-    with Workbench(altered, inputs.labels, inputs.preparer, [WORDS]) as other:
+    changes = {"clean_text": F.lit("pump siren fever"), "label_set": F.array(F.lit("no code"))}
+    altered = bench.docs.withColumns(
+        {name: F.when(is_val, new).otherwise(F.col(name)) for name, new in changes.items()}
+    )
+    with Workbench(altered, inputs.labels, inputs.preparer) as other:
         models = [each.fit(Recipe(WORDS, Logistic())) for each in (bench, other)]
     assert models[0].featurizer.vocabulary.table == models[1].featurizer.vocabulary.table
     assert models[0].classifier.coefficients == pytest.approx(models[1].classifier.coefficients, abs=0.005)
@@ -86,15 +89,18 @@ def test_the_submission_is_in_row_order_survives_a_round_trip_and_is_replaced(sp
     tagging.tag_documents(spark, awkward_dir, tmp_path)
     submission = thresholds.submit_best_run(spark, awkward_dir, tmp_path).drop("run_name")
     assert csv_rows(tmp_path / "submission.csv") == [[cell or "" for cell in row[1:]] for row in rows_of(submission)]
-    assert rows_of(read_submission(spark, f"{tmp_path}/submission.csv")) == rows_of(submission.drop("row_id").replace("", None))
+    read_back = read_submission(spark, f"{tmp_path}/submission.csv")
+    assert rows_of(read_back) == rows_of(submission.drop("row_id").replace("", None))
 
 
 def test_experiments_append_to_one_log(spark, awkward_dir, tmp_path):
-    study.run_experiment(spark, awkward_dir, tmp_path, text="minimal", learner="logistic", thresholds="default", exp_no=4)
-    cells = study.run_experiment(spark, awkward_dir, tmp_path, c=0.01, thresholds="out_of_fold", exp_no=4, description="again")
+    run = partial(study.run_experiment, spark, awkward_dir, tmp_path, exp_no=4)
+    run(text="minimal", learner="logistic", thresholds="default")
+    cells = run(c=0.01, thresholds="out_of_fold", description="again")
     loss = cells.agg(F.avg((F.col("actual") != F.col("predicted")).cast("int"))).first()[0]
-    log = rows_of(spark.read.parquet(f"{tmp_path}/experiment_log.parquet").select("entry_id", "exp_no", "description", "hamming_loss"))
-    assert [entry[:3] for entry in log] == [(1, 4, "words, logistic"), (2, 4, "again")] and log[1][3] == round(loss, 4)
+    log = spark.read.parquet(f"{tmp_path}/experiment_log.parquet")
+    first, second = rows_of(log.select("entry_id", "exp_no", "description", "hamming_loss"))
+    assert first[:3] == (1, 4, "words, logistic") and second == (2, 4, "again", round(loss, 4))
     assert tagging.explain_tags(spark, awkward_dir, f"{tmp_path}/model").count() > 0
 
 
@@ -102,12 +108,14 @@ def test_a_stopped_study_goes_on_without_repeating_itself(spark, awkward_dir, tm
     def stored(name):
         return spark.read.parquet(f"{tmp_path}/{name}.parquet")
 
-    assert rows_of(study.run_study(spark, awkward_dir, tmp_path, experiments=[0, 6]).select("exp_no")) == [(0,), (5,), (6,)]
+    early = study.run_study(spark, awkward_dir, tmp_path, experiments=[0, 6])
+    assert rows_of(early.select("exp_no")) == [(0,), (5,), (6,)]
     early_entries, early_files = rows_of(stored("study_log")), set((tmp_path / "experiments").rglob("part-*"))
 
     results = study.run_study(spark, awkward_dir, tmp_path)
     assert rows_of(stored("study_log"))[:3] == early_entries and all(path.exists() for path in early_files)
-    assert rows_of(stored("study_log").select("exp_no")) == rows_of(results.select("exp_no")) == [(n,) for n in range(16)]
+    for experiments in (stored("study_log"), results):
+        assert rows_of(experiments.select("exp_no")) == [(exp_no,) for exp_no in range(16)]
 
     baseline = run_sql(training_sql.TOPK_BASELINE, awkward_dir).drop_columns(["k", "labels"])
     assert_same_rows(results.where("exp_no = 0").select(baseline.column_names).toArrow(), baseline)

@@ -93,4 +93,5 @@ def test_profiles_read_the_corpus_once(spark, tiny_dir):
 
 
 def test_top_entries_are_cut_before_a_hot_study_is_shuffled(spark, tiny_dir):
-    assert len(re.findall("WindowGroupLimit.*Partial", physical_plan(experiments.experiment_extremes(spark, tiny_dir)))) == 2
+    plan = physical_plan(experiments.experiment_extremes(spark, tiny_dir))
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2

@@ -18,7 +18,9 @@ def id_table(spark, ids):
     return spark.createDataFrame([(row_id,) for row_id in ids], "row_id long")
 
 
-@pytest.mark.parametrize("n, share, n_val", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (7, 0, 0), (7, 1, 7)])
+@pytest.mark.parametrize(
+    "n, share, n_val", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (7, 0, 0), (7, 1, 7)]
+)
 def test_split_has_exact_sizes_for_any_share_and_seed(spark, n, share, n_val):
     ids = [(position - 3) * 2**33 for position in range(n)]
     split = dict(rows_of(sampling.with_split(id_table(spark, ids).repartition(3), share, seed=7)))
@@ -52,7 +54,8 @@ def test_draws_are_raised_to_the_minimum_and_limited_to_the_table(spark):
 def test_stratified_folds_share_out_each_class_of_each_label(spark):
     row_id = F.col("id")
     target = F.array(row_id < 3, row_id < 52, F.lit(False)).cast("array<int>")
-    rows = rows_of(sampling.with_stratified_folds(spark.range(203).select(row_id.alias("row_id"), target.alias("target")), 3, 5))
+    docs = spark.range(203).select(row_id.alias("row_id"), target.alias("target"))
+    rows = rows_of(sampling.with_stratified_folds(docs, n_labels=3, k=5))
     sizes = Counter((label, held[label], folds[label]) for _, held, folds in rows for label in range(3))
     for label in range(3):
         for held in (0, 1):
@@ -63,7 +66,8 @@ def test_stratified_folds_share_out_each_class_of_each_label(spark):
 
 def test_oversampling_takes_its_limit_and_factor(spark):
     label_sets = [["rare", "rarer"], ["edge"], ["edge"], []] + [["common"]] * 6
-    train = sampling.with_copies(spark.createDataFrame(list(enumerate(label_sets)), "row_id long, label_set array<string>"), 0.2, 3)
+    docs = spark.createDataFrame(list(enumerate(label_sets)), "row_id long, label_set array<string>")
+    train = sampling.with_copies(docs, rare_share=0.2, factor=3)
     assert rows_of(sampling.oversampling_report(train)) == [
         ("common", 6, 6),
         ("edge", 2, 2),

@@ -35,7 +35,8 @@ def test_a_batch_that_crashes_after_its_write_is_not_counted_twice(spark, out):
         flow.write_batch(rows, batch_id)
         raise OSError("made-up crash before the batch is committed")
 
-    deliver(inbox, "unlabelled_docs", [(5, "a", None, None, NOW), (6, "b", None, None, None), (7, None, None, None, NOW)])
+    early = [(5, "a", None, None, NOW), (6, "b", None, None, None), (7, None, None, None, NOW)]
+    deliver(inbox, "unlabelled_docs", early)
     with pytest.raises(StreamingQueryException):
         replace(flow, write_batch=write_then_crash).start().awaitTermination()
     deliver(inbox, "unlabelled_docs", [(1, "a", None, None, LONG_AGO)])
@@ -61,7 +62,8 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table, expected = UpsertTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2), {}
     assert rows_of(table.read()) == []
-    for batch_id, changes in [(0, {"a": 1, "b": 1}), (1, {"a": None}), (2, {"c": 3}), (2, {"c": 3}), (3, {}), (4, {"a": 5})]:
+    batches = [(0, {"a": 1, "b": 1}), (1, {"a": None}), (2, {"c": 3}), (2, {"c": 3}), (3, {}), (4, {"a": 5})]
+    for batch_id, changes in batches:
         table.write_batch(spark.createDataFrame(list(changes.items()), schema), batch_id)
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
