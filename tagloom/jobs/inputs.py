@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,14 @@ from tagloom.features.featurizer import FeatureSpec, Preparer
 from tagloom.learning.model import TextModel
 from tagloom.learning.store import import_linear_model, load_model
 from tagloom.learning.workbench import Workbench
-from tagloom.operators.cleaning import TextCleaner
+from tagloom.operators.cleaning import TextCleaner, english_stop_words
 from tagloom.operators.labels import LabelCounts, count_labels, with_label_set
 from tagloom.operators.sampling import with_split
 from tagloom.operators.scores import gather_predictions, gather_scores
 from tagloom.sources.tables import DOCUMENT_COLUMNS, Tables
 
+logger = logging.getLogger(__name__)
+
 RUN = ["run_name"]
 
 
@@ -57,9 +60,17 @@ class Inputs(Tables):
         test = self.unlabelled.select(F.lit("test").alias("split"), *DOCUMENT_COLUMNS)
         return self.split_docs.select("split", *DOCUMENT_COLUMNS).unionByName(test)
 
+    def stop_words(self, list_name: str) -> DataFrame:
+        """The stop list 'clean' or 'report'; Spark's English one if the folder has no stop_words."""
+        if not self.has("stop_words"):
+            logger.warning("%s has no stop_words table, so Spark's English stop list is used", self.data_dir)
+            return english_stop_words(self.spark)
+        return self.read("stop_words").where(F.col("list_name") == list_name).select("word")
+
     @cached_property
     def cleaner(self) -> TextCleaner:
-        return TextCleaner.from_word_lists(self.stop_words("clean"), self.read("lemma_forms"))
+        lemma_forms = self.read("lemma_forms") if self.has("lemma_forms") else None
+        return TextCleaner.from_word_lists(self.stop_words("clean"), lemma_forms)
 
     @cached_property
     def encoder(self) -> WordVectorEncoder:
@@ -67,9 +78,7 @@ class Inputs(Tables):
 
     @property
     def preparer(self) -> Preparer:
-        """The word lists and word vectors, as far as the folder has them."""
-        cleaner = self.cleaner if self.has("stop_words") else None
-        return Preparer(cleaner, self.encoder if self.has("word_vectors") else None)
+        return Preparer(self.cleaner, self.encoder if self.has("word_vectors") else None)
 
     def workbench(self, *specs: FeatureSpec) -> Workbench:
         """The labelled corpus under the standard split, ready for recipes with these features."""

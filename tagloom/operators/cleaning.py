@@ -16,6 +16,11 @@ from tagloom.plans.lookup import WordTable
 MAX_BROADCAST_WORDS = 2_000_000
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """The English stop list that ships with Spark, as a table of `word`s."""
+    return spark.createDataFrame(pa.table({"word": StopWordsRemover.loadDefaultStopWords("english")}))
+
+
 class TextCleaner:
     """Cleans documents with a lexicon of (word, lemma) rows, in which a null lemma marks a stop word."""
 
@@ -32,9 +37,8 @@ class TextCleaner:
 
     @classmethod
     def english(cls, spark: SparkSession, lemma_forms: DataFrame | None = None) -> TextCleaner:
-        """With the English stop list that ships with Spark."""
-        words = StopWordsRemover.loadDefaultStopWords("english")
-        return cls.from_word_lists(spark.createDataFrame(pa.table({"word": words})), lemma_forms)
+        """With `english_stop_words`."""
+        return cls.from_word_lists(english_stop_words(spark), lemma_forms)
 
     def clean(self, docs: DataFrame, text_col: str = "text", type_col: str | None = "doc_type") -> DataFrame:
         """Add `minimal_text`, `clean_text` and `n_words`, which does not count the type token.

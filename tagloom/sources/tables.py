@@ -78,7 +78,3 @@ class Tables:
         """The documents of both corpora, told apart by the column `corpus`."""
         labelled = self.labelled.select(F.lit(LABELLED).alias("corpus"), *DOCUMENT_COLUMNS)
         return labelled.unionByName(self.unlabelled.select(F.lit(UNLABELLED).alias("corpus"), *DOCUMENT_COLUMNS))
-
-    def stop_words(self, list_name: str) -> DataFrame:
-        """The words of one stop list: 'clean' for text cleaning or 'report' for term reports."""
-        return self.read("stop_words").where(F.col("list_name") == list_name).select("word")

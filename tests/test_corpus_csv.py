@@ -9,6 +9,7 @@ import pytest
 
 from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folder
 from tagloom.jobs.streams import stream_ingest_csv
+from tagloom.jobs.text import preprocess_corpus
 from tagloom.session import session_with
 from tagloom.sources.corpus_csv import read_records
 from tests.awkward_tables import write_awkward_tables
@@ -97,13 +98,15 @@ def test_a_rerun_lands_nothing_twice_and_rejects_keep_their_reason(spark, dirty_
 
 
 def test_a_folder_of_named_files_becomes_a_data_folder_in_file_order(spark, tmp_path):
-    (tmp_path / "train set.csv").write_text(",".join(LONG_HEADER) + "\nb,Award,one,1.1 - x\na,Award,two\n")
+    (tmp_path / "train set.csv").write_text(",".join(LONG_HEADER) + "\nb,Award,one,1.1 - x\na,Award,the two\n")
     (tmp_path / "test.csv").write_text(",".join(SHORT_HEADER) + "\nz,Bid,three\na,Bid,four\n")
     ingest_csv_folder(spark, str(tmp_path), tmp_path / "landed")
     landed = spark.read.parquet(f"{tmp_path}/landed/unlabelled_docs.parquet")
     assert [unique_id for _, unique_id in rows_of(landed.select("row_id", "unique_id"))] == ["z", "a"]
     audit = audit_corpus(spark, f"{tmp_path}/landed").select("corpus", "n_rows", "n_shared_ids")
     assert rows_of(audit) == [("labelled", 2, 1), ("unlabelled", 2, 1)]
+    cleaned = preprocess_corpus(spark, f"{tmp_path}/landed").where("corpus = 'labelled'").select("clean_text")
+    assert rows_of(cleaned) == [("doctype_award one",), ("doctype_award two",)]
 
 
 def test_the_stream_lands_the_same_records_and_resumes_with_new_files(spark, dirty_dir, tmp_path):
