@@ -1,6 +1,7 @@
 """Fixed-memory estimates for corpora where exact counting costs too much.
 
-Each task builds one mergeable sketch per group, so only sketches are shuffled.
+Each task builds one mergeable sketch per group, so only sketches are shuffled. They are merged in two
+steps, first within lanes and then across them, so that no task has to read those of all other tasks.
 """
 
 from __future__ import annotations
@@ -11,43 +12,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.numbers import total
+
+_N_LANES = 512
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_LOG_REGISTERS = 15
+# A quantile sketch of this size is off by less than 0.1% of the ranks, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 4_000
 # The frequent-items sketch is off by at most this many times the total, divided by its capacity.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def distinct_estimate(value: Column) -> Column:
-    """An aggregate that estimates the number of distinct non-null values with HyperLogLog."""
-    # Hashing first makes the empty string count, which the sketch would skip.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_LOG_REGISTERS))
+def _lane() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_N_LANES)).alias("_lane")
+
+
+def _hash(value: Column) -> Column:
+    """A short stand-in for a non-null value. It makes the empty string count, which HyperLogLog would skip."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
 def corpus_size_estimates(docs: DataFrame, tokens: Column) -> DataFrame:
     """One row: the exact number of documents and estimates of their distinct ids, texts and tokens."""
-    once = F.coalesce(F.col("position"), F.lit(0)) == 0
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in ("unique_id", "text")}
+    once_per_document = F.coalesce("position", F.lit(0)) == 0
+    counted = {
+        "n_ids": F.when(once_per_document, F.col("id")),
+        "n_texts": F.when(once_per_document, F.col("text")),
+        "n_terms": _hash(F.col("token")),
+    }
+    sketches = [F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in counted.items()]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
-        docs.select(*[digest.alias(name) for name, digest in hashes.items()], tokens.alias("tokens"))
-        .select(*hashes, F.posexplode_outer("tokens").alias("position", "token"))
-        .agg(
-            F.count_if(once).alias("n_rows"),
-            distinct_estimate(F.when(once, F.col("unique_id"))).alias("n_ids"),
-            distinct_estimate(F.when(once, F.col("text"))).alias("n_texts"),
-            distinct_estimate(F.col("token")).alias("n_terms"),
-        )
+        docs.select(_hash(F.col("unique_id")).alias("id"), _hash(F.col("text")).alias("text"), tokens.alias("tokens"))
+        .select("id", "text", F.posexplode_outer("tokens").alias("position", "token"))
+        .groupBy(_lane())
+        .agg(F.count_if(once_per_document).alias("n_rows"), *sketches)
+        .agg(total("n_rows").alias("n_rows"), *estimates)
     )
 
 
-def quantile_estimates(
-    frame: DataFrame, value: Column, keys: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
-    """Per group and percentage, a value whose rank is off by at most `rank_error` times the group's size."""
-    quantiles = F.percentile_approx(value, [pct / 100 for pct in percents], math.ceil(1 / rank_error))
+def quantile_estimates(frame: DataFrame, value: Column, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group and percentage `pct`, an occurring whole-number `value` of about that rank, and the group's size."""
+    sketch = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percents]))
     return (
-        frame.groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
+        frame.groupBy(*keys, _lane())
+        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("n_rows").alias("n_rows"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
         .select(*keys, "n_rows", F.explode("quantiles").alias("pct", "value"))
     )
 
@@ -62,9 +74,14 @@ def dominant_tokens(docs: DataFrame, tokens: Column, min_share: float = 0.001, m
         raise ValueError("max_error must be positive and less than half of min_share")
     n_candidates = math.ceil(1 / (min_share - 2 * max_error))
     capacity = max(n_candidates, math.ceil(_FREQUENT_ITEMS_ERROR / max_error))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {n_candidates})")
     return (
         docs.select(F.explode(tokens).alias("term"))
-        .agg(F.expr(f"approx_top_k(term, {n_candidates}, {capacity})").alias("top"), F.count("*").alias("total_tokens"))
+        .groupBy(_lane())
+        .agg(F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch"), F.count("*").alias("n_tokens"))
+        # A constant key makes a corpus without tokens give no group, instead of a merge of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n_tokens").alias("total_tokens"))
         .select(F.inline("top").alias("term", "n"), "total_tokens")
         .where(F.col("n") >= (min_share - max_error) * F.col("total_tokens"))
     )

@@ -15,13 +15,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def n_partitions(frame: DataFrame) -> int:
+    """How many tasks read a scan or a checkpoint; at least 1."""
+    return max(1, frame.rdd.getNumPartitions())
+
+
 def spread(scan: DataFrame, key: str = "row_id") -> DataFrame:
     """Give a small file scan one partition per core ahead of CPU-heavy work.
 
     A scan with enough splits of its own, as any large table has, is returned without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if n_partitions(scan) >= cores else scan.repartition(cores, key)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.plans.parallel import n_partitions
 from tagloom.plans.storage import checkpoint
 
 
@@ -41,7 +42,8 @@ def running_totals(
     totals = {name: F.sum(name).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts}
     # Only the first group of a range can have begun earlier, so `carried` has at most one row per range.
     return (
-        ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
+        ranged.repartitionById(n_partitions(ranged), "_range")
+        .join(F.broadcast(carried), ["_group", "_range"], "left")
         .withColumns(totals)
         .drop("_group", "_range", "_n_earlier", "_carried")
     )

@@ -7,9 +7,10 @@ that tags a stream must have word tables that are small enough to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +61,16 @@ def _upserting(
     return Flow(stream, upsert, out.path(f"progress/{name}"), table)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. A stream's dropDuplicates would shuffle all copies to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def ingest_csv(csv_files: DataFrame, out: OutputFolder) -> Flow:
     """Land arriving CSV files in labelled_docs, unlabelled_docs and quarantine. The flow's table is the ledger."""
     records = parse_records(csv_files)
@@ -129,6 +140,7 @@ def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str]
     errors = (
         cells.where(F.col("stage") == "val")
         .select("row_id", "run_name", F.explode(document_and_label).alias("label"))
+        .transform(_thin_out_copies)
         .dropDuplicates()
         .join(truth, "row_id")
         .groupBy("run_name", "doc_type")

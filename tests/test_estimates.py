@@ -70,10 +70,13 @@ def test_average_precision(jobs, data_dir):
 
 def test_sketches_hold_their_bounds_when_they_overflow(spark):
     token = F.when(F.col("id") % 3 == 0, F.floor(F.sqrt("id") / 2)).otherwise(-F.col("id")).cast("string")
-    docs = spark.range(0, 450_000, 1, 4).select(token.alias("token"))
+    docs = spark.range(0, 450_000, 1, 4).withColumns({"token": token, "unique_id": F.col("id"), "text": F.lit("")})
     counts = Counter(docs.toArrow()["token"].to_pylist())
     assert_dominant(sketches.dominant_tokens(docs, F.array("token")).toArrow().to_pylist(), counts)
-    assert rows_of(docs.agg(sketches.distinct_estimate(F.col("token"))))[0][0] == pytest.approx(len(counts), rel=0.03)
+    sizes = sketches.corpus_size_estimates(docs, F.array("token"))
+    assert rows_of(sizes) == [(450_000, pytest.approx(450_000, rel=0.03), 1, pytest.approx(len(counts), rel=0.03))]
+    quartiles = sketches.quantile_estimates(docs, F.col("unique_id"), [], [25, 75])
+    assert rows_of(quartiles) == [(450_000, pct, pytest.approx(4_500 * pct, abs=900)) for pct in (25, 75)]
 
 
 def assert_dominant(reported, counts):
