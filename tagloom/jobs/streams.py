@@ -30,7 +30,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_id_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of id reuse, and of overlap with the labelled corpus, up to date as documents arrive."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "id-audit-stream")
-    flow = flows.audit_ids(inbox.table_stream(SCHEMAS["unlabelled_docs"]), inputs.labelled, out)
+    flow = flows.audit_ids(inbox.table_stream(SCHEMAS["unlabelled_docs"], large_state=True), inputs.labelled, out)
     return inbox.backfill_table(flow, inputs.read("unlabelled_docs").drop("doc_type", "text"), "row_id")
 
 
@@ -55,5 +55,6 @@ def stream_daily_tag_summary(
 def stream_type_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor each run's validation errors per document type while its scores arrive."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "type-errors-stream")
-    flow = flows.monitor_type_errors(inbox.table_stream(SCHEMAS["run_scores"]), inputs.docs, inputs.labels, out)
+    cells = inbox.table_stream(SCHEMAS["run_scores"], large_state=True)
+    flow = flows.monitor_type_errors(cells, inputs.docs, inputs.labels, out)
     return inbox.backfill_table(flow, inputs.read("run_scores"), "row_id", "label")

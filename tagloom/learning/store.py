@@ -28,6 +28,7 @@ from tagloom.plans.bounded import collect_bounded, distribute
 from tagloom.plans.matrices import to_lists, to_matrix
 from tagloom.plans.parallel import map_concurrently
 from tagloom.sources import files
+from tagloom.sources.outputs import claim, write_output
 
 FORMAT_VERSION = 1
 # The most term weights that an imported model may have: 1 GB in double precision.
@@ -43,10 +44,12 @@ class IncompleteModelError(ValueError):
 
 def save_model(spark: SparkSession, model: TextModel, path: str) -> None:
     """Save word lists, word vectors, vocabulary, classifier, labels and thresholds, replacing an earlier model."""
+    claim(spark, f"{path}/{_MANIFEST}")
     files.write_text(spark, f"{path}/{_MANIFEST}", "{}")
     featurizer, classifier, encoder = model.featurizer, model.classifier, model.preparer.encoder
     arrays = {"directions": featurizer.directions}
     if isinstance(classifier, PerLabelModels):
+        claim(spark, f"{path}/stages")
         classifier.stages.write().overwrite().save(f"{path}/stages")
     else:
         arrays |= vars(classifier)
@@ -62,7 +65,7 @@ def save_model(spark: SparkSession, model: TextModel, path: str) -> None:
 
     def write(name: str) -> dict:
         table = tables[name]
-        table.write.mode("overwrite").parquet(f"{path}/{name}")
+        write_output(spark, table.write.format("parquet"), f"{path}/{name}")
         return {"schema": table.schema.toDDL(), "n_rows": table.count()}
 
     manifest = {

@@ -15,8 +15,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.functions.arrays import strings
 from tagloom.plans.bounded import collect_bounded
@@ -74,15 +75,14 @@ def write_csv_files(exports: DataFrame, folder: str, subfolder: Column | None =
     written.write.format("noop").mode("append").save()
 
 
-def read_csv_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The CSV files in and below `folder`, one row each."""
-    reader = spark.readStream if streaming else spark.read
     return reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 
 def read_records(spark: SparkSession, folder: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
     """The `parse_records` of all CSV files in a folder, with those beyond `max_unsplit_bytes` split across tasks."""
-    csv_files, is_large = read_csv_files(spark, folder), F.col("length") > max_unsplit_bytes
+    csv_files, is_large = read_csv_files(spark.read, folder), F.col("length") > max_unsplit_bytes
     large = collect_bounded(csv_files.where(is_large).select("path"), MAX_LARGE_FILES, "the list of large files")
     records = parse_records(csv_files.where(~is_large))
     return records.unionByName(_parse_large_files(spark, large["path"].to_pylist())) if large else records

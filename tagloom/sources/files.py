@@ -22,7 +22,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder: none if it does not exist, and its own if it is a file."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []

@@ -3,15 +3,33 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tagloom.plans.parallel import map_concurrently
 from tagloom.plans.storage import new_folder
+from tagloom.sources import files
 
 logger = logging.getLogger(__name__)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Record that `path` is an output of this library, or refuse it if something else is there already."""
+    folder, name = posixpath.split(path)
+    receipt = posixpath.join(folder, f"_{name}.tagloom")
+    if not files.exists(spark, receipt):
+        if files.list_names(spark, path):
+            raise FileExistsError(f"{path} was not written by tagloom and will not be replaced")
+        files.write_text(spark, receipt, "")
+
+
+def write_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write to `path`. An earlier output of this library is replaced; anything else is left alone."""
+    claim(spark, path)
+    writer.mode("overwrite").save(path)
+
+
 class OutputFolder:
     """The caller's output folder, or a new one under the shared folder if the caller names none.
 
@@ -32,7 +50,7 @@ class OutputFolder:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store `frame` as a Parquet table and return the stored rows."""
-        frame.write.mode("overwrite").parquet(self.table_path(name))
+        write_output(self.spark, frame.write.format("parquet"), self.table_path(name))
         return self.spark.read.schema(frame.schema).parquet(self.table_path(name))
 
     def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from tagloom.session import session_with
 from tagloom.sources import files
 from tagloom.sources.corpus_csv import read_csv_files, write_csv_files
-from tagloom.sources.outputs import OutputFolder
+from tagloom.sources.outputs import OutputFolder, write_output
 from tagloom.streaming.flows import Flow
 
 N_DELIVERIES = 3
+# Bounds the work that a failure can undo.
+MAX_FILES_PER_BATCH = 10_000
+
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def _delivery_no(*identity: str) -> Column:
@@ -34,21 +43,23 @@ class Inbox:
         self._staging = out.path("staging")
         files.make_folder(self.spark, self.path)
 
-    def table_stream(self, schema: str) -> DataFrame:
-        """The rows of arriving Parquet files."""
-        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+    def table_stream(self, schema: str, large_state: bool = False) -> DataFrame:
+        """The rows of arriving Parquet files. With `large_state`, a flow on them keeps its state off the heap."""
+        session = session_with(self.spark, _ROCKSDB_STATE) if large_state else self.spark
+        reader = session.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        return reader.schema(schema).parquet(self.path)
 
     def csv_stream(self) -> DataFrame:
         """Arriving CSV files, one row each."""
         # By default, Spark looks up the files of a batch with one task for each.
         n_tasks = self.spark.sparkContext.defaultParallelism
         session = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
-        return read_csv_files(session, self.path, streaming=True)
+        return read_csv_files(session.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH), self.path)
 
     def backfill_table(self, flow: Flow, rows: DataFrame, *identity: str) -> DataFrame:
         """Feed `rows` through the flow, spread over the deliveries by `identity`, and return the flow's table."""
         writer = rows.withColumn("delivery", _delivery_no(*identity)).write.partitionBy("delivery")
-        return self._backfill(flow, lambda: writer.mode("overwrite").parquet(self._staging))
+        return self._backfill(flow, lambda: write_output(self.spark, writer.format("parquet"), self._staging))
 
     def backfill_csv(self, flow: Flow, exports: DataFrame) -> DataFrame:
         """Feed stored (file_id, content) rows through the flow as files, and return the flow's table."""

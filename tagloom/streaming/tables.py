@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.sources import files
+from tagloom.sources.outputs import claim
 
 SNAPSHOT_EVERY = 20
 
@@ -26,6 +27,7 @@ class AppendTable:
         self.schema = schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        claim(self.spark, self.path)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(batch_id))
 

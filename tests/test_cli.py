@@ -52,3 +52,11 @@ def test_empty_tables_give_zeros_nulls_or_no_rows(spark, tmp_path):
     assert thresholds.submit_best_run(spark, empty).isEmpty()
     for job in (audit.ingest_corpus_csv, profile.length_histograms, profile.approx_top_terms):
         assert job(spark, empty).isEmpty()
+
+
+def test_a_table_that_the_library_did_not_write_is_never_replaced(spark, tmp_path):
+    data_dir = write_awkward_tables(tmp_path)
+    original = (tmp_path / "labelled_docs.parquet").read_bytes()
+    with pytest.raises(FileExistsError, match="labelled_docs"):
+        audit.ingest_corpus_csv(spark, data_dir, out_dir=data_dir)
+    assert (tmp_path / "labelled_docs.parquet").read_bytes() == original

@@ -26,6 +26,7 @@ def test_running_totals_split_a_hot_group_across_tasks(spark):
     for key in ("hot", None, "a", "z"):
         expected = accumulate(amount for own, _, amount in reversed(rows) if own == key)
         assert [total for _, own, total, _ in result if own == key] == list(expected)
+    assert physical_plan(totals).count("Exchange shufflepartitionidpassthrough") == 1
     tasks = [task for _, own, _, task in result if own == "hot"]
     assert len({later - earlier for earlier, later in zip(tasks, tasks[1:])}) > 1
 
