@@ -27,28 +27,33 @@ _NO_CUT = len(_CUT_POINTS)
 _EXPLORATION = 0.2
 _GAIN_MEMORY = 0.98
 # Tasks replay the newest trees to get current margins; after this many, the margins are stored.
-_TREES_PER_CHECKPOINT = 15
+_TREES_PER_CHECKPOINT = 25
+# A leaf is numbered by one byte.
+_DEPTH_LIMIT = 8
 
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
-    """Complete binary trees in heap order, indexed by (tree, label, node). Scores are probabilities."""
+    """Complete binary trees in heap order, indexed by (tree, label, node). Scores are probabilities.
+
+    A row goes right at a node if its value of the node's feature exceeds `edges[feature, cut]`.
+    """
 
     base_margins: np.ndarray
+    edges: np.ndarray
     features: np.ndarray
-    thresholds: np.ndarray
+    cuts: np.ndarray
     leaf_values: np.ndarray
 
     boundary = 0.5
 
     def score(self, features: DataFrame) -> DataFrame:
-        shared = features.sparkSession.sparkContext.broadcast(
-            (self.base_margins, list(zip(self.features.astype(int), self.thresholds, self.leaf_values)))
-        )
+        all_trees = list(zip(self.features.astype(int), self.cuts.astype(np.uint8), self.leaf_values))
+        shared = features.sparkSession.sparkContext.broadcast((self.base_margins, self.edges, all_trees))
 
         def score(dense: pa.Array) -> pa.Array:
-            base_margins, trees = shared.value
-            return to_lists(sigmoid(_add_trees(base_margins, to_matrix(dense, len(dense[0])), trees)))
+            base_margins, edges, trees = shared.value
+            return to_lists(sigmoid(_add_trees(base_margins[:, None], _bins(_values(dense), edges), trees)).T)
 
         return features.withColumn("score_vector", F.arrow_udf(score, "array<double>")("dense"))
 
@@ -70,15 +75,16 @@ class BoostedTrees:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
-        (n_sparse, width), n_labels = training.shape, training.n_labels
-        if n_sparse:
+        if training.shape.n_sparse:
             raise ValueError("trees need dense features, such as latent coordinates or embeddings")
+        if self.n_trees < 1 or not 1 <= self.max_depth <= _DEPTH_LIMIT:
+            raise ValueError(f"there must be at least one tree, of depth 1 to {_DEPTH_LIMIT}")
+        n_labels = training.n_labels
 
         def pack(batch: pa.RecordBatch) -> Block:
-            # Without any feature, a constant one leaves nothing to split on.
-            values = to_matrix(batch["dense"], width) if width else np.zeros((batch.num_rows, 1))
-            weight = batch["row_weight"].to_numpy().astype(np.float32)[:, None]
-            return Block(values=values, target=to_matrix(batch["target"], n_labels).astype(bool), weight=weight)
+            target = to_matrix(batch["target"], n_labels).T.astype(bool, order="C")
+            weight = batch["row_weight"].to_numpy().astype(np.float32)
+            return Block(values=_values(batch["dense"]), target=target, weight=weight)
 
         with Blocks(training.rows.select("dense", "target", "row_weight"), pack) as blocks:
             sums, squares, positive, negative = blocks.total(_statistics)
@@ -88,7 +94,7 @@ class BoostedTrees:
             base_margins = log_odds(positive, negative)
             blocks.update(lambda block: _binned(block, edges, base_margins))
             features, cuts, leaf_values = map(np.stack, zip(*self._grow(blocks, len(edges), n_labels)))
-        return TreeEnsemble(base_margins, features, edges[features, cuts], leaf_values)
+        return TreeEnsemble(base_margins, edges, features, cuts, leaf_values)
 
     def _grow(self, blocks: Blocks, width: int, n_labels: int) -> list[tuple[np.ndarray, ...]]:
         """The trees as (features, cuts, leaf values), each with a row per label."""
@@ -149,34 +155,50 @@ def _level(depth: int) -> slice:
     return slice(2**depth - 1, 2 ** (depth + 1) - 1)
 
 
-def _descend(values: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For every row and label, the heap position that the row reaches below the tree's last level."""
-    n_labels, n_splits = features.shape
-    row_starts, label_starts = np.arange(len(values))[:, None] * values.shape[1], np.arange(n_labels) * n_splits
-    node = np.zeros((len(values), n_labels), int)
-    for _ in range(n_splits.bit_length()):
-        split = label_starts + node
-        node = 2 * node + 1 + (values.take(row_starts + features.take(split)) > thresholds.take(split))
-    return node
+def _values(dense: pa.Array) -> np.ndarray:
+    """A row per feature and a column per document. Without any feature, a constant one leaves nothing to split on."""
+    width = len(dense[0])
+    return to_matrix(dense, width).T if width else np.zeros((1, len(dense)))
+
+
+def _bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One byte per value, chosen so that `bin > cut` means `value > edges[feature, cut]`."""
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, values)], np.uint8)
+
 
+def _leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """For every label and document, the number of its leaf from the left.
 
-def _add_trees(margins: np.ndarray, values: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    for features, thresholds, leaf_values in trees:
+    Testing all nodes and choosing from the bottom up takes only sequential byte operations, which is
+    several times faster than following each document's path.
+    """
+    n_labels, n_splits = features.shape
+    if n_splits == 0:
+        return np.zeros((n_labels, bins.shape[1]), np.uint8)
+    goes_right = (bins[features] > cuts[..., None]).view(np.uint8)
+    lowest = n_splits.bit_length() - 1
+    leaves = goes_right[:, _level(lowest)]
+    for depth in reversed(range(lowest)):
+        left, right = leaves[:, 0::2], leaves[:, 1::2] + 2 ** (lowest - depth)
+        leaves = left + goes_right[:, _level(depth)] * (right - left)
+    return leaves[:, 0]
+
+
+def _add_trees(margins: np.ndarray, bins: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    for features, cuts, leaf_values in trees:
         n_labels, n_leaves = leaf_values.shape
-        first_leaves = np.arange(n_labels) * n_leaves - (n_leaves - 1)
-        margins = margins + leaf_values.take(first_leaves + _descend(values, features, thresholds))
+        margins = margins + leaf_values.take(np.arange(n_labels)[:, None] * n_leaves + _leaves(bins, features, cuts))
     return margins
 
 
 def _statistics(block: Block, _: None) -> Sums:
     parts = (block.values, block.values**2, block.weight * block.target, block.weight * ~block.target)
-    return tuple(part.sum(axis=0, dtype=np.float64) for part in parts)
+    return tuple(part.sum(axis=1, dtype=np.float64) for part in parts)
 
 
 def _binned(block: Block, edges: np.ndarray, base_margins: np.ndarray) -> Block:
-    """One byte per value, chosen so that `bin > cut` means `value > edges[feature, cut]`."""
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, block.values.T)]).astype(np.uint8)
-    return Block(bins=bins, target=block.target, weight=block.weight, margins=base_margins.astype(np.float32))
+    margins = base_margins.astype(np.float32)[:, None]
+    return Block(bins=_bins(block.values, edges), target=block.target, weight=block.weight, margins=margins)
 
 
 def _advanced(block: Block, trees: list[tuple[np.ndarray, ...]]) -> Block:
@@ -191,14 +213,12 @@ def _split_sums(block: Block, parameters: tuple) -> Sums:
     gradients = block.weight * (probabilities - block.target)
     curvatures = block.weight * (probabilities * (1 - probabilities))
 
-    (n_rows, n_labels), n_nodes = block.target.shape, 2 ** len(growing) - 1
-    cell_starts = np.arange(n_rows * n_labels).reshape(n_rows, n_labels) * n_nodes
-    cells = [cell_starts + _descend(block.bins, *tree) for tree in growing]
-    goes_right = np.column_stack([block.bins[:, features] > cuts, np.ones(n_rows, bool)]).astype(np.float32)
-    by_node = np.zeros(n_rows * n_labels * n_nodes, np.float32)
-    sums = []
-    for amounts in (gradients, curvatures):
-        for cell in cells:
-            by_node[cell] = amounts
-        sums.append(by_node.reshape(n_rows, n_labels * n_nodes).T @ goes_right)
+    levels = [
+        _leaves(block.bins, *tree)[:, None] == np.arange(2**depth, dtype=np.uint8)[:, None]
+        for depth, tree in enumerate(growing)
+    ]
+    in_node = np.concatenate(levels, axis=1, dtype=np.float32)
+    n_labels, n_nodes, n_documents = in_node.shape
+    goes_right = np.vstack([block.bins[features] > cuts[:, None], np.ones(n_documents, bool)], dtype=np.float32)
+    sums = [(in_node * amounts[:, None]).reshape(-1, n_documents) @ goes_right.T for amounts in (gradients, curvatures)]
     return (np.stack(sums).reshape(2, n_labels, n_nodes, len(cuts) + 1),)

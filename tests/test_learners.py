@@ -120,8 +120,8 @@ def test_every_tree_takes_the_newton_step_over_all_rows(spark):
     for label in range(3):
         held = TARGET[:, label]
         margins = ONES * np.log(held.mean() / (1 - held.mean()))
-        for features, thresholds in zip(model.features[:, label], model.thresholds[:, label]):
-            node = np.zeros(N_ROWS, int)
+        for features, cuts in zip(model.features[:, label], model.cuts[:, label]):
+            thresholds, node = model.edges[features, cuts], np.zeros(N_ROWS, int)
             for _ in range(3):
                 node = 2 * node + 1 + (DENSE[np.arange(N_ROWS), features[node]] > thresholds[node])
             fitted = 1 / (1 + np.exp(-margins))
