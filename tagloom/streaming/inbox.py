@@ -45,7 +45,11 @@ class Inbox:
 
     def table_stream(self, schema: str, large_state: bool = False) -> DataFrame:
         """The rows of arriving Parquet files. With `large_state`, a flow on them keeps its state off the heap."""
-        session = session_with(self.spark, _ROCKSDB_STATE) if large_state else self.spark
+        settings, context = dict(_ROCKSDB_STATE if large_state else {}), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Spark does not merge the small partitions of a stream, and each one has a state store to maintain.
+            settings["spark.sql.shuffle.partitions"] = context.defaultParallelism
+        session = session_with(self.spark, settings)
         reader = session.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         return reader.schema(schema).parquet(self.path)
 

@@ -88,6 +88,17 @@ def test_sums_merged_over_several_levels_give_the_same_fit(training, monkeypatch
     assert_exact(scores_of(Logistic().fit(scattered), training), lambda _: ONES, "log", 0.002)
 
 
+def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(training, monkeypatch):
+    total = blocks.Blocks.total
+
+    def lose_cache_first(self, *arguments):
+        self._frame.unpersist(blocking=True).persist()
+        return total(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", lose_cache_first)
+    assert_exact(scores_of(Logistic().fit(training), training), lambda _: ONES, "log", 0.002)
+
+
 def test_fitting_without_rows_is_refused(training):
     with pytest.raises(ValueError, match="no training rows"):
         LinearSVM().fit(replace(training, rows=training.rows.limit(0)))
