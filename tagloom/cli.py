@@ -57,7 +57,8 @@ def _is_job(member: object) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's keyword parameter as an option, if its value can be written on a command line."""
-    kind = get_args(parameter.annotation)[0] if isinstance(parameter.annotation, UnionType) else parameter.annotation
+    annotation = parameter.annotation
+    kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
     if kind is bool:
         settings = {"action": argparse.BooleanOptionalAction}
     elif kind in (int, float, str):

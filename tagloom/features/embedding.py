@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from tagloom.features.sentence_models import ModelLoader
 from tagloom.functions.text import ENCODER_CHARS, encoder_text
 from tagloom.functions.tokens import Tokens, TokenSource, match, terms
 from tagloom.plans.bounded import collect_bounded
 from tagloom.plans.lookup import WordTable
 from tagloom.plans.matrices import multiply, sparse_matrix, to_lists
 
-DEFAULT_SENTENCE_MODEL = "all-MiniLM-L6-v2"
-DEFAULT_SENTENCE_WIDTH = 384
+DEFAULT_WIDTH = 384
 ENCODER_BATCH_SIZE = 64
 # 256 MB of single-precision numbers.
 MAX_BROADCAST_NUMBERS = 2**26
@@ -36,12 +36,6 @@ class Encoder(Protocol):
     def embed(self, docs: DataFrame, text: Column) -> DataFrame: ...
 
 
-class SentenceModel(Protocol):
-    """A pretrained model with the `encode` method of the sentence-transformers package."""
-
-    def encode(self, texts: Sequence[str], batch_size: int) -> np.ndarray: ...
-
-
 class WordVectorEncoder:
     """Encodes the opening of a text as the mean vector of its known words."""
 
@@ -55,9 +49,7 @@ class WordVectorEncoder:
     @cached_property
     def width(self) -> int:
         first = self.vectors.select(F.size("embedding")).first()
-        if first is None:
-            raise ValueError("the word vector table is empty")
-        return first[0]
+        return DEFAULT_WIDTH if first is None else first[0]
 
     @cached_property
     def _table(self) -> WordTable:
@@ -75,7 +67,7 @@ class WordVectorEncoder:
         encoded = self._table.look_up(docs, "_encoded", opening, average, "n_known int, embedding array<float>")
         return encoded.select(*docs.columns, "_encoded.*")
 
-    def as_sentence_model(self) -> Callable[[], SentenceModel]:
+    def as_sentence_model(self) -> ModelLoader:
         """A loader that serves these vectors as a sentence model, for sites without a neural one."""
         width = self.width
         table = collect_bounded(self.vectors, self._table.max_broadcast_rows, "the word vector table")
@@ -94,26 +86,13 @@ def _mean_vectors(words: Tokens, table: pa.Table, width: int) -> tuple[np.ndarra
     return n_known, multiply(shares, pc.list_flatten(table["embedding"]).to_numpy().reshape(-1, width))
 
 
-def sentence_transformer(name: str = DEFAULT_SENTENCE_MODEL) -> Callable[[], SentenceModel]:
-    """A loader for a model of the optional sentence-transformers package, which the executors must have."""
-
-    def load() -> SentenceModel:
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as error:
-            raise ImportError("install sentence-transformers on the executors to use this encoder") from error
-        return SentenceTransformer(name)
-
-    return load
-
-
 class SentenceModelEncoder:
     """Encodes the opening of a text with a sentence model, which each Python worker loads once."""
 
     def __init__(
         self,
-        load_model: Callable[[], SentenceModel],
-        width: int = DEFAULT_SENTENCE_WIDTH,
+        load_model: ModelLoader,
+        width: int = DEFAULT_WIDTH,
         max_chars: int = ENCODER_CHARS,
         batch_size: int = ENCODER_BATCH_SIZE,
     ):

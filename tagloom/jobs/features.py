@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.features.embedding import SentenceModel, SentenceModelEncoder
+from tagloom.features.embedding import SentenceModelEncoder
 from tagloom.features.featurizer import FUSED, LATENT, WORDS, WORDS_AND_PAIRS, WORDS_AND_TYPE, FeatureSpec, Featurizer
+from tagloom.features.sentence_models import ModelLoader, onnx_model
 from tagloom.features.svd import explained_variance
 from tagloom.features.tfidf import Vocabulary
 from tagloom.features.vectors import joined_lists, ml_vector
@@ -85,14 +84,17 @@ def embed_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def embed_with_sentence_model(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], SentenceModel] | None = None
+    spark: SparkSession, data_dir: str, load_model: ModelLoader | None = None, onnx_dir: str | None = None
 ) -> DataFrame:
     """Encode the opening of every document with a sentence model, loaded once per worker, in batches of 64.
 
-    `load_model` is, for example, `sentence_transformer()`. Without it, the word vector table serves as the model.
+    The model comes from `load_model`, such as `sentence_transformer()`, or from an export in `onnx_dir`.
+    Without either, the word vector table serves as the model.
     """
     inputs = Inputs(spark, data_dir)
-    encoder = SentenceModelEncoder(load_model or inputs.encoder.as_sentence_model())
+    if load_model is None:
+        load_model = onnx_model(onnx_dir) if onnx_dir else inputs.encoder.as_sentence_model()
+    encoder = SentenceModelEncoder(load_model)
     return encoder.embed(spread(inputs.corpora), minimal_text(F.col("text"))).select("corpus", "row_id", "embedding")
 
 

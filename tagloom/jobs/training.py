@@ -1,4 +1,4 @@
-"""Jobs that fit one classifier per label on the training rows and judge it on rows that it has not seen.
+"""Jobs that fit one classifier per label on the training rows and test it on rows that it has not seen.
 
 The train_* jobs return one row per validation document and dictionary label.
 """

@@ -39,6 +39,7 @@ REJECTED = "rejected"
 # The field values that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
+# A field is an optional quoted part and then anything up to a comma or a line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
@@ -46,11 +47,11 @@ MAX_UNSPLIT_BYTES = 128 * 2**20
 MAX_LARGE_FILES = 1_000_000
 
 # A row id keeps this many low bits for the record number.
-_RECORD_BITS = 36
+_RECORD_BITS = 31
 
 
 def write_csv_files(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
-    """Have the executors write each (file_id, content) row as <folder>/[<subfolder>/]<file_id>.csv."""
+    """Have the executors write each (file_id, content) row as <folder>/[<subfolder>/]file_id=<file_id>.csv."""
     spark = exports.sparkSession
     files.make_folder(spark, folder)
     uri = re.sub("^s3[an]:", "s3:", files.qualified(spark, folder))
@@ -70,7 +71,7 @@ def write_csv_files(exports: DataFrame, folder: str, subfolder: Column | None =
                 system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
-    relative_path = F.concat_ws("/", F.lit(subfolder), F.concat("file_id", F.lit(".csv")))
+    relative_path = F.concat_ws("/", F.lit(subfolder), F.format_string("file_id=%d.csv", "file_id"))
     written = exports.select(relative_path.alias("name"), "content").mapInArrow(write, "name string")
     written.write.format("noop").mode("append").save()
 
@@ -109,7 +110,8 @@ def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     This relies on regular quoting: a lone quote inside an unquoted field would merge records.
     """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
-    lines = spark.read.text([re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths], lineSep="\n").select(
+    glob_escaped = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
+    lines = spark.read.text(glob_escaped, lineSep="\n").select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         position.alias("position"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
@@ -206,15 +208,15 @@ def _fields(record: Column) -> Column:
 
 
 def _file_id(path: Column) -> Column:
-    """The number in a name such as 17.csv; for any other name, a hash of the path."""
-    return F.coalesce(F.regexp_extract(path, r"/(0|-?[1-9]\d*)\.csv$", 1).try_cast("bigint"), F.xxhash64(path))
+    """The id that a name such as file_id=17.csv declares; for any other name, a hash of the path."""
+    return F.coalesce(F.regexp_extract(path, r"/file_id=(-?\d+)\.csv$", 1).try_cast("bigint"), F.xxhash64(path))
 
 
 def _row_id(file_id: Column, record_no: Column) -> Column:
     """An id that depends on the file and the position alone, and rises within a file.
 
-    Files whose number does not fit the other bits start at a hashed negative id instead.
+    Where the two numbers do not fit side by side, the file starts at a hashed negative id instead.
     """
-    is_numbered = file_id.between(0, 2 ** (63 - _RECORD_BITS) - 1)
+    is_numbered = file_id.between(0, 2 ** (63 - _RECORD_BITS) - 1) & (record_no < 2**_RECORD_BITS)
     hashed = F.shiftrightunsigned(F.xxhash64(file_id), 2) + F.lit(-(2**63))
     return F.when(is_numbered, F.shiftleft(file_id, _RECORD_BITS)).otherwise(hashed) + record_no

@@ -117,6 +117,6 @@ def test_the_stream_lands_the_same_records_and_resumes_with_new_files(spark, dir
         streamed, batched = (spark.read.parquet(f"{tmp_path}/{way}/{name}.parquet") for way in ("stream", "batch"))
         assert rows_of(streamed.drop("batch", "path")) == rows_of(batched.drop("path"))
 
-    (tmp_path / "stream/inbox/500.csv").write_text("Unique ID,Type,Text\n1,Award,late\n")
+    (tmp_path / "stream/inbox/file_id=500.csv").write_text("Unique ID,Type,Text\n1,Award,late\n")
     resumed = stream_ingest_csv(spark, dirty_dir, tmp_path / "stream")
     assert rows_of(resumed) == sorted([*ledger, (500, "unlabelled", 1, 0)])
