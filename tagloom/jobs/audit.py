@@ -10,6 +10,7 @@ from tagloom.operators import audit
 from tagloom.plans.parallel import spread
 from tagloom.plans.storage import checkpoint, new_folder
 from tagloom.sources import corpus_csv
+from tagloom.sources.csv_files import write_csv_files
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import LABELLED, UNLABELLED, Tables
 
@@ -35,8 +36,8 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def ingest_corpus_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the files stored in csv_exports into a folder and land them as `ingest_csv_folder` does."""
-    folder = new_folder(spark, "csv-files")
-    corpus_csv.write_csv_files(spread(Tables(spark, data_dir).read("csv_exports"), "file_id"), folder)
+    folder = f"{new_folder(spark, 'unpacked')}/files"
+    write_csv_files(spread(Tables(spark, data_dir).read("csv_exports"), "file_id"), folder)
     return ingest_csv_folder(spark, folder, out_dir)
 
 

@@ -11,7 +11,7 @@ from tagloom.functions.text import ENCODER_CHARS, split_on_space, text_length
 from tagloom.jobs.inputs import Inputs
 from tagloom.operators import labels, sketches, terms
 from tagloom.operators.distributions import describe, histograms
-from tagloom.plans.parallel import spread
+from tagloom.plans.parallel import run_concurrently, spread
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
@@ -41,16 +41,26 @@ def _top_terms_per_label(inputs: Inputs) -> DataFrame:
 
 def explore_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exploratory report tables of the labelled corpus and return their headline figures."""
-    inputs = Inputs(spark, data_dir)
+    inputs, out = Inputs(spark, data_dir), OutputFolder(spark, out_dir, "exploration")
     docs = inputs.docs
-    reports = OutputFolder(spark, out_dir, "exploration").write_all(
-        label_frequency=labels.label_frequency(docs),
-        label_cardinality=labels.label_cardinality(docs),
-        type_distribution=labels.type_distribution(docs),
-        text_lengths=_length_summary(docs, html_pct=has_html(F.col("text"))),
-        label_cooccurrence=labels.label_cooccurrence(docs, inputs.labels),
-        top_terms_per_label=_top_terms_per_label(inputs),
-    )
+
+    def write_summaries() -> dict[str, DataFrame]:
+        return out.write_all(
+            label_frequency=labels.label_frequency(docs),
+            label_cardinality=labels.label_cardinality(docs),
+            type_distribution=labels.type_distribution(docs),
+            text_lengths=_length_summary(docs, html_pct=has_html(F.col("text"))),
+            label_cooccurrence=labels.label_cooccurrence(docs, inputs.labels),
+        )
+
+    def write_top_terms() -> DataFrame:
+        return out.write("top_terms_per_label", _top_terms_per_label(inputs))
+
+    reports, _ = run_concurrently(spark, write_summaries, write_top_terms)
+    return _headline_figures(reports)
+
+
+def _headline_figures(reports: dict[str, DataFrame]) -> DataFrame:
     n_labels, n_rows = F.col("n_labels"), F.col("n_rows")
     per_document = reports["label_cardinality"].agg(
         total(n_rows).alias("n_rows"),

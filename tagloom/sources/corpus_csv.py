@@ -8,25 +8,18 @@ read line by line by many tasks.
 
 from __future__ import annotations
 
-import posixpath
 import re
-import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.functions.arrays import strings
 from tagloom.plans.bounded import collect_bounded
 from tagloom.plans.running import running_totals
-from tagloom.sources import files
+from tagloom.sources.csv_files import file_id, read_csv_files
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
 ENCODING = "ISO-8859-1"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The declared layouts, as CSV header -> landed string column.
 _DOCUMENT_FIELDS = {"Unique ID": "unique_id", "Type": "doc_type", "Text": "text"}
@@ -50,37 +43,6 @@ MAX_LARGE_FILES = 1_000_000
 _RECORD_BITS = 31
 
 
-def write_csv_files(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
-    """Have the executors write each (file_id, content) row as <folder>/[<subfolder>/]file_id=<file_id>.csv."""
-    spark = exports.sparkSession
-    files.make_folder(spark, folder)
-    uri = re.sub("^s3[an]:", "s3:", files.qualified(spark, folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            names = batch["name"].to_pylist()
-            for parent in {posixpath.dirname(f"{root}/{name}") for name in names}:
-                system.create_dir(parent)
-            for name, content in zip(names, batch["content"]):
-                # Readers skip the hidden draft, so a lost or repeated task leaves no partial file behind.
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    # Spark never lists a file of zero bytes; one empty line means the same and is seen.
-                    stream.write(content.as_py() or b"\n")
-                system.move(draft, f"{root}/{name}")
-            yield batch.select(["name"])
-
-    relative_path = F.concat_ws("/", F.lit(subfolder), F.format_string("file_id=%d.csv", "file_id"))
-    written = exports.select(relative_path.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
-
-
-def read_csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The CSV files in and below `folder`, one row each."""
-    return reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)
-
-
 def read_records(spark: SparkSession, folder: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
     """The `parse_records` of all CSV files in a folder, with those beyond `max_unsplit_bytes` split across tasks."""
     csv_files, is_large = read_csv_files(spark.read, folder), F.col("length") > max_unsplit_bytes
@@ -150,7 +112,7 @@ def _validate(records: DataFrame) -> DataFrame:
         records.where(~is_rejected | (F.col("record_no") == 0))
         .withColumn("fields", _fields(F.col("record")))
         .select(
-            _file_id(F.col("path")).alias("file_id"),
+            file_id(F.col("path")).alias("file_id"),
             "path",
             "header.corpus",
             F.col("record_no").cast("bigint"),
@@ -165,7 +127,7 @@ def landed_documents(records: DataFrame, corpus: str) -> DataFrame:
     """The accepted records of one corpus in its declared layout; short records are padded with nulls."""
     values = {name: F.get("fields", position) for position, name in enumerate(LAYOUTS[corpus].values())}
     return records.where((F.col("corpus") == corpus) & _is_landed()).select(
-        _row_id(F.col("file_id"), F.col("record_no")).alias("row_id"),
+        _row_id().alias("row_id"),
         "file_id",
         "record_no",
         *[F.when(~value.isin(*NULL_MARKERS), value).alias(name) for name, value in values.items()],
@@ -207,16 +169,12 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
 
 
-def _file_id(path: Column) -> Column:
-    """The id that a name such as file_id=17.csv declares; for any other name, a hash of the path."""
-    return F.coalesce(F.regexp_extract(path, r"/file_id=(-?\d+)\.csv$", 1).try_cast("bigint"), F.xxhash64(path))
-
-
-def _row_id(file_id: Column, record_no: Column) -> Column:
+def _row_id() -> Column:
     """An id that depends on the file and the position alone, and rises within a file.
 
     Where the two numbers do not fit side by side, the file starts at a hashed negative id instead.
     """
-    is_numbered = file_id.between(0, 2 ** (63 - _RECORD_BITS) - 1) & (record_no < 2**_RECORD_BITS)
-    hashed = F.shiftrightunsigned(F.xxhash64(file_id), 2) + F.lit(-(2**63))
-    return F.when(is_numbered, F.shiftleft(file_id, _RECORD_BITS)).otherwise(hashed) + record_no
+    file_no, record_no = F.col("file_id"), F.col("record_no")
+    both_fit = file_no.between(0, 2 ** (63 - _RECORD_BITS) - 1) & (record_no < 2**_RECORD_BITS)
+    hashed = F.shiftrightunsigned(F.xxhash64(file_no), 2) + F.lit(-(2**63))
+    return F.when(both_fit, F.shiftleft(file_no, _RECORD_BITS)).otherwise(hashed) + record_no

@@ -10,10 +10,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI, so that it means the same on every machine."""
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path if plain file calls can reach it, or None on a file system such as HDFS or S3."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

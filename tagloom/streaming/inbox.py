@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.session import session_with
 from tagloom.sources import files
-from tagloom.sources.corpus_csv import read_csv_files, write_csv_files
+from tagloom.sources.csv_files import read_csv_files, write_csv_files
 from tagloom.sources.outputs import OutputFolder, write_output
 from tagloom.streaming.flows import Flow
 
@@ -67,8 +67,8 @@ class Inbox:
 
     def backfill_csv(self, flow: Flow, exports: DataFrame) -> DataFrame:
         """Feed stored (file_id, content) rows through the flow as files, and return the flow's table."""
-        subfolder = F.concat(F.lit("delivery="), _delivery_no("file_id"))
-        return self._backfill(flow, lambda: write_csv_files(exports, self._staging, subfolder))
+        dealt = exports.withColumn("delivery", _delivery_no("file_id"))
+        return self._backfill(flow, lambda: write_csv_files(dealt, self._staging, ["delivery"]))
 
     def _backfill(self, flow: Flow, stage: Callable[[], None]) -> DataFrame:
         marker = f"{self._staging}/_STAGED"

@@ -11,6 +11,7 @@ from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folde
 from tagloom.jobs.streams import stream_ingest_csv
 from tagloom.jobs.text import preprocess_corpus
 from tagloom.session import session_with
+from tagloom.sources import files
 from tagloom.sources.corpus_csv import read_records
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import rows_of
@@ -69,6 +70,11 @@ def test_records_equal_those_of_the_csv_module(request, spark, folder):
     assert rows_of(ingest_corpus_csv(spark, data_dir)) == expected_records(data_dir)[0]
 
 
+def test_files_unpacked_by_spark_itself_give_the_same_records(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    assert rows_of(ingest_corpus_csv(spark, dirty_dir)) == expected_records(dirty_dir)[0]
+
+
 def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_dir, tmp_path):
     for file in pq.read_table(f"{dirty_dir}/csv_exports.parquet").to_pylist():
         (tmp_path / f"a+b [{file['file_id']}].csv").write_bytes(file["content"].replace(b'5" disk', b"disk"))
