@@ -8,15 +8,14 @@ import numpy as np
 
 from tagloom.features.vectors import forward
 from tagloom.learning.base import TrainingSet, log_odds, sigmoid
-from tagloom.learning.descent import Descent, minimize
 from tagloom.learning.linear import SQUARED_HINGE, LinearModel, Problem, solve, training_blocks
 from tagloom.operators.sampling import SEED, with_stratified_folds
 from tagloom.plans.blocks import Block, Blocks, Sums
 
-# Support vector margins usually need about this slope, so the search starts there.
-_INITIAL_SLOPE = 3.0
-_SIGMOID_TOLERANCE = 1e-6
+_SIGMOID_TOLERANCE = 1e-9
 _MAX_SIGMOID_PASSES = 100
+# Newton steps ignore directions with less relative curvature, as where all margins of a fold are equal.
+_FLAT_DIRECTION = 1e-10
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ class CalibratedSVM:
 
             blocks.update(held_out_margins)
             n_positive, n_negative = blocks.total(_class_counts, len(problems))
-            slopes, shifts = _fit_sigmoids(blocks, n_positive, n_negative).reshape(2, n_folds, n_labels)
+            slopes, shifts = _fit_sigmoids(blocks, n_positive, n_negative).T.reshape(2, n_folds, n_labels)
 
         positive, negative = (counts.reshape(n_folds, n_labels).sum(axis=0) for counts in (n_positive, n_negative))
         is_thin = np.minimum(positive, negative) < n_folds
@@ -59,30 +58,38 @@ def _class_counts(block: Block, n_curves: int) -> Sums:
 
 
 def _fit_sigmoids(blocks: Blocks, n_positive: np.ndarray, n_negative: np.ndarray) -> np.ndarray:
-    """The slope and the shift of every curve, fitted to targets that are pulled away from 0 and 1."""
+    """A (slope, shift) row per curve, fitted by Newton's method to targets that are pulled away from 0 and 1."""
     targets = ((n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    curves = np.zeros((2, len(n_positive)))
-    descents = [
-        Descent(np.array([_INITIAL_SLOPE, 0.0]), lambda gradient, n=n: gradient * 4 / (n + 1), _SIGMOID_TOLERANCE)
-        for n in np.minimum(n_positive, n_negative)
-    ]
-
-    def objective(positions: list[int], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        curves[:, positions] = points
-        values, gradients = blocks.total(_cross_entropy, (curves, targets))
-        return values[positions], gradients[:, positions]
-
-    minimize(descents, objective, _MAX_SIGMOID_PASSES)
-    return np.array([descent.best for descent in descents]).T
+    curves = np.column_stack([np.zeros(len(n_positive)), log_odds(n_positive + 1, n_negative + 1)])
+    steps, lowest, promised = np.zeros_like(curves), np.full(len(curves), np.inf), np.zeros(len(curves))
+    for _ in range(_MAX_SIGMOID_PASSES):
+        losses, gradients, hessians = blocks.total(_cross_entropy, (curves + steps, targets))
+        newton_steps = -(np.linalg.pinv(hessians, rtol=_FLAT_DIRECTION) @ gradients[..., None])[..., 0]
+        # A curve whose step was too long stays where it is and tries half of that step.
+        is_better = losses < lowest
+        curves[is_better] += steps[is_better]
+        lowest = np.minimum(lowest, losses)
+        steps = np.where(is_better[:, None], newton_steps, steps / 2)
+        promised = np.where(is_better, -(gradients * newton_steps).sum(axis=1), promised / 2)
+        if np.all(promised <= _SIGMOID_TOLERANCE * lowest):
+            break
+    return curves
 
 
 def _cross_entropy(block: Block, parameters: tuple) -> Sums:
-    (slopes, shifts), (high, low) = parameters
-    logits = slopes[block.curves] * block.margins + shifts[block.curves]
-    targets = np.where(block.target, high[block.curves], low[block.curves])
-    errors = sigmoid(logits) - targets
-    losses, *gradients = (
-        np.bincount(block.curves, amounts, len(slopes))
-        for amounts in (np.logaddexp(0, logits) - targets * logits, errors * block.margins, errors)
+    """Per curve: the loss, its gradient and its Hessian."""
+    curves, (high, low) = parameters
+    slopes, shifts = curves[block.curves].T
+    logits = slopes * block.margins + shifts
+    targets, fitted = np.where(block.target, high[block.curves], low[block.curves]), sigmoid(logits)
+
+    def per_curve(*amounts: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(block.curves, amount, len(curves)) for amount in amounts])
+
+    errors, bends = fitted - targets, fitted * (1 - fitted)
+    mixed = bends * block.margins
+    return (
+        per_curve(np.logaddexp(0, logits) - targets * logits)[:, 0],
+        per_curve(errors * block.margins, errors),
+        per_curve(mixed * block.margins, mixed, mixed, bends).reshape(-1, 2, 2),
     )
-    return losses, np.stack(gradients)
