@@ -131,7 +131,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of text length per document type, to show what the encoder's cut loses."""
     typed = Inputs(spark, data_dir).labelled.where(F.col("doc_type").isNotNull())
     quartiles = sketches.quantile_estimates(typed, text_length(F.col("text")), ["doc_type"], [25, 50, 75])
-    return quartiles.select("doc_type", "pct", "n_rows", F.col("value").alias("text_length"))
+    return quartiles.select("doc_type", "pct", "n_rows", F.col("value").cast("int").alias("text_length"))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def test_distinct_counts(jobs, data_dir, documents):
 
 
 def test_length_quartiles(jobs, data_dir, documents):
-    estimates = jobs.result(profile.approx_length_quantiles, data_dir).to_pylist()
+    table = jobs.result(profile.approx_length_quantiles, data_dir)
+    estimates = table.to_pylist()
+    assert table["text_length"].type == "int32"
     assert len(estimates) == 3 * len({doc["doc_type"] for doc in documents["labelled"]} - {None})
     for row in estimates:
         lengths = sorted(len(doc["text"] or "") for doc in documents["labelled"] if doc["doc_type"] == row["doc_type"])
