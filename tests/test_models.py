@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from tagloom.features.featurizer import EMBEDDING, NO_FEATURES, WORDS, FeatureSpec
+from tagloom.features.embedding import SentenceModelEncoder
+from tagloom.features.featurizer import EMBEDDING, FUSED, NO_FEATURES, WORDS, FeatureSpec, Preparer
 from tagloom.jobs import study, tagging, thresholds, training_sql
 from tagloom.jobs.inputs import Inputs
 from tagloom.learning.baseline import CommonestLabels
@@ -19,6 +20,7 @@ from tagloom.learning.linear import LinearSVM, Logistic
 from tagloom.learning.per_label import PerLabel
 from tagloom.learning.store import IncompleteModelError, load_model, save_model
 from tagloom.learning.workbench import Recipe, Workbench
+from tagloom.operators.cleaning import TextCleaner
 from tagloom.sources.submission import read_submission
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
@@ -55,6 +57,17 @@ def test_a_reloaded_model_tags_raw_documents_identically(spark, inputs, bench, t
     assert before == after and len(after) == inputs.unlabelled.count()
 
 
+def test_a_model_with_a_sentence_encoder_needs_that_encoder_to_be_loaded(spark, inputs, tmp_path):
+    encoder = SentenceModelEncoder(inputs.encoder.as_sentence_model())
+    with Workbench.of(inputs.docs, Preparer(TextCleaner.english(spark), encoder), [FUSED]) as own_bench:
+        model = own_bench.run(Recipe(FUSED, LinearSVM(c=0.1))).model
+    save_model(spark, model, str(tmp_path))
+    with pytest.raises(ValueError, match="pass it as `encoder`"):
+        load_model(spark, str(tmp_path))
+    reloaded = load_model(spark, str(tmp_path), encoder)
+    assert rows_of(reloaded.tag(inputs.unlabelled)) == rows_of(model.tag(inputs.unlabelled))
+
+
 def test_validation_rows_have_no_influence_on_the_fit(inputs, bench):
     is_val = F.col("split") == "val"
     changes = {"clean_text": F.lit("pump siren fever"), "label_set": F.array(F.lit("no code"))}
