@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -18,15 +20,15 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Without the setting, it lies on the session's default file system, which on a cluster must be a shared one.
     """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            folder = f"{files.default_scratch(spark)}/tagloom"
+            if folder.startswith("file:") and not re.fullmatch(r"local(\[.*])?", context.master):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tagloom-")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,6 +45,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: compact, counted from its footers and read column by column."""
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the length of a block. Lost partitions are rebuilt from its lineage."""

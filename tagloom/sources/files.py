@@ -17,11 +17,23 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+def default_scratch(spark: SparkSession) -> str:
+    """The full URI of Hadoop's scratch folder on the session's default file system."""
+    system, location = _resolve(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in and below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder: none if it does not exist, and its own if it is a file."""
     system, location = _resolve(spark, folder)
