@@ -66,15 +66,16 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame, block_bytes: int =
     A span has a `start` and an exclusive `end` in code points, a `kind`, and `is_learned` if a pattern found it.
     Spans are ordered by start, then kind. A null or empty text has none, and repeated rows get equal results.
     """
-    spans = unused_name()
-    return _with_spans(docs, patterns, spans, block_bytes).withColumn("spans", F.col(spans)).drop(spans)
+    found = unused_name()
+    searched = _search(docs, patterns, found, block_bytes, masks=False)
+    return searched.withColumn("spans", F.col(found)["spans"]).drop(found)
 
 
 def mask_personal_data(docs: DataFrame, patterns: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each span in `text` by its kind, such as <EMAIL>. Overlapping spans become one, and null stays null."""
-    spans = unused_name()
-    masked = map_texts(_mask, "string", F.col(spans))
-    return _with_spans(docs, patterns, spans, block_bytes).withColumn("text", masked).drop(spans)
+    found = unused_name()
+    searched = _search(docs, patterns, found, block_bytes, masks=True)
+    return searched.withColumn("text", F.coalesce(F.col(found)["masked"], "text")).drop(found)
 
 
 def _best_kind(claims: DataFrame) -> DataFrame:
@@ -95,16 +96,20 @@ def _trusted_patterns(edges: DataFrame, instances: DataFrame, min_confidence: fl
     return scored.where(F.col("confidence") >= min_confidence)
 
 
-def _with_spans(docs: DataFrame, patterns: DataFrame, name: str, block_bytes: int) -> DataFrame:
+def _search(docs: DataFrame, patterns: DataFrame, found: str, block_bytes: int, masks: bool) -> DataFrame:
     def apply_block(searched: DataFrame, block: pa.Table) -> DataFrame:
         verdicts = zip(block["confidence"].to_pylist(), block["kind"].to_pylist())
         trusted = searched.sparkSession.sparkContext.broadcast(dict(zip(block["pattern"].to_pylist(), verdicts)))
-        spans = map_texts(lambda texts, known: _extract(texts, known, trusted.value), _SPANS_TYPE, F.col(name))
-        return searched.withColumn(name, spans)
+
+        def search(texts: pa.Array, known: pa.Array) -> pa.Array:
+            spans = _extract(texts, known, trusted.value)
+            return struct_array(spans=spans, masked=_mask(texts, spans) if masks else pa.nulls(len(texts), texts.type))
+
+        known = F.col(found)["spans"] if found in searched.columns else F.lit(None).cast(_SPANS_TYPE)
+        return searched.withColumn(found, map_texts(search, f"spans {_SPANS_TYPE}, masked string", known))
 
     row_bytes = F.octet_length("pattern") + _PATTERN_OVERHEAD_BYTES
-    unsearched = docs.withColumn(name, F.lit(None).cast(_SPANS_TYPE))
-    return apply_in_blocks(unsearched, patterns, row_bytes, block_bytes, apply_block)
+    return apply_in_blocks(docs, patterns, row_bytes, block_bytes, apply_block)
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -150,6 +155,7 @@ def _extract(texts: pa.Array, known: pa.Array, trusted: dict[str, tuple[float, s
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The masked form of each text that has spans, and null for the others."""
     is_affected = pc.greater(pc.list_value_length(spans), 0)
     masked = []
     for text, found in zip(texts.filter(is_affected).to_pylist(), spans.filter(is_affected).to_pylist()):
@@ -159,4 +165,4 @@ def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
                 pieces += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
             done = max(done, span["end"])
         masked.append("".join(pieces) + text[done:])
-    return pc.replace_with_mask(texts, is_affected, pa.array(masked, texts.type))
+    return pc.replace_with_mask(pa.nulls(len(texts), texts.type), is_affected, pa.array(masked, texts.type))

@@ -8,7 +8,7 @@ import pytest
 
 from tagloom.llm.jobs import identify_languages
 from tagloom.llm.language import fit_language_identifier
-from tests.llm.corpora import ODD_DOCUMENTS, fold, in_order, read_rows, write_tables
+from tests.llm.corpora import ODD_DOCUMENTS, fold, read_rows, write_tables
 
 LESSONS = [("The cat sat on the mat.", "en"), ("With those things", "en"), ("Die Katze sitzt auf der Straße", "de")]
 
