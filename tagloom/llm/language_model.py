@@ -151,7 +151,7 @@ def fit_language_model(
         reseeded = texts.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
         for batch_no in range(n_updates):
             batch = reseeded.where(F.pmod("seed", F.lit(n_updates)) == batch_no)
-            gradient, curvature = _gradient_sums(batch, model, len(order) - 1, n_tasks)
+            gradient, curvature = _gradient_sums(batch, model, len(order) - 1, n_tasks).T
             # The features of a token all answer the same error, so each takes only its share of the step.
             step = np.clip(gradient / (precision + softmax.n_features * curvature), -_MAX_STEP, _MAX_STEP)
             model = replace(model, weights=np.clip(model.weights + step, -_MAX_WEIGHT, _MAX_WEIGHT))
@@ -186,7 +186,7 @@ def _count_tokens(texts: DataFrame, broadcast_tokens: int) -> Vocabulary:
 
 def _gradient_sums(batch: DataFrame, model: LanguageModel, n_listed: int, n_tasks: int) -> np.ndarray:
     """The gradient and curvature over a batch. They are cut into parts, so that many tasks share the adding up."""
-    shape = (2, model.softmax.n_weights)
+    shape = (model.softmax.n_weights, 2)
     listed = pa.array(model.vocabulary.head["token"][:n_listed].to_pylist(), pa.string())
     parameters = (listed, model.symbols[: n_listed + 1], model.softmax, np.exp(model.weights))
     shared = broadcast_model(batch.sparkSession, parameters)

@@ -2,7 +2,7 @@
 
 P(symbol | history) = P(class | history) x P(symbol | class, history). Each factor is a softmax over unigram
 probabilities times one hashed weight per feature of the history, so with zero weights it is the unigram model.
-A feature's weights for the outcomes of one softmax lie side by side, starting at the feature's hash.
+A feature's weights for the outcomes of one softmax lie side by side, in the row that the feature's hash picks.
 """
 
 from __future__ import annotations
@@ -12,23 +12,22 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tagloom.llm.words import scramble
 
 # Training contrasts each outcome with this many drawn from the unigram model (a sampled softmax).
 N_RIVALS = 2
 
-_CELLS_PER_STEP = 2**16
+_CELLS_PER_STEP = 2**15
 _DRAW_BITS = 14
 
 
 class Choices(NamedTuple):
-    """One softmax for some tokens: their positions, the first weight of each feature, and the true outcomes."""
+    """One softmax for some tokens: their positions, the row of weights of each feature, and the true outcomes."""
 
     softmax: int
     tokens: np.ndarray
-    offsets: np.ndarray
+    rows: np.ndarray
     outcomes: np.ndarray
 
 
@@ -55,14 +54,13 @@ class FactoredSoftmax:
     def log10_lifts(self, symbols: np.ndarray, n_before: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """log10 of each token's exact probability over its unigram probability; `factors` are exp(weights)."""
         lifts = np.zeros(len(symbols))
-        for softmax, tokens, offsets, outcomes in self._choices(symbols, n_before):
+        for softmax, tokens, rows, outcomes in self._choices(symbols, n_before):
             unigram = self._unigrams[softmax]
-            windows, step = sliding_window_view(factors, len(unigram)), max(1, _CELLS_PER_STEP // len(unigram))
-            for first in range(0, len(tokens), step):
-                part = slice(first, first + step)
-                products = windows[offsets[0, part]]
-                for more in offsets[1:, part]:
-                    products *= windows[more]
+            table = factors[: len(factors) // len(unigram) * len(unigram)].reshape(-1, len(unigram))
+            for part in _steps(len(tokens), max(1, _CELLS_PER_STEP // len(unigram))):
+                products = table.take(rows[0, part], axis=0)
+                for more in rows[1:, part]:
+                    products *= table.take(more, axis=0)
                 chosen = products[np.arange(len(products)), outcomes[part]]
                 lifts[tokens[part]] += np.log10(chosen / (products @ unigram))
         return lifts
@@ -70,22 +68,23 @@ class FactoredSoftmax:
     def add_gradient(
         self, sums: np.ndarray, symbols: np.ndarray, n_before: np.ndarray, seeds: np.ndarray, factors: np.ndarray
     ) -> None:
-        """Add the gradient of the tokens' sampled log-likelihood to sums[0], and its diagonal curvature to sums[1]."""
+        """Add the gradient of the sampled log-likelihood and its diagonal curvature to the columns of `sums`."""
         shifts = np.arange(N_RIVALS, dtype=np.uint64)[:, None] * np.uint64(_DRAW_BITS)
-        for softmax, tokens, offsets, outcomes in self._choices(symbols, n_before):
-            draws = (scramble(seeds[tokens] + np.uint64(softmax)) >> shifts).astype(np.int64) & (2**_DRAW_BITS - 1)
-            rivals = self._quantiles[softmax][draws]
-            cells = offsets[:, None, :] + np.vstack([outcomes, rivals])
-            chances = factors[cells].prod(axis=0)
-            chances /= chances.sum(axis=0)
-            # A rival that happens to be the true outcome is no rival.
-            chances[1:] *= rivals != outcomes
-            chances[0] = 1 - chances[1:].sum(axis=0)
-            gradient, curvature = -chances, (chances * (1 - chances)).reshape(-1)
-            gradient[0] += 1
-            for feature_cells in cells.reshape(self.n_features, -1):
-                np.add.at(sums[0], feature_cells, gradient.reshape(-1))
-                np.add.at(sums[1], feature_cells, curvature)
+        for softmax, tokens, rows, outcomes in self._choices(symbols, n_before):
+            for part in _steps(len(tokens), _CELLS_PER_STEP // self.n_features // (1 + N_RIVALS)):
+                draws = (scramble(seeds[tokens[part]] + np.uint64(softmax)) >> shifts).view(np.int64)
+                rivals = self._quantiles[softmax][draws & (2**_DRAW_BITS - 1)]
+                cells = rows[:, None, part] * len(self._unigrams[softmax]) + np.vstack([outcomes[part], rivals])
+                chances = factors.take(cells).prod(axis=0)
+                chances /= chances.sum(axis=0)
+                # A rival that happens to be the true outcome is no rival.
+                chances[1:] *= rivals != outcomes[part]
+                chances[0] = 1 - chances[1:].sum(axis=0)
+                terms = np.stack([-chances, chances * (1 - chances)], axis=-1)
+                terms[0, :, 0] += 1
+                # Seen as one complex number, both columns take a single scattered write.
+                for feature_cells in cells.reshape(self.n_features, -1):
+                    np.add.at(sums.reshape(-1).view(np.complex64), feature_cells, terms.reshape(-1).view(np.complex64))
 
     def _choices(self, symbols: np.ndarray, n_before: np.ndarray) -> Iterator[Choices]:
         """`n_before` counts the earlier tokens of the same text; a history that reaches further back is padded."""
@@ -98,10 +97,16 @@ class FactoredSoftmax:
             histories[number] = hashes >> np.uint64(64 - self._weight_bits)
 
         classes = self._classes[symbols]
-        yield Choices(0, np.arange(len(symbols)), histories, classes)
+        yield Choices(0, np.arange(len(symbols)), histories // len(self._unigrams[0]), classes)
         order = np.argsort(classes.astype(np.int16), kind="stable")
         salts = scramble(np.arange(len(self._unigrams), dtype=np.uint64)) >> np.uint64(64 - self._weight_bits)
         for softmax, (start, stop) in enumerate(pairwise([0, *np.cumsum(np.bincount(classes))]), 1):
-            tokens = order[start:stop]
-            if len(self._unigrams[softmax]) > 1 and tokens.size:
-                yield Choices(softmax, tokens, histories[:, tokens] ^ int(salts[softmax]), self._ranks[symbols[tokens]])
+            tokens, width = order[start:stop], len(self._unigrams[softmax])
+            if width > 1:
+                rows = (histories.take(tokens, axis=1) ^ int(salts[softmax])) // width
+                yield Choices(softmax, tokens, rows, self._ranks[symbols[tokens]])
+
+
+def _steps(length: int, step: int) -> Iterator[slice]:
+    """Pieces that are small enough for their arrays to stay in the processor's cache."""
+    return (slice(first, first + step) for first in range(0, length, step))
