@@ -12,12 +12,14 @@ from tagloom.functions.arrays import constant
 # The rest of a tag: up to the first > outside a quoted attribute value.
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _MARKUP = (
-    r"(?s)<(?:"
-    rf"(?i:(script|style)(?=[\s/>]){_TAG_END}.*?</\1(?=[\s/>])[^>]*+>)"
+    r"<(?:"
+    rf"(?i:(script|style)(?=[\s/>]){_TAG_END}(?>.*?</\2(?=[\s/>]))[^>]*+>)"
     r"|!--.*?-->"
-    rf"|[A-Za-z/!?]{_TAG_END}"
+    rf"|(?!!--|(?i:script|style)[\s/>])[A-Za-z/!?]{_TAG_END}"
     r")"
 )
+# Text up to the next markup. Where that is never closed, the text takes all the rest, so no search fails twice.
+_PIECE = rf"(?s)((?:[^<]++|<(?![A-Za-z/!?]))*+(?:<.*+)??)(?:{_MARKUP}|\z)"
 
 # Spark searches a map from the front, so the everyday names of HTML 4 come first.
 NAMED_ENTITIES = {
@@ -40,9 +42,10 @@ def has_html(text: Column) -> Column:
 def strip_html(text: Column) -> Column:
     """Drop tags, comments, scripts and styles, join what is left by spaces and decode its entities.
 
-    A < that opens no markup, and a tag that is never closed, stay as text. Null gives the empty string.
+    A < that opens no markup stays as text, and so does markup that is never closed, with all that follows it.
+    Null gives the empty string. The time is in proportion to the length of the text.
     """
-    pieces = F.array_remove(F.split(F.coalesce(text, F.lit("")), _MARKUP), "")
+    pieces = F.array_remove(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE)), "")
     return decode_entities(F.array_join(pieces, " "))
 
 

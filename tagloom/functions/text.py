@@ -53,7 +53,8 @@ def encoder_text(text: Column, max_chars: int = ENCODER_CHARS) -> Column:
 
 def report_text(raw_text: Column) -> Column:
     """The text behind the term reports: lower case, with anything in angle brackets turned into a space."""
-    return lower_case(F.regexp_replace(raw_text, "<[^>]++>", " "))
+    # Matching an unclosed bracket too, and putting it back, spares each later one the search to the end.
+    return lower_case(F.regexp_replace(raw_text, r"<[^>]++>|(<[^>]*+\z)", " $1"))
 
 
 def type_token(doc_type: Column) -> Column:

@@ -7,6 +7,7 @@ tokens in the JVM and converting that.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -15,11 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-_WHITE_SPACE = r"\t-\r\x{85}\pZ"
+_WHITE_SPACE = r"\t-\r\x{1C}-\x{1F}\x{85}\pZ"
 # An http or www, even inside a word, with what follows it up to white space.
 _URL = rf"(?:http|www)[^{_WHITE_SPACE}]+"
 _NON_LETTERS = rf"[^a-z{_WHITE_SPACE}]+"
 _TERM_SEPARATORS = r"[^\pL\pN_ ]+"
+# The characters with a non-zero combining class, all of which lie in the first two planes.
+_ACCENTS = f"[{''.join(filter(unicodedata.combining, map(chr, range(0x20000))))}]+"
 
 MIN_WORD_LETTERS = 3
 MIN_TERM_CHARACTERS = 2
@@ -66,8 +69,8 @@ def terms(texts: pa.Array, ngrams: int = 1) -> Tokens:
 
 
 def unaccented_terms(texts: pa.Array) -> Tokens:
-    """The `terms` after Unicode compatibility decomposition, without combining marks."""
-    return terms(pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"\pM+", ""))
+    """The `terms` after Unicode compatibility decomposition, without accents. Other marks separate terms."""
+    return terms(pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), _ACCENTS, ""))
 
 
 def match(tokens: Tokens, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """HTML stripping and text cleaning. The inputs are made up, and many are malformed on purpose."""
 
 import random
+import time
 from html import unescape
 from html.entities import html5
 from html.parser import HTMLParser
@@ -47,11 +48,21 @@ def test_strip_html_on_edge_cases(apply):
         "a<!-- <b>\n> -->b<!DOCTYPE html>c<?php ?>d": "a b c d",
         "1 < 2, <5 and <> stay <b": "1 < 2, <5 and <> stay <b",
         "&amp;lt; &lt;b&gt; &unknown; R&D & &#; &#x;": "&lt; <b> &unknown; R&D & &#; &#x;",
+        'cut <a title="a > b" hre': 'cut <a title="a > b" hre',
         "&am<b>p;": "&am p;",
     }
     assert apply(html.strip_html, cases) == list(cases.values())
 
 
+def test_megabytes_of_unclosed_markup_take_seconds_and_stay_whole(apply):
+    texts = [unit * (2**20 // len(unit)) for unit in ("x<y ", "<!--", "<!-- >", "<script>", "</script ", '<a b=">" ')]
+    texts.append("<script>" + texts[4])
+    start = time.perf_counter()
+    assert apply(html.strip_html, texts) == texts
+    assert apply(text.report_text, texts)[0].count("y") == texts[0].count("y")
+    assert time.perf_counter() - start < 60
+
+
 def test_every_entity_decodes_as_in_the_standard_library(apply):
     numbers = [0, 9, 38, 65, 128, 129, 146, 159, 160, 0xD800, 0xFEFF, 0x1F691, 0x110000, 10**12]
     entities = [f"&{name}" for name in html5 if name.endswith(";")]
