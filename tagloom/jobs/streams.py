@@ -1,7 +1,8 @@
 """Jobs that backfill a streaming flow from a stored table and return the table that the flow keeps.
 
 Run again with the same `out_dir`, a job resumes its flow and takes up whatever has arrived in
-<out_dir>/inbox since. For continuous operation, start the flows of `tagloom.streaming.flows` directly.
+<out_dir>/inbox or been added to the table since. For continuous operation, start the flows of
+`tagloom.streaming.flows` directly.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.inputs import Inputs
 from tagloom.plans.parallel import spread
+from tagloom.sources import files
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import SCHEMAS
 from tagloom.streaming import flows
@@ -21,16 +23,20 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) ->
     return Inputs(spark, data_dir), out, Inbox(out)
 
 
+def _stream(inputs: Inputs, inbox: Inbox, table: str) -> DataFrame:
+    return inbox.table_stream(SCHEMAS[table], files.size(inputs.spark, inputs.path(table)))
+
+
 def stream_ingest_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land corpus CSV files as they arrive, each exactly once, and keep a ledger per file."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "ingest-stream")
-    return inbox.backfill_csv(flows.ingest_csv(inbox.csv_stream(), out), spread(inputs.read("csv_exports"), "file_id"))
+    return inbox.backfill_csv(flows.ingest_csv(inbox.path, out), spread(inputs.read("csv_exports"), "file_id"))
 
 
 def stream_id_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of id reuse, and of overlap with the labelled corpus, up to date as documents arrive."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "id-audit-stream")
-    flow = flows.audit_ids(inbox.table_stream(SCHEMAS["unlabelled_docs"], large_state=True), inputs.labelled, out)
+    flow = flows.audit_ids(_stream(inputs, inbox, "unlabelled_docs"), inputs.labelled, out)
     return inbox.backfill_table(flow, inputs.read("unlabelled_docs").drop("doc_type", "text"), "row_id")
 
 
@@ -39,7 +45,7 @@ def stream_tag_documents(
 ) -> DataFrame:
     """Tag documents with the saved model as they arrive, each exactly once."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "tag-stream")
-    flow = flows.tag_documents(inbox.table_stream(SCHEMAS["unlabelled_docs"]), inputs.saved_model(model_dir), out)
+    flow = flows.tag_documents(_stream(inputs, inbox, "unlabelled_docs"), inputs.saved_model(model_dir), out)
     return inbox.backfill_table(flow, spread(inputs.read("unlabelled_docs")), "row_id")
 
 
@@ -48,13 +54,12 @@ def stream_daily_tag_summary(
 ) -> DataFrame:
     """Watch the saved model's output per day: labels per document, and how often it needs the fallback."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "daily-tags-stream")
-    flow = flows.summarise_days(inbox.table_stream(SCHEMAS["unlabelled_docs"]), inputs.saved_model(model_dir), out)
+    flow = flows.summarise_days(_stream(inputs, inbox, "unlabelled_docs"), inputs.saved_model(model_dir), out)
     return inbox.backfill_table(flow, spread(inputs.read("unlabelled_docs")), "row_id")
 
 
 def stream_type_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor each run's validation errors per document type while its scores arrive."""
     inputs, out, inbox = _open(spark, data_dir, out_dir, "type-errors-stream")
-    cells = inbox.table_stream(SCHEMAS["run_scores"], large_state=True)
-    flow = flows.monitor_type_errors(cells, inputs.docs, inputs.labels, out)
-    return inbox.backfill_table(flow, inputs.read("run_scores"), "row_id", "label")
+    flow = flows.monitor_type_errors(_stream(inputs, inbox, "run_scores"), inputs.docs, inputs.labels, out)
+    return inbox.backfill_table(flow, inputs.read("run_scores"), "row_id", "run_name", "stage", "label")

@@ -2,21 +2,20 @@
 
 Spark's CSV reader cannot number a file's records, judge each file by its own header or keep a CRLF
 inside quotes, and it gives a file with quoted line breaks to a single task. So a file of ordinary size is
-read as one row and cut up by column expressions, which works on streams too, and a very large one is
-read line by line by many tasks.
+read as one row and cut up by column expressions, and a very large one is cut up by many tasks. Both ways follow one
+rule: a quote opens a field only at the field's start, and only if a later quote closes it.
 """
 
 from __future__ import annotations
 
-import re
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import strings
 from tagloom.plans.bounded import collect_bounded
-from tagloom.plans.running import running_totals
-from tagloom.sources.csv_files import file_id, read_csv_files
+from tagloom.sources.csv_files import EMPTY_FILE, file_id, literal_paths, read_csv_files, unread_files
+from tagloom.sources.csv_splits import split_records
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
 ENCODING = "ISO-8859-1"
@@ -33,8 +32,8 @@ REJECTED = "rejected"
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 # A field is an optional quoted part and then anything up to a comma or a line end.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
 MAX_UNSPLIT_BYTES = 128 * 2**20
 MAX_LARGE_FILES = 1_000_000
@@ -43,20 +42,41 @@ MAX_LARGE_FILES = 1_000_000
 _RECORD_BITS = 31
 
 
-def read_records(spark: SparkSession, folder: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
-    """The `parse_records` of all CSV files in a folder, with those beyond `max_unsplit_bytes` split across tasks."""
-    csv_files, is_large = read_csv_files(spark.read, folder), F.col("length") > max_unsplit_bytes
-    large = collect_bounded(csv_files.where(is_large).select("path"), MAX_LARGE_FILES, "the list of large files")
-    records = parse_records(csv_files.where(~is_large))
-    return records.unionByName(_parse_large_files(spark, large["path"].to_pylist())) if large else records
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all files of a folder into validated records: (file_id, path, corpus, record_no, fields, reason, record).
 
+    Every file gives a row with record_no 0 for its header, even one that cannot be read. `reason` says why a file
+    or a record is rejected, and `record` then keeps its raw text; both are null for accepted rows.
+    """
+    return _parse(read_csv_files(spark.read, folder)).unionByName(rejected_files(spark, unread_files(spark, folder)))
 
-def parse_records(csv_files: DataFrame) -> DataFrame:
-    """Cut files into validated records: (file_id, path, corpus, record_no, fields, reason, record).
 
-    Every file gives a row with record_no 0 for its header. `reason` says why a header or a record is
-    rejected, and `record` then keeps its raw text; both are null for accepted rows.
-    """
+def read_listed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`read_records` for some files that Spark has listed."""
+    return _parse(read_csv_files(spark.read, literal_paths(paths)))
+
+
+def rejected_files(spark: SparkSession, reasons: pa.Table) -> DataFrame:
+    """The rows of `read_records` for a table of (path, reason)."""
+    return spark.createDataFrame(reasons).select(
+        file_id(F.col("path")).alias("file_id"),
+        "path",
+        F.lit(REJECTED).alias("corpus"),
+        F.lit(0).cast("bigint").alias("record_no"),
+        F.lit(None).cast("array<string>").alias("fields"),
+        "reason",
+        F.lit(None).cast("string").alias("record"),
+    )
+
+
+def _parse(csv_files: DataFrame) -> DataFrame:
+    is_large = F.col("length") > MAX_UNSPLIT_BYTES
+    large = collect_bounded(csv_files.where(is_large).select("path"), MAX_LARGE_FILES, "the list of large files")
+    records, paths = _parse_whole_files(csv_files.where(~is_large)), large["path"].to_pylist()
+    return records.unionByName(_parse_large_files(csv_files.sparkSession, paths)) if paths else records
+
+
+def _parse_whole_files(csv_files: DataFrame) -> DataFrame:
     records = F.array_remove(F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD)), "")
     return _validate(
         csv_files.select("path", records.alias("records"))
@@ -67,30 +87,13 @@ def parse_records(csv_files: DataFrame) -> DataFrame:
 
 
 def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """`parse_records` from lines. One starts a record if an even number of quotes precedes it in its file.
-
-    This relies on regular quoting: a lone quote inside an unquoted field would merge records.
-    """
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
-    glob_escaped = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
-    lines = spark.read.text(glob_escaped, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        position.alias("position"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    )
-    n_quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    starts_record = (F.col("n_quotes_so_far") - n_quotes).bitwiseAND(1) == 0
-    quoted = running_totals(lines, ["path"], [F.col("position")], {"n_quotes_so_far": n_quotes})
-    filled = quoted.where(~(starts_record & F.col("line").isin("", "\r")))
-    numbered = running_totals(filled, ["path"], [F.col("position")], {"n_records": starts_record.cast("int")})
-
-    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n")
-    records = numbered.groupBy("path", (F.col("n_records") - 1).alias("record_no")).agg(
-        F.regexp_replace(joined_lines, r"\r\z", "").alias("record")
-    )
-    # There is one header per path, and the number of paths has been checked.
-    headers = records.where(F.col("record_no") == 0).select("path", _read_header(F.col("record")).alias("header"))
-    return _validate(records.join(F.broadcast(headers), "path"))
+    record = F.regexp_replace(F.decode("record", ENCODING), r"\r\z", "")
+    records = split_records(spark, paths).withColumn("record", record)
+    # There is one first record per path, and the number of paths has been checked.
+    firsts = spark.createDataFrame(pa.table({"path": paths})).join(records.where("record_no = 0"), "path", "left")
+    headers = firsts.select("path", _read_header(F.col("record")).alias("header"))
+    numbered = firsts.fillna({"record_no": 0}).unionByName(records.where("record_no > 0"))
+    return _validate(numbered.join(F.broadcast(headers), "path"))
 
 
 def _read_header(record: Column) -> Column:
@@ -104,7 +107,7 @@ def _read_header(record: Column) -> Column:
 def _validate(records: DataFrame) -> DataFrame:
     is_rejected = F.col("header.corpus") == REJECTED
     reason = (
-        F.when(F.isnull("record"), "empty file")
+        F.when(F.isnull("record"), EMPTY_FILE)
         .when(is_rejected, "unknown header")
         .when(F.size("fields") > F.col("header.n_columns"), "too many fields")
     )

@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
-from pathlib import Path
+import re
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tagloom.sources import files
-from tagloom.sources.outputs import claim, write_output
+from tagloom.sources.outputs import write_output
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+EMPTY_FILE, HIDDEN_FILE = "empty file", "name begins with _ or ."
 
-# Delivered files, and those that Spark's text writer has unpacked.
-_FILE_NAMES = "{*.csv,part-*.txt}"
+# What Spark and this library leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"/_temporary/|/_SUCCESS$|/_[^/]*\.tagloom$|/\.[^/]*\.crc$")
 
 
-def read_csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The CSV files in and below `folder`, one row each."""
-    return reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=_FILE_NAMES, recursiveFileLookup=True)
+def read_csv_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The files in and below a folder, or those of a list, one row each. Their header, not their name, tells a CSV."""
+    return reader.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+
+
+def unread_files(spark: SparkSession, folder: str) -> pa.Table:
+    """The `path` of each file that Spark's readers pass over in silence, with the `reason`."""
+    reasons = {}
+    for path, relative_path, length in files.walk(spark, folder):
+        is_hidden = re.search("/[_.]", relative_path)
+        if (is_hidden or not length) and not _BOOKKEEPING.search(relative_path):
+            reasons[path] = HIDDEN_FILE if is_hidden else EMPTY_FILE
+    return pa.table({"path": pa.array(list(reasons), pa.string()), "reason": pa.array(reasons.values(), pa.string())})
+
+
+def literal_paths(paths: Sequence[str]) -> list[str]:
+    """Paths in a form in which Spark does not take their brackets or stars for patterns."""
+    return [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
 
 
 def file_id(path: Column) -> Column:
@@ -32,33 +47,10 @@ def file_id(path: Column) -> Column:
 
 
 def write_csv_files(exports: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Have the executors write each (file_id, content) row as a file, in subfolders named after some columns.
+    """Write each (file_id, content) row as a file, in subfolders named after some columns.
 
-    Spark never lists a file of zero bytes, so an empty one gets an empty line, which means the same.
+    Spark ends each file with one more line break, which changes no record.
     """
-    spark, naming = exports.sparkSession, [*subfolders, "file_id"]
-    if mount_point := files.mounted_path(spark, folder):
-        claim(spark, folder)
-        files.make_folder(spark, folder)
-        _write_directly(exports, mount_point, naming)
-    else:
-        raw_bytes = exports.select(*naming, F.col("content").cast("string"))
-        write_output(spark, raw_bytes.write.format("text").option("lineSep", "\r\n").partitionBy(*naming), folder)
-
-
-def _write_directly(exports: DataFrame, root: str, naming: Sequence[str]) -> None:
-    """On a mounted file system, this saves Spark's folder and commit step for every small file."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                # Readers skip the hidden draft, so a lost or repeated task leaves no partial file behind.
-                draft, target = Path(root, f".{uuid.uuid4().hex}"), Path(root, name)
-                draft.write_bytes(content.as_py() or b"\n")
-                target.parent.mkdir(parents=True, exist_ok=True)
-                draft.replace(target)
-            yield batch.select(["name"])
-
-    relative_path = F.format_string("/".join(f"{column}=%s" for column in naming) + ".csv", *naming)
-    written = exports.select(relative_path.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    naming = [*subfolders, "file_id"]
+    writer = exports.select(*naming, F.col("content").cast("string")).write.format("text").option("lineSep", "\r\n")
+    write_output(exports.sparkSession, writer.partitionBy(*naming), folder)

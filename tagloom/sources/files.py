@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The absolute path if plain file calls can reach it, or None on a file system such as HDFS or S3."""
-    system, location = _resolve(spark, path)
-    uri = system.makeQualified(location).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
-
-
 def default_scratch(spark: SparkSession) -> str:
     """The full URI of Hadoop's scratch folder on the session's default file system."""
     system, location = _resolve(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
@@ -42,6 +37,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, str, int]]:
+    """The full path, the part of it below `folder`, and the length of every file there, hidden ones included."""
+    system, location = _resolve(spark, folder)
+    root, waiting = system.makeQualified(location).toString(), [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                path = status.getPath().toString()
+                yield path, path.removeprefix(root), status.getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
@@ -63,9 +71,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path, size(spark, path)).decode()
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
+    """The first `limit` bytes of a file, or all of a shorter one."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()

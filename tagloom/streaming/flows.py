@@ -1,29 +1,36 @@
 """The streaming flows. Each takes a stream and an output folder and returns a `Flow` to be started.
 
 None of them uses a watermark: a row counts however late it is, so results do not depend on arrival
-order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store. A model
-that tags a stream must have word tables that are small enough to broadcast.
+order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store. Joins and
+tagging happen batch by batch, so they work with static tables and models of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tagloom.functions.arrays import with_total_marker
 from tagloom.functions.numbers import ratio, total
 from tagloom.learning.model import TextModel
 from tagloom.operators.scores import predicted_label
 from tagloom.plans.parallel import map_concurrently
-from tagloom.plans.storage import cached, checkpoint
-from tagloom.sources.corpus_csv import landing_tables, parse_records
+from tagloom.plans.storage import cached
+from tagloom.session import session_with
+from tagloom.sources.corpus_csv import landing_tables, read_listed_records, rejected_files
+from tagloom.sources.csv_files import read_csv_files, unread_files
 from tagloom.sources.outputs import OutputFolder
-from tagloom.streaming.tables import AppendTable, UpsertTable
+from tagloom.streaming.tables import AppendTable, KeyedTable, TotalsTable, UpsertTable
+
+# Bounds the work that a failure can undo.
+MAX_FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,24 +48,12 @@ class Flow:
         return writer.foreachBatch(self.write_batch).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _appending(stream: DataFrame, out: OutputFolder, name: str) -> Flow:
-    table = AppendTable(out.spark, out.table_path(name), stream.schema)
-    return Flow(stream, table.write_batch, out.path(f"progress/{name}"), table)
-
-
-def _upserting(
-    stream: DataFrame,
-    out: OutputFolder,
-    name: str,
-    keys: Sequence[str],
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Flow:
-    table = UpsertTable(out.spark, out.table_path(name), enrich(stream).schema, keys)
-
-    def upsert(changed_rows: DataFrame, batch_id: int) -> None:
-        table.write_batch(enrich(changed_rows), batch_id)
+def _flow(stream: DataFrame, out: OutputFolder, table: AppendTable, process: Callable[[DataFrame], DataFrame]) -> Flow:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.write_batch(process(batch), batch_id)
 
-    return Flow(stream, upsert, out.path(f"progress/{name}"), table)
+    return Flow(stream, write_batch, out.path(f"progress/{PurePosixPath(table.path).stem}"), table)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -71,23 +66,34 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def ingest_csv(csv_files: DataFrame, out: OutputFolder) -> Flow:
-    """Land arriving CSV files in labelled_docs, unlabelled_docs and quarantine. The flow's table is the ledger."""
-    records = parse_records(csv_files)
-    layouts = landing_tables(records)
+def ingest_csv(folder: str, out: OutputFolder) -> Flow:
+    """Land the files that arrive in a folder in labelled_docs, unlabelled_docs and quarantine.
+
+    The stream carries only paths, so large files are split as in a batch job. The flow's table is the ledger. A
+    file that Spark does not read enters it with the next batch.
+    """
+    # By default, Spark looks up the files of a batch with one task for each.
+    n_tasks = out.spark.sparkContext.defaultParallelism
+    spark = session_with(out.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
+    layouts = landing_tables(read_listed_records(spark, []))
     tables = {name: AppendTable(out.spark, out.table_path(name), rows.schema) for name, rows in layouts.items()}
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            parts = landing_tables(batch)
-            map_concurrently(batch.sparkSession, lambda name: tables[name].write_batch(parts[name], batch_id), parts)
+    def land(arrivals: DataFrame, batch_id: int) -> None:
+        records = read_listed_records(spark, arrivals.toArrow()["path"].to_pylist())
+        if unread := unread_files(spark, folder):
+            known = tables["quarantine"].read_before(batch_id)
+            records = records.unionByName(rejected_files(spark, unread).join(known, "path", "left_anti"))
+        with cached(records):
+            parts = landing_tables(records)
+            map_concurrently(spark, lambda name: tables[name].write_batch(parts[name], batch_id), parts)
 
-    return Flow(records, land, out.path("progress/ingest"), tables["file_ledger"])
+    paths = read_csv_files(spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH), folder).select("path")
+    return Flow(paths, land, out.path("progress/ingest"), tables["file_ledger"])
 
 
 def audit_ids(docs: DataFrame, labelled: DataFrame, out: OutputFolder) -> Flow:
     """Keep id_audit current: each arriving id's rows, and its rows in the labelled corpus."""
-    n_labelled = checkpoint(labelled.groupBy("unique_id").agg(F.count("*").alias("n_labelled")))
+    overlap = KeyedTable(labelled.groupBy("unique_id").agg(F.count("*").alias("n_labelled")), "unique_id")
     usage = (
         docs.where(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
@@ -97,33 +103,33 @@ def audit_ids(docs: DataFrame, labelled: DataFrame, out: OutputFolder) -> Flow:
             F.max("published_at").alias("last_published_at"),
         )
     )
-
-    def with_overlap(ids: DataFrame) -> DataFrame:
-        return ids.join(n_labelled, "unique_id", "left").fillna({"n_labelled": 0})
-
-    return _upserting(usage, out, "id_audit", ["unique_id"], with_overlap)
+    schema = StructType(list(usage.schema)).add("n_labelled", "long")
+    table = UpsertTable(out.spark, out.table_path("id_audit"), schema, ["unique_id"])
+    return _flow(usage, out, table, lambda ids: overlap.joined_to(ids, "left").fillna({"n_labelled": 0}))
 
 
 def tag_documents(docs: DataFrame, model: TextModel, out: OutputFolder) -> Flow:
     """Append each arriving document's labels, at least one, to the table tags."""
-    tags = model.tag(docs).select("row_id", "unique_id", F.col("predicted").alias("labels"), "used_fallback")
-    return _appending(tags, out, "tags")
+    schema = StructType.fromDDL("row_id bigint, unique_id string, labels array<string>, used_fallback boolean")
+    table = AppendTable(out.spark, out.table_path("tags"), schema)
+    return _flow(docs, out, table, lambda batch: model.tag(batch).withColumn("labels", F.col("predicted")).to(schema))
 
 
 def summarise_days(docs: DataFrame, model: TextModel, out: OutputFolder) -> Flow:
     """Keep daily_tags current: per day of publication, the documents, their labels and their fallbacks."""
-    n_docs, n_tags = F.count("*"), F.sum(F.size("predicted"))
-    days = (
-        model.tag(docs.where(F.col("published_at").isNotNull()))
-        .groupBy(F.col("published_at").cast("date").alias("published_on"))
-        .agg(
-            n_docs.alias("n_docs"),
-            n_tags.alias("n_tags"),
+
+    def count(batch: DataFrame) -> DataFrame:
+        days = model.tag(batch).groupBy(F.col("published_at").cast("date").alias("published_on"))
+        return days.agg(
+            F.count("*").alias("n_docs"),
+            F.sum(F.size("predicted")).alias("n_tags"),
             F.count_if("used_fallback").alias("n_fallback"),
-            (n_tags / n_docs).alias("mean_labels"),
         )
-    )
-    return _upserting(days, out, "daily_tags", ["published_on"])
+
+    schema = StructType.fromDDL("published_on date, n_docs bigint, n_tags bigint, n_fallback bigint")
+    ratios = {"mean_labels": F.col("n_tags") / F.col("n_docs")}
+    table = TotalsTable(out.spark, out.table_path("daily_tags"), schema, ["published_on"], ratios)
+    return _flow(docs.where(F.col("published_at").isNotNull()), out, table, count)
 
 
 def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str], out: OutputFolder) -> Flow:
@@ -132,24 +138,26 @@ def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str]
     State holds one entry per scored document and one per predicted label, not one per cell. A true
     label counts as missed until a positive score for it arrives.
     """
-    truth = checkpoint(docs.where(F.col("doc_type").isNotNull()).select("row_id", "doc_type", "label_set"))
-    is_document, is_held = F.col("label").isNull(), F.array_contains("label_set", F.col("label"))
-    n_docs, tp, fp = F.count_if(is_document), F.count_if(is_held), F.count_if(~is_held)
-    fn = total(F.when(is_document, F.size("label_set"))) - tp
+    truth = KeyedTable(docs.where(F.col("doc_type").isNotNull()).select("row_id", "doc_type", "label_set"), "row_id")
     document_and_label = F.array_distinct(with_total_marker(F.array(predicted_label(labels))))
-    errors = (
+    news = (
         cells.where(F.col("stage") == "val")
         .select("row_id", "run_name", F.explode(document_and_label).alias("label"))
         .transform(_thin_out_copies)
         .dropDuplicates()
-        .join(truth, "row_id")
-        .groupBy("run_name", "doc_type")
-        .agg(
-            n_docs.alias("n_docs"),
-            tp.alias("tp"),
-            fp.alias("fp"),
-            fn.alias("fn"),
-            ratio(fp + fn, n_docs * len(labels)).alias("hamming_loss"),
-        )
     )
-    return _upserting(errors, out, "type_errors", ["run_name", "doc_type"])
+
+    def count(batch: DataFrame) -> DataFrame:
+        is_document, is_held = F.col("label").isNull(), F.array_contains("label_set", F.col("label"))
+        groups = truth.joined_to(batch, "inner").groupBy("run_name", "doc_type")
+        return groups.agg(
+            F.count_if(is_document).alias("n_docs"),
+            F.count_if(is_held).alias("tp"),
+            F.count_if(~is_held).alias("fp"),
+            (total(F.when(is_document, F.size("label_set"))) - F.count_if(is_held)).alias("fn"),
+        )
+
+    schema = StructType.fromDDL("run_name string, doc_type string, n_docs bigint, tp bigint, fp bigint, fn bigint")
+    ratios = {"hamming_loss": ratio(F.col("fp") + F.col("fn"), F.col("n_docs") * len(labels))}
+    table = TotalsTable(out.spark, out.table_path("type_errors"), schema, ["run_name", "doc_type"], ratios)
+    return _flow(news, out, table, count)

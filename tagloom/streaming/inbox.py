@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.session import session_with
 from tagloom.sources import files
-from tagloom.sources.csv_files import read_csv_files, write_csv_files
-from tagloom.sources.outputs import OutputFolder, write_output
-from tagloom.streaming.flows import Flow
+from tagloom.sources.csv_files import write_csv_files
+from tagloom.sources.outputs import OutputFolder
+from tagloom.streaming.flows import MAX_FILES_PER_BATCH, Flow
 
 N_DELIVERIES = 3
-# Bounds the work that a failure can undo.
-MAX_FILES_PER_BATCH = 10_000
+INPUT_BYTES_PER_STATE_STORE = 2**30
 
+_STAGED = "_STAGED"
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,16 +27,12 @@ _ROCKSDB_STATE = {
 }
 
 
-def _delivery_no(*identity: str) -> Column:
-    """Deals all rows out to the deliveries."""
-    return F.pmod(F.xxhash64(*identity), F.lit(N_DELIVERIES))
-
-
 class Inbox:
     """The subfolder inbox of an output folder.
 
     A backfill hands a stored table to a flow in several deliveries, and stops and resumes the flow in
-    between. It can be repeated after an interruption, and a later start of the flow takes up new files.
+    between. Repeated, it finishes what was interrupted and then hands over the rows that the table has
+    gained. Rows that were changed or removed after their delivery are not taken back.
     """
 
     def __init__(self, out: OutputFolder):
@@ -43,43 +41,61 @@ class Inbox:
         self._staging = out.path("staging")
         files.make_folder(self.spark, self.path)
 
-    def table_stream(self, schema: str, large_state: bool = False) -> DataFrame:
-        """The rows of arriving Parquet files. With `large_state`, a flow on them keeps its state off the heap."""
-        settings, context = dict(_ROCKSDB_STATE if large_state else {}), self.spark.sparkContext
-        if context.master.startswith("local"):
-            # Spark does not merge the small partitions of a stream, and each one has a state store to maintain.
-            settings["spark.sql.shuffle.partitions"] = context.defaultParallelism
-        session = session_with(self.spark, settings)
+    def table_stream(self, schema: str, expected_bytes: int = 0) -> DataFrame:
+        """The rows of arriving Parquet files. Flows on them keep any state off the heap.
+
+        A stream can never merge or split its state stores, so their number follows from the `expected_bytes` of input.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        n_stores = max(cores, math.ceil(expected_bytes / INPUT_BYTES_PER_STATE_STORE))
+        session = session_with(self.spark, _ROCKSDB_STATE | {"spark.sql.shuffle.partitions": n_stores})
         reader = session.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         return reader.schema(schema).parquet(self.path)
 
-    def csv_stream(self) -> DataFrame:
-        """Arriving CSV files, one row each."""
-        # By default, Spark looks up the files of a batch with one task for each.
-        n_tasks = self.spark.sparkContext.defaultParallelism
-        session = session_with(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
-        return read_csv_files(session.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH), self.path)
-
     def backfill_table(self, flow: Flow, rows: DataFrame, *identity: str) -> DataFrame:
-        """Feed `rows` through the flow, spread over the deliveries by `identity`, and return the flow's table."""
-        writer = rows.withColumn("delivery", _delivery_no(*identity)).write.partitionBy("delivery")
-        return self._backfill(flow, lambda: write_output(self.spark, writer.format("parquet"), self._staging))
+        """Feed the `rows` whose `identity` has not arrived yet through the flow, and return the flow's table."""
+
+        def arrived() -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(self.path, recursiveFileLookup=True)
+
+        def write(dealt: DataFrame, folder: str) -> None:
+            dealt.write.parquet(folder, partitionBy="delivery")
+
+        return self._backfill(flow, rows, list(identity), arrived, write)
 
     def backfill_csv(self, flow: Flow, exports: DataFrame) -> DataFrame:
-        """Feed stored (file_id, content) rows through the flow as files, and return the flow's table."""
-        dealt = exports.withColumn("delivery", _delivery_no("file_id"))
-        return self._backfill(flow, lambda: write_csv_files(dealt, self._staging, ["delivery"]))
-
-    def _backfill(self, flow: Flow, stage: Callable[[], None]) -> DataFrame:
-        marker = f"{self._staging}/_STAGED"
-        if not files.exists(self.spark, marker):
-            stage()
-            files.write_text(self.spark, marker, "")
-        waiting = [name for name in files.list_names(self.spark, self._staging) if name.startswith("delivery=")]
-        for name in waiting:
-            # A rename makes a whole delivery appear at once.
-            files.move(self.spark, f"{self._staging}/{name}", f"{self.path}/{name.replace('=', '-')}")
-            flow.start().awaitTermination()
-        if not waiting:
+        """Feed the (file_id, content) rows that the flow's ledger lacks through it as files, and return the ledger."""
+
+        def write(dealt: DataFrame, folder: str) -> None:
+            write_csv_files(dealt, folder, ["delivery"])
+
+        return self._backfill(flow, exports, ["file_id"], flow.table.read, write)
+
+    def _backfill(
+        self,
+        flow: Flow,
+        rows: DataFrame,
+        identity: list[str],
+        arrived: Callable[[], DataFrame],
+        write: Callable[[DataFrame, str], None],
+    ) -> DataFrame:
+        for load in files.list_names(self.spark, self._staging):
+            self._deliver(flow, load)
+        if files.list_names(self.spark, self.path):
             flow.start().awaitTermination()
+            rows = rows.join(arrived(), identity, "left_anti")
+
+        load = uuid.uuid4().hex
+        write(rows.withColumn("delivery", F.pmod(F.xxhash64(*identity), N_DELIVERIES)), f"{self._staging}/{load}")
+        files.write_text(self.spark, f"{self._staging}/{load}/{_STAGED}", "")
+        self._deliver(flow, load)
         return flow.table.read()
+
+    def _deliver(self, flow: Flow, load: str) -> None:
+        """Run the flow on each waiting delivery of a load, unless the load was never staged in full."""
+        names = files.list_names(self.spark, f"{self._staging}/{load}")
+        for name in names if _STAGED in names else ():
+            if name.startswith("delivery="):
+                # A rename makes a whole delivery appear at once.
+                files.move(self.spark, f"{self._staging}/{load}/{name}", f"{self.path}/{load}-{name.replace('=', '-')}")
+                flow.start().awaitTermination()

@@ -1,4 +1,4 @@
-"""Parquet tables that micro-batches write exactly once.
+"""Parquet tables that micro-batches write exactly once, and one that they look rows up in.
 
 Every batch has its own subfolder. Spark repeats an interrupted batch with the same number and the
 same rows, so writing it again changes nothing, and readers see only batches that are complete.
@@ -6,16 +6,20 @@ same rows, so writing it again changes nothing, and readers see only batches tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom.plans.bounded import broadcast_if_small
+from tagloom.plans.storage import new_folder
 from tagloom.sources import files
 from tagloom.sources.outputs import claim
 
 SNAPSHOT_EVERY = 20
+ROWS_PER_BUCKET = 250_000
 
 
 class AppendTable:
@@ -34,6 +38,10 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._read_batches(self._complete_batches()).drop("batch")
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches, which are the same when a batch is repeated."""
+        return self._read_batches([other for other in self._complete_batches() if other < batch_id]).drop("batch")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
@@ -72,18 +80,65 @@ class UpsertTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self._since_snapshot([other for other in self._complete_batches() if other < batch_id])
-            rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
+        is_snapshot = batch_id > 0 and batch_id % self.snapshot_every == 0
+        if is_snapshot:
+            earlier = self._read_batches(range(batch_id - self.snapshot_every, batch_id))
+            rows = self._merge(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
         super().write_batch(rows, batch_id)
+        if is_snapshot:
+            files.write_text(self.spark, self._snapshot_note, str(batch_id))
 
     def read(self) -> DataFrame:
-        return self._latest(self._since_snapshot(self._complete_batches()))
-
-    def _since_snapshot(self, batch_ids: Sequence[int]) -> DataFrame:
-        snapshot = max(batch_ids, default=0) // self.snapshot_every * self.snapshot_every
-        return self._read_batches([batch_id for batch_id in batch_ids if batch_id >= snapshot])
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+        # The note spares readers a listing of all batches ever written. Without it, they only walk further.
+        noted = files.exists(self.spark, self._snapshot_note) and files.read_text(self.spark, self._snapshot_note)
+        end = int(noted or 0)
+        while files.exists(self.spark, f"{self._folder(end)}/_SUCCESS"):
+            end += 1
+        snapshot = max(0, end - 1) // self.snapshot_every * self.snapshot_every
+        return self._merge(self._read_batches(range(snapshot, end)))
+
+    @property
+    def _snapshot_note(self) -> str:
+        return f"{self.path}/_LAST_SNAPSHOT"
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "batch").alias("newest")
         return versions.groupBy(*self.keys).agg(newest).select("newest.*")
+
+
+class TotalsTable(UpsertTable):
+    """Per key, the sums of all other columns, and some `ratios` of those sums. A batch stores only what it adds."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], ratios: dict[str, Column]
+    ):
+        super().__init__(spark, path, schema, keys, SNAPSHOT_EVERY)
+        self.ratios = ratios
+
+    def read(self) -> DataFrame:
+        return super().read().withColumns(self.ratios)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*sums)
+
+
+class KeyedTable:
+    """A static table that is stored once, in buckets by a hash of its `key`.
+
+    A batch reads only the buckets of its own keys, and shuffles only the rows that it needs.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        spark, n_buckets = rows.sparkSession, max(1, math.ceil(rows.count() / ROWS_PER_BUCKET))
+        self._key, self._bucket = key, F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(n_buckets))
+        bucketed, path = rows.withColumn("bucket", self._bucket), new_folder(spark, "keyed")
+        bucketed.repartition("bucket").write.parquet(path, partitionBy="bucket")
+        self._rows = spark.read.schema(bucketed.schema).parquet(path)
+
+    def joined_to(self, batch: DataFrame, how: str) -> DataFrame:
+        """Join a cached batch with this table on the key."""
+        keys = batch.select(self._key).distinct()
+        buckets = keys.agg(F.collect_set(self._bucket)).first()[0]
+        pruned = self._rows.where(F.col("bucket").isin(buckets)).drop("bucket")
+        return batch.join(pruned.join(broadcast_if_small(keys), self._key, "left_semi"), self._key, how)

@@ -11,8 +11,10 @@ from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folde
 from tagloom.jobs.streams import stream_ingest_csv
 from tagloom.jobs.text import preprocess_corpus
 from tagloom.session import session_with
-from tagloom.sources import files
+from tagloom.sources import corpus_csv
 from tagloom.sources.corpus_csv import read_records
+from tagloom.sources.outputs import OutputFolder
+from tagloom.streaming import flows
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import rows_of
 
@@ -70,17 +72,38 @@ def test_records_equal_those_of_the_csv_module(request, spark, folder):
     assert rows_of(ingest_corpus_csv(spark, data_dir)) == expected_records(data_dir)[0]
 
 
-def test_files_unpacked_by_spark_itself_give_the_same_records(spark, dirty_dir, monkeypatch):
-    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
-    assert rows_of(ingest_corpus_csv(spark, dirty_dir)) == expected_records(dirty_dir)[0]
-
-
-def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_dir, tmp_path):
-    for file in pq.read_table(f"{dirty_dir}/csv_exports.parquet").to_pylist():
-        (tmp_path / f"a+b [{file['file_id']}].csv").write_bytes(file["content"].replace(b'5" disk', b"disk"))
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    split = read_records(session_with(spark, tiny_splits), str(tmp_path), max_unsplit_bytes=10)
-    assert rows_of(split) == rows_of(read_records(spark, str(tmp_path)))
+def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_dir, tmp_path, monkeypatch):
+    rng, header = random.Random(4), b"Unique ID,Type,Text\n"
+    parts = [b"a", b"\xe9", b",", b'"', b'""', b',"', b"\n", b"\r\n", b"\r"]
+    contents = pq.read_table(f"{dirty_dir}/csv_exports.parquet")["content"].to_pylist()[:12]
+    contents += [header + b"".join(rng.choices(parts, k=rng.randint(1, 400))) for _ in range(25)]
+    contents += [header + first + b'2,b,""\n' * 99 for first in (b'1,a,5" disk\n', b'1,a,"never closed\n')]
+    contents += [b"\xef\xbb\xbf" + header, header + b'1,a,"' + b"long\n" * 200 + b'"']
+    for number, content in enumerate(contents):
+        (tmp_path / f"a+b [{number}].csv").write_bytes(content)
+
+    whole = rows_of(read_records(spark, str(tmp_path)))
+    assert sum(fields == ["2", "b", ""] for _, _, _, _, fields, _, _ in whole) == 2 * 99
+    monkeypatch.setattr(corpus_csv, "MAX_UNSPLIT_BYTES", 0)
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
+    assert rows_of(read_records(session_with(spark, tiny_splits), str(tmp_path))) == whole
+
+
+def test_every_delivered_file_gets_one_ledger_row_in_a_batch_and_in_a_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_csv, "MAX_UNSPLIT_BYTES", 50)
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, n_records in {"ok.csv": 1, "UP [1].CSV": 20, "no suffix": 3, "_lead.csv": 4}.items():
+        (inbox / name).write_text("Unique ID,Type,Text\n" + "1,Award,water\n" * n_records)
+    (inbox / "empty.csv").touch()
+    expected = [("rejected", 0), ("rejected", 0), ("unlabelled", 1), ("unlabelled", 3), ("unlabelled", 20)]
+
+    ingest_csv_folder(spark, str(inbox), tmp_path / "batch")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/batch/file_ledger.parquet").select("corpus", "n_landed")) == expected
+    flow = flows.ingest_csv(str(inbox), OutputFolder(spark, tmp_path / "stream", "stream"))
+    flow.start().awaitTermination()
+    (inbox / "late and empty.csv").touch()
+    flow.start().awaitTermination()
+    assert rows_of(flow.table.read().select("corpus", "n_landed")) == [("rejected", 0), *expected]
 
 
 def test_a_rerun_lands_nothing_twice_and_rejects_keep_their_reason(spark, dirty_dir, tmp_path):

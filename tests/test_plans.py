@@ -47,7 +47,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_without_a_shared_folder_is_refused(monkeypatch):
+    monkeypatch.setattr(storage.files, "default_scratch", lambda _: "file:/scratch")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
@@ -63,7 +64,7 @@ def test_tagging_needs_no_shuffle_and_strips_each_text_once(spark, tiny_dir):
     model = inputs.saved_model()
     for result in (model.tag(inputs.unlabelled), model.explain(inputs.unlabelled)):
         plan = physical_plan(result)
-        assert "Exchange" not in plan and plan.count("script|style") == 1
+        assert "Exchange" not in plan and plan.count("(script|style)") == 1
 
 
 @pytest.mark.parametrize(

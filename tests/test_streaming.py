@@ -3,16 +3,20 @@
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from tagloom.jobs import streams, streams_sql
+from tagloom.plans import lookup
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import SCHEMAS
-from tagloom.streaming import flows
+from tagloom.streaming import flows, tables
 from tagloom.streaming.inbox import Inbox
 from tagloom.streaming.tables import AppendTable, UpsertTable
-from tests.helpers import rows_of
+from tests.awkward_tables import write_awkward_tables
+from tests.helpers import assert_same_rows, rows_of, run_sql
 
 NOW, LONG_AGO = datetime(2025, 3, 9), datetime(2020, 1, 1)
 
@@ -44,6 +48,41 @@ def test_a_batch_that_crashes_after_its_write_is_not_counted_twice(spark, out):
     assert rows_of(flow.table.read()) == [("a", 2, 1, NOW, 2), ("b", 1, 6, None, 0)]
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (streams.stream_ingest_csv, "SELECT file_id, 'unlabelled' corpus, 1 n_landed, 0 n_rejected FROM csv_exports"),
+        (streams.stream_id_audit, streams_sql.STREAM_ID_AUDIT),
+        (streams.stream_tag_documents, streams_sql.STREAM_TAG_DOCUMENTS),
+        (streams.stream_daily_tag_summary, streams_sql.STREAM_DAILY_TAG_SUMMARY),
+        (streams.stream_type_errors, streams_sql.STREAM_TYPE_ERRORS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_crashed_backfill_of_a_table_that_then_grows_counts_all_once(spark, tmp_path, monkeypatch, job, sql):
+    exports = [(file_id, "a.csv", b"Unique ID,Type,Text\n1,Award,water") for file_id in range(4)]
+    data_dir = write_awkward_tables(tmp_path, csv_exports=exports)
+    for name in ("csv_exports", "unlabelled_docs", "run_scores"):
+        whole = pq.read_table(tmp_path / f"{name}.parquet")
+        pq.write_table(whole[: len(whole) // 2], tmp_path / f"{name}.parquet")
+    write_batch = AppendTable.write_batch
+
+    def write_then_crash(table, rows, batch_id):
+        write_batch(table, rows, batch_id)
+        raise OSError("made-up crash before the batch is committed")
+
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(AppendTable, "write_batch", write_then_crash)
+        job(spark, data_dir, tmp_path / "out")
+
+    # From here on, word tables count as too large to broadcast, and buckets and snapshots are many.
+    monkeypatch.setattr(lookup, "collect_if_small", lambda *_: None)
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 10)
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    write_awkward_tables(tmp_path, csv_exports=exports)
+    assert_same_rows(job(spark, data_dir, tmp_path / "out").toArrow(), run_sql(sql, data_dir))
+
+
 def test_late_and_repeated_scores_correct_the_error_counts(spark, out):
     inbox = Inbox(out)
     docs = spark.createDataFrame([(1, "Award", ["A", "B"])], "row_id long, doc_type string, label_set array<string>")
