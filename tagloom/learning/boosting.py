@@ -1,35 +1,65 @@
-"""Gradient-boosted trees for all labels at once.
+"""Gradient-boosted trees per label, from a Spark aggregation of full gradient histograms.
 
-Spark's GBTClassifier takes one pass over the data per label, tree and level: 40,500 passes for 27
-labels and 300 trees of depth 5. This learner takes 304. Tasks sum gradients per node and candidate
-split for all labels together, and five consecutive trees grow at the same time, each one level behind
-the one before. Every pass finishes one tree, whose leaf values are exact Newton steps over all rows.
+For each level of each tree, tasks sum the current gradients of their rows per label, node, feature and bin. Spark
+adds up each label's histograms, the best of all cuts is chosen where they meet, and only the choices return.
+Labels share the passes but nothing else: 300 trees of depth 5 take 1,500 passes for any number of labels, where
+Spark's GBTClassifier takes that many for each. The passes run on an RDD, which spares them a query plan each.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagloom.learning.base import TrainingSet, log_odds, sigmoid
-from tagloom.operators.sampling import SEED
-from tagloom.plans.blocks import Block, Blocks, Sums
+from tagloom.plans.bounded import broadcast_weights
 from tagloom.plans.matrices import to_lists, to_matrix
+from tagloom.plans.storage import shared_folder
 
-# Where a feature can be cut, in standard deviations from its mean: finely near it, and out to about six.
-_CUT_POINTS = np.sinh(np.linspace(-2.5, 2.5, 255))
-_NO_CUT = len(_CUT_POINTS)
-# Features are drawn by their recent gain, except for this share, which is spread evenly.
-_EXPLORATION = 0.2
-_GAIN_MEMORY = 0.98
+ROWS_PER_TASK = 100_000
+LABELS_PER_TASK = 16
+
+# A feature is cut up to this many standard deviations from its mean, and most finely near the mean.
+_CUT_REACH = 4.0
 # Tasks replay the newest trees to get current margins; after this many, the margins are stored.
-_TREES_PER_CHECKPOINT = 25
-# A leaf is numbered by one byte.
-_DEPTH_LIMIT = 8
+_TREES_PER_CHECKPOINT = 20
+# Gains are computed for this many cuts at a time, so that they stay in the processor's cache.
+_CUTS_PER_STEP = 256
+# Bins and leaves are numbered by one byte.
+_BIN_LIMIT, _DEPTH_LIMIT = 256, 8
+
+
+class _Tree(NamedTuple):
+    """The splits of one round in heap order, and the values below the last of them; a row per label."""
+
+    features: np.ndarray
+    cuts: np.ndarray
+    leaf_values: np.ndarray
+
+    def of(self, labels: range) -> _Tree:
+        return _Tree(*(part[labels.start : labels.stop] for part in self))
+
+
+class _Tile(NamedTuple):
+    """Some training rows, one per column, with their targets and stored margins for some labels."""
+
+    labels: range
+    n_bins: int
+    bins: np.ndarray
+    weights: np.ndarray
+    targets: np.ndarray
+    margins: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,122 +78,154 @@ class TreeEnsemble:
     boundary = 0.5
 
     def score(self, features: DataFrame) -> DataFrame:
-        all_trees = list(zip(self.features.astype(int), self.cuts.astype(np.uint8), self.leaf_values))
-        shared = features.sparkSession.sparkContext.broadcast((self.base_margins, self.edges, all_trees))
+        parts = (self.base_margins, self.edges, self.features.astype(int), self.cuts.astype(np.uint8), self.leaf_values)
+        shared = broadcast_weights(features.sparkSession, *parts)
 
         def score(dense: pa.Array) -> pa.Array:
-            base_margins, edges, trees = shared.value
-            return to_lists(sigmoid(_add_trees(base_margins[:, None], _bins(_values(dense), edges), trees)).T)
+            base_margins, edges, *trees = shared.value
+            bins = _bins(to_matrix(dense, len(dense[0])), edges)
+            return to_lists(sigmoid(_add_trees(base_margins[:, None], bins, list(zip(*trees)))).T)
 
         return features.withColumn("score_vector", F.arrow_udf(score, "array<double>")("dense"))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosting with the log loss on dense features.
-
-    Each level of a tree chooses among `n_candidates` freshly drawn (feature, cut) pairs, or among all
-    pairs if there are no more than that.
-    """
+    """Boosting with the log loss on dense features, each cut into `n_bins` bins. Leaves take Newton steps."""
 
     n_trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 5
-    n_candidates: int = 256
+    n_bins: int = 32
     l2_penalty: float = 1.0
     min_leaf_curvature: float = 0.001
-    seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         if training.shape.n_sparse:
             raise ValueError("trees need dense features, such as latent coordinates or embeddings")
-        if self.n_trees < 1 or not 1 <= self.max_depth <= _DEPTH_LIMIT:
-            raise ValueError(f"there must be at least one tree, of depth 1 to {_DEPTH_LIMIT}")
-        n_labels = training.n_labels
-
-        def pack(batch: pa.RecordBatch) -> Block:
-            target = to_matrix(batch["target"], n_labels).T.astype(bool, order="C")
-            weight = batch["row_weight"].to_numpy().astype(np.float32)
-            return Block(values=_values(batch["dense"]), target=target, weight=weight)
-
-        with Blocks(training.rows.select("dense", "target", "row_weight"), pack) as blocks:
-            sums, squares, positive, negative = blocks.total(_statistics)
-            means = sums / blocks.n_rows
-            deviations = np.sqrt(np.maximum(squares / blocks.n_rows - means**2, 0))
-            edges = np.pad(means[:, None] + np.outer(deviations, _CUT_POINTS), [(0, 0), (0, 1)], constant_values=np.inf)
-            base_margins = log_odds(positive, negative)
-            blocks.update(lambda block: _binned(block, edges, base_margins))
-            features, cuts, leaf_values = map(np.stack, zip(*self._grow(blocks, len(edges), n_labels)))
-        return TreeEnsemble(base_margins, edges, features, cuts, leaf_values)
-
-    def _grow(self, blocks: Blocks, width: int, n_labels: int) -> list[tuple[np.ndarray, ...]]:
-        """The trees as (features, cuts, leaf values), each with a row per label."""
-        random = np.random.default_rng(self.seed)
-        recent_gain = np.full(width, 1e-9)
-        finished, growing, n_stored = [], [], 0
-        while len(finished) < self.n_trees:
-            if len(finished) - n_stored == _TREES_PER_CHECKPOINT:
-                blocks.update(lambda block, trees=finished[n_stored:]: _advanced(block, trees))
-                n_stored = len(finished)
-            # The tree at position d of `growing` has d levels, so their open nodes together fill one heap.
-            growing.insert(0, (np.zeros((n_labels, 0), int), np.zeros((n_labels, 0), np.uint8)))
-            features, cuts = self._draw_candidates(random, recent_gain)
-            [sums] = blocks.total(_split_sums, (finished[n_stored:], growing, features, cuts))
-            choice, gain, child_values = self._choose_splits(sums)
-
-            chosen = (features[choice], np.where(gain > 0, cuts[choice], _NO_CUT))
-            for depth, tree in enumerate(growing):
-                growing[depth] = tuple(np.hstack([old, new[:, _level(depth)]]) for old, new in zip(tree, chosen))
-            if len(growing) == self.max_depth:
-                leaf_values = child_values[:, _level(self.max_depth - 1)].reshape(n_labels, 2**self.max_depth)
-                finished.append((*growing.pop(), self.learning_rate * leaf_values))
-            if gain.any():
-                gain_shares = np.bincount(features[choice].ravel(), gain.ravel(), width) / gain.sum()
-                recent_gain = _GAIN_MEMORY * recent_gain + gain_shares
-        return finished
-
-    def _draw_candidates(self, random: np.random.Generator, recent_gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        width = len(recent_gain)
-        if width * _NO_CUT <= self.n_candidates:
-            features, cuts = np.divmod(np.arange(width * _NO_CUT), _NO_CUT)
-        else:
-            chances = _EXPLORATION / width + (1 - _EXPLORATION) * recent_gain / recent_gain.sum()
-            features = random.choice(width, self.n_candidates, p=chances)
-            cuts = random.integers(_NO_CUT, size=self.n_candidates)
-        return features, cuts.astype(np.uint8)
-
-    def _choose_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per label and open node: the best candidate, its gain, and the Newton steps of both children.
-
-        A node that no candidate improves has gain 0 and sends all its rows to the left.
-        """
-
-        def merit(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / (side[1] + self.l2_penalty)
-
-        whole, right = sums[..., -1:], sums[..., :-1]
-        left = whole - right
-        is_allowed = np.minimum(left[1], right[1]) >= self.min_leaf_curvature
-        gains = np.where(is_allowed, merit(left) + merit(right) - merit(whole), 0)
-        choice, gain = gains.argmax(axis=-1), gains.max(axis=-1, initial=0)
-        right = np.take_along_axis(right, choice[None, ..., None], axis=-1) * (gain > 0)[..., None]
-        gradients, curvatures = np.concatenate([whole - right, right], axis=-1)
-        return choice, gain, -gradients / (curvatures + self.l2_penalty)
+        if self.n_trees < 1 or not 1 <= self.max_depth <= _DEPTH_LIMIT or not 2 <= self.n_bins <= _BIN_LIMIT:
+            raise ValueError(f"there must be a tree, of depth 1 to {_DEPTH_LIMIT} and on 2 to {_BIN_LIMIT} bins")
+        n_rows, edges, base_margins = self._survey(training)
+        n_shards = math.ceil(n_rows / ROWS_PER_TASK)
+        tiles = _checkpointed(_tiles(training, n_shards, edges, base_margins))
+
+        trees = []
+        while len(trees) < self.n_trees:
+            recent = []
+            for _ in range(min(_TREES_PER_CHECKPOINT, self.n_trees - len(trees))):
+                recent.append(self._grow(tiles, n_shards, recent, training.n_labels))
+            previous, tiles = tiles, _checkpointed(tiles.map(partial(_advanced, trees=recent)))
+            previous.unpersist()
+            trees += recent
+        tiles.unpersist()
+        return TreeEnsemble(base_margins, edges, *map(np.stack, zip(*trees)))
+
+    def _survey(self, training: TrainingSet) -> tuple[int, np.ndarray, np.ndarray]:
+        """The number of rows, the upper edges of each feature's bins, and each label's log odds."""
+        # Without any feature, a constant one leaves nothing to split on.
+        dense = array_to_vector(F.col("dense") if training.shape.n_dense else F.array(F.lit(0.0)))
+        targets = F.col("target").cast("array<double>")
+        classes = array_to_vector(F.concat(targets, F.transform(targets, lambda held: 1 - held), F.array(F.lit(0.0))))
+        if training.rows.isEmpty():
+            raise ValueError("there are no training rows")
+        n_rows, moments, class_weights = training.rows.agg(
+            F.count("*"), Summarizer.metrics("mean", "std").summary(dense), Summarizer.sum(classes, F.col("row_weight"))
+        ).first()
+        steps = np.sinh(np.linspace(-1, 1, self.n_bins - 1) * np.arcsinh(_CUT_REACH))
+        cuts = moments.mean.toArray()[:, None] + np.outer(moments.std.toArray(), steps)
+        edges = np.pad(cuts, [(0, 0), (0, 1)], constant_values=np.inf)
+        return n_rows, edges, log_odds(*np.split(class_weights.toArray()[:-1], 2))
+
+    def _grow(self, tiles: RDD, n_shards: int, recent: list[_Tree], n_labels: int) -> _Tree:
+        tree = _Tree(np.zeros((n_labels, 0), np.int32), np.zeros((n_labels, 0), np.uint8), np.zeros((n_labels, 1)))
+        choose = partial(_best_splits, l2_penalty=self.l2_penalty, min_curvature=self.min_leaf_curvature)
+        for _ in range(self.max_depth if n_labels else 0):
+            histograms = tiles.map(partial(_histograms, recent=recent, growing=tree))
+            totals = histograms.reduceByKey(np.add, n_labels) if n_shards > 1 else histograms
+            by_label = [splits for _, splits in sorted(totals.mapValues(choose).collect())]
+            features, cuts, steps = map(np.concatenate, zip(*by_label))
+            tree = _Tree(np.hstack([tree.features, features]), np.hstack([tree.cuts, cuts]), self.learning_rate * steps)
+        return tree
+
+
+def _tiles(training: TrainingSet, n_shards: int, edges: np.ndarray, base_margins: np.ndarray) -> RDD:
+    """One partition for each shard of the rows and group of labels, with enough groups to keep all cores busy."""
+    cores, n_labels = training.rows.sparkSession.sparkContext.defaultParallelism, training.n_labels
+    group_size = max(1, min(LABELS_PER_TASK, math.ceil(n_labels * n_shards / cores)))
+    n_groups = max(1, math.ceil(n_labels / group_size))
+
+    def pack(tile_no: int, rows: Iterator[Row]) -> Iterator[_Tile]:
+        labels = range(n_labels)[tile_no % n_groups * group_size :][:group_size]
+        own = slice(labels.start, labels.stop)
+        if records := [(np.array(row.dense), row.row_weight, row.target[own]) for row in rows]:
+            values, weights, targets = map(np.array, zip(*records))
+            margins = np.repeat(base_margins[own, None], len(values), axis=1)
+            yield _Tile(labels, edges.shape[1], _bins(values, edges), weights, targets.T.astype(bool), margins)
+
+    first_tile = F.pmod(F.xxhash64("row_id"), F.lit(n_shards)).cast("int") * n_groups
+    dealt = training.rows.withColumn("tile_no", F.explode(F.sequence(first_tile, first_tile + n_groups - 1)))
+    placed = dealt.repartitionById(n_shards * n_groups, "tile_no").select("dense", "row_weight", "target")
+    shared_folder(placed.sparkSession)
+    return placed.rdd.mapPartitionsWithIndex(pack)
+
+
+def _checkpointed(tiles: RDD) -> RDD:
+    """Cached, and stored in the shared folder for when an executor is lost."""
+    tiles.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    tiles.count()
+    return tiles
+
+
+def _advanced(tile: _Tile, trees: Sequence[_Tree]) -> _Tile:
+    return tile._replace(margins=_add_trees(tile.margins, tile.bins, [tree.of(tile.labels) for tree in trees]))
+
+
+def _histograms(tile: _Tile, recent: Sequence[_Tree], growing: _Tree) -> tuple[int, np.ndarray]:
+    """The tile's first label, and its sums of gradient + i x curvature by feature, bin, label and open node."""
+    probabilities = sigmoid(_advanced(tile, recent).margins)
+    amounts = (tile.weights * (probabilities - tile.targets + 1j * probabilities * (1 - probabilities))).ravel()
+    features, cuts, leaf_values = growing.of(tile.labels)
+    nodes = np.arange(len(features))[:, None] * leaf_values.shape[1] + _leaves(tile.bins, features, cuts)
+    sums = np.zeros((len(tile.bins), tile.n_bins * leaf_values.size), np.complex128)
+    for feature_sums, bins in zip(sums, tile.bins):
+        np.add.at(feature_sums, (nodes + bins * np.intp(leaf_values.size)).ravel(), amounts)
+    return tile.labels.start, sums.reshape(len(sums), tile.n_bins, *leaf_values.shape)
+
+
+def _best_splits(sums: np.ndarray, l2_penalty: float, min_curvature: float) -> tuple[np.ndarray, ...]:
+    """Per label and open node, the feature and cut of the highest gain, and the Newton steps of both children.
+
+    Ties go to the first feature and cut. A node that no cut improves sends all its rows to the left.
+    """
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        return side.real**2 / (side.imag + l2_penalty)
+
+    _, n_bins, n_labels, n_nodes = sums.shape
+    for cut in range(1, n_bins):
+        sums[:, cut] += sums[:, cut - 1]
+    lefts, whole = sums.reshape(-1, n_labels, n_nodes), sums[0, -1]
+    gains = np.empty(lefts.shape)
+    for first in range(0, len(lefts), _CUTS_PER_STEP):
+        left = lefts[first : first + _CUTS_PER_STEP]
+        right = whole - left
+        is_allowed = np.minimum(left.imag, right.imag) >= min_curvature
+        gains[first : first + _CUTS_PER_STEP] = (merit(left) + merit(right) - merit(whole)) * is_allowed
+    best = np.where(gains.max(axis=0) > 0, gains.argmax(axis=0), n_bins - 1)
+    left = np.take_along_axis(lefts, best[None], axis=0)[0]
+    children = np.stack([left, whole - left], axis=-1).reshape(n_labels, 2 * n_nodes)
+    features, cuts = np.divmod(best, n_bins)
+    return features.astype(np.int32), cuts.astype(np.uint8), -children.real / (children.imag + l2_penalty)
 
 
 def _level(depth: int) -> slice:
     return slice(2**depth - 1, 2 ** (depth + 1) - 1)
 
 
-def _values(dense: pa.Array) -> np.ndarray:
-    """A row per feature and a column per document. Without any feature, a constant one leaves nothing to split on."""
-    width = len(dense[0])
-    return to_matrix(dense, width).T if width else np.zeros((1, len(dense)))
-
-
 def _bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """One byte per value, chosen so that `bin > cut` means `value > edges[feature, cut]`."""
-    return np.array([np.searchsorted(*pair) for pair in zip(edges, values)], np.uint8)
+    """A byte per feature and document, chosen so that `bin > cut` means `value > edges[feature, cut]`."""
+    columns = values.T if values.shape[1] else np.zeros((1, len(values)))
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
 
 
 def _leaves(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -189,36 +251,3 @@ def _add_trees(margins: np.ndarray, bins: np.ndarray, trees: list[tuple[np.ndarr
         n_labels, n_leaves = leaf_values.shape
         margins = margins + leaf_values.take(np.arange(n_labels)[:, None] * n_leaves + _leaves(bins, features, cuts))
     return margins
-
-
-def _statistics(block: Block, _: None) -> Sums:
-    parts = (block.values, block.values**2, block.weight * block.target, block.weight * ~block.target)
-    return tuple(part.sum(axis=1, dtype=np.float64) for part in parts)
-
-
-def _binned(block: Block, edges: np.ndarray, base_margins: np.ndarray) -> Block:
-    margins = base_margins.astype(np.float32)[:, None]
-    return Block(bins=_bins(block.values, edges), target=block.target, weight=block.weight, margins=margins)
-
-
-def _advanced(block: Block, trees: list[tuple[np.ndarray, ...]]) -> Block:
-    block.margins = _add_trees(block.margins, block.bins, trees)
-    return block
-
-
-def _split_sums(block: Block, parameters: tuple) -> Sums:
-    """Gradient and curvature sums by label, open node and candidate's right side; last, the whole node's."""
-    new_trees, growing, features, cuts = parameters
-    probabilities = sigmoid(_add_trees(block.margins, block.bins, new_trees))
-    gradients = block.weight * (probabilities - block.target)
-    curvatures = block.weight * (probabilities * (1 - probabilities))
-
-    levels = [
-        _leaves(block.bins, *tree)[:, None] == np.arange(2**depth, dtype=np.uint8)[:, None]
-        for depth, tree in enumerate(growing)
-    ]
-    in_node = np.concatenate(levels, axis=1, dtype=np.float32)
-    n_labels, n_nodes, n_documents = in_node.shape
-    goes_right = np.vstack([block.bins[features] > cuts[:, None], np.ones(n_documents, bool)], dtype=np.float32)
-    sums = [(in_node * amounts[:, None]).reshape(-1, n_documents) @ goes_right.T for amounts in (gradients, curvatures)]
-    return (np.stack(sums).reshape(2, n_labels, n_nodes, len(cuts) + 1),)

@@ -36,7 +36,7 @@ class CalibratedSVM:
         problems = [Problem(label, float(self.c), fold + 1) for fold in range(n_folds) for label in range(n_labels)]
         folded = replace(training, rows=with_stratified_folds(training.rows, n_labels, n_folds, self.seed))
         with training_blocks(folded) as blocks:
-            coefficients = solve(blocks, problems, SQUARED_HINGE, self.max_iter)
+            coefficients = solve(blocks, training.shape.n_features, problems, SQUARED_HINGE, self.max_iter)
 
             def held_out_margins(block: Block) -> Block:
                 curves = (block.folds.astype(np.int32) - 1) * n_labels + np.arange(n_labels, dtype=np.int32)

@@ -12,13 +12,15 @@ logger = logging.getLogger(__name__)
 
 _HISTORY = 8
 _SUFFICIENT_DECREASE = 1e-4
+# Sums of single-precision losses cannot show a smaller relative change.
+_RESOLUTION = 1e-8
 
 
 class Descent:
     """The state of one L-BFGS run (Liu and Nocedal, 1989).
 
-    `precondition` applies a rough inverse Hessian. The run ends when the next step promises to lower
-    the function by less than `tolerance` times its value.
+    `precondition` applies a rough inverse Hessian. The run ends when a full step promises to lower
+    the function by less than `tolerance` times its value, or a shortened one by too little to measure.
     """
 
     def __init__(self, start: np.ndarray, precondition: Callable[[np.ndarray], np.ndarray], tolerance: float):
@@ -35,17 +37,17 @@ class Descent:
             step = self.trial - self.best
             slope = float(self._gradient @ step)
             if not value <= self._value + _SUFFICIENT_DECREASE * slope:
-                self._try(step * _shortening(value - self._value, slope, float(gradient @ step)))
+                self._try(step * _shortening(value - self._value, slope, float(gradient @ step)), _RESOLUTION)
                 return
             change = gradient - self._gradient
             if (curvature := float(step @ change)) > 0:
                 self._history.append((step, change, curvature))
         self.best, self._value, self._gradient = self.trial, value, gradient
-        self._try(self._direction())
+        self._try(self._direction(), self._tolerance)
 
-    def _try(self, step: np.ndarray) -> None:
+    def _try(self, step: np.ndarray, tolerance: float) -> None:
         self.trial = self.best + step
-        self.is_done = not -float(self._gradient @ step) > self._tolerance * self._value
+        self.is_done = not -float(self._gradient @ step) > tolerance * self._value
 
     def _direction(self) -> np.ndarray:
         direction, shares = -self._gradient, []

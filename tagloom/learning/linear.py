@@ -20,9 +20,12 @@ from tagloom.features.vectors import FEATURE_COLUMNS, backward, feature_block, f
 from tagloom.learning.base import TrainingSet, log_odds, sigmoid
 from tagloom.learning.descent import Descent, minimize
 from tagloom.plans.blocks import Block, Blocks, Sums
+from tagloom.plans.bounded import broadcast_weights
 from tagloom.plans.matrices import multiply, sparse_matrix, to_cells, to_lists, to_matrix
 
 C_GRID = (0.01, 0.1, 0.5, 1.0, 5.0, 10.0)
+# A pass broadcasts this many weights at most, 64 MB; further problems wait for passes of their own.
+MAX_WEIGHTS_PER_PASS = 2**24
 
 # The preconditioner assumes that about this many negatives per positive end up near the boundary,
 # and damps the resulting diagonal of the Hessian (Hsia, Chiang and Lin, 2018).
@@ -47,9 +50,8 @@ class LinearModel:
         return 0.0 if self.slopes is None else 0.5
 
     def score(self, features: DataFrame) -> DataFrame:
-        shared = features.sparkSession.sparkContext.broadcast(
-            (np.ascontiguousarray(self.coefficients, np.float64), self.slopes, self.shifts)
-        )
+        matrix = np.ascontiguousarray(self.coefficients, np.float64)
+        shared = broadcast_weights(features.sparkSession, matrix, self.slopes, self.shifts)
 
         def score(indices: pa.Array, weights: pa.Array, dense: pa.Array) -> pa.Array:
             coefficients, slopes, shifts = shared.value
@@ -115,12 +117,23 @@ def training_blocks(training: TrainingSet) -> Blocks:
     return Blocks(training.rows.drop("row_id"), pack)
 
 
-def solve(blocks: Blocks, problems: Sequence[Problem], loss: Loss, max_iter: int, balanced: bool = False) -> np.ndarray:
+def solve(
+    blocks: Blocks, n_features: int, problems: Sequence[Problem], loss: Loss, max_iter: int, balanced: bool = False
+) -> np.ndarray:
     """The coefficients of every problem, one column each. A label with one class gets a constant score.
 
     With `balanced`, each class carries half of the total row weight.
     """
+    step = max(1, MAX_WEIGHTS_PER_PASS // (n_features + 1))
+    groups = [problems[first : first + step] for first in range(0, max(1, len(problems)), step)]
+    return np.hstack([_solve_together(blocks, group, loss, max_iter, balanced) for group in groups])
+
+
+def _solve_together(
+    blocks: Blocks, problems: Sequence[Problem], loss: Loss, max_iter: int, balanced: bool
+) -> np.ndarray:
     labels = np.array([problem.label for problem in problems], int)
+    places = np.unique(labels, return_inverse=True)[1]
     folds = np.array([problem.held_out_fold for problem in problems], np.int8)
     class_weights, first_moments, second_moments = blocks.total(_statistics, (labels, folds))
     costs = np.tile([problem.c for problem in problems], (2, 1))
@@ -133,7 +146,7 @@ def solve(blocks: Blocks, problems: Sequence[Problem], loss: Loss, max_iter: int
     descents = [
         Descent(
             coefficients[:, column].copy(),
-            _preconditioner(first_moments, second_moments, labels[column], problems[column].c * loss.curvature),
+            _preconditioner(first_moments, second_moments, places[column], problems[column].c * loss.curvature),
             loss.tolerance,
         )
         for column in varied
@@ -170,7 +183,7 @@ def _statistics(block: Block, parameters: tuple) -> Sums:
     labels, held_out_folds = parameters
     weights, is_held = _row_weights(block, labels, held_out_folds), block.target[:, labels]
     class_weights = np.stack([(weights * side).sum(axis=0, dtype=np.float64) for side in (is_held, ~is_held)])
-    members = np.hstack([block.target * block.weight, block.weight])
+    members = np.hstack([block.target[:, np.unique(labels)] * block.weight, block.weight])
     return class_weights, backward(block, members), backward(squared(block), members)
 
 
@@ -207,9 +220,10 @@ class LinearSVM:
 
     def fit_each(self, training: TrainingSet, c_values: Sequence[float]) -> list[LinearModel]:
         """One model per value of C, all from the same passes."""
+        n_features = training.shape.n_features
         problems = [Problem(label, float(c)) for c in c_values for label in range(training.n_labels)]
         with training_blocks(training) as blocks:
-            coefficients = solve(blocks, problems, SQUARED_HINGE, self.max_iter, self.balanced)
+            coefficients = solve(blocks, n_features, problems, SQUARED_HINGE, self.max_iter, self.balanced)
         return [LinearModel(part) for part in np.hsplit(coefficients, len(c_values))]
 
 
@@ -224,5 +238,5 @@ class Logistic:
     def fit(self, training: TrainingSet) -> LinearModel:
         problems = [Problem(label, float(self.c)) for label in range(training.n_labels)]
         with training_blocks(training) as blocks:
-            coefficients = solve(blocks, problems, LOG_LOSS, self.max_iter, self.balanced)
+            coefficients = solve(blocks, training.shape.n_features, problems, LOG_LOSS, self.max_iter, self.balanced)
         return LinearModel(coefficients, np.ones((1, training.n_labels)), np.zeros((1, training.n_labels)))

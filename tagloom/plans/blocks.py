@@ -64,7 +64,9 @@ class Blocks:
         self._context = rows.sparkSession.sparkContext
         busy_cores = min(self._context.defaultParallelism, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
         self._n_tasks = max(2, busy_cores, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
-        packed = rows.coalesce(self._n_tasks).mapInArrow(
+        # Merging partitions spares a shuffle, but only a shuffle can keep every task within its limit.
+        dealt = rows.repartition(self._n_tasks) if self.n_rows > MAX_ROWS_PER_TASK else rows.coalesce(self._n_tasks)
+        packed = dealt.mapInArrow(
             lambda batches: (_encode(pack(batch)) for batch in batches if batch.num_rows), _SCHEMA
         )
         # A lost executor's blocks are read back from the checkpoint instead of being cleaned and vectorised again.

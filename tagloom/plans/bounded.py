@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_WEIGHT_BYTES = 2**30
 
 _ROWS_PER_CHUNK = 4_096
 
@@ -29,6 +32,13 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def broadcast_weights(spark: SparkSession, *arrays: np.ndarray | pa.ChunkedArray | None) -> Broadcast:
+    """Broadcast the arrays of a model as a tuple. Raises if every task would have to hold too much."""
+    if sum(array.nbytes for array in arrays if array is not None) > MAX_WEIGHT_BYTES:
+        raise TooLargeError(f"the model has more than {MAX_WEIGHT_BYTES:,} bytes of weights")
+    return spark.sparkContext.broadcast(arrays)
+
+
 def distribute(spark: SparkSession, table: pa.Table) -> DataFrame:
     """A model-sized table as a DataFrame. It travels in chunks, because Spark plans slowly over many literal rows."""
     offsets = pa.array([*range(0, table.num_rows, _ROWS_PER_CHUNK), table.num_rows], pa.int32())

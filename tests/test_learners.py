@@ -1,20 +1,23 @@
 """The distributed learners against exact single-machine solutions, on generated numbers."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 
 from tagloom.features.vectors import Shape
+from tagloom.learning import boosting, linear
 from tagloom.learning.base import TrainingSet
 from tagloom.learning.baseline import CommonestLabels, commonest_labels
 from tagloom.learning.boosting import BoostedTrees
 from tagloom.learning.calibration import CalibratedSVM
+from tagloom.learning.descent import Descent
 from tagloom.learning.linear import LinearSVM, Logistic
 from tagloom.learning.per_label import PerLabel
 from tagloom.operators.sampling import with_stratified_folds
-from tagloom.plans import blocks
+from tagloom.plans import blocks, bounded
 from tests.brute_force import exact_scores
 from tests.helpers import rows_of
 
@@ -99,6 +102,23 @@ def test_a_fit_survives_losing_its_cached_blocks_before_every_pass(training, mon
     assert_exact(scores_of(Logistic().fit(training), training), lambda _: ONES, "log", 0.002)
 
 
+def test_labels_are_fitted_in_groups_when_their_weights_exceed_a_pass(training, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_WEIGHTS_PER_PASS", 70)
+    model = Logistic().fit(training)
+    assert_exact(scores_of(model, training), lambda _: ONES, "log", 0.002)
+    monkeypatch.setattr(bounded, "MAX_WEIGHT_BYTES", 100)
+    with pytest.raises(bounded.TooLargeError):
+        model.score(training.rows)
+
+
+def test_a_shortened_step_does_not_pass_for_convergence():
+    descent = Descent(np.array([1.0, 1e-4]), lambda gradient: gradient, tolerance=0.1)
+    scales = np.array([1, 1e6])
+    for _ in range(3):
+        descent.advance(scales @ descent.trial**2, 2 * scales * descent.trial)
+    assert np.abs(descent.trial - descent.best).max() < 1e-3 and not descent.is_done
+
+
 def test_fitting_without_rows_is_refused(training):
     with pytest.raises(ValueError, match="no training rows"):
         LinearSVM().fit(replace(training, rows=training.rows.limit(0)))
@@ -123,29 +143,48 @@ def test_calibration_equals_fold_by_fold_platt_scaling(training):
     assert np.allclose(probabilities[:, 2:], TARGET[:, 2:].mean(axis=0))
 
 
-def test_every_tree_takes_the_newton_step_over_all_rows(spark):
+def split_gain(gradients, curvatures, goes_right):
+    sides = [(gradients[side].sum(), curvatures[side].sum()) for side in (goes_right, ~goes_right, slice(None))]
+    left, right, whole = (gradient**2 / (curvature + 1) for gradient, curvature in sides)
+    return left + right - whole if min(curvature for _, curvature in sides) >= 0.001 else 0
+
+
+def test_every_split_is_the_best_of_all_and_every_leaf_takes_the_newton_step(spark):
     dense_only = training_set(spark, SPARSE[:, :0])
-    model = BoostedTrees(n_trees=18, learning_rate=0.3, max_depth=3).fit(dense_only)
+    model = BoostedTrees(n_trees=22, learning_rate=0.3, max_depth=3).fit(dense_only)
     probabilities = scores_of(model, dense_only)
-    assert model.leaf_values.shape == (18, 5, 8) and np.all(probabilities[:, 3:] == [0, 1])
+    assert model.leaf_values.shape == (22, 5, 8) and np.all(probabilities[:, 3:] == [0, 1])
     for label in range(3):
         held = TARGET[:, label]
         margins = ONES * np.log(held.mean() / (1 - held.mean()))
         for features, cuts in zip(model.features[:, label], model.cuts[:, label]):
             thresholds, node = model.edges[features, cuts], np.zeros(N_ROWS, int)
-            for _ in range(3):
-                node = 2 * node + 1 + (DENSE[np.arange(N_ROWS), features[node]] > thresholds[node])
             fitted = 1 / (1 + np.exp(-margins))
+            for _ in range(3):
+                goes_right = DENSE[np.arange(N_ROWS), features[node]] > thresholds[node]
+                for own in node == np.unique(node)[:, None]:
+                    gain = partial(split_gain, (fitted - held)[own], (fitted * (1 - fitted))[own])
+                    best = max(gain(values > cut) for values, cuts in zip(DENSE[own].T, model.edges) for cut in cuts)
+                    assert gain(goes_right[own]) == pytest.approx(best, abs=1e-9)
+                node = 2 * node + 1 + goes_right
             margins -= 0.3 * (np.bincount(node, fitted - held) / (np.bincount(node, fitted * (1 - fitted)) + 1))[node]
         assert np.abs(probabilities[:, label] - 1 / (1 + np.exp(-margins))).max() < 1e-4
 
 
+def test_a_label_gets_the_same_trees_whatever_the_other_labels_and_the_shards(spark, monkeypatch):
+    learner, together = BoostedTrees(n_trees=3, max_depth=3), training_set(spark, SPARSE[:, :0])
+    expected = scores_of(learner.fit(together), together)[:, 1]
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 70)
+    apart = training_set(spark, SPARSE[:, :0], target=np.column_stack([TARGET[::-1, 0], TARGET[:, 1]]))
+    assert scores_of(learner.fit(apart), apart)[:, 1] == pytest.approx(expected, abs=1e-9)
+
+
 def test_trees_learn_a_pattern_that_no_line_separates(spark):
     points = np.random.default_rng(2).normal(size=(1_200, 2))
     ring = (np.linalg.norm(points, axis=1) < 1)[:, None]
     parts = (slice(900), slice(900, None))
     train, held_out = (training_set(spark, points[part, :0], points[part], ring[part]) for part in parts)
-    model = BoostedTrees(n_trees=12, learning_rate=0.5, n_candidates=510).fit(train)
+    model = BoostedTrees(n_trees=12, learning_rate=0.5).fit(train)
     assert ((scores_of(model, held_out) > 0.5) == ring[900:]).mean() > 0.95
 
 
