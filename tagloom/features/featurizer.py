@@ -12,20 +12,19 @@ from typing import Literal
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.features.embedding import Encoder
 from tagloom.features.svd import SVD_RANK, fit_directions, project
 from tagloom.features.tfidf import MAX_TERMS, MAX_TERMS_WITH_BIGRAMS, MIN_DOCUMENT_FREQUENCY, Vocabulary
 from tagloom.features.vectors import Shape, unit_length
-from tagloom.functions.arrays import strings
 from tagloom.functions.text import minimal_text
 from tagloom.functions.tokens import TokenSource, terms
 from tagloom.operators.cleaning import TextCleaner
-from tagloom.plans.bounded import collect_bounded
-
-MAX_DOC_TYPES = 10_000
+from tagloom.plans.bounded import broadcast_if_small, broadcast_weights
+from tagloom.plans.running import running_totals
+from tagloom.plans.storage import stored
 
 _TEXT_COLUMNS = {"full": "clean_text", "minimal": "minimal_text"}
 
@@ -95,12 +94,12 @@ class Preparer:
 
 @dataclass(frozen=True, eq=False)
 class Featurizer:
-    """A `FeatureSpec` with the vocabulary, latent directions and types of its training rows."""
+    """A `FeatureSpec` with the vocabulary, latent directions and numbered types of its training rows."""
 
     spec: FeatureSpec
     vocabulary: Vocabulary | None = None
     directions: np.ndarray | None = None
-    doc_types: tuple[str, ...] = ()
+    doc_types: DataFrame | None = None
     embedding_width: int = 0
 
     @classmethod
@@ -112,8 +111,7 @@ class Featurizer:
             tfidf = fitted.tfidf_only.transform(train)
             fitted = replace(fitted, directions=fit_directions(tfidf, len(vocabulary), spec.svd_rank))
         if spec.doc_type:
-            types = collect_bounded(train.select("doc_type").dropna().distinct(), MAX_DOC_TYPES, "the list of types")
-            fitted = replace(fitted, doc_types=tuple(sorted(types["doc_type"].to_pylist())))
+            fitted = replace(fitted, doc_types=_number_types(train))
         return fitted
 
     @property
@@ -128,20 +126,23 @@ class Featurizer:
     @property
     def shape(self) -> Shape:
         if self.spec.svd_rank:
-            return Shape(len(self.doc_types), self.directions.shape[1] + self.embedding_width)
-        return Shape(self.n_terms + len(self.doc_types), self.embedding_width)
+            return Shape(self.n_types, self.directions.shape[1] + self.embedding_width)
+        return Shape(self.n_terms + self.n_types, self.embedding_width)
 
-    @property
-    def type_index(self) -> Column:
-        """The number of the document's type; null for a null or unknown type."""
-        return (F.nullif(F.array_position(strings(self.doc_types), F.col("doc_type")), F.lit(0)) - 1).cast("int")
+    @cached_property
+    def n_types(self) -> int:
+        return self.doc_types.count() if self.spec.doc_type else 0
+
+    @cached_property
+    def _joinable_types(self) -> DataFrame:
+        return broadcast_if_small(self.doc_types)
 
     @cached_property
     def _shared_directions(self) -> Broadcast:
-        return self.vocabulary.spark.sparkContext.broadcast(np.ascontiguousarray(self.directions))
+        return broadcast_weights(self.vocabulary.spark, np.ascontiguousarray(self.directions))
 
     def transform(self, prepared: DataFrame) -> DataFrame:
-        """Add `indices`, `weights` and `dense`. Each row is computed on its own, without a shuffle."""
+        """Add `indices`, `weights` and `dense`; with types also `type_idx`, null for a null or unknown one."""
         indices, weights, dense = (F.array().cast(f"array<{kind}>") for kind in ("int", "double", "double"))
         if self.spec.svd_rank:
             dense = project(self.vocabulary.tfidf(self.spec.terms), self._shared_directions)
@@ -149,8 +150,16 @@ class Featurizer:
             prepared = prepared.withColumn("_tfidf", self.vocabulary.tfidf(self.spec.terms))
             indices, weights = F.col("_tfidf.indices"), F.col("_tfidf.weights")
         if self.spec.doc_type:
-            slot = F.array_compact(F.array(self.type_index + self.shape.n_sparse - len(self.doc_types)))
+            prepared = prepared.join(self._joinable_types, "doc_type", "left")
+            slot = F.array_compact(F.array(F.col("type_idx") + self.shape.n_sparse - self.n_types))
             indices, weights = F.concat(indices, slot), F.concat(weights, F.array_repeat(F.lit(1.0), F.size(slot)))
         if self.spec.embedding:
-            dense = F.concat(dense, unit_length(F.col("embedding"), self.embedding_width))
+            dense = F.concat(dense, unit_length(F.col("embedding")))
         return prepared.withColumns({"indices": indices, "weights": weights, "dense": dense}).drop("_tfidf")
+
+
+def _number_types(train: DataFrame) -> DataFrame:
+    """(doc_type, type_idx) in code point order. Types are free text, so there may be any number of them."""
+    types = train.select("doc_type", F.lit(0).alias("corpus")).dropna().distinct()
+    ranked = running_totals(types, ["corpus"], [F.col("doc_type")], {"rank": F.lit(1)})
+    return stored(ranked.select("doc_type", (F.col("rank") - 1).cast("int").alias("type_idx")))

@@ -76,7 +76,7 @@ def project(vector: Column, directions: Broadcast) -> Column:
 
     def coordinates(vectors: pa.Array) -> pa.Array:
         sparse = sparse_matrix(*to_cells(vectors.field("indices"), vectors.field("weights")), len(vectors))
-        return to_lists(multiply(sparse, directions.value, np.float64))
+        return to_lists(multiply(sparse, directions.value[0], np.float64))
 
     return F.arrow_udf(coordinates, "array<double>")(vector)
 

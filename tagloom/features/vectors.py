@@ -6,6 +6,7 @@ empty. Keeping them apart lets the dense part go through BLAS without an index f
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagloom.plans.blocks import Block
-from tagloom.plans.matrices import multiply, sparse_matrix, to_cells, to_lists, to_matrix, transposed_matrix, unit_rows
+from tagloom.plans.matrices import multiply, sparse_matrix, to_cells, to_matrix, transposed_matrix
 
 FEATURE_COLUMNS = ("indices", "weights", "dense")
 
@@ -31,13 +32,12 @@ class Shape(NamedTuple):
         return self.n_sparse + self.n_dense
 
 
-def unit_length(vector: Column, width: int) -> Column:
-    """A list of `width` numbers scaled to Euclidean length 1; zero stays zero."""
-
-    def scale(vectors: pa.Array) -> pa.Array:
-        return to_lists(unit_rows(to_matrix(vectors, width).astype(np.float64)))
-
-    return F.arrow_udf(scale, "array<double>")(vector)
+def unit_length(vector: Column) -> Column:
+    """A list of numbers scaled to Euclidean length 1 in double precision; zero stays zero."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, part: total + part.cast("double") * part))
+    # Outside the lambda, the length is computed once per row, not once per number.
+    divisors = F.array_repeat(F.greatest(length, F.lit(sys.float_info.min)), F.size(vector))
+    return F.zip_with(vector, divisors, lambda part, divisor: part / divisor)
 
 
 def joined_lists(shape: Shape) -> tuple[Column, Column]:

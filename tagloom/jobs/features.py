@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +12,17 @@ from pyspark.sql import functions as F
 from tagloom.features.embedding import SentenceModelEncoder
 from tagloom.features.featurizer import FUSED, LATENT, WORDS, WORDS_AND_PAIRS, WORDS_AND_TYPE, FeatureSpec, Featurizer
 from tagloom.features.sentence_models import ModelLoader, onnx_model
-from tagloom.features.svd import explained_variance
+from tagloom.features.svd import explained_variance, project
 from tagloom.features.tfidf import Vocabulary
 from tagloom.features.vectors import joined_lists, ml_vector
 from tagloom.functions.text import minimal_text
 from tagloom.jobs.inputs import Inputs
-from tagloom.plans.bounded import distribute
-from tagloom.plans.matrices import to_lists
-from tagloom.plans.parallel import spread
+from tagloom.plans.bounded import broadcast_weights, collect_bounded, distribute
+from tagloom.plans.matrices import to_lists, to_matrix
+from tagloom.plans.parallel import run_concurrently, spread
 from tagloom.plans.storage import checkpoint
 from tagloom.sources.outputs import OutputFolder
+from tagloom.sources.tables import UNLABELLED
 
 
 def _fitted(inputs: Inputs, docs: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, Featurizer]:
@@ -34,20 +38,52 @@ def _term_weights(prepared: DataFrame, vocabulary: Vocabulary, spec: FeatureSpec
     return vectors.select(*keys, entries.alias("term_idx", "term", "weight")).fillna({"term_idx": -1, "weight": 0.0})
 
 
-def fit_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _directions_table(featurizer: Featurizer) -> DataFrame:
+    terms = featurizer.vocabulary.table
+    directions = pa.table({"term": terms["term"], "idf": terms["idf"], "loadings": to_lists(featurizer.directions)})
+    return distribute(featurizer.vocabulary.spark, directions)
+
+
+def _stored_directions(directions: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    table = collect_bounded(directions, len(vocabulary), "the table of directions").sort_by("term")
+    if table["term"].to_pylist() != vocabulary.table["term"].to_pylist():
+        raise ValueError("the stored directions were fitted with another vocabulary")
+    loadings = table["loadings"].combine_chunks()
+    return to_matrix(loadings, len(loadings[0]) if len(loadings) else 0)
+
+
+def fit_vocabulary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_terms: int = WORDS.max_terms,
+    min_df: int = WORDS.min_df,
+) -> DataFrame:
     """Fit the term vocabulary with its inverse document frequencies, and write it."""
     inputs = Inputs(spark, data_dir)
-    vocabulary = Vocabulary.fit(inputs.cleaner.clean(spread(inputs.train_docs)), WORDS.terms)
+    vocabulary = Vocabulary.fit(inputs.cleaner.clean(spread(inputs.train_docs)), WORDS.terms, max_terms, min_df)
     return OutputFolder(spark, out_dir, "vocabulary").write("vocabulary", vocabulary.to_frame())
 
 
-def tfidf_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tfidf_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_terms: int = WORDS.max_terms,
+    min_df: int = WORDS.min_df,
+) -> DataFrame:
     """Give the unit-length TF-IDF weights of all documents. Writes them as Spark ML vectors, and the vocabulary."""
-    inputs = Inputs(spark, data_dir)
-    prepared, featurizer = _fitted(inputs, inputs.all_splits, WORDS)
+    inputs, out = Inputs(spark, data_dir), OutputFolder(spark, out_dir, "tfidf")
+    prepared, featurizer = _fitted(inputs, inputs.all_splits, replace(WORDS, max_terms=max_terms, min_df=min_df))
     vectors = featurizer.transform(prepared).select("split", "row_id", ml_vector(featurizer.shape).alias("features"))
-    OutputFolder(spark, out_dir, "tfidf").write_all(features=vectors, vocabulary=featurizer.vocabulary.to_frame())
-    return _term_weights(prepared, featurizer.vocabulary, WORDS, "split", "row_id")
+    stored = out.write_all(features=vectors, vocabulary=featurizer.vocabulary.to_frame())
+
+    vector = F.unwrap_udt("features")
+    entries = F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])).alias("term_idx", "weight")
+    # The size of a vocabulary is checked when it is fitted.
+    terms = F.broadcast(stored["vocabulary"].select("term_idx", "term"))
+    named = stored["features"].select("split", "row_id", entries).join(terms, "term_idx", "left")
+    return named.select("split", "row_id", "term_idx", "term", "weight").fillna({"term_idx": -1, "weight": 0.0})
 
 
 def tfidf_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +93,14 @@ def tfidf_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _term_weights(prepared, featurizer.vocabulary, WORDS_AND_PAIRS, "split", "row_id")
 
 
-def tfidf_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh the terms of the unlabelled documents with the saved model's frozen vocabulary."""
+def tfidf_saved_vocabulary(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Weigh the terms of the unlabelled documents with a frozen vocabulary.
+
+    That is the one in model_terms, unless `vocabulary_path` names a table such as `fit_vocabulary` writes.
+    """
     inputs = Inputs(spark, data_dir)
-    vocabulary = Vocabulary.from_frame(inputs.read("model_terms").select("term", "idf"))
+    terms = spark.read.parquet(str(vocabulary_path)) if vocabulary_path else inputs.read("model_terms")
+    vocabulary = Vocabulary.from_frame(terms.select("term", "idf"))
     cleaned = inputs.cleaner.clean(spread(inputs.unlabelled))
     return _term_weights(cleaned, vocabulary, WORDS, "row_id").drop("term_idx").fillna({"term": ""})
 
@@ -70,8 +110,7 @@ def tfidf_with_type(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     prepared, featurizer = _fitted(inputs, inputs.all_splits, WORDS_AND_TYPE)
     n_features = F.lit(featurizer.shape.n_features).alias("n_features")
-    type_idx = featurizer.type_index.alias("type_idx")
-    return featurizer.transform(prepared).select("split", "row_id", type_idx, n_features, "indices", "weights")
+    return featurizer.transform(prepared).select("split", "row_id", "type_idx", n_features, "indices", "weights")
 
 
 def embed_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,12 +128,10 @@ def embed_with_sentence_model(
     """Encode the opening of every document with a sentence model, loaded once per worker, in batches of 64.
 
     The model comes from `load_model`, such as `sentence_transformer()`, or from an export in `onnx_dir`.
-    Without either, the word vector table serves as the model.
     """
-    inputs = Inputs(spark, data_dir)
-    if load_model is None:
-        load_model = onnx_model(onnx_dir) if onnx_dir else inputs.encoder.as_sentence_model()
-    encoder = SentenceModelEncoder(load_model)
+    if not load_model and not onnx_dir:
+        raise ValueError("name a sentence model by load_model or onnx_dir; embed_text works without one")
+    inputs, encoder = Inputs(spark, data_dir), SentenceModelEncoder(load_model or onnx_model(onnx_dir))
     return encoder.embed(spread(inputs.corpora), minimal_text(F.col("text"))).select("corpus", "row_id", "embedding")
 
 
@@ -106,18 +143,56 @@ def fuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurizer.transform(prepared).select("split", "row_id", n_features, *joined_lists(featurizer.shape))
 
 
-def svd_reduce(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the TF-IDF vectors to 300 latent coordinates. Writes each term's share of the directions."""
+def svd_reduce(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, svd_rank: int = LATENT.svd_rank
+) -> DataFrame:
+    """Reduce the TF-IDF vectors to `svd_rank` latent coordinates. Writes each term's share of the directions."""
     inputs = Inputs(spark, data_dir)
-    prepared, featurizer = _fitted(inputs, inputs.all_splits, LATENT)
-    terms = featurizer.vocabulary.table
-    directions = pa.table({"term": terms["term"], "idf": terms["idf"], "loadings": to_lists(featurizer.directions)})
-    OutputFolder(spark, out_dir, "svd").write("directions", distribute(spark, directions))
+    prepared, featurizer = _fitted(inputs, inputs.all_splits, replace(LATENT, svd_rank=svd_rank))
+    OutputFolder(spark, out_dir, "svd").write("directions", _directions_table(featurizer))
     return featurizer.transform(prepared).select("split", "row_id", F.col("dense").alias("coordinates"))
 
 
-def svd_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def svd_explained_variance(spark: SparkSession, data_dir: str, svd_rank: int = LATENT.svd_rank) -> DataFrame:
     """Report how much of the training rows' TF-IDF variance each latent component keeps."""
     inputs = Inputs(spark, data_dir)
-    train, featurizer = _fitted(inputs, inputs.train_docs, LATENT)
+    train, featurizer = _fitted(inputs, inputs.train_docs, replace(LATENT, svd_rank=svd_rank))
     return explained_variance(featurizer.tfidf_only.transform(train), featurizer.transform(train))
+
+
+def vectorize_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Vectorise the unlabelled documents with what earlier jobs have stored, and write the table document_features.
+
+    `store_dir`, by default the data folder, holds the outputs of `fit_vocabulary`, `svd_reduce` and `embed_text`.
+    Nothing is fitted. Only the documents that have no stored embedding are encoded.
+    """
+    inputs, store = Inputs(spark, data_dir), Inputs(spark, store_dir or data_dir)
+    vocabulary = Vocabulary.from_frame(spark.read.parquet(store.path("vocabulary")))
+    directions = broadcast_weights(spark, _stored_directions(spark.read.parquet(store.path("directions")), vocabulary))
+
+    docs = inputs.unlabelled.select("row_id", "doc_type", "text")
+    known = spark.read.parquet(store.path("embeddings")).where(F.col("corpus") == UNLABELLED)
+    fresh = inputs.encoder.embed(docs.join(known, "row_id", "left_anti"), minimal_text(F.col("text")))
+    embeddings = known.select("row_id", "embedding").union(fresh.select("row_id", "embedding"))
+    prepared = inputs.preparer.prepare(spread(docs), WORDS).join(embeddings, "row_id")
+
+    featurizer = Featurizer(FUSED, vocabulary, embedding_width=inputs.encoder.width)
+    vectors = featurizer.transform(prepared).select(
+        "row_id",
+        F.lit(featurizer.shape.n_features).alias("n_features"),
+        *joined_lists(featurizer.shape),
+        project(F.struct("indices", "weights"), directions).alias("coordinates"),
+    )
+    return OutputFolder(spark, out_dir, "vectors").write("document_features", vectors)
+
+
+def vectorize_from_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the vocabulary, the latent directions and the embeddings, then run `vectorize_documents` on that store."""
+    inputs, store = Inputs(spark, data_dir), OutputFolder(spark, out_dir, "feature-store")
+    (_, featurizer), _ = run_concurrently(
+        spark, lambda: _fitted(inputs, inputs.train_docs, LATENT), lambda: embed_text(spark, data_dir, store.root)
+    )
+    store.write_all(vocabulary=featurizer.vocabulary.to_frame(), directions=_directions_table(featurizer))
+    return vectorize_documents(spark, data_dir, store.root, store.root)

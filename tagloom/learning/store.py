@@ -30,7 +30,7 @@ from tagloom.plans.parallel import map_concurrently
 from tagloom.sources import files
 from tagloom.sources.outputs import claim, write_output
 
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 # The most term weights that an imported model may have: 1 GB in double precision.
 MAX_COEFFICIENTS = 2**27
 
@@ -58,6 +58,8 @@ def save_model(spark: SparkSession, model: TextModel, path: str) -> None:
     tables = {name: _array_frame(spark, array) for name, array in arrays.items()}
     if featurizer.spec.text:
         tables["vocabulary"] = featurizer.vocabulary.to_frame()
+    if featurizer.spec.doc_type:
+        tables["doc_types"] = featurizer.doc_types
     if featurizer.spec.text == "full":
         tables["lexicon"] = model.preparer.cleaner.lexicon.frame
     if featurizer.spec.embedding and isinstance(encoder, WordVectorEncoder):
@@ -71,7 +73,6 @@ def save_model(spark: SparkSession, model: TextModel, path: str) -> None:
     manifest = {
         "format": FORMAT_VERSION,
         "features": asdict(featurizer.spec),
-        "doc_types": featurizer.doc_types,
         "embedding_width": featurizer.embedding_width,
         "encoder_chars": encoder.max_chars if "word_vectors" in tables else None,
         "classifier": type(classifier).__name__,
@@ -102,7 +103,7 @@ def load_model(spark: SparkSession, path: str, encoder: Encoder | None = None) -
         spec,
         Vocabulary.from_frame(tables["vocabulary"]) if spec.text else None,
         arrays.pop("directions", None),
-        tuple(manifest["doc_types"]),
+        tables.get("doc_types"),
         manifest["embedding_width"],
     )
     if manifest["classifier"] == PerLabelModels.__name__:

@@ -63,9 +63,3 @@ def multiply(sparse: SimpleNamespace, dense: np.ndarray, dtype: type = np.float3
             part = slice(start, start + step)
             product[members[part]] = np.matmul(values[part, None], dense.take(columns[part], axis=0))[:, 0]
     return product
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1; zero rows stay zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)

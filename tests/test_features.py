@@ -2,17 +2,22 @@
 
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tagloom.features.embedding import SentenceModelEncoder, WordVectorEncoder
+from tagloom.features.featurizer import FeatureSpec, Featurizer, Preparer
 from tagloom.features.tfidf import Vocabulary
 from tagloom.functions.text import minimal_text
 from tagloom.functions.tokens import TokenSource, terms
 from tagloom.jobs import features, features_sql
+from tagloom.jobs.inputs import Inputs
 from tagloom.plans import matrices
+from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import tfidf_matrices
 from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 
@@ -83,9 +88,47 @@ def test_a_sentence_model_is_loaded_once_per_worker_and_gets_cut_texts_in_batche
     assert set(Counter((tmp_path / "loads").read_text().split()).values()) == {1}
 
 
-def test_word_vectors_served_as_a_sentence_model_give_the_same_embeddings(jobs, awkward_dir):
-    expected = run_sql(features_sql.EMBED_TEXT, awkward_dir).drop_columns("n_known")
-    assert_same_rows(jobs.result(features.embed_with_sentence_model, awkward_dir), expected, 2e-7)
+def test_the_sentence_model_job_encodes_every_document_and_needs_a_model(spark, awkward_dir):
+    def load_model():
+        return SimpleNamespace(encode=lambda batch, batch_size: [[len(text), 1] for text in batch])
+
+    inputs = Inputs(spark, awkward_dir)
+    lengths = inputs.corpora.select("corpus", "row_id", F.length(minimal_text(F.col("text"))).alias("length"))
+    expected = [(corpus, row_id, [min(length, 1_000), 1]) for corpus, row_id, length in rows_of(lengths)]
+    assert rows_of(features.embed_with_sentence_model(spark, awkward_dir, load_model)) == expected
+    with pytest.raises(ValueError, match="name a sentence model"):
+        features.embed_with_sentence_model(spark, awkward_dir)
+
+
+def test_types_beyond_any_broadcast_are_numbered_by_a_join(spark):
+    docs = spark.range(210_000).withColumn("doc_type", F.format_string("type %06d", "id"))
+    featurizer = Featurizer.fit(docs.where("id > 0"), FeatureSpec(text=None, doc_type=True), Preparer())
+    misplaced = featurizer.transform(docs).where("indices != array(cast(id - 1 AS int))")
+    assert featurizer.shape.n_features == 209_999 and rows_of(misplaced.select("id", "indices")) == [(0, [])]
+
+
+def test_a_vocabulary_fitted_with_own_settings_vectorises_new_documents(spark, awkward_dir, tmp_path):
+    assert features.fit_vocabulary(spark, awkward_dir, tmp_path, max_terms=5).count() == 5
+    later = features.tfidf_saved_vocabulary(spark, awkward_dir, tmp_path / "vocabulary.parquet")
+    at_once = features.tfidf_features(spark, awkward_dir, max_terms=5).where("split = 'test'").fillna({"term": ""})
+    assert_same_rows(later.toArrow(), at_once.select(later.columns).toArrow())
+
+
+def test_a_store_gives_the_vectors_of_the_first_fit_and_new_documents_are_encoded(spark, awkward_dir, tmp_path):
+    vectors = features.vectorize_from_store(spark, awkward_dir, tmp_path / "store").toArrow()
+    expected = run_sql(f"SELECT * EXCLUDE split FROM ({features_sql.FUSE_FEATURES}) WHERE split = 'test'", awkward_dir)
+    assert_same_rows(vectors.drop_columns("coordinates"), expected, 2e-7)
+    loadings = np.array([row[2] for row in rows_of(spark.read.parquet(f"{tmp_path}/store/directions.parquet"))])
+    for row in vectors.to_pylist():
+        assert row["coordinates"] == pytest.approx(row["weights"][:-384] @ loadings[row["indices"][:-384]], abs=1e-9)
+
+    # Row 15 is in the store with its earlier text, and row 999 is a new document with that text.
+    _, *document = pq.read_table(f"{awkward_dir}/unlabelled_docs.parquet").to_pylist()[15].values()
+    later_dir = write_awkward_tables(tmp_path, labelled_docs=[], unlabelled_docs=[(15,), (999, *document)])
+    later = features.vectorize_documents(spark, later_dir, f"{tmp_path}/store")
+    emptied, new = rows_of(later.select("row_id", "weights"))
+    earlier = next(row["weights"] for row in vectors.to_pylist() if row["row_id"] == 15)
+    assert emptied[1] == earlier[-384:] and new[1] == pytest.approx(earlier, abs=1e-6)
 
 
 def test_the_stored_feature_table_holds_the_returned_weights(spark, awkward_dir, tmp_path):
