@@ -5,6 +5,9 @@ The train_* jobs return one row per validation document and dictionary label.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tagloom.learning import validation
 from tagloom.learning.baseline import commonest_labels
 from tagloom.learning.boosting import BoostedTrees
 from tagloom.learning.calibration import CalibratedSVM
-from tagloom.learning.linear import LinearSVM, Logistic
+from tagloom.learning.linear import C_GRID, LinearSVM, Logistic
 from tagloom.learning.store import save_model
 from tagloom.learning.study import OVERSAMPLED, PATIENT_SVM, RECOMMENDED
 from tagloom.learning.workbench import Recipe, Trial, union_all
@@ -37,9 +40,9 @@ def _validation_cells(inputs: Inputs, recipe: Recipe) -> DataFrame:
     return cells if trial.model.classifier.boundary == 0 else cells.withColumnRenamed("score", "probability")
 
 
-def _sweep(inputs: Inputs, recipe: Recipe, out_dir: str | None) -> DataFrame:
+def _sweep(inputs: Inputs, recipe: Recipe, out_dir: str | None, c_values: Sequence[float]) -> DataFrame:
     with inputs.workbench(recipe.features) as bench:
-        sweep = bench.sweep(recipe)
+        sweep = bench.sweep(recipe, sorted(set(c_values)))
     save_model(inputs.spark, sweep.best.model, OutputFolder(inputs.spark, out_dir, "sweep").path("model"))
     return sweep.results
 
@@ -98,9 +101,16 @@ def train_oversampled_svm(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _validation_cells(inputs, OVERSAMPLED)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train gradient-boosted trees on the 300 latent coordinates."""
-    return _validation_cells(Inputs(spark, data_dir), Recipe(LATENT, BoostedTrees()))
+def train_boosted_trees(
+    spark: SparkSession,
+    data_dir: str,
+    svd_rank: int = LATENT.svd_rank,
+    n_trees: int = BoostedTrees.n_trees,
+    learning_rate: float = BoostedTrees.learning_rate,
+) -> DataFrame:
+    """Train gradient-boosted trees on the latent coordinates."""
+    recipe = Recipe(replace(LATENT, svd_rank=svd_rank), BoostedTrees(n_trees, learning_rate))
+    return _validation_cells(Inputs(spark, data_dir), recipe)
 
 
 def train_calibrated_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +118,19 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validation_cells(Inputs(spark, data_dir), Recipe(WORDS, CalibratedSVM())).drop("predicted")
 
 
-def sweep_c(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search six values of C for the TF-IDF support vector classifiers. Saves the best model."""
-    results = _sweep(Inputs(spark, data_dir), Recipe(WORDS, LinearSVM()), out_dir)
+def sweep_c(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, c_values: Sequence[float] = C_GRID
+) -> DataFrame:
+    """Search the values of C for the TF-IDF support vector classifiers. Saves the best model."""
+    results = _sweep(Inputs(spark, data_dir), Recipe(WORDS, LinearSVM()), out_dir, c_values)
     return results.select("c", *_POOLED, "f1_micro", "f1_macro", "is_best")
 
 
-def sweep_c_fused(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search six values of C for the fused model, tuning thresholds for each. Saves the best model with its own."""
-    results = _sweep(Inputs(spark, data_dir), Recipe(FUSED, PATIENT_SVM, "hamming"), out_dir)
+def sweep_c_fused(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, c_values: Sequence[float] = C_GRID
+) -> DataFrame:
+    """Search the values of C for the fused model, tuning thresholds for each. Saves the best model with its own."""
+    results = _sweep(Inputs(spark, data_dir), Recipe(FUSED, PATIENT_SVM, "hamming"), out_dir, c_values)
     return results.select("c", *_POOLED, "is_best")
 
 

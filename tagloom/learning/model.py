@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tagloom.features.featurizer import Featurizer, Preparer
 from tagloom.functions.arrays import constant, strings
 from tagloom.functions.decisions import just_above
 from tagloom.functions.tokens import regroup
-from tagloom.learning.base import Classifier
+from tagloom.learning.base import Classifier, sigmoid
 from tagloom.learning.linear import LinearModel
 from tagloom.operators.scores import decide
+from tagloom.operators.thresholds import candidate_grid
+from tagloom.plans.bounded import broadcast_weights
 from tagloom.plans.matrices import to_cells
 
 
@@ -44,6 +47,15 @@ class TextModel:
         untuned = dict.fromkeys(self.labels, just_above(self.classifier.boundary))
         return constant(untuned | (self.thresholds or {}), "map<string,double>")
 
+    def threshold_grid(self, n_steps: int) -> list[float]:
+        """The thresholds to try: margins from -1 to 1 on the scale of the scores, or else even steps within (0, 1)."""
+        margins, classifier = candidate_grid(n_steps), self.classifier
+        if classifier.boundary == 0:
+            return margins
+        if isinstance(classifier, LinearModel) and len(classifier.slopes) == 1:
+            return sigmoid(np.array(margins)).tolist()
+        return [step / (n_steps + 1) for step in range(1, n_steps + 1)]
+
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
         """Add the features and the `score_vector` to documents that have been through the preparer."""
         return self.classifier.score(self.featurizer.transform(prepared))
@@ -64,7 +76,7 @@ class TextModel:
         # A calibrated model has one margin per fold; their mean stands for them.
         per_fold = classifier.coefficients.reshape(len(classifier.coefficients), -1, len(self.labels))
         vocabulary = self.featurizer.vocabulary.table["term"]
-        shared = docs.sparkSession.sparkContext.broadcast((per_fold.mean(axis=1), vocabulary))
+        shared = broadcast_weights(docs.sparkSession, per_fold.mean(axis=1), vocabulary)
 
         def positive_terms(label_idx: pa.Array, indices: pa.Array, weights: pa.Array) -> pa.Array:
             coefficients, terms = shared.value

@@ -23,14 +23,15 @@ from tagloom.features.featurizer import (
 )
 from tagloom.learning.baseline import CommonestLabels
 from tagloom.learning.boosting import BoostedTrees
-from tagloom.learning.linear import LinearSVM, Logistic
+from tagloom.learning.linear import C_GRID, LinearSVM, Logistic
 from tagloom.learning.model import TextModel
 from tagloom.learning.store import load_model, save_model
 from tagloom.learning.workbench import Recipe, ThresholdRule, Trial, Workbench
 from tagloom.operators.evaluation import mark_best
 from tagloom.plans.parallel import map_concurrently
+from tagloom.sources import files
 from tagloom.sources.experiment_log import ExperimentLog
-from tagloom.sources.outputs import OutputFolder
+from tagloom.sources.outputs import OutputFolder, write_output
 
 logger = logging.getLogger(__name__)
 
@@ -44,16 +45,18 @@ OVERSAMPLED = replace(RECOMMENDED, oversample=True)
 class Experiment:
     """A recipe and its place in the study.
 
-    With `sweeps_c` it searches C. With a `parent` it takes that experiment's C or, with `reuses_model`,
-    that experiment's classifier, so that only the thresholds are new.
+    It searches its `c_values`, if it has any. With a `parent` it takes that experiment's C or, with `reuses_model`,
+    that experiment's classifier, so that only the thresholds are new. With `scores_out_of_fold` it stores such
+    scores even if its thresholds do not need them.
     """
 
     description: str
     change_note: str
     recipe: Recipe
-    sweeps_c: bool = False
+    c_values: tuple[float, ...] = ()
     parent: int | None = None
     reuses_model: bool = False
+    scores_out_of_fold: bool = False
 
 
 def _tuned(features: FeatureSpec, rule: ThresholdRule = "hamming") -> Recipe:
@@ -66,7 +69,7 @@ EXPERIMENTS = {
     2: Experiment("words and pairs, logistic", "word pairs added", Recipe(WORDS_AND_PAIRS, Logistic())),
     3: Experiment("words, SVM", "margin classifier", Recipe(WORDS)),
     4: Experiment("words, balanced SVM", "classes weigh the same", Recipe(WORDS, LinearSVM(balanced=True))),
-    5: Experiment("words, SVM, best C", "C searched", Recipe(WORDS), sweeps_c=True),
+    5: Experiment("words, SVM, best C", "C searched", Recipe(WORDS), c_values=C_GRID),
     6: Experiment("words, SVM, tuned", "thresholds from validation rows", _tuned(WORDS), parent=5, reuses_model=True),
     7: Experiment("words and type, SVM, tuned", "one-hot type added", _tuned(WORDS_AND_TYPE), parent=5),
     8: Experiment("embedding, SVM, tuned", "embedding instead of words", _tuned(EMBEDDING), parent=5),
@@ -74,16 +77,40 @@ EXPERIMENTS = {
     10: Experiment("latent coordinates, boosted trees", "non-linear learner", Recipe(LATENT, BoostedTrees())),
     11: Experiment("minimal text, SVM", "only markup and case cleaned", Recipe(MINIMAL_WORDS), parent=5),
     12: Experiment("words, SVM, tuned", "tuned out of fold", _tuned(WORDS, "out_of_fold"), parent=5, reuses_model=True),
-    13: Experiment("fused, SVM, best C, tuned", "C searched again", _tuned(FUSED), sweeps_c=True),
+    13: Experiment("fused, SVM, best C, tuned", "C searched again", _tuned(FUSED), c_values=C_GRID),
     14: Experiment("fused, oversampled SVM, tuned", "rare-label rows repeated", OVERSAMPLED, parent=13),
     15: Experiment("fused, SVM, tuned", "thresholds maximise F1", _tuned(FUSED, "f1"), parent=13, reuses_model=True),
 }
+# What each experiment is called in run_scores: after the job that fits the same model, where there is one.
+RUN_NAMES = {
+    0: "topk_baseline",
+    1: "train_logreg",
+    2: "train_logreg_bigrams",
+    3: "train_linear_svm",
+    4: "train_balanced_svm",
+    5: "sweep_c",
+    6: "sweep_c_tuned",
+    7: "train_svm_with_type",
+    8: "train_embedding_svm",
+    9: "train_fused_svm",
+    10: "train_boosted_trees",
+    11: "minimal_text_svm",
+    12: "oof_thresholds",
+    13: "sweep_c_fused",
+    14: "train_oversampled_svm",
+    15: "sweep_c_fused_f1",
+}
+
+
+def write_run_scores(out: OutputFolder, run_name: str, cells: DataFrame) -> None:
+    """Store one run in the table run_scores, in place of an earlier run of that name."""
+    write_output(out.spark, cells.write.format("parquet"), f"{out.table_path('run_scores')}/run_name={run_name}")
 
 
 class Study:
-    """Experiments with their models, results and log in one folder.
+    """Experiments with their models, scores, results and log in one folder.
 
-    An experiment is finished once it is in the log, which happens after its model and its result are
+    An experiment is finished once it is in the log, which happens after all its other outputs are
     stored. A stopped study therefore goes on where it was, and repeats nothing that was finished.
     """
 
@@ -115,12 +142,20 @@ class Study:
     def feature_specs(self, numbers: Iterable[int]) -> list[FeatureSpec]:
         return [self.experiments[exp_no].recipe.features for exp_no in numbers]
 
-    def run(self, bench: Workbench, pending: list[int]) -> None:
-        """Run the `pending` experiments side by side, each after its parent."""
+    def bind_to(self, corpus: DataFrame, *settings: object) -> None:
+        """Note a checksum of corpus and settings, or refuse any that finished experiments did not run on."""
+        totals = corpus.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id", "doc_type", "text", "label_set"))).first()
+        checksum, path = str((*totals, *settings)), self.out.path("_corpus_checksum")
+        if files.exists(self.spark, path) and files.read_text(self.spark, path) != checksum and self.finished():
+            raise ValueError(f"the study in {self.out.root} ran on other documents or settings; choose a new folder")
+        files.write_text(self.spark, path, checksum)
+
+    def run(self, bench: Workbench, pending: list[int], unlabelled: DataFrame | None = None) -> None:
+        """Run the `pending` experiments side by side, each after its parent. Each also scores any `unlabelled` rows."""
         parents = {exp_no: self.experiments[exp_no].parent for exp_no in pending}
 
         def run_with_children(exp_no: int) -> None:
-            self._record(exp_no, *self._fit(bench, self.experiments[exp_no]))
+            self._record(exp_no, *self._fit(bench, self.experiments[exp_no]), unlabelled)
             map_concurrently(self.spark, run_with_children, [child for child in pending if parents[child] == exp_no])
 
         map_concurrently(self.spark, run_with_children, [root for root in pending if parents[root] not in pending])
@@ -135,18 +170,22 @@ class Study:
     def _fit(self, bench: Workbench, experiment: Experiment) -> tuple[Trial, float | None]:
         """The validated model and the C that it was fitted with."""
         recipe, fitted = experiment.recipe, None
-        if experiment.sweeps_c:
-            sweep = bench.sweep(recipe)
+        if experiment.c_values:
+            sweep = bench.sweep(recipe, experiment.c_values)
             return sweep.best, sweep.best_c
         if experiment.parent is not None:
             recipe = recipe.with_c(self._results(experiment.parent).first().c)
         if experiment.reuses_model:
             fitted = load_model(self.spark, self._model_path(experiment.parent), bench.preparer.encoder)
-        return bench.run(recipe, fitted), getattr(recipe.learner, "c", None)
+        trial = bench.run(recipe, fitted)
+        if experiment.scores_out_of_fold and trial.out_of_fold is None:
+            trial = replace(trial, out_of_fold=bench.out_of_fold_scores(recipe))
+        return trial, getattr(recipe.learner, "c", None)
 
-    def _record(self, exp_no: int, trial: Trial, c: float | None) -> None:
+    def _record(self, exp_no: int, trial: Trial, c: float | None, unlabelled: DataFrame | None) -> None:
         experiment = self.experiments[exp_no]
         save_model(self.spark, trial.model, self._model_path(exp_no))
+        write_run_scores(self.out, RUN_NAMES.get(exp_no, f"study_{exp_no}"), trial.score_cells(unlabelled))
         result = trial.metrics().select(
             F.lit(exp_no).alias("exp_no"),
             F.lit(experiment.description).alias("description"),

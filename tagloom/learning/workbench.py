@@ -23,15 +23,18 @@ from tagloom.operators.evaluation import evaluate, mark_best
 from tagloom.operators.labels import count_labels
 from tagloom.operators.sampling import SEED, VAL_SHARE, split_column, with_copies, with_fold
 from tagloom.operators.scores import apply_thresholds, decide
-from tagloom.operators.thresholds import Objective, tune_thresholds
+from tagloom.operators.thresholds import N_CANDIDATES, Objective, tune_thresholds
 from tagloom.plans.bounded import collect_bounded
 from tagloom.plans.parallel import map_concurrently, run_concurrently, spread
 from tagloom.plans.storage import checkpoint
+from tagloom.sources.experiment_log import now_utc
 
 ThresholdRule = Literal["default", "hamming", "f1", "out_of_fold"]
 
 TUNING_FOLDS = 3
 
+_SMALLEST_PROBABILITY = 1e-300
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -39,13 +42,14 @@ class Recipe:
 
     `thresholds` is 'default' for no tuning, 'hamming' or 'f1' for tuning on the validation rows, which
     flatters the validation result, or 'out_of_fold' for Hamming tuning that leaves them untouched.
-    `oversample` gives rows with rare labels the weight of several copies.
+    `oversample` gives rows with rare labels the weight of several copies. Tuning tries `n_steps` thresholds.
     """
 
     features: FeatureSpec = WORDS
     learner: Learner = LinearSVM()
     thresholds: ThresholdRule = "default"
     oversample: bool = False
+    n_steps: int = N_CANDIDATES
 
     def __post_init__(self) -> None:
         if self.thresholds not in get_args(ThresholdRule):
@@ -57,10 +61,11 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Trial:
-    """A model with its stored scores on labelled documents, usually the validation rows."""
+    """A model with its stored scores on labelled documents, usually the validation rows, and any out-of-fold ones."""
 
     model: TextModel
     scored: DataFrame
+    out_of_fold: DataFrame | None = None
 
     @property
     def decided(self) -> DataFrame:
@@ -83,10 +88,28 @@ class Trial:
             (F.col("score") >= threshold).alias("predicted"),
         )
 
-    def tuned(self, objective: Objective, scored: DataFrame | None = None) -> Trial:
-        """With thresholds that are tuned on `scored`, or else on this trial's own documents."""
-        scored = self.scored if scored is None else scored
-        return self.with_thresholds(tune_thresholds(scored, self.model.labels, objective))
+    def score_cells(self, unlabelled: DataFrame | None = None) -> DataFrame:
+        """The trial's scores, and the model's for `unlabelled` documents, in the layout of one run of run_scores.
+
+        That table holds margins, so a probability is stored as its log odds.
+        """
+        test = None if unlabelled is None else self.model.score(spread(unlabelled))
+        stages = {"val": self.scored, "oof": self.out_of_fold, "test": test}
+        cells = [
+            scored.select("row_id", F.lit(stage).alias("stage"), F.inline("scores"))
+            for stage, scored in stages.items()
+            if scored is not None
+        ]
+        score = F.col("score")
+        if self.model.classifier.boundary:
+            score = F.log(score + _SMALLEST_PROBABILITY) - F.log(1 - score + _SMALLEST_PROBABILITY)
+        return union_all(cells).withColumns({"score": score, "scored_at": now_utc()})
+
+    def tuned(self, objective: Objective, out_of_fold: DataFrame | None = None, n_steps: int = N_CANDIDATES) -> Trial:
+        """With thresholds that are tuned on the `out_of_fold` scores, or else on this trial's own documents."""
+        scored = self.scored if out_of_fold is None else out_of_fold
+        thresholds = tune_thresholds(scored, self.model.labels, objective, grid=self.model.threshold_grid(n_steps))
+        return replace(self, out_of_fold=out_of_fold).with_thresholds(thresholds)
 
     def with_thresholds(self, thresholds: DataFrame) -> Trial:
         table = collect_bounded(thresholds.select("label", "threshold"), len(self.model.labels), "the threshold table")
@@ -184,8 +207,9 @@ class Workbench:
 
         if recipe.thresholds == "out_of_fold":
             trial, out_of_fold = run_concurrently(self.spark, validate, lambda: self.out_of_fold_scores(recipe))
-            return trial.tuned("hamming", out_of_fold)
-        return validate() if recipe.thresholds == "default" else validate().tuned(recipe.thresholds)
+            return trial.tuned("hamming", out_of_fold, recipe.n_steps)
+        trial = validate()
+        return trial if recipe.thresholds == "default" else trial.tuned(recipe.thresholds, n_steps=recipe.n_steps)
 
     def fold_trials(self, recipe: Recipe, rows: DataFrame, k: int) -> list[Trial]:
         """For each of `k` folds of `rows`: a fit on the other folds, vocabulary included, scored on that fold."""
@@ -220,7 +244,8 @@ class Workbench:
         if recipe.thresholds == "default" or not self.labels:
             thresholds, decided = None, decide(scored, joint.model.threshold_map)
         else:
-            thresholds = checkpoint(tune_thresholds(scored, self.labels, recipe.thresholds, ["c"]))
+            grid = joint.model.threshold_grid(recipe.n_steps)
+            thresholds = checkpoint(tune_thresholds(scored, self.labels, recipe.thresholds, ["c"], grid))
             decided = apply_thresholds(scored, thresholds, ["c"])
 
         results = checkpoint(mark_best(evaluate(decided, n_labels, ["c"]), "c"))

@@ -33,6 +33,9 @@ def candidate_grid(n_candidates: int = N_CANDIDATES) -> list[float]:
     return [-1 + 2 * i / (n_candidates - 1) for i in range(n_candidates)]
 
 
+MARGIN_GRID = tuple(candidate_grid())
+
+
 def score_events(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Flatten scored documents to (keys, label, score, held).
 
@@ -49,17 +52,17 @@ def candidate_outcomes(
     scored: DataFrame,
     labels: Sequence[str],
     keys: Sequence[str] = (),
-    n_candidates: int = N_CANDIDATES,
+    grid: Sequence[float] = MARGIN_GRID,
     off_grid: Sequence[float] = (),
 ) -> DataFrame:
     """Per key, dictionary label and threshold: grid_idx, n_docs, tp, fp, fn, n_errors and f1.
 
-    The thresholds are the candidate grid and those of `off_grid`, which have no grid_idx.
+    The thresholds are those of the ascending `grid` and those of `off_grid`, which have no grid_idx.
     """
-    grid = {threshold: grid_idx for grid_idx, threshold in enumerate(candidate_grid(n_candidates))}
+    positions = {threshold: grid_idx for grid_idx, threshold in enumerate(grid)}
     cutoffs = sorted({*grid, *off_grid})
     candidates = constant(
-        [{"threshold": cutoff, "grid_idx": grid.get(cutoff)} for cutoff in cutoffs],
+        [{"threshold": cutoff, "grid_idx": positions.get(cutoff)} for cutoff in cutoffs],
         "array<struct<threshold: double, grid_idx: int>>",
     )
     has_score, held, is_total = F.col("n_reached").isNotNull(), F.col("held"), F.isnull("label")
@@ -112,10 +115,10 @@ def tune_thresholds(
     labels: Sequence[str],
     objective: Objective = "hamming",
     keys: Sequence[str] = (),
-    n_candidates: int = N_CANDIDATES,
+    grid: Sequence[float] = MARGIN_GRID,
 ) -> DataFrame:
     """The best threshold per key and label, with its outcome. A score that equals it predicts the label."""
-    return best_thresholds(candidate_outcomes(scored, labels, keys, n_candidates), objective, keys)
+    return best_thresholds(candidate_outcomes(scored, labels, keys, grid), objective, keys)
 
 
 def threshold_bias(threshold: Column) -> Column:

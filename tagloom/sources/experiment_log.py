@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,11 @@ from tagloom.sources import files
 from tagloom.sources.tables import SCHEMAS
 
 
+def now_utc() -> Column:
+    """The current time as the tables store it: in UTC, without a zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+
+
 class ExperimentLog:
     """A Parquet table in the layout of study_log, for one writer at a time. Stored files are never rewritten."""
 
@@ -41,8 +46,7 @@ class ExperimentLog:
     def append_results(self, results: DataFrame, study_id: int) -> None:
         """Log a study's results: rows of exp_no, description, change_note and the metrics, which are rounded."""
         entry_id = F.row_number().over(Window.orderBy("exp_no")).cast("bigint") + (self.next_id("entry_id") - 1)
-        now_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
         rounded = {metric: F.bround(metric, METRIC_DECIMALS) for metric in METRICS}
         self.append_entries(
-            results.withColumns({"entry_id": entry_id, "study_id": F.lit(study_id), "logged_at": now_utc, **rounded})
+            results.withColumns({"entry_id": entry_id, "study_id": F.lit(study_id), "logged_at": now_utc(), **rounded})
         )

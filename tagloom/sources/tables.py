@@ -41,7 +41,10 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Dat
 
 
 class Tables:
-    """The tables in one data folder. `text_col` and `type_col` name the corpora's text and type columns."""
+    """The tables in one data folder, or in several that commas separate, of which the first to hold a table counts.
+
+    `text_col` and `type_col` name the corpora's text and type columns.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, text_col: str = "text", type_col: str = "doc_type"):
         self.spark = spark
@@ -49,7 +52,11 @@ class Tables:
         self._source_columns = {name: name for name in DOCUMENT_COLUMNS} | {"text": text_col, "doc_type": type_col}
 
     def path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        whole = f"{self.data_dir}/{name}.parquet"
+        if "," not in whole:
+            return whole
+        choices = [whole, *(f"{folder}/{name}.parquet" for folder in str(self.data_dir).split(","))]
+        return next((path for path in choices if files.exists(self.spark, path)), whole)
 
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))

@@ -4,6 +4,7 @@ import csv
 import json
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.features.embedding import SentenceModelEncoder
 from tagloom.features.featurizer import EMBEDDING, FUSED, NO_FEATURES, WORDS, FeatureSpec, Preparer
-from tagloom.jobs import study, tagging, thresholds, training_sql
+from tagloom.jobs import evaluation, experiments, study, tagging, thresholds, training_sql
 from tagloom.jobs.inputs import Inputs
 from tagloom.learning.baseline import CommonestLabels
 from tagloom.learning.boosting import BoostedTrees
@@ -22,6 +23,7 @@ from tagloom.learning.store import IncompleteModelError, load_model, save_model
 from tagloom.learning.workbench import Recipe, Workbench
 from tagloom.operators.cleaning import TextCleaner
 from tagloom.sources.submission import read_submission
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 RECIPES = {
@@ -58,7 +60,10 @@ def test_a_reloaded_model_tags_raw_documents_identically(spark, inputs, bench, t
 
 
 def test_a_model_with_a_sentence_encoder_needs_that_encoder_to_be_loaded(spark, inputs, tmp_path):
-    encoder = SentenceModelEncoder(inputs.encoder.as_sentence_model())
+    def count_letters(batch, batch_size):
+        return [[text.count(letter) for letter in "aeprw"] for text in batch]
+
+    encoder = SentenceModelEncoder(lambda: SimpleNamespace(encode=count_letters), width=5)
     with Workbench.of(inputs.docs, Preparer(TextCleaner.english(spark), encoder), [FUSED]) as own_bench:
         model = own_bench.run(Recipe(FUSED, LinearSVM(c=0.1))).model
     save_model(spark, model, str(tmp_path))
@@ -68,6 +73,19 @@ def test_a_model_with_a_sentence_encoder_needs_that_encoder_to_be_loaded(spark,
     assert rows_of(reloaded.tag(inputs.unlabelled)) == rows_of(model.tag(inputs.unlabelled))
 
 
+@pytest.mark.parametrize("learner", [LinearSVM(0.01), Logistic(), CalibratedSVM(0.01, 2), BoostedTrees(2, 1, 2)])
+def test_every_learner_works_with_every_threshold_rule(bench, learner):
+    fitted = bench.fit(Recipe(EMBEDDING, learner))
+    for rule in ("default", "hamming", "f1", "out_of_fold"):
+        cells = bench.run(Recipe(EMBEDDING, learner, rule, n_steps=9), fitted).cells().toPandas()
+        if not isinstance(learner, LinearSVM):
+            assert 0 < cells.threshold.min() <= cells.threshold.max() < 1
+        if rule == "hamming":
+            for _, own in cells.groupby("label"):
+                errors = [((own.score >= threshold) != own.actual).sum() for threshold in fitted.threshold_grid(9)]
+                assert (own.predicted != own.actual).sum() == min(errors)
+
+
 def test_validation_rows_have_no_influence_on_the_fit(inputs, bench):
     is_val = F.col("split") == "val"
     changes = {"clean_text": F.lit("pump siren fever"), "label_set": F.array(F.lit("no code"))}
@@ -111,12 +129,29 @@ def test_experiments_append_to_one_log(spark, awkward_dir, tmp_path):
     run(text="minimal", learner="logistic", thresholds="default")
     cells = run(c=0.01, thresholds="out_of_fold", description="again")
     loss = cells.agg(F.avg((F.col("actual") != F.col("predicted")).cast("int"))).first()[0]
-    log = spark.read.parquet(f"{tmp_path}/experiment_log.parquet")
+    log = spark.read.parquet(f"{tmp_path}/study_log.parquet")
     first, second = rows_of(log.select("entry_id", "exp_no", "description", "hamming_loss"))
     assert first[:3] == (1, 4, "words, logistic") and second == (2, 4, "again", round(loss, 4))
     assert tagging.explain_tags(spark, awkward_dir, f"{tmp_path}/model").count() > 0
 
 
+def test_own_runs_are_stored_logged_once_and_analysed(spark, inputs, awkward_dir, tmp_path):
+    def stored(name):
+        return spark.read.parquet(f"{tmp_path}/{name}.parquet")
+
+    for _ in range(2):
+        cells = study.train_and_analyse(spark, awkward_dir, tmp_path, c=0.1, max_terms=12)
+    runs = ["train_balanced_svm", "train_fused_svm", "train_linear_svm"]
+    sizes = {"oof": inputs.train_docs.count(), "test": inputs.unlabelled.count(), "val": inputs.val_docs.count()}
+    expected = [(run, stage, n * 12) for run in runs for stage, n in sizes.items() if stage != "oof" or run == runs[2]]
+    assert rows_of(cells.groupBy("run_name", "stage").count()) == expected
+    assert rows_of(stored("study_log").select("exp_no")) == [(3,), (4,), (9,)]
+    assert len(load_model(spark, f"{tmp_path}/experiments/3/model").featurizer.vocabulary) == 12
+    n_rows = {"run_comparison": 3, "label_report": 12, "compare_runs": 36, "threshold_leakage": 1, "experiment_best": 5}
+    assert {name: stored(name).count() for name in n_rows} == n_rows
+    assert stored("pr_curve").count() > 36 and stored("threshold_shift").count() > 0
+
+
 def test_a_stopped_study_goes_on_without_repeating_itself(spark, awkward_dir, tmp_path):
     def stored(name):
         return spark.read.parquet(f"{tmp_path}/{name}.parquet")
@@ -125,6 +160,10 @@ def test_a_stopped_study_goes_on_without_repeating_itself(spark, awkward_dir, tm
     assert rows_of(early.select("exp_no")) == [(0,), (5,), (6,)]
     early_entries, early_files = rows_of(stored("study_log")), set((tmp_path / "experiments").rglob("part-*"))
 
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="other documents"):
+        study.run_study(spark, write_awkward_tables(tmp_path / "other", labelled_docs=[(1,)]), tmp_path)
+
     results = study.run_study(spark, awkward_dir, tmp_path)
     assert rows_of(stored("study_log"))[:3] == early_entries and all(path.exists() for path in early_files)
     for experiments in (stored("study_log"), results):
@@ -137,6 +176,13 @@ def test_a_stopped_study_goes_on_without_repeating_itself(spark, awkward_dir, tm
     assert set(table.c[[6, 7, 8, 9, 11, 12]]) == {table.c[5]} and set(table.c[[14, 15]]) == {table.c[13]}
     assert table.hamming_loss.min() < table.hamming_loss[0] / 2 and table.f1_macro[15] >= table.f1_macro[13]
 
+    own_runs = f"{tmp_path},{awkward_dir}"
+    losses = dict(rows_of(evaluation.evaluate_runs(spark, own_runs).select("run_name", "hamming_loss")))
+    untuned = ["topk_baseline", "train_logreg", "train_linear_svm", "train_boosted_trees"]
+    assert [losses[name] for name in untuned] == pytest.approx(table.hamming_loss[[0, 1, 3, 10]].tolist())
+    best = experiments.experiment_best(spark, own_runs).where("metric = 'hamming_loss'")
+    assert rows_of(best.select("exp_no")) == [(table.hamming_loss.round(4).idxmin(),)]
+
     docs = Inputs(spark, awkward_dir).unlabelled
     retagged = load_model(spark, f"{tmp_path}/model").tag(docs).select("row_id", "predicted")
     assert rows_of(stored("tags").select("row_id", "predicted")) == rows_of(retagged.where("size(predicted) > 0"))
