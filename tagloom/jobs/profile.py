@@ -12,6 +12,7 @@ from tagloom.jobs.inputs import Inputs
 from tagloom.operators import labels, sketches, terms
 from tagloom.operators.distributions import describe, histograms
 from tagloom.plans.parallel import run_concurrently, spread
+from tagloom.plans.storage import checkpoint
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
@@ -45,12 +46,13 @@ def explore_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     docs = inputs.docs
 
     def write_summaries() -> dict[str, DataFrame]:
+        kinds = checkpoint(docs.groupBy("doc_type", "label_set").count())
         return out.write_all(
-            label_frequency=labels.label_frequency(docs),
-            label_cardinality=labels.label_cardinality(docs),
-            type_distribution=labels.type_distribution(docs),
+            label_frequency=labels.label_frequency(kinds, "count"),
+            label_cardinality=labels.label_cardinality(kinds, "count"),
+            type_distribution=labels.type_distribution(kinds, "count"),
             text_lengths=_length_summary(docs, html_pct=has_html(F.col("text"))),
-            label_cooccurrence=labels.label_cooccurrence(docs, inputs.labels),
+            label_cooccurrence=labels.label_cooccurrence(kinds, labels.count_labels(kinds).labels, "count"),
         )
 
     def write_top_terms() -> DataFrame:

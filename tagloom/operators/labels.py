@@ -1,7 +1,8 @@
 """The label dictionary and statistics over label sets.
 
 `docs` has a `label_set` column, as `with_label_set` adds it. The windows without a partition below
-run over aggregates with one row per label or per label count, never over documents.
+run over aggregates with one row per label or per label count, never over documents. Where an operator
+takes a `weight`, that names a column with the number of documents that each row stands for.
 """
 
 from __future__ import annotations
@@ -55,6 +56,10 @@ def with_label_set(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("label_set", label_set(columns)).drop(*columns)
 
 
+def _weight(column: str | None) -> Column:
+    return F.col(column) if column else F.lit(1)
+
+
 def count_labels(docs: DataFrame) -> LabelCounts:
     """Count documents per label, and collect the counts after checking the size of the dictionary."""
     counts = docs.select(F.explode(with_total_marker(F.col("label_set"))).alias("label")).groupBy("label").count()
@@ -72,11 +77,12 @@ def label_targets(corpus: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     )
 
 
-def label_frequency(docs: DataFrame) -> DataFrame:
+def label_frequency(docs: DataFrame, weight: str | None = None) -> DataFrame:
     """Documents per label, with a rarity band and the support to expect in a validation fifth."""
     n_rows = F.col("n_rows")
     expected_val = F.expr("n_rows div 5")
-    counts = docs.select(F.explode("label_set").alias("label")).groupBy("label").agg(F.count("*").alias("n_rows"))
+    held = docs.withColumn("label", F.explode("label_set"))
+    counts = held.groupBy("label").agg(F.sum(_weight(weight)).alias("n_rows"))
     return counts.select(
         "label",
         (F.row_number().over(Window.orderBy("label")) - 1).alias("label_idx"),
@@ -101,34 +107,35 @@ def label_imbalance(frequency: DataFrame) -> DataFrame:
     )
 
 
-def label_cardinality(docs: DataFrame) -> DataFrame:
+def label_cardinality(docs: DataFrame, weight: str | None = None) -> DataFrame:
     """The histogram and cumulative distribution of labels per document."""
     n_docs = F.sum("n_rows").over(Window.partitionBy())
-    histogram = docs.groupBy(F.size("label_set").alias("n_labels")).agg(F.count("*").alias("n_rows"))
+    histogram = docs.groupBy(F.size("label_set").alias("n_labels")).agg(F.sum(_weight(weight)).alias("n_rows"))
     return histogram.withColumns(
         {"share": F.col("n_rows") / n_docs, "cum_share": F.sum("n_rows").over(Window.orderBy("n_labels")) / n_docs}
     )
 
 
-def type_distribution(docs: DataFrame) -> DataFrame:
+def type_distribution(docs: DataFrame, weight: str | None = None) -> DataFrame:
     """Documents and mean labels per document type, beside the mean over all documents."""
-    mean_labels = F.avg(F.size("label_set"))
+    n_rows = F.sum(_weight(weight))
+    mean_labels = F.sum(F.size("label_set") * _weight(weight)) / n_rows
     return (
         docs.where(F.col("doc_type").isNotNull())
         .groupBy("doc_type")
-        .agg(F.count("*").alias("n_rows"), mean_labels.alias("mean_labels"))
+        .agg(n_rows.alias("n_rows"), mean_labels.alias("mean_labels"))
         .withColumn("overall_mean_labels", docs.agg(mean_labels).scalar())
     )
 
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
+def _pair_counts(docs: DataFrame, weight: str | None = None) -> DataFrame:
     """Documents per ordered pair of labels that meet, each label with itself included.
 
     Pairs are formed once per distinct label set, whose size the number of label columns bounds.
     """
     return (
         docs.groupBy("label_set")
-        .count()
+        .agg(F.sum(_weight(weight)).alias("count"))
         .withColumn("label_a", F.explode_outer("label_set"))
         .withColumn("label_b", F.explode_outer("label_set"))
         .groupBy("label_a", "label_b")
@@ -137,11 +144,11 @@ def _pair_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def label_cooccurrence(docs: DataFrame, dictionary: Sequence[str]) -> DataFrame:
+def label_cooccurrence(docs: DataFrame, dictionary: Sequence[str], weight: str | None = None) -> DataFrame:
     """The full symmetric co-occurrence matrix as (label_a, label_b, n_rows), with a zero diagonal."""
     # Every label meets itself, so the diagonal can supply the zeros of its whole matrix row.
     on_diagonal = F.col("label_a") == F.col("label_b")
-    cells = _pair_counts(docs).select(
+    cells = _pair_counts(docs, weight).select(
         "label_a",
         F.when(on_diagonal, 0).otherwise(F.col("n_rows")).alias("n_rows"),
         F.explode(F.when(on_diagonal, strings(dictionary)).otherwise(F.array("label_b"))).alias("partner"),
