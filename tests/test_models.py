@@ -166,8 +166,8 @@ def test_a_stopped_study_goes_on_without_repeating_itself(spark, awkward_dir, tm
 
     results = study.run_study(spark, awkward_dir, tmp_path)
     assert rows_of(stored("study_log"))[:3] == early_entries and all(path.exists() for path in early_files)
-    for experiments in (stored("study_log"), results):
-        assert rows_of(experiments.select("exp_no")) == [(exp_no,) for exp_no in range(16)]
+    for listing in (stored("study_log"), results):
+        assert rows_of(listing.select("exp_no")) == [(exp_no,) for exp_no in range(16)]
 
     baseline = run_sql(training_sql.TOPK_BASELINE, awkward_dir).drop_columns(["k", "labels"])
     assert_same_rows(results.where("exp_no = 0").select(baseline.column_names).toArrow(), baseline)
