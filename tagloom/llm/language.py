@@ -48,7 +48,7 @@ class LanguageIdentifier:
         guess = self._guess(docs)
         return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    def keep_recognised(self, docs: DataFrame, min_score: float = 0.8) -> DataFrame:
         """The documents whose likeliest language reaches `min_score`, with their columns unchanged.
 
         Texts without a letter always go. If no language was learned, there are no grounds to reject any other.
