@@ -33,9 +33,9 @@ DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _MIN_SPLIT_BYTES = 4 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table. Only one too small to give every core a split is shuffled, to share out the work on it."""
-    path, cores = Tables(spark, data_dir).path(name), spark.sparkContext.defaultParallelism
+    path, cores = Tables(spark, folder).path(name), spark.sparkContext.defaultParallelism
     table = spark.read.parquet(path)
     return table.repartition(cores) if files.size(spark, path) < cores * _MIN_SPLIT_BYTES else table
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tagloom.cli import all_jobs, build_parser
 from tagloom.llm import jobs
 from tagloom.llm.components import LINK_SCHEMA, connected_components
 from tagloom.llm.joins import look_up, salted_look_up
@@ -15,18 +16,7 @@ from tagloom.llm.words import ALPHANUMERIC, NON_SPACE, count_words, slices, spli
 from tagloom.session import session_with
 from tests.llm.corpora import alphanumeric_words, in_order, smallest_ids, spaced_words, write_tables
 
-ALL_JOBS = [
-    jobs.identify_languages,
-    jobs.scan_licences,
-    jobs.score_toxicity,
-    jobs.find_benchmark_overlap,
-    jobs.locate_personal_data,
-    jobs.plan_source_mixture,
-    jobs.group_near_duplicates,
-    jobs.group_similar_embeddings,
-    jobs.count_tokens,
-    jobs.score_with_language_model,
-]
+ALL_JOBS = all_jobs([jobs])
 
 
 @settings(deadline=None, database=None)
@@ -63,6 +53,10 @@ def test_components_that_span_many_tasks_equal_brute_force(spark):
     assert sorted(found.collect()) == [(node, roots[node]) for node in sorted({*sum(links, ())})]
 
 
-@pytest.mark.parametrize("job", ALL_JOBS)
+def test_the_command_line_offers_all_ten_jobs():
+    assert len(ALL_JOBS) == 10 and set(ALL_JOBS) <= set(build_parser([jobs]).format_help().split())
+
+
+@pytest.mark.parametrize("job", ALL_JOBS.values())
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
