@@ -43,7 +43,6 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # The counts of this many tokens at most are broadcast; those of the rest are joined.
 BROADCAST_TOKENS = 2**18
 
-_SLICE_BYTES = 4 * 2**20
 # Every task returns a sum as large as the model, so it should read enough to be worth that.
 _TOKENS_PER_TASK = 3_000_000
 _WEIGHTS_PER_PART = 2**14
@@ -95,7 +94,7 @@ class LanguageModel:
             )
 
         partial_type = "n_tokens bigint, lift double, head_sum double, tail array<string>"
-        partial = docs.select("doc_id", map_texts(score_slice, partial_type, max_bytes=_SLICE_BYTES).alias("partial"))
+        partial = docs.select("doc_id", map_texts(score_slice, partial_type).alias("partial"))
         rows = stored(
             partial.select("doc_id", "partial.*", F.size("partial.tail").alias("n_tail")).withColumn(
                 "row", F.monotonically_increasing_id()
@@ -168,7 +167,7 @@ def _tokenize(texts: pa.Array) -> Words:
 def _count_tokens(texts: DataFrame, broadcast_tokens: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = (_tokenize(batch["text"][part]) for part in slices(batch["text"], _SLICE_BYTES))
+            pieces = (_tokenize(batch["text"][part]) for part in slices(batch["text"]))
             tables = [pa.table({"token": piece.vocabulary, "n": np.bincount(piece.codes)}) for piece in pieces]
             by_token = pa.concat_tables(tables).group_by("token", use_threads=False)
             yield from by_token.aggregate([("n", "sum")]).to_batches()
