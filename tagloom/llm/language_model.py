@@ -50,7 +50,7 @@ _MAX_STEP, _MAX_WEIGHT = 1.0, 8.0
 
 
 class Vocabulary(NamedTuple):
-    """The training counts: `head` on the driver with the commonest first, and `tail` as a stored table."""
+    """The training counts: `head` in memory with the commonest first, and `tail` as a stored table."""
 
     head: pa.Table
     tail: DataFrame
