@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.decisions import at_least_one, needs_fallback, reaching, sorted_labels
 from tagloom.functions.numbers import is_number
-from tagloom.plans.bounded import broadcast_if_small
+from tagloom.plans.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
+from tagloom.plans.joins import salted_look_up
 
 
 def _is_usable(labels: Sequence[str]) -> Column:
@@ -57,15 +58,26 @@ def decide(scored: DataFrame, thresholds: Column, fallback: bool = False) -> Dat
 
 
 def apply_thresholds(
-    scored: DataFrame, thresholds: DataFrame, keys: Sequence[str], fallback: bool = False
+    scored: DataFrame,
+    thresholds: DataFrame,
+    keys: Sequence[str],
+    fallback: bool = False,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """`decide` with a table of (keys, label, threshold). Documents of keys that it lacks are dropped."""
-    by_key = (
-        broadcast_if_small(thresholds.select(*keys, "label", "threshold"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "threshold"))).alias("_thresholds"))
-    )
-    return decide(scored.join(by_key, list(keys)), F.col("_thresholds"), fallback).drop("_thresholds")
+    """`decide` with a table of (keys, label, threshold). Documents of keys that it lacks are dropped.
+
+    A table that is too large to broadcast is joined with salt, so the documents of one run still span many tasks.
+    """
+    cells = thresholds.select(*keys, "label", "threshold").dropna(subset=list(keys))
+    hinted = broadcast_if_small(cells, max_broadcast_rows)
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "threshold"))).alias("_thresholds")
+    by_key = hinted.groupBy(*keys).agg(by_label)
+    if hinted is cells:
+        key = F.struct(*keys)
+        joined = salted_look_up(scored, key, by_key.select(key.alias("key"), "_thresholds"), "inner")
+    else:
+        joined = scored.join(by_key, list(keys)).select(*scored.columns, "_thresholds")
+    return decide(joined, F.col("_thresholds"), fallback).drop("_thresholds")
 
 
 def prediction_summary(decided: DataFrame, keys: Sequence[str] = (), max_labels: int = 10) -> DataFrame:

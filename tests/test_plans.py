@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.jobs import audit, evaluation, experiments, labels, profile, thresholds
 from tagloom.jobs.inputs import Inputs
+from tagloom.operators.scores import apply_thresholds
 from tagloom.plans import bounded, storage
 from tagloom.plans.parallel import spread
 from tagloom.plans.running import running_totals
@@ -31,6 +32,19 @@ def test_running_totals_split_a_hot_group_across_tasks(spark):
     assert len({later - earlier for earlier, later in zip(tasks, tasks[1:])}) > 1
 
 
+def test_thresholds_too_many_to_broadcast_leave_a_hot_run_spread_over_tasks(spark):
+    plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, plain | {"spark.sql.shuffle.partitions": 16})
+    run = F.when(F.col("id") % 10 > 2, "hot").when(F.col("id") % 10 == 1, "cold").when(F.col("id") % 10 == 2, "lost")
+    cell = F.struct(F.lit("A").alias("label"), (F.col("id") % 7 / 7).alias("score"))
+    scored = session.range(0, 4_000, 1, 16).withColumns({"run_name": run, "scores": F.array(cell)})
+    cuts = [("hot", "A", 0.5), ("cold", "A", 0.2), (None, "A", 0.0)]
+    table = session.createDataFrame(cuts, "run_name string, label string, threshold double")
+    broadcast, joined = (apply_thresholds(scored, table, ["run_name"], max_broadcast_rows=n) for n in (3, 1))
+    assert rows_of(joined) == rows_of(broadcast) and joined.count() == 3_200
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_400
+
+
 def test_nothing_is_collected_or_broadcast_beyond_its_bound(spark):
     assert bounded.collect_bounded(spark.range(3), 3, "three").num_rows == 3
     with pytest.raises(bounded.TooLargeError, match="four has more than 3 rows"):
