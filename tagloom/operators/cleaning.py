@@ -25,7 +25,7 @@ class TextCleaner:
     """Cleans documents with a lexicon of (word, lemma) rows, in which a null lemma marks a stop word."""
 
     def __init__(self, lexicon: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_WORDS):
-        self.lexicon = WordTable(lexicon.select("word", "lemma"), max_broadcast_rows)
+        self.lexicon = WordTable(lexicon.select("word", "lemma"), max_broadcast_rows, _stop_words_first)
 
     @classmethod
     def from_word_lists(cls, stop_words: DataFrame, lemma_forms: DataFrame | None = None) -> TextCleaner:
@@ -59,10 +59,13 @@ class TextCleaner:
         return lemmatized.withColumns(results).drop("_plain_text", "_lemmas")
 
 
+def _stop_words_first(lexicon: pa.Table) -> pa.Table:
+    """The first match wins, so a word that is both a stop word and a form is dropped."""
+    return lexicon.take(pc.sort_indices(lexicon["lemma"].is_valid()))
+
+
 def _lemmatize(tokens: Tokens, lexicon: pa.Table) -> pa.StructArray:
     """Per document, its lemmas joined by spaces (null if there are none) and their number."""
-    # The first match wins, so a word that is both a stop word and a form is dropped.
-    lexicon = lexicon.take(pc.sort_indices(lexicon["lemma"].is_valid()))
     entry = pc.index_in(tokens.words, value_set=lexicon["word"])
     lemmas = pc.if_else(entry.is_valid(), lexicon["lemma"].combine_chunks().take(entry), tokens.words)
     documents = tokens.documents[lemmas.is_valid().to_numpy(zero_copy_only=False)]

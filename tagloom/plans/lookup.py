@@ -9,12 +9,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from tagloom.functions.tokens import Tokens, TokenSource, count_pairs
 from tagloom.plans.bounded import collect_if_small
+from tagloom.plans.storage import checkpoint
 
 Kernel = Callable[[Tokens, pa.Table], pa.Array]
 
+# A block holds up to 2,048 neighbouring documents.
+_BLOCK_BITS = 11
+
 
 def broadcast_lookup(table: Broadcast, source: TokenSource, kernel: Kernel, result_type: str) -> Column:
     """`kernel(tokens, table)` over Arrow batches, for a table that is already broadcast."""
@@ -31,44 +37,46 @@ class WordTable:
 
     Spark has no hash lookup inside a row, and exploding, joining and regrouping would shuffle every
     token of the corpus. So a table of up to `max_broadcast_rows` rows is broadcast and probed batch by
-    batch. A larger one is joined, and each document brings along the rows that it needs.
+    batch. A larger one is joined with the distinct words of each block of documents. A word that stands
+    in every text is then asked for once a block, like the rarest, and the block shares one copy of its row.
+
+    `prepare` arranges the rows for the kernels, once for a broadcast and once for each block.
     """
 
-    def __init__(self, frame: DataFrame, max_broadcast_rows: int):
+    def __init__(
+        self, frame: DataFrame, max_broadcast_rows: int, prepare: Callable[[pa.Table], pa.Table] = lambda rows: rows
+    ):
         self.frame = frame
         self.max_broadcast_rows = max_broadcast_rows
+        self._prepare = prepare
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         table = collect_if_small(self.frame, self.max_broadcast_rows)
-        return None if table is None else self.frame.sparkSession.sparkContext.broadcast(table)
+        return None if table is None else self.frame.sparkSession.sparkContext.broadcast(self._prepare(table))
 
     def look_up(self, docs: DataFrame, name: str, source: TokenSource, kernel: Kernel, result_type: str) -> DataFrame:
         """Add the column `name` = `kernel(tokens, rows of this table)`; the rows may hold repeats."""
         if self._broadcast is not None:
             return docs.withColumn(name, broadcast_lookup(self._broadcast, source, kernel, result_type))
-        text, tokenize = source
+        (text, tokenize), prepare = source, self._prepare
+        schema = StructType([*docs.drop(name).schema.toNullable()]).add(name, DataType.fromDDL(result_type))
+        arrow_schema = to_arrow_schema(schema)
 
         def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                tokens = tokenize(batch["text"])
-                coded = tokens.words.dictionary_encode()
-                documents, codes, _ = count_pairs(tokens.documents, coded.indices.to_numpy())
-                yield pa.record_batch({"row_id": batch["row_id"].take(documents), "word": coded.dictionary.take(codes)})
-
-        def look_up(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            return kernel(tokenize(texts), pa.Table.from_struct_array(entries.flatten()))
-
-        # Adaptive execution splits the join partitions of very common words.
-        needed = (
-            docs.select(F.col("row_id").cast("bigint"), text.alias("text"))
-            .mapInArrow(distinct_words, "row_id bigint, word string")
-            .join(self.frame, "word")
-            .groupBy("row_id")
-            .agg(F.collect_list(F.struct(*self.frame.columns)).alias("_entries"))
-        )
-        return (
-            docs.join(needed, "row_id", "left")
-            .withColumn(name, F.arrow_udf(look_up, result_type)(text, "_entries"))
-            .drop("_entries")
-        )
+                tokens, blocks = tokenize(batch["_text"]), batch["_block"].dictionary_encode()
+                words = tokens.words.dictionary_encode()
+                owners, codes, _ = count_pairs(blocks.indices.to_numpy()[tokens.documents], words.indices.to_numpy())
+                yield pa.record_batch({"_block": blocks.dictionary.take(owners), "word": words.dictionary.take(codes)})
+
+        def look_up(block: pa.Table, entries: pa.Table) -> pa.Table:
+            found = kernel(tokenize(block["_text"].combine_chunks()), prepare(entries.combine_chunks()))
+            return block.append_column(name, found).select(arrow_schema.names).cast(arrow_schema)
+
+        # The checkpoint fixes the blocks for both of the reads below.
+        block_no = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+        blocked = checkpoint(docs.withColumns({"_text": text, "_block": block_no}).drop(name))
+        wanted = blocked.select("_block", "_text").mapInArrow(distinct_words, "_block bigint, word string")
+        needed = wanted.join(self.frame, "word")
+        return blocked.groupBy("_block").cogroup(needed.groupBy("_block")).applyInArrow(look_up, schema)

@@ -135,3 +135,13 @@ def test_a_lexicon_too_large_to_broadcast_is_joined_with_the_same_result(spark,
     broadcast, joined = (TextCleaner(lexicon, limit).clean(docs) for limit in (4, 3))
     assert "Join" not in physical_plan(broadcast) and "Join" in physical_plan(joined)
     assert rows_of(joined) == rows_of(broadcast)
+
+
+def test_a_joined_lexicon_serves_many_blocks_repeated_rows_and_blocks_without_known_words(spark):
+    text = F.when(F.col("id") < 3_000, "The wells").when(F.col("id") < 5_000, "other words")
+    docs = spark.range(0, 7_000, 1, 1).select((F.col("id") % 10).alias("row_id"), text.alias("text"))
+    lexicon = spark.createDataFrame([("the", None), ("wells", "well")], "word string, lemma string")
+    cleaner = TextCleaner(lexicon, max_broadcast_rows=1)
+    counts = cleaner.clean(docs, type_col=None).groupBy("clean_text", "n_words").count()
+    assert rows_of(counts) == [("", 0, 2_000), ("other words", 2, 2_000), ("well", 1, 3_000)]
+    assert cleaner.clean(docs.limit(0), type_col=None).isEmpty()
