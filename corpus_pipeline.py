@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.decontamination import remove_contaminated
 from tagloom.llm.jobs import read_table
-from tagloom.llm.joins import unused_name
 from tagloom.llm.language import fit_language_identifier
 from tagloom.llm.mixing import mix_sources, rotating_weights
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.personal_data import learn_patterns, mask_personal_data
+from tagloom.plans.joins import unused_name
 from tagloom.plans.storage import stored
 
 
