@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
-from tagloom.llm.joins import apply_in_blocks, broadcast_model, unused_name
+from tagloom.llm.joins import apply_in_blocks, broadcast_model
 from tagloom.llm.suffix_array import SuffixArray
 from tagloom.llm.words import (
     ALPHANUMERIC,
@@ -26,6 +26,7 @@ from tagloom.llm.words import (
     struct_array,
     text_column,
 )
+from tagloom.plans.joins import unused_name
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20

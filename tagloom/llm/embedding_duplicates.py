@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.components import connected_components
-from tagloom.llm.joins import fingerprint, look_up
+from tagloom.llm.joins import fingerprint
 from tagloom.llm.shard_search import FINDS_SCHEMA, SHARD_SCHEMA, ShardSearch
+from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
 # The work grows with rows x shards, so shards should be as large as a task can hold two of.

@@ -1,10 +1,9 @@
-"""Bringing a table to the rows of a corpus, whatever the size of the table and however skewed the rows."""
+"""Bringing models and tables to a corpus without shuffling its texts."""
 
 from __future__ import annotations
 
 import math
 import pickle
-import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,17 +11,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.plans.bounded import MAX_BROADCAST_ROWS
 from tagloom.plans.storage import checkpoint
 
-# The most tasks that share the rows of one hot key.
-MAX_SALTS = 1_024
-
-
-def unused_name() -> str:
-    """A name for a working column that cannot clash with a caller's."""
-    return f"_{uuid.uuid4().hex}"
-
 
 def fingerprint(value: Column) -> Column:
     """A 128-bit stand-in that lets texts or vectors be grouped and joined without shuffling them."""
@@ -34,39 +24,6 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def look_up(rows: DataFrame, key: Column | str, table: DataFrame, how: str = "left") -> DataFrame:
-    """Add to each row the other columns of the `table` row whose first column equals `key`; null equals null.
-
-    `table` is stored, has narrow rows and unique keys. It is broadcast if it is small, otherwise joined with salt.
-    """
-    if table.count() > MAX_BROADCAST_ROWS:
-        return salted_look_up(rows, key, table, how)
-    entry = unused_name()
-    entries = table.select(F.struct(*table.columns).alias(entry))
-    joined = rows.join(F.broadcast(entries), _typed(key, table).eqNullSafe(F.col(entry)[table.columns[0]]), how)
-    return _unpack(joined, entry, table)
-
-
-def salted_look_up(rows: DataFrame, key: Column | str, table: DataFrame, how: str = "left") -> DataFrame:
-    """`look_up` by a shuffle join in which no key overloads a task.
-
-    A heavy-hitters pass names every key that has more rows than two average tasks. The entry of such a key
-    is copied to many tasks, and each input partition sends its rows to one of them.
-    """
-    key, entry, salt, copy = _typed(key, table), unused_name(), unused_name(), unused_name()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = min(n_tasks, MAX_SALTS)
-    hot = rows.select(F.xxhash64(key).alias("key")).freqItems(["key"], min(0.25, max(1e-4, 2 / n_tasks))).first()[0]
-
-    entry_key = F.col(entry)[table.columns[0]]
-    last_copy = F.when(F.xxhash64(entry_key).isin(hot), n_salts - 1).otherwise(0)
-    entries = table.select(F.struct(*table.columns).alias(entry))
-    copies = entries.withColumn(copy, F.explode(F.sequence(F.lit(0), last_copy)))
-    salted = rows.withColumn(salt, F.when(F.xxhash64(key).isin(hot), F.spark_partition_id() % n_salts).otherwise(0))
-    joined = salted.join(copies, key.eqNullSafe(entry_key) & (F.col(salt) == F.col(copy)), how)
-    return _unpack(joined.drop(salt, copy), entry, table)
-
-
 def apply_in_blocks(
     docs: DataFrame,
     table: DataFrame,
@@ -92,11 +49,3 @@ class _WithCode:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self._pickled,)
-
-
-def _typed(key: Column | str, table: DataFrame) -> Column:
-    return (F.col(key) if isinstance(key, str) else key).cast(table.schema.toNullable()[0].dataType)
-
-
-def _unpack(joined: DataFrame, entry: str, table: DataFrame) -> DataFrame:
-    return joined.withColumns({name: F.col(entry)[name] for name in table.columns[1:]}).drop(entry)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import constant, doubles
-from tagloom.llm.joins import look_up
 from tagloom.llm.words import NON_SPACE, count_words, map_texts
+from tagloom.plans.joins import look_up
 from tagloom.plans.running import running_totals
 from tagloom.plans.storage import stored
 

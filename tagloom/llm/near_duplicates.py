@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
-from tagloom.llm.joins import fingerprint, look_up, salted_look_up, unused_name
+from tagloom.llm.joins import fingerprint
 from tagloom.llm.shingles import band_keys, fast_sketches, shingle_sets, similar_pairs
 from tagloom.llm.words import map_texts, struct_array, text_column
+from tagloom.plans.joins import look_up, salted_look_up, unused_name
 from tagloom.plans.storage import stored
 
 

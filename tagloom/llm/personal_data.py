@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.identifiers import TRIGGERS, Candidate, Span, candidates, in_order, seed_spans
-from tagloom.llm.joins import apply_in_blocks, look_up, unused_name
+from tagloom.llm.joins import apply_in_blocks
 from tagloom.llm.words import map_texts, sliced, struct_array, text_column
+from tagloom.plans.joins import look_up, unused_name
 from tagloom.plans.storage import stored
 
 # More patterns than fit in a block are applied block by block, each in a pass of its own.

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import count_pairs, regroup
 from tagloom.learning.descent import Descent, minimize
-from tagloom.llm.joins import look_up
 from tagloom.llm.label_model import LabelModel, fit_label_model
 from tagloom.llm.voters import DENSE_SHARE, Reading, Voters, is_dense, plain_words
 from tagloom.llm.words import hash_words, map_texts, positions_in, sliced, struct_array, text_column
 from tagloom.plans.bounded import collect_bounded
+from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
 WORD_BUCKETS = 2**18

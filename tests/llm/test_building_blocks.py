@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tagloom.cli import all_jobs, build_parser
 from tagloom.llm import jobs
 from tagloom.llm.components import LINK_SCHEMA, connected_components
-from tagloom.llm.joins import look_up, salted_look_up
 from tagloom.llm.words import ALPHANUMERIC, NON_SPACE, count_words, slices, split_words
+from tagloom.plans.joins import look_up, salted_look_up
 from tagloom.session import session_with
 from tests.llm.corpora import alphanumeric_words, in_order, smallest_ids, spaced_words, write_tables
 

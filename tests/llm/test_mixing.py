@@ -8,9 +8,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.llm import joins
 from tagloom.llm.jobs import plan_source_mixture, read_table
 from tagloom.llm.mixing import mix_sources, named_weights, plan_mixture, rotating_weights
+from tagloom.plans import joins
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, spaced_words, write_tables
 
 

@@ -6,10 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tagloom.llm import joins
 from tagloom.llm.jobs import group_near_duplicates, read_table
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.shingles import ShingleSets, band_keys, fast_sketches
+from tagloom.plans import joins
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, prose, read_rows, smallest_ids, spaced_words, write_tables
 
 
