@@ -124,13 +124,16 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Count each document's tokens under a SentencePiece vocabulary, by default one in the folder TOKENIZER_DIR."""
+    """Count each document's tokens under a SentencePiece vocabulary, by default one in the folder TOKENIZER_DIR.
+
+    `n_tokens` is the unigram count and `n_encoded` the tokenizer's own, which differs where the model is a BPE one.
+    """
     if not tokenizer_path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer_path, or set TOKENIZER_DIR")
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     vocabulary = token_counts.UnigramVocabulary.from_sentencepiece(path)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(docs, vocabulary).select("doc_id", "n_tokens")
+    return token_counts.count_tokens(docs, vocabulary, verify=True).select("doc_id", "n_tokens", "n_encoded")
 
 
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:

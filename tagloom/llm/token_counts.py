@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagloom.llm.joins import broadcast_model
-from tagloom.llm.words import slices, text_column
+from tagloom.llm.words import slices, struct_array, text_column
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far an unknown character scores below the worst piece, as unigram tokenizers define it.
@@ -27,6 +28,12 @@ ZIPF_SCALE = 10
 # A task forgets the counts of the words that it has seen once they add up to this many characters.
 REMEMBERED_CHARACTERS = 6_000_000
 
+# Both counts of a segment share one number, so that a single sum adds up both.
+_ENCODED_UNIT = 2**32
+# The protocol buffer `normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}`. Appended to a
+# model, it makes the model leave the spaces of an already normalised segment as they are.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -61,40 +68,54 @@ class UnigramVocabulary:
 
 def token_count(spark: SparkSession, vocabulary: UnigramVocabulary) -> Column:
     """The number of tokens of `text`, without start and end tokens; 0 for a null or empty text."""
-    shared = broadcast_model(spark, vocabulary)
+    return _counts(spark, vocabulary, verify=False)["n_tokens"]
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(shared.value)
-        for texts in batches:
-            counts = (counter.count(text) for part in slices(texts) for text in texts[part].to_pylist())
-            yield pa.array(counts, pa.int64())
 
-    return F.arrow_udf(count, "bigint")(text_column())
-
-
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, verify: bool = False) -> DataFrame:
     """Add `n_tokens`, the number of pieces in the best-scoring segmentation of the whole text, without a shuffle.
 
     Scores add up in double precision. Among equal totals, the longest last piece wins, at every position. A null
     or empty text has 0 tokens, and repeated rows get equal counts.
+
+    With `verify`, each new word also goes through the SentencePiece model that the vocabulary came from, and
+    `n_encoded` is the number of tokens that this model emits for the text. For a BPE model, that is the exact count.
     """
-    return docs.withColumn("n_tokens", token_count(docs.sparkSession, vocabulary))
+    counts = _counts(docs.sparkSession, vocabulary, verify)
+    counted = {"n_tokens": counts["n_tokens"]}
+    return docs.withColumns(counted | {"n_encoded": counts["n_encoded"]} if verify else counted)
+
+
+def _counts(spark: SparkSession, vocabulary: UnigramVocabulary, verify: bool) -> Column:
+    if verify and vocabulary.normalizer is None:
+        raise ValueError("only a vocabulary from a SentencePiece model can be verified")
+    shared = broadcast_model(spark, vocabulary)
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _Counter(shared.value, verify)
+        for texts in batches:
+            packed = (counter.count(text) for part in slices(texts) for text in texts[part].to_pylist())
+            n_encoded, n_tokens = np.divmod(np.fromiter(packed, np.int64), _ENCODED_UNIT)
+            yield struct_array(n_tokens=n_tokens, n_encoded=n_encoded)
+
+    return F.arrow_udf(count, "n_tokens bigint, n_encoded bigint")(text_column())
 
 
 class _Counter(dict):
     """The token counts of the segments that a task has met, computed on first use."""
 
-    def __init__(self, vocabulary: UnigramVocabulary):
+    def __init__(self, vocabulary: UnigramVocabulary, verify: bool):
         super().__init__()
-        pieces = vocabulary.scores
+        pieces, model = vocabulary.scores, vocabulary.normalizer
         self._byte_fallback = vocabulary.byte_fallback
-        self._normalizer = SentencePieceProcessor(model_proto=vocabulary.normalizer) if vocabulary.normalizer else None
+        self._normalizer = SentencePieceProcessor(model_proto=model) if model else None
+        self._encoder = SentencePieceProcessor(model_proto=model + _KEEP_SPACES) if verify else None
         self._alphabet = frozenset(piece for piece in pieces if len(piece) == 1)
-        self._unknown = (1, min(pieces.values()) - UNKNOWN_PENALTY, True)
+        self._unknown_score = min(pieces.values()) - UNKNOWN_PENALTY
         self._n_remembered = 0
+        # A match is (length, score, cost in tokens).
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
-            self._automaton.add_word(piece, (len(piece), score, False))
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
         # Every segmentation breaks before a word, unless a piece or a run of unknowns can reach across.
         joins_words = SPACE_MARK not in pieces or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
@@ -112,23 +133,28 @@ class _Counter(dict):
         if self._n_remembered > REMEMBERED_CHARACTERS:
             self._n_remembered = len(segment)
             self.clear()
-        self[segment] = n_pieces = self._viterbi(segment)
-        return n_pieces
+        n_encoded = 0 if self._encoder is None else len(self._encoder.encode(segment))
+        self[segment] = packed = self._viterbi(segment) + n_encoded * _ENCODED_UNIT
+        return packed
 
     def _viterbi(self, segment: str) -> int:
         # The automaton reports matches by their end, longest first, which is the order that settles ties.
         matches = self._automaton.iter(segment)
         if not self._alphabet.issuperset(segment):
-            unknowns = [(at, self._unknown) for at, character in enumerate(segment) if character not in self._alphabet]
-            matches = sorted([*matches, *unknowns], key=itemgetter(0))
+            matches = heapq.merge(matches, self._unknowns(segment), key=itemgetter(0))
 
+        # Cell i holds the best path through character i, and cell -1 the empty path.
         n = len(segment)
-        best, n_pieces, ends_unknown = [0.0] + [-math.inf] * n, [0] * (n + 1), [False] * (n + 1)
-        for last, (length, score, is_unknown) in matches:
-            start, end = last + 1 - length, last + 1
-            if (total := best[start] + score) > best[end]:
-                cost = 1
-                if is_unknown:
-                    cost = len(segment[last].encode()) if self._byte_fallback else int(not ends_unknown[start])
-                best[end], n_pieces[end], ends_unknown[end] = total, n_pieces[start] + cost, is_unknown
-        return n_pieces[n]
+        best, n_pieces, last_cost = [-math.inf] * n + [0.0], [0] * (n + 1), [1] * (n + 1)
+        for last, (length, score, cost) in matches:
+            before = last - length
+            if (total := best[before] + score) > best[last]:
+                best[last], last_cost[last] = total, cost
+                n_pieces[last] = n_pieces[before] + (cost or last_cost[before])
+        return n_pieces[n - 1]
+
+    def _unknowns(self, segment: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """A match for each character that is no piece. Of a run at cost 0, only the first counts as a token."""
+        for at, character in enumerate(segment):
+            if character not in self._alphabet:
+                yield at, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else 0)

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tagloom.llm import jobs
-from tagloom.llm.token_counts import SPACE_MARK, UnigramVocabulary, count_tokens
+from tagloom.llm.token_counts import SPACE_MARK, UnigramVocabulary, count_tokens, token_count
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, read_rows, write_tables
 
 
@@ -34,16 +34,19 @@ def unigram_model_file(scores):
     return entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in scores.items())
 
 
-def counts_of(spark, texts, vocabulary):
+def counts_of(spark, texts, vocabulary, column="n_tokens"):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    return [row.n_tokens for row in count_tokens(docs, vocabulary).orderBy("doc_id").collect()]
+    return [row[column] for row in count_tokens(docs, vocabulary, column == "n_encoded").orderBy("doc_id").collect()]
 
 
 def test_whole_texts_have_as_many_tokens_as_the_encoder_emits(spark, tmp_path, tiny_dir, model_path):
     documents = [*ODD_DOCUMENTS, (9_008, f"  two  spaces {SPACE_MARK} "), *read_rows(tiny_dir, "documents")]
     encoder = unigram_encoder(UnigramVocabulary.from_sentencepiece(model_path))
-    normalize = SentencePieceProcessor(model_file=str(model_path)).normalize
-    expected = [(doc_id, len(encoder.tokenize(normalize(text or "")))) for doc_id, text, *_ in documents]
+    model = SentencePieceProcessor(model_file=str(model_path))
+    expected = [
+        (doc_id, len(encoder.tokenize(model.normalize(text or ""))), len(model.encode(text or "")))
+        for doc_id, text, *_ in documents
+    ]
     counted = jobs.count_tokens(spark, write_tables(tmp_path, documents=documents))
     assert in_order(counted.collect()) == in_order(expected)
 
@@ -61,8 +64,16 @@ def test_counts_equal_those_of_a_sentencepiece_unigram_model(spark, tmp_path):
     pieces |= {rng.choice(["", SPACE_MARK]) + "".join(rng.choices("abc", k=n % 3 + 2)) for n in range(40)}
     (tmp_path / "unigram.model").write_bytes(unigram_model_file({piece: -len(piece) / 2 for piece in sorted(pieces)}))
     texts = ["".join(rng.choices("aabbcé  ", k=rng.randint(0, 40))) for _ in range(400)]
-    expected = map(len, SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts))
-    assert counts_of(spark, texts, UnigramVocabulary.from_sentencepiece(tmp_path / "unigram.model")) == list(expected)
+    expected = list(map(len, SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts)))
+    vocabulary = UnigramVocabulary.from_sentencepiece(tmp_path / "unigram.model")
+    assert counts_of(spark, texts, vocabulary) == counts_of(spark, texts, vocabulary, "n_encoded") == expected
+
+
+def test_a_bare_vocabulary_counts_as_a_column_but_cannot_be_verified(spark):
+    docs, vocabulary = spark.createDataFrame([("aa",)], "text string"), UnigramVocabulary({"a": -1.0, SPACE_MARK: -1.0})
+    assert docs.select(token_count(spark, vocabulary)).first()[0] == 3
+    with pytest.raises(ValueError, match="SentencePiece"):
+        count_tokens(docs, vocabulary, verify=True)
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
