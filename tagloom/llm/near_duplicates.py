@@ -54,12 +54,20 @@ class NearDuplicates:
         return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, one with its smallest `doc_id`, with its columns unchanged."""
-        head = unused_name()
-        groups = self._groups(docs, self._sketch(docs)).withColumnRenamed("head", head)
-        marked = look_up(docs, _digest(), groups)
-        is_head = (F.col(head)["digest"] == _digest()) & F.col(head)["first_id"].eqNullSafe(F.col("doc_id"))
-        return marked.where(F.col(head).isNull()).union(marked.where(is_head).dropDuplicates([head])).drop(head)
+        """Exactly one row of each group, one with its smallest `doc_id`, with its columns unchanged.
+
+        The decisions are made on narrow rows and applied in one join. Only the groups in which several rows have
+        both that id and the same text take a second one, to choose among those rows.
+        """
+        name, rows = unused_name(), self._sketch(docs)
+        verdicts = _verdicts(rows, self._groups(docs, rows)).withColumnRenamed("head", name)
+        head = F.col(name)
+        is_head = head["first_id"].eqNullSafe(F.col("doc_id"))
+        kept = look_up(docs, _digest(), verdicts).where(head.isNull() | (is_head & (head["n_rows"] == 1)))
+        repeated = verdicts.where(head["n_rows"] > 1)
+        if not repeated.isEmpty():
+            kept = kept.union(look_up(docs, _digest(), repeated, "inner").where(is_head).dropDuplicates([name]))
+        return kept.drop(name)
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
         width, n_bands, n_bins = self.shingle_words, self.n_bands, self.n_bands * self.band_rows
@@ -152,6 +160,14 @@ def _block(n_blocks: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", "pool", F.lit(seed)), n_blocks)
 
 
+def _verdicts(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """`groups` with `head.n_rows`: how many rows of this text are the head of their group."""
+    is_head = (F.col("head.digest") == F.col("digest")) & F.col("head.first_id").eqNullSafe(F.col("doc_id"))
+    members = look_up(rows.select("doc_id", "digest"), "digest", groups, "inner")
+    counted = members.groupBy("digest", "head").agg(F.count_if(is_head).alias("n_rows"))
+    return stored(counted.select("digest", F.col("head").withField("n_rows", F.col("n_rows")).alias("head")))
+
+
 def _suspects(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with the `leaders` of their buckets: the smallest node of each."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))

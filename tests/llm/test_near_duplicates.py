@@ -10,6 +10,7 @@ from tagloom.llm.jobs import group_near_duplicates, read_table
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.shingles import ShingleSets, band_keys, fast_sketches
 from tagloom.plans import joins
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, prose, read_rows, smallest_ids, spaced_words, write_tables
 
 
@@ -66,3 +67,12 @@ def test_one_row_of_each_group_stays_unchanged(spark, tmp_path, documents):
     kept = {doc_id for doc_id, *_, is_kept in expected_rows(documents, 5) if is_kept}
     expected = {row for row in docs.collect() if row.doc_id in kept and row[:2] != (None, "two")}
     assert in_order(NearDuplicates().remove(docs).collect()) == in_order(expected)
+
+
+def test_removal_reads_the_corpus_once_even_when_nothing_is_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    text = " ".join(prose(random.Random(3), 100))
+    documents = [(4, text), (2, f"{text} more"), (3, text), (5, "alone"), (6, None), (7, "twin"), (8, "twin")]
+    kept = NearDuplicates().remove(read_table(spark, write_tables(tmp_path, documents=documents), "documents"))
+    assert sum("FileScan" in line and "text#" in line for line in physical_plan(kept).splitlines()) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 5, 6, 7]
