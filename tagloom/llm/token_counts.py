@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 from operator import itemgetter
 from pathlib import Path
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tagloom.llm.joins import broadcast_model
-from tagloom.llm.words import slices, struct_array, text_column
+from tagloom.llm.words import Words, slices, struct_array, text_column, utf8_bytes
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far an unknown character scores below the worst piece, as unigram tokenizers define it.
@@ -27,6 +27,8 @@ UNKNOWN_PENALTY = 10.0
 ZIPF_SCALE = 10
 # A task forgets the counts of the words that it has seen once they add up to this many characters.
 REMEMBERED_CHARACTERS = 6_000_000
+# Python sees each distinct word once in this much text.
+SLICE_BYTES = 4 * 2**20
 
 # Both counts of a segment share one number, so that a single sum adds up both.
 _ENCODED_UNIT = 2**32
@@ -93,25 +95,22 @@ def _counts(spark: SparkSession, vocabulary: UnigramVocabulary, verify: bool) ->
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _Counter(shared.value, verify)
         for texts in batches:
-            packed = (counter.count(text) for part in slices(texts) for text in texts[part].to_pylist())
-            n_encoded, n_tokens = np.divmod(np.fromiter(packed, np.int64), _ENCODED_UNIT)
-            yield struct_array(n_tokens=n_tokens, n_encoded=n_encoded)
+            yield pa.concat_arrays([counter.count(texts[part]) for part in slices(texts, SLICE_BYTES)])
 
     return F.arrow_udf(count, "n_tokens bigint, n_encoded bigint")(text_column())
 
 
-class _Counter(dict):
-    """The token counts of the segments that a task has met, computed on first use."""
+class _Counter:
+    """Counts texts segment by segment, and remembers the counts of the segments that its task has met."""
 
     def __init__(self, vocabulary: UnigramVocabulary, verify: bool):
-        super().__init__()
         pieces, model = vocabulary.scores, vocabulary.normalizer
         self._byte_fallback = vocabulary.byte_fallback
         self._normalizer = SentencePieceProcessor(model_proto=model) if model else None
         self._encoder = SentencePieceProcessor(model_proto=model + _KEEP_SPACES) if verify else None
         self._alphabet = frozenset(piece for piece in pieces if len(piece) == 1)
         self._unknown_score = min(pieces.values()) - UNKNOWN_PENALTY
-        self._n_remembered = 0
+        self._remembered, self._n_characters = {}, 0
         # A match is (length, score, cost in tokens).
         self._automaton = ahocorasick.Automaton()
         for piece, score in pieces.items():
@@ -119,23 +118,30 @@ class _Counter(dict):
         self._automaton.make_automaton()
         # Every segmentation breaks before a word, unless a piece or a run of unknowns can reach across.
         joins_words = SPACE_MARK not in pieces or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-        word = f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+"
-        self._segments = re.compile("(?s).+" if joins_words else word).findall
+        self._splits_words = not joins_words
 
-    def count(self, text: str | None) -> int:
+    def count(self, texts: pa.Array) -> pa.Array:
+        segments = _segments(pa.array(map(self._marked, texts.to_pylist()), pa.large_string()), self._splits_words)
+        packed = self._packed_counts(segments.vocabulary.to_numpy(zero_copy_only=False))
+        totals = np.diff(np.append(0, np.cumsum(packed[segments.codes]))[segments.bounds])
+        return struct_array(n_tokens=totals % _ENCODED_UNIT, n_encoded=totals // _ENCODED_UNIT)
+
+    def _marked(self, text: str | None) -> str:
         if not text:
-            return 0
-        marked = f" {text}".replace(" ", SPACE_MARK) if self._normalizer is None else self._normalizer.normalize(text)
-        return sum(map(self.__getitem__, self._segments(marked)))
-
-    def __missing__(self, segment: str) -> int:
-        self._n_remembered += len(segment)
-        if self._n_remembered > REMEMBERED_CHARACTERS:
-            self._n_remembered = len(segment)
-            self.clear()
-        n_encoded = 0 if self._encoder is None else len(self._encoder.encode(segment))
-        self[segment] = packed = self._viterbi(segment) + n_encoded * _ENCODED_UNIT
-        return packed
+            return ""
+        return f" {text}".replace(" ", SPACE_MARK) if self._normalizer is None else self._normalizer.normalize(text)
+
+    def _packed_counts(self, distinct: np.ndarray) -> np.ndarray:
+        if self._n_characters > REMEMBERED_CHARACTERS:
+            self._remembered, self._n_characters = {}, 0
+        # In sorted order, neighbours share their way through the automaton, which stays in the processor's cache.
+        if new := sorted(filterfalse(self._remembered.__contains__, distinct)):
+            packed = np.fromiter(map(self._viterbi, new), np.int64)
+            if self._encoder is not None:
+                packed += _ENCODED_UNIT * np.fromiter(map(len, self._encoder.encode(new, num_threads=1)), np.int64)
+            self._remembered.update(zip(new, packed.tolist()))
+            self._n_characters += sum(map(len, new))
+        return np.fromiter(map(self._remembered.__getitem__, distinct), np.int64)
 
     def _viterbi(self, segment: str) -> int:
         # The automaton reports matches by their end, longest first, which is the order that settles ties.
@@ -158,3 +164,18 @@ class _Counter(dict):
         for at, character in enumerate(segment):
             if character not in self._alphabet:
                 yield at, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else 0)
+
+
+def _segments(marked: pa.Array, splits_words: bool) -> Words:
+    """Each text cut before every run of space marks, or else left whole."""
+    data, offsets = utf8_bytes(marked)
+    is_cut = np.zeros(len(data) + 1, np.bool_)
+    is_cut[offsets] = True
+    if splits_words:
+        first, second, third = SPACE_MARK.encode()
+        marks = np.flatnonzero(data == first)
+        marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
+        is_cut[marks[np.diff(marks, prepend=-4) > 3]] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
