@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ from tagloom.plans.bounded import MAX_BROADCAST_ROWS
 
 # The most tasks that share the rows of one hot key.
 MAX_SALTS = 1_024
+# The most 64-bit words of a broadcast Bloom filter, which then takes about 64 MB as a join table.
+MAX_FILTER_WORDS = 2**20
+
+# A filter lets about 1% of the other keys pass at the usual load, and about half at the highest.
+_USUAL_KEYS_PER_WORD, _MAX_KEYS_PER_WORD, _BITS_PER_KEY = 5, 32, 3
 
 
 def unused_name() -> str:
@@ -22,15 +29,33 @@ def look_up(rows: DataFrame, key: Column | str, table: DataFrame, how: str = "le
     """Add to each row the other columns of the `table` row whose first column equals `key`; null equals null.
 
     `table` is stored, has narrow rows and unique keys. It is broadcast if it is small, otherwise joined with salt.
+    An inner join of the latter kind shuffles only the `possible_matches`.
     """
-    if table.count() > MAX_BROADCAST_ROWS:
-        return salted_look_up(rows, key, table, how)
+    if (n_keys := table.count()) > MAX_BROADCAST_ROWS:
+        return salted_look_up(possible_matches(rows, key, table, n_keys) if how == "inner" else rows, key, table, how)
     entry = unused_name()
     entries = table.select(F.struct(*table.columns).alias(entry))
     joined = rows.join(F.broadcast(entries), _typed(key, table).eqNullSafe(F.col(entry)[table.columns[0]]), how)
     return _unpack(joined, entry, table)
 
 
+def possible_matches(rows: DataFrame, key: Column | str, table: DataFrame, n_keys: int) -> DataFrame:
+    """Every row whose `key` is one of the `n_keys` of `table`, and a few others, without a shuffle of the rows.
+
+    The keys are broadcast as a Bloom filter of bounded size, in which each sets some bits of one word. Where they
+    are so many that such a filter would stop too little, all rows are returned.
+    """
+    if n_keys > MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
+        return rows
+    n_words = min(MAX_FILTER_WORDS, max(1, math.ceil(n_keys / _USUAL_KEYS_PER_WORD)))
+    number, filled = unused_name(), unused_name()
+    word, bits = _filter_place(_typed(table.columns[0], table), n_words)
+    words = table.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(filled))
+    word, bits = _filter_place(_typed(key, table), n_words)
+    passes = (word == F.col(number)) & (F.bitwise_not(filled).bitwiseAND(bits) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def salted_look_up(rows: DataFrame, key: Column | str, table: DataFrame, how: str = "left") -> DataFrame:
     """`look_up` by a shuffle join in which no key overloads a task.
 
@@ -51,6 +76,14 @@ def salted_look_up(rows: DataFrame, key: Column | str, table: DataFrame, how: st
     return _unpack(joined.drop(salt, copy), entry, table)
 
 
+def _filter_place(key: Column, n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and its bits there, each named by six bits of its hash."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+    return F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words, bits
+
+
 def _typed(key: Column | str, table: DataFrame) -> Column:
     return (F.col(key) if isinstance(key, str) else key).cast(table.schema.toNullable()[0].dataType)
 

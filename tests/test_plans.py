@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.jobs import audit, evaluation, experiments, labels, profile, thresholds
 from tagloom.jobs.inputs import Inputs
 from tagloom.operators.scores import apply_thresholds
-from tagloom.plans import bounded, storage
+from tagloom.plans import bounded, joins, storage
 from tagloom.plans.parallel import spread
 from tagloom.plans.running import running_totals
 from tagloom.session import session_with
@@ -45,6 +45,29 @@ def test_thresholds_too_many_to_broadcast_leave_a_hot_run_spread_over_tasks(spar
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_400
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") > 0, F.col("id").cast("int")))
+    table = spark.range(0, 20_000, 20).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    passed = {row.id for row in joins.possible_matches(rows, "key", table, 1_000).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1_400
+
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 32)
+    passed = {row.id for row in joins.possible_matches(rows, "key", table, 1_000).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 11_000
+    assert joins.possible_matches(rows, "key", table, 2_000) is rows
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_look_up_gives_the_same_rows_whether_or_not_its_table_is_broadcast(spark, monkeypatch, how):
+    keys, values = ["hot"] * 50 + [None, "cold", "unknown"], {"hot": 1, None: 2, "cold": 3, "unused": 4}
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    table = spark.createDataFrame(list(values.items()), "key string, value int")
+    expected = [(n, key, values.get(key)) for n, key in enumerate(keys) if how == "left" or key in values]
+    assert rows_of(joins.look_up(rows, "key", table, how)) == expected
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert rows_of(joins.look_up(rows, "key", table, how)) == expected
+
+
 def test_nothing_is_collected_or_broadcast_beyond_its_bound(spark):
     assert bounded.collect_bounded(spark.range(3), 3, "three").num_rows == 3
     with pytest.raises(bounded.TooLargeError, match="four has more than 3 rows"):
