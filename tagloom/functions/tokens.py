@@ -73,9 +73,20 @@ def unaccented_terms(texts: pa.Array) -> Tokens:
     return terms(pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), _ACCENTS, ""))
 
 
+def first_positions(words: pa.Array, known: pa.ChunkedArray) -> pa.Array:
+    """The first position of each word among the `known` ones, or null.
+
+    The hash table is built on the shorter side, so a large lexicon costs a batch one scan and little memory.
+    """
+    if len(known) <= len(words):
+        return pc.index_in(words, value_set=known)
+    occurring = np.flatnonzero(np.asarray(pc.is_in(known, value_set=words))).astype(np.int32)
+    return pa.array(occurring).take(pc.index_in(words, value_set=known.take(occurring)))
+
+
 def match(tokens: Tokens, words: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """For every token that is one of `words`: the position of its document and that of the word."""
-    positions = pc.index_in(tokens.words, value_set=words).fill_null(-1).to_numpy()
+    positions = first_positions(tokens.words, words).fill_null(-1).to_numpy()
     found = positions >= 0
     return tokens.documents[found], positions[found]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.html import strip_html
 from tagloom.functions.text import lower_and_trim, type_token
-from tagloom.functions.tokens import Tokens, TokenSource, candidate_words, regroup
+from tagloom.functions.tokens import Tokens, TokenSource, candidate_words, first_positions, regroup
 from tagloom.plans.lookup import WordTable
 
 MAX_BROADCAST_WORDS = 2_000_000
@@ -66,7 +66,7 @@ def _stop_words_first(lexicon: pa.Table) -> pa.Table:
 
 def _lemmatize(tokens: Tokens, lexicon: pa.Table) -> pa.StructArray:
     """Per document, its lemmas joined by spaces (null if there are none) and their number."""
-    entry = pc.index_in(tokens.words, value_set=lexicon["word"])
+    entry = first_positions(tokens.words, lexicon["word"])
     lemmas = pc.if_else(entry.is_valid(), lexicon["lemma"].combine_chunks().take(entry), tokens.words)
     documents = tokens.documents[lemmas.is_valid().to_numpy(zero_copy_only=False)]
     kept = regroup(lemmas.drop_null(), documents, tokens.n_documents)
