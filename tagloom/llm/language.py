@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,26 +85,26 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, max_order: int = 4, n_buckets: int = 2**18, smoothing: float = 0.1
+    docs: DataFrame, max_order: int = 4, n_buckets: int = 2**18, smoothing: float = 0.1, cells_per_task: int = 2**23
 ) -> LanguageIdentifier:
     """Count the n-grams of all `docs` per `lang`. Rows with a null `lang` or without a letter teach nothing.
 
     Tasks count before the shuffle, so a language that holds most of the corpus weighs no more on it than others.
+    A task hands its counts on once, or whenever they fill `cells_per_task`, however many batches it reads.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(_has_letter(batch["text"]))
-            for language in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                # The cell after the last bucket counts documents.
-                counts = np.append(np.zeros(n_buckets), len(texts))
-                for part in slices(texts):
-                    words = split_words(texts[part], ALPHANUMERIC)
-                    codes, buckets = _hashed_ngrams(words.vocabulary, max_order, n_buckets)
-                    counts += np.bincount(buckets, np.bincount(words.codes)[codes], n_buckets + 1)
-                seen = np.flatnonzero(counts)
-                yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+        # The cell after the last bucket counts documents.
+        counts = defaultdict(lambda: np.zeros(n_buckets + 1))
+        for language, texts in _texts_by_language(batches):
+            if language not in counts and len(counts) * n_buckets >= cells_per_task:
+                yield from _count_rows(counts)
+                counts.clear()
+            words = split_words(texts, ALPHANUMERIC)
+            codes, buckets = _hashed_ngrams(words.vocabulary, max_order, n_buckets)
+            counts[language][:-1] += np.bincount(buckets, np.bincount(words.codes)[codes], n_buckets)
+            counts[language][-1] += len(texts)
+        yield from _count_rows(counts)
 
     labelled = docs.select(F.col("lang").cast("string"), text_column().alias("text")).dropna()
     totals = labelled.mapInArrow(count, "lang string, bucket bigint, n double").groupBy("lang", "bucket").sum("n")
@@ -122,6 +123,21 @@ def fit_language_identifier(
     return LanguageIdentifier(tuple(languages.to_pylist()), np.log(n_docs / n_docs.sum()), log_probabilities, max_order)
 
 
+def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    """The texts that have a letter, in slices of one language each."""
+    for batch in batches:
+        languages = pc.if_else(_has_letter(batch["text"]), batch["lang"], None)
+        for language in languages.drop_null().unique():
+            texts = batch["text"].filter(pc.equal(languages, language))
+            yield from ((language.as_py(), texts[part]) for part in slices(texts))
+
+
+def _count_rows(counts: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, cells in counts.items():
+        seen = np.flatnonzero(cells)
+        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": cells[seen]})
+
+
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False)
 

@@ -33,6 +33,14 @@ def test_posteriors_equal_those_of_plain_naive_bayes(spark):
     assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
 
 
+def test_the_model_is_the_same_however_often_tasks_hand_on_their_counts(spark):
+    docs = spark.createDataFrame([*LESSONS, ("1 2", "fr"), *LESSONS], "text string, lang string")
+    whole, cramped = fit_language_identifier(docs), fit_language_identifier(docs.coalesce(1), cells_per_task=1)
+    assert whole.languages == cramped.languages == ("de", "en")
+    assert (whole.log_priors == cramped.log_priors).all()
+    assert (whole.log_probabilities == cramped.log_probabilities).all()
+
+
 def test_held_out_documents_are_identified(spark, small_dir):
     truth = {doc_id: lang for doc_id, _, lang, _ in read_rows(small_dir, "documents")}
     held_out = identify_languages(spark, small_dir).where("held_out").collect()
