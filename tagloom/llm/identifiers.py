@@ -45,11 +45,12 @@ class Span(NamedTuple):
 
 
 class Candidate(NamedTuple):
-    """A string that may be an identifier, and the lexical patterns that it stands in."""
+    """A string that may be an identifier, the lexical patterns that it stands in, and the `kinds` that it can be."""
 
     start: int
     end: int
     patterns: tuple[str, ...]
+    kinds: tuple[str, ...]
 
 
 def in_order(spans: list[Span]) -> list[Span]:
@@ -79,7 +80,7 @@ def candidates(text: str) -> Iterator[Candidate]:
         parts = ((last, shape), (second_last, last, shape), (last, shape, first), (shape, first, second))
         # Punctuation alone says too little about what stands beside it.
         worded = [part for part in parts if any(token[0].isalpha() for token in part)]
-        yield Candidate(start, end, tuple(map(" ".join, worded)))
+        yield Candidate(start, end, tuple(map(" ".join, worded)), _possible_kinds(value, shape))
 
 
 def _context(text: str) -> list[str]:
@@ -94,6 +95,20 @@ def _shape(value: str) -> str | None:
     return "<number>" if len(_digits(value)) >= _MIN_DIGITS else None
 
 
+def _possible_kinds(value: str, shape: str) -> tuple[str, ...]:
+    """However it is written, a number cannot be a card with a wrong check digit, or a phone of over 15 digits."""
+    if shape != "<number>":
+        return KINDS
+    digits, parts = _digits(value), re.findall("[0-9]+", value)
+    is_possible = {
+        "ip": len(parts) >= 4 and _is_ip(".".join(parts[:4])),
+        "card": 12 <= len(digits) <= 19 and _passes_luhn(digits),
+        "phone": len(digits) <= 15,
+        "secret": True,
+    }
+    return tuple(filter(is_possible.get, KINDS))
+
+
 def _emails(text: str) -> Iterator[Span]:
     # Starting from the @ and walking left avoids trying every letter of the text as the start of a mailbox.
     floor = 0
@@ -116,8 +131,11 @@ def _is_ip(value: str) -> bool:
 
 def _is_card(value: str) -> bool:
     digits = _digits(value)
-    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return 14 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _passes_luhn(digits: list[int]) -> bool:
+    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
 
 
 def _is_phone(value: str) -> bool:

@@ -30,7 +30,9 @@ UNKNOWN_WEIGHT = 0.25
 _PATTERN_OVERHEAD_BYTES = 128
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, is_learned: boolean>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "is_learned": pa.bool_()})
-_EDGE = pa.struct({"pattern": pa.string(), "instance": pa.string(), "seed_kind": pa.string()})
+_EDGE = pa.struct(
+    {"pattern": pa.string(), "instance": pa.string(), "kinds": pa.list_(pa.string()), "seed_kind": pa.string()}
+)
 
 
 def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations: int = 4) -> DataFrame:
@@ -39,21 +41,22 @@ def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations:
     Seeds have confidence 1. A pattern's is the share of its distinct instances that are of its commonest kind, with
     one more counted against it, so that two instances are never enough and copies of a document add nothing.
     A new instance takes the kind and confidence of its best trusted pattern, and vouches for further patterns in the
-    next iteration. Ties go to the last kind by name. A corpus without seeds gives no patterns.
+    next iteration. No pattern lends it a kind that its digits rule out, which keeps chance contexts from drifting to
+    harmless numbers. Ties go to the last kind by name. A corpus without seeds gives no patterns.
     """
     sightings = docs.select(text_column().alias("text")).mapInArrow(
-        _edges, "pattern string, instance string, seed_kind string"
+        _edges, "pattern string, instance string, kinds array<string>, seed_kind string"
     )
     # Instances are stored as hashes, so that the graph holds no list of identifiers.
-    graph = stored(
-        sightings.groupBy("pattern", F.xxhash64("instance").alias("instance")).agg(F.max("seed_kind").alias("kind"))
-    )
+    instance = F.xxhash64("instance").alias("instance")
+    graph = stored(sightings.groupBy("pattern", instance, "kinds").agg(F.max("seed_kind").alias("kind")))
     edges, seeds = graph.drop("kind"), graph.dropna().select("instance", "kind", F.lit(1.0).alias("confidence"))
 
     instances = stored(_best_kind(seeds))
     patterns = stored(_trusted_patterns(edges, instances, min_confidence))
     for _ in range(max_iterations - 1):
-        vouched = look_up(edges, "pattern", patterns, "inner").drop("pattern")
+        claims = look_up(edges, "pattern", patterns, "inner")
+        vouched = claims.where(F.array_contains("kinds", F.col("kind"))).drop("pattern", "kinds")
         n_known, instances = instances.count(), stored(_best_kind(seeds.unionByName(vouched)))
         if instances.count() == n_known:
             break
@@ -132,7 +135,7 @@ def _with_overlaps(text: str, spans: list[Span]) -> Iterator[tuple[Candidate, Sp
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         edges = {
-            (pattern, text[candidate.start : candidate.end].lower(), seed and seed.kind)
+            (pattern, text[candidate.start : candidate.end].lower(), candidate.kinds, seed and seed.kind)
             for _, text in _suspects(batch["text"])
             for candidate, seed in _with_overlaps(text, seed_spans(text))
             for pattern in candidate.patterns
@@ -147,7 +150,8 @@ def _extract(texts: pa.Array, known: pa.Array, trusted: dict[str, tuple[float, s
         spans = [Span(**span) for span in known[row].as_py()] if known[row].is_valid else seed_spans(text)
         learned = []
         for candidate, overlapped in _with_overlaps(text, spans) if trusted else ():
-            verdicts = [trusted[pattern] for pattern in candidate.patterns if pattern in trusted]
+            claims = filter(None, map(trusted.get, candidate.patterns))
+            verdicts = [(confidence, kind) for confidence, kind in claims if kind in candidate.kinds]
             if verdicts and not overlapped:
                 learned.append(Span(candidate.start, candidate.end, max(verdicts)[1], is_learned=True))
         found += map(tuple, in_order(spans + learned))

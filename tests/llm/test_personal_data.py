@@ -84,3 +84,17 @@ def test_patterns_find_unseen_identifiers_and_those_find_further_patterns(spark)
     assert final["Fax to 555-0999"] == "Fax to <PHONE>"
     assert (final["Order no 7771203"], final[None], final["a@1.2.3.4 é"]) == ("Order no 7771203", None, "<EMAIL> é")
     assert masked(patterns, block_bytes=400) == final
+
+
+def test_no_context_gives_a_number_a_kind_that_its_digits_rule_out(spark):
+    numbers = [f"400000000000{n:04}" for n in range(400)]
+    cards, others = [n for n in numbers if passes_luhn(n)], [n for n in numbers if not passes_luhn(n)][:8]
+    harmless = [f"{lead} {number}" for lead in ("Paid with", "Ring me on", "Batch of") for number in others]
+    texts = [f"Paid with {card}" for card in cards] + [f"Ring me on +1 202 555 01{n:02}" for n in range(40)]
+    texts += [*harmless, "Paid with 4111.1111 1111.1111"]
+    docs = spark.createDataFrame([(text, text) for text in texts], "original string, text string")
+    patterns = learn_patterns(docs)
+    masked = dict(mask_personal_data(docs, patterns).collect())
+    assert [masked[text] for text in harmless] == harmless
+    assert masked["Paid with 4111.1111 1111.1111"] == "Paid with <CARD>"
+    assert not any("batch" in row.pattern for row in patterns.collect())
