@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The two kinds of word, as character classes of a text whose A-Z are lower-cased.
@@ -20,6 +20,7 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of an Arrow batch.
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -40,6 +41,15 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def use_small_batches(spark: SparkSession, max_bytes: int = 4 * SLICE_BYTES) -> None:
+    """From now on, have the session send Python a few slices at a time, unless it names a batch size of its own.
+
+    A task holds several copies of its batch outside the heap, in the JVM and in Python, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, max_bytes)
+
+
 def text_column(name: str = "text") -> Column:
     """A text column in the form that is safe to hand to Arrow."""
     return F.make_valid_utf8(F.col(name).cast("string"))

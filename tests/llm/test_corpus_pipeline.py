@@ -2,14 +2,23 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagloom.llm.jobs import read_table
+from tagloom.llm.words import BATCH_BYTES_SETTING, use_small_batches
 from tagloom.plans.storage import stored
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, read_rows, write_tables
 
 
+@pytest.fixture(autouse=True)
+def restore_batch_size(spark):
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 @pytest.fixture(scope="module")
 def planted_dir(tmp_path_factory, tiny_dir):
     rows = read_rows(tiny_dir, "documents")
@@ -45,5 +54,15 @@ def test_masking_keeps_the_length_column_right(spark):
     assert set(masked.collect()) == {("to <EMAIL>", 10), *rows[1:]}
 
 
+def test_batches_are_small_unless_the_session_names_their_size(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(0, 1_000, 1, 1).select(F.rpad(F.col("id").cast("string"), 1_000, "x").alias("text"))
+    use_small_batches(spark, 50_000)
+    use_small_batches(spark)
+    assert texts.select(F.max(F.arrow_udf(batch_bytes, "bigint")("text"))).first()[0] < 60_000
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
