@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before has kept. All but the last return
 the columns that they were given. Stages accept nulls in any column, repeated rows, empty tables and extra columns.
+Each can run on its own, and lowers the session's Arrow batch size to save executor memory unless it has been set.
 """
 
 from __future__ import annotations
@@ -15,27 +16,32 @@ from tagloom.llm.language import fit_language_identifier
 from tagloom.llm.mixing import mix_sources, rotating_weights
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.personal_data import learn_patterns, mask_personal_data
+from tagloom.llm.words import use_small_batches
 from tagloom.plans.joins import unused_name
 from tagloom.plans.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that have no letter or that none of them explains."""
+    use_small_batches(spark)
     return fit_language_identifier(docs).keep_recognised(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that shares 80% of its five-word shingles, keep one row with the smallest id."""
+    use_small_batches(spark)
     return NearDuplicates().remove(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words in a row of an item of the table benchmark, or all of a shorter one."""
+    use_small_batches(spark)
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers by their kind, such as <EMAIL>, and update `n_chars` for the texts that change."""
+    use_small_batches(spark)
     original = unused_name()
     masked = mask_personal_data(docs.withColumn(original, F.col("text")), learn_patterns(docs))
     if "n_chars" in docs.columns:
@@ -47,6 +53,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents until the sources weigh 1, 2, 3, 1, ... in words. Adds the column `copy`."""
+    use_small_batches(spark)
     return mix_sources(docs, rotating_weights())
 
 
