@@ -1,15 +1,16 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the whole corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. The commonest
-tokens are the model's symbols. All others share one more symbol, within which they are told apart by their exact
-corpus counts, so the model is normalised over every token seen in training and one unseen token.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. Every token stands for
+itself in a history, and every token seen in training has a probability that depends on the history. The classes of the
+commonest tokens are broadcast, and those of all others lie in shards (`rare_words`). The model is normalised over every
+token seen in training and one unseen token, which has its smoothed unigram probability after any history.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.joins import broadcast_model
-from tagloom.llm.maxent import FactoredSoftmax
+from tagloom.llm.maxent import FactoredSoftmax, hash_histories
+from tagloom.llm.rare_words import SHARD_TOKENS, RareWords, fit_shards, score_in_shards
 from tagloom.llm.words import (
     NON_SPACE,
     Words,
+    hash_words,
     map_texts,
     positions_in,
     scramble,
@@ -32,7 +35,6 @@ from tagloom.llm.words import (
     struct_array,
     text_column,
 )
-from tagloom.plans.joins import salted_look_up
 from tagloom.plans.storage import stored
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -41,20 +43,19 @@ END = ""
 SMOOTHING = 0.5
 # The bigram, the trigram, and the words two and three places back.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-# The counts of this many tokens at most are broadcast; those of the rest are joined.
+# The counts and classes of this many tokens at most are broadcast; those of the rest are joined.
 BROADCAST_TOKENS = 2**18
 
 # Every task returns a sum as large as the model, so it should read enough to be worth that.
 _TOKENS_PER_TASK = 3_000_000
 _WEIGHTS_PER_PART = 2**14
-_MAX_STEP, _MAX_WEIGHT = 1.0, 8.0
 
 
 class Vocabulary(NamedTuple):
-    """The training counts: `head` in memory with the commonest first, and `tail` as a stored table."""
+    """The training counts: `head` has the commonest tokens, commonest first, and `n_shards` share all others."""
 
     head: pa.Table
-    tail: DataFrame
+    n_shards: int
     n_tokens: int
     n_distinct: int
 
@@ -65,12 +66,14 @@ class Vocabulary(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`symbols[i]` is the symbol of token i of the vocabulary's head; its last entry is that of all other tokens."""
+    """`symbols` has the symbol of each token of the vocabulary's head, and then that of each of the `shards`."""
 
     vocabulary: Vocabulary
     symbols: np.ndarray
     softmax: FactoredSoftmax
-    weights: np.ndarray
+    factors: np.ndarray
+    rare_words: RareWords
+    shards: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, `doc_id`, `n_tokens`, `n_known` (seen in training), and two log10 probabilities of the whole text.
@@ -78,35 +81,30 @@ class LanguageModel:
         `score` is the model's, and `base_score` that of the smoothed unigram model that it started from. A null or
         empty text is one end token. Rows are scored one by one, so repeated rows and repeated or null ids do no harm.
         """
-        parameters = (self.vocabulary.head, self.symbols, self.softmax, np.exp(self.weights))
+        parameters = (self.vocabulary, self.rare_words, self.symbols, self.softmax, self.factors)
         shared = broadcast_model(docs.sparkSession, parameters)
 
         def score_slice(texts: pa.Array) -> pa.Array:
-            head, symbols, softmax, factors = shared.value
-            tokens = _tokenize(texts)
-            owners, places = tokens.owners, positions_in(tokens.vocabulary, head["token"])[tokens.codes]
-            lifts = softmax.log10_lifts(symbols[places], np.arange(len(owners)) - tokens.bounds[owners], factors)
-            log_counts = np.append(np.log10(head["n"].to_numpy() + SMOOTHING), 0)
+            vocabulary, rare_words, symbols, softmax, factors = shared.value
+            tokens = _Tokens(texts, vocabulary, rare_words)
+            owners, is_rare = tokens.owners, tokens.is_rare
+            lifts = softmax.log10_lifts(symbols[tokens.places], tokens.histories, factors)
+            log_counts = np.pad(np.log10(vocabulary.head["n"].to_numpy() + SMOOTHING), (0, vocabulary.n_shards))
+            tail = struct_array(**tokens.rare_occurrences(), lift=lifts[is_rare].astype(np.float32))
             return struct_array(
-                n_tokens=tokens.counts,
-                lift=np.bincount(owners, lifts, len(texts)),
-                head_sum=np.bincount(owners, log_counts[places], len(texts)),
-                tail=regroup(tokens.vocabulary.take(tokens.codes[places < 0]), owners[places < 0], len(texts)),
+                n_tokens=np.bincount(owners, minlength=len(texts)),
+                lift=np.bincount(owners, lifts * ~is_rare, len(texts)),
+                head_sum=np.bincount(owners, log_counts[tokens.places], len(texts)),
+                n_tail=np.bincount(owners[is_rare], minlength=len(texts)),
+                tail=regroup(tail, owners[is_rare], len(texts)),
             )
 
-        partial_type = "n_tokens bigint, lift double, head_sum double, tail array<string>"
+        tail_type = f"array<struct<{self.rare_words.occurrence_schema}, lift float>>"
+        partial_type = f"n_tokens bigint, lift double, head_sum double, n_tail bigint, tail {tail_type}"
         partial = docs.select("doc_id", map_texts(score_slice, partial_type).alias("partial"))
-        rows = stored(
-            partial.select("doc_id", "partial.*", F.size("partial.tail").alias("n_tail")).withColumn(
-                "row", F.monotonically_increasing_id()
-            )
-        )
-        # Tail tokens are first scored as unseen; the join then adds what those with a count have beyond that.
-        gains = (
-            salted_look_up(rows.select("row", F.explode("tail").alias("token")), "token", self.vocabulary.tail, "inner")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_counted"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
-        )
+        rows = stored(partial.select("doc_id", "partial.*").withColumn("row", F.monotonically_increasing_id()))
+        # Tail tokens are first scored as unseen; their shards then add what those with a count have beyond that.
+        gains = score_in_shards(rows.select("row", F.inline("tail")), self.rare_words, self.shards)
         tail_sum = F.col("n_tail") * math.log10(SMOOTHING) + F.coalesce("gain", F.lit(0.0))
         base_score = F.col("head_sum") + tail_sum - F.col("n_tokens") * math.log10(self.vocabulary.smoothed_total)
         return rows.join(gains, "row", "left").select(
@@ -114,13 +112,12 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_tokens") - F.col("n_tail") + F.coalesce("n_counted", F.lit(0))).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
         )
 
 
 def fit_language_model(
     docs: DataFrame,
-    n_symbols: int = 8_192,
     n_classes: int = 48,
     features: Sequence[Sequence[int]] = FEATURES,
     weight_bits: int = 20,
@@ -128,6 +125,7 @@ def fit_language_model(
     n_epochs: int = 1,
     prior_precision: float = 4.0,
     broadcast_tokens: int = BROADCAST_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count all tokens of `docs`, then pass over all of them `n_epochs` times, in `n_updates` batches each.
 
@@ -136,27 +134,56 @@ def fit_language_model(
     draws are hashes of `doc_id`, so reruns agree up to rounding. Without documents, every token is unseen and scores 0.
     """
     texts = docs.select(F.xxhash64("doc_id").alias("seed"), text_column().alias("text"))
-    vocabulary = _count_tokens(texts, broadcast_tokens)
-
-    frequencies = vocabulary.head["n"].to_numpy()[: n_symbols - 1] + SMOOTHING
-    frequencies = np.append(frequencies, vocabulary.smoothed_total - frequencies.sum())
-    order = np.argsort(-frequencies, kind="stable")
-    symbols = np.argsort(order)[np.minimum(np.arange(len(vocabulary.head) + 1), len(order) - 1)].astype(np.int32)
+    vocabulary = _count_tokens(texts, broadcast_tokens, shard_tokens)
+
+    rare_words = RareWords(n_classes, features, SMOOTHING)
+    occurrences = _rare_occurrences(texts, vocabulary, rare_words)
+    shards = fit_shards(occurrences, rare_words, vocabulary.n_shards, n_updates, n_epochs, prior_precision)
+    filled = shards.select("shard", "mass").toArrow()
+    masses = np.bincount(filled["shard"].to_numpy(), filled["mass"].to_numpy(), vocabulary.n_shards)
+
+    frequencies = np.append(vocabulary.head["n"].to_numpy() + SMOOTHING, masses)
+    order = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
+    # Only unseen tokens fall into an empty shard. Their lift is not used, so any symbol will do.
+    symbols = np.zeros(len(frequencies), np.int32)
+    symbols[order] = np.arange(len(order))
     softmax = FactoredSoftmax(frequencies[order], n_classes, features, weight_bits)
-    model = LanguageModel(vocabulary, symbols, softmax, np.zeros(softmax.n_weights, np.float32))
-
-    precision = np.full(softmax.n_weights, prior_precision, np.float32)
     n_tasks = max(2, math.ceil(vocabulary.n_tokens / n_updates / _TOKENS_PER_TASK))
-    for epoch in range(n_epochs):
+
+    def model_with(factors: np.ndarray) -> LanguageModel:
+        return LanguageModel(vocabulary, symbols, softmax, factors, rare_words, shards)
+
+    def sums_of(step: int, factors: np.ndarray) -> np.ndarray:
+        epoch, batch_no = divmod(step, n_updates)
         reseeded = texts.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
-        for batch_no in range(n_updates):
-            batch = reseeded.where(F.pmod("seed", F.lit(n_updates)) == batch_no)
-            gradient, curvature = _gradient_sums(batch, model, len(order) - 1, n_tasks).T
-            # The features of a token all answer the same error, so each takes only its share of the step.
-            step = np.clip(gradient / (precision + softmax.n_features * curvature), -_MAX_STEP, _MAX_STEP)
-            model = replace(model, weights=np.clip(model.weights + step, -_MAX_WEIGHT, _MAX_WEIGHT))
-            precision += curvature
-    return model
+        batch = reseeded.where(F.pmod("seed", F.lit(n_updates)) == batch_no)
+        return _gradient_sums(batch, model_with(factors), n_tasks)
+
+    return model_with(softmax.fit(sums_of, n_epochs * n_updates, prior_precision))
+
+
+class _Tokens:
+    """The tokens of some texts with their histories, and their `places`: in the head, or behind it by shard."""
+
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary, rare_words: RareWords):
+        self._words, self._n_head, self._columns = _tokenize(texts), len(vocabulary.head), rare_words.history_columns
+        distinct, codes, bounds = self._words
+        places = positions_in(distinct, vocabulary.head["token"]).astype(np.int64)
+        numbers, is_rare = places.astype(np.uint64), places < 0
+        numbers[is_rare] = hash_words(distinct.filter(is_rare))
+        places[is_rare] = self._n_head + numbers[is_rare] % vocabulary.n_shards
+
+        self.owners, self.places, self.is_rare = self._words.owners, places[codes], is_rare[codes]
+        self.n_before = np.arange(len(codes)) - bounds[self.owners]
+        self.histories = hash_histories(numbers[codes], self.n_before, rare_words.features)
+
+    def rare_occurrences(self) -> dict[str, object]:
+        rare = np.flatnonzero(self.is_rare)
+        return {
+            "shard": (self.places[rare] - self._n_head).astype(np.int32),
+            "token": self._words.vocabulary.take(self._words.codes[rare]),
+            **dict(zip(self._columns, self.histories.take(rare, axis=1).view(np.int32))),
+        }
 
 
 def _tokenize(texts: pa.Array) -> Words:
@@ -165,7 +192,7 @@ def _tokenize(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([vocabulary, pa.array([END])]), with_ends, bounds + np.arange(len(bounds)))
 
 
-def _count_tokens(texts: DataFrame, broadcast_tokens: int) -> Vocabulary:
+def _count_tokens(texts: DataFrame, broadcast_tokens: int, shard_tokens: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = (_tokenize(batch["text"][part]) for part in slices(batch["text"]))
@@ -180,39 +207,46 @@ def _count_tokens(texts: DataFrame, broadcast_tokens: int) -> Vocabulary:
     n, n_having = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
     tail_count = int(n[np.cumsum(n_having) > broadcast_tokens].max(initial=0))
     head = counts.where(F.col("n") > tail_count).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    tail = counts.where(F.col("n") <= tail_count)
-    return Vocabulary(head.combine_chunks(), tail, int(n @ n_having), int(n_having.sum()))
+    n_shards = max(1, math.ceil((n * n_having)[n <= tail_count].sum() / shard_tokens))
+    return Vocabulary(head.combine_chunks(), n_shards, int(n @ n_having), int(n_having.sum()))
+
+
+def _rare_occurrences(texts: DataFrame, vocabulary: Vocabulary, rare_words: RareWords) -> DataFrame:
+    shared = broadcast_model(texts.sparkSession, vocabulary)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches):
+            yield pa.record_batch(_Tokens(rows["text"], shared.value, rare_words).rare_occurrences())
+
+    return texts.select("text").mapInArrow(find, rare_words.occurrence_schema)
 
 
-def _gradient_sums(batch: DataFrame, model: LanguageModel, n_listed: int, n_tasks: int) -> np.ndarray:
+def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray:
     """The gradient and curvature over a batch. They are cut into parts, so that many tasks share the adding up."""
     shape = (model.softmax.n_weights, 2)
-    listed = pa.array(model.vocabulary.head["token"][:n_listed].to_pylist(), pa.string())
-    parameters = (listed, model.symbols[: n_listed + 1], model.softmax, np.exp(model.weights))
+    parameters = (model.vocabulary, model.rare_words, model.symbols, model.softmax, model.factors)
     shared = broadcast_model(batch.sparkSession, parameters)
     n_parts = math.ceil(math.prod(shape) / _WEIGHTS_PER_PART)
 
-    def as_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([part.tobytes() for part in parts.values()], pa.binary())
-        return pa.record_batch({"part": pa.array(list(parts), pa.int32()), "values": values})
+    def as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, values in parts.items():
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "values": [values.tobytes()]})
 
     def sum_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, symbols, softmax, factors = shared.value
+        vocabulary, rare_words, symbols, softmax, factors = shared.value
         sums = np.zeros(shape, np.float32)
         for rows in sliced(batches):
-            tokens = _tokenize(rows["text"])
-            owners, places = tokens.owners, positions_in(tokens.vocabulary, listed)[tokens.codes]
-            n_before = np.arange(len(owners)) - tokens.bounds[owners]
-            seeds = scramble((rows["seed"].to_numpy()[owners] + n_before).view(np.uint64))
-            softmax.add_gradient(sums, symbols[places], n_before, seeds, factors)
-        yield as_rows(dict(enumerate(np.array_split(sums.reshape(-1), n_parts))))
+            tokens = _Tokens(rows["text"], vocabulary, rare_words)
+            seeds = scramble((rows["seed"].to_numpy()[tokens.owners] + tokens.n_before).view(np.uint64))
+            softmax.add_gradient(sums, symbols[tokens.places], tokens.histories, seeds, factors)
+        yield from as_rows(dict(enumerate(np.array_split(sums.reshape(-1), n_parts))))
 
     def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for rows in batches:
             for part, values in zip(rows["part"].to_pylist(), rows["values"]):
                 totals[part] = totals.get(part, 0) + np.frombuffer(values.as_buffer(), np.float32)
-        yield as_rows(totals)
+        yield from as_rows(totals)
 
     schema = "part int, values binary"
     partial = batch.coalesce(n_tasks).mapInArrow(sum_documents, schema)

@@ -1,14 +1,14 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-P(symbol | history) = P(class | history) x P(symbol | class, history). Each factor is a softmax over unigram
-probabilities times one hashed weight per feature of the history, so with zero weights it is the unigram model.
+P(symbol | history) = P(class | history) x P(subclass | class, history) x ..., with as many levels as it takes to single
+out the symbol. Each factor is a softmax over unigram probabilities times one hashed weight per feature of the history,
+so with zero weights it is the unigram model.
 A feature's weights for the outcomes of one softmax lie side by side, in the row that the feature's hash picks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,96 +17,135 @@ from tagloom.llm.words import scramble
 
 # Training contrasts each outcome with this many drawn from the unigram model (a sampled softmax).
 N_RIVALS = 2
+# With this many weights per training token, few n-grams share a weight.
+WEIGHTS_PER_TOKEN = 16
 
-_CELLS_PER_STEP = 2**15
-_DRAW_BITS = 14
+_TOKENS_PER_STEP = 2**12
+_DRAW_BITS = 24
+_MAX_STEP, _MAX_WEIGHT = 1.0, 8.0
 
 
 class Choices(NamedTuple):
-    """One softmax for some tokens: their positions, the row of weights of each feature, and the true outcomes."""
+    """One level for some tokens: their positions, softmaxes, the row of weights of each feature, and true outcomes."""
 
-    softmax: int
     tokens: np.ndarray
+    softmaxes: np.ndarray
     rows: np.ndarray
     outcomes: np.ndarray
 
 
+def hash_histories(words: np.ndarray, n_before: np.ndarray, features: Sequence[Sequence[int]]) -> np.ndarray:
+    """Per feature and token, a hash of the earlier `words` that the feature looks at. Each word is its own number.
+
+    `n_before` counts the earlier tokens of the same text; a history that reaches further back is padded.
+    """
+    histories, words = np.empty((len(features), len(words)), np.uint32), words.astype(np.uint64) + 1
+    for number, distances in enumerate(features):
+        hashes = np.uint64(number << 32)
+        for distance in distances:
+            hashes = scramble(hashes + np.roll(words, distance) * (n_before >= distance))
+        histories[number] = hashes >> np.uint64(32)
+    return histories
+
+
 class FactoredSoftmax:
-    """Symbols 0, 1, ... with falling `frequencies`, in classes of about equal total root frequency.
+    """Symbols 0, 1, ... with falling `frequencies`, in a tree of classes with up to `n_classes` branches each.
 
     `features` names the earlier words that each feature looks at: (1, 2) is a trigram, and (2,) skips one word.
     """
 
     def __init__(self, frequencies: np.ndarray, n_classes: int, features: Sequence[Sequence[int]], weight_bits: int):
-        roots = np.sqrt(frequencies)
-        shares = (np.cumsum(roots) - roots) / roots.sum()
-        _, firsts, self._classes = np.unique((shares * n_classes).astype(int), return_index=True, return_inverse=True)
-        self._ranks = np.arange(len(frequencies)) - firsts[self._classes]
-        masses = [np.add.reduceat(frequencies, firsts), *np.split(frequencies, firsts[1:])]
-        # Softmax 0 chooses the class, and softmax k + 1 the symbol within class k.
-        self._unigrams = [(mass / mass.sum()).astype(np.float32) for mass in masses]
-        grid = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
-        self._quantiles = [np.searchsorted(np.cumsum(mass), grid * mass.sum()).astype(np.int32) for mass in masses]
-        self._features, self._weight_bits = features, weight_bits
+        if n_classes < 2:
+            raise ValueError("a tree of classes needs n_classes of 2 or more")
+        self._paths, masses = _class_tree(frequencies, n_classes)
+        self._unigrams = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        # Where the draws of each outcome end, padded to a power of two for the binary search.
+        ends = np.cumsum(np.pad(masses, ((0, 0), (0, 2 ** (n_classes - 1).bit_length() - n_classes))), axis=1)
+        self._draw_ends = (ends / ends[:, -1:] * 2**_DRAW_BITS).astype(np.int32)
+        self._salts = scramble(np.arange(len(masses), dtype=np.uint64)).astype(np.uint32) | 1
+        self._width, self._weight_bits = n_classes, weight_bits
         self.n_features = len(features)
-        self.n_weights = 2**weight_bits + max(map(len, masses))
+        self.n_weights = (2**weight_bits // n_classes + 1) * n_classes
 
-    def log10_lifts(self, symbols: np.ndarray, n_before: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    def log10_lifts(self, symbols: np.ndarray, histories: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """log10 of each token's exact probability over its unigram probability; `factors` are exp(weights)."""
-        lifts = np.zeros(len(symbols))
-        for softmax, tokens, rows, outcomes in self._choices(symbols, n_before):
-            unigram = self._unigrams[softmax]
-            table = factors[: len(factors) // len(unigram) * len(unigram)].reshape(-1, len(unigram))
-            for part in _steps(len(tokens), max(1, _CELLS_PER_STEP // len(unigram))):
-                products = table.take(rows[0, part], axis=0)
-                for more in rows[1:, part]:
-                    products *= table.take(more, axis=0)
-                chosen = products[np.arange(len(products)), outcomes[part]]
-                lifts[tokens[part]] += np.log10(chosen / (products @ unigram))
+        lifts, table = np.zeros(len(symbols)), factors.reshape(-1, self._width)
+        for tokens, softmaxes, rows, outcomes in self._choices(symbols, histories):
+            products = table.take(rows[0], axis=0)
+            for more in rows[1:]:
+                products *= table.take(more, axis=0)
+            chosen = products[np.arange(len(products)), outcomes]
+            lifts[tokens] += np.log10(chosen / np.einsum("ij,ij->i", products, self._unigrams.take(softmaxes, axis=0)))
         return lifts
 
     def add_gradient(
-        self, sums: np.ndarray, symbols: np.ndarray, n_before: np.ndarray, seeds: np.ndarray, factors: np.ndarray
+        self, sums: np.ndarray, symbols: np.ndarray, histories: np.ndarray, seeds: np.ndarray, factors: np.ndarray
     ) -> None:
         """Add the gradient of the sampled log-likelihood and its diagonal curvature to the columns of `sums`."""
+        for tokens, softmaxes, rows, outcomes in self._choices(symbols, histories):
+            rivals = self._draw_rivals(softmaxes, seeds[tokens])
+            cells = rows[:, None] * self._width + np.vstack([outcomes, rivals])
+            chances = factors.take(cells).prod(axis=0)
+            chances /= chances.sum(axis=0)
+            # A rival that happens to be the true outcome is no rival.
+            chances[1:] *= rivals != outcomes
+            chances[0] = 1 - chances[1:].sum(axis=0)
+            terms = np.stack([-chances, chances * (1 - chances)], axis=-1)
+            terms[0, :, 0] += 1
+            # Seen as one complex number, both columns take a single scattered write.
+            for feature_cells in cells.reshape(self.n_features, -1):
+                np.add.at(sums.reshape(-1).view(np.complex64), feature_cells, terms.reshape(-1).view(np.complex64))
+
+    def fit(self, sums_of: Callable[[int, np.ndarray], np.ndarray], n_steps: int, prior_precision: float) -> np.ndarray:
+        """The factors after a Newton step for each `sums_of(step, factors)`, held back by a prior and earlier steps."""
+        weights, precision = np.zeros(self.n_weights, np.float32), np.full(self.n_weights, prior_precision, np.float32)
+        for number in range(n_steps):
+            gradient, curvature = sums_of(number, np.exp(weights)).T
+            # The features of a token all answer the same error, so each takes only its share of the step.
+            step = np.clip(gradient / (precision + self.n_features * curvature), -_MAX_STEP, _MAX_STEP)
+            weights = np.clip(weights + step, -_MAX_WEIGHT, _MAX_WEIGHT)
+            precision += curvature
+        return np.exp(weights)
+
+    def _draw_rivals(self, softmaxes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         shifts = np.arange(N_RIVALS, dtype=np.uint64)[:, None] * np.uint64(_DRAW_BITS)
-        for softmax, tokens, rows, outcomes in self._choices(symbols, n_before):
-            for part in _steps(len(tokens), _CELLS_PER_STEP // self.n_features // (1 + N_RIVALS)):
-                draws = (scramble(seeds[tokens[part]] + np.uint64(softmax)) >> shifts).view(np.int64)
-                rivals = self._quantiles[softmax][draws & (2**_DRAW_BITS - 1)]
-                cells = rows[:, None, part] * len(self._unigrams[softmax]) + np.vstack([outcomes[part], rivals])
-                chances = factors.take(cells).prod(axis=0)
-                chances /= chances.sum(axis=0)
-                # A rival that happens to be the true outcome is no rival.
-                chances[1:] *= rivals != outcomes[part]
-                chances[0] = 1 - chances[1:].sum(axis=0)
-                terms = np.stack([-chances, chances * (1 - chances)], axis=-1)
-                terms[0, :, 0] += 1
-                # Seen as one complex number, both columns take a single scattered write.
-                for feature_cells in cells.reshape(self.n_features, -1):
-                    np.add.at(sums.reshape(-1).view(np.complex64), feature_cells, terms.reshape(-1).view(np.complex64))
-
-    def _choices(self, symbols: np.ndarray, n_before: np.ndarray) -> Iterator[Choices]:
-        """`n_before` counts the earlier tokens of the same text; a history that reaches further back is padded."""
-        histories = np.empty((self.n_features, len(symbols)), np.int32)
-        for number, distances in enumerate(self._features):
-            hashes = np.full(len(symbols), number << 32, np.uint64)
-            for distance in distances:
-                earlier = np.where(n_before >= distance, np.roll(symbols, distance) + 1, 0)
-                hashes = scramble(hashes + earlier.astype(np.uint64))
-            histories[number] = hashes >> np.uint64(64 - self._weight_bits)
-
-        classes = self._classes[symbols]
-        yield Choices(0, np.arange(len(symbols)), histories // len(self._unigrams[0]), classes)
-        order = np.argsort(classes.astype(np.int16), kind="stable")
-        salts = scramble(np.arange(len(self._unigrams), dtype=np.uint64)) >> np.uint64(64 - self._weight_bits)
-        for softmax, (start, stop) in enumerate(pairwise([0, *np.cumsum(np.bincount(classes))]), 1):
-            tokens, width = order[start:stop], len(self._unigrams[softmax])
-            if width > 1:
-                rows = (histories.take(tokens, axis=1) ^ int(salts[softmax])) // width
-                yield Choices(softmax, tokens, rows, self._ranks[symbols[tokens]])
-
-
-def _steps(length: int, step: int) -> Iterator[slice]:
-    """Pieces that are small enough for their arrays to stay in the processor's cache."""
-    return (slice(first, first + step) for first in range(0, length, step))
+        draws = (scramble(seeds + softmaxes.astype(np.uint64)) >> shifts).astype(np.int32) & (2**_DRAW_BITS - 1)
+        step = self._draw_ends.shape[1]
+        firsts = softmaxes * step
+        cells = np.tile(firsts, (N_RIVALS, 1))
+        while step := step // 2:
+            cells += (self._draw_ends.reshape(-1)[step - 1 :].take(cells) <= draws) * step
+        return cells - firsts
+
+    def _choices(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[Choices]:
+        """In pieces that are small enough for their arrays to stay in the processor's cache."""
+        for path in self._paths:
+            cells = path.take(symbols)
+            choosing = np.flatnonzero(cells >= 0)
+            for first in range(0, len(choosing), _TOKENS_PER_STEP):
+                tokens = choosing[first : first + _TOKENS_PER_STEP]
+                softmaxes, outcomes = np.divmod(cells.take(tokens).astype(np.intp), self._width)
+                hashes = (histories.take(tokens, axis=1) * self._salts.take(softmaxes)) >> (32 - self._weight_bits)
+                yield Choices(tokens, softmaxes, (hashes // self._width).astype(np.intp), outcomes)
+
+
+def _class_tree(frequencies: np.ndarray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Split classes into parts of about equal total frequency, until every symbol stands alone.
+
+    Gives per level each symbol's softmax x `width` + outcome, or -1 once it is alone, and the mass of those outcomes.
+    """
+    paths, masses = [], np.zeros((0, width))
+    symbols, classes = np.arange(len(frequencies)), np.zeros(len(frequencies), np.int64)
+    while symbols.size:
+        _, firsts, classes, sizes = np.unique(classes, return_index=True, return_inverse=True, return_counts=True)
+        own = frequencies[symbols]
+        before = np.cumsum(own) - own
+        shares = (before - before[firsts][classes]) / np.add.reduceat(own, firsts)[classes]
+        parts = (shares * np.minimum(width, np.ceil(2 * sizes / width))[classes]).astype(np.int64)
+        cells = classes * width + np.where(sizes[classes] > width, parts, np.arange(len(own)) - firsts[classes])
+        paths.append(np.full(len(frequencies), -1, np.int32))
+        paths[-1][symbols] = masses.size + cells
+        masses = np.vstack([masses, np.bincount(cells, own, len(sizes) * width).reshape(-1, width)])
+        is_shared = np.bincount(cells)[cells] > 1
+        symbols, classes = symbols[is_shared], cells[is_shared]
+    return paths, masses

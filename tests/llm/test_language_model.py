@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tagloom.llm import rare_words
 from tagloom.llm.jobs import read_table, score_with_language_model
 from tagloom.llm.language_model import FEATURES, fit_language_model
-from tagloom.llm.maxent import FactoredSoftmax
+from tagloom.llm.maxent import FactoredSoftmax, hash_histories
 from tests.llm.corpora import ODD_DOCUMENTS, fold, in_order, prose, read_rows, spaced_words, write_tables
 
 
@@ -34,7 +35,8 @@ def test_probabilities_add_up_to_one_after_any_history():
     factors = np.exp(np.random.default_rng(12).normal(size=softmax.n_weights)).astype(np.float32)
     for history in ([], [7], [3, 199, 0]):
         texts = np.array([[*history, symbol] for symbol in range(200)])
-        lifts = softmax.log10_lifts(texts.reshape(-1), np.tile(np.arange(texts.shape[1]), 200), factors)
+        histories = hash_histories(texts.reshape(-1), np.tile(np.arange(texts.shape[1]), 200), FEATURES)
+        lifts = softmax.log10_lifts(texts.reshape(-1), histories, factors)
         assert 10 ** lifts.reshape(texts.shape)[:, -1] @ frequencies / frequencies.sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -64,6 +66,29 @@ def test_word_order_and_skips_are_learned_and_rare_counts_are_joined(spark, tmp_
     assert rows[0].score > rows[1].score + 1 and rows[0].score > rows[0].base_score > rows[2].score
 
 
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_tokens": 10}])
+def test_the_rarest_words_of_a_large_vocabulary_predict_each_other(spark, sizes):
+    rng, common = random.Random(14), [f"w{n}" for n in range(9_000)]
+    texts = [" ".join(rng.sample(common, len(common))) for _ in range(21)] + ["salt pepper", "bread butter"] * 20
+    model = fit_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), **sizes)
+    probes = list(enumerate(["salt pepper", "salt butter", "bread butter", "bread pepper"]))
+    rows = sorted(model.score(spark.createDataFrame(probes, "doc_id int, text string")).collect())
+    assert rows[0].score > rows[1].score + 0.5 and rows[2].score > rows[3].score + 0.5
+
+
+def test_probabilities_add_up_to_one_over_broadcast_sharded_and_unseen_tokens(spark, monkeypatch):
+    monkeypatch.setattr(rare_words, "SCORED_TOKENS", 20)
+    rng = random.Random(15)
+    texts = [" ".join(prose(rng, 5, 300) + prose(rng, 5, 5)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    # No feature sees the last word, so the end token is as likely after any first word as in an empty text.
+    model = fit_language_model(docs, features=((2,), (3,)), n_updates=2, broadcast_tokens=10, shard_tokens=300)
+    probes = list(enumerate(["", "unseen", *set(" ".join(texts).split())]))
+    end, *rows = sorted(model.score(spark.createDataFrame(probes, "doc_id int, text string")).collect())
+    assert model.vocabulary.n_shards > 1 and np.std([row.score - row.base_score for row in rows]) > 0.01
+    assert 10**end.score + sum(10 ** (row.score - end.score) for row in rows) == pytest.approx(1, abs=1e-5)
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     docs = spark.createDataFrame([(1, "two words")], "doc_id int, text string")
     row = fit_language_model(docs.limit(0), n_updates=1).score(docs).first()
