@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.joins import broadcast_model
-from tagloom.llm.maxent import FactoredSoftmax, hash_histories
+from tagloom.llm.maxent import WEIGHTS_PER_TOKEN, FactoredSoftmax, hash_histories
 from tagloom.llm.rare_words import SHARD_TOKENS, RareWords, fit_shards, score_in_shards
 from tagloom.llm.words import (
     NON_SPACE,
@@ -45,10 +45,13 @@ SMOOTHING = 0.5
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # The counts and classes of this many tokens at most are broadcast; those of the rest are joined.
 BROADCAST_TOKENS = 2**18
+# Unless more are asked for, the broadcast weights take 4 to 32 MB, and a task's sums twice as much.
+MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 20, 23
+MIN_UPDATES = 6
 
 # Every task returns a sum as large as the model, so it should read enough to be worth that.
 _TOKENS_PER_TASK = 3_000_000
-_WEIGHTS_PER_PART = 2**14
+_WEIGHTS_PER_PART, _PARTS_PER_TASK = 2**14, 130
 
 
 class Vocabulary(NamedTuple):
@@ -116,12 +119,19 @@ class LanguageModel:
         )
 
 
+def capacity_for(n_tokens: int) -> tuple[int, int]:
+    """(weight_bits, n_updates): weights in step with the tokens, and an update per doubling beyond a million."""
+    doublings = math.log2(max(1, n_tokens))
+    weight_bits = math.ceil(doublings + math.log2(WEIGHTS_PER_TOKEN))
+    return min(max(weight_bits, MIN_WEIGHT_BITS), MAX_WEIGHT_BITS), max(MIN_UPDATES, math.ceil(doublings) - 20)
+
+
 def fit_language_model(
     docs: DataFrame,
     n_classes: int = 48,
     features: Sequence[Sequence[int]] = FEATURES,
-    weight_bits: int = 20,
-    n_updates: int = 6,
+    weight_bits: int | None = None,
+    n_updates: int | None = None,
     n_epochs: int = 1,
     prior_precision: float = 4.0,
     broadcast_tokens: int = BROADCAST_TOKENS,
@@ -132,9 +142,12 @@ def fit_language_model(
     For each batch, tasks sum the gradient and curvature of their documents at the broadcast weights, Spark adds up
     those sums, and the weights take a Newton step that a Gaussian prior and all earlier batches hold back. Batches and
     draws are hashes of `doc_id`, so reruns agree up to rounding. Without documents, every token is unseen and scores 0.
+    Unless they are given, `weight_bits` and `n_updates` are the `capacity_for` the counted tokens.
     """
     texts = docs.select(F.xxhash64("doc_id").alias("seed"), text_column().alias("text"))
     vocabulary = _count_tokens(texts, broadcast_tokens, shard_tokens)
+    usual_bits, usual_updates = capacity_for(vocabulary.n_tokens)
+    weight_bits, n_updates = weight_bits or usual_bits, n_updates or usual_updates
 
     rare_words = RareWords(n_classes, features, SMOOTHING)
     occurrences = _rare_occurrences(texts, vocabulary, rare_words)
@@ -148,12 +161,12 @@ def fit_language_model(
     symbols = np.zeros(len(frequencies), np.int32)
     symbols[order] = np.arange(len(order))
     softmax = FactoredSoftmax(frequencies[order], n_classes, features, weight_bits)
-    n_tasks = max(2, math.ceil(vocabulary.n_tokens / n_updates / _TOKENS_PER_TASK))
+    n_tasks = max(2, math.ceil(vocabulary.n_tokens / n_updates / max(_TOKENS_PER_TASK, softmax.n_weights / 2)))
 
     def model_with(factors: np.ndarray) -> LanguageModel:
         return LanguageModel(vocabulary, symbols, softmax, factors, rare_words, shards)
 
-    def sums_of(step: int, factors: np.ndarray) -> np.ndarray:
+    def sums_of(step: int, factors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         epoch, batch_no = divmod(step, n_updates)
         reseeded = texts.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
         batch = reseeded.where(F.pmod("seed", F.lit(n_updates)) == batch_no)
@@ -221,12 +234,12 @@ def _rare_occurrences(texts: DataFrame, vocabulary: Vocabulary, rare_words: Rare
     return texts.select("text").mapInArrow(find, rare_words.occurrence_schema)
 
 
-def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> np.ndarray:
+def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> Iterator[tuple[int, np.ndarray]]:
     """The gradient and curvature over a batch. They are cut into parts, so that many tasks share the adding up."""
     shape = (model.softmax.n_weights, 2)
     parameters = (model.vocabulary, model.rare_words, model.symbols, model.softmax, model.factors)
     shared = broadcast_model(batch.sparkSession, parameters)
-    n_parts = math.ceil(math.prod(shape) / _WEIGHTS_PER_PART)
+    firsts = range(0, model.softmax.n_weights, _WEIGHTS_PER_PART)
 
     def as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for part, values in parts.items():
@@ -239,7 +252,7 @@ def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> np.n
             tokens = _Tokens(rows["text"], vocabulary, rare_words)
             seeds = scramble((rows["seed"].to_numpy()[tokens.owners] + tokens.n_before).view(np.uint64))
             softmax.add_gradient(sums, symbols[tokens.places], tokens.histories, seeds, factors)
-        yield from as_rows(dict(enumerate(np.array_split(sums.reshape(-1), n_parts))))
+        yield from as_rows(dict(enumerate(np.split(sums, firsts[1:]))))
 
     def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -250,7 +263,10 @@ def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> np.n
 
     schema = "part int, values binary"
     partial = batch.coalesce(n_tasks).mapInArrow(sum_documents, schema)
-    totals = partial.repartitionById(min(n_tasks, n_parts), "part").mapInArrow(sum_parts, schema).toArrow()
+    n_adders = math.ceil(len(firsts) / _PARTS_PER_TASK)
+    totals = partial.repartitionById(n_adders, "part").mapInArrow(sum_parts, schema).rdd
+    for part, values in totals.toLocalIterator():
+        yield firsts[part], np.frombuffer(values, np.float32).reshape(-1, 2)
+    # Spark would keep the sums of every batch on disk until some later garbage collection.
+    totals.cleanShuffleDependencies(blocking=True)
     shared.destroy()
-    values = np.frombuffer(b"".join(totals.sort_by("part")["values"].to_pylist()), np.float32)
-    return values.reshape(shape) if values.size else np.zeros(shape, np.float32)

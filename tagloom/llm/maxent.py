@@ -96,16 +96,22 @@ class FactoredSoftmax:
             for feature_cells in cells.reshape(self.n_features, -1):
                 np.add.at(sums.reshape(-1).view(np.complex64), feature_cells, terms.reshape(-1).view(np.complex64))
 
-    def fit(self, sums_of: Callable[[int, np.ndarray], np.ndarray], n_steps: int, prior_precision: float) -> np.ndarray:
-        """The factors after a Newton step for each `sums_of(step, factors)`, held back by a prior and earlier steps."""
-        weights, precision = np.zeros(self.n_weights, np.float32), np.full(self.n_weights, prior_precision, np.float32)
+    def fit(
+        self, sums_of: Callable[[int, np.ndarray], Iterator[tuple[int, np.ndarray]]], n_steps: int, prior: float
+    ) -> np.ndarray:
+        """The factors after `n_steps` Newton steps, which the `prior` precision and all earlier steps hold back.
+
+        `sums_of(step, factors)` gives the sums in parts, as (first weight, sums), so they need not be held all at once.
+        """
+        factors, precision = np.ones(self.n_weights, np.float32), np.full(self.n_weights, prior, np.float32)
         for number in range(n_steps):
-            gradient, curvature = sums_of(number, np.exp(weights)).T
-            # The features of a token all answer the same error, so each takes only its share of the step.
-            step = np.clip(gradient / (precision + self.n_features * curvature), -_MAX_STEP, _MAX_STEP)
-            weights = np.clip(weights + step, -_MAX_WEIGHT, _MAX_WEIGHT)
-            precision += curvature
-        return np.exp(weights)
+            for first, sums in sums_of(number, factors):
+                part, (gradient, curvature) = slice(first, first + len(sums)), sums.T
+                # The features of a token all answer the same error, so each takes only its share of the step.
+                step = np.clip(gradient / (precision[part] + self.n_features * curvature), -_MAX_STEP, _MAX_STEP)
+                factors[part] = np.exp(np.clip(np.log(factors[part]) + step, -_MAX_WEIGHT, _MAX_WEIGHT))
+                precision[part] += curvature
+        return factors
 
     def _draw_rivals(self, softmaxes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         shifts = np.arange(N_RIVALS, dtype=np.uint64)[:, None] * np.uint64(_DRAW_BITS)

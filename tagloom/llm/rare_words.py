@@ -7,7 +7,7 @@ A task fits or applies one shard at a time, so no process holds the whole vocabu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,11 +50,11 @@ class RareWords:
         tokens, n = counts["token"].combine_chunks(), counts["count_all"].to_numpy()
         softmax, symbols, histories = self._softmax(n), positions_in(rows["token"], tokens), self._histories(rows)
 
-        def sums_of(step: int, factors: np.ndarray) -> np.ndarray:
+        def sums_of(step: int, factors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             batch = np.arange(step % n_updates, len(rows), n_updates)
             sums, seeds = np.zeros((softmax.n_weights, 2), np.float32), scramble(batch.astype(np.uint64) + (step << 32))
             softmax.add_gradient(sums, symbols[batch], histories.take(batch, axis=1), seeds, factors)
-            return sums
+            yield 0, sums
 
         factors = softmax.fit(sums_of, n_updates * n_epochs, precision).astype(np.float16)
         lists = (pa.ListArray.from_arrays([0, len(n)], values) for values in (tokens, n))

@@ -9,7 +9,7 @@ import pytest
 
 from tagloom.llm import rare_words
 from tagloom.llm.jobs import read_table, score_with_language_model
-from tagloom.llm.language_model import FEATURES, fit_language_model
+from tagloom.llm.language_model import FEATURES, MAX_WEIGHT_BITS, capacity_for, fit_language_model
 from tagloom.llm.maxent import FactoredSoftmax, hash_histories
 from tests.llm.corpora import ODD_DOCUMENTS, fold, in_order, prose, read_rows, spaced_words, write_tables
 
@@ -89,6 +89,12 @@ def test_probabilities_add_up_to_one_over_broadcast_sharded_and_unseen_tokens(sp
     assert 10**end.score + sum(10 ** (row.score - end.score) for row in rows) == pytest.approx(1, abs=1e-5)
 
 
+def test_weights_and_updates_grow_with_the_corpus(spark, small_dir):
+    model = fit_language_model(read_table(spark, small_dir, "documents"), n_updates=1)
+    assert model.softmax.n_weights >= 16 * model.vocabulary.n_tokens > 2**20
+    assert [capacity_for(n) for n in (0, 10**5, 10**9)] == [(20, 6), (21, 6), (MAX_WEIGHT_BITS, 10)]
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     docs = spark.createDataFrame([(1, "two words")], "doc_id int, text string")
     row = fit_language_model(docs.limit(0), n_updates=1).score(docs).first()
