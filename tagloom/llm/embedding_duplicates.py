@@ -3,7 +3,8 @@
 Equal vectors collapse into one node, and nodes are dealt to shards by hash, which also splits any dense group.
 A task takes two shards and searches the vectors of each in the graph of the other, so every vector queries every
 shard and each pair is decided in one place. Finds are verified in double precision, and the beam is doubled until
-an audit against brute force passes. Tasks return counts and a spanning forest, never the pairs.
+an audit against brute force passes, for each pair of shards and for all of them together. Tasks return counts and
+a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def group_embeddings(
 
 
 def _search_all_shards(nodes: DataFrame, search: ShardSearch, shard_bytes: int) -> DataFrame:
-    """Build each shard's graph once, then give every pair of shards of equal width to one task."""
+    """Build each shard's graph once, then give every pair of shards of equal width to one task, until the audit passes."""
     # With this many shards, there is a pair for each core.
     min_shards = math.isqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism)
     needed = F.ceil(F.count("*") * 8 * (F.col("width") + search.degree) / shard_bytes)
@@ -79,14 +80,17 @@ def _search_all_shards(nodes: DataFrame, search: ShardSearch, shard_bytes: int)
     )
     filled = stored(graphs.groupBy("width").agg(F.collect_set("shard").alias("partners")))
     high, low = F.greatest("shard", "partners"), F.least("shard", "partners")
-    return stored(
+    pairs = (
         look_up(graphs, "width", filled)
         .withColumn("partners", F.explode("partners"))
         .withColumn("pair", F.shiftright(high * (high + 1), 1) + low)
         .repartitionById(n_shards * (n_shards + 1) // 2, "pair")
         .groupBy("width", "pair")
-        .applyInArrow(lambda pair: search.compare(pair), FINDS_SCHEMA)
     )
+    while search:
+        finds = stored(pairs.applyInArrow(lambda pair: search.compare(pair), FINDS_SCHEMA))
+        search = search.next_attempt(*finds.agg(F.count("first_recall"), F.avg("first_recall")).first())
+    return finds
 
 
 def _groups(nodes: DataFrame, finds: DataFrame) -> DataFrame:

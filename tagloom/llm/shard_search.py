@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,12 @@ from tagloom.llm.components import smallest_reachable
 from tagloom.llm.hnsw import Graph
 
 SHARD_SCHEMA = "width int, shard int, position int, node bigint, n_rows bigint, vector array<double>, links array<int>"
-FINDS_SCHEMA = "node bigint, root bigint, n_links bigint, recall double, beam int"
+FINDS_SCHEMA = "node bigint, root bigint, n_links bigint, first_recall double, recall double, beam int"
 
 # One in this many vectors is audited, and more in a shard that would then have fewer than the minimum.
 AUDIT_EVERY, MIN_AUDITED = 20, 64
+# An audit counts only if a search at the lowest recall allowed would show this many misses in it (the rule of three).
+MIN_EXPECTED_MISSES = 3
 
 # The graphs work in single precision, so they report finds slightly below the threshold too.
 _SEARCH_MARGIN = 1e-4
@@ -28,7 +30,8 @@ class ShardSearch:
     """Finds the pairs whose cosine is `threshold` or more, in graphs with `degree` links per node and layer.
 
     Searches start with a width of `beam`, which doubles until the audit reaches `min_recall`. Two shards that miss
-    it even at `max_beam` are compared exhaustively.
+    it even at `max_beam` are compared exhaustively. Two shards may have no audited link at all, so the whole search
+    is also judged by the audits of all pairs together, in `next_attempt`.
     """
 
     threshold: float = 0.9
@@ -37,6 +40,18 @@ class ShardSearch:
     max_beam: int = 512
     min_recall: float = 0.98
 
+    def next_attempt(self, n_audited: int, first_recall: float | None) -> ShardSearch | None:
+        """The search to repeat on all pairs of shards, given their pooled audit, or None if this one will do.
+
+        Only the recall at the starting beam speaks for the rows that were not audited, since pairs widen it for the
+        very rows that were. Where too few audited rows have a link to tell, the next attempt is exhaustive.
+        """
+        if self.beam > self.max_beam:
+            return None
+        if n_audited * (1 - self.min_recall) < MIN_EXPECTED_MISSES:
+            return replace(self, beam=2 * self.max_beam)
+        return replace(self, beam=2 * self.beam) if first_recall < self.min_recall else None
+
     def build(self, shard: pa.Table) -> pa.Table:
         """The rows of one shard in their `order`, each with its position and its links in the shard's graph."""
         shard = shard.sort_by("order")
@@ -65,7 +80,7 @@ class ShardSearch:
         n_expected = exact.audit()
         is_audited = n_expected > 0
 
-        beam = self.beam
+        beam, recalls = self.beam, []
         while True:
             clusters = np.zeros(len(pair), np.int64)
             if beam <= self.max_beam:
@@ -76,12 +91,13 @@ class ShardSearch:
                 clusters = smallest_reachable(len(pair), *np.hstack(finds))
             roots, n_found, n_links = exact.within(clusters)
             recall = n_found / np.maximum(n_expected, 1)
+            recalls.append(pa.array(recall, mask=~is_audited))
             if beam > self.max_beam or recall[is_audited].sum() >= self.min_recall * is_audited.sum():
                 break
             beam *= 2
 
         columns = {"node": pair["node"], "root": pair["node"].take(roots), "n_links": n_links}
-        audit = {"recall": pa.array(recall, mask=~is_audited), "beam": np.full(len(pair), beam, np.int32)}
+        audit = {"first_recall": recalls[0], "recall": recalls[-1], "beam": np.full(len(pair), beam, np.int32)}
         return pa.table(columns | audit).filter((n_links > 0) | is_audited)
 
 

@@ -57,6 +57,21 @@ def test_a_beam_that_is_too_narrow_widens_until_the_audit_passes(spark, tmp_path
     assert np.mean([row.n_links / n_links for row, (_, n_links, *_) in zip(rows, expected) if n_links]) >= 0.9
 
 
+def test_scattered_pairs_are_found_although_no_audited_row_has_a_partner(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    plain = rng.normal(size=(4_000, 32))
+    vectors = np.vstack([plain, plain[:12] + rng.normal(size=(12, 32)) * 0.3]).astype(np.float32)
+    embeddings = read_table(spark, write_tables(tmp_path, embeddings=list(enumerate(vectors))), "embeddings")
+    groups = group_embeddings(embeddings, ShardSearch(degree=3, beam=2))
+    assert sorted(groups.vectors.collect()) == expected_rows(vectors)
+
+
+def test_a_pooled_audit_below_the_lowest_recall_widens_the_beam_for_all_shards():
+    assert ShardSearch().next_attempt(1_000, 0.99) is None
+    assert ShardSearch().next_attempt(1_000, 0.97) == ShardSearch(beam=128)
+    assert ShardSearch().next_attempt(0, None).next_attempt(0, None) is None
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark, tmp_path):
     unusable = [None, [], [0, 0, 0, 0], [1, None, 0, 0], [1, math.nan, 0, 0], [math.inf, 0, 0, 0]] * 2
     usable = [(20, [1, 0, 0, 0]), (21, [9, 3, 3, 1]), (21, [9, 3, 3, 1]), (22, [1, 0]), (None, [2, 0]), (23, [-1, 0])]
