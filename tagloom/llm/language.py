@@ -30,15 +30,23 @@ UNDETERMINED = "und"
 # Bounds the broadcast matrix, languages x buckets, to 256 MB.
 MAX_MATRIX_CELLS = 2**26
 
+# A few training words have nearly equal counts, which says nothing about the spread in their language.
+_MIN_DEVIATION = 1.0
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Sorted languages with their log priors and, per language, the log probability of each n-gram bucket."""
+    """Sorted languages with their log priors and, per language, the log probability of each n-gram bucket.
+
+    `totals` has the smoothed number of n-grams of each language, which its probabilities are shares of.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     max_order: int
+    totals: np.ndarray
+    smoothing: float
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its posterior probability `score`, from the whole text alone and without a shuffle.
@@ -49,39 +57,78 @@ class LanguageIdentifier:
         guess = self._guess(docs)
         return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = 0.8) -> DataFrame:
-        """The documents whose likeliest language reaches `min_score`, with their columns unchanged.
+    def keep_recognised(self, docs: DataFrame, min_score: float = 0.8, max_misfit: float = 2.0) -> DataFrame:
+        """The documents whose likeliest language reaches `min_score` and explains them, with their columns unchanged.
 
+        The score only ranks the learned languages, so gibberish may reach it too. A language explains a text whose
+        n-grams are on average at most `max_misfit` standard deviations less likely than those of its own texts.
         Texts without a letter always go. If no language was learned, there are no grounds to reject any other.
         """
         if not self.languages:
             return docs.where(text_column().rlike(r"\p{L}"))
-        guess = self._guess(docs)
-        return docs.where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
+        model = broadcast_model(docs.sparkSession, self)
+        return docs.where(map_texts(lambda texts: model.value._recognise(texts, min_score, max_misfit), "boolean"))
 
     def _guess(self, docs: DataFrame) -> Column:
         model = broadcast_model(docs.sparkSession, self)
         return map_texts(lambda texts: model.value._classify(texts), "language string, score double")
 
     def _classify(self, texts: pa.Array) -> pa.Array:
+        best, score = self._likeliest(texts, self._ngrams(texts))
+        return struct_array(language=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+
+    def _recognise(self, texts: pa.Array, min_score: float, max_misfit: float) -> pa.Array:
+        ngrams = self._ngrams(texts)
+        best, score = self._likeliest(texts, ngrams)
+        # All words weigh the same, so that one long key or code does not sink the text around it.
+        sizes = np.bincount(ngrams.codes, minlength=len(ngrams.words.vocabulary))
+        is_explained = np.zeros(len(texts), np.bool_)
+        for language in np.unique(best[best < len(self.languages)]):
+            margins = ngrams.per_word(self._margins(language, max_misfit)) / np.maximum(sizes, 1)
+            is_explained |= (best == language) & (ngrams.per_text(margins) >= 0)
+        return pa.array(is_explained & (score >= min_score))
+
+    def _margins(self, language: int, max_misfit: float) -> np.ndarray:
+        """By how much the log probability of each bucket exceeds the lowest mean that the language explains.
+
+        Counts are taken less one, so that a training text does not vouch for itself. Unseen n-grams count as well.
+        """
+        row = self.log_probabilities[language].astype(np.float64)
+        counts = np.rint(np.exp(row) * self.totals[language] - self.smoothing) * (row < 0)
+        fits = np.log(np.maximum(counts - 1, 0) + self.smoothing)
+        shares = counts / max(counts.sum(), 1)
+        mean = (shares * fits).sum()
+        deviation = np.sqrt((shares * (fits - mean) ** 2).sum())
+        return fits - mean + max_misfit * max(deviation, _MIN_DEVIATION)
+
+    def _likeliest(self, texts: pa.Array, ngrams: _Ngrams) -> tuple[np.ndarray, np.ndarray]:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             has_letter = _has_letter(texts).to_numpy(zero_copy_only=False)
+            log_likelihoods = np.column_stack([ngrams.per_text(ngrams.per_word(row)) for row in self.log_probabilities])
             # Every character stands in n-grams of each order, which would count its evidence that many times.
-            evidence = self.log_priors + self._log_likelihoods(texts)[has_letter] / self.max_order
+            evidence = self.log_priors + log_likelihoods[has_letter] / self.max_order
             best[has_letter] = evidence.argmax(axis=1)
             score[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        return struct_array(language=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        return best, score
+
+    def _ngrams(self, texts: pa.Array) -> _Ngrams:
+        return _Ngrams(texts, self.max_order, self.log_probabilities.shape[1])
+
+
+class _Ngrams:
+    """The sparse product texts x words x n-grams, which scores each distinct word once."""
+
+    def __init__(self, texts: pa.Array, max_order: int, n_buckets: int):
+        self.words = split_words(texts, ALPHANUMERIC)
+        self.codes, self._buckets = _hashed_ngrams(self.words.vocabulary, max_order, n_buckets)
+        self._owners, self._n_texts = self.words.owners, len(texts)
+
+    def per_word(self, of_buckets: np.ndarray) -> np.ndarray:
+        return np.bincount(self.codes, of_buckets[self._buckets], len(self.words.vocabulary))
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The sparse product texts x words x n-grams x languages, which scores each distinct word once."""
-        words = split_words(texts, ALPHANUMERIC)
-        codes, buckets = _hashed_ngrams(words.vocabulary, self.max_order, self.log_probabilities.shape[1])
-        owners, columns = words.owners, []
-        for row in self.log_probabilities:
-            per_word = np.bincount(codes, row[buckets], len(words.vocabulary))
-            columns.append(np.bincount(owners, per_word[words.codes], len(texts)))
-        return np.column_stack(columns)
+    def per_text(self, of_words: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owners, of_words[self.words.codes], self._n_texts)
 
 
 def fit_language_identifier(
@@ -120,7 +167,8 @@ def fit_language_identifier(
     # An n-gram that no language has shown says nothing about any.
     log_probabilities = np.zeros((len(languages), n_buckets), np.float32)
     log_probabilities[:, is_seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageIdentifier(tuple(languages.to_pylist()), np.log(n_docs / n_docs.sum()), log_probabilities, max_order)
+    names, log_priors = tuple(languages.to_pylist()), np.log(n_docs / n_docs.sum())
+    return LanguageIdentifier(names, log_priors, log_probabilities, max_order, smoothed.sum(axis=1), smoothing)
 
 
 def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:

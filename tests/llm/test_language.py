@@ -1,7 +1,9 @@
 """Language identification against plain naive Bayes and on held-out documents."""
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -64,3 +66,21 @@ def test_ties_go_to_the_first_language_and_doubtful_texts_are_rejected(spark):
     assert set(model.identify(docs).select("text", "lang_pred").collect()) == {("?", "und"), ("same", "de")}
     assert model.keep_recognised(docs).count() == 0
     assert fit_language_identifier(docs.limit(0)).keep_recognised(docs).count() == 3
+
+
+@pytest.mark.parametrize("learned", [("en",), ("de", "en", "es", "fr")])
+def test_texts_that_no_language_explains_are_rejected_and_the_others_stay(spark, small_dir, learned):
+    rng = random.Random(3)
+    known = [row[:3] for row in read_rows(small_dir, "documents") if row[2] in learned]
+    # The gibberish and the foreign sentences are made up for the test.
+    noise = [" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(100)) for _ in range(2)]
+    strange = [
+        (-1, noise[0], None),
+        (-2, noise[1], "en"),
+        (-3, "Это простой текст на русском языке", "en"),
+        (-4, "Szybki brązowy lis przeskakuje nad leniwym psem każdego dnia wczesnym rankiem", None),
+    ]
+    docs = spark.createDataFrame([*known, *strange], "doc_id bigint, text string, lang string")
+    model = fit_language_identifier(docs)
+    confident = {row.doc_id for row in model.identify(docs).where("score >= 0.8 and doc_id >= 0").collect()}
+    assert {row.doc_id for row in model.keep_recognised(docs).collect()} == confident
