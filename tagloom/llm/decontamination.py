@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.tokens import regroup
 from tagloom.llm.joins import apply_in_blocks, broadcast_model
 from tagloom.llm.suffix_array import SuffixArray
+from tagloom.llm.suffix_automaton import SuffixAutomaton
 from tagloom.llm.words import (
     ALPHANUMERIC,
     concatenated_ranges,
@@ -45,7 +46,8 @@ def find_contamination(
 
     Words are runs of letters and digits, with A-Z lower-cased. A match has at least `window` words, or all words
     of a shorter item, and runs on as far as the texts agree. It gives its `start` in the document, its `length`,
-    the `item_id` and its `item_start`, in words from 0. A window that an item repeats is placed where it first stands.
+    the `item_id` and its `item_start`, in words from 0. All matches are listed that lie within no longer one of the
+    same item. A match that the item holds several times is placed where it first stands.
 
     Null and empty texts have no words and match nothing, on either side. Repeated documents get equal results,
     repeated items count once, and an item with a null id matches like any other.
@@ -135,13 +137,15 @@ class _TestSuffixes:
         """(place in the shard, length, test suffix) of matches that together hold every occurring window."""
         low, high = index.ranges(test, self.starts, self.needed)
         occurring = np.flatnonzero(low < high)
-        # Equal windows of an item share their range. Keeping one keeps repetitive texts from costing quadratic work.
-        _, firsts = np.unique(self.items[occurring] * len(index.starts) + low[occurring], return_index=True)
-        occurring = occurring[firsts]
-        for windows in np.split(occurring, np.flatnonzero(np.diff(self.items[occurring])) + 1):
+        for suffixes in np.split(occurring, np.flatnonzero(np.diff(self.items[occurring])) + 1):
+            # Equal windows share their range. Listing it once keeps repetitive texts from costing quadratic work.
+            windows = suffixes[np.unique(low[suffixes], return_index=True)[1]]
             n_places = high[windows] - low[windows]
             places = index.starts[concatenated_ranges(low[windows], n_places)]
             order = np.argsort(places)
+            if len(windows) < len(suffixes):
+                yield from self._matches_with_repeats(index, test, places[order], suffixes[0])
+                continue
             places, suffixes, next_hit = places[order], np.repeat(windows, n_places)[order], 0
             while next_hit < len(places):
                 place, suffix = places[next_hit], suffixes[next_hit]
@@ -150,6 +154,17 @@ class _TestSuffixes:
                 yield place, length, suffix
                 next_hit = np.searchsorted(places, place + length - self.needed[suffix], "right")
 
+    def _matches_with_repeats(
+        self, index: SuffixArray, test: np.ndarray, places: np.ndarray, suffix: int
+    ) -> Iterator[tuple[int, int, int]]:
+        """The matches at the sorted `places` with the item of `suffix`, in which a window may go on in several ways."""
+        first, stop = self.words.bounds[self.items[suffix] :][:2]
+        item, needed = SuffixAutomaton(test[first:stop].tolist()), self.needed[suffix]
+        first_suffix = suffix - (self.starts[suffix] - first)
+        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+            for start, length, item_start in item.maximal_matches(index.symbols[run[0] : run[-1] + needed].tolist()):
+                yield run[0] + start, length, first_suffix + item_start
+
 
 def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
     n = min(len(left), len(right))

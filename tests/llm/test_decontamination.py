@@ -63,6 +63,30 @@ def test_matches_are_longest_and_located_whatever_the_shards_and_blocks(spark, t
         assert in_order(clean.collect()) == in_order(docs.where("doc_id > 0").collect())
 
 
+def test_the_longest_match_is_found_where_an_item_repeats_a_passage(spark, tmp_path):
+    repeated, ending = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("r", 30), ("b", 50)))
+    documents = [(0, f"{repeated} {ending}"), (1, f"a {repeated} {ending}")]
+    data_dir = write_tables(tmp_path, documents=documents, benchmark=[(7, f"a {repeated} x {repeated} {ending}")])
+    assert [row.longest_match for row in find_benchmark_overlap(spark, data_dir).collect()] == [80, 80]
+
+
+def test_matches_of_repetitive_texts_equal_brute_force(spark):
+    rng = random.Random(7)
+    texts, items = ([prose(rng, size, 2) for size in sizes] for sizes in (range(60), (4, 8, 20, 50, 90)))
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id int, text string")
+    for row in find_contamination(docs, benchmark, window=4).collect():
+        text, expected = texts[row.doc_id], []
+        for item_id, item in enumerate(map("".join, items)):
+            reached = 0
+            for start in range(len(text)):
+                end = max(stop for stop in range(start, len(text) + 1) if "".join(text[start:stop]) in item)
+                if end > reached and end - start >= 4:
+                    expected.append((start, end - start, item_id, item.index("".join(text[start:end])) // 2))
+                reached = end
+        assert row.matches == sorted(expected)
+
+
 def test_the_corpus_is_searched_once_and_not_shuffled(spark, tiny_dir):
     docs, benchmark = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     for operator in (find_contamination, remove_contaminated):
