@@ -1,4 +1,4 @@
-"""Dense text embeddings, from a table of word vectors or from a pretrained sentence model."""
+"""Dense text embeddings, from a table of word or document vectors or from a pretrained sentence model."""
 
 from __future__ import annotations
 
@@ -73,6 +73,23 @@ def _mean_vectors(words: Tokens, table: pa.Table, width: int) -> tuple[np.ndarra
     return n_known, multiply(shares, pc.list_flatten(table["embedding"]).to_numpy().reshape(-1, width))
 
 
+class DocumentVectorEncoder:
+    """Joins documents with the vectors that any outside model has made for them, in a table (row_id, embedding)."""
+
+    def __init__(self, vectors: DataFrame, width: int = DEFAULT_WIDTH):
+        self.vectors = vectors.select("row_id", F.col("embedding").cast("array<float>"))
+        self.width = width
+
+    def embed(self, docs: DataFrame, text: Column) -> DataFrame:
+        """Add `embedding`. A document with no vector, differing ones or one of another width fails the query."""
+        offered = self.vectors.groupBy("row_id").agg(F.collect_set("embedding").alias("_offered"))
+        vector = F.get("_offered", 0)
+        fits = (F.size("_offered") == 1) & (F.size(vector) == self.width)
+        error = F.raise_error(F.format_string(f"row %s needs exactly one vector of {self.width} numbers", "row_id"))
+        joined = docs.join(offered, "row_id", "left")
+        return joined.select(*docs.columns, F.when(fits, vector).otherwise(error).alias("embedding"))
+
+
 class SentenceModelEncoder:
     """Encodes the opening of a text with a sentence model, which each Python worker loads once."""
 

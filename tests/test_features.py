@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.features.embedding import SentenceModelEncoder, WordVectorEncoder
+from tagloom.features.embedding import DocumentVectorEncoder, SentenceModelEncoder, WordVectorEncoder
 from tagloom.features.featurizer import FeatureSpec, Featurizer, Preparer
 from tagloom.features.tfidf import Vocabulary
 from tagloom.functions.text import minimal_text
@@ -70,6 +70,17 @@ def test_word_vectors_too_large_to_broadcast_are_joined_with_the_same_result(spa
     assert rows_of(joined) == rows_of(broadcast)
 
 
+def test_vectors_of_an_outside_model_are_joined_by_row_id(spark):
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0, 4.0]), (3, [5.0]), (4, [0.0, 1.0]), (4, [1.0, 0.0])]
+    encoder = DocumentVectorEncoder(spark.createDataFrame(rows, "row_id bigint, embedding array<double>"), width=2)
+    docs = spark.range(1, 6).select(F.col("id").alias("row_id"), F.lit("some words").alias("text"))
+    prepared = Preparer(encoder=encoder).prepare(docs.where("row_id < 3"), FeatureSpec(text=None, embedding=True))
+    assert sorted(prepared.collect()) == [(1, [1.0, 2.0]), (2, [3.0, 4.0])]
+    for row_id in (3, 4, 5):
+        with pytest.raises(Exception, match=f"row {row_id} needs exactly one vector of 2 numbers"):
+            encoder.embed(docs.where(F.col("row_id") == row_id), F.col("text")).collect()
+
+
 def test_a_sentence_model_is_loaded_once_per_worker_and_gets_cut_texts_in_batches(spark, tmp_path):
     loads = str(tmp_path / "loads")
 
