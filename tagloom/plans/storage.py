@@ -52,6 +52,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def stored_briefly(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like `stored`, for the length of a block. The table gets a new folder, which is removed afterwards."""
+    spark, path = frame.sparkSession, new_folder(frame.sparkSession, "table")
+    frame.write.partitionBy(*partition_by).parquet(path)
+    try:
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        files.remove_folder(spark, path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the length of a block. Lost partitions are rebuilt from its lineage."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,3 +33,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     for key, value in (inherited | dict(settings)).items():
         sibling.conf.set(key, value)
     return sibling
+
+
+def in_session(frame: DataFrame, sibling: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of a sibling session, so that all work on them runs under its settings."""
+    name = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return sibling.table(f"{sibling.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        sibling.catalog.dropGlobalTempView(name)

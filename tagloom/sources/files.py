@@ -61,6 +61,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
