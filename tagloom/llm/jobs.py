@@ -19,9 +19,11 @@ from tagloom.llm.identifiers import CHECKED_KINDS
 from tagloom.llm.language import fit_language_identifier
 from tagloom.llm.language_model import fit_language_model
 from tagloom.llm.licence_templates import FAMILY_NAMES, NOTICES
+from tagloom.llm.manifest import FIELDS, build_manifest
 from tagloom.llm.mixing import plan_mixture, rotating_weights
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.personal_data import find_personal_data, learn_patterns
+from tagloom.llm.settings import corpus_session
 from tagloom.llm.toxicity import fit_toxicity_model
 from tagloom.sources import files
 from tagloom.sources.tables import Tables
@@ -34,9 +36,9 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A whole table. Only one too small to give every core a split is shuffled, to share out the work on it."""
+    """A whole table in a `corpus_session`. Only one too small to give every core a split is shuffled."""
     path, cores = Tables(spark, folder).path(name), spark.sparkContext.defaultParallelism
-    table = spark.read.parquet(path)
+    table = corpus_session(spark).read.parquet(path)
     return table.repartition(cores) if files.size(spark, path) < cores * _MIN_SPLIT_BYTES else table
 
 
@@ -145,6 +147,13 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out(1), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def prove_membership(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
+    """Give each document its Merkle proof under the corpus's root, or verify the documents of `copy_dir` with those."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = build_manifest(docs, [name for name in FIELDS if name in docs.columns])
+    return manifest.verify(read_table(spark, copy_dir, "documents")) if copy_dir else manifest.proofs()
+
+
 def _fold() -> Column:
     """A document without an id is in no fold, so it is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
