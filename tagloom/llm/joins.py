@@ -11,6 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.plans.bounded import MAX_WEIGHT_BYTES, TooLargeError
 from tagloom.plans.storage import checkpoint
 
 
@@ -20,8 +21,11 @@ def fingerprint(value: Column) -> Column:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object of bounded size together with its class, which executors need not have installed."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+    """Broadcast an object together with its class, which executors need not have installed. Raises if it is too large."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > MAX_WEIGHT_BYTES:
+        raise TooLargeError(f"the model has more than {MAX_WEIGHT_BYTES:,} bytes")
+    return spark.sparkContext.broadcast(_WithCode(pickled))
 
 
 def apply_in_blocks(
@@ -44,8 +48,8 @@ def apply_in_blocks(
 
 
 class _WithCode:
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self._pickled,)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 
+from tagloom.llm.sorting import opens_run, stable_order
+
 
 class SuffixArray:
     """All suffixes of `symbols` in order. Symbols lie in 0 .. len(symbols) - 1, and the last one occurs only once."""
 
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
-        self.starts = _sort_suffixes(symbols)
+        self.starts = sort_suffixes(symbols)
 
     def ranges(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each passage text[start:start + length], the range of the suffixes that begin with it.
@@ -38,19 +40,18 @@ class SuffixArray:
         return low
 
 
-def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
+def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that re-sorts only the groups still tied (Larsson and Sadakane, 2007)."""
     n = len(symbols)
-    order, rank = np.arange(n), np.empty(n, np.int64)
+    order, rank = np.arange(n), np.empty(n, np.int32)
     tied, keys, depth = np.arange(n), symbols, 1
     while tied.size:
-        permutation = np.argsort(keys)
-        suffixes, keys = order[tied][permutation], keys[permutation]
-        opens_group = np.append(True, keys[1:] != keys[:-1])
+        permutation = stable_order(keys)
+        suffixes, opens_group = order.take(tied).take(permutation), opens_run(keys.take(permutation))
         order[tied] = suffixes
-        rank[suffixes] = np.maximum.accumulate(np.where(opens_group, tied, 0))
-        is_tied = ~(opens_group & np.append(opens_group[1:], True))
-        tied, suffixes = tied[is_tied], suffixes[is_tied]
-        keys = rank[suffixes] * n + rank[suffixes + depth]
+        rank[suffixes] = np.maximum.accumulate(tied * opens_group)
+        still_tied = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
+        tied = tied.take(still_tied)
+        keys = np.cumsum(opens_group.take(still_tied)) * n + rank.take(suffixes.take(still_tied) + depth)
         depth *= 2
     return order

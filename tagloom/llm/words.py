@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.llm.sorting import runs
+
 # The two kinds of word, as character classes of a text whose A-Z are lower-cased.
 NON_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -22,6 +24,8 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 SLICE_BYTES = 2 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_SHORT_SPAN_BYTES = 63
+
 
 class Words(NamedTuple):
     """The words of some texts: text i consists of vocabulary[codes[bounds[i]:bounds[i + 1]]]."""
@@ -94,6 +98,56 @@ def split_words(texts: pa.Array, characters: str) -> Words:
     return Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), bounds)
 
 
+def hashed_words(texts: pa.Array, characters: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that `split_words` finds, and their `bounds`, without building the words."""
+    data, offsets = utf8_bytes(pc.ascii_lower(texts))
+    starts, lengths = word_spans(data, offsets, characters)
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, characters: str) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of `characters` in the `utf8_bytes` of some texts."""
+    is_inside, is_first = _word_bytes(data, offsets, characters)
+    is_last = is_inside & np.append(is_first[1:] | ~is_inside[1:], True)
+    starts = np.flatnonzero(is_first)
+    return starts, np.flatnonzero(is_last) + 1 - starts
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Short spans are hashed side by side, seven bytes and a length at a time."""
+    eights = eight_bytes_at(data, "<")
+
+    def seven_bytes(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return eights[at] << (64 - 8 * np.minimum(n_left, 7)).view(np.uint64) | n_left.view(np.uint64)
+
+    hashes, unfinished = scramble(seven_bytes(starts, lengths)), np.flatnonzero(lengths > 7)
+    for done in range(7, _SHORT_SPAN_BYTES, 7):
+        n_left = lengths[unfinished] - done
+        hashes[unfinished] = scramble(hashes[unfinished] ^ seven_bytes(starts[unfinished] + done, n_left))
+        unfinished = unfinished.compress(n_left > 7)
+    for span, start, length in zip(unfinished.tolist(), starts[unfinished].tolist(), lengths[unfinished].tolist()):
+        hashes[span] = xxhash.xxh3_64_intdigest(data[start : start + length])
+    return hashes
+
+
+def eight_bytes_at(data: np.ndarray, byte_order: str) -> np.ndarray:
+    """The number that begins at each byte of `data`, and at its end, with zeros beyond it."""
+    return np.ndarray(len(data) + 1, f"{byte_order}u8", np.pad(data, (0, 8)), strides=1)
+
+
+def tallies(pieces: Iterable[np.ndarray], max_held: int = 2**22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct numbers in `pieces`, ascending and with their counts, for about `max_held` numbers at a time."""
+    held = []
+    for piece in chain(pieces, [None]):
+        if held and (piece is None or sum(map(len, held)) >= max_held):
+            numbers, held = np.concatenate(held), []
+            numbers.sort()
+            firsts, counts = runs(numbers)
+            numbers = numbers[firsts]
+            yield numbers, counts
+        held.append(piece)
+
+
 def count_words(texts: pa.Array, characters: str) -> np.ndarray:
     """`split_words(...).counts` without building the words."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts))
@@ -130,16 +184,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def concatenated_ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, `length` numbers each."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def byte_class(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes belong to a character class that holds either all beyond ASCII or none."""
+    members = set(re.findall(characters, bytes(range(256)).decode("latin-1")))
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in members for byte in range(256))), np.bool_)
+
+
 def _word_bytes(data: np.ndarray, offsets: np.ndarray, characters: str) -> tuple[np.ndarray, np.ndarray]:
     """Which bytes lie in a word, and which begin one."""
-    is_word_byte = re.compile(characters).fullmatch
-    table = bytes(bool(is_word_byte(chr(byte))) for byte in range(256))
-    is_inside = np.frombuffer(data.tobytes().translate(table), np.bool_)
+    is_inside = byte_class(data, characters)
     is_first = is_inside.copy()
     is_first[1:] &= ~is_inside[:-1]
     text_starts = offsets[offsets < len(data)]
