@@ -1,9 +1,10 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the whole corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. Every token stands for
-itself in a history, and every token seen in training has a probability that depends on the history. The classes of the
-commonest tokens are broadcast, and those of all others lie in shards (`rare_words`). The model is normalised over every
-token seen in training and one unseen token, which has its smoothed unigram probability after any history.
+Tokens are the words between ASCII white space, with A-Z lower-cased and told apart by a 64-bit hash, and one end token
+per text. Every token stands for itself in a history, and every token seen in training has a probability that depends on
+the history. The broadcast tree of classes has a bounded size: it holds the commonest tokens and a fixed number of
+classes for all others, whose own trees lie in shards (`rare_words`). The model is normalised over every token seen in
+training and one unseen token, which has its smoothed unigram probability after any history.
 """
 
 from __future__ import annotations
@@ -15,50 +16,62 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.tokens import regroup
+from tagloom.llm.bundles import BUNDLE_SCHEMA, as_records, bundled, packed, unpacked
 from tagloom.llm.joins import broadcast_model
-from tagloom.llm.maxent import WEIGHTS_PER_TOKEN, FactoredSoftmax, hash_histories
+from tagloom.llm.maxent import FactoredSoftmax, hash_histories
 from tagloom.llm.rare_words import SHARD_TOKENS, RareWords, fit_shards, score_in_shards
-from tagloom.llm.words import (
-    NON_SPACE,
-    Words,
-    hash_words,
-    map_texts,
-    positions_in,
-    scramble,
-    sliced,
-    slices,
-    split_words,
-    struct_array,
-    text_column,
-)
-from tagloom.plans.storage import stored
-
-# No word is empty, so the empty string can stand for the end of a text.
-END = ""
+from tagloom.llm.sorting import HashIndex
+from tagloom.llm.weight_updates import CELLS_SCHEMA, learn_weights, touched_cells
+from tagloom.llm.words import NON_SPACE, hashed_words, scramble, sliced, slices, tallies, text_column
+from tagloom.plans.storage import stored, stored_briefly
+
+# The hash that stands for the end of a text.
+END = 0
 # Added to the count of every token, and of the unseen one.
 SMOOTHING = 0.5
 # The bigram, the trigram, and the words two and three places back.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-# The counts and classes of this many tokens at most are broadcast; those of the rest are joined.
-BROADCAST_TOKENS = 2**18
-# Unless more are asked for, the broadcast weights take 4 to 32 MB, and a task's sums twice as much.
-MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 20, 23
+# The broadcast tree holds this many tokens at most, and this many classes of shards.
+BROADCAST_TOKENS, RARE_CLASSES = 2**18, 256
+# With this many weights per training token few n-grams share one. Unless more are asked for, they take 1 to 8 MB.
+WEIGHTS_PER_TOKEN, MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 16, 20, 23
 MIN_UPDATES = 6
 
-# Every task returns a sum as large as the model, so it should read enough to be worth that.
+# A task may touch every weight, so it should read enough to be worth sending that.
 _TOKENS_PER_TASK = 3_000_000
-_WEIGHTS_PER_PART, _PARTS_PER_TASK = 2**14, 130
+_FIRST_RARE_CODE = 2**31
+
+
+class Tokens(NamedTuple):
+    """The `codes` of the tokens of some texts, one text after the other, and how many each text has."""
+
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def n_before(self) -> np.ndarray:
+        """The number of earlier tokens in each token's text."""
+        return np.arange(len(self.codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def per_text(self, amounts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(amounts, np.cumsum(self.sizes) - self.sizes)
 
 
 class Vocabulary(NamedTuple):
-    """The training counts: `head` has the commonest tokens, commonest first, and `n_shards` share all others."""
+    """The training counts: the commonest tokens are in the `head`, and `n_shards` share all others.
 
-    head: pa.Table
+    A token's 32-bit code is its position in the head, or else the top of its hash, which also names its shard.
+    """
+
+    head: HashIndex
+    head_counts: np.ndarray
     n_shards: int
+    n_rare_classes: int
     n_tokens: int
     n_distinct: int
 
@@ -66,15 +79,43 @@ class Vocabulary(NamedTuple):
     def smoothed_total(self) -> float:
         return self.n_tokens + SMOOTHING * (self.n_distinct + 1)
 
+    def encode(self, texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+        """The tokens of some texts, and the whole hashes of those that are not in the head."""
+        hashes, sizes = _tokenize(texts)
+        codes = self.head.positions(hashes)
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = _FIRST_RARE_CODE + (hashes[rare] >> np.uint64(33))
+        return Tokens(codes.astype(np.uint32), sizes), hashes[rare]
+
+    def shards(self, rare_codes: np.ndarray) -> np.ndarray:
+        return rare_codes % self.n_shards
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """Where codes end in the broadcast tree: in the head, or behind it in the class of their shard."""
+        leaves, rare = codes.astype(np.int64), np.flatnonzero(codes >= _FIRST_RARE_CODE)
+        leaves[rare] = len(self.head_counts) + self.shards(codes[rare]) % self.n_rare_classes
+        return leaves
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """`symbols` has the symbol of each token of the vocabulary's head, and then that of each of the `shards`."""
+
+class ClassTree(NamedTuple):
+    """What every task needs and no update changes. `symbols` has the symbol of each of the vocabulary's leaves."""
 
     vocabulary: Vocabulary
+    features: Sequence[Sequence[int]]
     symbols: np.ndarray
     softmax: FactoredSoftmax
-    factors: np.ndarray
+
+    def symbols_of(self, codes: np.ndarray) -> np.ndarray:
+        return self.symbols.take(self.vocabulary.leaves(codes))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The broadcast `ClassTree` with its `weights`, and the stored `shards` of the rare words."""
+
+    vocabulary: Vocabulary
+    tree: Broadcast
+    weights: Broadcast
     rare_words: RareWords
     shards: DataFrame
 
@@ -82,40 +123,33 @@ class LanguageModel:
         """Per row, `doc_id`, `n_tokens`, `n_known` (seen in training), and two log10 probabilities of the whole text.
 
         `score` is the model's, and `base_score` that of the smoothed unigram model that it started from. A null or
-        empty text is one end token. Rows are scored one by one, so repeated rows and repeated or null ids do no harm.
+        empty text is one end token, and a very long one is held whole by one task. Rows are scored one by one, so
+        repeated rows and repeated or null ids do no harm. An empty table gives an empty result.
         """
-        parameters = (self.vocabulary, self.rare_words, self.symbols, self.softmax, self.factors)
-        shared = broadcast_model(docs.sparkSession, parameters)
-
-        def score_slice(texts: pa.Array) -> pa.Array:
-            vocabulary, rare_words, symbols, softmax, factors = shared.value
-            tokens = _Tokens(texts, vocabulary, rare_words)
-            owners, is_rare = tokens.owners, tokens.is_rare
-            lifts = softmax.log10_lifts(symbols[tokens.places], tokens.histories, factors)
-            log_counts = np.pad(np.log10(vocabulary.head["n"].to_numpy() + SMOOTHING), (0, vocabulary.n_shards))
-            tail = struct_array(**tokens.rare_occurrences(), lift=lifts[is_rare].astype(np.float32))
-            return struct_array(
-                n_tokens=np.bincount(owners, minlength=len(texts)),
-                lift=np.bincount(owners, lifts * ~is_rare, len(texts)),
-                head_sum=np.bincount(owners, log_counts[tokens.places], len(texts)),
-                n_tail=np.bincount(owners[is_rare], minlength=len(texts)),
-                tail=regroup(tail, owners[is_rare], len(texts)),
+        tree, weights, occurrence = self.tree, self.weights, self.rare_words.scored_occurrence
+
+        def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in sliced(batches):
+                yield from _score_in_tree(rows, tree.value, weights.value, occurrence).to_batches()
+
+        sums = "n_tokens bigint, n_rare bigint, head_sum double, lift double"
+        schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, {sums}, {BUNDLE_SCHEMA}"
+        numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_column().alias("text"))
+        partial = stored(numbered.mapInArrow(score_slices, schema))
+        # Rare tokens are first scored as unseen; their shards then add what those with a count have beyond that.
+        gains = score_in_shards(partial.select("route", "records").dropna(), self.rare_words, self.shards)
+        rare_sum = F.col("n_rare") * math.log10(SMOOTHING) + F.coalesce("gain", F.lit(0.0))
+        base_score = F.col("head_sum") + rare_sum - F.col("n_tokens") * math.log10(self.vocabulary.smoothed_total)
+        return (
+            partial.dropna(subset="row")
+            .join(gains, "row", "left")
+            .select(
+                "doc_id",
+                "n_tokens",
+                (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_counted", F.lit(0))).alias("n_known"),
+                base_score.alias("base_score"),
+                (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
             )
-
-        tail_type = f"array<struct<{self.rare_words.occurrence_schema}, lift float>>"
-        partial_type = f"n_tokens bigint, lift double, head_sum double, n_tail bigint, tail {tail_type}"
-        partial = docs.select("doc_id", map_texts(score_slice, partial_type).alias("partial"))
-        rows = stored(partial.select("doc_id", "partial.*").withColumn("row", F.monotonically_increasing_id()))
-        # Tail tokens are first scored as unseen; their shards then add what those with a count have beyond that.
-        gains = score_in_shards(rows.select("row", F.inline("tail")), self.rare_words, self.shards)
-        tail_sum = F.col("n_tail") * math.log10(SMOOTHING) + F.coalesce("gain", F.lit(0.0))
-        base_score = F.col("head_sum") + tail_sum - F.col("n_tokens") * math.log10(self.vocabulary.smoothed_total)
-        return rows.join(gains, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("n_tail") + F.coalesce("n_counted", F.lit(0))).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
         )
 
 
@@ -128,145 +162,144 @@ def capacity_for(n_tokens: int) -> tuple[int, int]:
 
 def fit_language_model(
     docs: DataFrame,
-    n_classes: int = 48,
+    n_classes: int = 32,
     features: Sequence[Sequence[int]] = FEATURES,
     weight_bits: int | None = None,
     n_updates: int | None = None,
     n_epochs: int = 1,
     prior_precision: float = 4.0,
     broadcast_tokens: int = BROADCAST_TOKENS,
+    rare_classes: int = RARE_CLASSES,
     shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count all tokens of `docs`, then pass over all of them `n_epochs` times, in `n_updates` batches each.
 
-    For each batch, tasks sum the gradient and curvature of their documents at the broadcast weights, Spark adds up
-    those sums, and the weights take a Newton step that a Gaussian prior and all earlier batches hold back. Batches and
-    draws are hashes of `doc_id`, so reruns agree up to rounding. Without documents, every token is unseen and scores 0.
-    Unless they are given, `weight_bits` and `n_updates` are the `capacity_for` the counted tokens.
+    The texts are encoded once and stored by batch, so an update reads nothing but its own codes. Tasks sum the
+    gradient and curvature of their documents at the broadcast weights, and `learn_weights` takes the step. Batches and
+    draws are hashes of `doc_id`, so reruns agree up to rounding. Tokens of equal count are ordered by hash. Without
+    documents, every token is unseen and scores 0. Unless they are given, `weight_bits` and `n_updates` are the
+    `capacity_for` the counted tokens.
     """
-    texts = docs.select(F.xxhash64("doc_id").alias("seed"), text_column().alias("text"))
-    vocabulary = _count_tokens(texts, broadcast_tokens, shard_tokens)
+    spark, texts = docs.sparkSession, docs.select(F.xxhash64("doc_id").alias("seed"), text_column().alias("text"))
+    vocabulary = _count_tokens(texts, broadcast_tokens, rare_classes, shard_tokens)
     usual_bits, usual_updates = capacity_for(vocabulary.n_tokens)
     weight_bits, n_updates = weight_bits or usual_bits, n_updates or usual_updates
+    n_tasks = max(1, round(vocabulary.n_tokens / n_updates / _TOKENS_PER_TASK))
+    rare_words, shared = RareWords(n_classes, len(features), SMOOTHING), broadcast_model(spark, vocabulary)
 
-    rare_words = RareWords(n_classes, features, SMOOTHING)
-    occurrences = _rare_occurrences(texts, vocabulary, rare_words)
-    shards = fit_shards(occurrences, rare_words, vocabulary.n_shards, n_updates, n_epochs, prior_precision)
-    filled = shards.select("shard", "mass").toArrow()
-    masses = np.bincount(filled["shard"].to_numpy(), filled["mass"].to_numpy(), vocabulary.n_shards)
+    with stored_briefly(_encode(texts, shared).withColumn("batch", F.pmod("seed", F.lit(n_updates))), "batch") as encoded:
+        occurrences = _rare_occurrences(encoded, shared, features, rare_words.occurrence)
+        shards = fit_shards(occurrences, rare_words, n_updates, n_epochs, prior_precision)
+        planted = _class_tree(vocabulary, features, shards, n_classes, 2**weight_bits)
+        tree = broadcast_model(spark, planted)
 
-    frequencies = np.append(vocabulary.head["n"].to_numpy() + SMOOTHING, masses)
-    order = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    # Only unseen tokens fall into an empty shard. Their lift is not used, so any symbol will do.
-    symbols = np.zeros(len(frequencies), np.int32)
-    symbols[order] = np.arange(len(order))
-    softmax = FactoredSoftmax(frequencies[order], n_classes, features, weight_bits)
-    n_tasks = max(2, math.ceil(vocabulary.n_tokens / n_updates / max(_TOKENS_PER_TASK, softmax.n_weights / 2)))
+        def sums_of(step: int, weights: Broadcast) -> DataFrame:
+            epoch, batch_no = divmod(step, n_updates)
+            batch = encoded.where(F.col("batch") == batch_no).withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
+            return _gradient_sums(batch.coalesce(n_tasks), tree, weights)
 
-    def model_with(factors: np.ndarray) -> LanguageModel:
-        return LanguageModel(vocabulary, symbols, softmax, factors, rare_words, shards)
+        n_weights, n_steps = planted.softmax.n_weights, n_epochs * n_updates
+        weights = learn_weights(spark, n_weights, sums_of, n_steps, len(features), prior_precision)
+    return LanguageModel(vocabulary, tree, spark.sparkContext.broadcast(weights), rare_words, shards)
 
-    def sums_of(step: int, factors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        epoch, batch_no = divmod(step, n_updates)
-        reseeded = texts.withColumn("seed", F.xxhash64("seed", F.lit(epoch)))
-        batch = reseeded.where(F.pmod("seed", F.lit(n_updates)) == batch_no)
-        return _gradient_sums(batch, model_with(factors), n_tasks)
 
-    return model_with(softmax.fit(sums_of, n_epochs * n_updates, prior_precision))
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and the number of tokens of each text."""
+    hashes, bounds = hashed_words(texts, NON_SPACE)
+    return np.insert(hashes, bounds[1:], END), np.diff(bounds) + 1
 
 
-class _Tokens:
-    """The tokens of some texts with their histories, and their `places`: in the head, or behind it by shard."""
-
-    def __init__(self, texts: pa.Array, vocabulary: Vocabulary, rare_words: RareWords):
-        self._words, self._n_head, self._columns = _tokenize(texts), len(vocabulary.head), rare_words.history_columns
-        distinct, codes, bounds = self._words
-        places = positions_in(distinct, vocabulary.head["token"]).astype(np.int64)
-        numbers, is_rare = places.astype(np.uint64), places < 0
-        numbers[is_rare] = hash_words(distinct.filter(is_rare))
-        places[is_rare] = self._n_head + numbers[is_rare] % vocabulary.n_shards
-
-        self.owners, self.places, self.is_rare = self._words.owners, places[codes], is_rare[codes]
-        self.n_before = np.arange(len(codes)) - bounds[self.owners]
-        self.histories = hash_histories(numbers[codes], self.n_before, rare_words.features)
-
-    def rare_occurrences(self) -> dict[str, object]:
-        rare = np.flatnonzero(self.is_rare)
-        return {
-            "shard": (self.places[rare] - self._n_head).astype(np.int32),
-            "token": self._words.vocabulary.take(self._words.codes[rare]),
-            **dict(zip(self._columns, self.histories.take(rare, axis=1).view(np.int32))),
-        }
+def _count_tokens(texts: DataFrame, broadcast_tokens: int, rare_classes: int, shard_tokens: int) -> Vocabulary:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, counts in tallies(_tokenize(rows["text"])[0] for rows in sliced(batches)):
+            yield pa.record_batch({"token": hashes.view(np.int64), "n": counts})
+
+    counted = texts.select("text").mapInArrow(count, "token bigint, n bigint")
+    with stored_briefly(counted.groupBy("token").agg(F.sum("n").alias("n"))) as counts:
+        # N tokens have fewer than sqrt(2 N) different counts.
+        spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        n, n_having = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+        rare_count = int(n[np.cumsum(n_having) > broadcast_tokens].max(initial=0))
+        head = counts.where(F.col("n") > rare_count).toArrow()
+    hashes = head["token"].to_numpy().view(np.uint64)
+    n_shards = max(1, math.ceil((n * n_having)[n <= rare_count].sum() / shard_tokens))
+    head_counts, totals = head["n"].to_numpy()[np.argsort(hashes)], (int(n @ n_having), int(n_having.sum()))
+    return Vocabulary(HashIndex(np.sort(hashes)), head_counts, n_shards, min(n_shards, rare_classes), *totals)
+
+
+def _encode(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sliced(batches):
+            tokens, rare_hashes = vocabulary.value.encode(rows["text"])
+            n_rare = tokens.per_text(tokens.codes >= _FIRST_RARE_CODE)
+            yield pa.record_batch({"seed": rows["seed"], "codes": packed(*tokens), "rare": packed(rare_hashes, n_rare)})
 
+    return texts.mapInArrow(encode, "seed bigint, codes binary, rare binary")
 
-def _tokenize(texts: pa.Array) -> Words:
-    vocabulary, codes, bounds = split_words(texts, NON_SPACE)
-    with_ends = np.insert(codes, bounds[1:], len(vocabulary))
-    return Words(pa.concat_arrays([vocabulary, pa.array([END])]), with_ends, bounds + np.arange(len(bounds)))
 
+def _stored_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    for rows in (batch[part] for batch in batches for part in slices(batch["codes"])):
+        codes = unpacked(rows["codes"], np.uint32)
+        yield rows, Tokens(codes, pc.binary_length(rows["codes"]).to_numpy() // codes.itemsize)
 
-def _count_tokens(texts: DataFrame, broadcast_tokens: int, shard_tokens: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = (_tokenize(batch["text"][part]) for part in slices(batch["text"]))
-            tables = [pa.table({"token": piece.vocabulary, "n": np.bincount(piece.codes)}) for piece in pieces]
-            by_token = pa.concat_tables(tables).group_by("token", use_threads=False)
-            yield from by_token.aggregate([("n", "sum")]).to_batches()
-
-    counted = texts.select("text").mapInArrow(count, "token string, n_sum bigint")
-    counts = stored(counted.groupBy("token").agg(F.sum("n_sum").alias("n")))
-    # N tokens have fewer than sqrt(2 N) different counts.
-    spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    n, n_having = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    tail_count = int(n[np.cumsum(n_having) > broadcast_tokens].max(initial=0))
-    head = counts.where(F.col("n") > tail_count).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-    n_shards = max(1, math.ceil((n * n_having)[n <= tail_count].sum() / shard_tokens))
-    return Vocabulary(head.combine_chunks(), n_shards, int(n @ n_having), int(n_having.sum()))
-
-
-def _rare_occurrences(texts: DataFrame, vocabulary: Vocabulary, rare_words: RareWords) -> DataFrame:
-    shared = broadcast_model(texts.sparkSession, vocabulary)
 
+def _rare_occurrences(
+    encoded: DataFrame, vocabulary: Broadcast, features: Sequence[Sequence[int]], occurrence: np.dtype
+) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(batches):
-            yield pa.record_batch(_Tokens(rows["text"], shared.value, rare_words).rare_occurrences())
-
-    return texts.select("text").mapInArrow(find, rare_words.occurrence_schema)
-
-
-def _gradient_sums(batch: DataFrame, model: LanguageModel, n_tasks: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The gradient and curvature over a batch. They are cut into parts, so that many tasks share the adding up."""
-    shape = (model.softmax.n_weights, 2)
-    parameters = (model.vocabulary, model.rare_words, model.symbols, model.softmax, model.factors)
-    shared = broadcast_model(batch.sparkSession, parameters)
-    firsts = range(0, model.softmax.n_weights, _WEIGHTS_PER_PART)
+        for rows, tokens in _stored_tokens(batches):
+            rare = np.flatnonzero(tokens.codes >= _FIRST_RARE_CODE)
+            histories = hash_histories(tokens.codes, tokens.n_before, features).take(rare, axis=1)
+            records = as_records(occurrence, token=unpacked(rows["rare"], np.uint64), history=histories.T)
+            yield bundled(vocabulary.value.shards(tokens.codes[rare]), records)
+
+    return encoded.select("codes", "rare").mapInArrow(find, BUNDLE_SCHEMA)
+
+
+def _class_tree(
+    vocabulary: Vocabulary, features: Sequence[Sequence[int]], shards: DataFrame, n_classes: int, n_weights: int
+) -> ClassTree:
+    """Within its class, a shard keeps its share of the training tokens, so the tree need not know the shards."""
+    filled = shards.groupBy((F.col("route") % vocabulary.n_rare_classes).alias("class")).sum("mass").toArrow()
+    masses = np.bincount(*(column.to_numpy() for column in filled.columns), vocabulary.n_rare_classes)
+    frequencies = np.append(vocabulary.head_counts + SMOOTHING, masses)
+    order = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
+    # Only unseen tokens fall into an empty class. Their lift is not used, so any symbol will do.
+    symbols = np.zeros(len(frequencies), np.int64)
+    symbols[order] = np.arange(len(order))
+    return ClassTree(vocabulary, features, symbols, FactoredSoftmax(frequencies[order], n_classes, n_weights))
 
-    def as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for part, values in parts.items():
-            yield pa.record_batch({"part": pa.array([part], pa.int32()), "values": [values.tobytes()]})
 
+def _gradient_sums(batch: DataFrame, tree: Broadcast, weights: Broadcast) -> DataFrame:
     def sum_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, rare_words, symbols, softmax, factors = shared.value
-        sums = np.zeros(shape, np.float32)
-        for rows in sliced(batches):
-            tokens = _Tokens(rows["text"], vocabulary, rare_words)
-            seeds = scramble((rows["seed"].to_numpy()[tokens.owners] + tokens.n_before).view(np.uint64))
-            softmax.add_gradient(sums, symbols[tokens.places], tokens.histories, seeds, factors)
-        yield from as_rows(dict(enumerate(np.split(sums, firsts[1:]))))
-
-    def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for rows in batches:
-            for part, values in zip(rows["part"].to_pylist(), rows["values"]):
-                totals[part] = totals.get(part, 0) + np.frombuffer(values.as_buffer(), np.float32)
-        yield from as_rows(totals)
-
-    schema = "part int, values binary"
-    partial = batch.coalesce(n_tasks).mapInArrow(sum_documents, schema)
-    n_adders = math.ceil(len(firsts) / _PARTS_PER_TASK)
-    totals = partial.repartitionById(n_adders, "part").mapInArrow(sum_parts, schema).rdd
-    for part, values in totals.toLocalIterator():
-        yield firsts[part], np.frombuffer(values, np.float32).reshape(-1, 2)
-    # Spark would keep the sums of every batch on disk until some later garbage collection.
-    totals.cleanShuffleDependencies(blocking=True)
-    shared.destroy()
+        _, features, _, softmax = tree.value
+        sums = np.zeros((softmax.n_weights, 2), np.float32)
+        for rows, tokens in _stored_tokens(batches):
+            n_before = tokens.n_before
+            seeds = scramble((np.repeat(rows["seed"].to_numpy(), tokens.sizes) + n_before).view(np.uint64))
+            histories = hash_histories(tokens.codes, n_before, features)
+            softmax.add_gradient(sums, tree.value.symbols_of(tokens.codes), histories, seeds, weights.value)
+        yield from touched_cells(sums)
+
+    return batch.select("seed", "codes").mapInArrow(sum_documents, CELLS_SCHEMA)
+
+
+def _score_in_tree(rows: pa.RecordBatch, tree: ClassTree, weights: np.ndarray, occurrence: np.dtype) -> pa.Table:
+    """A row of sums over the head tokens of each text, and after those rows the bundles of their rare tokens."""
+    vocabulary, (tokens, rare_hashes) = tree.vocabulary, tree.vocabulary.encode(rows["text"])
+    is_rare = tokens.codes >= _FIRST_RARE_CODE
+    rare, n_rare, leaves = np.flatnonzero(is_rare), tokens.per_text(is_rare), vocabulary.leaves(tokens.codes)
+    histories = hash_histories(tokens.codes, tokens.n_before, tree.features)
+    lifts = tree.softmax.log10_lifts(tree.symbols.take(leaves), histories, weights)
+    log_counts = np.pad(np.log10(vocabulary.head_counts + SMOOTHING), (0, vocabulary.n_rare_classes))
+    sums = {
+        "n_tokens": tokens.sizes,
+        "n_rare": n_rare,
+        "head_sum": tokens.per_text(log_counts.take(leaves)),
+        "lift": tokens.per_text(lifts * ~is_rare),
+    }
+    owners = np.repeat(rows["row"].to_numpy(), n_rare)
+    records = as_records(occurrence, token=rare_hashes, history=histories[:, rare].T, row=owners, lift=lifts[rare])
+    bundles = bundled(vocabulary.shards(tokens.codes[rare]), records)
+    parts = [pa.table({"doc_id": rows["doc_id"], "row": rows["row"]} | sums), pa.table(bundles)]
+    return pa.concat_tables(parts, promote_options="default")

@@ -1,14 +1,14 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
 P(symbol | history) = P(class | history) x P(subclass | class, history) x ..., with as many levels as it takes to single
-out the symbol. Each factor is a softmax over unigram probabilities times one hashed weight per feature of the history,
+out the symbol. Each factor is a softmax of log unigram probabilities plus one hashed weight per feature of the history,
 so with zero weights it is the unigram model.
 A feature's weights for the outcomes of one softmax lie side by side, in the row that the feature's hash picks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +17,12 @@ from tagloom.llm.words import scramble
 
 # Training contrasts each outcome with this many drawn from the unigram model (a sampled softmax).
 N_RIVALS = 2
-# With this many weights per training token, few n-grams share a weight.
-WEIGHTS_PER_TOKEN = 16
+# Weights are learned in single precision, and applied as one byte each in steps of this size.
+WEIGHT_UNIT = np.float32(1 / 24)
 
 _TOKENS_PER_STEP = 2**12
 _DRAW_BITS = 24
-_MAX_STEP, _MAX_WEIGHT = 1.0, 8.0
+_MAX_STEP, _MAX_WEIGHT = 1.0, 127 * WEIGHT_UNIT
 
 
 class Choices(NamedTuple):
@@ -39,81 +39,79 @@ def hash_histories(words: np.ndarray, n_before: np.ndarray, features: Sequence[S
 
     `n_before` counts the earlier tokens of the same text; a history that reaches further back is padded.
     """
-    histories, words = np.empty((len(features), len(words)), np.uint32), words.astype(np.uint64) + 1
-    for number, distances in enumerate(features):
-        hashes = np.uint64(number << 32)
-        for distance in distances:
-            hashes = scramble(hashes + np.roll(words, distance) * (n_before >= distance))
-        histories[number] = hashes >> np.uint64(32)
+    mixed = scramble(words.astype(np.uint64)).astype(np.uint32)
+    histories = np.empty((len(features), len(words)), np.uint32)
+    for number, (history, distances) in enumerate(zip(histories, features)):
+        history[:], *multipliers = scramble(np.array([0, *distances], np.uint64) + (number << 32)).astype(np.uint32) | 1
+        for distance, multiplier in zip(distances, multipliers):
+            history[distance:] += mixed[:-distance] * multiplier * (n_before[distance:] >= distance)
     return histories
 
 
+def take_newton_step(state: np.ndarray, sums: np.ndarray, n_features: int, prior_precision: float) -> np.ndarray:
+    """Advance the rows (weight, curvature so far) of `state` by the rows (gradient, curvature) of `sums`.
+
+    A Gaussian prior and all earlier batches hold the step back. Returns the new weights in `WEIGHT_UNIT`.
+    """
+    (weights, precision), (gradient, curvature) = state.T, sums.T
+    # The features of a token all answer the same error, so each takes only its share of the step.
+    weights += np.clip(gradient / (prior_precision + precision + n_features * curvature), -_MAX_STEP, _MAX_STEP)
+    np.clip(weights, -_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
+    precision += curvature
+    return np.rint(weights / WEIGHT_UNIT).astype(np.int8)
+
+
 class FactoredSoftmax:
     """Symbols 0, 1, ... with falling `frequencies`, in a tree of classes with up to `n_classes` branches each.
 
-    `features` names the earlier words that each feature looks at: (1, 2) is a trigram, and (2,) skips one word.
+    `paths[level][symbol]` is softmax x `n_classes` + outcome, or -1 once the symbol stands alone, and
+    `unigrams[softmax]` has the probabilities of the outcomes without any history.
     """
 
-    def __init__(self, frequencies: np.ndarray, n_classes: int, features: Sequence[Sequence[int]], weight_bits: int):
+    def __init__(self, frequencies: np.ndarray, n_classes: int, min_weights: int):
         if n_classes < 2:
             raise ValueError("a tree of classes needs n_classes of 2 or more")
-        self._paths, masses = _class_tree(frequencies, n_classes)
-        self._unigrams = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.paths, masses = _class_tree(frequencies, n_classes)
+        self.unigrams = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         # Where the draws of each outcome end, padded to a power of two for the binary search.
         ends = np.cumsum(np.pad(masses, ((0, 0), (0, 2 ** (n_classes - 1).bit_length() - n_classes))), axis=1)
         self._draw_ends = (ends / ends[:, -1:] * 2**_DRAW_BITS).astype(np.int32)
         self._salts = scramble(np.arange(len(masses), dtype=np.uint64)).astype(np.uint32) | 1
-        self._width, self._weight_bits = n_classes, weight_bits
-        self.n_features = len(features)
-        self.n_weights = (2**weight_bits // n_classes + 1) * n_classes
+        self.n_classes, self._n_rows = n_classes, -(-min_weights // n_classes)
+        self.n_weights = self._n_rows * n_classes
 
-    def log10_lifts(self, symbols: np.ndarray, histories: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """log10 of each token's exact probability over its unigram probability; `factors` are exp(weights)."""
-        lifts, table = np.zeros(len(symbols)), factors.reshape(-1, self._width)
+    def log10_lifts(self, symbols: np.ndarray, histories: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """log10 of each token's exact probability over its unigram probability."""
+        lifts, table = np.zeros(len(symbols)), weights.reshape(-1, self.n_classes)
         for tokens, softmaxes, rows, outcomes in self._choices(symbols, histories):
-            products = table.take(rows[0], axis=0)
-            for more in rows[1:]:
-                products *= table.take(more, axis=0)
-            chosen = products[np.arange(len(products)), outcomes]
-            lifts[tokens] += np.log10(chosen / np.einsum("ij,ij->i", products, self._unigrams.take(softmaxes, axis=0)))
+            factors = _exp_of_sum(table.take(rows, axis=0))
+            chosen = factors.reshape(-1).take(np.arange(len(factors)) * self.n_classes + outcomes)
+            lifts[tokens] += np.log10(chosen / np.einsum("ij,ij->i", factors, self.unigrams.take(softmaxes, axis=0)))
         return lifts
 
     def add_gradient(
-        self, sums: np.ndarray, symbols: np.ndarray, histories: np.ndarray, seeds: np.ndarray, factors: np.ndarray
+        self, sums: np.ndarray, symbols: np.ndarray, histories: np.ndarray, seeds: np.ndarray, weights: np.ndarray
     ) -> None:
         """Add the gradient of the sampled log-likelihood and its diagonal curvature to the columns of `sums`."""
         for tokens, softmaxes, rows, outcomes in self._choices(symbols, histories):
-            rivals = self._draw_rivals(softmaxes, seeds[tokens])
-            cells = rows[:, None] * self._width + np.vstack([outcomes, rivals])
-            chances = factors.take(cells).prod(axis=0)
+            entrants = np.vstack([outcomes, self.draw_rivals(softmaxes, seeds.take(tokens))])
+            cells = (rows * self.n_classes)[:, None] + entrants
+            chances = _exp_of_sum(weights.take(cells))
             chances /= chances.sum(axis=0)
-            # A rival that happens to be the true outcome is no rival.
-            chances[1:] *= rivals != outcomes
-            chances[0] = 1 - chances[1:].sum(axis=0)
-            terms = np.stack([-chances, chances * (1 - chances)], axis=-1)
+            # Entrants that happen to be the same outcome are no rivals of each other.
+            against = ((entrants[:, None] != entrants) * chances[:, None]).sum(axis=0)
+            terms = np.stack([-chances, chances * against], axis=-1)
             terms[0, :, 0] += 1
             # Seen as one complex number, both columns take a single scattered write.
-            for feature_cells in cells.reshape(self.n_features, -1):
+            for feature_cells in cells.reshape(len(rows), -1):
                 np.add.at(sums.reshape(-1).view(np.complex64), feature_cells, terms.reshape(-1).view(np.complex64))
 
-    def fit(
-        self, sums_of: Callable[[int, np.ndarray], Iterator[tuple[int, np.ndarray]]], n_steps: int, prior: float
-    ) -> np.ndarray:
-        """The factors after `n_steps` Newton steps, which the `prior` precision and all earlier steps hold back.
-
-        `sums_of(step, factors)` gives the sums in parts, as (first weight, sums), so they need not be held all at once.
-        """
-        factors, precision = np.ones(self.n_weights, np.float32), np.full(self.n_weights, prior, np.float32)
-        for number in range(n_steps):
-            for first, sums in sums_of(number, factors):
-                part, (gradient, curvature) = slice(first, first + len(sums)), sums.T
-                # The features of a token all answer the same error, so each takes only its share of the step.
-                step = np.clip(gradient / (precision[part] + self.n_features * curvature), -_MAX_STEP, _MAX_STEP)
-                factors[part] = np.exp(np.clip(np.log(factors[part]) + step, -_MAX_WEIGHT, _MAX_WEIGHT))
-                precision[part] += curvature
-        return factors
-
-    def _draw_rivals(self, softmaxes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    def rows_of(self, histories: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
+        """The row of weights that each hashed history picks for a softmax."""
+        return (histories * self._salts.take(softmaxes)).astype(np.int64) * self._n_rows >> 32
+
+    def draw_rivals(self, softmaxes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """`N_RIVALS` rows of outcomes, drawn by their unigram probabilities."""
         shifts = np.arange(N_RIVALS, dtype=np.uint64)[:, None] * np.uint64(_DRAW_BITS)
         draws = (scramble(seeds + softmaxes.astype(np.uint64)) >> shifts).astype(np.int32) & (2**_DRAW_BITS - 1)
         step = self._draw_ends.shape[1]
@@ -125,14 +123,21 @@ class FactoredSoftmax:
 
     def _choices(self, symbols: np.ndarray, histories: np.ndarray) -> Iterator[Choices]:
         """In pieces that are small enough for their arrays to stay in the processor's cache."""
-        for path in self._paths:
-            cells = path.take(symbols)
-            choosing = np.flatnonzero(cells >= 0)
+        choosing = np.arange(len(symbols))
+        for path in self.paths:
+            cells = path.take(symbols.take(choosing))
+            is_open = np.flatnonzero(cells >= 0)
+            choosing, cells = choosing.take(is_open), cells.take(is_open)
             for first in range(0, len(choosing), _TOKENS_PER_STEP):
-                tokens = choosing[first : first + _TOKENS_PER_STEP]
-                softmaxes, outcomes = np.divmod(cells.take(tokens).astype(np.intp), self._width)
-                hashes = (histories.take(tokens, axis=1) * self._salts.take(softmaxes)) >> (32 - self._weight_bits)
-                yield Choices(tokens, softmaxes, (hashes // self._width).astype(np.intp), outcomes)
+                tokens, own = choosing[first : first + _TOKENS_PER_STEP], cells[first : first + _TOKENS_PER_STEP]
+                softmaxes = (own // self.n_classes).astype(np.int64)
+                rows = self.rows_of(histories.take(tokens, axis=1), softmaxes)
+                yield Choices(tokens, softmaxes, rows, own - softmaxes * self.n_classes)
+
+
+def _exp_of_sum(weights_by_feature: np.ndarray) -> np.ndarray:
+    logits = weights_by_feature.sum(axis=0, dtype=np.int16) * WEIGHT_UNIT
+    return np.exp(logits, out=logits)
 
 
 def _class_tree(frequencies: np.ndarray, width: int) -> tuple[list[np.ndarray], np.ndarray]:

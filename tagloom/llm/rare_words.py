@@ -1,13 +1,12 @@
 """The lowest classes of the language model, for the tokens that are too many to be broadcast.
 
-Those tokens are dealt by hash into shards, which multiply as the corpus grows. To the broadcast model a shard is one
-class. Within it, a tree of classes with weights of its own gives each token a probability that depends on the history.
-A task fits or applies one shard at a time, so no process holds the whole vocabulary.
+Those tokens are dealt by hash into shards, which multiply as the corpus grows. Within a shard, a tree of classes with
+weights of its own gives each token a probability that depends on the history. A task fits or applies one shard at a
+time, so no process holds the whole vocabulary, or even a list of the shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,92 +14,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.maxent import WEIGHTS_PER_TOKEN, FactoredSoftmax
-from tagloom.llm.words import positions_in, scramble
+from tagloom.llm.bundles import unpacked
+from tagloom.llm.maxent import FactoredSoftmax, take_newton_step
+from tagloom.llm.sorting import HashIndex, stable_order
+from tagloom.llm.words import scramble
 from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
 # The training tokens of an average shard, and the tokens that one task scores with a shard.
 SHARD_TOKENS, SCORED_TOKENS = 2**16, 2**18
+SHARD_WEIGHTS_PER_TOKEN = 8
 
-_SHARD_SCHEMA = "shard int, mass double, tokens array<string>, counts array<bigint>, factors binary"
+_SHARD_SCHEMA = "route bigint, mass double, tokens binary, counts array<bigint>, weights binary"
 
 
 @dataclass(frozen=True)
 class RareWords:
-    """Fits and applies one shard. An occurrence is a row with `shard`, `token` and the `history_columns`."""
+    """Fits and applies one shard, whose occurrences arrive in bundles with the shard as their `route`."""
 
     n_classes: int
-    features: Sequence[Sequence[int]]
+    n_features: int
     smoothing: float
 
     @property
-    def history_columns(self) -> list[str]:
-        return [f"history_{number}" for number in range(len(self.features))]
+    def occurrence(self) -> np.dtype:
+        return np.dtype([("token", np.uint64), ("history", np.uint32, (self.n_features,))])
 
     @property
-    def occurrence_schema(self) -> str:
-        return ", ".join(["shard int", "token string", *(f"{name} int" for name in self.history_columns)])
-
-    def fit(self, rows: pa.Table, n_updates: int, n_epochs: int, precision: float) -> pa.Table:
-        """From all occurrences of a shard, one row with its tokens, their counts and smoothed `mass`, and factors."""
-        rows = rows.sort_by([(name, "ascending") for name in [*self.history_columns, "token"]])
-        counts = rows.group_by("token", use_threads=False).aggregate([([], "count_all")])
-        counts = counts.sort_by([("count_all", "descending"), ("token", "ascending")])
-        tokens, n = counts["token"].combine_chunks(), counts["count_all"].to_numpy()
-        softmax, symbols, histories = self._softmax(n), positions_in(rows["token"], tokens), self._histories(rows)
-
-        def sums_of(step: int, factors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            batch = np.arange(step % n_updates, len(rows), n_updates)
-            sums, seeds = np.zeros((softmax.n_weights, 2), np.float32), scramble(batch.astype(np.uint64) + (step << 32))
-            softmax.add_gradient(sums, symbols[batch], histories.take(batch, axis=1), seeds, factors)
-            yield 0, sums
-
-        factors = softmax.fit(sums_of, n_updates * n_epochs, precision).astype(np.float16)
-        lists = (pa.ListArray.from_arrays([0, len(n)], values) for values in (tokens, n))
-        columns = [rows["shard"][:1], [(n + self.smoothing).sum()], *lists, [factors.tobytes()]]
-        return pa.table(columns, names=["shard", "mass", "tokens", "counts", "factors"])
-
-    def score(self, rows: pa.Table, shard: pa.Table) -> pa.Table:
+    def scored_occurrence(self) -> np.dtype:
+        """An occurrence with the `row` of its text and the `lift` of its broadcast class."""
+        return np.dtype([*self.occurrence.descr, ("row", np.int64), ("lift", np.float32)])
+
+    def fit(self, bundles: pa.Table, n_updates: int, n_epochs: int, prior_precision: float) -> pa.Table:
+        """From all occurrences of a shard, one row with its tokens, their counts and smoothed `mass`, and weights."""
+        records = unpacked(bundles["records"], self.occurrence)
+        # An order that does not depend on the shuffle, and deals the copies of an n-gram over all batches.
+        ngrams = records["token"] + records["history"] @ scramble(np.arange(self.n_features, dtype=np.uint64))
+        records = records.take(np.argsort(ngrams))
+        tokens, counts = np.unique(records["token"], return_counts=True)
+        softmax, ranks = self.tree(counts)
+        symbols, histories = ranks[HashIndex(tokens).positions(records["token"])], records["history"].T.copy()
+        state, weights = np.zeros((softmax.n_weights, 2), np.float32), np.zeros(softmax.n_weights, np.int8)
+        for step in range(n_updates * n_epochs):
+            batch, sums = np.arange(step % n_updates, len(records), n_updates), np.zeros_like(state)
+            seeds = scramble(batch.astype(np.uint64) + (step << 32))
+            softmax.add_gradient(sums, symbols[batch], histories.take(batch, axis=1), seeds, weights)
+            weights = take_newton_step(state, sums, self.n_features, prior_precision)
+        fitted = {"tokens": [tokens.tobytes()], "counts": [counts], "weights": [weights.tobytes()]}
+        return pa.table({"route": bundles["route"][:1], "mass": [(counts + self.smoothing).sum()]} | fitted)
+
+    def score(self, bundles: pa.Table, shard: pa.Table) -> pa.Table:
         """The `row`, `gain` and whole `lift` of each occurrence whose token is in the `shard`, which may be empty."""
-        tokens, n = (shard[name].combine_chunks().flatten() for name in ("tokens", "counts"))
-        symbols, n = positions_in(rows["token"], tokens), n.to_numpy()
-        rows, symbols = rows.filter(symbols >= 0), symbols[symbols >= 0]
-        lifts = rows["lift"].to_numpy().astype(np.float64)
-        if len(rows):
-            factors = np.frombuffer(shard["factors"][0].as_buffer(), np.float16).astype(np.float32)
-            lifts += self._softmax(n).log10_lifts(symbols, self._histories(rows), factors)
-        return pa.table({"row": rows["row"], "gain": np.log10(n[symbols] / self.smoothing + 1), "lift": lifts})
-
-    def _softmax(self, counts: np.ndarray) -> FactoredSoftmax:
-        weight_bits = round(np.log2(WEIGHTS_PER_TOKEN * max(counts.sum(), self.n_classes**2)))
-        return FactoredSoftmax(counts + self.smoothing, self.n_classes, self.features, weight_bits)
-
-    def _histories(self, rows: pa.Table) -> np.ndarray:
-        return np.stack([rows[name].to_numpy() for name in self.history_columns]).view(np.uint32)
-
-
-def fit_shards(
-    occurrences: DataFrame, model: RareWords, n_shards: int, n_updates: int, n_epochs: int, precision: float
-) -> DataFrame:
+        records = unpacked(bundles["records"], self.scored_occurrence)
+        places = HashIndex(unpacked(shard["tokens"], np.uint64)).positions(records["token"])
+        records, places = records.compress(places >= 0), places[places >= 0]
+        counts, lifts = shard["counts"].combine_chunks().flatten().to_numpy(), records["lift"].astype(np.float64)
+        if len(records):
+            softmax, ranks = self.tree(counts)
+            lifts += softmax.log10_lifts(ranks[places], records["history"].T.copy(), unpacked(shard["weights"], np.int8))
+        gains = np.log10(counts[places] / self.smoothing + 1)
+        return pa.table({"row": records["row"].copy(), "gain": gains, "lift": lifts})
+
+    def tree(self, counts: np.ndarray) -> tuple[FactoredSoftmax, np.ndarray]:
+        """The classes of a shard, and the symbol of each of its tokens."""
+        order = stable_order(counts.max() - counts)
+        n_weights = SHARD_WEIGHTS_PER_TOKEN * max(int(counts.sum()), 4 * self.n_classes**2)
+        return FactoredSoftmax(counts[order] + self.smoothing, self.n_classes, n_weights), stable_order(order)
+
+
+def fit_shards(occurrences: DataFrame, model: RareWords, n_updates: int, n_epochs: int, precision: float) -> DataFrame:
     """A stored row for each shard that has occurrences."""
-    by_shard = occurrences.repartitionById(n_shards, "shard").groupBy("shard")
+    by_shard = occurrences.groupBy("route")
     return stored(by_shard.applyInArrow(lambda rows: model.fit(rows, n_updates, n_epochs, precision), _SHARD_SCHEMA))
 
 
 def score_in_shards(occurrences: DataFrame, model: RareWords, shards: DataFrame) -> DataFrame:
     """Per `row`, over its tokens seen in training: `n_counted`, their `gain` over unseen ones, and `rare_lift`.
 
-    Occurrences also have their `row` and the `lift` of their shard. A crowded shard is copied to several tasks.
+    The stored `occurrences` of a crowded shard are shared among several tasks, each with a copy of the shard.
     """
-    loads = stored(occurrences.groupBy("shard").agg(F.ceil(F.count("*") / SCORED_TOKENS).alias("n_copies")))
-    dealt = look_up(occurrences, "shard", loads).withColumn("copy", F.pmod(F.xxhash64("row"), "n_copies"))
+    n_copies = F.ceil(F.sum(F.length("records")) / (SCORED_TOKENS * model.scored_occurrence.itemsize))
+    loads = stored(occurrences.groupBy("route").agg(n_copies.alias("n_copies")))
+    dealt = look_up(occurrences, "route", loads).withColumn("copy", F.pmod(F.xxhash64("records"), "n_copies"))
     each_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    copies = look_up(shards, "shard", loads, "inner").withColumn("copy", each_copy)
-    left, right = (side.drop("n_copies").groupBy("shard", "copy") for side in (dealt, copies))
+    copies = look_up(shards, "route", loads, "inner").withColumn("copy", each_copy)
     return (
-        left.cogroup(right)
-        .applyInArrow(lambda rows, shard: model.score(rows, shard), "row bigint, gain double, lift double")
+        dealt.groupBy("route", "copy")
+        .cogroup(copies.groupBy("route", "copy"))
+        .applyInArrow(lambda bundles, shard: model.score(bundles, shard), "row bigint, gain double, lift double")
         .groupBy("row")
         .agg(F.count("*").alias("n_counted"), F.sum("gain").alias("gain"), F.sum("lift").alias("rare_lift"))
     )

@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tagloom.llm import rare_words
+from tagloom.llm import language_model, rare_words
 from tagloom.llm.jobs import read_table, score_with_language_model
 from tagloom.llm.language_model import FEATURES, MAX_WEIGHT_BITS, capacity_for, fit_language_model
-from tagloom.llm.maxent import FactoredSoftmax, hash_histories
+from tagloom.llm.maxent import WEIGHT_UNIT, FactoredSoftmax, hash_histories
+from tagloom.llm.weight_updates import CELLS_SCHEMA, PART_WEIGHTS, learn_weights, touched_cells
 from tests.llm.corpora import ODD_DOCUMENTS, fold, in_order, prose, read_rows, spaced_words, write_tables
 
 
@@ -29,14 +31,110 @@ def assert_unigram_columns(rows, expected):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-9)
 
 
+def plain_choices(softmax, symbol, history):
+    """Per level of a symbol: its softmax, its outcome, and for each outcome the weights that are added to it."""
+    for cell in (int(path[symbol]) for path in softmax.paths if path[symbol] >= 0):
+        number, outcome = divmod(cell, softmax.n_classes)
+        rows = softmax.rows_of(history, np.array([number])).tolist()
+        yield number, outcome, [[row * softmax.n_classes + other for row in rows] for other in range(softmax.n_classes)]
+
+
+def plain_probability(softmax, symbol, history, weights):
+    probability = 1
+    for number, outcome, cells in plain_choices(softmax, symbol, history):
+        factors = [math.exp(sum(int(weights[cell]) * float(WEIGHT_UNIT) for cell in own)) for own in cells]
+        masses = [unigram * factor for unigram, factor in zip(softmax.unigrams[number].tolist(), factors)]
+        probability *= masses[outcome] / sum(masses)
+    return probability
+
+
+def test_gradient_and_curvature_are_the_derivatives_of_a_plain_sampled_softmax():
+    rng, softmax = np.random.default_rng(16), FactoredSoftmax(1 / np.arange(1, 41), 4, 2**16)
+    symbols, seeds = rng.integers(0, 40, 12), rng.integers(0, 2**63, 12, np.uint64)
+    histories, weights = hash_histories(symbols, np.arange(12), FEATURES), rng.integers(-20, 20, 2**16, np.int8)
+    contests = [
+        [cells[other] for other in [outcome, *softmax.draw_rivals(np.array([number]), seeds[at : at + 1])[:, 0]]]
+        for at, symbol in enumerate(symbols)
+        for number, outcome, cells in plain_choices(softmax, symbol, histories[:, at])
+    ]
+
+    def log_likelihood(moved, by):
+        total = 0
+        for contest in contests:
+            logits = [sum(int(weights[c]) * float(WEIGHT_UNIT) + by * (c == moved) for c in own) for own in contest]
+            total += logits[0] - math.log(sum(map(math.exp, logits)))
+        return total
+
+    sums, expected = np.zeros((2**16, 2), np.float32), np.zeros((2**16, 2))
+    softmax.add_gradient(sums, symbols, histories, seeds, weights)
+    for cell in np.unique(contests):
+        below, at, above = (log_likelihood(cell, by) for by in (-1e-3, 0, 1e-3))
+        expected[cell] = (above - below) / 2e-3, (2 * at - above - below) / 1e-6
+    assert np.abs(expected).max() > 0.5 and np.abs(sums - expected).max() < 1e-5
+
+
+def test_distributed_updates_equal_dense_newton_steps_and_send_only_touched_cells(spark):
+    rng, n_weights = np.random.default_rng(17), 2 * PART_WEIGHTS + 100
+    cells = rng.choice(n_weights, 300, replace=False)
+    sums = np.zeros((3, 2, n_weights, 2), np.float32)
+    sums[:, :, cells] = rng.random((3, 2, 300, 2)) * [9, 1] * (rng.random((3, 2, 300, 1)) < 0.5)
+
+    def sums_of(step, _):
+        sent = pa.Table.from_batches([batch for of_task in sums[step] for batch in touched_cells(of_task)])
+        assert sum(len(pairs.as_py()) for pairs in sent["pairs"]) == 8 * sums[step].any(axis=2).sum()
+        return spark.createDataFrame(sent, CELLS_SCHEMA)
+
+    expected, precision = np.zeros(n_weights), np.full(n_weights, 2.0)
+    for gradient, curvature in sums.sum(axis=1).transpose(0, 2, 1):
+        expected += np.minimum(gradient / (precision + 4 * curvature), 1)
+        precision += curvature
+    weights = learn_weights(spark, n_weights, sums_of, n_steps=3, n_features=4, prior_precision=2.0)
+    assert np.abs(weights - expected / WEIGHT_UNIT).max() < 0.501
+
+
+def test_scores_equal_a_plain_product_of_softmaxes_down_to_the_rarest_word(spark):
+    rng = random.Random(18)
+    texts = [" ".join(prose(rng, 6, 200) + prose(rng, 6, 5)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    sizes = {"broadcast_tokens": 20, "rare_classes": 3, "shard_tokens": 100}
+    model = fit_language_model(docs, n_classes=4, n_updates=2, weight_bits=14, **sizes)
+    tree, shards = model.tree.value, {row.route: row for row in model.shards.collect()}
+    assert len(shards) > 3 and len(tree.symbols) <= 20 + 3
+
+    def probability_in_class(code, word, history):
+        shard = shards[code % model.vocabulary.n_shards]
+        softmax, symbols = model.rare_words.tree(np.array(shard.counts))
+        symbol = symbols[np.frombuffer(shard.tokens, np.uint64).tolist().index(word)]
+        share = shard.mass / sum(other.mass for other in shards.values() if other.route % 3 == shard.route % 3)
+        return share * plain_probability(softmax, symbol, history, np.frombuffer(shard.weights, np.int8))
+
+    for row in model.score(docs.limit(10)).collect():
+        (codes, _), rare_hashes = model.vocabulary.encode(pa.array([texts[row.doc_id]]))
+        expected, rare_hashes = (1 - 0.5 / model.vocabulary.smoothed_total) ** len(codes), iter(rare_hashes.tolist())
+        histories = hash_histories(codes, np.arange(len(codes)), FEATURES).T
+        for code, symbol, history in zip(codes.tolist(), tree.symbols_of(codes), histories):
+            expected *= plain_probability(tree.softmax, symbol, history, model.weights.value)
+            expected *= probability_in_class(code, next(rare_hashes), history) if code >= 2**31 else 1
+        assert row.score == pytest.approx(math.log10(expected), abs=1e-4) and abs(row.score - row.base_score) > 0.1
+
+
+def test_the_model_does_not_depend_on_how_many_tasks_share_a_batch(spark, monkeypatch):
+    rng = random.Random(19)
+    docs = spark.createDataFrame([(n, " ".join(prose(rng, 30, 40))) for n in range(100)], "doc_id int, text string")
+    alone = fit_language_model(docs, n_updates=1).weights.value
+    monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 500)
+    shared = fit_language_model(docs, n_updates=1).weights.value
+    assert np.abs(alone).max() > 5 and np.abs(alone - shared).max() <= 1
+
+
 def test_probabilities_add_up_to_one_after_any_history():
     frequencies = 1 / np.arange(1, 201)
-    softmax = FactoredSoftmax(frequencies, 12, FEATURES, weight_bits=10)
-    factors = np.exp(np.random.default_rng(12).normal(size=softmax.n_weights)).astype(np.float32)
+    softmax = FactoredSoftmax(frequencies, 12, 2**10)
+    weights = np.random.default_rng(12).integers(-40, 40, softmax.n_weights, np.int8)
     for history in ([], [7], [3, 199, 0]):
         texts = np.array([[*history, symbol] for symbol in range(200)])
         histories = hash_histories(texts.reshape(-1), np.tile(np.arange(texts.shape[1]), 200), FEATURES)
-        lifts = softmax.log10_lifts(texts.reshape(-1), histories, factors)
+        lifts = softmax.log10_lifts(texts.reshape(-1), histories, weights)
         assert 10 ** lifts.reshape(texts.shape)[:, -1] @ frequencies / frequencies.sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -91,7 +189,7 @@ def test_probabilities_add_up_to_one_over_broadcast_sharded_and_unseen_tokens(sp
 
 def test_weights_and_updates_grow_with_the_corpus(spark, small_dir):
     model = fit_language_model(read_table(spark, small_dir, "documents"), n_updates=1)
-    assert model.softmax.n_weights >= 16 * model.vocabulary.n_tokens > 2**20
+    assert len(model.weights.value) >= 16 * model.vocabulary.n_tokens > 2**20
     assert [capacity_for(n) for n in (0, 10**5, 10**9)] == [(20, 6), (21, 6), (MAX_WEIGHT_BITS, 10)]
 
 
