@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.plans.joins import look_up
+from tagloom.plans.joins import look_up, salted_look_up
 from tagloom.plans.running import running_totals
 from tagloom.plans.storage import stored
 
@@ -44,9 +44,11 @@ class Manifest:
         with its `doc_id`, which may be null. A row with an unknown id has no proof and is not verified.
         """
         rows = stored(received.select("doc_id", leaf_hash(self.fields).alias("received")))
-        for key, own, name in (("hash", "received", "same_row"), ("doc_id", "doc_id", "same_id")):
-            first = F.min(F.struct("group", "position", "hash")).alias(name)
-            rows = look_up(rows, own, stored(self.leaves.groupBy(key).agg(first)))
+        first = F.min(F.struct("group", "position", "hash"))
+        ids = stored(self.leaves.groupBy("doc_id").agg(first.alias("same_id"), F.count("*").alias("n")))
+        namesakes = look_up(self.leaves, "doc_id", ids.where(F.col("n") > 1).select("doc_id"), "inner")
+        rows = look_up(rows, "received", stored(namesakes.groupBy("hash").agg(first.alias("same_row"))))
+        rows = salted_look_up(rows, "doc_id", ids.drop("n"))
         placed = rows.select("doc_id", "received", F.coalesce("same_row", "same_id").alias("entry"))
         proven = self._with_proofs(placed.select("doc_id", "received", "entry.*"))
         folded = fold_proof(F.col("received"), F.col("proof")).alias("folded_root")
