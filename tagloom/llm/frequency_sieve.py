@@ -1,0 +1,74 @@
+"""A broadcast filter of bounded size that lets every frequent hash of a corpus pass, and few others."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagloom.llm.bundles import BUNDLE_SCHEMA, as_records, bundled, unpacked
+from tagloom.llm.sorting import runs
+from tagloom.llm.words import scramble, sliced, tallies
+from tagloom.plans.storage import stored_briefly
+
+# 32 MB. Beyond some 30 million frequent hashes the sieve lets more and more others pass, but never stops one of those.
+MAX_SIEVE_WORDS = 2**22
+
+_HASHES_PER_WORD, _BITS_PER_HASH = 2, 3
+
+
+class Sieve(NamedTuple):
+    """A Bloom filter in which each hash sets a few bits of one of the `words`, whose number is a power of two."""
+
+    words: np.ndarray
+    n_routes: int
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        places, bits = _places_and_bits(_keys(hashes, self.n_routes))
+        return self.words.take(places & (len(self.words) - 1)) & bits == bits
+
+
+def sieve_for_frequent(
+    texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], min_count: int, n_routes: int
+) -> Sieve:
+    """The sieve for the `hashes_of` slices of `texts` that occur `min_count` times or more in all.
+
+    Tasks tally their hashes first, so a common one reaches its route about once a task, in some five bytes. Hashes
+    that collide are counted together, which can only let more pass.
+    """
+    tally = np.dtype([("tag", np.uint32), ("n", np.min_scalar_type(min_count))])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in tallies((_keys(hashes_of(rows), n_routes) for rows in sliced(batches)), 2**21):
+            yield bundled(keys >> np.uint64(32), as_records(tally, tag=keys, n=np.minimum(counts, min_count)))
+
+    def keep_frequent(bundles: pa.Table) -> pa.Table:
+        records = unpacked(bundles["records"], tally)
+        tags, counts = np.divmod(np.sort(records["tag"].astype(np.uint64) << np.uint64(32) | records["n"]), 2**32)
+        firsts, _ = runs(tags)
+        tags = tags[firsts[np.add.reduceat(counts, firsts) >= min_count]]
+        return pa.table([*_places_and_bits(tags | np.uint64(bundles["route"][0].as_py() << 32))], ["place", "bits"])
+
+    routed = texts.mapInArrow(count, BUNDLE_SCHEMA).groupBy("route")
+    with stored_briefly(routed.applyInArrow(keep_frequent, "place bigint, bits bigint")) as frequent:
+        words = np.zeros(min(MAX_SIEVE_WORDS, 2 ** (frequent.count() // _HASHES_PER_WORD).bit_length()), np.int64)
+        filled = frequent.groupBy(F.col("place") % len(words)).agg(F.bit_or("bits")).toArrow()
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return Sieve(words, n_routes)
+
+
+def _keys(hashes: np.ndarray, n_routes: int) -> np.ndarray:
+    """The route of each hash above 32 of its bits."""
+    return hashes // np.uint64(2**32 // n_routes + 1)
+
+
+def _places_and_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bits = scramble(keys), np.zeros(len(keys), np.uint64)
+    for _ in range(_BITS_PER_HASH):
+        bits |= np.uint64(1) << (hashes & np.uint64(63))
+        hashes >>= np.uint64(6)
+    return hashes.view(np.int64), bits.view(np.int64)

@@ -1,7 +1,7 @@
 """Each operator applied with its production settings to a data folder, as a function of (spark, data_dir).
 
 The folder holds Parquet tables: documents (doc_id, text, lang, source), labels (doc_id, toxic), benchmark
-(item_id, text) and embeddings (vec_id, embedding). Every job returns one row per document or vector.
+(item_id, text) and embeddings (vec_id, embedding). A job returns one row per document, vector or phrase.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import licences, token_counts
+from tagloom.llm.collocations import best_collocations, find_collocations
 from tagloom.llm.decontamination import find_contamination
 from tagloom.llm.embedding_duplicates import group_embeddings
 from tagloom.llm.identifiers import CHECKED_KINDS
@@ -23,6 +24,7 @@ from tagloom.llm.manifest import FIELDS, build_manifest
 from tagloom.llm.mixing import plan_mixture, rotating_weights
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.personal_data import find_personal_data, learn_patterns
+from tagloom.llm.repeated_passages import remove_repeated_passages
 from tagloom.llm.settings import corpus_session
 from tagloom.llm.toxicity import fit_toxicity_model
 from tagloom.sources import files
@@ -147,6 +149,12 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out(1), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def mine_collocations(spark: SparkSession, data_dir: str, min_count: int = 100, n_best: int = 2_000) -> DataFrame:
+    """Rank each language's frequent phrases of two to five words by how firmly their parts hold together."""
+    best = best_collocations(find_collocations(read_table(spark, data_dir, "documents"), min_count), n_best)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def prove_membership(spark: SparkSession, data_dir: str, copy_dir: str | None = None) -> DataFrame:
     """Give each document its Merkle proof under the corpus's root, or verify the documents of `copy_dir` with those."""
     docs = read_table(spark, data_dir, "documents")
@@ -154,6 +162,17 @@ def prove_membership(spark: SparkSession, data_dir: str, copy_dir: str | None =
     return manifest.verify(read_table(spark, copy_dir, "documents")) if copy_dir else manifest.proofs()
 
 
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each document loses without the 50-byte passages of earlier ones, and fingerprint the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _fold() -> Column:
     """A document without an id is in no fold, so it is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tagloom.cli import all_jobs, build_parser
 from tagloom.llm import jobs
+from tagloom.llm.bundles import bundled, unpacked
 from tagloom.llm.components import LINK_SCHEMA, connected_components
-from tagloom.llm.words import ALPHANUMERIC, NON_SPACE, count_words, slices, split_words
+from tagloom.llm.sorting import HashIndex, stable_order
+from tagloom.llm.words import ALPHANUMERIC, NON_SPACE, count_words, hashed_words, slices, split_words
 from tagloom.plans.joins import look_up, salted_look_up
 from tagloom.session import session_with
 from tests.llm.corpora import alphanumeric_words, in_order, smallest_ids, spaced_words, write_tables
@@ -33,6 +36,27 @@ def test_words_are_those_of_the_regular_expressions(texts, max_bytes):
         assert count_words(array, characters).tolist() == list(map(len, found))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"aAb \x00é", "x" * 6, "y" * 31])).map("".join) | st.none(), min_size=1))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, bounds = hashed_words(pa.array(texts, pa.string()), NON_SPACE)
+    words = [word for text in texts for word in spaced_words(text)]
+    assert np.diff(bounds).tolist() == [len(spaced_words(text)) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1)), st.lists(st.integers(0, 2**64 - 1)))
+def test_keys_are_ordered_found_and_bundled(keys, others):
+    array, known = np.array(keys, np.int64), sorted(set(keys))
+    assert stable_order(array).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+    found = HashIndex(np.array(known, np.uint64)).positions(np.array(keys + others, np.uint64))
+    assert found.tolist() == [known.index(key) if key in known else -1 for key in keys + others]
+    bundles = bundled(array, np.arange(len(keys)))
+    assert bundles["route"].to_pylist() == known
+    assert unpacked(bundles["records"], np.int64).tolist() == stable_order(array).tolist()
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     session = session_with(spark, plain | {"spark.sql.shuffle.partitions": 16})
@@ -53,8 +77,8 @@ def test_components_that_span_many_tasks_equal_brute_force(spark):
     assert sorted(found.collect()) == [(node, roots[node]) for node in sorted({*sum(links, ())})]
 
 
-def test_the_command_line_offers_all_ten_jobs():
-    assert len(ALL_JOBS) == 10 and set(ALL_JOBS) <= set(build_parser([jobs]).format_help().split())
+def test_the_command_line_offers_all_thirteen_jobs():
+    assert len(ALL_JOBS) == 13 and set(ALL_JOBS) <= set(build_parser([jobs]).format_help().split())
 
 
 @pytest.mark.parametrize("job", ALL_JOBS.values())
