@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tagloom.llm.sorting import runs, stable_order
 
 BUNDLE_SCHEMA = "route bigint, records binary"
+# Bundles that name the route of the task that made them, so that they can be answered.
+MAIL_SCHEMA = f"{BUNDLE_SCHEMA}, sender bigint"
 
 
 def bundled(routes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
@@ -17,6 +20,18 @@ def bundled(routes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"route": routes[order[firsts]].astype(np.int64), "records": packed(records.take(order), sizes)})
 
 
+def mailed(group: pa.Table, routes: np.ndarray, records: np.ndarray) -> pa.Table:
+    """Rows of `MAIL_SCHEMA` from the task that works on `group`, whose rows share a `route`."""
+    bundles = pa.table(bundled(routes, records))
+    return bundles.append_column("sender", pa.repeat(group["route"][0].as_py(), len(bundles)))
+
+
+def opened(mail: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The sender of each record, and the records."""
+    sizes = pc.binary_length(mail["records"]).to_numpy() // np.dtype(dtype).itemsize
+    return np.repeat(mail["sender"].to_numpy(), sizes), unpacked(mail["records"], dtype)
+
+
 def packed(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Binary values that hold `sizes` consecutive records each."""
     offsets = np.append(0, np.cumsum(sizes)) * records.itemsize

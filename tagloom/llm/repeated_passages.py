@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
-from tagloom.llm.bundles import BUNDLE_SCHEMA, as_records, bundled, packed, unpacked
+from tagloom.llm.bundles import MAIL_SCHEMA, as_records, mailed, opened, packed, unpacked
 from tagloom.llm.passage_pieces import (
     EqualPieces,
     Places,
@@ -39,7 +39,6 @@ from tagloom.llm.words import concatenated_ranges, hash_spans, scramble, struct_
 MAX_WINDOW = 10_000
 
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-_MAIL_SCHEMA = f"{BUNDLE_SCHEMA}, sender bigint"
 _VERDICT = np.dtype([("number", np.int32), ("cut", np.int16, (2,))])
 _BLOCKS_PER_TASK, _ROW_BYTES = 16, 32
 # An anchor's key is its route and a tag. It travels in 32 bits: the tag, and below it a small note.
@@ -73,14 +72,14 @@ def remove_repeated_passages(
     steps = _Steps(window, n_blocks, shard_bytes, max_anchor_uses)
 
     def routed(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_tasks, F.col("route").cast("int")).groupBy("route")
+        return rows.withColumn("route", F.col("route").cast("int")).repartitionById(n_tasks, "route").groupBy("route")
 
     # Spark reuses this one shuffle of the texts for all three visits to the blocks.
     blocks = routed(texts.withColumn("route", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))))
-    anchors = blocks.applyInArrow(lambda block: steps.report_anchors(block), _MAIL_SCHEMA)
-    shared = routed(anchors).applyInArrow(lambda mail: steps.find_shared(mail), _MAIL_SCHEMA)
-    pieces = blocks.cogroup(routed(shared)).applyInArrow(lambda block, mail: steps.send_pieces(block, mail), _MAIL_SCHEMA)
-    verdicts = routed(pieces).applyInArrow(lambda mail: steps.compare(mail), _MAIL_SCHEMA)
+    anchors = blocks.applyInArrow(lambda block: steps.report_anchors(block), MAIL_SCHEMA)
+    shared = routed(anchors).applyInArrow(lambda mail: steps.find_shared(mail), MAIL_SCHEMA)
+    pieces = blocks.cogroup(routed(shared)).applyInArrow(lambda block, mail: steps.send_pieces(block, mail), MAIL_SCHEMA)
+    verdicts = routed(pieces).applyInArrow(lambda mail: steps.compare(mail), MAIL_SCHEMA)
     answers = shared.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
     return blocks.cogroup(routed(answers)).applyInArrow(lambda block, mail: steps.cut(block, mail), _RESULT_SCHEMA)
 
@@ -99,32 +98,30 @@ class _Steps:
 
     def report_anchors(self, docs: pa.Table) -> pa.Table:
         """The note on each distinct anchor is the binary logarithm of its uses in the block."""
-        block = _Block(docs, self)
-        keys, uses = np.unique(self.keys(block.places.anchors), return_counts=True)
-        return _mail(block.number, keys >> _TAG_BITS, (keys << _NOTE_BITS | np.frexp(uses)[1] - 1).astype(np.uint32))
+        keys, uses = np.unique(self.keys(_Block(docs, self).places.anchors), return_counts=True)
+        return mailed(docs, keys >> _TAG_BITS, (keys << _NOTE_BITS | np.frexp(uses)[1] - 1).astype(np.uint32))
 
     def find_shared(self, mail: pa.Table) -> pa.Table:
         """Send back the anchors with several uses. The note on each is 1 if it is crowded."""
-        senders, records = _opened(mail, np.uint32)
+        senders, records = opened(mail, np.uint32)
         order = stable_order(records)
         tags, notes = np.divmod(records[order], 2**_NOTE_BITS)
         firsts, sizes = runs(tags)
         uses = np.repeat(np.add.reduceat(1 << notes.astype(np.int64), firsts), sizes)
         answers, is_shared = tags << _NOTE_BITS | (uses > self.max_anchor_uses), uses > 1
-        return _mail(mail["route"][0].as_py(), senders[order[is_shared]], answers[is_shared])
+        return mailed(mail, senders[order[is_shared]], answers[is_shared])
 
     def send_pieces(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
-        block = _Block(docs, self)
-        pieces = _Suspects(block, shared, self).outgoing()
-        return _mail(block.number, pieces["key"] >> _TAG_BITS, pieces)
+        pieces = _Suspects(_Block(docs, self), shared, self).outgoing()
+        return mailed(docs, pieces["key"] >> _TAG_BITS, pieces)
 
     def compare(self, mail: pa.Table) -> pa.Table:
-        senders, pieces = _opened(mail, piece_type(self.window))
+        senders, pieces = opened(mail, piece_type(self.window))
         equal = EqualPieces(pieces)
         cuts = equal.unfold(repeated_cuts(equal.distinct, self.window, self.shard_bytes))
         hit = np.flatnonzero(cuts[:, 1])
         verdicts = as_records(_VERDICT, number=pieces["number"][hit], cut=cuts[hit])
-        return _mail(mail["route"][0].as_py(), senders[hit], verdicts)
+        return mailed(mail, senders[hit], verdicts)
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block, is_verdict = _Block(docs, self), answers["is_verdict"]
@@ -137,7 +134,7 @@ class _Block:
 
     def __init__(self, docs: pa.Table, steps: _Steps):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self._doc_ids = docs["route"][0].as_py(), docs["doc_id"]
+        self._doc_ids = docs["doc_id"]
         self.data, self._offsets = utf8_bytes(docs["text"].combine_chunks())
         self.places, self._steps = cut_into_pieces(self.data, self._offsets, steps.window), steps
 
@@ -167,7 +164,7 @@ class _Suspects:
     """The pieces of a block whose anchors are shared: what has to travel for them, and what the verdicts then mean."""
 
     def __init__(self, block: _Block, shared: pa.Table, steps: _Steps):
-        routes, answers = _opened(shared, np.uint32)
+        routes, answers = opened(shared, np.uint32)
         hashes = scramble((routes << _TAG_BITS | answers >> _NOTE_BITS).view(np.uint64))
         order = np.argsort(hashes)
         found = HashIndex(hashes[order]).positions(scramble(steps.keys(block.places.anchors).view(np.uint64)))
@@ -202,14 +199,3 @@ class _Suspects:
         cuts = self._pieces.unfold(cuts)
         hit = np.flatnonzero(cuts[:, 1])
         return tuple(self._places.starts[hit] + cuts[hit].T)
-
-
-def _mail(sender: int, routes: np.ndarray, records: np.ndarray) -> pa.Table:
-    bundles = pa.table(bundled(routes, records))
-    return bundles.append_column("sender", pa.array(np.full(len(bundles), sender, np.int64)))
-
-
-def _opened(mail: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each record, and the records."""
-    sizes = pc.binary_length(mail["records"]).to_numpy() // np.dtype(dtype).itemsize
-    return np.repeat(mail["sender"].to_numpy(), sizes), unpacked(mail["records"], dtype)

@@ -98,4 +98,6 @@ def test_copies_travel_once_and_a_common_line_is_spread_over_the_shards():
 def test_texts_are_shuffled_once(spark, tiny_dir):
     result = remove_repeated_passages(spark.read.parquet(f"{tiny_dir}/documents.parquet"))
     result.collect()
-    assert physical_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    # The texts, then anchors and pieces out and back.
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") == 5
