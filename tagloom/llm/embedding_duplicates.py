@@ -1,32 +1,42 @@
 """Groups of near-duplicate vectors, from one navigable small-world graph per shard.
 
-Equal vectors collapse into one node, and nodes are dealt to shards by hash, which also splits any dense group.
-A task takes two shards and searches the vectors of each in the graph of the other, so every vector queries every
-shard and each pair is decided in one place. Finds are verified in double precision, and the beam is doubled until
-an audit against brute force passes, for each pair of shards and for all of them together. Tasks return counts and
-a spanning forest, never the pairs.
+Equal vectors collapse into one node, and nodes are dealt to shards by hash, which also splits any dense group. The beam
+of each graph is widened until an audit with planted probes passes. A task then loads one shard and streams others past
+it. The vectors of each are searched in the graph of the other, so every vector queries every shard and each pair is
+decided in one place. Finds are verified in double precision. Tasks return counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.components import connected_components
 from tagloom.llm.joins import fingerprint
-from tagloom.llm.shard_search import FINDS_SCHEMA, SHARD_SCHEMA, ShardSearch
+from tagloom.llm.shard_search import FINDS_SCHEMA, GRAPH_COLUMNS, Shard, ShardSearch
+from tagloom.llm.sorting import runs
 from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
-# The work grows with rows x shards, so shards should be as large as a task can hold two of.
-SHARD_BYTES = 24 * 2**20
+# The work grows with rows x shards, so shards should be as large as a task can hold two of, twice over.
+SHARD_BYTES = 64 * 2**20
+# Bounds the work that the loss of a task can undo.
+MAX_GUESTS_PER_TASK = 32
 
 
 class VectorGroups(NamedTuple):
-    """`vectors` has (vec_id, n_links, component_id, kept) per input row; `audit` has (n_audited, recall, max_beam)."""
+    """`vectors` has (vec_id, n_links, component_id, kept) per input row.
+
+    `audit` has one row: the probes planted as `n_audited`, their `recall`, the `max_beam` that it took, and as
+    `n_scanned` how often a vector was compared with a whole shard.
+    """
 
     vectors: DataFrame
     audit: DataFrame
@@ -39,9 +49,10 @@ def group_embeddings(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. Rows that share a `vec_id` are judged each by
-    its own vector, and a null id ranks last.
+    its own vector, and a null id ranks last. An empty table gives no rows, and an audit without a recall.
     """
-    vector = F.col("embedding").cast("array<double>")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_usable = F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
     rows = embeddings.select("vec_id", vector.alias("vector"), F.when(is_usable, fingerprint(vector)).alias("digest"))
     nodes = stored(
@@ -50,7 +61,9 @@ def group_embeddings(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("vector").alias("vector"))
         .withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")})
     )
-    finds = _search_all_shards(nodes, search, shard_bytes)
+    row_bytes = (4 if is_single else 8) * F.col("width") + 8 * search.degree
+    graphs = _build_graphs(nodes, search, row_bytes / shard_bytes)
+    finds = _search_all_shards(graphs, search)
 
     component_id = F.coalesce("component_id", "vec_id")
     vectors = look_up(rows.drop("vector"), "digest", _groups(nodes, finds)).select(
@@ -59,38 +72,69 @@ def group_embeddings(
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    figures = [F.count("recall").alias("n_audited"), F.avg("recall").alias("recall"), F.max("beam").alias("max_beam")]
-    return VectorGroups(vectors, finds.agg(*figures))
+    audits = graphs.where(F.col("position") == 0).select("beam", "recall")
+    audit = audits.unionByName(finds.select("is_scanned"), allowMissingColumns=True).agg(
+        (F.count("recall") * search.n_probes).alias("n_audited"),
+        F.avg("recall").alias("recall"),
+        F.max("beam").alias("max_beam"),
+        F.count_if("is_scanned").alias("n_scanned"),
+    )
+    return VectorGroups(vectors, audit)
 
 
-def _search_all_shards(nodes: DataFrame, search: ShardSearch, shard_bytes: int) -> DataFrame:
-    """Build each shard's graph once, then give every pair of shards of equal width to one task, until the audit passes."""
+def _build_graphs(nodes: DataFrame, search: ShardSearch, shard_share: Column) -> DataFrame:
+    """The stored nodes with their `shard`, one of the `n_shards` of their width, and their place in its graph."""
     # With this many shards, there is a pair for each core.
     min_shards = math.isqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism)
-    needed = F.ceil(F.count("*") * 8 * (F.col("width") + search.degree) / shard_bytes)
-    widths = stored(nodes.groupBy("width").agg(F.greatest(needed, F.lit(min_shards)).cast("int").alias("n_shards")))
-    n_shards = widths.agg(F.max("n_shards")).first()[0] or 1
-
-    graphs = stored(
-        look_up(nodes, "width", widths)
-        .withColumns({"shard": F.pmod("digest.high", "n_shards").cast("int"), "order": F.col("digest.low")})
-        .repartitionById(n_shards, "shard")
-        .groupBy("width", "shard")
-        .applyInArrow(lambda shard: search.build(shard), SHARD_SCHEMA)
+    n_shards = F.greatest(F.ceil(F.sum(shard_share)), F.lit(min_shards)).cast("int")
+    widths = stored(nodes.groupBy("width").agg(n_shards.alias("n_shards")))
+    shard, order = F.pmod("digest.high", "n_shards").cast("int").alias("shard"), F.col("digest.low").alias("order")
+    dealt = look_up(nodes, "width", widths).select("width", "n_shards", shard, order, "node", "n_rows", "vector")
+    schema = f"{dealt.schema.toNullable().toDDL()}, {GRAPH_COLUMNS}"
+    by_shard = dealt.repartitionById(widths.agg(F.max("n_shards")).first()[0] or 1, "shard").groupBy("width", "shard")
+    return stored(by_shard.applyInArrow(lambda rows: search.build(rows), schema).drop("order"))
+
+
+def _search_all_shards(graphs: DataFrame, search: ShardSearch) -> DataFrame:
+    """The shards of a width stand in a ring. Each meets itself in `turn` 0, and then hosts the next half of the ring."""
+    most = graphs.agg(F.max("n_shards")).first()[0] or 1
+    cores = graphs.sparkSession.sparkContext.defaultParallelism
+    n_guests = min(MAX_GUESTS_PER_TASK, max(1, most**2 // (8 * cores)))
+    n_visits = most // 2 // n_guests + 1
+
+    shard, n_shards, turn = F.col("shard"), F.col("n_shards"), F.col("turn")
+    half = F.shiftright(n_shards, 1)
+    # A negative number stands for one of the tasks in which a shard is the host.
+    seats = F.sequence(-1 - F.floor(half / n_guests), half)
+    task = F.when(turn < 0, shard * n_visits - turn - 1).otherwise(
+        F.pmod(shard - turn, n_shards) * n_visits + F.floor(turn / n_guests)
     )
-    filled = stored(graphs.groupBy("width").agg(F.collect_set("shard").alias("partners")))
-    high, low = F.greatest("shard", "partners"), F.least("shard", "partners")
-    pairs = (
-        look_up(graphs, "width", filled)
-        .withColumn("partners", F.explode("partners"))
-        .withColumn("pair", F.shiftright(high * (high + 1), 1) + low)
-        .repartitionById(n_shards * (n_shards + 1) // 2, "pair")
-        .groupBy("width", "pair")
-    )
-    while search:
-        finds = stored(pairs.applyInArrow(lambda pair: search.compare(pair), FINDS_SCHEMA))
-        search = search.next_attempt(*finds.agg(F.count("first_recall"), F.avg("first_recall")).first())
-    return finds
+    seated = graphs.withColumn("turn", F.explode(seats)).where((turn != 0) & ((2 * turn < n_shards) | (shard < half)))
+
+    def receive_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, task_no), visitors in groupby(_whole_shards(batches, search.degree), itemgetter(0, 1)):
+            _, _, first_turn, host = next(visitors)
+            if first_turn < 0:
+                if task_no % n_visits == 0:
+                    yield search.compare(host, host)
+                yield from (search.compare(host, guest) for *_, guest in visitors)
+
+    in_tasks = seated.withColumn("task", task.cast("int")).repartitionById(most * n_visits, "task")
+    in_order = in_tasks.sortWithinPartitions("width", "task", "turn", "position")
+    return stored(in_order.mapInArrow(receive_guests, FINDS_SCHEMA))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch], degree: int) -> Iterator[tuple[int, int, int, Shard]]:
+    """(width, task, turn, shard), one at a time, from rows in that order."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy() for name in ("width", "task", "turn")]
+            for first, size in zip(*runs(*keys)):
+                yield tuple(key[first] for key in keys), batch.slice(first, size)
+
+    for key, own in groupby(parts(), itemgetter(0)):
+        yield *key, Shard(pa.Table.from_batches(part for _, part in own), degree)
 
 
 def _groups(nodes: DataFrame, finds: DataFrame) -> DataFrame:

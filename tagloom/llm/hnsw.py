@@ -6,6 +6,7 @@ Insertions and searches advance in batches, so that each step is one NumPy opera
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -50,6 +51,13 @@ class Graph:
             pairs.append(np.stack([first + rows, nodes[rows, ranks]]).astype(np.int32))
         return tuple(np.hstack(pairs))
 
+    @cached_property
+    def _is_seen(self) -> np.ndarray:
+        """A row of marks for each query of a batch. Searches clear their own, so their cost does not grow with it."""
+        marks = np.zeros((_BATCH, len(self.vectors) + 1), np.bool_)
+        marks[:, 0] = True
+        return marks
+
     def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int64)
         for upper in range(len(self.layers) - 1, level, -1):
@@ -60,15 +68,18 @@ class Graph:
         self, queries: np.ndarray, nodes: np.ndarray, level: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search from the entry `nodes`, until each query has expanded all of its beam."""
-        neighbours = self.layers[level]
-        is_seen = np.zeros((len(queries), len(neighbours) + 1), np.bool_)
-        is_seen[:, NO_NODE] = True
+        if len(queries) > _BATCH:
+            parts = [slice(first, first + _BATCH) for first in range(0, len(queries), _BATCH)]
+            return tuple(map(np.vstack, zip(*(self._search_layer(queries[at], nodes[at], level, beam) for at in parts))))
+        neighbours, is_seen, marked = self.layers[level], self._is_seen.reshape(-1), []
         beams, active = np.full((len(queries), beam), _UNUSED_ENTRY), np.arange(len(queries))
         while active.size:
-            distances = 2 - (self.vectors[nodes] @ queries[active, :, None])[:, :, 0]
-            entries = (distances.view(np.int32).astype(np.int64) << 32) | (nodes << 1)
-            entries[is_seen[active[:, None], nodes]] = _UNUSED_ENTRY
-            is_seen[active[:, None], nodes] = True
+            distances = 2 - (self.vectors.take(nodes, axis=0) @ queries[active, :, None])[:, :, 0]
+            cells = (active * self._is_seen.shape[1] - NO_NODE)[:, None] + nodes
+            is_new = ~is_seen.take(cells)
+            entries = np.where(is_new, (distances.view(np.int32).astype(np.int64) << 32) | (nodes << 1), _UNUSED_ENTRY)
+            marked.append(cells.compress(is_new.reshape(-1)))
+            is_seen[marked[-1]] = True
 
             best = np.sort(np.hstack([beams[active], entries]), axis=1)[:, :beam]
             place = np.arange(len(active)), (best & 1).argmin(axis=1)
@@ -77,6 +88,7 @@ class Graph:
             beams[active] = best
             is_open = nearest & 1 == 0
             active, nodes = active[is_open], neighbours[(nearest[is_open] & 0xFFFFFFFF) >> 1]
+        is_seen[np.concatenate(marked)] = False
         is_used = beams != _UNUSED_ENTRY
         similarities = 2 - (beams >> 32).astype(np.int32).view(np.float32)
         return np.where(is_used, (beams & 0xFFFFFFFF) >> 1, NO_NODE), np.where(is_used, similarities, -np.inf)
@@ -87,8 +99,7 @@ class Graph:
         peers = nodes[np.argsort(-queries @ queries.T, axis=1)[:, : degree + 1]]
         entries = self._descend(queries, top)
         for level in range(top, -1, -1):
-            parts = [slice(first, first + _BATCH) for first in range(0, len(nodes), _BATCH)]
-            entries = np.vstack([self._search_layer(queries[part], entries[part], level, beam)[0] for part in parts])
+            entries, _ = self._search_layer(queries, entries, level, beam)
             chosen = self._diverse(nodes, np.hstack([entries, peers]), degree)
             self.layers[level][nodes, : chosen.shape[1]] = chosen
             rows, ranks = (chosen != NO_NODE).nonzero()

@@ -123,8 +123,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors that have a cosine of at least 0.9, and mark the one to keep of each group."""
-    return group_embeddings(read_table(spark, data_dir, "embeddings")).vectors
+    """Group the vectors that have a cosine of at least 0.9, and mark the one to keep of each group.
+
+    Every row also has the audited `recall` of one search for a link at the threshold, and the widest `beam` used.
+    """
+    groups = group_embeddings(read_table(spark, data_dir, "embeddings"))
+    audit = groups.audit.first()
+    figures = {"recall": F.lit(audit.recall).cast("double"), "beam": F.lit(audit.max_beam).cast("int")}
+    return groups.vectors.withColumns(figures)
 
 
 def count_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Searching the vectors of two shards in each other's graph, with verification and a recall audit."""
+"""Building the graph of a shard, auditing its recall, and searching two shards in each other's graph."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,148 +14,152 @@ from tagloom.functions.tokens import regroup
 from tagloom.llm.components import smallest_reachable
 from tagloom.llm.hnsw import Graph
 
-SHARD_SCHEMA = "width int, shard int, position int, node bigint, n_rows bigint, vector array<double>, links array<int>"
-FINDS_SCHEMA = "node bigint, root bigint, n_links bigint, first_recall double, recall double, beam int"
-
-# One in this many vectors is audited, and more in a shard that would then have fewer than the minimum.
-AUDIT_EVERY, MIN_AUDITED = 20, 64
-# An audit counts only if a search at the lowest recall allowed would show this many misses in it (the rule of three).
-MIN_EXPECTED_MISSES = 3
+GRAPH_COLUMNS = "position int, links array<int>, beam int, recall double"
+FINDS_SCHEMA = "node bigint, root bigint, n_links bigint, is_scanned boolean"
 
 # The graphs work in single precision, so they report finds slightly below the threshold too.
 _SEARCH_MARGIN = 1e-4
-_CELLS_PER_PRODUCT = 2**21
+_BLOCK_ROWS = 1_024
 
 
 @dataclass(frozen=True)
 class ShardSearch:
     """Finds the pairs whose cosine is `threshold` or more, in graphs with `degree` links per node and layer.
 
-    Searches start with a width of `beam`, which doubles until the audit reaches `min_recall`. Two shards that miss
-    it even at `max_beam` are compared exhaustively. Two shards may have no audited link at all, so the whole search
-    is also judged by the audits of all pairs together, in `next_attempt`.
+    The audit of a graph needs no links in the data. It plants `n_probes` vectors exactly at the threshold from as many
+    of its nodes, the hardest links there are, and doubles the `beam` until searches find `min_recall` of those nodes.
+
+    A beam must not cap a vector's partners. So a vector whose finds fill a quarter of it is scanned against the whole
+    shard, and so is every vector that queries a graph whose audit fails even at `max_beam`.
     """
 
     threshold: float = 0.9
     degree: int = 16
     beam: int = 64
-    max_beam: int = 512
+    max_beam: int = 2_048
     min_recall: float = 0.98
-
-    def next_attempt(self, n_audited: int, first_recall: float | None) -> ShardSearch | None:
-        """The search to repeat on all pairs of shards, given their pooled audit, or None if this one will do.
-
-        Only the recall at the starting beam speaks for the rows that were not audited, since pairs widen it for the
-        very rows that were. Where too few audited rows have a link to tell, the next attempt is exhaustive.
-        """
-        if self.beam > self.max_beam:
-            return None
-        if n_audited * (1 - self.min_recall) < MIN_EXPECTED_MISSES:
-            return replace(self, beam=2 * self.max_beam)
-        return replace(self, beam=2 * self.beam) if first_recall < self.min_recall else None
-
-    def build(self, shard: pa.Table) -> pa.Table:
-        """The rows of one shard in their `order`, each with its position and its links in the shard's graph."""
-        shard = shard.sort_by("order")
-        layers = Graph.build(_unit(_matrix(shard)), self.degree, self.beam).layers
+    n_probes: int = 400
+
+    def build(self, rows: pa.Table) -> pa.Table:
+        """The rows of one shard in their `order`, with the `GRAPH_COLUMNS`: their links, and the shard's audit."""
+        rows = rows.sort_by("order")
+        graph = Graph.build(_unit(_matrix(rows)), self.degree, self.beam)
+        beam = self.beam
+        while (recall := self.audit(graph, beam)) < self.min_recall and beam < self.max_beam:
+            beam *= 2
         # Each row gets its neighbours on all of its layers, bottom first.
-        owners = np.concatenate([np.repeat(np.arange(len(layer)), layer.shape[1]) for layer in layers])
+        owners = np.concatenate([np.repeat(np.arange(len(layer)), layer.shape[1]) for layer in graph.layers])
         order = np.argsort(owners, kind="stable")
-        links = regroup(np.concatenate(layers, axis=None)[order], owners[order], len(shard))
-        kept = {name: shard[name] for name in ("width", "shard", "node", "n_rows", "vector")}
-        return pa.table({**kept, "position": np.arange(len(shard), dtype=np.int32), "links": links})
-
-    def _load_graph(self, shard: pa.Table, vectors: np.ndarray) -> Graph:
-        lengths, links = pc.list_value_length(shard["links"]).to_numpy(), pc.list_flatten(shard["links"]).to_numpy()
-        starts = (np.cumsum(lengths) - lengths)[:, None]
-        uppers = range(2 * self.degree, lengths[0], self.degree)
-        layers = [links[starts[lengths > first] + np.arange(first, first + self.degree)] for first in uppers]
-        return Graph(_unit(vectors), [links[starts + np.arange(2 * self.degree)], *layers])
-
-    def compare(self, pair: pa.Table) -> pa.Table:
-        """For the linked or audited rows of two shards, or of one: their root, their links and the recall of those."""
-        pair = pair.sort_by([("shard", "ascending"), ("position", "ascending")])
-        vectors, shard_numbers = _matrix(pair), pair["shard"].to_numpy()
-        members = [np.flatnonzero(shard_numbers == number) for number in np.unique(shard_numbers)]
-        graphs = [self._load_graph(pair.slice(rows[0], len(rows)), vectors[rows]) for rows in members]
-        exact = _ExactLinks(vectors, pair["n_rows"].to_numpy(), members[0], members[-1], self.threshold)
-        n_expected = exact.audit()
-        is_audited = n_expected > 0
-
-        beam, recalls = self.beam, []
-        while True:
-            clusters = np.zeros(len(pair), np.int64)
-            if beam <= self.max_beam:
-                finds = []
-                for own, other in zip(range(len(graphs)), reversed(range(len(graphs)))):
-                    rows, found = graphs[other].search(graphs[own].vectors, beam, self.threshold - _SEARCH_MARGIN)
-                    finds.append(np.stack([members[own][rows], members[other][found]]))
-                clusters = smallest_reachable(len(pair), *np.hstack(finds))
-            roots, n_found, n_links = exact.within(clusters)
-            recall = n_found / np.maximum(n_expected, 1)
-            recalls.append(pa.array(recall, mask=~is_audited))
-            if beam > self.max_beam or recall[is_audited].sum() >= self.min_recall * is_audited.sum():
-                break
-            beam *= 2
-
-        columns = {"node": pair["node"], "root": pair["node"].take(roots), "n_links": n_links}
-        audit = {"first_recall": recalls[0], "recall": recalls[-1], "beam": np.full(len(pair), beam, np.int32)}
-        return pa.table(columns | audit).filter((n_links > 0) | is_audited)
-
-
-class _ExactLinks:
-    """Double-precision cosines between the rows of two shards, which may be the same one."""
-
-    def __init__(self, vectors: np.ndarray, n_rows: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float):
-        self._vectors, self._norms, self._n_rows = vectors, np.linalg.norm(vectors, axis=1), n_rows
-        self._left, self._right, self._threshold = left, right, threshold
-
-    def audit(self) -> np.ndarray:
-        """By brute force, how many partners each audited row has on the other side; 0 for the other rows."""
-        n_partners = np.zeros(len(self._vectors), np.int64)
-        for own, other in ((self._left, self._right), (self._right, self._left)):
-            for rows in _blocks(own[:: max(1, min(AUDIT_EVERY, len(own) // MIN_AUDITED))], len(other)):
-                n_partners[rows] = (self._are_similar(rows, other) & (rows[:, None] != other)).sum(axis=1)
-        return n_partners
-
-    def within(self, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per row, its root, its partners and the input rows behind those, from the pairs inside each cluster.
-
-        Verifying whole clusters of finds completes the count for a vector with more partners than a beam holds.
-        """
-        roots, n_found, n_links = np.arange(len(clusters)), *np.zeros((2, len(clusters)), np.int64)
-        crowded = np.flatnonzero(np.bincount(clusters)[clusters] > 1)
-        crowded = crowded[np.argsort(clusters[crowded], kind="stable")]
-        for cluster in np.split(crowded, np.flatnonzero(np.diff(clusters[crowded])) + 1):
-            local_roots = np.arange(len(cluster))
-            left, right = np.flatnonzero(cluster <= self._left[-1]), np.flatnonzero(cluster >= self._right[0])
-            for block in _blocks(left, len(right)):
-                rows, columns = cluster[block], cluster[right]
-                is_link = self._are_similar(rows, columns) & (rows[:, None] < columns)
-                for own, other, links in ((rows, columns, is_link), (columns, rows, is_link.T)):
-                    n_found[own] += links.sum(axis=1)
-                    n_links[own] += links @ self._n_rows[other]
-                down, across = (is_link & (local_roots[block, None] != local_roots[right])).nonzero()
-                merged = smallest_reachable(len(cluster), local_roots[block[down]], local_roots[right[across]])
-                local_roots = merged[local_roots]
-            roots[cluster] = cluster[local_roots]
-        return roots, n_found, n_links
-
-    def _are_similar(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        cosines = self._vectors[rows] @ self._vectors[columns].T / np.outer(self._norms[rows], self._norms[columns])
-        return cosines >= self._threshold
-
-
-def _blocks(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
-    step = max(1, _CELLS_PER_PRODUCT // max(1, n_columns))
-    return [rows[first : first + step] for first in range(0, len(rows), step)]
+        added = {
+            "position": np.arange(len(rows), dtype=np.int32),
+            "links": regroup(np.concatenate(graph.layers, axis=None)[order], owners[order], len(rows)),
+            "beam": np.full(len(rows), beam, np.int32),
+            "recall": np.full(len(rows), recall),
+        }
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
+
+    def audit(self, graph: Graph, beam: int) -> float:
+        """The share of newly planted probes that are linked with their node at this beam."""
+        rng = np.random.default_rng(beam)
+        targets, others = rng.integers(0, len(graph.vectors), (2, self.n_probes))
+        # A probe leans towards another vector of the shard, as a real neighbour would; noise is easier to see through.
+        own, aside = graph.vectors[targets], graph.vectors[others] + 1e-3 * rng.normal(size=graph.vectors[others].shape)
+        aside -= own * np.einsum("ij,ij->i", own, aside)[:, None]
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        probes = self.threshold * own + math.sqrt(1 - self.threshold**2) * aside
+        probe_numbers, nodes, is_found = self._search(graph, probes.astype(np.float32), beam)
+        is_found[probe_numbers[nodes == targets[probe_numbers]]] = True
+        return float(is_found.mean())
+
+    def compare(self, host: Shard, guest: Shard) -> pa.RecordBatch:
+        """Rows of `FINDS_SCHEMA` for the linked or scanned vectors of two shards, which may be one and the same."""
+        links = _Links(host, guest, self.threshold)
+        sides = [(host, guest, 0, links.first_guest), (guest, host, links.first_guest, 0)][: 2 - (host is guest)]
+        finds, is_scanned = [], np.zeros(len(links.nodes), np.bool_)
+        for own, other, first_own, first_other in sides:
+            rows, found, is_crowded = self._search(other.graph, own.graph.vectors, other.beam)
+            is_scanned[first_own : first_own + len(is_crowded)] = is_crowded | (other.recall < self.min_recall)
+            finds.append(np.sort([first_own + rows, first_other + found], axis=0))
+        left, right = np.unique(np.hstack(finds), axis=1)
+        is_open = (left < right) & ~is_scanned[left] & ~is_scanned[right]
+        links.verify_pairs(left[is_open], right[is_open])
+
+        hosts, guests = np.arange(len(host.nodes)), np.arange(links.first_guest, len(links.nodes))
+        links.scan(hosts[is_scanned[hosts]], guests)
+        links.scan(hosts[~is_scanned[hosts]], guests[is_scanned[guests]])
+        columns = {"node": links.nodes, "root": links.nodes[links.roots], "n_links": links.n_links}
+        return pa.record_batch(columns | {"is_scanned": is_scanned}).filter((links.n_links > 0) | is_scanned)
+
+    def _search(self, graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a query and a node that it finds, and which queries have too many finds for the beam."""
+        rows, nodes = graph.search(queries, beam, self.threshold - _SEARCH_MARGIN)
+        is_crowded = np.bincount(rows, minlength=len(queries)) > max(min(2, beam - 1), beam // 4)
+        return rows[~is_crowded[rows]], nodes[~is_crowded[rows]], is_crowded
+
+
+class Shard:
+    """The rows that `ShardSearch.build` made, in the order of their positions, loaded for searching."""
+
+    def __init__(self, rows: pa.Table, degree: int):
+        self.nodes, self.n_rows, self.vectors = rows["node"].to_numpy(), rows["n_rows"].to_numpy(), _matrix(rows)
+        self.beam, self.recall = rows["beam"][0].as_py(), rows["recall"][0].as_py()
+        lengths, links = pc.list_value_length(rows["links"]).to_numpy(), pc.list_flatten(rows["links"]).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        runs = links.reshape(-1, degree)
+        uppers = [runs[(starts[lengths > first] + first) // degree] for first in range(2 * degree, lengths[0], degree)]
+        bottom = np.hstack([runs[starts // degree], runs[starts // degree + 1]])
+        self.graph = Graph(_unit(self.vectors), [bottom, *uppers])
+
+
+class _Links:
+    """The verified links between two shards, as counts and `roots`. Rows count on from the host into the guest."""
+
+    def __init__(self, host: Shard, guest: Shard, threshold: float):
+        shards = [host] if host is guest else [host, guest]
+        self.nodes, self._n_rows = np.hstack([(shard.nodes, shard.n_rows) for shard in shards])
+        self.first_guest = len(self.nodes) - len(guest.nodes)
+        self.roots, self.n_links = np.arange(len(self.nodes)), np.zeros(len(self.nodes), np.int64)
+        self._host, self._guest, self._threshold = host, guest, threshold
+
+    def verify_pairs(self, left: np.ndarray, right: np.ndarray) -> None:
+        is_link = np.zeros(len(left), np.bool_)
+        for block in _blocks(np.arange(len(left))):
+            (own, own_norms), (other, other_norms) = self._exact(left[block], right[block])
+            is_link[block] = np.einsum("ij,ij->i", own, other) / (own_norms * other_norms) >= self._threshold
+        self._add(left[is_link], right[is_link])
+
+    def scan(self, hosts: np.ndarray, guests: np.ndarray) -> None:
+        for left in _blocks(hosts):
+            for right in _blocks(guests):
+                (own, own_norms), (other, other_norms) = self._exact(left, right)
+                is_link = (own @ other.T / np.outer(own_norms, other_norms) >= self._threshold) & (left[:, None] < right)
+                down, across = is_link.nonzero()
+                self._add(left[down], right[across])
+
+    def _exact(self, left: np.ndarray, right: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        sides = _scaled(self._host.vectors[left]), _scaled(self._guest.vectors[right - self.first_guest])
+        return [(vectors, np.linalg.norm(vectors, axis=1)) for vectors in sides]
+
+    def _add(self, left: np.ndarray, right: np.ndarray) -> None:
+        np.add.at(self.n_links, left, self._n_rows[right])
+        np.add.at(self.n_links, right, self._n_rows[left])
+        if (self.roots[left] != self.roots[right]).any():
+            self.roots = smallest_reachable(len(self.roots), self.roots[left], self.roots[right])[self.roots]
+
+
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[first : first + _BLOCK_ROWS] for first in range(0, len(rows), _BLOCK_ROWS))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, scaled by powers of two so that no square overflows; their cosines stay the same to the bit."""
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """In double precision, scaled by powers of two so that no square overflows; cosines stay the same to the bit."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    scaled = map(_scaled, _blocks(vectors))
+    return np.vstack([(block / np.linalg.norm(block, axis=1, keepdims=True)).astype(np.float32) for block in scaled])

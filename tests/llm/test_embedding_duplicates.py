@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tagloom.llm import shard_search
 from tagloom.llm.embedding_duplicates import group_embeddings
 from tagloom.llm.hnsw import Graph
 from tagloom.llm.jobs import group_similar_embeddings, read_table
@@ -45,7 +47,7 @@ def test_the_graph_finds_nearest_neighbours():
 
 def test_groups_and_link_counts_equal_brute_force(spark, tmp_path, vectors):
     data_dir = write_tables(tmp_path, embeddings=list(enumerate(vectors)))
-    assert sorted(group_similar_embeddings(spark, data_dir).collect()) == expected_rows(vectors)
+    assert sorted(row[:4] for row in group_similar_embeddings(spark, data_dir).collect()) == expected_rows(vectors)
 
 
 def test_a_beam_that_is_too_narrow_widens_until_the_audit_passes(spark, tmp_path, vectors):
@@ -57,19 +59,59 @@ def test_a_beam_that_is_too_narrow_widens_until_the_audit_passes(spark, tmp_path
     assert np.mean([row.n_links / n_links for row, (_, n_links, *_) in zip(rows, expected) if n_links]) >= 0.9
 
 
-def test_scattered_pairs_are_found_although_no_audited_row_has_a_partner(spark, tmp_path):
+@pytest.fixture(scope="module")
+def scattered_pairs():
     rng = np.random.default_rng(11)
     plain = rng.normal(size=(4_000, 32))
-    vectors = np.vstack([plain, plain[:12] + rng.normal(size=(12, 32)) * 0.3]).astype(np.float32)
+    return np.vstack([plain, plain[:12] + rng.normal(size=(12, 32)) * 0.3]).astype(np.float32)
+
+
+def test_the_graphs_alone_give_the_links_of_a_sparse_table(spark, tmp_path, scattered_pairs):
+    data_dir = write_tables(tmp_path, embeddings=list(enumerate(scattered_pairs)))
+    groups = group_embeddings(read_table(spark, data_dir, "embeddings"), ShardSearch(degree=6, beam=12))
+    audit = groups.audit.first()
+    assert sorted(groups.vectors.collect()) == expected_rows(scattered_pairs)
+    assert audit.n_scanned == 0 and audit.n_audited >= 400 and audit.recall >= 0.98 and 12 < audit.max_beam < 500
+
+
+def test_links_that_the_graphs_hide_are_found_by_no_other_path(scattered_pairs, monkeypatch):
+    search, numbers = ShardSearch(), np.arange(300)
+    vectors = np.vstack([scattered_pairs[:288], scattered_pairs[-12:]])
+    rows = pa.table({"order": numbers, "node": numbers, "n_rows": np.ones_like(numbers), "vector": list(vectors)})
+    shard = shard_search.Shard(search.build(rows), search.degree)
+    assert len(search.compare(shard, shard)) == sum(n_links > 0 for _, n_links, *_ in expected_rows(vectors)) > 20
+    monkeypatch.setattr(Graph, "search", lambda *_: (numbers[:0], numbers[:0]))
+    assert len(search.compare(shard, shard)) == 0
+
+
+def test_the_audit_errs_low_on_the_recall_of_real_pairs_at_the_threshold():
+    rng = np.random.default_rng(12)
+    points, aside = unit(rng.normal(size=(4_000, 32))), rng.normal(size=(1_000, 32))
+    aside = unit(aside - points[:1_000] * (aside * points[:1_000]).sum(axis=1, keepdims=True))
+    partners = (0.9 * points[:1_000] + math.sqrt(0.19) * aside).astype(np.float32)
+    graph, recalls = Graph.build(points.astype(np.float32), degree=6, beam=16), []
+    for beam in (4, 16, 128):
+        recalls.append(np.equal(*graph.search(partners, beam, 0.89)).sum() / len(partners))
+        assert recalls[-1] - 0.15 < ShardSearch().audit(graph, beam) < recalls[-1] + 0.03
+    assert recalls[0] < 0.8 and recalls[-1] > 0.98
+
+
+@pytest.mark.parametrize("n_shards", [12, 15])
+def test_every_two_shards_meet_once_and_no_beam_hides_one_crowd_from_another(spark, tmp_path, n_shards):
+    rng = np.random.default_rng(13)
+    centres = np.pad([[1, 0], [0.92, math.sqrt(1 - 0.92**2)]], ((0, 0), (0, 6)))
+    vectors = (np.repeat(centres, 300, axis=0) + rng.normal(size=(600, 8)) * 0.002).astype(np.float32)
     embeddings = read_table(spark, write_tables(tmp_path, embeddings=list(enumerate(vectors))), "embeddings")
-    groups = group_embeddings(embeddings, ShardSearch(degree=3, beam=2))
-    assert sorted(groups.vectors.collect()) == expected_rows(vectors)
+    groups = group_embeddings(embeddings, ShardSearch(degree=4, beam=8), shard_bytes=600 * 64 // n_shards + 1)
+    assert sorted(groups.vectors.collect()) == [(row, 599, 0, row == 0) for row in range(600)]
 
 
-def test_a_pooled_audit_below_the_lowest_recall_widens_the_beam_for_all_shards():
-    assert ShardSearch().next_attempt(1_000, 0.99) is None
-    assert ShardSearch().next_attempt(1_000, 0.97) == ShardSearch(beam=128)
-    assert ShardSearch().next_attempt(0, None).next_attempt(0, None) is None
+def test_a_graph_that_fails_its_audit_is_scanned_and_says_so(spark, tmp_path, scattered_pairs):
+    embeddings = read_table(spark, write_tables(tmp_path, embeddings=list(enumerate(scattered_pairs))), "embeddings")
+    groups = group_embeddings(embeddings, ShardSearch(degree=3, beam=2, max_beam=4))
+    audit = groups.audit.first()
+    assert sorted(groups.vectors.collect()) == expected_rows(scattered_pairs)
+    assert audit.recall < 0.9 and audit.n_scanned >= len(scattered_pairs)
 
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark, tmp_path):
@@ -77,4 +119,4 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark, tmp
     usable = [(20, [1, 0, 0, 0]), (21, [9, 3, 3, 1]), (21, [9, 3, 3, 1]), (22, [1, 0]), (None, [2, 0]), (23, [-1, 0])]
     rows = group_similar_embeddings(spark, write_tables(tmp_path, embeddings=[*enumerate(unusable), *usable])).collect()
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False), (22, 1, 22, True), (None, 1, 22, False)]
-    assert in_order(rows) == in_order([*[(n, 0, n, True) for n in [*range(12), 23]], *linked])
+    assert in_order(row[:4] for row in rows) == in_order([*[(n, 0, n, True) for n in [*range(12), 23]], *linked])
