@@ -3,9 +3,10 @@
 1. Exact copies collapse into one node, and each node is sketched and put in one bucket per band.
 2. Buckets that overlap are merged into pools, so that a pair which shares many buckets is compared once.
 3. A pool is cut into tiles of bounded size. A task compares the full shingle sets of a tile and returns only a
-   spanning forest, never the pairs. Each node of a pool that needs several tiles joins two of them at random, which
-   connects a group of copies of any size with linear work.
-4. What that leaves unconnected in such a pool meets all the rest of it, tile by tile, so no candidate is lost.
+   spanning forest, never the pairs. Each node of a pool that needs several tiles joins two small ones at random,
+   which connects a group of copies of any size with linear work.
+4. The texts of such crowded pools then pass the lossless filters of `prefix_filter`, which part those that only share
+   a template. What is still unconnected meets its remaining partners tile by tile, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from tagloom.llm.joins import fingerprint
+from tagloom.llm.prefix_filter import possible_partners
 from tagloom.llm.shingles import band_keys, fast_sketches, shingle_sets, similar_pairs
 from tagloom.llm.words import map_texts, struct_array, text_column
 from tagloom.plans.joins import look_up, salted_look_up, unused_name
 from tagloom.plans.storage import stored
 
+# Random tiles only have to connect copies, so they are this many times smaller than the others.
+_RANDOM_TILES_PER_BLOCK = 5
+# The roles of a node in a pool, as bits. Two nodes have to meet unless they share one.
+_IS_GUEST, _IS_IN_LARGEST, _N_ROLES = 1, 2, 4
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -36,13 +43,14 @@ class NearDuplicates:
 
     A text with too few words is one shingle. Null and wordless texts link with nothing, not even each other.
     Repeated rows are copies. Rows that share a `doc_id` are judged each by its own text, and a null id ranks last.
+    A very long text is held whole by each task that compares it, and an empty table gives an empty result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     n_bands: int = 40
     band_rows: int = 6
-    tile_docs: int = 500
+    tile_docs: int = 250
     tile_bytes: int = 3 * 2**20
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -110,37 +118,56 @@ class NearDuplicates:
         texts = stored(fetched.dropDuplicates(["node"]))
 
         members = _pool_members(suspects)
-        pools = stored(members.groupBy("pool").agg(self._n_blocks(F.lit(True)).alias("n_blocks")).where("n_blocks > 1"))
-        tiles = [_block(F.coalesce("n_blocks", F.lit(1)), seed) for seed in range(2)]
-        placed = look_up(members, "pool", pools).withColumn("tile", F.explode(F.array_distinct(F.array(*tiles))))
-        components = connected_components(self._links(placed, texts))
-        if pools.isEmpty():
+        crowded = self._crowded(members)
+        components = connected_components(self._links(_random_tiles(look_up(members, "pool", crowded)), texts))
+        if crowded.isEmpty():
+            return components
+
+        crowd = look_up(members, "pool", crowded, "inner").select("node", "n_bytes").distinct()
+        members = possible_partners(stored(_rooted(crowd, components).join(texts, "node")), *self._similarity)
+        if members.isEmpty():
             return components
-        late_links = self._links(self._remaining_tiles(look_up(members, "pool", pools, "inner"), components), texts)
-        return components if late_links.isEmpty() else connected_components(components.union(late_links))
-
-    def _remaining_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Tiles in which each node outside the largest component of its pool meets every other node of that pool."""
-        rooted = stored(look_up(members, "node", components).withColumn("root", F.coalesce("root", "node")))
-        sizes = rooted.groupBy("pool", "root").count()
-        largest = stored(sizes.groupBy("pool").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
-        is_outside = F.col("root") != F.col("largest")
-        sided = look_up(rooted, "pool", largest)
-        counts = [self._n_blocks(is_outside).alias("n_outer"), self._n_blocks(~is_outside).alias("n_inner")]
-        unsettled = stored(sided.groupBy("pool").agg(*counts).where(F.col("n_outer") > 0))
-
-        n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
-        block = F.when(is_outside, _block(n_outer)).otherwise(n_outer + _block(n_inner))
-        partners = F.sequence(F.lit(0), F.when(is_outside, n_outer + n_inner).otherwise(n_outer) - 1)
-        paired = look_up(sided, "pool", unsettled, "inner").withColumn("partner", F.explode(partners))
-        return paired.withColumn("tile", F.greatest(block, "partner") * n_outer + F.least(block, "partner"))
+        # A group of copies that was too thinly spread over its first pool fills its new one.
+        cast = _with_roles(members, components)
+        unsettled = cast.where(F.col("role") == 0)
+        if not (crowded := self._crowded(unsettled)).isEmpty():
+            components = self._merged(components, _random_tiles(look_up(unsettled, "pool", crowded, "inner")), texts)
+            cast = _with_roles(members, components)
+        return self._merged(components, self._remaining_tiles(cast), texts)
+
+    @property
+    def _similarity(self) -> tuple[int, Fraction]:
+        return self.shingle_words, Fraction(self.threshold).limit_denominator(10_000)
+
+    def _crowded(self, members: DataFrame) -> DataFrame:
+        return stored(members.groupBy("pool").agg(self._n_blocks(F.lit(True)).alias("n_blocks")).where("n_blocks > 1"))
+
+    def _merged(self, components: DataFrame, placed: DataFrame, texts: DataFrame) -> DataFrame:
+        links = self._links(placed, texts)
+        return components if links.isEmpty() else connected_components(components.union(links))
+
+    def _remaining_tiles(self, cast: DataFrame) -> DataFrame:
+        """Tiles in which every two nodes of a pool meet that share no role. A small pool is one tile."""
+        role = F.col("role")
+        by_role = F.array(*(self._n_blocks(role == other) for other in range(_N_ROLES)))
+        sizes = stored(cast.groupBy("pool").agg(self._n_blocks(F.lit(True)).alias("n_blocks"), by_role.alias("by_role")))
+
+        def blocks_of(n_blocks: Column, other: Column) -> Column:
+            has_to_meet = (n_blocks > 0) & (role.bitwiseAND(other) == 0)
+            return F.when(has_to_meet, F.sequence(other, (n_blocks - 1) * _N_ROLES + other, F.lit(_N_ROLES)))
+
+        own = _block(F.get("by_role", role)) * _N_ROLES + role
+        partners = F.flatten(F.array_compact(F.transform("by_role", blocks_of)))
+        meetings = F.transform(partners, lambda partner: F.shiftleft(F.greatest(own, partner), 32) + F.least(own, partner))
+        tiles = F.when(F.col("n_blocks") > 1, meetings).otherwise(F.array(F.lit(0)))
+        return look_up(cast, "pool", sizes).withColumn("tile", F.explode(tiles))
 
     def _n_blocks(self, is_counted: Column) -> Column:
         n_bytes = F.sum(F.when(is_counted, F.col("n_bytes")))
         return F.ceil(F.greatest(F.count_if(is_counted) / self.tile_docs, n_bytes / self.tile_bytes))
 
     def _links(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
-        width, threshold = self.shingle_words, Fraction(self.threshold).limit_denominator(10_000)
+        width, threshold = self._similarity
 
         def span_tile(tile: pa.Table) -> pa.Table:
             pairs = similar_pairs(tile["text"].combine_chunks(), width, threshold)
@@ -160,6 +187,27 @@ def _block(n_blocks: Column, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", "pool", F.lit(seed)), n_blocks)
 
 
+def _random_tiles(members: DataFrame) -> DataFrame:
+    """Two small tiles for each member whose pool has `n_blocks`, and one tile for each other pool."""
+    n_tiles = F.coalesce(F.col("n_blocks") * _RANDOM_TILES_PER_BLOCK, F.lit(1))
+    return members.withColumn("tile", F.explode(F.array_distinct(F.array(_block(n_tiles, 0), _block(n_tiles, 1)))))
+
+
+def _rooted(members: DataFrame, components: DataFrame) -> DataFrame:
+    return look_up(members, "node", components).withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_roles(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The stored members of the pools that still hold several components, each with its `role`."""
+    rooted = _rooted(members, components)
+    sizes = rooted.groupBy("pool", "root").count().groupBy("pool")
+    pools = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_components"))
+    in_largest = F.when(F.col("root") == F.col("largest"), _IS_IN_LARGEST).otherwise(0)
+    role = F.when(F.col("is_host"), 0).otherwise(_IS_GUEST) + in_largest
+    divided = look_up(rooted, "pool", stored(pools.where("n_components > 1")), "inner")
+    return stored(divided.select("pool", "node", "n_bytes", role.alias("role")))
+
+
 def _verdicts(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """`groups` with `head.n_rows`: how many rows of this text are the head of their group."""
     is_head = (F.col("head.digest") == F.col("digest")) & F.col("head.first_id").eqNullSafe(F.col("doc_id"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tagloom.llm.words import NON_SPACE, hash_words, scramble, slices, split_words
+from tagloom.llm.words import NON_SPACE, hashed_words, scramble, slices
 
 _EMPTY = np.iinfo(np.uint64).max
 # A sketch value holds its round in the top bits, so that any value of an earlier round is smaller.
@@ -31,15 +31,14 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The runs of `width` words. A text with fewer words is one shingle, and one without words has none."""
-    words = split_words(texts, NON_SPACE)
-    owners, positions = words.owners, np.arange(len(words.codes))
-    n_left = words.bounds[owners + 1] - positions
-    hashes = hash_words(words.vocabulary)[words.codes]
+    hashes, bounds = hashed_words(texts, NON_SPACE)
+    owners, positions = np.repeat(np.arange(len(texts)), np.diff(bounds)), np.arange(len(hashes))
+    n_left = bounds[owners + 1] - positions
     shingles = hashes
     for reach in range(1, width):
         shingles = np.where(n_left > reach, scramble(shingles) + np.roll(hashes, -reach), shingles)
 
-    is_shingle = (n_left >= width) | (positions == words.bounds[owners])
+    is_shingle = (n_left >= width) | (positions == bounds[owners])
     shingles, owners = shingles[is_shingle], owners[is_shingle]
     for start, stop in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()):
         shingles[start:stop].sort()

@@ -1,6 +1,8 @@
 """Near-duplicate groups against the comparison of all pairs."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,17 +10,22 @@ import pytest
 
 from tagloom.llm.jobs import group_near_duplicates, read_table
 from tagloom.llm.near_duplicates import NearDuplicates
+from tagloom.llm.prefix_filter import possible_partners
 from tagloom.llm.shingles import ShingleSets, band_keys, fast_sketches
 from tagloom.plans import joins
 from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, prose, read_rows, smallest_ids, spaced_words, write_tables
 
 
-def expected_rows(documents, width):
+def sets_and_links(documents, width):
     texts = [spaced_words(text) for _, text, *_ in documents]
     sets = [{tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {()} for words in texts]
     pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 180 * len(a & b) >= 80 * (len(a) + len(b))]
+    return sets, [(i, j) for (i, a), (j, b) in pairs if a and 180 * len(a & b) >= 80 * (len(a) + len(b))]
+
+
+def expected_rows(documents, width):
+    sets, links = sets_and_links(documents, width)
     ids = [doc_id for doc_id, *_ in documents]
     lowest = smallest_ids(ids, links)
     return in_order((own, len(shingles), low, own == low) for own, shingles, low in zip(ids, sets, lowest))
@@ -62,6 +69,38 @@ def test_no_link_is_lost_when_pools_need_many_tiles_and_nothing_is_broadcast(spa
     assert in_order(NearDuplicates(tile_docs=5).find(docs).collect()) == expected_rows(documents, 5)
 
 
+def test_the_prefix_filter_leaves_every_similar_pair_in_a_pool_with_a_host(spark):
+    rng = random.Random(23)
+    documents = [(n, " ".join(rng.sample("abcdefghijklm", rng.randint(1, 11)))) for n in range(300)]
+    texts = spark.createDataFrame([(n, n, 1, text) for n, text in documents], "node long, root long, n_bytes int, text string")
+    pools = defaultdict(dict)
+    for row in possible_partners(texts, 1, Fraction(4, 5)).collect():
+        pools[row.node][row.pool] = row.is_host
+    links = sets_and_links(documents, 1)[1]
+    assert len(links) > 300
+    assert all(any(pools[i][pool] or pools[j][pool] for pool in pools[i].keys() & pools[j]) for i, j in links)
+
+
+def test_templated_texts_take_linear_work_and_lose_no_link(spark, monkeypatch):
+    rng, tile_rows, links = random.Random(24), [], NearDuplicates._links
+    page, star = prose(rng, 100), prose(rng, 100)
+
+    def counted_links(self, placed, texts):
+        tile_rows[-1] += placed.count()
+        return links(self, placed, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counted_links)
+    for n_texts in (500, 2_000):
+        # Pages are 0.66 alike, and some have a twin. The texts of the star link only with its bare template.
+        pages = [page + prose(rng, 25) for _ in range(n_texts)]
+        texts = [*pages, *(text[:-1] for text in pages[:20]), star, *(star + prose(rng, 20) for _ in range(n_texts))]
+        docs = spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id long, text string")
+        tile_rows.append(0)
+        found = [row.component_id for row in sorted(NearDuplicates(shingle_words=2, tile_docs=50).find(docs).collect())]
+        assert found == [*range(n_texts), *range(20), *[n_texts + 20] * (n_texts + 1)]
+    assert tile_rows[1] <= 4.5 * tile_rows[0]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark, tmp_path, documents):
     docs = read_table(spark, write_tables(tmp_path, documents=documents), "documents")
     kept = {doc_id for doc_id, *_, is_kept in expected_rows(documents, 5) if is_kept}
