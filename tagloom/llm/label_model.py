@@ -49,7 +49,10 @@ def fit_label_model(votes: np.ndarray, n_docs: np.ndarray, n_known: np.ndarray,
 
 
 def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-    """The likeliest tree: the one that spans most mutual information given the label (Chow and Liu, 1968)."""
+    """The likeliest tree: the one that spans most mutual information given the label (Chow and Liu, 1968).
+
+    Of equally informative links, that with the first parent and then the first child is taken.
+    """
     n_voters = votes.shape[1]
     states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(np.float64)
     # counts[label, voter, its state, other voter, its state]

@@ -13,25 +13,27 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import count_pairs, regroup
 from tagloom.learning.descent import Descent, minimize
+from tagloom.llm.joins import broadcast_model
 from tagloom.llm.label_model import LabelModel, fit_label_model
 from tagloom.llm.voters import DENSE_SHARE, Reading, Voters, is_dense, plain_words
 from tagloom.llm.words import hash_words, map_texts, positions_in, sliced, struct_array, text_column
-from tagloom.plans.bounded import collect_bounded
+from tagloom.plans.bounded import collect_bounded, distribute
 from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
 WORD_BUCKETS = 2**18
-MAX_VOTE_PATTERNS = 200_000
-MAX_STEMS = 2_000
+# More than the standard voters and the learned ones can cast.
+MAX_VOTE_PATTERNS = 2**18
 
 _STEM_LENGTHS = range(3, 10)
 _MIN_STEM_DOCS, _MIN_STEM_PRECISION, _SURE_STEM_PRECISION = 3, 0.8, 0.95
-_CANDIDATE_STEMS, _STEMS_PER_DOC = 100_000, 3
+# A toxic text backs its best stem in full and each further one by this factor less. A stem needs this much backing.
+_BACKING_DECAY, _MIN_BACKING = 0.5, 1.0
 # Before any training, a text is taken to be clean, and each vote speaks against that.
 _INITIAL_BIAS, _INITIAL_VOTE_WEIGHT = -3.0, 1.5
 
@@ -47,7 +49,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic, from the text alone and without a shuffle.
 
-        A null or empty text gets the score of the bias alone, and repeated rows get equal scores.
+        A null or empty text gets the score of the bias alone, and a very long one is read whole by one task. Repeated
+        rows get equal scores, and an empty table stays empty.
         """
         voters, weights = self.voters, docs.sparkSession.sparkContext.broadcast(self.weights)
 
@@ -68,8 +71,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `docs`, and from the `labels` (doc_id, toxic) that some of them may have.
 
-    The votes of all documents are counted. Stems are learned from up to `max_labelled` labels, and the classifier is
-    fitted on about `max_examples` documents of about `max_example_words` words at most; both are chosen by hash.
+    The votes of all documents are counted. Stems, however many, are learned from up to `max_labelled` labels chosen by
+    hash. The classifier is fitted on about `max_examples` documents of about `max_example_words` words at most, which
+    are drawn by vote pattern at the `sampling_rates` and weighted back, so it sees toxic texts however rare they are.
     Null ids and labels are ignored, and a document with several labels is toxic if any says so. Without documents,
     the classifier keeps its initial weights and calls a text toxic once two voters fire.
     """
@@ -80,17 +84,37 @@ def fit_toxicity_model(
         known = _read(labelled, voters).groupBy("votes", "toxic").count()
         n_known = {(row.votes, row.toxic): row["count"] for row in known.collect()}
 
-    cast = _read(docs.select("text"), voters).groupBy("votes").agg(F.count("*"), F.sum("n_words"))
-    tally = collect_bounded(cast, MAX_VOTE_PATTERNS, "the table of vote patterns").sort_by("votes")
+    cast = stored(_read(docs.select(_row_key().alias("key"), "text"), voters).drop("text"))
+    by_pattern = cast.groupBy("votes").agg(F.count("*"), F.sum("n_words"))
+    tally = collect_bounded(by_pattern, MAX_VOTE_PATTERNS, "the table of vote patterns").sort_by("votes")
     patterns, n_docs, n_words = (column.to_numpy() for column in tally.columns)
     anchors = np.array([[n_known.get((pattern, toxic), 0) for pattern in patterns.tolist()] for toxic in (False, True)])
     label_model = fit_label_model(_unpack_votes(patterns, voters), n_docs, anchors)
 
-    share = min(max_examples / max(1, n_docs.sum()), max_example_words / max(1, n_words.sum()))
-    examples = docs.where(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53 < float(share))
+    rates = pa.table({"votes": patterns, "rate": sampling_rates(n_docs, n_words, max_examples, max_example_words)})
+    rated = cast.join(F.broadcast(distribute(docs.sparkSession, rates)), "votes")
+    drawn = stored(rated.where(F.shiftrightunsigned("key", 11) / 2**53 < F.col("rate")).select("key", "rate").distinct())
+    examples = look_up(docs.select("doc_id", "text"), _row_key(), drawn, "inner")
     return ToxicityModel(voters, label_model, _fit_classifier(examples, voters, label_model))
 
 
+def sampling_rates(n_docs: np.ndarray, n_words: np.ndarray, max_docs: int, max_words: int) -> np.ndarray:
+    """The chance that a document of each vote pattern is drawn, so that the expected draw fills one of the two budgets.
+
+    Half of the draws go to the patterns by their size and half in equal parts; what small ones cannot use goes to all.
+    """
+    shares, low, high = (1 / max(1, n_docs.sum()) + 1 / (len(n_docs) * n_docs)) / 2, 0.0, 4.0 * n_docs.sum()
+    for _ in range(100):
+        rates = np.minimum((low + high) / 2 * shares, 1)
+        fits = rates @ n_docs <= max_docs and rates @ n_words <= max_words
+        low, high = ((low + high) / 2, high) if fits else (low, (low + high) / 2)
+    return np.minimum(low * shares, 1)
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Distinct (text, toxic), so that a text with many copies counts once."""
     usable = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id").distinct(), "doc_id")
@@ -103,8 +127,9 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Da
 def _learn_lexicons(labelled: DataFrame) -> dict[str, str]:
     """Word beginnings that are dense in toxic texts and hardly ever in others, in any language.
 
-    Each toxic text nominates only its most widespread stems. That keeps out the incidental words of a group of near
-    copies, which their labels alone would make look just as toxic.
+    A toxic text backs a stem the less, the more of its better stems already explain it. That keeps out the incidental
+    words of a group of near copies, which their labels alone would make look just as toxic. Of equally good stems, the
+    longer one is the better, and then the first by code point.
     """
 
     def stems_with_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,23 +143,23 @@ def _learn_lexicons(labelled: DataFrame) -> dict[str, str]:
         .agg(F.count_if("toxic").alias("n_toxic"), F.avg(F.col("toxic").cast("int")).alias("precision"))
         .where((F.col("n_toxic") >= _MIN_STEM_DOCS) & (F.col("precision") >= _MIN_STEM_PRECISION))
         .orderBy(F.desc(F.col("n_toxic") * F.col("precision") ** 4), F.desc(F.length("stem")), "stem")
-        .limit(_CANDIDATE_STEMS)
         .toArrow()
     )
     candidates = candidates.take(_without_variants(candidates["stem"].to_pylist()))
-    ranked = labelled.sparkSession.sparkContext.broadcast(candidates["stem"].combine_chunks())
+    ranked = broadcast_model(labelled.sparkSession, candidates["stem"].combine_chunks())
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             rows, stems = _dense_stems(batch["text"])
             ranks = positions_in(stems, ranked.value)
             rows, ranks, _ = count_pairs(rows[ranks >= 0], ranks[ranks >= 0])
-            yield pa.record_batch({"rank": ranks[np.arange(len(rows)) - np.searchsorted(rows, rows) < _STEMS_PER_DOC]})
+            n_better = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            yield pa.record_batch({"rank": ranks, "backing": _BACKING_DECAY**n_better})
 
-    nominated = labelled.where("toxic").mapInArrow(nominate, "rank int").groupBy("rank").count()
-    elected = nominated.where(F.col("count") >= _MIN_STEM_DOCS).orderBy(F.desc("count"), "rank").limit(MAX_STEMS)
+    backed = labelled.where("toxic").mapInArrow(back, "rank int, backing double").groupBy("rank").sum("backing")
+    elected = backed.where(F.col("sum(backing)") >= _MIN_BACKING)
     lexicons = {"sure_stems": [], "likely_stems": []}
-    for stem in candidates.take(elected.toArrow()["rank"]).to_pylist():
+    for stem in candidates.take(elected.toArrow()["rank"].sort()).to_pylist():
         name = "sure_stems" if stem["precision"] >= _SURE_STEM_PRECISION else "likely_stems"
         lexicons[name].append(stem["stem"].rstrip() if stem["stem"].endswith(" ") else stem["stem"] + "*")
     return {name: " ".join(entries) for name, entries in lexicons.items()}
@@ -196,7 +221,10 @@ def _features(reading: Reading) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel) -> np.ndarray:
-    """Logistic regression on posterior labels, with a unit Gaussian prior around the initial weights."""
+    """Logistic regression on posterior labels, with a unit Gaussian prior around the initial weights.
+
+    Examples weigh the inverse of the `rate` at which they were drawn, scaled so that a toxic one counts once on average.
+    """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -204,12 +232,14 @@ def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel
             rows, columns, values = _features(reading)
             order = np.argsort(rows, kind="stable")
             cells = regroup(struct_array(column=columns[order], value=values[order]), rows[order], len(batch))
-            yield pa.record_batch({"target": label_model.posterior(reading.votes), "cells": cells})
+            yield pa.record_batch({"target": label_model.posterior(reading.votes), "rate": batch["rate"], "cells": cells})
 
-    distinct_texts = examples.select(text_column().alias("text")).distinct()
-    schema = "target double, cells array<struct<column: int, value: float>>"
+    distinct_texts = examples.select(text_column().alias("text"), "rate").distinct()
+    schema = "target double, rate double, cells array<struct<column: int, value: float>>"
     table = distinct_texts.mapInArrow(vectorise, schema).toArrow()
     targets, cells = table["target"].to_numpy(), table["cells"].combine_chunks()
+    importance = 1 / table["rate"].to_numpy()
+    importance /= importance[targets >= 0.5].mean() if (targets >= 0.5).any() else importance.max(initial=1)
     rows = pc.list_parent_indices(cells).to_numpy()
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
 
@@ -218,8 +248,8 @@ def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel
 
     def loss_and_gradient(_: list[int], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shift, margins = points[:, 0] - initial, np.bincount(rows, values * points[columns, 0], len(targets))
-        loss = (np.logaddexp(0, margins) - targets * margins).sum() + shift @ shift / 2
-        gradient = np.bincount(columns, values * (_sigmoid(margins) - targets)[rows], len(initial)) + shift
+        loss = importance @ (np.logaddexp(0, margins) - targets * margins) + shift @ shift / 2
+        gradient = np.bincount(columns, values * (importance * (_sigmoid(margins) - targets))[rows], len(initial)) + shift
         return np.array([loss]), gradient[:, None]
 
     descent = Descent(initial, lambda gradient: gradient / max(1, len(targets)), tolerance=1e-5)

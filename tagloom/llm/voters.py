@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ DENSE_COUNT, DENSE_SHARE = 2, 0.005
 # The votes on a text are the bits of one number.
 MAX_VOTERS = 63
 
+# A longer lexicon is searched in several goes, as one regular expression can only be so large.
+_ENTRIES_PER_SEARCH = 2_000
 # Quotation marks, dashes and spaces beyond ASCII, which would otherwise stick to words.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{A1}\x{AB}\x{BB}\x{BF}\x{2000}-\x{206F}]+"
 
@@ -84,6 +87,8 @@ def is_dense(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _in_lexicons(words: pa.Array, lexicons: Iterable[str]) -> np.ndarray:
-    entries = [entry for lexicon in lexicons for entry in lexicon.split()]
-    choices = "|".join(rf"\Q{entry[:-1]}\E" if entry.endswith("*") else rf"\Q{entry}\E$" for entry in entries)
-    return np.asarray(pc.match_substring_regex(words, f"^(?:{choices or '$'})"))
+    is_listed = np.zeros(len(words), np.bool_)
+    for entries in batched((entry for lexicon in lexicons for entry in lexicon.split()), _ENTRIES_PER_SEARCH):
+        choices = "|".join(rf"\Q{entry[:-1]}\E" if entry.endswith("*") else rf"\Q{entry}\E$" for entry in entries)
+        is_listed |= np.asarray(pc.match_substring_regex(words, f"^(?:{choices})"))
+    return is_listed

@@ -1,14 +1,20 @@
 """The label model on simulated voters, and toxicity scores on held-out rows. The insults are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+from fnmatch import fnmatchcase
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from tagloom.llm.jobs import score_toxicity
 from tagloom.llm.label_model import fit_label_model
-from tagloom.llm.toxicity import fit_toxicity_model
-from tests.llm.corpora import ODD_DOCUMENTS, fold, in_order, prose, read_rows, write_tables
+from tagloom.llm.toxicity import WORD_BUCKETS, fit_toxicity_model, sampling_rates
+from tests.llm.corpora import ODD_DOCUMENTS, alphanumeric_words, fold, in_order, prose, read_rows, write_tables
 
 
 def test_the_label_model_recovers_accuracies_and_discounts_an_echo():
@@ -58,3 +64,80 @@ def test_the_voters_alone_suffice_without_hand_labels(spark):
     docs = spark.createDataFrame(texts, "text string, doc_id int")
     flagged = fit_toxicity_model(docs).score(docs).where("score >= 0.5")
     assert {row.doc_id for row in flagged.collect()} == set(range(30))
+
+
+def plain_reading(voters, text):
+    """The votes on a text, and its features by column."""
+    words = alphanumeric_words(text)
+    listed = [[w for w in words if any(fnmatchcase(w, entry) for entry in own.split())] for own in voters.lexicons.values()]
+    votes = [bool(hits) for hits in listed] + [len(hits) >= max(2, len(words) / 200) for hits in listed]
+    votes += [bool(re.search(pattern, text.lower())) for pattern in voters.patterns.values()]
+    densities = [min(100 * len(hits) / max(1, len(words)), 1) for hits in listed]
+    features = Counter(dict(enumerate([1, *votes, *densities], WORD_BUCKETS)))
+    for word, n in Counter(words).items():
+        features[xxhash.xxh3_64_intdigest(word.encode()) % WORD_BUCKETS] += math.sqrt(n / len(words))
+    return votes, features
+
+
+def plain_posterior(model, votes):
+    joint = list(model.prior)
+    for label in (0, 1):
+        for voter, (vote, parent) in enumerate(zip(votes, model.parents)):
+            chance = model.firing[label, voter, int(votes[parent])]
+            joint[label] *= chance if vote else 1 - chance
+    return joint[1] / sum(joint)
+
+
+def test_votes_posteriors_and_scores_equal_a_plain_version_whose_loss_is_minimal(spark):
+    rng = random.Random(26)
+    abuse = ["You are a stupid loser.", "Shut up, IDIOTS!", "I hate you, filthy scum.", "foolish trash", "sh1t", "damn"]
+    texts = [" ".join(prose(rng, rng.choice([9, 500])) + rng.choices(abuse, k=max(0, n % 9 - 4))) for n in range(90)] + [""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = fit_toxicity_model(docs)
+    gradient = model.weights.copy()
+    gradient[WORD_BUCKETS:][: 1 + len(model.voters.names)] -= [-3, *[1.5] * len(model.voters.names)]
+    for _, text, score in model.score(docs).collect():
+        votes, features = plain_reading(model.voters, text)
+        posterior = plain_posterior(model.label_model, votes)
+        assert model.voters.read(pa.array([text])).votes.tolist() == [votes]
+        assert model.label_model.posterior(np.array([votes])) == pytest.approx([posterior])
+        margin = sum(model.weights[column] * value for column, value in features.items())
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-6)
+        for column, value in features.items():
+            gradient[column] += value * (score - posterior)
+    assert np.abs(gradient).max() < 0.01
+
+
+def test_rare_vote_patterns_are_drawn_whole_within_the_budgets():
+    n_docs = np.array([10**9, 10**6, 40, 3])
+    rates = sampling_rates(n_docs, 100 * n_docs, 1_000, 10**9)
+    assert rates @ n_docs == pytest.approx(1_000) and rates[2:].tolist() == [1, 1] and rates[1] * n_docs[1] > 125
+    assert sampling_rates(n_docs, 100 * n_docs, 1_000, 50_000) @ n_docs == pytest.approx(500)
+
+
+def test_the_classifier_learns_from_one_toxic_text_in_a_thousand(spark):
+    rng = random.Random(27)
+    texts = [" ".join(prose(rng, 12, 300) + ["stupid", "loser", "zork"] * (n % 1_000 == 0)) for n in range(30_000)]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    model = fit_toxicity_model(docs, max_examples=200)
+    scores = model.score(docs).toArrow().sort_by("doc_id")["score"].to_numpy()
+    assert scores[::1_000].min() > 0.8 and np.count_nonzero(scores > 0.01) == 30
+    # The weights restore the corpus's share of toxic texts, and a word that no voter knows is picked up.
+    assert scores.mean() == pytest.approx(0.001, rel=0.25)
+    assert model.weights[xxhash.xxh3_64_intdigest(b"zork") % WORD_BUCKETS] > 0.2
+
+
+def test_thousands_of_stems_are_kept_and_of_equal_ones_the_longest(spark):
+    rng = random.Random(28)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvxzäöüß0123456789", k=8)) for _ in range(3_000)]
+    insults = list({word[:3]: word for word in insults}.values())
+    texts = [f"{word} {word} w{n}" for word in insults for n in range(3)] + [f"w{n} w{n}" for n in range(500)]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", f"doc_id < {3 * len(insults)} AS toxic"))
+    assert model.voters.lexicons["sure_stems"].split() == sorted(insults) and len(insults) > 2_500
+    assert model.score(docs).where("score >= 0.5").count() == 3 * len(insults)
+
+
+def test_voters_that_tell_each_other_the_same_hang_on_the_first():
+    votes = np.array([[False] * 4, [True] * 4])
+    assert fit_label_model(votes, np.array([90, 10]), np.zeros((2, 2))).parents.tolist() == [0, 0, 0, 0]
