@@ -1,8 +1,8 @@
 """Finding benchmark passages in a training corpus with suffix arrays, and removing the documents that hold them.
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every suffix of the
-benchmark is binary-searched in every shard. The benchmark travels to the corpus, which is never shuffled, and
-words are compared exactly rather than by hash.
+benchmark is binary-searched in every shard, so shards are as large as the benchmark, and searching costs no more than
+indexing. The benchmark travels to the corpus, and words are compared exactly rather than by hash.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
-from tagloom.llm.joins import apply_in_blocks, broadcast_model
+from tagloom.llm.joins import broadcast_model, search_in_blocks
+from tagloom.llm.sorting import stable_order
 from tagloom.llm.suffix_array import SuffixArray
 from tagloom.llm.suffix_automaton import SuffixAutomaton
 from tagloom.llm.words import (
     ALPHANUMERIC,
     concatenated_ranges,
-    map_texts,
+    map_shards,
     positions_in,
+    slices,
     split_words,
     struct_array,
     text_column,
@@ -30,16 +32,18 @@ from tagloom.llm.words import (
 from tagloom.plans.joins import unused_name
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2 * 2**20
+MIN_SHARD_BYTES = 2 * 2**20
 # A larger benchmark is searched block by block, each in a pass of its own.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 20 * 2**20
+
+_SUFFIXES_PER_STEP = 2**16
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add `n_words`, the verbatim `matches` with the items of `benchmark`, and `n_hit`, the words inside matches.
@@ -50,7 +54,8 @@ def find_contamination(
     same item. A match that the item holds several times is placed where it first stands.
 
     Null and empty texts have no words and match nothing, on either side. Repeated documents get equal results,
-    repeated items count once, and an item with a null id matches like any other.
+    repeated items count once, and an item with a null id matches like any other. A very long text is held whole by one
+    task. Without items nothing matches, and without documents the result is empty.
     """
     found = unused_name()
     matches = F.sort_array(F.col(found)["matches"])
@@ -62,7 +67,7 @@ def remove_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The documents in which `find_contamination` finds no match, with their columns unchanged."""
@@ -72,24 +77,21 @@ def remove_contaminated(
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, found: str, window: int, shard_bytes: int, block_bytes: int
+    docs: DataFrame, benchmark: DataFrame, found: str, window: int, shard_bytes: int | None, block_bytes: int
 ) -> DataFrame:
-    items = benchmark.select("item_id", text_column().alias("text")).distinct()
+    items = benchmark.select("item_id", text_column().alias("text")).dropna(subset="text").distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    match_type = f"struct<start: bigint, length: bigint, item_id: {id_type}, item_start: bigint>"
-
-    def search_block(searched: DataFrame, block: pa.Table) -> DataFrame:
-        suffixes = broadcast_model(searched.sparkSession, _TestSuffixes(block, window))
-        result = map_texts(
-            lambda texts: suffixes.value.search(texts),
-            f"n_words bigint, matches array<{match_type}>",
-            max_bytes=shard_bytes,
-        )
-        if found in searched.columns:
-            result = result.withField("matches", F.concat(F.col(found)["matches"], result["matches"]))
-        return searched.withColumn(found, result)
+    matches_type = f"array<struct<start: bigint, length: bigint, item_id: {id_type}, item_start: bigint>>"
 
-    return apply_in_blocks(docs, items.dropna(subset="text"), F.octet_length("text") + 16, block_bytes, search_block)
+    def search(block: pa.Table) -> Column:
+        suffixes = broadcast_model(docs.sparkSession, _TestSuffixes(block, window))
+        size = shard_bytes or max(MIN_SHARD_BYTES, block["text"].nbytes)
+        return map_shards(lambda texts: suffixes.value.search(texts), f"n_words bigint, matches {matches_type}", size)
+
+    item_bytes = F.octet_length("text") + 16
+    docs, last = search_in_blocks(docs, items, item_bytes, block_bytes, lambda block: search(block)["matches"], found)
+    result, earlier = search(last), F.coalesce(F.col(found), F.array().cast(matches_type))
+    return docs.withColumn(found, result.withField("matches", F.concat(earlier, result["matches"])))
 
 
 def _words_covered(sorted_matches: Column) -> Column:
@@ -110,19 +112,17 @@ class _TestSuffixes:
         self.words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
         needed = np.minimum(self.words.counts, window)
         n_suffixes = np.where(needed > 0, self.words.counts - needed + 1, 0)
-        self.items = np.repeat(np.arange(len(self.ids)), n_suffixes)
-        self.starts = concatenated_ranges(self.words.bounds[:-1], n_suffixes)
-        self.needed = needed[self.items]
+        self.items = np.repeat(np.arange(len(self.ids), dtype=np.int32), n_suffixes)
+        self.starts = concatenated_ranges(self.words.bounds[:-1], n_suffixes).astype(np.int32)
+        self.needed = needed
+        first, second = (self.words.codes.take(self.starts + ahead, mode="clip").astype(np.int64) for ahead in (0, 1))
+        self._by_first_words = stable_order(first * len(self.words.vocabulary) + second).astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The number of words and the matches of each text of one shard."""
-        shard = split_words(texts, ALPHANUMERIC)
-        # Each document ends in a symbol of its own, so that no match runs on into the next.
-        corpus = np.insert(shard.codes, shard.bounds[1:], len(shard.vocabulary) + np.arange(len(texts)))
-        doc_starts = shard.bounds + np.arange(len(texts) + 1)
-        test = positions_in(self.words.vocabulary, shard.vocabulary)[self.words.codes]
-
-        matches = sorted(self._longest_matches(SuffixArray(corpus), test))
+        corpus, n_words = self._encode(texts)
+        doc_starts = np.cumsum(n_words + 1) - n_words - 1
+        matches = sorted(self._longest_matches(SuffixArray(corpus), self.words.codes))
         places, lengths, suffixes = np.array(matches, np.int64).reshape(-1, 3).T
         documents, items = np.searchsorted(doc_starts, places, "right") - 1, self.items[suffixes]
         located = struct_array(
@@ -131,17 +131,39 @@ class _TestSuffixes:
             item_id=self.ids.take(items),
             item_start=self.starts[suffixes] - self.words.bounds[items],
         )
-        return struct_array(n_words=shard.counts, matches=regroup(located, documents, len(texts)))
+        return struct_array(n_words=n_words, matches=regroup(located, documents, len(texts)))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts in the benchmark's word numbers, and the words of each.
+
+        Every other word, and the end of each text, becomes a symbol of its own, over which no match can run.
+        """
+        pieces = [split_words(texts[part], ALPHANUMERIC) for part in slices(texts)]
+        known = positions_in(pa.concat_arrays([piece.vocabulary for piece in pieces]), self.words.vocabulary)
+        by_piece = np.split(known, np.cumsum([len(piece.vocabulary) for piece in pieces]))
+        corpus = np.concatenate([np.insert(own[piece.codes], piece.bounds[1:], -1) for own, piece in zip(by_piece, pieces)])
+        others = np.flatnonzero(corpus < 0)
+        corpus[others] = len(self.words.vocabulary) + np.arange(len(others))
+        return corpus, np.concatenate([piece.counts for piece in pieces])
+
+    def _occurring(self, index: SuffixArray) -> np.ndarray:
+        """Three rows: the test suffixes whose window occurs in the shard, in order, and the bounds of their ranges."""
+        found = [np.empty((3, 0), np.int64)]
+        for first in range(0, len(self.starts), _SUFFIXES_PER_STEP):
+            suffixes = self._by_first_words[first : first + _SUFFIXES_PER_STEP]
+            low, high = index.ranges(self.words.codes, self.starts.take(suffixes), self.needed[self.items.take(suffixes)])
+            found.append(np.stack([suffixes, low, high]).compress(low < high, axis=1))
+        found = np.hstack(found)
+        return found[:, np.argsort(found[0])]
 
     def _longest_matches(self, index: SuffixArray, test: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(place in the shard, length, test suffix) of matches that together hold every occurring window."""
-        low, high = index.ranges(test, self.starts, self.needed)
-        occurring = np.flatnonzero(low < high)
-        for suffixes in np.split(occurring, np.flatnonzero(np.diff(self.items[occurring])) + 1):
+        occurring = self._occurring(index)
+        for suffixes, low, high in np.hsplit(occurring, np.flatnonzero(np.diff(self.items[occurring[0]])) + 1):
             # Equal windows share their range. Listing it once keeps repetitive texts from costing quadratic work.
-            windows = suffixes[np.unique(low[suffixes], return_index=True)[1]]
-            n_places = high[windows] - low[windows]
-            places = index.starts[concatenated_ranges(low[windows], n_places)]
+            low, distinct = np.unique(low, return_index=True)
+            windows, n_places = suffixes[distinct], high[distinct] - low
+            places = index.starts[concatenated_ranges(low, n_places)]
             order = np.argsort(places)
             if len(windows) < len(suffixes):
                 yield from self._matches_with_repeats(index, test, places[order], suffixes[0])
@@ -152,14 +174,14 @@ class _TestSuffixes:
                 rest = test[self.starts[suffix] : self.words.bounds[self.items[suffix] + 1]]
                 length = _common_prefix(rest, index.symbols[place:])
                 yield place, length, suffix
-                next_hit = np.searchsorted(places, place + length - self.needed[suffix], "right")
+                next_hit = np.searchsorted(places, place + length - self.needed[self.items[suffix]], "right")
 
     def _matches_with_repeats(
         self, index: SuffixArray, test: np.ndarray, places: np.ndarray, suffix: int
     ) -> Iterator[tuple[int, int, int]]:
         """The matches at the sorted `places` with the item of `suffix`, in which a window may go on in several ways."""
         first, stop = self.words.bounds[self.items[suffix] :][:2]
-        item, needed = SuffixAutomaton(test[first:stop].tolist()), self.needed[suffix]
+        item, needed = SuffixAutomaton(test[first:stop].tolist()), self.needed[self.items[suffix]]
         first_suffix = suffix - (self.starts[suffix] - first)
         for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
             for start, length, item_start in item.maximal_matches(index.symbols[run[0] : run[-1] + needed].tolist()):

@@ -36,12 +36,13 @@ _ZEROS = str.maketrans(string.digits, "0" * 10)
 
 
 class Span(NamedTuple):
-    """An identifier in a text. It `is_learned` if only its context gives it away."""
+    """An identifier in a text. It `is_learned` if only its context gives it away, with that pattern's `confidence`."""
 
     start: int
     end: int
     kind: str
     is_learned: bool = False
+    confidence: float = 1.0
 
 
 class Candidate(NamedTuple):

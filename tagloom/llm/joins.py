@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.plans.bounded import MAX_WEIGHT_BYTES, TooLargeError
-from tagloom.plans.storage import checkpoint
+from tagloom.plans.bounded import MAX_BROADCAST_ROWS, MAX_WEIGHT_BYTES, TooLargeError
+from tagloom.plans.joins import look_up, salted_look_up
+from tagloom.plans.storage import stored
 
 
 def fingerprint(value: Column) -> Column:
@@ -28,23 +31,32 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(pickled))
 
 
-def apply_in_blocks(
+def search_in_blocks(
     docs: DataFrame,
     table: DataFrame,
     row_bytes: Column,
     block_bytes: int,
-    step: Callable[[DataFrame, pa.Table], DataFrame],
-) -> DataFrame:
-    """Pass `docs` through `step` once for each block of a table that every document has to meet in full.
+    finds_in: Callable[[pa.Table], Column],
+    earlier: str,
+) -> tuple[DataFrame, pa.Table]:
+    """Let every text meet all of a table that may be too large to broadcast, one block at a time.
 
-    The distinct rows of `table` are dealt by hash into blocks of about `block_bytes`, so a step may broadcast its
-    block. There is at least one block, and executors hold only one at a time.
+    The distinct rows of `table` are dealt by hash into blocks of about `block_bytes`. For each block but the last, a scan
+    of the texts stores the array `finds_in(block)` and nothing else. Returns `docs` with those finds as the column
+    `earlier`, which is null without any, and the last block, which the caller applies on the way to its result.
     """
     n_blocks = max(1, math.ceil((table.agg(F.sum(row_bytes)).first()[0] or 0) / block_bytes))
-    block_no = F.pmod(F.xxhash64(*table.columns), F.lit(n_blocks))
-    for number in range(n_blocks):
-        docs = step(checkpoint(docs) if number else docs, table.where(block_no == number).toArrow())
-    return docs
+    if n_blocks == 1:
+        return docs.withColumn(earlier, F.lit(None)), table.toArrow()
+    block_no, digest = F.pmod(F.xxhash64(*table.columns), F.lit(n_blocks)), fingerprint(F.col("text").cast("string"))
+    blocks = (table.where(block_no == number).toArrow() for number in range(n_blocks))
+    finds = [
+        stored(docs.select(digest.alias("digest"), F.explode(finds_in(block)).alias("find")).distinct())
+        for block in islice(blocks, n_blocks - 1)
+    ]
+    per_text = stored(reduce(DataFrame.union, finds).groupBy("digest").agg(F.collect_list("find").alias(earlier)))
+    join = look_up if sum(part.count() for part in finds) <= MAX_BROADCAST_ROWS else salted_look_up
+    return join(docs, digest, per_text), next(blocks)
 
 
 class _WithCode:

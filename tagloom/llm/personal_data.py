@@ -7,35 +7,40 @@ such as a local number after the words that usually introduce an international o
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.identifiers import TRIGGERS, Candidate, Span, candidates, in_order, seed_spans
-from tagloom.llm.joins import apply_in_blocks
+from tagloom.llm.joins import search_in_blocks
 from tagloom.llm.words import map_texts, sliced, struct_array, text_column
 from tagloom.plans.joins import look_up, unused_name
 from tagloom.plans.storage import stored
 
+logger = logging.getLogger(__name__)
+
 # More patterns than fit in a block are applied block by block, each in a pass of its own.
 BLOCK_BYTES = 64 * 2**20
 # An instance of unknown kind counts this much against a pattern; one of another kind counts in full.
 UNKNOWN_WEIGHT = 0.25
 
 _PATTERN_OVERHEAD_BYTES = 128
-_SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, is_learned: boolean>>"
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "is_learned": pa.bool_()})
+_SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, is_learned: boolean, confidence: double>>"
+_SPAN = pa.struct(zip(Span._fields, [pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.float64()]))
 _EDGE = pa.struct(
     {"pattern": pa.string(), "instance": pa.string(), "kinds": pa.list_(pa.string()), "seed_kind": pa.string()}
 )
 
 
-def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations: int = 4) -> DataFrame:
+def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations: int | None = None) -> DataFrame:
     """The trusted patterns of a corpus, as a stored table of (pattern, kind, confidence).
 
     Seeds have confidence 1. A pattern's is the share of its distinct instances that are of its commonest kind, with
@@ -43,32 +48,34 @@ def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations:
     A new instance takes the kind and confidence of its best trusted pattern, and vouches for further patterns in the
     next iteration. No pattern lends it a kind that its digits rule out, which keeps chance contexts from drifting to
     harmless numbers. Ties go to the last kind by name. A corpus without seeds gives no patterns.
+
+    The iterations go on until one adds no instance. If `max_iterations` ends them sooner, a warning is logged.
     """
-    sightings = docs.select(text_column().alias("text")).mapInArrow(
-        _edges, "pattern string, instance string, kinds array<string>, seed_kind string"
-    )
-    # Instances are stored as hashes, so that the graph holds no list of identifiers.
-    instance = F.xxhash64("instance").alias("instance")
-    graph = stored(sightings.groupBy("pattern", instance, "kinds").agg(F.max("seed_kind").alias("kind")))
-    edges, seeds = graph.drop("kind"), graph.dropna().select("instance", "kind", F.lit(1.0).alias("confidence"))
+    graph = _graph(docs)
+    return _bootstrap(graph, graph.dropna(), min_confidence, max_iterations)[0]
 
-    instances = stored(_best_kind(seeds))
-    patterns = stored(_trusted_patterns(edges, instances, min_confidence))
-    for _ in range(max_iterations - 1):
-        claims = look_up(edges, "pattern", patterns, "inner")
-        vouched = claims.where(F.array_contains("kinds", F.col("kind"))).drop("pattern", "kinds")
-        n_known, instances = instances.count(), stored(_best_kind(seeds.unionByName(vouched)))
-        if instances.count() == n_known:
-            break
-        patterns = stored(_trusted_patterns(edges, instances, min_confidence))
-    return patterns
+
+def discovery_recall(docs: DataFrame, one_in: int = 5, min_confidence: float = 0.7) -> DataFrame:
+    """Measure what the contexts of a corpus give away, by withholding one in `one_in` distinct seeds from learning.
+
+    Per `kind`: `n_withheld`, `n_found` by some pattern, `n_right` of those with their own kind, and `recall`, its share.
+    """
+    graph, is_withheld = _graph(docs), F.pmod("instance", F.lit(one_in)) == 0
+    _, instances = _bootstrap(graph, graph.dropna().where(~is_withheld), min_confidence, None)
+    withheld = graph.dropna().where(is_withheld).groupBy("instance").agg(F.max("kind").alias("kind"))
+    judged = withheld.join(instances.select("instance", F.col("kind").alias("found")), "instance", "left")
+    n_withheld, n_right = F.count("*"), F.count_if(F.col("found") == F.col("kind"))
+    figures = {"n_withheld": n_withheld, "n_found": F.count("found"), "n_right": n_right, "recall": n_right / n_withheld}
+    return judged.groupBy("kind").agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def find_personal_data(docs: DataFrame, patterns: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add `spans`: the seeds of each whole text, and the strings that stand in one of the `patterns`.
 
-    A span has a `start` and an exclusive `end` in code points, a `kind`, and `is_learned` if a pattern found it.
-    Spans are ordered by start, then kind. A null or empty text has none, and repeated rows get equal results.
+    A span has a `start` and an exclusive `end` in code points, a `kind`, and `is_learned` if patterns found it. The
+    most confident of those gives its kind and `confidence`; of equal ones, the last kind by name. Spans are ordered by
+    start, then kind. A null or empty text has none, a very long one is held whole by one task, repeated rows get equal
+    results, and an empty table stays empty.
     """
     found = unused_name()
     searched = _search(docs, patterns, found, block_bytes, masks=False)
@@ -82,6 +89,35 @@ def mask_personal_data(docs: DataFrame, patterns: DataFrame, block_bytes: int =
     return searched.withColumn("text", F.coalesce(F.col(found)["masked"], "text")).drop(found)
 
 
+def _graph(docs: DataFrame) -> DataFrame:
+    """The stored edges (pattern, instance, kinds), with the `kind` of the instance where it stood there as a seed."""
+    sightings = docs.select(text_column().alias("text")).mapInArrow(
+        _edges, "pattern string, instance string, kinds array<string>, seed_kind string"
+    )
+    # Instances are stored as hashes, so that the graph holds no list of identifiers.
+    instance = F.xxhash64("instance").alias("instance")
+    return stored(sightings.groupBy("pattern", instance, "kinds").agg(F.max("seed_kind").alias("kind")))
+
+
+def _bootstrap(
+    graph: DataFrame, seed_edges: DataFrame, min_confidence: float, max_iterations: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns, and the seeds together with all instances that those patterns vouch for."""
+    edges, seeds = graph.drop("kind"), seed_edges.select("instance", "kind", F.lit(1.0).alias("confidence"))
+    instances = stored(_best_kind(seeds))
+    for iteration in count(1):
+        patterns = stored(_trusted_patterns(edges, instances, min_confidence))
+        claims = look_up(edges, "pattern", patterns, "inner")
+        vouched = claims.where(F.array_contains("kinds", F.col("kind"))).drop("pattern", "kinds")
+        n_known, instances = instances.count(), stored(_best_kind(seeds.unionByName(vouched)))
+        if (n_new := instances.count() - n_known) <= 0:
+            break
+        if iteration == max_iterations:
+            logger.warning("patterns have not converged: iteration %d still added %d instances", iteration, n_new)
+            break
+    return patterns, instances
+
+
 def _best_kind(claims: DataFrame) -> DataFrame:
     best = claims.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
     return best.select("instance", "best.kind", "best.confidence")
@@ -101,19 +137,23 @@ def _trusted_patterns(edges: DataFrame, instances: DataFrame, min_confidence: fl
 
 
 def _search(docs: DataFrame, patterns: DataFrame, found: str, block_bytes: int, masks: bool) -> DataFrame:
-    def apply_block(searched: DataFrame, block: pa.Table) -> DataFrame:
+    def search(block: pa.Table, earlier: Column, with_mask: bool) -> Column:
         verdicts = zip(block["confidence"].to_pylist(), block["kind"].to_pylist())
-        trusted = searched.sparkSession.sparkContext.broadcast(dict(zip(block["pattern"].to_pylist(), verdicts)))
+        trusted = docs.sparkSession.sparkContext.broadcast(dict(zip(block["pattern"].to_pylist(), verdicts)))
+
+        def search_texts(texts: pa.Array, claimed: pa.Array) -> pa.Array:
+            spans = _extract(texts, claimed, trusted.value)
+            return struct_array(spans=spans, masked=_mask(texts, spans) if with_mask else pa.nulls(len(texts), texts.type))
 
-        def search(texts: pa.Array, known: pa.Array) -> pa.Array:
-            spans = _extract(texts, known, trusted.value)
-            return struct_array(spans=spans, masked=_mask(texts, spans) if masks else pa.nulls(len(texts), texts.type))
+        return map_texts(search_texts, f"spans {_SPANS_TYPE}, masked string", earlier.cast(_SPANS_TYPE))
 
-        known = F.col(found)["spans"] if found in searched.columns else F.lit(None).cast(_SPANS_TYPE)
-        return searched.withColumn(found, map_texts(search, f"spans {_SPANS_TYPE}, masked string", known))
+    def learned_spans(block: pa.Table) -> Column:
+        spans = search(block, F.lit(None), with_mask=False)["spans"]
+        return F.filter(spans, lambda span: span["is_learned"])
 
     row_bytes = F.octet_length("pattern") + _PATTERN_OVERHEAD_BYTES
-    return apply_in_blocks(docs, patterns, row_bytes, block_bytes, apply_block)
+    searched, last_block = search_in_blocks(docs, patterns, row_bytes, block_bytes, learned_spans, found)
+    return searched.withColumn(found, search(last_block, F.col(found), masks))
 
 
 def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
@@ -143,17 +183,19 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(list(edges), _EDGE))
 
 
-def _extract(texts: pa.Array, known: pa.Array, trusted: dict[str, tuple[float, str]]) -> pa.Array:
-    """The spans `known` from earlier blocks, or else the seeds, and those that the `trusted` patterns add."""
+def _extract(texts: pa.Array, claimed: pa.Array, trusted: dict[str, tuple[float, str]]) -> pa.Array:
+    """The seeds, and for each other candidate the best verdict of the `trusted` patterns and the `claimed` spans."""
     owners, found = [], []
     for row, text in _suspects(texts):
-        spans = [Span(**span) for span in known[row].as_py()] if known[row].is_valid else seed_spans(text)
-        learned = []
-        for candidate, overlapped in _with_overlaps(text, spans) if trusted else ():
+        spans, learned, earlier = seed_spans(text), [], defaultdict(list)
+        for span in claimed[row].as_py() or ():
+            earlier[span["start"]].append((span["confidence"], span["kind"]))
+        for candidate, overlapped in _with_overlaps(text, spans) if trusted or earlier else ():
             claims = filter(None, map(trusted.get, candidate.patterns))
-            verdicts = [(confidence, kind) for confidence, kind in claims if kind in candidate.kinds]
+            verdicts = earlier[candidate.start] + [claim for claim in claims if claim[1] in candidate.kinds]
             if verdicts and not overlapped:
-                learned.append(Span(candidate.start, candidate.end, max(verdicts)[1], is_learned=True))
+                confidence, kind = max(verdicts)
+                learned.append(Span(candidate.start, candidate.end, kind, True, confidence))
         found += map(tuple, in_order(spans + learned))
         owners += [row] * (len(found) - len(owners))
     return regroup(pa.array(found, _SPAN), np.array(owners, np.int64), len(texts))

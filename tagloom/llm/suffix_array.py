@@ -4,47 +4,55 @@ from __future__ import annotations
 
 import numpy as np
 
-from tagloom.llm.sorting import opens_run, stable_order
+from tagloom.llm.sorting import opens_run, runs, stable_order
 
 
 class SuffixArray:
-    """All suffixes of `symbols` in order. Symbols lie in 0 .. len(symbols) - 1, and the last one occurs only once."""
+    """All suffixes of `symbols` in order. Symbols are small numbers from 0, and the last is larger than all others."""
 
     def __init__(self, symbols: np.ndarray):
         self.symbols = symbols
         self.starts = sort_suffixes(symbols)
+        self._buckets = np.append(0, np.cumsum(np.bincount(symbols)))
 
     def ranges(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each passage text[start:start + length], the range of the suffixes that begin with it.
 
-        All passages are binary-searched side by side, a symbol at a time, and drop out when their range is empty.
+        A table of buckets answers for the first symbol. All passages are then binary-searched side by side, a symbol
+        at a time, and drop out when their range is empty. Neighbours that begin alike share their searches.
         """
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.starts))
-        alive, depth = np.arange(len(starts)), 0
+        low, high = self._buckets.take(text.take(starts)), self._buckets[1:].take(text.take(starts))
+        alive, depth = np.flatnonzero((low < high) & (lengths > 1)), 1
         while alive.size:
-            wanted = text[starts[alive] + depth]
-            low[alive] = self._first_at_least(wanted, depth, low[alive], high[alive])
-            high[alive] = self._first_at_least(wanted + 1, depth, low[alive], high[alive])
+            wanted = text.take(starts.take(alive) + depth)
+            askers, n_alike = runs(low.take(alive), wanted)
+            wanted, askers = wanted.take(askers), alive.take(askers)
+            first = self._first_at_least(wanted, depth, low.take(askers), high.take(askers))
+            occurs = self.symbols[depth:].take(self.starts.take(first), mode="clip") == wanted
+            end = self._first_at_least(wanted + 1, depth, first, np.where(occurs, high.take(askers), first))
+            low[alive], high[alive] = np.repeat(first, n_alike), np.repeat(end, n_alike)
             depth += 1
-            alive = alive[(low[alive] < high[alive]) & (depth < lengths[alive])]
+            alive = alive.compress(np.repeat(first < end, n_alike) & (depth < lengths.take(alive)))
         return low, high
 
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        searching = np.flatnonzero(low < high)
-        while searching.size:
-            middle = (low[searching] + high[searching]) // 2
-            is_below = self.symbols[self.starts[middle] + depth] < wanted[searching]
-            low[searching[is_below]] = middle[is_below] + 1
-            high[searching[~is_below]] = middle[~is_below]
-            searching = searching[low[searching] < high[searching]]
-        return low
+        """The widest ranges go first, so the searches that still need a step of some length are always a prefix."""
+        n_steps = np.frexp(high - low)[1]
+        order = stable_order(n_steps.max() - n_steps)
+        wanted, low, high, symbols = wanted.take(order), low.take(order), high.take(order), self.symbols[depth:]
+        for power, n in zip(range(n_steps.max() - 1, -1, -1), np.cumsum(np.bincount(n_steps)[::-1])):
+            probe = np.minimum(low[:n] + 2**power, high[:n])
+            low[:n] += (probe - low[:n]) * (symbols.take(self.starts.take(probe - 1)) < wanted[:n])
+        found = np.empty_like(low)
+        found[order] = low
+        return found
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that re-sorts only the groups still tied (Larsson and Sadakane, 2007)."""
     n = len(symbols)
-    order, rank = np.arange(n), np.empty(n, np.int32)
-    tied, keys, depth = np.arange(n), symbols, 1
+    order, rank = np.arange(n, dtype=np.int32), np.empty(n, np.int32)
+    tied, keys, depth = order.copy(), symbols, 1
     while tied.size:
         permutation = stable_order(keys)
         suffixes, opens_group = order.take(tied).take(permutation), opens_run(keys.take(permutation))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagloom.llm.sorting import runs
@@ -22,7 +22,6 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of an Arrow batch.
 SLICE_BYTES = 2 * 2**20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHORT_SPAN_BYTES = 63
 
@@ -45,15 +44,6 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def use_small_batches(spark: SparkSession, max_bytes: int = 4 * SLICE_BYTES) -> None:
-    """From now on, have the session send Python a few slices at a time, unless it names a batch size of its own.
-
-    A task holds several copies of its batch outside the heap, in the JVM and in Python, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, max_bytes)
-
-
 def text_column(name: str = "text") -> Column:
     """A text column in the form that is safe to hand to Arrow."""
     return F.make_valid_utf8(F.col(name).cast("string"))
@@ -71,17 +61,32 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
 
 
-def map_texts(
-    kernel: Callable[..., pa.Array], result_type: str, *columns: Column, max_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """The column `kernel(texts, *columns)`, computed slice by slice."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(array[part] for array in arrays)) for part in slices(arrays[0], max_bytes)])
+        return pa.concat_arrays([kernel(*(array[part] for array in arrays)) for part in slices(arrays[0])])
 
     return F.arrow_udf(apply, result_type)(text_column(), *columns)
 
 
+def map_shards(kernel: Callable[[pa.Array], pa.Array], result_type: str, shard_bytes: int) -> Column:
+    """The column `kernel(texts)`, computed on runs of about `shard_bytes` that may span several Arrow batches."""
+    step = min(shard_bytes, SLICE_BYTES)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held = []
+        for texts in (batch[part] for batch in batches for part in slices(batch, step)):
+            held.append(texts)
+            if sum(piece.nbytes for piece in held) >= shard_bytes - step / 2:
+                shard, held = pa.concat_arrays(held), []
+                yield kernel(shard)
+        if held:
+            yield kernel(pa.concat_arrays(held))
+
+    return F.arrow_udf(apply, result_type)(text_column())
+
+
 def struct_array(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

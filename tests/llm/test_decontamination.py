@@ -5,12 +5,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tagloom.llm import joins
 from tagloom.llm.decontamination import find_contamination, remove_contaminated
 from tagloom.llm.jobs import find_benchmark_overlap, read_table
 from tagloom.llm.suffix_array import SuffixArray
+from tagloom.llm.words import map_shards
+from tagloom.session import session_with
 from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_DOCUMENTS, alphanumeric_words, in_order, prose, read_rows, write_tables
 
@@ -92,3 +96,20 @@ def test_the_corpus_is_searched_once_and_not_shuffled(spark, tiny_dir):
     for operator in (find_contamination, remove_contaminated):
         plan = physical_plan(operator(docs, benchmark))
         assert "Exchange" not in plan and plan.count("apply(") == 1
+
+
+def test_a_shard_may_be_larger_than_an_arrow_batch(spark):
+    rows = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}).range(0, 200, 1, 1)
+    texts = rows.selectExpr("rpad(id, 100000, 'x') AS text")
+    sizes = texts.select(map_shards(lambda shard: pa.repeat(len(shard), len(shard)), "bigint", 9_000_000)).collect()
+    assert [size for (size,) in sizes] == [80] * 160 + [40] * 40
+
+
+def test_only_matches_are_stored_between_the_blocks_of_a_large_benchmark(spark, tiny_dir, monkeypatch):
+    written, stored = [], joins.stored
+    monkeypatch.setattr(joins, "stored", lambda frame: written.extend(frame.columns) or stored(frame))
+    docs, benchmark = (spark.read.parquet(f"{tiny_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    n_bytes = sum(len(text) for _, text in read_rows(tiny_dir, "benchmark"))
+    in_blocks = find_contamination(docs, benchmark, block_bytes=n_bytes // 2)
+    assert sorted(in_blocks.collect()) == sorted(find_contamination(docs, benchmark).collect())
+    assert written and "text" not in written and "ExistingRDD" not in physical_plan(in_blocks)

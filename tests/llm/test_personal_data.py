@@ -1,15 +1,18 @@
 """Personal data against the plain regular expressions. All addresses, numbers and keys are made up for the tests."""
 
 import hashlib
+import random
 import re
 import time
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagloom.llm.identifiers import candidates, seed_spans
 from tagloom.llm.jobs import locate_personal_data
-from tagloom.llm.personal_data import learn_patterns, mask_personal_data
+from tagloom.llm.personal_data import discovery_recall, find_personal_data, learn_patterns, mask_personal_data
 from tests.llm.corpora import ODD_DOCUMENTS, in_order, read_rows, write_tables
 
 
@@ -98,3 +101,58 @@ def test_no_context_gives_a_number_a_kind_that_its_digits_rule_out(spark):
     assert [masked[text] for text in harmless] == harmless
     assert masked["Paid with 4111.1111 1111.1111"] == "Paid with <CARD>"
     assert not any("batch" in row.pattern for row in patterns.collect())
+
+
+def plain_patterns(texts):
+    """Bootstrapping with dictionaries: {pattern: (confidence, kind)}."""
+    edges, seeds = set(), {}
+    for text in texts:
+        for start, end, patterns, kinds in candidates(text):
+            edges |= {(pattern, text[start:end], kinds) for pattern in patterns}
+            seeds |= {text[start:end]: (1, seed.kind) for seed in seed_spans(text) if seed.start < end and start < seed.end}
+    known = seeds
+    while True:
+        support = defaultdict(Counter)
+        for pattern, instance, _ in edges:
+            confidence, kind = known.get(instance, (0.25, ""))
+            support[pattern][kind] += confidence
+        shares = {p: [(n / (own.total() + 1), kind) for kind, n in own.items() if kind] for p, own in support.items()}
+        trusted = {pattern: max(own) for pattern, own in shares.items() if own and max(own)[0] >= 0.7}
+        n_known, known = len(known), dict(seeds)
+        for pattern, instance, kinds in edges:
+            if pattern in trusted and trusted[pattern][1] in kinds:
+                known[instance] = max(known.get(instance, ()), trusted[pattern])
+        if len(known) <= n_known:
+            return trusted
+
+
+def test_confidences_equal_plain_bootstrapping_to_the_end_of_a_long_chain(spark, caplog):
+    leads = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot"]
+    numbers = [[f"+1 202 555 0{n:03}" for n in range(150)]]
+    numbers += [[f"55{link}-0{n:03}" for n in range(size)] for link, size in enumerate([90, 60, 40, 25, 15, 5])]
+    texts = [f"{lead} {number}" for link, lead in enumerate(leads) for number in sum(numbers[: link + 2], [])[150 * (link > 0) :]]
+    texts += [f"host 10.0.0.{n}" for n in range(30)] + [f"host {number}" for number in numbers[0][:4]]
+    docs, expected = spark.createDataFrame([(text,) for text in texts], "text string"), plain_patterns(texts)
+    found = {row.pattern: (pytest.approx(row.confidence), row.kind) for row in learn_patterns(docs).collect()}
+    assert found == expected and {"host <number>", "foxtrot <number>"} <= found.keys()
+    assert "converged" not in caplog.text
+    assert learn_patterns(docs, max_iterations=1).count() < len(found) and "not converged" in caplog.text
+
+
+def test_the_most_confident_pattern_wins_in_any_order_of_blocks(spark):
+    words = [letter * 3 for letter in "abcdefghijkl"]
+    rows = [(f"{word} <number>", "phone", 0.8) for word in words]
+    rows += [(f"{word} <number> now", "secret", (0.7, 0.8, 0.9)[n % 3]) for n, word in enumerate(words)]
+    patterns = spark.createDataFrame(rows, "pattern string, kind string, confidence double")
+    docs = spark.createDataFrame([(f"{word} 555-0100 now",) for word in words], "text string")
+    expected = [[(4, 12, "phone", True, 0.8)], [(4, 12, "secret", True, 0.8)], [(4, 12, "secret", True, 0.9)]] * 4
+    for block_bytes in (10_000, 2_000, 1_200):
+        assert [row.spans for row in sorted(find_personal_data(docs, patterns, block_bytes).collect())] == expected
+
+
+def test_withheld_seeds_are_found_again_only_where_their_context_gives_them_away(spark):
+    rng = random.Random(25)
+    texts = [f"Ring me on +1 202 555 0{n:03}" for n in range(100)]
+    texts += ["".join(rng.choices("abcdefgh", k=9)) + f" 10.0.0.{n}" for n in range(100)]
+    ip, phone = sorted(discovery_recall(spark.createDataFrame([(text,) for text in texts], "text string")).collect())
+    assert (ip.recall, phone.recall) == (0, 1) and min(ip.n_withheld, phone.n_withheld) >= 10
