@@ -44,7 +44,9 @@ def scan_licences(
 
     A match has the `position` (in words, from 0) of its rarest key phrase, the number of its `template`, its `label`
     and its `coverage`: the template's IDF share that stands within `slack` words of where it belongs. Matches may
-    overlap. A null or empty text has no words and no matches, and repeated rows get equal results.
+    overlap. A null or empty text has no words and no matches, and repeated rows get equal results. Of key phrases or
+    words with equal IDF, the first counts as the rarest. A very long text is scanned whole by one task, and an empty
+    table stays empty.
     """
     wordings = [_split(template.wording) for template in templates]
     if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:

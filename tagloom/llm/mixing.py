@@ -56,7 +56,8 @@ def plan_mixture(
     size; the others make up the difference as far as they can. A document gets floor(rate) copies, and one more with
     the probability of the fraction. That draw is a hash of `seed`, `doc_id`, `source` and `text`, so reruns agree,
     and so do repeated rows. `size` defaults to `word_count`, and null counts as 0. Null is a source like any other.
-    A source without size or weight has target and rate 0.
+    A source without size or weight has target and rate 0. A very long text is counted whole by one task, and an empty
+    table stays empty.
     """
     sized = docs.withColumn("size", F.coalesce((word_count() if size is None else size).cast("bigint"), F.lit(0)))
     source = F.col("source").cast("string").alias("source")
@@ -69,13 +70,19 @@ def plan_mixture(
 
 
 def mix_sources(docs: DataFrame, weighting: Weighting, **settings: object) -> DataFrame:
-    """The mixed corpus: each document as often as `plan_mixture` says, numbered from 0 in the new column `copy`."""
+    """The mixed corpus: each document as often as `plan_mixture` says, numbered from 0 in the new column `copy`.
+
+    Where the documents have a column of that name, the new one gets underscores until its name is free.
+    """
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     # The plan's own columns must not overwrite those of the documents.
     whole = docs.withColumn("document", F.struct("*"))
     planned = plan_mixture(whole, weighting, **settings)
     copies = F.posexplode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
     numbered = planned.select("document", copies.alias("copy", "zero"))
-    return numbered.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
+    return numbered.select(F.col("document").withField(name, F.col("copy")).alias("document")).select("document.*")
 
 
 def _allocate(sources: DataFrame, budget_share: float, max_repeats: int) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.session import session_with
+from tagloom.session import in_session, session_with
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CORPUS_SETTINGS = {
@@ -19,3 +19,8 @@ def corpus_session(spark: SparkSession) -> SparkSession:
     """A session with those of the `CORPUS_SETTINGS` for which `spark` names no value. `spark` stays as it is."""
     missing = {key: value for key, value in CORPUS_SETTINGS.items() if spark.conf.get(key, None) is None}
     return session_with(spark, missing) if missing else spark
+
+
+def with_corpus_settings(frame: DataFrame) -> DataFrame:
+    """The same rows in a `corpus_session`."""
+    return in_session(frame, corpus_session(frame.sparkSession))

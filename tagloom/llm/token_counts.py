@@ -77,7 +77,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, verify: bool =
     """Add `n_tokens`, the number of pieces in the best-scoring segmentation of the whole text, without a shuffle.
 
     Scores add up in double precision. Among equal totals, the longest last piece wins, at every position. A null
-    or empty text has 0 tokens, and repeated rows get equal counts.
+    or empty text has 0 tokens, and repeated rows get equal counts. A very long text is held whole by one task, and an
+    empty table stays empty.
 
     With `verify`, each new word also goes through the SentencePiece model that the vocabulary came from, and
     `n_encoded` is the number of tokens that this model emits for the text. For a BPE model, that is the exact count.

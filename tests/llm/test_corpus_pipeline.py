@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagloom.llm.jobs import read_table
-from tagloom.llm.words import BATCH_BYTES_SETTING, use_small_batches
+from tagloom.llm.settings import BATCH_BYTES_SETTING, CORPUS_SETTINGS, with_corpus_settings
 from tagloom.plans.storage import stored
-from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, read_rows, write_tables
-
-
-@pytest.fixture(autouse=True)
-def restore_batch_size(spark):
-    yield
-    spark.conf.unset(BATCH_BYTES_SETTING)
+from tagloom.session import session_with
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, in_order, read_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +39,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
 
     mixed = corpus_pipeline.mix_to_weights(spark, docs, planted_dir).collect()
     assert {row[:-1] for row in mixed} <= set(docs.collect())
-    assert [row["copy"] for row in mixed if row.doc_id == 9005] == [0, 1, 2]
+    assert [row["copy_"] for row in mixed if row.doc_id == 9005] == [0, 1, 2]
     assert {row[name] for row in mixed for name in CLASHING_COLUMNS} == {"extra"}
 
 
@@ -58,10 +53,63 @@ def test_batches_are_small_unless_the_session_names_their_size(spark):
     def batch_bytes(texts: pa.Array) -> pa.Array:
         return pa.repeat(texts.nbytes, len(texts))
 
-    texts = spark.range(0, 1_000, 1, 1).select(F.rpad(F.col("id").cast("string"), 1_000, "x").alias("text"))
-    use_small_batches(spark, 50_000)
-    use_small_batches(spark)
-    assert texts.select(F.max(F.arrow_udf(batch_bytes, "bigint")("text"))).first()[0] < 60_000
+    def largest_batch(session):
+        texts = session.range(0, 1_000, 1, 1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+        return with_corpus_settings(texts).select(F.max(F.arrow_udf(batch_bytes, "bigint")("text"))).first()[0]
+
+    assert 8_000_000 < largest_batch(spark) < 9_000_000
+    assert largest_batch(session_with(spark, {BATCH_BYTES_SETTING: 50_000})) < 60_000
+
+
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        (corpus_pipeline.keep_known_languages, [9005, 9005, 9007, None]),
+        (corpus_pipeline.drop_near_duplicates, [9001, 9002, 9003, 9004, 9005, 9006, 9007, None]),
+        (corpus_pipeline.drop_benchmark_leaks, [9001, 9002, 9003, 9004, 9005, 9005, None]),
+        (corpus_pipeline.hide_personal_data, [doc_id for doc_id, *_ in ODD_DOCUMENTS]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_each_stage_has_a_defined_result_for_odd_rows_and_leaves_the_session_alone(spark, tmp_path, stage, ids):
+    # These rows weigh as much as the very long text, so that English is more than its two words.
+    english = [(1, "Same Row twice a text without an id " * 50_000, "en", "web")]
+    benchmark = [(1, "and again and"), (2, "漢字 😀"), (None, None)]
+    data_dir = write_tables(tmp_path, documents=ODD_DOCUMENTS + english, benchmark=benchmark)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    rows = {row.doc_id: row for row in docs.collect()}
+    assert in_order(stage(spark, docs, data_dir).collect()) == in_order(rows[doc_id] for doc_id in [1, *ids])
+    assert not any(spark.conf.get(key, None) for key in CORPUS_SETTINGS)
+
+
+def test_the_mix_of_odd_rows_keeps_a_column_named_copy(spark, tmp_path):
+    docs = read_table(spark, write_tables(tmp_path, documents=ODD_DOCUMENTS), "documents")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    # Beside the very long text, every other source is so small that it reaches its limit.
+    assert in_order(mixed) == in_order((*row, n) for row in docs.collect() for n in range(1 if row.doc_id == 9007 else 3))
+
+
+def test_a_stopped_run_redoes_no_finished_stage_and_refuses_other_inputs(spark, tmp_path, monkeypatch):
+    data_dir, run_dir, calls = write_tables(tmp_path, documents=[(n,) for n in range(9)]), tmp_path / "run", []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            # The made-up fault strikes while the second table is being written.
+            return docs.where(F.raise_error("made-up fault").isNull() if calls == [0, 1] else F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    with pytest.raises(Exception, match="made-up fault"):
+        corpus_pipeline.run(spark, data_dir, run_dir)
+    for _ in range(2):
+        assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, run_dir).collect()) == [*range(3, 9)]
+    assert calls == [0, 1, 1, 2]
+    manifest = sorted((row.stages[-1], row.n_rows) for row in spark.read.json(f"{run_dir}/manifest").collect())
+    assert manifest == [("1_without_0", 8), ("2_without_1", 7), ("3_without_2", 6)]
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, write_tables(tmp_path, documents=[(1,)]), run_dir)
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

@@ -57,3 +57,9 @@ def test_the_scan_needs_neither_python_nor_a_shuffle(spark, tiny_dir):
     plan = physical_plan(scan_licences(spark.read.parquet(f"{tiny_dir}/documents.parquet")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_of_equally_rare_key_phrases_the_first_gives_the_position(spark):
+    docs = spark.createDataFrame([("so one two three four",)], "text string")
+    templates = [Template("own", "one two three four", phrases) for phrases in (("one", "four"), ("four", "one"))]
+    assert [match[:2] for match in scan_licences(docs, templates).first().matches] == [(1, 0), (4, 1)]

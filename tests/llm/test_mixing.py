@@ -52,7 +52,7 @@ def test_copies_follow_the_plan_whatever_the_partitions_and_the_join(spark, tmp_
     n_copies = dict(plan_mixture(docs, rotating_weights()).select("doc_id", "n_copies").collect())
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     mixed = mix_sources(docs.repartition(3), rotating_weights())
-    assert mixed.columns == [*docs.columns, "copy"]
+    assert mixed.columns == [*docs.columns, "copy_"]
     expected = [(*row, copy) for row in docs.collect() for copy in range(n_copies[row.doc_id])]
     assert in_order(mixed.collect()) == in_order(expected)
 
