@@ -1,12 +1,15 @@
 """From raw documents to a training mix: language, near duplicates, benchmark leaks, personal data, source weights.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before has kept. All but the last return
-the columns that they were given. Stages accept nulls in any column, repeated rows, empty tables and extra columns.
-Each can run on its own, and lowers the session's Arrow batch size to save executor memory unless it has been set.
+the columns that they were given, extra ones of any name included, and an empty table stays empty. Texts are read whole
+however long they are, each by one task. A stage runs in a sibling session with the `CORPUS_SETTINGS`, so the caller's
+session stays as it is.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +19,44 @@ from tagloom.llm.language import fit_language_identifier
 from tagloom.llm.mixing import mix_sources, rotating_weights
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.personal_data import learn_patterns, mask_personal_data
-from tagloom.llm.words import use_small_batches
+from tagloom.llm.settings import with_corpus_settings
+from tagloom.llm.stages import run_stages, table_versions
 from tagloom.plans.joins import unused_name
-from tagloom.plans.storage import stored
+from tagloom.sources.outputs import OutputFolder
+from tagloom.sources.tables import Tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the texts that have no letter or that none of them explains."""
-    use_small_batches(spark)
+    """Learn the languages that `lang` names, and drop the texts that none of them explains or that two explain alike.
+
+    Null, empty and letterless texts go. A row is judged by its text alone, also if it is repeated or its `lang` is null.
+    """
+    docs = with_corpus_settings(docs)
     return fit_language_identifier(docs).keep_recognised(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that shares 80% of its five-word shingles, keep one row with the smallest id."""
-    use_small_batches(spark)
-    return NearDuplicates().remove(docs)
+    """Of each group that shares 80% of its five-word shingles, keep one row with the smallest id; null ranks last.
+
+    Repeated rows are copies. Null and wordless texts all stay.
+    """
+    return NearDuplicates().remove(with_corpus_settings(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words in a row of an item of the table benchmark, or all of a shorter one."""
-    use_small_batches(spark)
-    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that repeat ten words in a row of an item of the table benchmark, or all of a shorter one.
+
+    Null and wordless texts stay, and repeated rows share their fate.
+    """
+    return remove_contaminated(with_corpus_settings(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by their kind, such as <EMAIL>, and update `n_chars` for the texts that change."""
-    use_small_batches(spark)
-    original = unused_name()
+    """Replace identifiers by their kind, such as <EMAIL>, and update `n_chars` for the texts that change.
+
+    Every row stays, a null text stays null, and repeated rows are masked alike.
+    """
+    docs, original = with_corpus_settings(docs), unused_name()
     masked = mask_personal_data(docs.withColumn(original, F.col("text")), learn_patterns(docs))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -52,9 +66,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources weigh 1, 2, 3, 1, ... in words. Adds the column `copy`."""
-    use_small_batches(spark)
-    return mix_sources(docs, rotating_weights())
+    """Repeat and thin out documents until the sources, null last, weigh 1, 2, 3, 1, ... in words.
+
+    Adds the column `copy`, or `copy_` if that name is taken. A null text has no words, and repeated rows draw alike.
+    """
+    return mix_sources(with_corpus_settings(docs), rotating_weights())
 
 
 STAGES = [
@@ -66,9 +82,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table documents. Each result is written to `run_dir`, noted in its manifest and reread.
+
+    Called again with the same `run_dir`, it redoes no finished stage. By default that is a new folder pipeline-<id> in
+    the shared folder. Its tables 1 to 3 hold personal data unmasked, as do the working tables of near-duplicate search
+    in the shared folder. Once table 4 is written, they are not needed any more.
+    """
+    inputs = table_versions(spark, *map(Tables(spark, sf_dir).path, ["documents", "benchmark"]))
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, OutputFolder(spark, run_dir, "pipeline"), inputs)
