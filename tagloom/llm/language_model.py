@@ -42,8 +42,9 @@ BROADCAST_TOKENS, RARE_CLASSES = 2**18, 256
 WEIGHTS_PER_TOKEN, MIN_WEIGHT_BITS, MAX_WEIGHT_BITS = 16, 20, 23
 MIN_UPDATES = 6
 
-# A task may touch every weight, so it should read enough to be worth sending that.
-_TOKENS_PER_TASK = 3_000_000
+# A task may touch every weight, so it should read enough to be worth sending that. Once every core has two tasks they
+# read more, so that the exchange grows with the cluster rather than with the corpus.
+_TOKENS_PER_TASK, _MAX_TOKENS_PER_TASK = 3_000_000, 200_000_000
 _FIRST_RARE_CODE = 2**31
 
 
@@ -184,7 +185,7 @@ def fit_language_model(
     vocabulary = _count_tokens(texts, broadcast_tokens, rare_classes, shard_tokens)
     usual_bits, usual_updates = capacity_for(vocabulary.n_tokens)
     weight_bits, n_updates = weight_bits or usual_bits, n_updates or usual_updates
-    n_tasks = max(1, round(vocabulary.n_tokens / n_updates / _TOKENS_PER_TASK))
+    n_tasks = _n_gradient_tasks(vocabulary.n_tokens / n_updates, spark.sparkContext.defaultParallelism)
     rare_words, shared = RareWords(n_classes, len(features), SMOOTHING), broadcast_model(spark, vocabulary)
 
     with stored_briefly(_encode(texts, shared).withColumn("batch", F.pmod("seed", F.lit(n_updates))), "batch") as encoded:
@@ -199,10 +200,14 @@ def fit_language_model(
             return _gradient_sums(batch.coalesce(n_tasks), tree, weights)
 
         n_weights, n_steps = planted.softmax.n_weights, n_epochs * n_updates
-        weights = learn_weights(spark, n_weights, sums_of, n_steps, len(features), prior_precision)
+        weights = learn_weights(spark, n_weights, sums_of, n_steps, len(features), prior_precision, n_tasks)
     return LanguageModel(vocabulary, tree, spark.sparkContext.broadcast(weights), rare_words, shards)
 
 
+def _n_gradient_tasks(n_tokens: float, cores: int) -> int:
+    return max(1, round(np.clip(2 * cores, n_tokens / _MAX_TOKENS_PER_TASK, n_tokens / _TOKENS_PER_TASK)))
+
+
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the number of tokens of each text."""
     hashes, bounds = hashed_words(texts, NON_SPACE)

@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 from tagloom.llm.maxent import take_newton_step
 from tagloom.plans.storage import stored_briefly
 
-# `touched` has a bit for each cell of the part, and `pairs` two numbers for each bit that is set.
+# `touched` has a bit for each cell of the part, and `pairs` two numbers for each bit that is set. A part's state has them
+# in single precision. The sums of a task keep only the upper half of each (bfloat16), which is finer than their noise.
 CELLS_SCHEMA = "part int, touched binary, pairs binary"
 PART_WEIGHTS = 2**16
 
-_PARTS_PER_TASK = 16
+_MAX_PARTS_PER_TASK = 16
 
 
 def touched_cells(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows of `CELLS_SCHEMA` for the pairs of `sums` that are not zero."""
     for part, first in enumerate(range(0, len(sums), PART_WEIGHTS)):
         if (own := sums[first : first + PART_WEIGHTS]).any():
-            yield pa.record_batch(_sparse(part, own))
+            rounded = ((own.view(np.uint32) + 2**15) >> 16).astype(np.uint16)
+            yield pa.record_batch(_sparse(part, rounded.view(np.uint32)))
 
 
 def learn_weights(
@@ -40,8 +42,12 @@ def learn_weights(
     n_steps: int,
     n_features: int,
     prior_precision: float,
+    n_senders: int = 1,
 ) -> np.ndarray:
-    """The weights after `n_steps` Newton steps from zero. `sums_of(step, weights)` gives all tasks' `touched_cells`."""
+    """The weights after `n_steps` Newton steps from zero.
+
+    `sums_of(step, weights)` gives the `touched_cells` of `n_senders` tasks. The more those are, the more tasks add up.
+    """
 
     def step_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = {}
@@ -49,15 +55,16 @@ def learn_weights(
             if row["part"] not in parts:
                 parts[row["part"]] = np.zeros((2, PART_WEIGHTS), np.complex64)
             cells = np.flatnonzero(np.unpackbits(np.frombuffer(row["touched"], np.uint8)).view(np.bool_))
-            parts[row["part"]][int(row["is_state"])][cells] += np.frombuffer(row["pairs"], np.complex64)
+            pairs = row["pairs"] if row["is_state"] else np.frombuffer(row["pairs"], np.uint16).astype(np.uint32) << 16
+            parts[row["part"]][int(row["is_state"])][cells] += np.frombuffer(pairs, np.complex64)
         for part, totals in parts.items():
             sums, state = totals.view(np.float32).reshape(2, -1, 2)
             stepped = take_newton_step(state, sums, n_features, prior_precision)
-            yield pa.record_batch(_sparse(part, state) | {"weights": [stepped.tobytes()]})
+            yield pa.record_batch(_sparse(part, state.view(np.uint64)) | {"weights": [stepped.tobytes()]})
 
     n_parts, state = math.ceil(n_weights / PART_WEIGHTS), None
     weights = np.zeros((n_parts, PART_WEIGHTS), np.int8)
-    n_tasks = min(n_parts, max(spark.sparkContext.defaultParallelism, n_parts // _PARTS_PER_TASK))
+    n_tasks = min(n_parts, max(spark.sparkContext.defaultParallelism, n_senders, n_parts // _MAX_PARTS_PER_TASK))
     with ExitStack() as held:
         for step in range(n_steps):
             shared = spark.sparkContext.broadcast(weights.reshape(-1)[:n_weights])
@@ -74,9 +81,8 @@ def learn_weights(
     return weights.reshape(-1)[:n_weights]
 
 
-def _sparse(part: int, pairs: np.ndarray) -> dict[str, object]:
-    cells = pairs.reshape(-1).view(np.uint64)
-    is_touched = cells != 0
+def _sparse(part: int, cells: np.ndarray) -> dict[str, object]:
+    is_touched = cells.reshape(-1) != 0
     return {
         "part": pa.array([part], pa.int32()),
         "touched": [np.packbits(is_touched).tobytes()],

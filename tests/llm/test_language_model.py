@@ -77,7 +77,7 @@ def test_distributed_updates_equal_dense_newton_steps_and_send_only_touched_cell
     rng, n_weights = np.random.default_rng(17), 2 * PART_WEIGHTS + 100
     cells = rng.choice(n_weights, 300, replace=False)
     sums = np.zeros((3, 2, n_weights, 2), np.float32)
-    sums[:, :, cells] = rng.random((3, 2, 300, 2)) * [9, 1] * (rng.random((3, 2, 300, 1)) < 0.5)
+    sums[:, :, cells] = rng.integers(0, 17, (3, 2, 300, 2)) / [2, 16] * (rng.random((3, 2, 300, 1)) < 0.5)
 
     def sums_of(step, _):
         sent = pa.Table.from_batches([batch for of_task in sums[step] for batch in touched_cells(of_task)])
