@@ -1,79 +1,27 @@
 """Mining the phrases whose words stand together far more often than chance would have it.
 
-Each task builds a bidirectional FM-index over the word ids of one shard at a time, and extends its intervals to list
-every phrase up to a length, with its count and the word, if any, that always stands to its left or right. Spark sums
-those across shards. Texts are never shuffled.
-
-A phrase is no more frequent than any pair of neighbours in it. So a first pass sieves out the rare words and pairs of
-the whole corpus, and the index treats those as boundaries. That loses no frequent phrase, and keeps most others out of
-the sum.
+`phrase_counts` counts them with an FM-index per shard. Scoring and ranking then work on the frequent phrases alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.llm.bundles import packed
-from tagloom.llm.fm_index import BOUNDARY, LEFT, RIGHT, BidirectionalIndex
-from tagloom.llm.frequency_sieve import Sieve, sieve_for_frequent
-from tagloom.llm.joins import broadcast_model
-from tagloom.llm.words import (
-    byte_class,
-    concatenated_ranges,
-    hash_spans,
-    hash_words,
-    scramble,
-    sliced,
-    text_column,
-    utf8_bytes,
-    word_spans,
-)
-from tagloom.plans.joins import look_up
+from tagloom.llm.blocks import BLOCK_BYTES
+from tagloom.llm.phrase_counts import count_phrases
+from tagloom.llm.words import text_column
+from tagloom.plans.joins import look_up, salted_look_up
 from tagloom.plans.storage import stored
 
-# No phrase crosses one of the first characters, and words consist of all but those, spaces and tabs.
-PIECE_END, WORD = r"[.,;:!?\x0A-\x0D]", r"[^.,;:!?\x0A-\x0D\x20\x09]"
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000
-SHARD_BYTES = 8 * 2**20
-
-_COUNTS_SCHEMA = "lang string, phrase string, a bigint, left bigint, right bigint"
-
-
-def count_phrases(docs: DataFrame, min_count: int, max_words: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Per `lang`, every `phrase` of up to `max_words` words whose count `a`, overlaps included, reaches `min_count`.
-
-    The empty phrase counts all words. A phrase of several words `is_bound` if one and the same word always stands
-    to its left, or always to its right. Within a shard, and as neighbours, words are told apart by a 64-bit hash.
-    """
-    lang = F.coalesce(text_column("lang"), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(lang.alias("lang"), text_column().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_routes = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / SHARD_BYTES))
-    frequent = sieve_for_frequent(texts, lambda rows: _Reading(rows).words_and_pairs(), min_count, n_routes)
-    sieve = broadcast_model(docs.sparkSession, frequent)
-
-    def count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sliced(batches, shard_bytes):
-            yield from _count_shard(shard, sieve.value, max_words)
-
-    def is_sole(side: str) -> Column:
-        return (F.min(side) == F.max(side)) & (F.min(side) != BOUNDARY)
-
-    counts = texts.mapInArrow(count_shards, _COUNTS_SCHEMA).groupBy("lang", "phrase")
-    summed = counts.agg(F.sum("a").alias("a"), (is_sole("left") | is_sole("right")).alias("is_bound"))
-    return summed.where(F.col("a") >= min_count)
 
 
 def find_collocations(
-    docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The phrases of 2 to `max_words` words that occur `a` >= `min_count` times in a `lang` of `n` words, with a score.
 
@@ -84,13 +32,16 @@ def find_collocations(
     A null `lang` is `und`. Null and empty texts have no words, a very long one is held whole by one task, and a
     repeated row counts each time. Other columns are ignored, and an empty table gives an empty result.
     """
-    counts = stored(count_phrases(docs, min_count, max_words, shard_bytes))
+    lang = F.coalesce(text_column("lang"), F.lit(UNKNOWN_LANGUAGE))
+    texts = docs.select("doc_id", lang.alias("lang"), text_column().alias("text"))
+    counts = stored(count_phrases(texts, min_count, max_words, shard_bytes))
     n_words = F.size(F.split("phrase", " "))
     phrases = counts.where((n_words > 1) & ~(F.col("is_bound") & (n_words < max_words)))
     cuts = phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), n_words - 1)))
     for name, words_taken in (("l", F.col("cut")), ("r", F.col("cut") - n_words)):
         part = F.struct("lang", F.call_function("substring_index", F.col("phrase"), F.lit(" "), words_taken))
-        cuts = look_up(cuts, part, counts.select(F.struct("lang", "phrase").alias("part"), F.col("a").alias(name)))
+        parts = counts.select(F.struct("lang", "phrase").alias("part"), F.col("a").alias(name))
+        cuts = salted_look_up(cuts, part, parts)
     cuts = look_up(cuts, "lang", counts.where(F.col("phrase") == "").select("lang", F.col("a").alias("n")))
     weakest = F.min(F.struct(association_score().alias("score"), "cut", "l", "r")).alias("weakest")
     scored = cuts.groupBy("lang", "phrase", "a", "n").agg(weakest)
@@ -114,65 +65,3 @@ def best_collocations(collocations: DataFrame, n_best: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
         ranked = ranked.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= n_best)
     return ranked
-
-
-class _Reading:
-    """The words of some texts. Each has a hash that includes its language, and `has_next` unless it ends a piece."""
-
-    def __init__(self, rows: pa.RecordBatch):
-        self.data, offsets = utf8_bytes(pc.ascii_lower(rows["text"]))
-        self.starts, self.lengths = word_spans(self.data, offsets, WORD)
-        self.bounds = np.searchsorted(self.starts, offsets)
-        languages = np.repeat(hash_words(rows["lang"]), np.diff(self.bounds))
-        self.hashes = hash_spans(self.data, self.starts, self.lengths) ^ languages
-        opens_piece = np.zeros(len(self.starts) + 1, np.bool_)
-        opens_piece[np.searchsorted(self.starts, np.flatnonzero(byte_class(self.data, PIECE_END)))] = True
-        opens_piece[self.bounds] = True
-        self.has_next = ~opens_piece[1:]
-
-    def pair_hashes(self, firsts: np.ndarray) -> np.ndarray:
-        return scramble(self.hashes.take(firsts)) + self.hashes.take(firsts + 1)
-
-    def words_and_pairs(self) -> np.ndarray:
-        return np.append(self.hashes, self.pair_hashes(np.flatnonzero(self.has_next)))
-
-
-def _sieved(rows: pa.RecordBatch, sieve: Sieve) -> tuple[pa.Table, np.ndarray]:
-    """The counts of all words and of those that pass, and the hashes in each run of passing pairs, closed by zeros."""
-    reading = _Reading(rows)
-    passes = sieve.passes(reading.hashes)
-    passing = np.flatnonzero(passes)
-    coded = pa.array(reading.hashes.take(passing)).dictionary_encode()
-    examples = np.empty(len(coded.dictionary), np.int64)
-    examples[coded.indices.to_numpy()] = passing
-    lengths = reading.lengths[examples]
-    words = {
-        "hash": coded.dictionary,
-        "lang": rows["lang"].take(np.searchsorted(reading.bounds, examples, "right") - 1),
-        "phrase": packed(reading.data[concatenated_ranges(reading.starts[examples], lengths)], lengths).view(pa.string()),
-        "a": np.bincount(coded.indices.to_numpy()),
-    }
-    totals = [hash_words(rows["lang"]), rows["lang"], pa.repeat("", len(rows)), np.diff(reading.bounds)]
-
-    is_linked = reading.has_next & passes & np.roll(passes, -1)
-    is_linked[is_linked] = sieve.passes(reading.pair_hashes(np.flatnonzero(is_linked)))
-    members = np.flatnonzero(is_linked | np.roll(is_linked, 1))
-    runs = np.insert(reading.hashes.take(members), np.flatnonzero(~is_linked.take(members)) + 1, 0)
-    return pa.concat_tables([pa.table(words), pa.table(totals, list(words))]), runs
-
-
-def _count_shard(shard: pa.RecordBatch, sieve: Sieve, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `_COUNTS_SCHEMA`, whose `left` and `right` are the hash of the sole neighbour, or `BOUNDARY`."""
-    tables, runs = zip(*(_sieved(rows, sieve) for rows in sliced([shard], 2**19)))
-    by_word = pa.concat_tables(tables).group_by(["hash", "lang", "phrase"], use_threads=False).aggregate([("a", "sum")])
-    hashes, langs, spellings, counts = (column.combine_chunks() for column in by_word.columns)
-    sequence = pc.index_in(np.concatenate(runs), value_set=hashes).fill_null(-1).to_numpy() + 1
-    names, neighbours = ["lang", "phrase", "a", "left", "right"], np.append(BOUNDARY, hashes.to_numpy().view(np.int64))
-    yield pa.record_batch([langs, spellings, counts, *np.full((2, len(hashes)), BOUNDARY)], names)
-
-    index = BidirectionalIndex(sequence)
-    for phrases in index.phrases(max_words):
-        if len(phrases.words) > 1:
-            spelled = pc.binary_join_element_wise(*(spellings.take(ids - 1) for ids in phrases.words), " ")
-            sides = (neighbours.take(index.sole_neighbours(phrases, side)) for side in (LEFT, RIGHT))
-            yield pa.record_batch([langs.take(phrases.words[0] - 1), spelled, phrases.counts, *sides], names)

@@ -64,6 +64,10 @@ class BidirectionalIndex:
             return Phrases([added, *kept], (own, mirrored), sizes[real])
         return Phrases([*kept, added], (mirrored, own), sizes[real])
 
+    def locate(self, phrases: Phrases) -> np.ndarray:
+        """The position in the sequence of one occurrence of each phrase."""
+        return self._sides[LEFT].starts.take(phrases.firsts[LEFT])
+
     def sole_neighbours(self, phrases: Phrases, side: int) -> np.ndarray:
         """The word that extends every occurrence of each phrase on a side, or `BOUNDARY` where none does."""
         transform, firsts = self._sides[side], phrases.firsts[side]
@@ -79,7 +83,8 @@ class _Transform:
         ends = np.flatnonzero(sequence == BOUNDARY)
         symbols = sequence + len(ends)
         symbols[ends] = np.arange(len(ends))
-        self.words = sequence.take(sort_suffixes(symbols) - 1)
+        self.starts = sort_suffixes(symbols)
+        self.words = sequence.take(self.starts - 1)
         self.last_to_first = np.empty(len(sequence), np.int32)
         self.last_to_first[stable_order(self.words)] = np.arange(len(sequence), dtype=np.int32)
         self.run_numbers = np.cumsum(opens_run(self.words), dtype=np.int32)

@@ -7,7 +7,6 @@ Boilerplate sorts last, where the reach is too small, and so texts that share no
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 import numpy as np
@@ -15,15 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.bundles import MAIL_SCHEMA, as_records, mailed, opened, unpacked
+from tagloom.llm.blocks import Blocks
+from tagloom.llm.bundles import as_records, mailed, opened, unpacked
 from tagloom.llm.shingles import ShingleSets, shingle_sets
 from tagloom.llm.sorting import HashIndex, stable_order
 from tagloom.llm.words import concatenated_ranges
 from tagloom.plans.joins import look_up
 from tagloom.plans.storage import stored
 
-BLOCK_BYTES = 4 * 2**20
-
 _TALLY = np.dtype([("shingle", np.uint64), ("n", np.uint32)])
 _ENTRY_SCHEMA = "shingle bigint, node bigint, root bigint, n_bytes int, size bigint, reach bigint"
 
@@ -48,8 +46,8 @@ def possible_partners(texts: DataFrame, width: int, threshold: Fraction) -> Data
 
 def _prefix_entries(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The shared shingles through which each text can still match. Blocks of texts learn exact frequencies by mail."""
-    n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
-    n_blocks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / BLOCK_BYTES))
+    blocks = Blocks(texts)
+    n_blocks = blocks.n_blocks
 
     def sets_of(block: pa.Table) -> ShingleSets:
         return shingle_sets(block["text"].combine_chunks(), width)
@@ -78,6 +76,4 @@ def _prefix_entries(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
         shingles = sets.shingles[order[listed]].view(np.int64)
         return pa.table({"shingle": shingles, **holders, "size": sizes[listed], "reach": reach[listed]})
 
-    blocks = texts.withColumn("route", F.pmod(F.xxhash64("node"), F.lit(n_blocks))).groupBy("route")
-    answers = blocks.applyInArrow(report, MAIL_SCHEMA).groupBy("route").applyInArrow(answer, MAIL_SCHEMA)
-    return blocks.cogroup(answers.groupBy("route")).applyInArrow(list_prefixes, _ENTRY_SCHEMA)
+    return blocks.revisit(blocks.answer(blocks.visit(report), answer), list_prefixes, _ENTRY_SCHEMA)

@@ -13,17 +13,17 @@ Hashes only choose where bytes are compared, so the result is exact.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
-from tagloom.llm.bundles import MAIL_SCHEMA, as_records, mailed, opened, packed, unpacked
+from tagloom.llm.blocks import BLOCK_BYTES, Blocks
+from tagloom.llm.bundles import as_records, mailed, opened, packed, unpacked
 from tagloom.llm.passage_pieces import (
     EqualPieces,
     Places,
@@ -40,7 +40,6 @@ MAX_WINDOW = 10_000
 
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _VERDICT = np.dtype([("number", np.int32), ("cut", np.int16, (2,))])
-_BLOCKS_PER_TASK, _ROW_BYTES = 16, 32
 # An anchor's key is its route and a tag. It travels in 32 bits: the tag, and below it a small note.
 _TAG_BITS, _NOTE_BITS = 27, 5
 
@@ -48,7 +47,7 @@ _TAG_BITS, _NOTE_BITS = 27, 5
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = 50,
-    block_bytes: int = 6 * 2**20,
+    block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = 2**17,
     max_anchor_uses: int = 2**14,
 ) -> DataFrame:
@@ -64,24 +63,12 @@ def remove_repeated_passages(
     """
     if not 0 < window <= MAX_WINDOW:
         raise ValueError(f"window must be between 1 and {MAX_WINDOW}")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text"))
-    n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil(n_bytes / block_bytes))
-    n_tasks = max(min(n_blocks, 8 * cores), n_blocks // _BLOCKS_PER_TASK)
-    steps = _Steps(window, n_blocks, shard_bytes, max_anchor_uses)
-
-    def routed(rows: DataFrame) -> GroupedData:
-        return rows.withColumn("route", F.col("route").cast("int")).repartitionById(n_tasks, "route").groupBy("route")
-
-    # Spark reuses this one shuffle of the texts for all three visits to the blocks.
-    blocks = routed(texts.withColumn("route", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))))
-    anchors = blocks.applyInArrow(lambda block: steps.report_anchors(block), MAIL_SCHEMA)
-    shared = routed(anchors).applyInArrow(lambda mail: steps.find_shared(mail), MAIL_SCHEMA)
-    pieces = blocks.cogroup(routed(shared)).applyInArrow(lambda block, mail: steps.send_pieces(block, mail), MAIL_SCHEMA)
-    verdicts = routed(pieces).applyInArrow(lambda mail: steps.compare(mail), MAIL_SCHEMA)
+    blocks = Blocks(docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text")), block_bytes)
+    steps = _Steps(window, blocks.n_blocks, shard_bytes, max_anchor_uses)
+    shared = blocks.answer(blocks.visit(steps.report_anchors), steps.find_shared)
+    verdicts = blocks.answer(blocks.revisit(shared, steps.send_pieces), steps.compare)
     answers = shared.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    return blocks.cogroup(routed(answers)).applyInArrow(lambda block, mail: steps.cut(block, mail), _RESULT_SCHEMA)
+    return blocks.revisit(answers, steps.cut, _RESULT_SCHEMA)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.llm import frequency_sieve
 from tagloom.llm.collocations import association_score, best_collocations, find_collocations
 from tagloom.llm.fm_index import LEFT, RIGHT, BidirectionalIndex
 from tagloom.llm.jobs import mine_collocations, read_table
@@ -58,14 +57,13 @@ def test_the_job_equals_brute_force(spark, tmp_path, tiny_dir):
     assert {"salt and pepper", "two three four five six"} <= {row.phrase for row in rows} - {"salt and"}
 
 
-@pytest.mark.parametrize("sieve_words", [frequency_sieve.MAX_SIEVE_WORDS, 1])
-def test_phrases_and_ties_do_not_depend_on_the_shards_or_a_full_sieve(spark, tmp_path, monkeypatch, sieve_words):
-    monkeypatch.setattr(frequency_sieve, "MAX_SIEVE_WORDS", sieve_words)
-    rng, parts = random.Random(22), ["a", "b", "c d", "e f g", "￿", "😀", "Z", ",", *map(str, range(30))]
+@pytest.mark.parametrize("shard_bytes", [300, 2**20])
+def test_phrases_and_ties_do_not_depend_on_the_shards(spark, tmp_path, shard_bytes):
+    rng, parts = random.Random(22), ["a", "b", "c d", "e f g", "\uffff", "😀", "Z", ",", *map(str, range(30))]
     weights = [20] * 8 + [1] * 30
     documents = [(n, " ".join(rng.choices(parts, weights, k=rng.randrange(40))), rng.choice("xy")) for n in range(150)]
     docs = read_table(spark, write_tables(tmp_path, documents=documents), "documents")
-    best = best_collocations(find_collocations(docs, min_count=3, shard_bytes=300), 60)
+    best = best_collocations(find_collocations(docs, min_count=3, shard_bytes=shard_bytes), 60)
     rows = best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()
     assert sorted(rows) == sorted(expected_rows(documents, 3, 60)) and len(rows) == 120
 

@@ -81,7 +81,7 @@ def test_distributed_updates_equal_dense_newton_steps_and_send_only_touched_cell
 
     def sums_of(step, _):
         sent = pa.Table.from_batches([batch for of_task in sums[step] for batch in touched_cells(of_task)])
-        assert sum(len(pairs.as_py()) for pairs in sent["pairs"]) == 8 * sums[step].any(axis=2).sum()
+        assert sum(len(pairs.as_py()) for pairs in sent["pairs"]) == 4 * sums[step].any(axis=2).sum()
         return spark.createDataFrame(sent, CELLS_SCHEMA)
 
     expected, precision = np.zeros(n_weights), np.full(n_weights, 2.0)
