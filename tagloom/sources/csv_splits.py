@@ -2,17 +2,18 @@
 
 A split cannot know whether it begins inside quotes. So a first pass sums up each split for both cases, those
 few numbers are chained along each file, and a second pass cuts the records in place. Only the records that
-straddle two splits are shuffled.
+straddle two splits or batches are shuffled. Both passes judge whole batches of lines at once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +25,17 @@ from tagloom.sources.csv_files import literal_paths
 MAX_SPLITS = 2_000_000
 
 # A quote opens a field only at the field's start, and only an odd run of quotes can close it.
-_ENDS_IN_QUOTES = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
-_ODD_RUN = re.compile(rb'"(?<!"")(?:"")*+(?!")')
+_QUOTED, _PLAIN_AND_COMMA = r'(?:[^"]|"")*', r'(?:[^",][^,]*)?,'
+_UP_TO_OPENING = rf'(?:(?:"{_QUOTED}")?{_PLAIN_AND_COMMA})*"'
+# Whether a line ends inside quotes, if it begins outside them and if inside.
+_ENDS_QUOTED = (f"^{_UP_TO_OPENING}{_QUOTED}$", f'^(?:{_QUOTED}"{_PLAIN_AND_COMMA}{_UP_TO_OPENING})?{_QUOTED}$')
+_ODD_RUN = r'(?:^|[^"])"(?:"")*(?:[^"]|$)'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_BYTES_PER_BATCH = 16 * 2**20
 _SUMMARY_SCHEMA = (
     "path string, start bigint, last_odd_line bigint, ends_quoted array<boolean>, n_records array<bigint>, "
     "n_records_if_last array<bigint>"
 )
-_PIECE_SCHEMA = "path string, start bigint, record_no bigint, is_whole boolean, piece binary"
+_PIECE_SCHEMA = "path string, start bigint, line_no bigint, record_no bigint, is_whole boolean, piece binary"
 
 
 def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -48,43 +51,68 @@ def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     openings = spark.sparkContext.broadcast(_chain(collect_bounded(summaries, MAX_SPLITS, "the list of splits")))
     pieces = stored(lines.mapInArrow(lambda batches: _cut(_splits(batches, marked), openings.value), _PIECE_SCHEMA))
 
-    ordered = F.sort_array(F.collect_list(F.struct("start", F.col("piece").cast("string").alias("piece"))))["piece"]
+    placed = F.struct("start", "line_no", F.col("piece").cast("string").alias("piece"))
+    ordered = F.sort_array(F.collect_list(placed))["piece"]
     straddling = pieces.where(~F.col("is_whole"))
     joined = straddling.groupBy("path", "record_no").agg(F.array_join(ordered, "\n").cast("binary"))
     return pieces.where("is_whole").select("path", "record_no", F.col("piece").alias("record")).union(joined)
 
 
-def _splits(batches: Iterable[pa.RecordBatch], marked: list[str]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, start), own in groupby(rows, itemgetter(0, 1)):
-        mark = _BYTE_ORDER_MARK if start == 0 and path in marked else b""
-        yield path, start, (line if number else mark + line for number, (_, _, line) in enumerate(own))
+class _Lines:
+    """Consecutive lines of a split, of which the first has the number `first`, and what each does to the quoting."""
 
+    def __init__(self, values: pa.Array, first: int):
+        self.values, self.first = values, first
+        self.is_filled = ~np.asarray(pc.is_in(values, pa.array([b"", b"\r"], values.type)))
+        self._ends_quoted = np.stack([pc.match_substring_regex(values, pattern) for pattern in _ENDS_QUOTED])
 
-def _ends_quoted(line: bytes, begins_quoted: bool) -> bool:
-    return bool(_ENDS_IN_QUOTES.fullmatch(b'"' * begins_quoted + line)) if b'"' in line else begins_quoted
+    def quoting(self, begins_quoted: bool, closing_line: int = -1) -> np.ndarray:
+        """Whether each line begins inside quotes, and then whether the last ends so. The `closing_line` never does."""
+        numbers = np.arange(len(self.values))
+        from_outside, from_inside = self._ends_quoted & (self.first + numbers != closing_line)
+        # A line keeps the state, flips it or fixes it. So only the flips since the last fixing line count.
+        flips = np.logical_xor.accumulate(from_outside & ~from_inside)
+        last_fixing = np.maximum.accumulate(np.where(from_outside == from_inside, numbers, -1))
+        return np.append(begins_quoted, np.append(from_outside ^ flips, begins_quoted)[last_fixing] ^ flips)
 
 
-def _is_filled(line: bytes) -> bool:
-    return line not in (b"", b"\r")
+def _splits(batches: Iterable[pa.RecordBatch], marked: list[str]) -> Iterator[tuple[str, int, Iterator[_Lines]]]:
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, pa.Array]]:
+        paths, starts, lines = batch.columns
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for first, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            yield paths[first].as_py(), starts[first].as_py(), lines[first:end]
 
+    def numbered(own: Iterable[tuple[str, int, pa.Array]]) -> Iterator[_Lines]:
+        n_lines = 0
+        for path, start, lines in own:
+            if n_lines == start == 0 and path in marked:
+                lines = pa.concat_arrays([pa.array([_BYTE_ORDER_MARK + lines[0].as_py()], lines.type), lines[1:]])
+            yield _Lines(lines, n_lines)
+            n_lines += len(lines)
 
-def _summarise(splits: Iterable[tuple[str, int, Iterator[bytes]]]) -> Iterator[pa.RecordBatch]:
+    for (path, start), own in groupby((run for batch in batches if len(batch) for run in runs(batch)), itemgetter(0, 1)):
+        yield path, start, numbered(own)
+
+
+def _summarise(splits: Iterable[tuple[str, int, Iterator[_Lines]]]) -> Iterator[pa.RecordBatch]:
     """Per split, how it ends and how many records begin in it, if it begins outside quotes and if inside.
 
     A quote that nothing in the file closes is plain text. `n_records_if_last` holds for the split with the file's
     last odd run of quotes, whose line therefore always ends its record.
     """
-    for path, start, lines in splits:
-        is_quoted, n_records, n_records_if_last, last_odd_line = [False, True], [0, 0], [0, 0], -1
-        for line_no, line in enumerate(lines):
-            n_records = [n + (_is_filled(line) and not quoted) for n, quoted in zip(n_records, is_quoted)]
-            if _ODD_RUN.search(line):
-                is_quoted = [_ends_quoted(line, quoted) for quoted in is_quoted]
-                n_records_if_last, last_odd_line = n_records, line_no
-            else:
-                n_records_if_last = [n + _is_filled(line) for n in n_records_if_last]
-        yield _as_batch([(path, start, last_odd_line, is_quoted, n_records, n_records_if_last)], _SUMMARY_SCHEMA)
+    for path, start, batches in splits:
+        is_quoted, (n_records, n_records_if_last), last_odd_line = np.array([False, True]), np.zeros((2, 2), np.int64), -1
+        for lines in batches:
+            quoting = np.stack([lines.quoting(begins_quoted) for begins_quoted in is_quoted])
+            begins = lines.is_filled & ~quoting[:, :-1]
+            if n_up_to_odd := np.flatnonzero(pc.match_substring_regex(lines.values, _ODD_RUN)).max(initial=-1) + 1:
+                n_records_if_last = n_records + begins[:, :n_up_to_odd].sum(axis=1)
+                last_odd_line = lines.first + n_up_to_odd - 1
+            n_records_if_last = n_records_if_last + lines.is_filled[n_up_to_odd:].sum()
+            n_records, is_quoted = n_records + begins.sum(axis=1), quoting[:, -1]
+        summary = (path, start, last_odd_line, is_quoted.tolist(), n_records, n_records_if_last)
+        yield _as_batch([[value] for value in summary], _SUMMARY_SCHEMA)
 
 
 def _chain(summaries: pa.Table) -> dict[tuple[str, int], tuple[bool, int, int]]:
@@ -102,27 +130,21 @@ def _chain(summaries: pa.Table) -> dict[tuple[str, int], tuple[bool, int, int]]:
     return openings
 
 
-def _cut(splits: Iterable[tuple[str, int, Iterator[bytes]]], openings: dict) -> Iterator[pa.RecordBatch]:
-    for path, start, lines in splits:
+def _cut(splits: Iterable[tuple[str, int, Iterator[_Lines]]], openings: dict) -> Iterator[pa.RecordBatch]:
+    for path, start, batches in splits:
         is_quoted, n_records, closing_line = openings[path, start]
-        pieces, record, is_whole, n_bytes = [], [], not is_quoted, 0
-        for line_no, line in enumerate(lines):
-            if is_quoted or _is_filled(line):
-                n_records, n_bytes = n_records + (not is_quoted), n_bytes + len(line) + len(path)
-                record.append(line)
-                is_quoted = line_no != closing_line and _ends_quoted(line, is_quoted)
-            if record and not is_quoted:
-                pieces.append((path, start, n_records - 1, is_whole, b"\n".join(record)))
-                record, is_whole = [], True
-                if n_bytes > _BYTES_PER_BATCH:
-                    yield _as_batch(pieces, _PIECE_SCHEMA)
-                    pieces, n_bytes = [], 0
-        if record:
-            pieces.append((path, start, n_records - 1, False, b"\n".join(record)))
-        if pieces:
-            yield _as_batch(pieces, _PIECE_SCHEMA)
-
-
-def _as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(",")]
-    return pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+        for lines in batches:
+            quoting = lines.quoting(is_quoted, closing_line)
+            record_nos = n_records - 1 + np.cumsum(lines.is_filled & ~quoting[:-1])
+            used = np.flatnonzero(lines.is_filled | quoting[:-1])
+            bounds = np.append(np.flatnonzero(np.diff(record_nos[used], prepend=-1)), len(used))
+            firsts, lasts = used[bounds[:-1]], used[bounds[1:] - 1]
+            by_record = pa.ListArray.from_arrays(bounds.astype(np.int32), lines.values.take(used).cast(pa.binary()))
+            places = [pa.repeat(path, len(firsts)), pa.repeat(start, len(firsts)), lines.first + firsts]
+            is_whole = ~quoting[firsts] & ~quoting[lasts + 1]
+            yield _as_batch([*places, record_nos[firsts], is_whole, pc.binary_join(by_record, b"\n")], _PIECE_SCHEMA)
+            is_quoted, n_records = quoting[-1], record_nos[-1] + 1
+
+
+def _as_batch(columns: list, schema: str) -> pa.RecordBatch:
+    return pa.record_batch(columns, [field.split()[0] for field in schema.split(",")])
