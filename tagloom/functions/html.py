@@ -11,15 +11,18 @@ from tagloom.functions.arrays import constant
 
 # The rest of a tag: up to the first > outside a quoted attribute value.
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+_ENCLOSING = r"(?:!--|(?i:script|style)[\s/>])"
 _MARKUP = (
     r"<(?:"
     rf"(?i:(script|style)(?=[\s/>]){_TAG_END}(?>.*?</\2(?=[\s/>]))[^>]*+>)"
     r"|!--.*?-->"
-    rf"|(?!!--|(?i:script|style)[\s/>])[A-Za-z/!?]{_TAG_END}"
+    rf"|(?!{_ENCLOSING})[A-Za-z/!?]{_TAG_END}"
     r")"
 )
 # Text up to the next markup. Where that is never closed, the text takes all the rest, so no search fails twice.
 _PIECE = rf"(?s)((?:[^<]++|<(?![A-Za-z/!?]))*+(?:<.*+)??)(?:{_MARKUP}|\z)"
+# The same for that rest, in which only tags are recognised.
+_PIECE_OF_REST = rf"(?s)((?:[^<]++|<(?![A-Za-z/!?])|<{_ENCLOSING})*+(?:<.*+)??)(?:<{_TAG_END}|\z)"
 
 # Spark searches a map from the front, so the everyday names of HTML 4 come first.
 NAMED_ENTITIES = {
@@ -42,10 +45,15 @@ def has_html(text: Column) -> Column:
 def strip_html(text: Column) -> Column:
     """Drop tags, comments, scripts and styles, join what is left by spaces and decode its entities.
 
-    A < that opens no markup stays as text, and so does markup that is never closed, with all that follows it.
+    A < that opens no markup stays as text, and so does a tag that is never closed, with all that follows it. From a
+    comment, script or style that is never closed on, other tags are still dropped, and the rest stays.
     Null gives the empty string. The time is in proportion to the length of the text.
     """
-    pieces = F.array_remove(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE)), "")
+
+    def without_tags(piece: Column) -> Column:
+        return F.when(piece.contains("<"), F.array_join(_pieces(piece, _PIECE_OF_REST), " ")).otherwise(piece)
+
+    pieces = F.array_remove(F.transform(_pieces(F.coalesce(text, F.lit("")), _PIECE), without_tags), "")
     return decode_entities(F.array_join(pieces, " "))
 
 
@@ -60,6 +68,10 @@ def decode_entities(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "&"), restore), "")
 
 
+def _pieces(text: Column, pattern: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern)), "")
+
+
 def _leading_entity(piece: Column) -> Column:
     """The decoded entity with which the text after an ampersand starts, or null."""
     name = F.substring_index(piece, ";", 1)

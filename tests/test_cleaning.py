@@ -50,6 +50,8 @@ def test_strip_html_on_edge_cases(apply):
         "&amp;lt; &lt;b&gt; &unknown; R&D & &#; &#x;": "&lt; <b> &unknown; R&D & &#; &#x;",
         'cut <a title="a > b" hre': 'cut <a title="a > b" hre',
         "&am<b>p;": "&am p;",
+        "a<!-- x<p class='y'>b</p>c": "a<!-- x b c",
+        "<i>a</i><STYLE>b<br>c <b": "a <STYLE>b c <b",
     }
     assert apply(html.strip_html, cases) == list(cases.values())
 
