@@ -8,14 +8,20 @@ rule: a quote opens a field only at the field's start, and only if a later quote
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import strings
-from tagloom.plans.bounded import collect_bounded
-from tagloom.sources.csv_files import EMPTY_FILE, file_id, literal_paths, read_csv_files, unread_files
+from tagloom.plans.bounded import collect_bounded, distribute
+from tagloom.plans.joins import look_up
+from tagloom.plans.running import running_totals
+from tagloom.plans.storage import checkpoint, stored
+from tagloom.sources.csv_files import EMPTY_FILE, deliveries, file_id, literal_paths, read_csv_files
 from tagloom.sources.csv_splits import split_records
+from tagloom.sources.listing import listed_files
 from tagloom.sources.tables import LABELLED, UNLABELLED
 
 ENCODING = "ISO-8859-1"
@@ -48,17 +54,20 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Every file gives a row with record_no 0 for its header, even one that cannot be read. `reason` says why a file
     or a record is rejected, and `record` then keeps its raw text; both are null for accepted rows.
     """
-    return _parse(read_csv_files(spark.read, folder)).unionByName(rejected_files(spark, unread_files(spark, folder)))
+    with listed_files(spark, folder) as listed:
+        unread = checkpoint(_rejected_files(deliveries(listed)).repartition("path"))
+    return _parse(read_csv_files(spark, folder)).unionByName(unread)
 
 
-def read_listed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """`read_records` for some files that Spark has listed."""
-    return _parse(read_csv_files(spark.read, literal_paths(paths)))
+def read_delivered_records(spark: SparkSession, delivered: pa.Table) -> DataFrame:
+    """`read_records` for a bounded table of `deliveries`."""
+    readable = delivered["path"].filter(delivered["reason"].is_null()).to_pylist()
+    unread = _rejected_files(distribute(spark, delivered.drop_null()))
+    return _parse(read_csv_files(spark, literal_paths(readable))).unionByName(unread)
 
 
-def rejected_files(spark: SparkSession, reasons: pa.Table) -> DataFrame:
-    """The rows of `read_records` for a table of (path, reason)."""
-    return spark.createDataFrame(reasons).select(
+def _rejected_files(delivered: DataFrame) -> DataFrame:
+    return delivered.dropna(subset="reason").select(
         file_id(F.col("path")).alias("file_id"),
         "path",
         F.lit(REJECTED).alias("corpus"),
@@ -137,6 +146,15 @@ def landed_documents(records: DataFrame, corpus: str) -> DataFrame:
     )
 
 
+def numbered_in_file_order(*corpora: DataFrame) -> list[DataFrame]:
+    """Landed corpora with the `row_id` 1, 2, ... without gaps: one corpus after the other, each by file and record."""
+    keys = [docs.select("row_id", F.lit(n).alias("corpus"), "file_id", "record_no") for n, docs in enumerate(corpora)]
+    series, order = reduce(DataFrame.union, keys).withColumn("series", F.lit(0)), ["corpus", "file_id", "record_no"]
+    counted = running_totals(series, ["series"], list(map(F.col, order)), {"number": F.lit(1)})
+    numbers = stored(counted.select("row_id", "number"))
+    return [look_up(docs, "row_id", numbers).withColumn("row_id", F.col("number")).drop("number") for docs in corpora]
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """The rejected files (record_no 0) and records, with the reason and the raw text."""
     return records.where(F.col("reason").isNotNull()).select("file_id", "path", "record_no", "reason", "record")

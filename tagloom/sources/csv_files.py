@@ -5,34 +5,28 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tagloom.sources import files
 from tagloom.sources.outputs import write_output
 
+DELIVERY_SCHEMA = "path string, length bigint, reason string"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 EMPTY_FILE, HIDDEN_FILE = "empty file", "name begins with _ or ."
 
 # What Spark and this library leave beside the files that they write.
-_BOOKKEEPING = re.compile(r"/_temporary/|/_SUCCESS$|/_[^/]*\.tagloom$|/\.[^/]*\.crc$")
+_BOOKKEEPING = r"/_temporary/|/_SUCCESS$|/_[^/]*\.tagloom$|/\.[^/]*\.crc$|\._COPYING_$"
 
 
-def read_csv_files(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The files in and below a folder, or those of a list, one row each. Their header, not their name, tells a CSV."""
-    return reader.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    return spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
 
 
-def unread_files(spark: SparkSession, folder: str) -> pa.Table:
-    """The `path` of each file that Spark's readers pass over in silence, with the `reason`."""
-    reasons = {}
-    for path, relative_path, length in files.walk(spark, folder):
-        is_hidden = re.search("/[_.]", relative_path)
-        if (is_hidden or not length) and not _BOOKKEEPING.search(relative_path):
-            reasons[path] = HIDDEN_FILE if is_hidden else EMPTY_FILE
-    return pa.table({"path": pa.array(list(reasons), pa.string()), "reason": pa.array(reasons.values(), pa.string())})
+def deliveries(listed: DataFrame) -> DataFrame:
+    """The delivered ones among `listed_files`. Those that Spark's readers pass over in silence have a `reason`."""
+    reason = F.when(F.col("name").rlike("/[_.]"), HIDDEN_FILE).when(F.col("length") == 0, EMPTY_FILE)
+    return listed.where(~F.col("name").rlike(_BOOKKEEPING)).select("path", "length", reason.alias("reason"))
 
 
 def literal_paths(paths: Sequence[str]) -> list[str]:

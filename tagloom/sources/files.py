@@ -14,7 +14,12 @@ def _resolve(spark: SparkSession, path: str):
 
 def default_scratch(spark: SparkSession) -> str:
     """The full URI of Hadoop's scratch folder on the session's default file system."""
-    system, location = _resolve(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark names the files that it reads."""
+    system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 
 

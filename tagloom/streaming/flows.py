@@ -1,12 +1,16 @@
 """The streaming flows. Each takes a stream and an output folder and returns a `Flow` to be started.
 
 None of them uses a watermark: a row counts however late it is, so results do not depend on arrival
-order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store. Joins and
-tagging happen batch by batch, so they work with static tables and models of any size.
+order, batching or restarts. Where state grows with the data, use Spark's RocksDB state store. A static table
+is streamed into that state once, at the first start, so a later batch reads its own rows and looks up its own keys.
+Tagging happens batch by batch, so it works with models of any size.
 """
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -14,6 +18,7 @@ from pathlib import PurePosixPath
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,10 +29,13 @@ from tagloom.operators.scores import predicted_label
 from tagloom.plans.parallel import map_concurrently
 from tagloom.plans.storage import cached
 from tagloom.session import session_with
-from tagloom.sources.corpus_csv import landing_tables, read_listed_records, rejected_files
-from tagloom.sources.csv_files import read_csv_files, unread_files
-from tagloom.sources.outputs import OutputFolder
-from tagloom.streaming.tables import AppendTable, KeyedTable, TotalsTable, UpsertTable
+from tagloom.sources import files
+from tagloom.sources.corpus_csv import landing_tables, read_delivered_records
+from tagloom.sources.outputs import OutputFolder, write_output
+from tagloom.streaming.file_manifest import FileManifest
+from tagloom.streaming.tables import AppendTable, TotalsTable, UpsertTable
+
+logger = logging.getLogger(__name__)
 
 # Bounds the work that a failure can undo.
 MAX_FILES_PER_BATCH = 10_000
@@ -35,25 +43,60 @@ MAX_FILES_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream with the table that it keeps current. Its progress is stored, so each start resumes the last."""
+    """A stream with the table that it keeps current. Its progress is stored, so each start resumes the last.
+
+    `look_for_input`, if there is one, feeds the stream: before each start, and every `poll_seconds` under a trigger
+    that keeps running.
+    """
 
     stream: DataFrame
     write_batch: Callable[[DataFrame, int], None]
     progress_dir: str
     table: AppendTable
+    output_mode: str = "append"
+    look_for_input: Callable[[], None] | None = None
+    poll_seconds: float = 60
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with a trigger such as processingTime='1 minute'; by default, stop when all input is done."""
-        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", self.progress_dir)
-        return writer.foreachBatch(self.write_batch).trigger(**(trigger or {"availableNow": True})).start()
-
-
-def _flow(stream: DataFrame, out: OutputFolder, table: AppendTable, process: Callable[[DataFrame], DataFrame]) -> Flow:
+        if self.look_for_input:
+            self.look_for_input()
+        writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", self.progress_dir)
+        query = writer.foreachBatch(self.write_batch).trigger(**(trigger or {"availableNow": True})).start()
+        if self.look_for_input and "processingTime" in trigger:
+            threading.Thread(target=self._poll, args=[query], daemon=True).start()
+        return query
+
+    def _poll(self, query: StreamingQuery) -> None:
+        while True:
+            time.sleep(self.poll_seconds)
+            if not query.isActive:
+                return
+            try:
+                self.look_for_input()
+            except Exception:
+                logger.exception("stopping %s, which can no longer see new input", query.id)
+                query.stop()
+
+
+def _flow(
+    stream: DataFrame, out: OutputFolder, table: AppendTable, process: Callable[[DataFrame], DataFrame], mode: str = "append"
+) -> Flow:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             table.write_batch(process(batch), batch_id)
 
-    return Flow(stream, write_batch, out.path(f"progress/{PurePosixPath(table.path).stem}"), table)
+    return Flow(stream, write_batch, out.path(f"progress/{PurePosixPath(table.path).stem}"), table, mode)
+
+
+def _seed(static: DataFrame, beside: DataFrame, out: OutputFolder, name: str) -> DataFrame:
+    """A static table as a stream to go `beside` another. It is stored once, so a restart does not read it again."""
+    path = out.table_path(f"seeds/{name}")
+    if not files.exists(out.spark, f"{path}/_SEEDED"):
+        write_output(out.spark, static.write.format("parquet"), path)
+        files.write_text(out.spark, f"{path}/_SEEDED", "")
+    reader = beside.sparkSession.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return reader.schema(static.schema).parquet(path)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:
@@ -69,43 +112,42 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
 def ingest_csv(folder: str, out: OutputFolder) -> Flow:
     """Land the files that arrive in a folder in labelled_docs, unlabelled_docs and quarantine.
 
-    The stream carries only paths, so large files are split as in a batch job. The flow's table is the ledger. A
-    file that Spark does not read enters it with the next batch.
+    The stream carries only the rows of file_manifest, so large files are split as in a batch job, and a file that Spark
+    does not read is accounted for like any other. The flow's table is the ledger.
     """
     # By default, Spark looks up the files of a batch with one task for each.
     n_tasks = out.spark.sparkContext.defaultParallelism
     spark = session_with(out.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
-    layouts = landing_tables(read_listed_records(spark, []))
+    manifest = FileManifest(spark, folder, out.table_path("file_manifest"), MAX_FILES_PER_BATCH)
+    arriving = manifest.stream()
+    layouts = landing_tables(read_delivered_records(spark, to_arrow_schema(arriving.schema).empty_table()))
     tables = {name: AppendTable(out.spark, out.table_path(name), rows.schema) for name, rows in layouts.items()}
 
     def land(arrivals: DataFrame, batch_id: int) -> None:
-        records = read_listed_records(spark, arrivals.toArrow()["path"].to_pylist())
-        if unread := unread_files(spark, folder):
-            known = tables["quarantine"].read_before(batch_id)
-            records = records.unionByName(rejected_files(spark, unread).join(known, "path", "left_anti"))
-        with cached(records):
+        with cached(read_delivered_records(spark, arrivals.toArrow())) as records:
             parts = landing_tables(records)
             map_concurrently(spark, lambda name: tables[name].write_batch(parts[name], batch_id), parts)
 
-    paths = read_csv_files(spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH), folder).select("path")
-    return Flow(paths, land, out.path("progress/ingest"), tables["file_ledger"])
+    return Flow(arriving, land, out.path("progress/ingest"), tables["file_ledger"], look_for_input=manifest.refresh)
 
 
 def audit_ids(docs: DataFrame, labelled: DataFrame, out: OutputFolder) -> Flow:
-    """Keep id_audit current: each arriving id's rows, and its rows in the labelled corpus."""
-    overlap = KeyedTable(labelled.groupBy("unique_id").agg(F.count("*").alias("n_labelled")), "unique_id")
+    """Keep id_audit current: each arriving id's rows, and its rows in the labelled corpus as of the first start."""
+    overlap = _seed(labelled.groupBy("unique_id").agg(F.count("*").alias("n_labelled")), docs, out, "labelled_ids")
     usage = (
-        docs.where(F.col("unique_id").isNotNull())
+        docs.select("unique_id", "row_id", "published_at")
+        .unionByName(overlap, allowMissingColumns=True)
+        .where(F.col("unique_id").isNotNull())
         .groupBy("unique_id")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.count_if(F.col("n_labelled").isNull()).alias("n_rows"),
             F.min("row_id").alias("first_row_id"),
             F.max("published_at").alias("last_published_at"),
+            total(F.col("n_labelled")).alias("n_labelled"),
         )
     )
-    schema = StructType(list(usage.schema)).add("n_labelled", "long")
-    table = UpsertTable(out.spark, out.table_path("id_audit"), schema, ["unique_id"])
-    return _flow(usage, out, table, lambda ids: overlap.joined_to(ids, "left").fillna({"n_labelled": 0}))
+    table = UpsertTable(out.spark, out.table_path("id_audit"), usage.schema, ["unique_id"])
+    return _flow(usage, out, table, lambda ids: ids.where(F.col("n_rows") > 0), "update")
 
 
 def tag_documents(docs: DataFrame, model: TextModel, out: OutputFolder) -> Flow:
@@ -135,10 +177,10 @@ def summarise_days(docs: DataFrame, model: TextModel, out: OutputFolder) -> Flow
 def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str], out: OutputFolder) -> Flow:
     """Keep type_errors current: each run's pooled validation errors per type of the labelled `docs`.
 
-    State holds one entry per scored document and one per predicted label, not one per cell. A true
-    label counts as missed until a positive score for it arrives.
+    State holds the truth as of the first start, and an entry per scored document and per predicted label, not one per
+    cell. A true label counts as missed until a positive score for it arrives.
     """
-    truth = KeyedTable(docs.where(F.col("doc_type").isNotNull()).select("row_id", "doc_type", "label_set"), "row_id")
+    truth = _seed(docs.select("row_id", "doc_type", "label_set").dropna(subset="doc_type"), cells, out, "truth")
     document_and_label = F.array_distinct(with_total_marker(F.array(predicted_label(labels))))
     news = (
         cells.where(F.col("stage") == "val")
@@ -149,8 +191,7 @@ def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str]
 
     def count(batch: DataFrame) -> DataFrame:
         is_document, is_held = F.col("label").isNull(), F.array_contains("label_set", F.col("label"))
-        groups = truth.joined_to(batch, "inner").groupBy("run_name", "doc_type")
-        return groups.agg(
+        return batch.groupBy("run_name", "doc_type").agg(
             F.count_if(is_document).alias("n_docs"),
             F.count_if(is_held).alias("tp"),
             F.count_if(~is_held).alias("fp"),
@@ -160,4 +201,4 @@ def monitor_type_errors(cells: DataFrame, docs: DataFrame, labels: Sequence[str]
     schema = StructType.fromDDL("run_name string, doc_type string, n_docs bigint, tp bigint, fp bigint, fn bigint")
     ratios = {"hamming_loss": ratio(F.col("fp") + F.col("fn"), F.col("n_docs") * len(labels))}
     table = TotalsTable(out.spark, out.table_path("type_errors"), schema, ["run_name", "doc_type"], ratios)
-    return _flow(news, out, table, count)
+    return _flow(news.join(truth, "row_id"), out, table, count)

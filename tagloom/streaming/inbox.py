@@ -24,6 +24,8 @@ _ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # A join keeps both sides in one store, not in four.
+    "spark.sql.streaming.join.stateFormatVersion": 3,
 }
 
 

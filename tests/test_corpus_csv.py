@@ -3,6 +3,8 @@
 import csv
 import io
 import random
+import time
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folde
 from tagloom.jobs.streams import stream_ingest_csv
 from tagloom.jobs.text import preprocess_corpus
 from tagloom.session import session_with
-from tagloom.sources import corpus_csv
+from tagloom.sources import corpus_csv, files, listing
 from tagloom.sources.corpus_csv import read_records
 from tagloom.sources.outputs import OutputFolder
 from tagloom.streaming import flows
@@ -86,7 +88,8 @@ def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_di
     assert sum(fields == ["2", "b", ""] for _, _, _, _, fields, _, _ in whole) == 2 * 99
     monkeypatch.setattr(corpus_csv, "MAX_UNSPLIT_BYTES", 0)
     tiny_splits = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
-    assert rows_of(read_records(session_with(spark, tiny_splits), str(tmp_path))) == whole
+    for settings in (tiny_splits, tiny_splits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows_of(read_records(session_with(spark, settings), str(tmp_path))) == whole
 
 
 def test_every_delivered_file_gets_one_ledger_row_in_a_batch_and_in_a_stream(spark, tmp_path, monkeypatch):
@@ -106,6 +109,43 @@ def test_every_delivered_file_gets_one_ledger_row_in_a_batch_and_in_a_stream(spa
     assert rows_of(flow.table.read().select("corpus", "n_landed")) == [("rejected", 0), *expected]
 
 
+def test_executors_list_the_same_files_as_hadoop(spark, tmp_path, monkeypatch):
+    root = tmp_path / "in box %41 #é"
+    names = ["top.csv", "_hidden/.also", "a/b/c/d e.csv", *(f"wide/{n}/deep/er/{n}.csv" for n in range(70))]
+    for size, name in enumerate(names):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(b"x" * size)
+    expected = sorted(files.walk(spark, str(root)))
+    for module, function in ((files, "walk"), (listing, "_arrow_location")):
+        with monkeypatch.context() as without:
+            without.setattr(module, function, lambda *_: None)
+            with listing.listed_files(spark, str(root)) as listed:
+                assert rows_of(listed) == expected and len(expected) == len(names)
+
+
+def test_a_batch_handles_only_its_own_files_and_a_lone_hidden_one_gets_its_row(spark, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    batches, read = [], flows.read_delivered_records
+    monkeypatch.setattr(flows, "MAX_FILES_PER_BATCH", 2)
+    monkeypatch.setattr(flows, "read_delivered_records", lambda *given: batches.append(len(given[1])) or read(*given))
+    monkeypatch.delattr(files, "walk")
+    for number in range(4):
+        (inbox / f"{number}.csv").write_text("Unique ID,Type,Text\n1,Award,water\n")
+    flow = flows.ingest_csv(str(inbox), OutputFolder(spark, tmp_path / "out", "stream"))
+
+    query = replace(flow, poll_seconds=2).start(processingTime="100 milliseconds")
+    try:
+        (inbox / "_b.csv").write_text("Unique ID,Type,Text\n")
+        deadline = time.monotonic() + 120
+        while sum(batches) < 5 and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(batches) == 5 and max(batches) <= 2 and batches[-1] == 1
+    assert rows_of(flow.table.read().select("corpus", "n_landed")) == [("rejected", 0)] + [("unlabelled", 1)] * 4
+
+
 def test_a_rerun_lands_nothing_twice_and_rejects_keep_their_reason(spark, dirty_dir, tmp_path):
     def stored(name):
         return spark.read.parquet(f"{tmp_path}/{name}.parquet")

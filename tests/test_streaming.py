@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,9 +76,8 @@ def test_a_crashed_backfill_of_a_table_that_then_grows_counts_all_once(spark, tm
         crashing.setattr(AppendTable, "write_batch", write_then_crash)
         job(spark, data_dir, tmp_path / "out")
 
-    # From here on, word tables count as too large to broadcast, and buckets and snapshots are many.
+    # From here on, word tables count as too large to broadcast, and snapshots are many.
     monkeypatch.setattr(lookup, "collect_if_small", lambda *_: None)
-    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 10)
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
     write_awkward_tables(tmp_path, csv_exports=exports)
     assert_same_rows(job(spark, data_dir, tmp_path / "out").toArrow(), run_sql(sql, data_dir))
@@ -97,6 +97,38 @@ def test_late_and_repeated_scores_correct_the_error_counts(spark, out):
     assert after(("C", 0.5, NOW), ("A", 0.1, LONG_AGO), ("gone", 1.0, NOW)) == [(1, 1, 1, 1, 0.5)]
 
 
+@pytest.mark.parametrize(
+    "table, open_flow, arrivals, expected",
+    [
+        (
+            "unlabelled_docs",
+            flows.audit_ids,
+            [(1, "new", None, None, None), (2, "7", None, None, NOW)],
+            [("7", 1, 2, NOW, 2), ("new", 1, 1, None, 0)],
+        ),
+        (
+            "run_scores",
+            lambda cells, docs, out: flows.monitor_type_errors(cells, docs, ["A", "B"], out),
+            [(1, "run", "val", "B", 0.5, NOW), (7_777, "run", "val", "A", 0.5, NOW)],
+            [("run", "Award", 2, 1, 1, 1, 0.5)],
+        ),
+    ],
+)
+def test_the_labelled_corpus_is_read_by_the_first_batch_and_never_again(spark, out, table, open_flow, arrivals, expected):
+    inbox, n_read = Inbox(out), []
+    columns = ["id AS row_id", "string(id % 5000) AS unique_id", "'Award' AS doc_type", "array('A') AS label_set"]
+    labelled = spark.range(10_000).selectExpr(*columns)
+    for row, static in zip(arrivals, [labelled, labelled.where("raise_error('read again') IS NULL")]):
+        deliver(inbox, table, [row])
+        flow = open_flow(inbox.table_stream(SCHEMAS[table]), static, out)
+        query = flow.start()
+        query.awaitTermination()
+        n_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+        for part in Path(out.path("seeds")).rglob("part-*"):
+            part.write_text("made unreadable by the test")
+    assert n_read[0] > 5_000 and n_read[1] == 1 and rows_of(flow.table.read()) == expected
+
+
 def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table, expected = UpsertTable(spark, str(tmp_path / "table"), schema, ["key"], snapshot_every=2), {}
