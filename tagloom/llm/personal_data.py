@@ -59,6 +59,7 @@ def discovery_recall(docs: DataFrame, one_in: int = 5, min_confidence: float = 0
     """Measure what the contexts of a corpus give away, by withholding one in `one_in` distinct seeds from learning.
 
     Per `kind`: `n_withheld`, `n_found` by some pattern, `n_right` of those with their own kind, and `recall`, its share.
+    Only seeds that stand in some lexical pattern take part.
     """
     graph, is_withheld = _graph(docs), F.pmod("instance", F.lit(one_in)) == 0
     _, instances = _bootstrap(graph, graph.dropna().where(~is_withheld), min_confidence, None)

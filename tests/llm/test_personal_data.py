@@ -153,6 +153,6 @@ def test_the_most_confident_pattern_wins_in_any_order_of_blocks(spark):
 def test_withheld_seeds_are_found_again_only_where_their_context_gives_them_away(spark):
     rng = random.Random(25)
     texts = [f"Ring me on +1 202 555 0{n:03}" for n in range(100)]
-    texts += ["".join(rng.choices("abcdefgh", k=9)) + f" 10.0.0.{n}" for n in range(100)]
+    texts += ["".join(rng.choices("abcdefgh", k=9)) + f" 192.168.0.{n}" for n in range(100)]
     ip, phone = sorted(discovery_recall(spark.createDataFrame([(text,) for text in texts], "text string")).collect())
     assert (ip.recall, phone.recall) == (0, 1) and min(ip.n_withheld, phone.n_withheld) >= 10
