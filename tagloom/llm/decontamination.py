@@ -8,6 +8,7 @@ indexing. The benchmark travels to the corpus, and words are compared exactly ra
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.joins import broadcast_model, search_in_blocks
-from tagloom.llm.sorting import stable_order
+from tagloom.llm.sorting import runs, stable_order
 from tagloom.llm.suffix_array import SuffixArray
 from tagloom.llm.suffix_automaton import SuffixAutomaton
 from tagloom.llm.words import (
@@ -122,8 +123,8 @@ class _TestSuffixes:
         """The number of words and the matches of each text of one shard."""
         corpus, n_words = self._encode(texts)
         doc_starts = np.cumsum(n_words + 1) - n_words - 1
-        matches = sorted(self._longest_matches(SuffixArray(corpus), self.words.codes))
-        places, lengths, suffixes = np.array(matches, np.int64).reshape(-1, 3).T
+        matches = np.hstack(list(self._longest_matches(SuffixArray(corpus))))
+        places, lengths, suffixes = matches.take(stable_order(matches[0]), axis=1)
         documents, items = np.searchsorted(doc_starts, places, "right") - 1, self.items[suffixes]
         located = struct_array(
             start=places - doc_starts[documents],
@@ -156,39 +157,32 @@ class _TestSuffixes:
         found = np.hstack(found)
         return found[:, np.argsort(found[0])]
 
-    def _longest_matches(self, index: SuffixArray, test: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(place in the shard, length, test suffix) of matches that together hold every occurring window."""
+    def _longest_matches(self, index: SuffixArray) -> Iterator[np.ndarray]:
+        """Item by item, three rows: the place in the shard, the length and the test suffix of each match."""
         occurring = self._occurring(index)
         for suffixes, low, high in np.hsplit(occurring, np.flatnonzero(np.diff(self.items[occurring[0]])) + 1):
             # Equal windows share their range. Listing it once keeps repetitive texts from costing quadratic work.
             low, distinct = np.unique(low, return_index=True)
-            windows, n_places = suffixes[distinct], high[distinct] - low
-            places = index.starts[concatenated_ranges(low, n_places)]
-            order = np.argsort(places)
-            if len(windows) < len(suffixes):
-                yield from self._matches_with_repeats(index, test, places[order], suffixes[0])
+            places = index.starts.take(concatenated_ranges(low, high[distinct] - low))
+            if len(distinct) < len(suffixes):
+                yield self._matches_with_repeats(index, np.sort(places), suffixes[0])
                 continue
-            places, suffixes, next_hit = places[order], np.repeat(windows, n_places)[order], 0
-            while next_hit < len(places):
-                place, suffix = places[next_hit], suffixes[next_hit]
-                rest = test[self.starts[suffix] : self.words.bounds[self.items[suffix] + 1]]
-                length = _common_prefix(rest, index.symbols[place:])
-                yield place, length, suffix
-                next_hit = np.searchsorted(places, place + length - self.needed[self.items[suffix]], "right")
-
-    def _matches_with_repeats(
-        self, index: SuffixArray, test: np.ndarray, places: np.ndarray, suffix: int
-    ) -> Iterator[tuple[int, int, int]]:
+            order, steps = stable_order(places), np.arange(len(places))
+            places, suffixes = places.take(order), np.repeat(suffixes[distinct], high[distinct] - low).take(order)
+            # A match is a run of windows that advance together in the shard and in the item.
+            firsts, n_windows = runs(places - steps, suffixes - steps)
+            yield np.stack([places[firsts], n_windows + self.needed[self.items[suffixes[firsts]]] - 1, suffixes[firsts]])
+
+    def _matches_with_repeats(self, index: SuffixArray, places: np.ndarray, suffix: int) -> np.ndarray:
         """The matches at the sorted `places` with the item of `suffix`, in which a window may go on in several ways."""
         first, stop = self.words.bounds[self.items[suffix] :][:2]
-        item, needed = SuffixAutomaton(test[first:stop].tolist()), self.needed[self.items[suffix]]
-        first_suffix = suffix - (self.starts[suffix] - first)
-        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-            for start, length, item_start in item.maximal_matches(index.symbols[run[0] : run[-1] + needed].tolist()):
-                yield run[0] + start, length, first_suffix + item_start
-
-
-def _common_prefix(left: np.ndarray, right: np.ndarray) -> int:
-    n = min(len(left), len(right))
-    differs = left[:n] != right[:n]
-    return int(differs.argmax()) if differs.any() else n
+        item, needed = SuffixAutomaton(self.words.codes[first:stop].tolist()), self.needed[self.items[suffix]]
+        first_suffix, (firsts, n_windows) = suffix - (self.starts[suffix] - first), runs(places - np.arange(len(places)))
+        # Many documents hold the same passage.
+        matches_in = cache(lambda passage: list(item.maximal_matches(passage)))
+        matches = [
+            (place + start, length, item_start)
+            for place, n_words in zip(places[firsts].tolist(), (n_windows + needed - 1).tolist())
+            for start, length, item_start in matches_in(tuple(index.symbols[place : place + n_words].tolist()))
+        ]
+        return (np.array(matches) + [0, 0, first_suffix]).T
