@@ -5,15 +5,14 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.blocks import BLOCK_BYTES
 from tagloom.llm.phrase_counts import count_phrases
 from tagloom.llm.words import text_column
 from tagloom.plans.joins import look_up, salted_look_up
+from tagloom.plans.running import running_totals
 from tagloom.plans.storage import stored
 
 UNKNOWN_LANGUAGE = "und"
@@ -57,11 +56,7 @@ def association_score() -> Column:
 def best_collocations(collocations: DataFrame, n_best: int) -> DataFrame:
     """The first `n_best` of each `lang` with their `rank`: by falling score, then falling count, then UTF-8 bytes.
 
-    Shares of a language are ranked first, so no task has to sort all of its phrases.
+    Ranks are counted over sorted ranges, so no task has to hold all phrases of a language.
     """
-    ranked = stored(collocations)
-    share = F.pmod(F.xxhash64("phrase"), F.lit(1 + math.isqrt(ranked.count() // n_best)))
-    for group in (["lang", share], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        ranked = ranked.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= n_best)
-    return ranked
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    return running_totals(stored(collocations), ["lang"], order, {"rank": F.lit(1)}).where(F.col("rank") <= n_best)
