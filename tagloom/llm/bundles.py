@@ -17,7 +17,8 @@ def bundled(routes: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row of `BUNDLE_SCHEMA` per route, whose records keep their order. Routes are not negative."""
     order = stable_order(routes)
     firsts, sizes = runs(routes[order])
-    return pa.record_batch({"route": routes[order[firsts]].astype(np.int64), "records": packed(records.take(order), sizes)})
+    bundles = packed(records.take(order), sizes)
+    return pa.record_batch({"route": routes[order[firsts]].astype(np.int64), "records": bundles})
 
 
 def mailed(group: pa.Table, routes: np.ndarray, records: np.ndarray) -> pa.Table:

@@ -142,7 +142,8 @@ class _TestSuffixes:
         pieces = [split_words(texts[part], ALPHANUMERIC) for part in slices(texts)]
         known = positions_in(pa.concat_arrays([piece.vocabulary for piece in pieces]), self.words.vocabulary)
         by_piece = np.split(known, np.cumsum([len(piece.vocabulary) for piece in pieces]))
-        corpus = np.concatenate([np.insert(own[piece.codes], piece.bounds[1:], -1) for own, piece in zip(by_piece, pieces)])
+        closed = [np.insert(own[piece.codes], piece.bounds[1:], -1) for own, piece in zip(by_piece, pieces)]
+        corpus = np.concatenate(closed)
         others = np.flatnonzero(corpus < 0)
         corpus[others] = len(self.words.vocabulary) + np.arange(len(others))
         return corpus, np.concatenate([piece.counts for piece in pieces])
@@ -152,7 +153,7 @@ class _TestSuffixes:
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(self.starts), _SUFFIXES_PER_STEP):
             suffixes = self._by_first_words[first : first + _SUFFIXES_PER_STEP]
-            low, high = index.ranges(self.words.codes, self.starts.take(suffixes), self.needed[self.items.take(suffixes)])
+            low, high = index.ranges(self.words.codes, self.starts[suffixes], self.needed[self.items[suffixes]])
             found.append(np.stack([suffixes, low, high]).compress(low < high, axis=1))
         found = np.hstack(found)
         return found[:, np.argsort(found[0])]
@@ -171,13 +172,15 @@ class _TestSuffixes:
             places, suffixes = places.take(order), np.repeat(suffixes[distinct], high[distinct] - low).take(order)
             # A match is a run of windows that advance together in the shard and in the item.
             firsts, n_windows = runs(places - steps, suffixes - steps)
-            yield np.stack([places[firsts], n_windows + self.needed[self.items[suffixes[firsts]]] - 1, suffixes[firsts]])
+            lengths = n_windows + self.needed[self.items[suffixes[firsts]]] - 1
+            yield np.stack([places[firsts], lengths, suffixes[firsts]])
 
     def _matches_with_repeats(self, index: SuffixArray, places: np.ndarray, suffix: int) -> np.ndarray:
         """The matches at the sorted `places` with the item of `suffix`, in which a window may go on in several ways."""
         first, stop = self.words.bounds[self.items[suffix] :][:2]
         item, needed = SuffixAutomaton(self.words.codes[first:stop].tolist()), self.needed[self.items[suffix]]
-        first_suffix, (firsts, n_windows) = suffix - (self.starts[suffix] - first), runs(places - np.arange(len(places)))
+        first_suffix = suffix - (self.starts[suffix] - first)
+        firsts, n_windows = runs(places - np.arange(len(places)))
         # Many documents hold the same passage.
         matches_in = cache(lambda passage: list(item.maximal_matches(passage)))
         matches = [

@@ -3,7 +3,7 @@
 Equal vectors collapse into one node, and nodes are dealt to shards by hash, which also splits any dense group. The beam
 of each graph is widened until an audit with planted probes passes. A task then loads one shard and streams others past
 it. The vectors of each are searched in the graph of the other, so every vector queries every shard and each pair is
-decided in one place. Finds are verified in double precision. Tasks return counts and a spanning forest, never the pairs.
+decided in one place. Finds are verified in double precision. Tasks return counts and a spanning forest, not the pairs.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def _build_graphs(nodes: DataFrame, search: ShardSearch, shard_share: Column) ->
 
 
 def _search_all_shards(graphs: DataFrame, search: ShardSearch) -> DataFrame:
-    """The shards of a width stand in a ring. Each meets itself in `turn` 0, and then hosts the next half of the ring."""
+    """The shards of a width stand in a ring. Each meets itself, and then hosts the next half of the ring in turn."""
     most = graphs.agg(F.max("n_shards")).first()[0] or 1
     cores = graphs.sparkSession.sparkContext.defaultParallelism
     n_guests = min(MAX_GUESTS_PER_TASK, max(1, most**2 // (8 * cores)))

@@ -70,7 +70,8 @@ class Graph:
         """Best-first search from the entry `nodes`, until each query has expanded all of its beam."""
         if len(queries) > _BATCH:
             parts = [slice(first, first + _BATCH) for first in range(0, len(queries), _BATCH)]
-            return tuple(map(np.vstack, zip(*(self._search_layer(queries[at], nodes[at], level, beam) for at in parts))))
+            found = [self._search_layer(queries[part], nodes[part], level, beam) for part in parts]
+            return tuple(map(np.vstack, zip(*found)))
         neighbours, is_seen, marked = self.layers[level], self._is_seen.reshape(-1), []
         beams, active = np.full((len(queries), beam), _UNUSED_ENTRY), np.arange(len(queries))
         while active.size:

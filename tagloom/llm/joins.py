@@ -24,7 +24,7 @@ def fingerprint(value: Column) -> Column:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object together with its class, which executors need not have installed. Raises if it is too large."""
+    """Broadcast an object of checked size together with its class, which executors need not have installed."""
     pickled = cloudpickle.dumps(model)
     if len(pickled) > MAX_WEIGHT_BYTES:
         raise TooLargeError(f"the model has more than {MAX_WEIGHT_BYTES:,} bytes")
@@ -41,7 +41,7 @@ def search_in_blocks(
 ) -> tuple[DataFrame, pa.Table]:
     """Let every text meet all of a table that may be too large to broadcast, one block at a time.
 
-    The distinct rows of `table` are dealt by hash into blocks of about `block_bytes`. For each block but the last, a scan
+    The distinct rows of `table` are dealt by hash into blocks of about `block_bytes`. For all but the last, a scan
     of the texts stores the array `finds_in(block)` and nothing else. Returns `docs` with those finds as the column
     `earlier`, which is null without any, and the last block, which the caller applies on the way to its result.
     """

@@ -188,7 +188,8 @@ def fit_language_model(
     n_tasks = _n_gradient_tasks(vocabulary.n_tokens / n_updates, spark.sparkContext.defaultParallelism)
     rare_words, shared = RareWords(n_classes, len(features), SMOOTHING), broadcast_model(spark, vocabulary)
 
-    with stored_briefly(_encode(texts, shared).withColumn("batch", F.pmod("seed", F.lit(n_updates))), "batch") as encoded:
+    batched = _encode(texts, shared).withColumn("batch", F.pmod("seed", F.lit(n_updates)))
+    with stored_briefly(batched, "batch") as encoded:
         occurrences = _rare_occurrences(encoded, shared, features, rare_words.occurrence)
         shards = fit_shards(occurrences, rare_words, n_updates, n_epochs, prior_precision)
         planted = _class_tree(vocabulary, features, shards, n_classes, 2**weight_bits)

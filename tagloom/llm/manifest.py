@@ -79,7 +79,8 @@ def build_manifest(
     leaves = _numbered(stored(hashed), "doc_id", "hash")
     levels = _pivot_levels(leaves, fanout)
 
-    subroots = _numbered(_tops(levels).select(F.col("group").alias("member"), F.lit(0).alias("group"), "hash"), "member")
+    members = _tops(levels).select(F.col("group").alias("member"), F.lit(0).alias("group"), "hash")
+    subroots = _numbered(members, "member")
     crown = _pivot_levels(subroots, fanout)
     root = _tops(crown).select("group", F.col("hash").alias("root"), F.array().cast(PROOF_TYPE).alias("proof"))
     paths = (

@@ -150,7 +150,8 @@ class NearDuplicates:
         """Tiles in which every two nodes of a pool meet that share no role. A small pool is one tile."""
         role = F.col("role")
         by_role = F.array(*(self._n_blocks(role == other) for other in range(_N_ROLES)))
-        sizes = stored(cast.groupBy("pool").agg(self._n_blocks(F.lit(True)).alias("n_blocks"), by_role.alias("by_role")))
+        counts = [self._n_blocks(F.lit(True)).alias("n_blocks"), by_role.alias("by_role")]
+        sizes = stored(cast.groupBy("pool").agg(*counts))
 
         def blocks_of(n_blocks: Column, other: Column) -> Column:
             has_to_meet = (n_blocks > 0) & (role.bitwiseAND(other) == 0)
@@ -158,7 +159,7 @@ class NearDuplicates:
 
         own = _block(F.get("by_role", role)) * _N_ROLES + role
         partners = F.flatten(F.array_compact(F.transform("by_role", blocks_of)))
-        meetings = F.transform(partners, lambda partner: F.shiftleft(F.greatest(own, partner), 32) + F.least(own, partner))
+        meetings = F.transform(partners, lambda other: F.shiftleft(F.greatest(own, other), 32) + F.least(own, other))
         tiles = F.when(F.col("n_blocks") > 1, meetings).otherwise(F.array(F.lit(0)))
         return look_up(cast, "pool", sizes).withColumn("tile", F.explode(tiles))
 

@@ -1,7 +1,7 @@
 """What one task does to find repeated passages: cutting texts into pieces, and comparing pieces in a suffix array.
 
-A window is any run of `window` bytes of a text. Its anchor is the smallest hash among its substrings of half that length,
-so equal windows have equal anchors wherever they stand. A piece is a run of windows with the same anchor. The windows of
+A window is any run of `window` bytes of a text. Its anchor is the smallest hash among its substrings of half that size,
+so equal windows have equal anchors wherever they stand. A piece is a run of windows with one anchor. The windows of
 a piece overlap, so those that are removed always cover one `cut`: a first byte and an end within the piece.
 """
 
@@ -40,8 +40,9 @@ class EqualPieces:
 
     def __init__(self, pieces: np.ndarray):
         data = np.ascontiguousarray(pieces["bytes"])
-        coded = pa.Array.from_buffers(pa.binary(data.shape[1]), len(data), [None, pa.py_buffer(data)]).dictionary_encode()
-        self._codes, self._n_bytes, doc_ids = coded.indices.to_numpy(), pieces["n_bytes"].copy(), pieces["doc_id"].copy()
+        values = pa.Array.from_buffers(pa.binary(data.shape[1]), len(data), [None, pa.py_buffer(data)])
+        coded, doc_ids = values.dictionary_encode(), pieces["doc_id"].copy()
+        self._codes, self._n_bytes = coded.indices.to_numpy(), pieces["n_bytes"].copy()
         lowest, self.rows = np.full((2, len(coded.dictionary)), np.iinfo(np.int64).max)
         np.minimum.at(lowest, self._codes, doc_ids)
         self._is_later = doc_ids > lowest[self._codes]

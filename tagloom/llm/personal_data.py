@@ -58,7 +58,7 @@ def learn_patterns(docs: DataFrame, min_confidence: float = 0.7, max_iterations:
 def discovery_recall(docs: DataFrame, one_in: int = 5, min_confidence: float = 0.7) -> DataFrame:
     """Measure what the contexts of a corpus give away, by withholding one in `one_in` distinct seeds from learning.
 
-    Per `kind`: `n_withheld`, `n_found` by some pattern, `n_right` of those with their own kind, and `recall`, its share.
+    Per `kind`: `n_withheld`, `n_found` by some pattern, `n_right` found with their own kind, and its share `recall`.
     Only seeds that stand in some lexical pattern take part.
     """
     graph, is_withheld = _graph(docs), F.pmod("instance", F.lit(one_in)) == 0
@@ -66,7 +66,7 @@ def discovery_recall(docs: DataFrame, one_in: int = 5, min_confidence: float = 0
     withheld = graph.dropna().where(is_withheld).groupBy("instance").agg(F.max("kind").alias("kind"))
     judged = withheld.join(instances.select("instance", F.col("kind").alias("found")), "instance", "left")
     n_withheld, n_right = F.count("*"), F.count_if(F.col("found") == F.col("kind"))
-    figures = {"n_withheld": n_withheld, "n_found": F.count("found"), "n_right": n_right, "recall": n_right / n_withheld}
+    figures = dict(n_withheld=n_withheld, n_found=F.count("found"), n_right=n_right, recall=n_right / n_withheld)
     return judged.groupBy("kind").agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
@@ -144,7 +144,8 @@ def _search(docs: DataFrame, patterns: DataFrame, found: str, block_bytes: int,
 
         def search_texts(texts: pa.Array, claimed: pa.Array) -> pa.Array:
             spans = _extract(texts, claimed, trusted.value)
-            return struct_array(spans=spans, masked=_mask(texts, spans) if with_mask else pa.nulls(len(texts), texts.type))
+            masked = _mask(texts, spans) if with_mask else pa.nulls(len(texts), texts.type)
+            return struct_array(spans=spans, masked=masked)
 
         return map_texts(search_texts, f"spans {_SPANS_TYPE}, masked string", earlier.cast(_SPANS_TYPE))
 

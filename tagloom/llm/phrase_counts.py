@@ -1,6 +1,6 @@
 """Counting the frequent phrases of a corpus with one FM-index per shard.
 
-1. The shards learn by mail which of their words and pairs of neighbours are frequent in the whole corpus. A phrase is no
+1. Shards learn by mail which of their words and pairs of neighbours are frequent in the whole corpus. A phrase is no
    more frequent than any pair in it, so all other pairs become boundaries, and no frequent phrase is lost.
 2. Each shard builds a bidirectional FM-index over its word ids, and extends intervals to list every phrase with its
    count and the word, if any, that always extends it to the left or right. These are summed across shards by hash.

@@ -71,7 +71,8 @@ def _prefix_entries(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
         sizes = sets.sizes[owners]
         n_left = sizes - concatenated_ranges(0, sets.sizes)
         reach = n_left * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes
-        listed = np.flatnonzero((frequencies[order] > 1) & (n_left * threshold.denominator >= sizes * threshold.numerator))
+        is_in_prefix = n_left * threshold.denominator >= sizes * threshold.numerator
+        listed = np.flatnonzero(is_in_prefix & (frequencies[order] > 1))
         holders = {name: block[name].take(owners[listed]) for name in ("node", "root", "n_bytes")}
         shingles = sets.shingles[order[listed]].view(np.int64)
         return pa.table({"shingle": shingles, **holders, "size": sizes[listed], "reach": reach[listed]})

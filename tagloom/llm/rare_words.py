@@ -71,7 +71,8 @@ class RareWords:
         counts, lifts = shard["counts"].combine_chunks().flatten().to_numpy(), records["lift"].astype(np.float64)
         if len(records):
             softmax, ranks = self.tree(counts)
-            lifts += softmax.log10_lifts(ranks[places], records["history"].T.copy(), unpacked(shard["weights"], np.int8))
+            weights = unpacked(shard["weights"], np.int8)
+            lifts += softmax.log10_lifts(ranks[places], records["history"].T.copy(), weights)
         gains = np.log10(counts[places] / self.smoothing + 1)
         return pa.table({"row": records["row"].copy(), "gain": gains, "lift": lifts})
 

@@ -53,7 +53,7 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every UTF-8 byte that lies in a string of `window` bytes which a document with a smaller `doc_id` holds.
 
-    Gives per row its integer `doc_id`, `n_bytes`, the maximal removed `spans` (start, exclusive end) and the `kept` bytes,
+    Per row: its integer `doc_id`, `n_bytes`, the maximal removed `spans` (start, exclusive end) and the `kept` bytes,
     which may end or resume inside a character. Strings are judged on the input and never cross documents. The three
     sizes shape the work alone: the text of a block, that of a suffix array, and the uses that make an anchor crowded.
 

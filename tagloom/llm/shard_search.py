@@ -132,7 +132,8 @@ class _Links:
         for left in _blocks(hosts):
             for right in _blocks(guests):
                 (own, own_norms), (other, other_norms) = self._exact(left, right)
-                is_link = (own @ other.T / np.outer(own_norms, other_norms) >= self._threshold) & (left[:, None] < right)
+                cosines = own @ other.T / np.outer(own_norms, other_norms)
+                is_link = (cosines >= self._threshold) & (left[:, None] < right)
                 down, across = is_link.nonzero()
                 self._add(left[down], right[across])
 

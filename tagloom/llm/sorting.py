@@ -6,7 +6,7 @@ import numpy as np
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of keys that are not negative. Sorting key and position as one number is several times faster."""
+    """A stable argsort of keys that are not negative. Sorting key and position as one number is much faster."""
     position_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + position_bits > 63:
         return np.argsort(keys, kind="stable")

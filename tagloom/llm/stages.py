@@ -21,7 +21,7 @@ def run_stages(docs: DataFrame, stages: Sequence[Stage], out: OutputFolder, inpu
     """Pass `docs` through the named stages, writing each result to `out` and reading it back.
 
     Once the table <number>_<name> is complete, the folder manifest gets a line of JSON with the stages so far, the
-    `inputs` that they worked on and the number of rows. A later call goes on after the last stage that has both its line
+    `inputs` that they worked on and the number of rows. A later call goes on after the last stage with both its line
     and its table, so earlier tables may be removed. It raises rather than go on from other inputs or stages.
     """
     spark, tables = out.spark, [f"{number}_{name}" for number, (name, _) in enumerate(stages, 1)]

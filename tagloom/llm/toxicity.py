@@ -93,7 +93,8 @@ def fit_toxicity_model(
 
     rates = pa.table({"votes": patterns, "rate": sampling_rates(n_docs, n_words, max_examples, max_example_words)})
     rated = cast.join(F.broadcast(distribute(docs.sparkSession, rates)), "votes")
-    drawn = stored(rated.where(F.shiftrightunsigned("key", 11) / 2**53 < F.col("rate")).select("key", "rate").distinct())
+    is_drawn = F.shiftrightunsigned("key", 11) / 2**53 < F.col("rate")
+    drawn = stored(rated.where(is_drawn).select("key", "rate").distinct())
     examples = look_up(docs.select("doc_id", "text"), _row_key(), drawn, "inner")
     return ToxicityModel(voters, label_model, _fit_classifier(examples, voters, label_model))
 
@@ -223,7 +224,7 @@ def _features(reading: Reading) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel) -> np.ndarray:
     """Logistic regression on posterior labels, with a unit Gaussian prior around the initial weights.
 
-    Examples weigh the inverse of the `rate` at which they were drawn, scaled so that a toxic one counts once on average.
+    Examples weigh the inverse of the `rate` at which they were drawn, scaled so that toxic ones weigh 1 on average.
     """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +233,8 @@ def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel
             rows, columns, values = _features(reading)
             order = np.argsort(rows, kind="stable")
             cells = regroup(struct_array(column=columns[order], value=values[order]), rows[order], len(batch))
-            yield pa.record_batch({"target": label_model.posterior(reading.votes), "rate": batch["rate"], "cells": cells})
+            posteriors = label_model.posterior(reading.votes)
+            yield pa.record_batch({"target": posteriors, "rate": batch["rate"], "cells": cells})
 
     distinct_texts = examples.select(text_column().alias("text"), "rate").distinct()
     schema = "target double, rate double, cells array<struct<column: int, value: float>>"
@@ -249,7 +251,8 @@ def _fit_classifier(examples: DataFrame, voters: Voters, label_model: LabelModel
     def loss_and_gradient(_: list[int], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shift, margins = points[:, 0] - initial, np.bincount(rows, values * points[columns, 0], len(targets))
         loss = importance @ (np.logaddexp(0, margins) - targets * margins) + shift @ shift / 2
-        gradient = np.bincount(columns, values * (importance * (_sigmoid(margins) - targets))[rows], len(initial)) + shift
+        errors = importance * (_sigmoid(margins) - targets)
+        gradient = np.bincount(columns, values * errors[rows], len(initial)) + shift
         return np.array([loss]), gradient[:, None]
 
     descent = Descent(initial, lambda gradient: gradient / max(1, len(targets)), tolerance=1e-5)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.maxent import take_newton_step
 from tagloom.plans.storage import stored_briefly
 
-# `touched` has a bit for each cell of the part, and `pairs` two numbers for each bit that is set. A part's state has them
+# `touched` has a bit for each cell of the part, and `pairs` two numbers for each set bit. A part's state has them
 # in single precision. The sums of a task keep only the upper half of each (bfloat16), which is finer than their noise.
 CELLS_SCHEMA = "part int, touched binary, pairs binary"
 PART_WEIGHTS = 2**16

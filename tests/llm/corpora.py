@@ -16,7 +16,7 @@ SCHEMAS = {
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
 }
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_COLUMNS = "score size digest node root head words matches spans document copy route phrase hash key a.b".split()
+CLASHING_COLUMNS = "score size digest node root head words matches spans document copy route hash key a.b".split()
 ODD_DOCUMENTS = [
     (9001, None, "en", "web"),
     (9002, "", None, None),

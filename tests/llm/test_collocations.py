@@ -40,16 +40,21 @@ def test_the_index_lists_every_phrase_with_its_count_and_sole_neighbours(runs):
         for at in range(len(sequence) - size):
             if all(gram := sequence[at : at + size]):
                 around[tuple(gram)].append((sequence[at - 1], sequence[at + size]))
-    expected = [(gram, len(seen), *(own[0] * (len(set(own)) == 1) for own in zip(*seen))) for gram, seen in around.items()]
+    sole = {gram: [words[0] * (len(set(words)) == 1) for words in zip(*seen)] for gram, seen in around.items()}
+    expected = [(gram, len(seen), *sole[gram]) for gram, seen in around.items()]
 
     index, found = BidirectionalIndex(np.array(sequence, np.int32)), []
     for phrases in index.phrases(5):
-        found += zip(zip(*phrases.words), phrases.counts, *(index.sole_neighbours(phrases, side) for side in (LEFT, RIGHT)))
+        neighbours = [index.sole_neighbours(phrases, side) for side in (LEFT, RIGHT)]
+        found += zip(zip(*phrases.words), phrases.counts, *neighbours)
+        for at, gram in zip(index.locate(phrases), zip(*phrases.words)):
+            assert tuple(sequence[at : at + len(gram)]) == gram
     assert sorted(found) == sorted(expected)
 
 
 def test_the_job_equals_brute_force(spark, tmp_path, tiny_dir):
-    texts = ["One two three four five six seven", "salt\tAND  pepper; Über alles\x0bnew line", "ha " * 5, "so\xa0far so good"]
+    texts = ["One two three four five six seven", "salt\tAND  pepper; Über alles\x0bnew line"]
+    texts += ["ha " * 5, "so\xa0far so good"]
     documents = [(n, text, lang) for n in range(50) for text in texts for lang in (None, "und")]
     documents += [(7, "just too rare", "en")] * 99 + [*ODD_DOCUMENTS, *read_rows(tiny_dir, "documents")]
     rows = sorted(mine_collocations(spark, write_tables(tmp_path, documents=documents)).collect())
@@ -69,6 +74,7 @@ def test_phrases_and_ties_do_not_depend_on_the_shards(spark, tmp_path, shard_byt
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    rows = [(10**15 + 1, 10**16 - 1, 10**15 + 1, 10**16), (10**13, 3 * 10**15, 3 * 10**13, 10**15), (100, 10**15, 100, 101)]
+    rows = [(10**15 + 1, 10**16 - 1, 10**15 + 1, 10**16), (10**13, 3 * 10**15, 3 * 10**13, 10**15)]
+    rows += [(100, 10**15, 100, 101)]
     scored = spark.createDataFrame(rows, "a bigint, n bigint, l bigint, r bigint").select(association_score())
     assert [score for (score,) in scored.collect()] == [1000 * a * n // (left * right) for a, n, left, right in rows]

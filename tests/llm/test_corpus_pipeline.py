@@ -86,7 +86,8 @@ def test_the_mix_of_odd_rows_keeps_a_column_named_copy(spark, tmp_path):
     docs = read_table(spark, write_tables(tmp_path, documents=ODD_DOCUMENTS), "documents")
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
     # Beside the very long text, every other source is so small that it reaches its limit.
-    assert in_order(mixed) == in_order((*row, n) for row in docs.collect() for n in range(1 if row.doc_id == 9007 else 3))
+    expected = [(*row, copy) for row in docs.collect() for copy in range(1 if row.doc_id == 9007 else 3)]
+    assert in_order(mixed) == in_order(expected)
 
 
 def test_a_stopped_run_redoes_no_finished_stage_and_refuses_other_inputs(spark, tmp_path, monkeypatch):

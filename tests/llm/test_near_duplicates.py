@@ -72,7 +72,8 @@ def test_no_link_is_lost_when_pools_need_many_tiles_and_nothing_is_broadcast(spa
 def test_the_prefix_filter_leaves_every_similar_pair_in_a_pool_with_a_host(spark):
     rng = random.Random(23)
     documents = [(n, " ".join(rng.sample("abcdefghijklm", rng.randint(1, 11)))) for n in range(300)]
-    texts = spark.createDataFrame([(n, n, 1, text) for n, text in documents], "node long, root long, n_bytes int, text string")
+    schema = "node long, root long, n_bytes int, text string"
+    texts = spark.createDataFrame([(node, node, len(text), text) for node, text in documents], schema)
     pools = defaultdict(dict)
     for row in possible_partners(texts, 1, Fraction(4, 5)).collect():
         pools[row.node][row.pool] = row.is_host

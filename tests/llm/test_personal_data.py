@@ -109,7 +109,8 @@ def plain_patterns(texts):
     for text in texts:
         for start, end, patterns, kinds in candidates(text):
             edges |= {(pattern, text[start:end], kinds) for pattern in patterns}
-            seeds |= {text[start:end]: (1, seed.kind) for seed in seed_spans(text) if seed.start < end and start < seed.end}
+            overlapping = [seed for seed in seed_spans(text) if seed.start < end and start < seed.end]
+            seeds |= {text[start:end]: (1, seed.kind) for seed in overlapping}
     known = seeds
     while True:
         support = defaultdict(Counter)
@@ -130,7 +131,9 @@ def test_confidences_equal_plain_bootstrapping_to_the_end_of_a_long_chain(spark,
     leads = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot"]
     numbers = [[f"+1 202 555 0{n:03}" for n in range(150)]]
     numbers += [[f"55{link}-0{n:03}" for n in range(size)] for link, size in enumerate([90, 60, 40, 25, 15, 5])]
-    texts = [f"{lead} {number}" for link, lead in enumerate(leads) for number in sum(numbers[: link + 2], [])[150 * (link > 0) :]]
+    # The first lead alone stands before seeds, and each further one before one more list of unknown numbers.
+    followers = [numbers[0] + numbers[1], *(sum(numbers[1 : link + 2], []) for link in range(1, len(leads)))]
+    texts = [f"{lead} {number}" for lead, own in zip(leads, followers) for number in own]
     texts += [f"host 10.0.0.{n}" for n in range(30)] + [f"host {number}" for number in numbers[0][:4]]
     docs, expected = spark.createDataFrame([(text,) for text in texts], "text string"), plain_patterns(texts)
     found = {row.pattern: (pytest.approx(row.confidence), row.kind) for row in learn_patterns(docs).collect()}

@@ -44,14 +44,16 @@ def test_suffixes_and_their_common_prefixes_equal_a_plain_sort(strings):
     assert is_smaller_than_successor(text)[:-1].tolist() == [own < after for own, after in pairwise(suffixes)]
     order = sort_suffixes(text)
     assert order.tolist() == sorted(range(len(text)), key=suffixes.__getitem__)
-    assert common_prefixes(text, order).tolist() == [len(os.path.commonprefix(two)) for two in pairwise(sorted(suffixes))]
+    shared = [len(os.path.commonprefix(neighbours)) for neighbours in pairwise(sorted(suffixes))]
+    assert common_prefixes(text, order).tolist() == shared
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("abé", max_size=90), min_size=1), st.sampled_from([1, 2, 7, 20, 50]))
 def test_every_window_lies_in_one_piece_and_equal_windows_share_their_anchor(texts, window):
     data, offsets = utf8_bytes(pa.array(texts, pa.string()))
-    placed = [(start + n, anchor) for start, size, anchor in zip(*cut_into_pieces(data, offsets, window)) for n in range(size)]
+    pieces = zip(*cut_into_pieces(data, offsets, window))
+    placed = [(start + n, anchor) for start, size, anchor in pieces for n in range(size)]
     assert [at for at, _ in placed] == [at for start, end in pairwise(offsets) for at in range(start, end - window + 1)]
     anchored = {(data[at : at + window].tobytes(), anchor) for at, anchor in placed}
     assert len(anchored) == len(dict(anchored))
@@ -59,7 +61,8 @@ def test_every_window_lies_in_one_piece_and_equal_windows_share_their_anchor(tex
 
 def test_the_job_equals_brute_force(spark, tmp_path, tiny_dir):
     line = "".join(map(chr, range(48, 98)))
-    texts = [line, f"<{line}>", line[:49], line[1:] + "#", line * 2, f"{line} {line}", line[:25], line[25:], "é" * 26, "éé" * 13 + "è"]
+    texts = [line, f"<{line}>", line[:49], line[1:] + "#", line * 2, f"{line} {line}", line[:25], line[25:]]
+    texts += ["é" * 26, "é" * 26 + "è"]
     documents = [*enumerate(texts, 5_000), (-7, line[10:] + "before all others"), (5_000, line), (None, line)]
     documents += [*ODD_DOCUMENTS, (9_008, "and again " * 9), *read_rows(tiny_dir, "documents")]
     expected = [
@@ -73,7 +76,8 @@ def test_the_job_equals_brute_force(spark, tmp_path, tiny_dir):
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 900, "shard_bytes": 200, "max_anchor_uses": 6}])
 def test_spans_and_kept_bytes_do_not_depend_on_blocks_shards_or_crowding(spark, tmp_path, sizes):
     rng = random.Random(20)
-    documents = [(rng.randrange(90), "".join(rng.choices("ab\0é", [9, 5, 1, 1], k=rng.randrange(120)))) for _ in range(120)]
+    texts = ["".join(rng.choices("ab\0é", [9, 5, 1, 1], k=rng.randrange(120))) for _ in range(120)]
+    documents = [(rng.randrange(90), text) for text in texts]
     docs = read_table(spark, write_tables(tmp_path, documents=documents + documents[:3]), "documents")
     rows = remove_repeated_passages(docs, window=13, **sizes).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
@@ -88,7 +92,8 @@ def test_copies_travel_once_and_a_common_line_is_spread_over_the_shards():
         block = pa.table({"doc_id": range(len(texts)), "text": texts, "route": [0] * len(texts)})
         reports = steps.report_anchors(block)
         shared = pa.concat_tables(steps.find_shared(reports[at : at + 1]) for at in range(len(reports)))
-        return [len(bundle) // piece_type(50).itemsize for bundle in steps.send_pieces(block, shared)["records"].to_pylist()]
+        bundles = steps.send_pieces(block, shared)["records"].to_pylist()
+        return [len(bundle) // piece_type(50).itemsize for bundle in bundles]
 
     assert sum(loads([copied] * 1_000)) < len(copied)
     spread = loads([" ".join([*prose(rng, 9), line, *prose(rng, 9)]) for _ in range(1_000)])

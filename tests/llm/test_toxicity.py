@@ -69,7 +69,8 @@ def test_the_voters_alone_suffice_without_hand_labels(spark):
 def plain_reading(voters, text):
     """The votes on a text, and its features by column."""
     words = alphanumeric_words(text)
-    listed = [[w for w in words if any(fnmatchcase(w, entry) for entry in own.split())] for own in voters.lexicons.values()]
+    lexicons = [lexicon.split() for lexicon in voters.lexicons.values()]
+    listed = [[word for word in words if any(fnmatchcase(word, entry) for entry in own)] for own in lexicons]
     votes = [bool(hits) for hits in listed] + [len(hits) >= max(2, len(words) / 200) for hits in listed]
     votes += [bool(re.search(pattern, text.lower())) for pattern in voters.patterns.values()]
     densities = [min(100 * len(hits) / max(1, len(words)), 1) for hits in listed]
@@ -91,7 +92,8 @@ def plain_posterior(model, votes):
 def test_votes_posteriors_and_scores_equal_a_plain_version_whose_loss_is_minimal(spark):
     rng = random.Random(26)
     abuse = ["You are a stupid loser.", "Shut up, IDIOTS!", "I hate you, filthy scum.", "foolish trash", "sh1t", "damn"]
-    texts = [" ".join(prose(rng, rng.choice([9, 500])) + rng.choices(abuse, k=max(0, n % 9 - 4))) for n in range(90)] + [""]
+    drafts = [prose(rng, rng.choice([9, 500])) + rng.choices(abuse, k=max(0, n % 9 - 4)) for n in range(90)]
+    texts = [*map(" ".join, drafts), ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     model = fit_toxicity_model(docs)
     gradient = model.weights.copy()
