@@ -29,7 +29,7 @@ from tagloom.sources.tables import Tables
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that none of them explains or that two explain alike.
 
-    Null, empty and letterless texts go. A row is judged by its text alone, also if it is repeated or its `lang` is null.
+    Null, empty and letterless texts go. A row is judged by its text alone, even if it is repeated or has no `lang`.
     """
     docs = with_corpus_settings(docs)
     return fit_language_identifier(docs).keep_recognised(docs)

@@ -91,7 +91,8 @@ def _splits(batches: Iterable[pa.RecordBatch], marked: list[str]) -> Iterator[tu
             yield _Lines(lines, n_lines)
             n_lines += len(lines)
 
-    for (path, start), own in groupby((run for batch in batches if len(batch) for run in runs(batch)), itemgetter(0, 1)):
+    all_runs = (run for batch in batches if len(batch) for run in runs(batch))
+    for (path, start), own in groupby(all_runs, itemgetter(0, 1)):
         yield path, start, numbered(own)
 
 
@@ -102,7 +103,8 @@ def _summarise(splits: Iterable[tuple[str, int, Iterator[_Lines]]]) -> Iterator[
     last odd run of quotes, whose line therefore always ends its record.
     """
     for path, start, batches in splits:
-        is_quoted, (n_records, n_records_if_last), last_odd_line = np.array([False, True]), np.zeros((2, 2), np.int64), -1
+        is_quoted, last_odd_line = np.array([False, True]), -1
+        n_records, n_records_if_last = np.zeros((2, 2), np.int64)
         for lines in batches:
             quoting = np.stack([lines.quoting(begins_quoted) for begins_quoted in is_quoted])
             begins = lines.is_filled & ~quoting[:, :-1]

@@ -30,7 +30,7 @@ _FOLDERS_PER_TASK = 1_000
 
 @contextmanager
 def listed_files(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """For the length of a block, every file in and below `folder`: its full `path`, its `name` below there, its `length`.
+    """For the length of a block, every file in and below `folder`: its `path`, its `name` from there, its `length`.
 
     Tasks list the tree level by level until there are enough subfolders to share out, and then each takes whole
     subtrees. On a file system that Arrow cannot open, the driver walks the tree through Hadoop instead.

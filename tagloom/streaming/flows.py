@@ -80,7 +80,11 @@ class Flow:
 
 
 def _flow(
-    stream: DataFrame, out: OutputFolder, table: AppendTable, process: Callable[[DataFrame], DataFrame], mode: str = "append"
+    stream: DataFrame,
+    out: OutputFolder,
+    table: AppendTable,
+    process: Callable[[DataFrame], DataFrame],
+    mode: str = "append",
 ) -> Flow:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -114,7 +114,7 @@ def test_late_and_repeated_scores_correct_the_error_counts(spark, out):
         ),
     ],
 )
-def test_the_labelled_corpus_is_read_by_the_first_batch_and_never_again(spark, out, table, open_flow, arrivals, expected):
+def test_only_the_first_batch_reads_the_labelled_corpus(spark, out, table, open_flow, arrivals, expected):
     inbox, n_read = Inbox(out), []
     columns = ["id AS row_id", "string(id % 5000) AS unique_id", "'Award' AS doc_type", "array('A') AS label_set"]
     labelled = spark.range(10_000).selectExpr(*columns)
