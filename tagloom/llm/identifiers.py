@@ -30,7 +30,7 @@ _CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9_.@+-])(?:\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+|[A-Za-z_.+-]*+[0-9@])[A-Za-z0-9_.@+-]*+"
 )
 _CONTEXT_TOKEN = re.compile(r"[^\W\d]+|[^\w\s]|\d(?<!\d\d)")
-_CONTEXT_CHARACTERS = 48
+_CONTEXT_CHARACTERS, _MAX_REACH = 48, 4
 _MIN_CHARACTERS, _MIN_DIGITS = 6, 7
 _ZEROS = str.maketrans(string.digits, "0" * 10)
 
@@ -70,15 +70,21 @@ def seed_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """Each pattern is a coarse shape with one or two neighbouring tokens, such as 'me at <number>'."""
+    """Each pattern is a coarse shape with one or two neighbouring tokens, such as 'me at <number>'.
+
+    Where those on the left are punctuation, one more reaches back to the word before it: 'mobile " : " <number>'.
+    """
     for match in _CANDIDATE.finditer(text):
         value = match[0].rstrip("._+-")
         if len(value) < _MIN_CHARACTERS or not (shape := _shape(value)):
             continue
         start, end = match.start(), match.start() + len(value)
-        *_, second_last, last = ["^", "^", *_context(text[max(0, start - _CONTEXT_CHARACTERS) : start])]
+        *_, second_last, last = before = ["^", "^", *_context(text[max(0, start - _CONTEXT_CHARACTERS) : start])]
         first, second, *_ = [*_context(text[end : end + _CONTEXT_CHARACTERS]), "$", "$"]
-        parts = ((last, shape), (second_last, last, shape), (last, shape, first), (shape, first, second))
+        parts = [(last, shape), (second_last, last, shape), (last, shape, first), (shape, first, second)]
+        reach = next((n for n, token in enumerate(reversed(before), 1) if token[0].isalpha()), 0)
+        if 2 < reach <= _MAX_REACH:
+            parts.append((*before[-reach:], shape))
         # Punctuation alone says too little about what stands beside it.
         worded = [part for part in parts if any(token[0].isalpha() for token in part)]
         yield Candidate(start, end, tuple(map(" ".join, worded)), _possible_kinds(value, shape))

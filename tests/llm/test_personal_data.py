@@ -159,3 +159,7 @@ def test_withheld_seeds_are_found_again_only_where_their_context_gives_them_away
     texts += ["".join(rng.choices("abcdefgh", k=9)) + f" 192.168.0.{n}" for n in range(100)]
     ip, phone = sorted(discovery_recall(spark.createDataFrame([(text,) for text in texts], "text string")).collect())
     assert (ip.recall, phone.recall) == (0, 1) and min(ip.n_withheld, phone.n_withheld) >= 10
+
+
+def test_a_pattern_reaches_back_over_punctuation_to_a_field_name():
+    assert next(candidates('{"Mobile": "555-0100"}')).patterns == ('mobile " : " <number>',)
