@@ -176,7 +176,11 @@ class NearDuplicates:
             roots = nodes[smallest_reachable(len(nodes), *pairs)]
             return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-        tiles = placed.select("pool", "tile", "node").join(texts, "node").groupBy("pool", "tile")
+        # The tiles of a pool go to the tasks in turn. By hash, some tasks would get several and others none.
+        n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        task = F.pmod(F.hash("pool", F.shiftright("tile", 32)) + F.col("tile"), F.lit(n_tasks)).cast("int")
+        filled = placed.select(task.alias("task"), "pool", "tile", "node").join(texts, "node")
+        tiles = filled.repartitionById(n_tasks, "task").groupBy("task", "pool", "tile")
         return stored(tiles.applyInArrow(span_tile, LINK_SCHEMA))
 
 
