@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +19,13 @@ _MAX_INSERTIONS = 1_024
 _UNUSED_ENTRY = np.iinfo(np.int64).max
 
 
+class Crowd(NamedTuple):
+    """A vector is in a crowd if more than `size` others reach this `similarity` with it."""
+
+    similarity: float = np.inf
+    size: int = 0
+
+
 @dataclass(frozen=True)
 class Graph:
     """`layers[level][node]` lists neighbours. A layer holds the first nodes of the one below; 0 is the entry."""
@@ -26,8 +34,11 @@ class Graph:
     layers: list[np.ndarray]
 
     @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Insert single-precision unit vectors, which come in random order, with `degree` links per layer each."""
+    def build(cls, vectors: np.ndarray, degree: int, beam: int, crowd: Crowd = Crowd()) -> Graph:
+        """Insert single-precision unit vectors, which come in random order, with `degree` links per layer each.
+
+        A `crowd` of near copies would fill every beam that comes near it, so its later members are left out.
+        """
         sizes = [len(vectors)]
         while sizes[-1] >= 2 * degree:
             sizes.append(sizes[-1] // degree)
@@ -37,7 +48,7 @@ class Graph:
         for level in reversed(range(len(sizes))):
             while done < sizes[level]:
                 nodes = np.arange(done, min(2 * done, done + _MAX_INSERTIONS, sizes[level]))
-                graph._insert(nodes, level, degree, beam)
+                graph._insert(nodes, level, degree, beam, crowd)
                 done += len(nodes)
         return graph
 
@@ -51,6 +62,11 @@ class Graph:
             pairs.append(np.stack([first + rows, nodes[rows, ranks]]).astype(np.int32))
         return tuple(np.hstack(pairs))
 
+    @property
+    def members(self) -> np.ndarray:
+        """The nodes that were not left out."""
+        return np.union1d([0], np.flatnonzero(self.layers[0][:, 0] != NO_NODE))
+
     @cached_property
     def _is_seen(self) -> np.ndarray:
         """A row of marks for each query of a batch. Searches clear their own, so their cost does not grow with it."""
@@ -94,14 +110,20 @@ class Graph:
         similarities = 2 - (beams >> 32).astype(np.int32).view(np.float32)
         return np.where(is_used, (beams & 0xFFFFFFFF) >> 1, NO_NODE), np.where(is_used, similarities, -np.inf)
 
-    def _insert(self, nodes: np.ndarray, top: int, degree: int, beam: int) -> None:
-        queries = self.vectors[nodes]
-        # The nodes of one batch cannot find each other in the graph yet.
-        peers = nodes[np.argsort(-queries @ queries.T, axis=1)[:, : degree + 1]]
+    def _insert(self, nodes: np.ndarray, top: int, degree: int, beam: int, crowd: Crowd) -> None:
+        queries, found = self.vectors[nodes], {}
         entries = self._descend(queries, top)
         for level in range(top, -1, -1):
-            entries, _ = self._search_layer(queries, entries, level, beam)
-            chosen = self._diverse(nodes, np.hstack([entries, peers]), degree)
+            entries, similarities = self._search_layer(queries, entries, level, beam)
+            found[level] = entries
+        # The nodes of one batch cannot find each other in the graph yet.
+        among_peers = queries @ queries.T
+        are_alike = np.hstack([similarities >= crowd.similarity, np.tril(among_peers >= crowd.similarity, -1)])
+        joining = np.flatnonzero(are_alike.sum(axis=1) <= crowd.size)
+        nodes = nodes[joining]
+        peers = nodes[np.argsort(-among_peers[joining][:, joining], axis=1)[:, : degree + 1]]
+        for level, entries in found.items():
+            chosen = self._diverse(nodes, np.hstack([entries[joining], peers]), degree)
             self.layers[level][nodes, : chosen.shape[1]] = chosen
             rows, ranks = (chosen != NO_NODE).nonzero()
             self._link_back(self.layers[level], chosen[rows, ranks], nodes[rows])

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from tagloom.functions.tokens import regroup
 from tagloom.llm.components import smallest_reachable
-from tagloom.llm.hnsw import Graph
+from tagloom.llm.hnsw import Crowd, Graph
 
 GRAPH_COLUMNS = "position int, links array<int>, beam int, recall double"
 FINDS_SCHEMA = "node bigint, root bigint, n_links bigint, is_scanned boolean"
@@ -30,7 +30,8 @@ class ShardSearch:
     of its nodes, the hardest links there are, and doubles the `beam` until searches find `min_recall` of those nodes.
 
     A beam must not cap a vector's partners. So a vector whose finds fill a quarter of it is scanned against the whole
-    shard, and so is every vector that queries a graph whose audit fails even at `max_beam`.
+    shard, and so is one that its own graph left out for that reason. Should an audit fail even at `max_beam`, every
+    vector is scanned against that shard.
     """
 
     threshold: float = 0.9
@@ -43,7 +44,7 @@ class ShardSearch:
     def build(self, rows: pa.Table) -> pa.Table:
         """The rows of one shard in their `order`, with the `GRAPH_COLUMNS`: their links, and the shard's audit."""
         rows = rows.sort_by("order")
-        graph = Graph.build(_unit(_matrix(rows)), self.degree, self.beam)
+        graph = Graph.build(_unit(_matrix(rows)), self.degree, self.beam, self._crowd(self.beam))
         beam = self.beam
         while (recall := self.audit(graph, beam)) < self.min_recall and beam < self.max_beam:
             beam *= 2
@@ -61,7 +62,7 @@ class ShardSearch:
     def audit(self, graph: Graph, beam: int) -> float:
         """The share of newly planted probes that are linked with their node at this beam."""
         rng = np.random.default_rng(beam)
-        targets, others = rng.integers(0, len(graph.vectors), (2, self.n_probes))
+        targets, others = rng.choice(graph.members, (2, self.n_probes))
         # A probe leans towards another vector of the shard, as a real neighbour would; noise is easier to see through.
         own, aside = graph.vectors[targets], graph.vectors[others] + 1e-3 * rng.normal(size=graph.vectors[others].shape)
         aside -= own * np.einsum("ij,ij->i", own, aside)[:, None]
@@ -75,11 +76,13 @@ class ShardSearch:
         """Rows of `FINDS_SCHEMA` for the linked or scanned vectors of two shards, which may be one and the same."""
         links = _Links(host, guest, self.threshold)
         sides = [(host, guest, 0, links.first_guest), (guest, host, links.first_guest, 0)][: 2 - (host is guest)]
-        finds, is_scanned = [], np.zeros(len(links.nodes), np.bool_)
+        finds, is_scanned = [np.empty((2, 0), np.int64)], np.ones(len(links.nodes), np.bool_)
         for own, other, first_own, first_other in sides:
-            rows, found, is_crowded = self._search(other.graph, own.graph.vectors, other.beam)
-            is_scanned[first_own : first_own + len(is_crowded)] = is_crowded | (other.recall < self.min_recall)
-            finds.append(np.sort([first_own + rows, first_other + found], axis=0))
+            if other.recall >= self.min_recall:
+                queries = own.graph.members
+                rows, found, is_crowded = self._search(other.graph, own.graph.vectors[queries], other.beam)
+                is_scanned[first_own + queries] = is_crowded
+                finds.append(np.sort([first_own + queries[rows], first_other + found], axis=0))
         left, right = np.unique(np.hstack(finds), axis=1)
         is_open = (left < right) & ~is_scanned[left] & ~is_scanned[right]
         links.verify_pairs(left[is_open], right[is_open])
@@ -93,9 +96,12 @@ class ShardSearch:
     def _search(self, graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of a query and a node that it finds, and which queries have too many finds for the beam."""
         rows, nodes = graph.search(queries, beam, self.threshold - _SEARCH_MARGIN)
-        is_crowded = np.bincount(rows, minlength=len(queries)) > max(min(2, beam - 1), beam // 4)
+        is_crowded = np.bincount(rows, minlength=len(queries)) > self._crowd(beam).size
         return rows[~is_crowded[rows]], nodes[~is_crowded[rows]], is_crowded
 
+    def _crowd(self, beam: int) -> Crowd:
+        return Crowd(self.threshold, max(min(2, beam - 1), beam // 4))
+
 
 class Shard:
     """The rows that `ShardSearch.build` made, in the order of their positions, loaded for searching."""

@@ -96,6 +96,17 @@ def test_the_audit_errs_low_on_the_recall_of_real_pairs_at_the_threshold():
     assert recalls[0] < 0.8 and recalls[-1] > 0.98
 
 
+def test_a_crowd_of_a_third_of_the_vectors_does_not_widen_the_beam_of_the_others():
+    rng, numbers = np.random.default_rng(14), np.arange(3_000)
+    vectors = rng.normal(size=(3_000, 32))
+    vectors[::3] = vectors[0] + rng.normal(size=(1_000, 32)) * 0.1
+    rows = pa.table({"order": numbers, "node": numbers, "n_rows": np.ones_like(numbers), "vector": list(vectors)})
+    shard = shard_search.Shard(ShardSearch().build(rows), ShardSearch.degree)
+    finds = ShardSearch().compare(shard, shard)
+    assert shard.beam == ShardSearch.beam and shard.recall >= 0.98
+    assert finds["node"].to_pylist() == numbers[::3].tolist() and set(finds["n_links"].to_pylist()) == {999}
+
+
 @pytest.mark.parametrize("n_shards", [12, 15])
 def test_every_two_shards_meet_once_and_no_beam_hides_one_crowd_from_another(spark, tmp_path, n_shards):
     rng = np.random.default_rng(13)
