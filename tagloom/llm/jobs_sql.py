@@ -93,3 +93,61 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT n_al
        sum(log10((coalesce(n, 0) + 0.5) / (SELECT smoothed FROM totals))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+),
+occurrences AS (
+    SELECT lang,
+           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
+),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+free AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts own
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = own.lang AND longer.a >= own.a AND longer.phrase <> own.phrase
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+),
+weakest AS (
+    SELECT free.lang, free.phrase, free.a, head.a AS l, rest.a AS r, n,
+           (1000::HUGEINT * free.a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM free JOIN totals USING (lang)
+    JOIN counts head ON head.lang = free.lang AND head.words = free.words[:k]
+    JOIN counts rest ON rest.lang = free.lang AND rest.words = free.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY free.lang, free.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest QUALIFY rank <= 2000
+"""
+
+REPEATED_PASSAGE_CUTS = """
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents),
+places AS (SELECT doc_id, bytes, n_bytes, unnest(range(1, n_bytes + 1)) AS place FROM texts),
+windows AS (SELECT doc_id, place, bytes[place:place + 49] AS passage FROM places),
+repeats AS (
+    SELECT doc_id, place, hex(passage[1:1]) AS byte,
+           octet_length(passage) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat
+    FROM windows
+),
+marks AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed FROM repeats
+),
+edges AS (SELECT *, lag(is_removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS goes_on FROM marks),
+cuts AS (
+    SELECT doc_id, count(*) FILTER (is_removed) AS n_removed, count(*) FILTER (is_removed AND NOT goes_on) AS n_spans,
+           string_agg(byte, '' ORDER BY place) FILTER (NOT is_removed) AS kept
+    FROM edges GROUP BY doc_id
+)
+SELECT doc_id, n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
+       sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM texts LEFT JOIN cuts USING (doc_id)
+"""

@@ -10,6 +10,8 @@ STATEMENTS = {
     jobs.find_benchmark_overlap: jobs_sql.BENCHMARK_OVERLAP,
     jobs.group_near_duplicates: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.score_with_language_model: jobs_sql.UNIGRAM_SCORES,
+    jobs.mine_collocations: jobs_sql.COLLOCATIONS,
+    jobs.cut_repeated_passages: jobs_sql.REPEATED_PASSAGE_CUTS,
 }
 
 

@@ -35,6 +35,22 @@ def test_posteriors_equal_those_of_plain_naive_bayes(spark):
     assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
 
 
+def test_the_job_equals_plain_naive_bayes_on_every_document(spark, tmp_path):
+    rng, letters = random.Random(29), {"de": [5, 4, 3, 3], "en": [3, 4, 5, 3], "fr": [4, 5, 3, 3]}
+    langs = rng.choices(list(letters), k=60)
+    documents = [(n, "a" + "".join(rng.choices("abé ", letters[own], k=12)), own) for n, own in enumerate(langs)]
+    lessons = {lang: [text for n, text, own in documents if own == lang and fold(n) != 0] for lang in letters}
+    counts = {lang: Counter(ngrams(" ".join(texts))) for lang, texts in lessons.items()}
+    seen = set().union(*counts.values())
+    for row in identify_languages(spark, write_tables(tmp_path, documents=documents)).collect():
+        grams, joint = [gram for gram in ngrams(documents[row.doc_id][1]) if gram in seen], {}
+        for lang, own in counts.items():
+            likelihood = math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in grams)
+            joint[lang] = len(lessons[lang]) * likelihood**0.25
+        assert row.lang_pred == max(joint, key=joint.get)
+        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
+
+
 def test_the_model_is_the_same_however_often_tasks_hand_on_their_counts(spark):
     docs = spark.createDataFrame([*LESSONS, ("1 2", "fr"), *LESSONS], "text string, lang string")
     whole, cramped = fit_language_identifier(docs), fit_language_identifier(docs.coalesce(1), cells_per_task=1)
