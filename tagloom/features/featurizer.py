@@ -22,7 +22,8 @@ from tagloom.features.vectors import Shape, unit_length
 from tagloom.functions.text import minimal_text
 from tagloom.functions.tokens import TokenSource, terms
 from tagloom.operators.cleaning import TextCleaner
-from tagloom.plans.bounded import broadcast_if_small, broadcast_weights
+from tagloom.plans.bounded import broadcast_weights
+from tagloom.plans.joins import look_up
 from tagloom.plans.running import running_totals
 from tagloom.plans.storage import stored
 
@@ -133,10 +134,6 @@ class Featurizer:
     def n_types(self) -> int:
         return self.doc_types.count() if self.spec.doc_type else 0
 
-    @cached_property
-    def _joinable_types(self) -> DataFrame:
-        return broadcast_if_small(self.doc_types)
-
     @cached_property
     def _shared_directions(self) -> Broadcast:
         return broadcast_weights(self.vocabulary.spark, np.ascontiguousarray(self.directions))
@@ -150,7 +147,7 @@ class Featurizer:
             prepared = prepared.withColumn("_tfidf", self.vocabulary.tfidf(self.spec.terms))
             indices, weights = F.col("_tfidf.indices"), F.col("_tfidf.weights")
         if self.spec.doc_type:
-            prepared = prepared.join(self._joinable_types, "doc_type", "left")
+            prepared = look_up(prepared, "doc_type", self.doc_types.select("doc_type", "type_idx"))
             slot = F.array_compact(F.array(F.col("type_idx") + self.shape.n_sparse - self.n_types))
             indices, weights = F.concat(indices, slot), F.concat(weights, F.array_repeat(F.lit(1.0), F.size(slot)))
         if self.spec.embedding:

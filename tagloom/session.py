@@ -38,7 +38,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 def in_session(frame: DataFrame, sibling: SparkSession) -> DataFrame:
     """The same rows as a DataFrame of a sibling session, so that all work on them runs under its settings."""
     name = f"handover_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(name)
+    # Dropping a view of `frame` itself would also drop the caller's cache of it.
+    frame.where("true").createGlobalTempView(name)
     try:
         return sibling.table(f"{sibling.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:

@@ -14,7 +14,7 @@ from tagloom.operators.scores import apply_thresholds
 from tagloom.plans import bounded, joins, storage
 from tagloom.plans.parallel import spread
 from tagloom.plans.running import running_totals
-from tagloom.session import session_with
+from tagloom.session import in_session, session_with
 from tests.helpers import physical_plan, rows_of
 
 
@@ -134,3 +134,20 @@ def test_profiles_read_the_corpus_once(spark, tiny_dir):
 def test_top_entries_are_cut_before_a_hot_study_is_shuffled(spark, tiny_dir):
     plan = physical_plan(experiments.experiment_extremes(spark, tiny_dir))
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
+
+
+def test_a_briefly_stored_table_is_removed_and_nothing_beside_it(spark):
+    kept = storage.stored(spark.range(3))
+    with storage.stored_briefly(spark.range(4).withColumn("part", F.col("id") % 2), "part") as table:
+        assert rows_of(table.where("part = 1")) == [(1, 1), (3, 1)]
+        paths = [path.removeprefix("file://") for path in table.inputFiles()]
+        assert all(map(os.path.exists, paths))
+    assert not any(map(os.path.exists, paths)) and kept.count() == 3
+
+
+def test_rows_handed_to_a_sibling_session_run_under_its_settings_and_keep_their_cache(spark):
+    with storage.cached(spark.range(5)) as frame:
+        sibling = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
+        handed = in_session(frame, sibling)
+        assert handed.distinct().rdd.getNumPartitions() == 3 and rows_of(handed) == rows_of(frame)
+        assert "InMemoryTableScan" in physical_plan(handed)
