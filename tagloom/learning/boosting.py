@@ -154,19 +154,28 @@ def _tiles(training: TrainingSet, n_shards: int, edges: np.ndarray, base_margins
     group_size = max(1, min(LABELS_PER_TASK, math.ceil(n_labels * n_shards / cores)))
     n_groups = max(1, math.ceil(n_labels / group_size))
 
-    def pack(tile_no: int, rows: Iterator[Row]) -> Iterator[_Tile]:
-        labels = range(n_labels)[tile_no % n_groups * group_size :][:group_size]
-        own = slice(labels.start, labels.stop)
-        if records := [(np.array(row.dense), row.row_weight, row.target[own]) for row in rows]:
-            values, weights, targets = map(np.array, zip(*records))
-            margins = np.repeat(base_margins[own, None], len(values), axis=1)
-            yield _Tile(labels, edges.shape[1], _bins(values, edges), weights, targets.T.astype(bool), margins)
+    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dense, weights, targets in (batch.columns for batch in batches):
+            bins, is_held = _bins(to_matrix(dense, len(dense[0])), edges), to_matrix(targets, n_labels).T != 0
+            arrays = {"bins": bins, "weights": weights.to_numpy().astype(np.float64), "targets": is_held}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    def pack(tile_no: int, batches: Iterator[Row]) -> Iterator[_Tile]:
+        labels, parts = range(n_labels)[tile_no % n_groups * group_size :][:group_size], []
+        for batch in batches:
+            weights = np.frombuffer(batch.weights)
+            targets = np.frombuffer(batch.targets, np.bool_).reshape(n_labels, len(weights))[labels]
+            parts.append((np.frombuffer(batch.bins, np.uint8).reshape(-1, len(weights)), weights, targets))
+        if parts:
+            bins, weights, targets = map(np.hstack, zip(*parts))
+            margins = np.repeat(base_margins[labels, None], len(weights), axis=1)
+            yield _Tile(labels, edges.shape[1], bins, weights, targets, margins)
 
     first_tile = F.pmod(F.xxhash64("row_id"), F.lit(n_shards)).cast("int") * n_groups
     dealt = training.rows.withColumn("tile_no", F.explode(F.sequence(first_tile, first_tile + n_groups - 1)))
     placed = dealt.repartitionById(n_shards * n_groups, "tile_no").select("dense", "row_weight", "target")
     shared_folder(placed.sparkSession)
-    return placed.rdd.mapPartitionsWithIndex(pack)
+    return placed.mapInArrow(bin_rows, "bins binary, weights binary, targets binary").rdd.mapPartitionsWithIndex(pack)
 
 
 def _checkpointed(tiles: RDD) -> RDD:

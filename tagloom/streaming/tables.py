@@ -6,6 +6,7 @@ same rows, so writing it again changes nothing, and readers see only batches tha
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,24 +33,27 @@ class AppendTable:
         writer.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
-        return self._read_batches(self._complete_batches()).drop("batch")
+        """Batches are written in order, so bisection finds the first unfinished one without a list of them all."""
+        bound = 1
+        while self._is_complete(bound):
+            bound *= 2
+        n_complete = bisect_left(range(bound), True, key=lambda batch_id: not self._is_complete(batch_id))
+        return self._read_folders([self.path] if n_complete else []).where(F.col("batch") < n_complete).drop("batch")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
-    def _complete_batches(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        batch_ids = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        # Batches are written in order, so only the last one can be unfinished.
-        if batch_ids and not files.exists(self.spark, f"{self._folder(batch_ids[-1])}/_SUCCESS"):
-            batch_ids.pop()
-        return batch_ids
+    def _is_complete(self, batch_id: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self._read_folders(list(map(self._folder, batch_ids)))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema.toNullable())).add("batch", "long")
-        if not batch_ids:
+        if not folders:
             return self.spark.range(0).to(schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 class UpsertTable(AppendTable):
@@ -84,7 +88,7 @@ class UpsertTable(AppendTable):
         # The note spares readers a listing of all batches ever written. Without it, they only walk further.
         noted = files.exists(self.spark, self._snapshot_note) and files.read_text(self.spark, self._snapshot_note)
         end = int(noted or 0)
-        while files.exists(self.spark, f"{self._folder(end)}/_SUCCESS"):
+        while self._is_complete(end):
             end += 1
         snapshot = max(0, end - 1) // self.snapshot_every * self.snapshot_every
         return self._merge(self._read_batches(range(snapshot, end)))

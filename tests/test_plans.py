@@ -149,5 +149,5 @@ def test_rows_handed_to_a_sibling_session_run_under_its_settings_and_keep_their_
     with storage.cached(spark.range(5)) as frame:
         sibling = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False})
         handed = in_session(frame, sibling)
-        assert handed.distinct().rdd.getNumPartitions() == 3 and rows_of(handed) == rows_of(frame)
+        assert handed.repartition("id").rdd.getNumPartitions() == 3 and rows_of(handed) == rows_of(frame)
         assert "InMemoryTableScan" in physical_plan(handed)
