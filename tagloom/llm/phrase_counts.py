@@ -2,15 +2,17 @@
 
 1. Shards learn by mail which of their words and pairs of neighbours are frequent in the whole corpus. A phrase is no
    more frequent than any pair in it, so all other pairs become boundaries, and no frequent phrase is lost.
-2. Each shard builds a bidirectional FM-index over its word ids, and extends intervals to list every phrase with its
-   count and the word, if any, that always extends it to the left or right. These are summed across shards by hash.
-3. For each frequent sum, one of the shards that hold the phrase is asked to spell it.
+2. Each shard builds a bidirectional FM-index over its word ids, and extends intervals to list every phrase. Most are
+   rare, which a second tally shows at five bytes each.
+3. For the others, the index gives the count and the word, if any, that always extends the phrase to the left or right.
+   These are summed across shards by hash, and one of the shards that hold a frequent phrase is asked to spell it.
 
-A larger corpus has more frequent pairs, so step 2 sends more records per word, but never more than a phrase has words.
+A larger corpus has more frequent pairs, so step 2 lists more phrases per word, but never more than a phrase has words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -54,7 +56,8 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, shard_bytes:
     """
     shards = Blocks(texts, shard_bytes)
     steps = _Steps(min_count, max_words, shards.n_blocks)
-    frequent = shards.answer(shards.visit(steps.tally), steps.keep_frequent)
+    short = shards.answer(shards.visit(steps.tally_words_and_pairs), steps.keep_frequent)
+    frequent = short.union(shards.answer(shards.revisit(short, steps.tally_longer_phrases), steps.keep_frequent))
     sums = shards.answer(shards.revisit(frequent, steps.count), steps.add_up)
     return shards.revisit(sums, steps.spell, "lang string, phrase string, a bigint, is_bound boolean")
 
@@ -80,12 +83,15 @@ class _Steps:
     max_words: int
     n_routes: int
 
-    def tally(self, shard: pa.Table) -> pa.Table:
+    def tally_words_and_pairs(self, shard: pa.Table) -> pa.Table:
         words = _read(shard)
         hashes = np.append(words.hashes, words.pair_hashes(np.flatnonzero(words.has_next)))
-        keys, counts = np.unique(self._keys(hashes), return_counts=True)
-        tallies = as_records(self._tally_type, tag=keys, n=np.minimum(counts, self.min_count))
-        return mailed(shard, keys >> np.uint64(32), tallies)
+        return self._tallies(shard, *np.unique(self._keys(hashes), return_counts=True))
+
+    def tally_longer_phrases(self, shard: pa.Table, mail: pa.Table) -> pa.Table:
+        by_length = [counts for _, counts in _counts_by_length(_read(shard), self._sieve(mail), self.max_words)]
+        longer = np.concatenate([np.empty(0, _COUNT), *by_length[3:]])
+        return self._tallies(shard, self._keys(longer["hash"]), longer["n"])
 
     def keep_frequent(self, mail: pa.Table) -> pa.Table:
         """Tags that collide are counted together, which can only keep more."""
@@ -97,17 +103,10 @@ class _Steps:
         return mailed(mail, senders[frequent], tallies["tag"][frequent])
 
     def count(self, shard: pa.Table, mail: pa.Table) -> pa.Table:
-        (routes, tags), words = opened(mail, np.uint32), _read(shard)
-        frequent = HashIndex(np.sort(scramble((routes << 32 | tags).view(np.uint64))))
-        is_frequent = frequent.positions(scramble(self._keys(words.hashes))) >= 0
-        is_linked = words.has_next & is_frequent & np.roll(is_frequent, -1)
-        pairs = words.pair_hashes(np.flatnonzero(is_linked))
-        is_linked[is_linked] = frequent.positions(scramble(self._keys(pairs))) >= 0
-
-        all_words = _single_counts(words.languages, words.starts, words.starts)
-        single_words = _single_counts(*(column[is_frequent] for column in (words.hashes, words.starts, words.ends)))
-        route_hashes, counts = zip(all_words, single_words, *_phrase_counts(words, is_linked, self.max_words))
-        return mailed(shard, np.concatenate(route_hashes) % np.uint64(self.n_routes), np.concatenate(counts))
+        is_frequent = self._sieve(mail)
+        route_hashes, counts = map(np.concatenate, zip(*_counts_by_length(_read(shard), is_frequent, self.max_words)))
+        wanted = np.flatnonzero(is_frequent(counts["hash"]) | (counts["length"] == 0))
+        return mailed(shard, route_hashes[wanted] % np.uint64(self.n_routes), counts.take(wanted))
 
     def add_up(self, mail: pa.Table) -> pa.Table:
         senders, counts = opened(mail, _COUNT)
@@ -138,6 +137,16 @@ class _Steps:
     def _tally_type(self) -> np.dtype:
         return np.dtype([("tag", np.uint32), ("n", np.min_scalar_type(self.min_count))])
 
+    def _tallies(self, shard: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        tallies = as_records(self._tally_type, tag=keys, n=np.minimum(counts, self.min_count))
+        return mailed(shard, keys >> np.uint64(32), tallies)
+
+    def _sieve(self, mail: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        """Tells which of some hashes the answers to a shard's tallies call frequent."""
+        routes, tags = opened(mail, np.uint32)
+        frequent = HashIndex(np.sort(scramble((routes << 32 | tags).view(np.uint64))))
+        return lambda hashes: frequent.positions(scramble(self._keys(hashes))) >= 0
+
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """The route of each hash above a tag of 32 bits."""
         return hashes // np.uint64(2**32 // self.n_routes + 1)
@@ -178,21 +187,27 @@ def _single_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return hashes[at], as_records(_COUNT, hash=hashes[at], n=np.bincount(codes), **places)
 
 
-def _phrase_counts(words: _Words, is_linked: np.ndarray, max_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2, a second hash and the count of every phrase within the runs of linked words."""
+def _counts_by_length(
+    words: _Words, is_frequent: Callable[[np.ndarray], np.ndarray], max_words: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 0, 1, ... words, a second hash and the count of every phrase that has only frequent words and pairs."""
+    is_kept = is_frequent(words.hashes)
+    yield _single_counts(words.languages, words.starts, words.starts)
+    yield _single_counts(words.hashes[is_kept], words.starts[is_kept], words.ends[is_kept])
+
+    is_linked = words.has_next & is_kept & np.roll(is_kept, -1)
+    is_linked[is_linked] = is_frequent(words.pair_hashes(np.flatnonzero(is_linked)))
     members = np.flatnonzero(is_linked | np.roll(is_linked, 1))
     codes, examples = _numbered(words.hashes.take(members))
     hash_of, run_ends = np.insert(words.hashes[members[examples]], 0, BOUNDARY), np.flatnonzero(~is_linked[members]) + 1
     index, positions = BidirectionalIndex(np.insert(codes + 1, run_ends, BOUNDARY)), np.insert(members, run_ends, 0)
-    counted = []
     for phrases in index.phrases(max_words):
         if len(phrases.words) > 1:
             hashes, firsts = [hash_of.take(ids) for ids in phrases.words], positions.take(index.locate(phrases))
             left, right = (hash_of.take(index.sole_neighbours(phrases, side)) for side in (LEFT, RIGHT))
             starts, ends = words.starts.take(firsts), words.ends.take(firsts + len(hashes) - 1)
             fields = {"n": phrases.counts, "start": starts, "length": ends - starts, "left": left, "right": right}
-            counted.append((scramble(sum(hashes)), as_records(_COUNT, hash=_phrase_hashes(hashes), **fields)))
-    return counted
+            yield scramble(sum(hashes)), as_records(_COUNT, hash=_phrase_hashes(hashes), **fields)
 
 
 def _phrase_hashes(word_hashes: list[np.ndarray]) -> np.ndarray:
