@@ -27,6 +27,9 @@ class Phrases(NamedTuple):
     firsts: tuple[np.ndarray, np.ndarray]
     counts: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Phrases:
+        return Phrases([own[rows] for own in self.words], tuple(own[rows] for own in self.firsts), self.counts[rows])
+
 
 class BidirectionalIndex:
     """Indexes runs of positive word ids, each closed by a `BOUNDARY`, which no phrase crosses."""

@@ -12,9 +12,11 @@ A larger corpus has more frequent pairs, so step 2 lists more phrases per word,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,26 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tagloom.llm.blocks import Blocks
-from tagloom.llm.bundles import as_records, mailed, opened, packed, unpacked
-from tagloom.llm.fm_index import BOUNDARY, LEFT, RIGHT, BidirectionalIndex
+from tagloom.llm.bundles import as_records, mailed, opened, unpacked
+from tagloom.llm.fm_index import BOUNDARY, LEFT, RIGHT, BidirectionalIndex, Phrases
 from tagloom.llm.sorting import HashIndex, runs, stable_order
-from tagloom.llm.words import (
-    byte_class,
-    concatenated_ranges,
-    hash_spans,
-    hash_words,
-    scramble,
-    slices,
-    utf8_bytes,
-    word_spans,
-)
+from tagloom.llm.words import byte_class, hash_spans, hash_words, scramble, slices, utf8_bytes, word_spans
 
 # No phrase crosses one of the first characters, and words consist of all but those, spaces and tabs.
 PIECE_END, WORD = r"[.,;:!?\x0A-\x0D]", r"[^.,;:!?\x0A-\x0D\x20\x09]"
 
 # One place in a shard's bytes where a phrase stands.
-_PLACE = [("start", np.int32), ("length", np.int32)]
-_COUNT = np.dtype([("hash", np.uint64), *_PLACE, ("n", np.int32), ("left", np.uint64), ("right", np.uint64)])
+_PLACE = [("start", np.int32), ("n_words", np.uint8)]
+_COUNT = np.dtype([("hash", np.uint64), *_PLACE, ("n", np.int32), ("left", np.uint32), ("right", np.uint32)])
 _SUM = np.dtype([*_PLACE, ("n", np.int64), ("is_bound", np.bool_)])
 _READING_BYTES = 2**19
 
@@ -52,7 +45,7 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, shard_bytes:
 
     `texts` has doc_id, text and a lang that is not null. The empty phrase counts all words. A phrase of several words
     `is_bound` if one and the same word always stands to its left, or always to its right. Words and phrases are told
-    apart by 64-bit hashes, phrases also by their route.
+    apart by 64-bit hashes, phrases also by their route, and the neighbours of one phrase by 31 bits.
     """
     shards = Blocks(texts, shard_bytes)
     steps = _Steps(min_count, max_words, shards.n_blocks)
@@ -63,10 +56,9 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, shard_bytes:
 
 
 class _Words(NamedTuple):
-    """The words of a shard: their bytes, a hash that includes their language, and whether their piece goes on."""
+    """The words of a shard: their first byte, a hash that includes their language, and whether their piece goes on."""
 
     starts: np.ndarray
-    ends: np.ndarray
     languages: np.ndarray
     hashes: np.ndarray
     has_next: np.ndarray
@@ -75,6 +67,33 @@ class _Words(NamedTuple):
         return _phrase_hashes([self.hashes.take(firsts), self.hashes.take(firsts + 1)])
 
 
+class _Runs:
+    """The FM-index over the runs of a shard in which every word and every pair of neighbours is frequent."""
+
+    def __init__(self, words: _Words, is_frequent: Callable[[np.ndarray], np.ndarray]):
+        self.is_kept = is_frequent(words.hashes)
+        is_linked = words.has_next & self.is_kept & np.roll(self.is_kept, -1)
+        is_linked[is_linked] = is_frequent(words.pair_hashes(np.flatnonzero(is_linked)))
+        members = np.flatnonzero(is_linked | np.roll(is_linked, 1))
+        (codes, examples), run_ends = _numbered(words.hashes.take(members)), np.flatnonzero(~is_linked[members]) + 1
+        self._hash_of = np.insert(words.hashes[members[examples]], 0, BOUNDARY)
+        self._tag_of = np.insert(self._hash_of[1:].astype(np.uint32) | 1, 0, BOUNDARY)
+        self._starts = np.insert(words.starts.take(members), run_ends, 0)
+        self._index = BidirectionalIndex(np.insert(codes + 1, run_ends, BOUNDARY))
+
+    def phrases(self, min_words: int, max_words: int) -> Iterator[tuple[Phrases, list[np.ndarray]]]:
+        """Length by length, all phrases with the hashes of their words."""
+        for phrases in islice(self._index.phrases(max_words), min_words - 1, None):
+            yield phrases, list(map(self._hash_of.take, phrases.words))
+
+    def counts(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """A second hash of each phrase, which picks its route, and its record."""
+        hashes, starts = list(map(self._hash_of.take, phrases.words)), self._starts.take(self._index.locate(phrases))
+        left, right = (self._tag_of.take(self._index.sole_neighbours(phrases, side)) for side in (LEFT, RIGHT))
+        fields = {"n": phrases.counts, "start": starts, "n_words": len(hashes), "left": left, "right": right}
+        return scramble(sum(hashes)), as_records(_COUNT, hash=_phrase_hashes(hashes), **fields)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The functions that run in tasks."""
@@ -89,9 +108,10 @@ class _Steps:
         return self._tallies(shard, *np.unique(self._keys(hashes), return_counts=True))
 
     def tally_longer_phrases(self, shard: pa.Table, mail: pa.Table) -> pa.Table:
-        by_length = [counts for _, counts in _counts_by_length(_read(shard), self._sieve(mail), self.max_words)]
-        longer = np.concatenate([np.empty(0, _COUNT), *by_length[3:]])
-        return self._tallies(shard, self._keys(longer["hash"]), longer["n"])
+        words = _read(shard)
+        longer = list(_Runs(words, self._sieve(mail)).phrases(3, self.max_words))
+        hashes = np.concatenate([words.hashes[:0], *(_phrase_hashes(own) for _, own in longer)])
+        return self._tallies(shard, self._keys(hashes), np.concatenate([[], *(own.counts for own, _ in longer)]))
 
     def keep_frequent(self, mail: pa.Table) -> pa.Table:
         """Tags that collide are counted together, which can only keep more."""
@@ -103,10 +123,14 @@ class _Steps:
         return mailed(mail, senders[frequent], tallies["tag"][frequent])
 
     def count(self, shard: pa.Table, mail: pa.Table) -> pa.Table:
-        is_frequent = self._sieve(mail)
-        route_hashes, counts = map(np.concatenate, zip(*_counts_by_length(_read(shard), is_frequent, self.max_words)))
-        wanted = np.flatnonzero(is_frequent(counts["hash"]) | (counts["length"] == 0))
-        return mailed(shard, route_hashes[wanted] % np.uint64(self.n_routes), counts.take(wanted))
+        words, is_frequent = _read(shard), self._sieve(mail)
+        indexed = _Runs(words, is_frequent)
+        counted = [_single_counts(words.languages, words.starts, n_words=0)]
+        counted.append(_single_counts(words.hashes[indexed.is_kept], words.starts[indexed.is_kept], n_words=1))
+        for phrases, word_hashes in indexed.phrases(2, self.max_words):
+            counted.append(indexed.counts(phrases.take(np.flatnonzero(is_frequent(_phrase_hashes(word_hashes))))))
+        route_hashes, counts = map(np.concatenate, zip(*counted))
+        return mailed(shard, route_hashes % np.uint64(self.n_routes), counts)
 
     def add_up(self, mail: pa.Table) -> pa.Table:
         senders, counts = opened(mail, _COUNT)
@@ -117,21 +141,19 @@ class _Steps:
             return np.bincount(codes, (neighbours != neighbours[examples][codes]) | (neighbours == BOUNDARY)) == 0
 
         is_bound, places = is_sole(counts["left"]) | is_sole(counts["right"]), counts.take(examples)
-        sums = as_records(_SUM, start=places["start"], length=places["length"], n=totals, is_bound=is_bound)
+        sums = as_records(_SUM, start=places["start"], n_words=places["n_words"], n=totals, is_bound=is_bound)
         return mailed(mail, senders[examples][totals >= self.min_count], sums[totals >= self.min_count])
 
     def spell(self, shard: pa.Table, mail: pa.Table) -> pa.Table:
         (langs, texts), sums = _in_fixed_order(shard), unpacked(mail["records"], _SUM)
-        data, offsets = utf8_bytes(texts)
-        written = packed(data[concatenated_ranges(sums["start"], sums["length"])], sums["length"]).cast(pa.string())
-        return pa.table(
-            {
-                "lang": langs.take(np.searchsorted(offsets, sums["start"], "right") - 1),
-                "phrase": pc.replace_substring_regex(written, r"[\x20\x09]+", " "),
-                "a": sums["n"].copy(),
-                "is_bound": sums["is_bound"].copy(),
-            }
-        )
+        (data, offsets), word = utf8_bytes(texts), re.compile(f"{WORD}+".encode())
+        rows = np.searchsorted(offsets, sums["start"], "right") - 1
+        phrases = [
+            b" ".join(match[0] for match in islice(word.finditer(data.data, start, text_end), n_words))
+            for (start, n_words), text_end in zip(sums[["start", "n_words"]].tolist(), offsets[rows + 1].tolist())
+        ]
+        spelled = {"lang": langs.take(rows), "phrase": pa.array(phrases, pa.string())}
+        return pa.table(spelled | {"a": sums["n"].copy(), "is_bound": sums["is_bound"].copy()})
 
     @property
     def _tally_type(self) -> np.dtype:
@@ -168,7 +190,7 @@ def _read(shard: pa.Table) -> _Words:
         opens_piece = np.zeros(len(starts) + 1, np.bool_)
         opens_piece[bounds] = opens_piece[np.searchsorted(starts, np.flatnonzero(byte_class(data, PIECE_END)))] = True
         hashes = hash_spans(data, starts, lengths) ^ languages
-        parts.append((n_read + starts, n_read + starts + lengths, languages, hashes, ~opens_piece[1:]))
+        parts.append((n_read + starts, languages, hashes, ~opens_piece[1:]))
         n_read += len(data)
     return _Words(*map(np.concatenate, zip(*parts)))
 
@@ -181,33 +203,9 @@ def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, order[firsts + (hashes[order[firsts]] >> np.uint64(32)).view(np.int64) % counts]
 
 
-def _single_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _single_counts(hashes: np.ndarray, starts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     codes, at = _numbered(hashes)
-    places = {"start": starts[at], "length": ends[at] - starts[at]}
-    return hashes[at], as_records(_COUNT, hash=hashes[at], n=np.bincount(codes), **places)
-
-
-def _counts_by_length(
-    words: _Words, is_frequent: Callable[[np.ndarray], np.ndarray], max_words: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 0, 1, ... words, a second hash and the count of every phrase that has only frequent words and pairs."""
-    is_kept = is_frequent(words.hashes)
-    yield _single_counts(words.languages, words.starts, words.starts)
-    yield _single_counts(words.hashes[is_kept], words.starts[is_kept], words.ends[is_kept])
-
-    is_linked = words.has_next & is_kept & np.roll(is_kept, -1)
-    is_linked[is_linked] = is_frequent(words.pair_hashes(np.flatnonzero(is_linked)))
-    members = np.flatnonzero(is_linked | np.roll(is_linked, 1))
-    codes, examples = _numbered(words.hashes.take(members))
-    hash_of, run_ends = np.insert(words.hashes[members[examples]], 0, BOUNDARY), np.flatnonzero(~is_linked[members]) + 1
-    index, positions = BidirectionalIndex(np.insert(codes + 1, run_ends, BOUNDARY)), np.insert(members, run_ends, 0)
-    for phrases in index.phrases(max_words):
-        if len(phrases.words) > 1:
-            hashes, firsts = [hash_of.take(ids) for ids in phrases.words], positions.take(index.locate(phrases))
-            left, right = (hash_of.take(index.sole_neighbours(phrases, side)) for side in (LEFT, RIGHT))
-            starts, ends = words.starts.take(firsts), words.ends.take(firsts + len(hashes) - 1)
-            fields = {"n": phrases.counts, "start": starts, "length": ends - starts, "left": left, "right": right}
-            yield scramble(sum(hashes)), as_records(_COUNT, hash=_phrase_hashes(hashes), **fields)
+    return hashes[at], as_records(_COUNT, hash=hashes[at], n=np.bincount(codes), start=starts[at], n_words=n_words)
 
 
 def _phrase_hashes(word_hashes: list[np.ndarray]) -> np.ndarray:
