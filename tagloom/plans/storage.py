@@ -55,12 +55,10 @@ def stored(frame: DataFrame) -> DataFrame:
 @contextmanager
 def stored_briefly(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `stored`, for the length of a block. The table gets a new folder, which is removed afterwards."""
-    spark, path = frame.sparkSession, new_folder(frame.sparkSession, "table")
-    frame.write.partitionBy(*partition_by).parquet(path)
-    try:
-        yield spark.read.schema(frame.schema).parquet(path)
-    finally:
-        files.remove_folder(spark, path)
+    spark = frame.sparkSession
+    with files.scratch_folder(spark, shared_folder(spark)) as folder:
+        frame.write.partitionBy(*partition_by).parquet(f"{folder}/table")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/table")
 
 
 @contextmanager

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,9 +68,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name in `parent`, which is removed again at the end of a block."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

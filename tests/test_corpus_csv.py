@@ -88,8 +88,9 @@ def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_di
     assert sum(fields == ["2", "b", ""] for _, _, _, _, fields, _, _ in whole) == 2 * 99
     monkeypatch.setattr(corpus_csv, "MAX_UNSPLIT_BYTES", 0)
     tiny_splits = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
-    for settings in (tiny_splits, tiny_splits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert rows_of(read_records(session_with(spark, settings), str(tmp_path))) == whole
+    # Some splits then fit into one batch, and others take several.
+    tiny_splits["spark.sql.execution.arrow.maxRecordsPerBatch"] = 12
+    assert rows_of(read_records(session_with(spark, tiny_splits), str(tmp_path))) == whole
 
 
 def test_every_delivered_file_gets_one_ledger_row_in_a_batch_and_in_a_stream(spark, tmp_path, monkeypatch):
