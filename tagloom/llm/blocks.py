@@ -17,7 +17,12 @@ from tagloom.llm.bundles import MAIL_SCHEMA
 
 BLOCK_BYTES = 6 * 2**20
 
-_BLOCKS_PER_TASK, _ROW_BYTES = 16, 32
+_BLOCKS_PER_TASK, _ROW_BYTES, _RECORD_BYTES = 16, 32, 16
+
+
+def blocks_for(n_bytes: int, block_bytes: int) -> int:
+    """A hash that every block holds brings its route a record from each. Blocks grow before those outweigh one."""
+    return min(math.ceil(n_bytes / block_bytes), math.isqrt(n_bytes // _RECORD_BYTES))
 
 
 class Blocks:
@@ -30,7 +35,7 @@ class Blocks:
     def __init__(self, texts: DataFrame, block_bytes: int = BLOCK_BYTES):
         n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        self.n_blocks = max(cores, math.ceil(n_bytes / block_bytes))
+        self.n_blocks = max(cores, blocks_for(n_bytes, block_bytes))
         self._n_tasks = max(min(self.n_blocks, 8 * cores), self.n_blocks // _BLOCKS_PER_TASK)
         self._blocks = self._routed(texts.withColumn("route", F.pmod(F.xxhash64("*"), F.lit(self.n_blocks))))
 

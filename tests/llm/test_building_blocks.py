@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagloom.cli import all_jobs, build_parser
 from tagloom.llm import jobs
+from tagloom.llm.blocks import BLOCK_BYTES, blocks_for
 from tagloom.llm.bundles import bundled, unpacked
 from tagloom.llm.components import LINK_SCHEMA, connected_components
 from tagloom.llm.sorting import HashIndex, stable_order
@@ -57,6 +58,11 @@ def test_keys_are_ordered_found_and_bundled(keys, others):
     assert unpacked(bundles["records"], np.int64).tolist() == stable_order(array).tolist()
 
 
+def test_blocks_grow_only_once_the_mail_for_one_common_hash_would_outweigh_them():
+    assert blocks_for(10**5 * BLOCK_BYTES, BLOCK_BYTES) == 10**5
+    assert blocks_for(10**14, BLOCK_BYTES) == 2_500_000
+
+
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     session = session_with(spark, plain | {"spark.sql.shuffle.partitions": 16})
