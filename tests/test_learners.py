@@ -179,6 +179,33 @@ def test_a_label_gets_the_same_trees_whatever_the_other_labels_and_the_shards(sp
     assert scores_of(learner.fit(apart), apart)[:, 1] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("rows_per_task", [N_ROWS, 70])
+def test_subtracted_and_joint_histograms_give_the_same_trees(spark, monkeypatch, rows_per_task):
+    # Uneven weights rule out ties between cuts, and the third feature has no partner.
+    rows = training_set(spark, SPARSE[:, :0], DENSE[:, :3], weights=np.random.default_rng(4).uniform(1, 2, N_ROWS))
+    learner = BoostedTrees(n_trees=3, max_depth=3, n_bins=6)
+    expected = scores_of(learner.fit(rows), rows)
+    monkeypatch.setattr(boosting, "MIN_ROWS_TO_SUBTRACT", 1)
+    monkeypatch.setattr(boosting, "_ROWS_PER_JOINT_CELL", 0)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+    assert scores_of(learner.fit(rows), rows) == pytest.approx(expected, abs=1e-9)
+
+
+def test_more_trees_on_one_shard_take_no_more_spark_jobs(spark):
+    rows, context = training_set(spark, SPARSE[:, :0]), spark.sparkContext
+
+    def n_jobs(n_trees):
+        context.setLocalProperty("spark.jobGroup.id", f"{n_trees} trees")
+        try:
+            BoostedTrees(n_trees=n_trees).fit(rows)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(f"{n_trees} trees"))
+
+    assert 0 < n_jobs(3) == n_jobs(1)
+
+
 def test_trees_learn_a_pattern_that_no_line_separates(spark):
     points = np.random.default_rng(2).normal(size=(1_200, 2))
     ring = (np.linalg.norm(points, axis=1) < 1)[:, None]
