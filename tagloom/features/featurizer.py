@@ -26,6 +26,7 @@ from tagloom.plans.bounded import broadcast_weights
 from tagloom.plans.joins import look_up
 from tagloom.plans.running import running_totals
 from tagloom.plans.storage import stored
+from tagloom.session import in_small_batches
 
 _TEXT_COLUMNS = {"full": "clean_text", "minimal": "minimal_text"}
 
@@ -77,7 +78,11 @@ class Preparer:
     encoder: Encoder | None = None
 
     def prepare(self, docs: DataFrame, *specs: FeatureSpec) -> DataFrame:
-        """Replace `text` by those of clean_text, minimal_text and embedding that the specs need."""
+        """Replace `text` by those of clean_text, minimal_text and embedding that the specs need.
+
+        These steps, and all that follow on the result, take the documents in small batches.
+        """
+        docs = in_small_batches(docs)
         needed = sorted({_TEXT_COLUMNS[spec.text] for spec in specs if spec.text})
         if "clean_text" in needed:
             if self.cleaner is None:

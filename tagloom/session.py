@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Tokenising a batch takes many times its size, in each of the Python workers that a task chains.
+TEXT_BATCH_BYTES = 2 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,3 +48,14 @@ def in_session(frame: DataFrame, sibling: SparkSession) -> DataFrame:
         return sibling.table(f"{sibling.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
         sibling.catalog.dropGlobalTempView(name)
+
+
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The same rows in a session that hands them to Python in batches of `TEXT_BATCH_BYTES`.
+
+    A batch size that the caller has set holds, and a stream stays in the session that manages its queries.
+    """
+    spark = frame.sparkSession
+    if frame.isStreaming or spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        return frame
+    return in_session(frame, session_with(spark, {_BATCH_BYTES_SETTING: TEXT_BATCH_BYTES}))
