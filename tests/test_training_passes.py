@@ -1,11 +1,12 @@
-"""What a pass over a training set may cost the driver."""
+"""What a pass over a training set may cost the driver and the executors."""
 
 import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tagloom.plans import blocks
+from tagloom.plans import blocks, storage
 
 
 @pytest.fixture
@@ -35,3 +36,19 @@ def test_tasks_without_rows_add_nothing(spark, monkeypatch):
     with blocks.Blocks(spark.range(0, 80, 1, 8).where("id >= 65"), len) as packed:
         [total] = packed.total(lambda n_rows, _: (np.full((3, 2), n_rows),))
     assert total.tolist() == [[15, 15]] * 3
+
+
+def test_large_blocks_are_stored_in_small_rows_and_come_back_whole(spark, monkeypatch):
+    widest = []
+
+    def checkpoint(frame):
+        stored = storage.checkpoint(frame)
+        widest.append(stored.agg(F.max(F.length("value"))).first()[0])
+        return stored
+
+    monkeypatch.setattr(blocks, "checkpoint", checkpoint)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
+    with blocks.Blocks(spark.range(0, 50_000, 1, 2), lambda batch: np.arange(300_001) * len(batch)) as packed:
+        total, [n_blocks] = packed.total(lambda block, _: (block, np.ones(1)))
+    assert n_blocks > 2 and np.array_equal(total, np.arange(300_001) * 50_000)
+    assert max(widest) < 2**18
