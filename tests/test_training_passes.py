@@ -3,9 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.features.vectors import Shape, backward, feature_block
+from tagloom.learning import linear
+from tagloom.learning.base import TrainingSet
 from tagloom.plans import blocks, storage
 
 
@@ -52,3 +56,29 @@ def test_large_blocks_are_stored_in_small_rows_and_come_back_whole(spark, monkey
         total, [n_blocks] = packed.total(lambda block, _: (block, np.ones(1)))
     assert n_blocks > 2 and np.array_equal(total, np.arange(300_001) * 50_000)
     assert max(widest) < 2**18
+
+
+def test_a_pass_fills_all_cores_in_its_last_wave_too(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    with blocks.Blocks(spark.range(0, 10 * cores + 1, 1, 1), len) as packed:
+        [total] = packed.total(lambda n_rows, _: (np.array([n_rows, 1]),))
+    assert total.tolist() == [10 * cores + 1, 2 * cores]
+
+
+def test_training_rows_are_dealt_out_in_single_precision(spark, monkeypatch):
+    monkeypatch.setattr(linear, "Blocks", lambda rows, _: rows)
+    rows = spark.range(1).toDF("row_id").withColumns({"weights": F.array(F.lit(0.1)), "dense": F.array(F.lit(0.7))})
+    dealt = linear.training_blocks(TrainingSet(rows, Shape(1, 1), 0))
+    assert dealt.dtypes == [("weights", "array<float>"), ("dense", "array<float>")]
+    assert tuple(dealt.first()) == ([float(np.float32(0.1))], [float(np.float32(0.7))])
+
+
+def test_the_gradient_of_a_block_is_built_without_a_copy(traced_memory):
+    batch = pa.record_batch({"indices": [[0, 7], [7]], "weights": [[1.0, 2.0], [3.0]], "dense": [[4.0], [5.0]]})
+    block = feature_block(batch, 20_000, 1)
+    tracemalloc.clear_traces()
+    gradient = backward(block, np.ones((2, 50), np.float32))
+    assert traced_memory()[1] < 1.5 * gradient.nbytes
+    assert gradient[[0, 7, -2, -1], 0].tolist() == [1, 5, 9, 2] and np.count_nonzero(gradient) == 4 * 50
