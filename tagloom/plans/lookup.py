@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from tagloom.functions.tokens import Tokens, TokenSource, count_pairs
 from tagloom.plans.bounded import collect_if_small
 from tagloom.plans.storage import checkpoint
+from tagloom.session import in_small_batches
 
 Kernel = Callable[[Tokens, pa.Table], pa.Array]
 
@@ -56,7 +57,11 @@ class WordTable:
         return None if table is None else self.frame.sparkSession.sparkContext.broadcast(self._prepare(table))
 
     def look_up(self, docs: DataFrame, name: str, source: TokenSource, kernel: Kernel, result_type: str) -> DataFrame:
-        """Add the column `name` = `kernel(tokens, rows of this table)`; the rows may hold repeats."""
+        """Add the column `name` = `kernel(tokens, rows of this table)`; the rows may hold repeats.
+
+        This step, and all that follow on the result, take the documents in small batches.
+        """
+        docs = in_small_batches(docs)
         if self._broadcast is not None:
             return docs.withColumn(name, broadcast_lookup(self._broadcast, source, kernel, result_type))
         (text, tokenize), prepare = source, self._prepare

@@ -1,6 +1,7 @@
 """Documents reach Python in batches of bounded size, however large their partitions are."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.features.featurizer import WORDS, Preparer
@@ -43,3 +44,11 @@ def test_a_batch_size_that_the_caller_has_set_holds(spark):
 def test_a_saved_model_scores_in_small_batches(spark, awkward_dir):
     scored = Inputs(spark, awkward_dir).saved_model().score(long_docs(spark).withColumn("raw", F.col("text")))
     assert largest_batch(scored.select("raw", "scores")) < 3 * MB
+
+
+@pytest.mark.parametrize("step", ["clean", "embed"])
+def test_cleaning_and_embedding_take_small_batches_without_a_preparer(spark, awkward_dir, step):
+    inputs, docs = Inputs(spark, awkward_dir), long_docs(spark)
+    result = inputs.cleaner.clean(docs) if step == "clean" else inputs.encoder.embed(docs, docs["text"])
+    assert largest_batch(result) < 3 * MB
+    assert spark.conf.get(SETTING, None) is None
