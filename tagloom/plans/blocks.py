@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from operator import itemgetter
 from types import SimpleNamespace
 from typing import Any
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
+from tagloom.plans.parallel import return_freed_memory
 from tagloom.plans.storage import checkpoint
 
 Block = SimpleNamespace
@@ -54,11 +56,11 @@ def _joined(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Reco
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def _pieces(block: Block) -> pa.RecordBatch:
-    whole = memoryview(pickle.dumps(block, pickle.HIGHEST_PROTOCOL))
-    starts = range(0, len(whole), PIECE_BYTES)
-    pieces = pa.array([whole[start : start + PIECE_BYTES] for start in starts], pa.binary())
-    return pa.record_batch({"value": pieces, "is_last": [start == starts[-1] for start in starts]})
+def _pieces(block: Block) -> Iterator[pa.RecordBatch]:
+    whole = pickle.dumps(block, pickle.HIGHEST_PROTOCOL)
+    for start in range(0, len(whole), PIECE_BYTES):
+        end = start + PIECE_BYTES
+        yield pa.record_batch({"value": pa.array([whole[start:end]], pa.binary()), "is_last": [end >= len(whole)]})
 
 
 def _assembled(pieces: Iterable[Row]) -> Iterator[Block]:
@@ -68,6 +70,7 @@ def _assembled(pieces: Iterable[Row]) -> Iterator[Block]:
         if is_last:
             block, waiting = pickle.loads(b"".join(waiting)), []
             yield block
+    return_freed_memory()
 
 
 def _add(parts: Iterator[Sums]) -> Sums | None:
@@ -110,7 +113,9 @@ class Blocks:
         dealt = rows.repartition(self._n_tasks) if self.n_rows > MAX_ROWS_PER_TASK else rows.coalesce(self._n_tasks)
 
         def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_pieces, map(pack, _joined(batches, BLOCK_BYTES)))
+            yield from chain.from_iterable(map(_pieces, map(pack, _joined(batches, BLOCK_BYTES))))
+            # Workers are reused for any step, so in time all of them would hold what packing has taken.
+            return_freed_memory()
 
         # A lost executor's blocks are read back from the checkpoint instead of being cleaned and vectorised again.
         pieces = checkpoint(dealt.mapInArrow(pack_all, "value binary, is_last boolean"))

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +60,14 @@ def driver_memory(n_bytes: int) -> Iterator[None]:
     try:
         yield
     finally:
-        _return_freed_memory()
+        return_freed_memory()
         with _released:
             _reservations.remove(n_bytes)
             _released.notify_all()
 
 
-def _return_freed_memory() -> None:
-    """The GNU C library keeps freed memory for the thread that used it, so fits in other threads would add to it."""
+def return_freed_memory() -> None:
+    """Arrow and the GNU C library keep freed memory where it was used, so other threads and workers would add to it."""
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(ctypes.c_size_t(0))

@@ -82,3 +82,12 @@ def test_the_gradient_of_a_block_is_built_without_a_copy(traced_memory):
     gradient = backward(block, np.ones((2, 50), np.float32))
     assert traced_memory()[1] < 1.5 * gradient.nbytes
     assert gradient[[0, 7, -2, -1], 0].tolist() == [1, 5, 9, 2] and np.count_nonzero(gradient) == 4 * 50
+
+
+def test_workers_hand_back_the_memory_of_packing_and_of_reading_blocks(spark, monkeypatch):
+    n_calls = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(blocks, "return_freed_memory", lambda: n_calls.add(1))
+    with blocks.Blocks(spark.range(0, 10, 1, 2), len) as packed:
+        assert n_calls.value == 2
+        packed.total(lambda n_rows, _: (np.array([n_rows]),))
+    assert n_calls.value == 4
