@@ -33,25 +33,34 @@ def sparse_matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_r
 
     Rows of similar length are padded to the same length, which turns a sparse product into batched BLAS calls.
     """
-    lengths = np.bincount(rows, minlength=n_rows)
+    return _padded(np.bincount(rows, minlength=n_rows), _narrowed(columns), values)
+
+
+def transposed_matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> SimpleNamespace:
+    """The transpose of the matrix with these cells, laid out for `multiply`."""
+    lengths = np.bincount(columns, minlength=n_columns)
+    order = np.argsort(_narrowed(columns), kind="stable")
+    rows, values = _narrowed(rows)[order], values[order]
+    del order
+    return _padded(lengths, rows, values)
+
+
+def _narrowed(positions: np.ndarray) -> np.ndarray:
+    return positions.astype(np.min_scalar_type(positions.max(initial=0)))
+
+
+def _padded(lengths: np.ndarray, columns: np.ndarray, values: np.ndarray) -> SimpleNamespace:
     starts = np.cumsum(lengths) - lengths
     # Lengths are rounded up to three significant bits, so padding adds at most a quarter.
     steps = 1 << np.maximum(np.frexp(lengths)[1] - 3, 0)
     widths = -(-lengths // steps) * steps
-    columns = columns.astype(np.min_scalar_type(columns.max(initial=0)))
     groups = []
     for width in np.unique(widths[widths > 0]):
         members = np.flatnonzero(widths == width)
         is_real = np.arange(width) < lengths[members, None]
         cells = starts[members, None] + np.arange(width) * is_real
         groups.append((members, columns[cells], values[cells] * is_real))
-    return SimpleNamespace(n_rows=n_rows, groups=groups)
-
-
-def transposed_matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> SimpleNamespace:
-    """The transpose of the matrix with these cells, laid out for `multiply`."""
-    order = np.argsort(columns.astype(np.min_scalar_type(n_columns)), kind="stable")
-    return sparse_matrix(columns[order], rows[order], values[order], n_columns)
+    return SimpleNamespace(n_rows=len(lengths), groups=groups)
 
 
 def multiply(sparse: SimpleNamespace, dense: np.ndarray, dtype: type = np.float32) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Sparse products inside a task."""
 
+import tracemalloc
+
 import numpy as np
 
 from tagloom.plans import matrices
@@ -19,3 +21,18 @@ def test_a_matrix_stored_by_columns_is_not_copied_for_every_step_of_a_product(mo
     sparse = matrices.sparse_matrix(*np.nonzero(left), left[left != 0], len(left))
     assert np.allclose(matrices.multiply(sparse, right.view(Watched), np.float64), left @ right)
     assert not any(copies)
+
+
+def test_transposing_takes_little_more_memory_than_the_cells_themselves():
+    rng = np.random.default_rng(5)
+    matrix = rng.random((1_000, 600), np.float32) * (rng.random((1_000, 600)) < np.linspace(0, 1, 600))
+    cells = (*np.nonzero(matrix), matrix[matrix != 0])
+    per_row = rng.random((1_000, 3))
+    assert np.allclose(matrices.multiply(matrices.transposed_matrix(*cells, 600), per_row), matrix.T @ per_row)
+    tracemalloc.start()
+    try:
+        matrices.transposed_matrix(*cells, 600)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sum(array.nbytes for array in cells)
