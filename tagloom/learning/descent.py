@@ -95,10 +95,10 @@ def minimize(
         for position, value, gradient in zip(positions, values.tolist(), np.ascontiguousarray(gradients.T)):
             # A view would keep the gradients of the whole pass alive for as long as one descent holds its own.
             descents[position].advance(value, gradient.copy())
-    logger.log(
-        logging.WARNING if positions else logging.INFO,
-        "%d of %d fits converged in %d passes",
-        len(descents) - len(positions),
-        len(descents),
-        n_passes,
-    )
+    log_convergence(len(descents), len(positions), n_passes)
+
+
+def log_convergence(n_descents: int, n_open: int, n_passes: int) -> None:
+    """Report how a run of descents ended; as a warning if some ran out of passes."""
+    level = logging.WARNING if n_open else logging.INFO
+    logger.log(level, "%d of %d fits converged in %d passes", n_descents - n_open, n_descents, n_passes)

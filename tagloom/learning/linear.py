@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tagloom.features.vectors import FEATURE_COLUMNS, backward, feature_block, forward, in_single_precision, squared
 from tagloom.learning.base import TrainingSet, log_odds, sigmoid
 from tagloom.learning.descent import Descent, minimize
+from tagloom.learning.distributed_descent import minimize_on_executors
 from tagloom.plans.blocks import Block, Blocks, Sums
 from tagloom.plans.bounded import broadcast_weights
 from tagloom.plans.matrices import multiply, sparse_matrix, to_cells, to_lists, to_matrix
@@ -27,6 +28,10 @@ from tagloom.plans.parallel import driver_memory
 C_GRID = (0.01, 0.1, 0.5, 1.0, 5.0, 10.0)
 # A pass broadcasts this many weights at most, 64 MB; further problems wait for passes of their own.
 MAX_WEIGHTS_PER_PASS = 2**24
+# Few rows take few passes, and few weights make small gradients. Within either bound the driver takes the steps,
+# which saves a shuffle a pass; beyond both, the executors do.
+FEW_ROWS = 20_000
+FEW_WEIGHTS = 2**14
 
 # The preconditioner assumes that about this many negatives per positive end up near the boundary,
 # and damps the resulting diagonal of the Hessian (Hsia, Chiang and Lin, 2018).
@@ -158,7 +163,9 @@ def _solve_together(
     loss_of = loss.of
 
     def data_term(block: Block, parameters: tuple) -> Sums:
-        points, open_labels, open_folds, open_costs = parameters
+        positions, points = parameters
+        columns = varied[positions]
+        open_labels, open_folds, open_costs = labels[columns], folds[columns], costs[:, columns].astype(np.float32)
         is_held = block.target[:, open_labels]
         signs = np.where(is_held, np.float32(1), np.float32(-1))
         weights = _row_weights(block, open_labels, open_folds) * np.where(is_held, *open_costs)
@@ -166,18 +173,24 @@ def _solve_together(
         return (weights * losses).sum(axis=0, dtype=np.float64), backward(block, weights * signs * slopes)
 
     def objective(positions: list[int], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        columns = varied[positions]
-        parameters = (points, labels[columns], folds[columns], costs[:, columns].astype(np.float32))
-        values, gradients = blocks.total(data_term, parameters)
-        gradients[:-1] += points[:-1]
-        return values + np.square(points[:-1]).sum(axis=0, dtype=np.float64) / 2, gradients
-
-    minimize(descents, objective, max_iter)
-    for column, descent in zip(varied, descents):
-        coefficients[:, column] = descent.best
+        return _penalised(points, *blocks.total(data_term, (positions, points)))
+
+    if blocks.n_rows > FEW_ROWS and len(descents) * len(coefficients) > FEW_WEIGHTS:
+        minimisers = minimize_on_executors(descents, blocks, data_term, _penalised, max_iter)
+    else:
+        minimize(descents, objective, max_iter)
+        minimisers = [descent.best for descent in descents]
+    for column, minimiser in zip(varied, minimisers):
+        coefficients[:, column] = minimiser
     return coefficients
 
 
+def _penalised(points: np.ndarray, values: np.ndarray, gradients: np.ndarray) -> Sums:
+    """Add half the squared weights to the summed losses, and their derivative to the gradients."""
+    gradients[:-1] += points[:-1]
+    return values + np.square(points[:-1]).sum(axis=0, dtype=np.float64) / 2, gradients
+
+
 def _row_weights(block: Block, labels: np.ndarray, held_out_folds: np.ndarray) -> np.ndarray:
     return block.weight if block.folds is None else block.weight * (block.folds[:, labels] != held_out_folds)
 

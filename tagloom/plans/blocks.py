@@ -3,14 +3,15 @@
 The rows stay on the executors as cached blocks of NumPy arrays. A pass broadcasts the current parameters and
 has every task add up its blocks' contributions. Those sums are cut into slices, which the executors merge in
 a tree, so the driver receives one sum of model size however many tasks there are. The passes run on an RDD,
-which spares them a query plan and a conversion of all blocks each.
+which spares them a query plan and a conversion of all blocks each. For fits of many passes, `sliced_total`
+leaves both the parameters and the sums on the executors.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from operator import itemgetter
@@ -148,6 +149,34 @@ class Blocks:
         totals = [_add(arrays for key, arrays in received if key[1] == slice_no) for slice_no in range(n_slices)]
         return tuple(map(np.concatenate, zip(*totals)))
 
+    def per_slice(self, items: Sequence) -> RDD:
+        """(slice number, item) pairs, partitioned like the result of `sliced_total`."""
+        return self._context.parallelize(list(enumerate(items)), len(items)).partitionBy(len(items))
+
+    def sliced_total(self, contribution: Callable[[Block, Any], Sums], request: RDD, n_slices: int) -> RDD:
+        """Like `total`, but as (slice number, sums) pairs that stay on the executors, at most one a partition.
+
+        `request` has one partition with one pair: the slice that each column of the sums goes to, and the parameters.
+        """
+
+        def add_blocks(task: int, pairs: Iterator[tuple[Block, tuple]]) -> Iterator[_Slice]:
+            if first := next(pairs, None):
+                slice_nos, parameters = first[1]
+                sums = _add(contribution(block, parameters) for block, _ in chain([first], pairs))
+                for slice_no in np.unique(slice_nos).tolist():
+                    yield (task, slice_no), tuple(array[..., slice_nos == slice_no] for array in sums)
+
+        def add_senders(pairs: Iterator[tuple[int, _Slice]]) -> Iterator[tuple[int, Sums]]:
+            return ((key[1], sums) for key, sums in _merge(map(itemgetter(1), pairs), FAN_IN))
+
+        # With the blocks on the left, tasks run where those are cached, and only the request travels.
+        slices, n_sums = self._frame.cartesian(request).mapPartitionsWithIndex(add_blocks), self._n_tasks
+        while n_sums > FAN_IN:
+            n_sums = math.ceil(n_sums / FAN_IN)
+            slices = _merged(slices, n_sums, n_slices, FAN_IN)
+        dealt = slices.keyBy(lambda part: part[0][1]).partitionBy(n_slices)
+        return dealt.mapPartitions(add_senders, preservesPartitioning=True)
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`. The result is checkpointed, so lineage does not pile up."""
         previous, self._frame = self._frame, self._frame.map(change).persist(StorageLevel.MEMORY_AND_DISK)
