@@ -17,6 +17,7 @@ from pyspark import RDD, StorageLevel
 
 from tagloom.learning.descent import Descent, log_convergence
 from tagloom.plans.blocks import Block, Blocks, Sums
+from tagloom.plans.parallel import return_freed_memory
 
 # Descents by their position.
 _Group = dict[int, Descent]
@@ -48,7 +49,10 @@ def minimize_on_executors(
         n_open, n_passes = _count_open(request), 0
         while n_open and n_passes < max_passes:
             n_passes += 1
-            sums = blocks.sliced_total(contribution, request, n_groups)
+            sums = blocks.sliced_total(contribution, request, n_groups).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(sums)
+            # Adding up within the tasks that take the steps would need a second Python worker on every core.
+            sums.count()
             # Both sides are partitioned alike, so the histories are not shuffled.
             together = groups.union(sums).partitionBy(n_groups)
             groups, request = _cached(together.mapPartitions(partial(_advance, finish), preservesPartitioning=True))
@@ -62,7 +66,7 @@ def minimize_on_executors(
             while held[0] is not groups:
                 held.pop(0).unpersist()
         log_convergence(len(descents), n_open, n_passes)
-        best = groups.values().flatMap(dict.items).mapValues(lambda descent: descent.best).collectAsMap()
+        best = groups.values().mapPartitions(_best_points).collectAsMap()
     finally:
         for cached in held:
             cached.unpersist()
@@ -90,7 +94,7 @@ def _count_open(request: RDD) -> int:
     return request.keys().map(len).sum()
 
 
-def _advance(finish: _Finish, pairs: Iterable[tuple[int, _Group | Sums]]) -> Iterator[tuple[int, _Group]]:
+def _advance(finish: _Finish, pairs: Iterable[tuple[int, _Group | Sums]]) -> Iterable[tuple[int, _Group]]:
     """Each group after one step. A group whose descents are all done gets no sums."""
     groups, sums = {}, {}
     for group_no, item in pairs:
@@ -100,7 +104,14 @@ def _advance(finish: _Finish, pairs: Iterable[tuple[int, _Group | Sums]]) -> Ite
         values, gradients = finish(_as_columns([descent.trial for descent in running]), *totals)
         for descent, value, gradient in zip(running, values.tolist(), gradients.T, strict=True):
             descent.advance(value, gradient.copy())
-    yield from groups.items()
+    return groups.items()
+
+
+def _best_points(groups: Iterable[_Group]) -> list[tuple[int, np.ndarray]]:
+    points = [(position, descent.best) for group in groups for position, descent in group.items()]
+    # Idle workers would otherwise keep what the histories have taken.
+    return_freed_memory()
+    return points
 
 
 def _as_columns(points: Sequence[np.ndarray]) -> np.ndarray:
