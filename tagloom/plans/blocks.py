@@ -1,6 +1,6 @@
 """Repeated passes over a training set, for iterative fits.
 
-The rows stay on the executors as cached blocks of NumPy arrays. A pass broadcasts the current parameters and
+The rows stay on the executors' disks as blocks of NumPy arrays. A pass broadcasts the current parameters and
 has every task add up its blocks' contributions. Those sums are cut into slices, which the executors merge in
 a tree, so the driver receives one sum of model size however many tasks there are. The passes run on an RDD,
 which spares them a query plan and a conversion of all blocks each. For fits of many passes, `sliced_total`
@@ -41,6 +41,9 @@ PIECE_BYTES = 2**17
 # The most partial sums that one task has to add.
 FAN_IN = 16
 
+# Spark weighs a growing cache entry only every 16 blocks, so a large training set would overrun the heap.
+# The operating system keeps these files in memory as far as there is room.
+_CACHE_LEVEL = StorageLevel.DISK_ONLY
 _MIN_TASKS = 2
 _MAX_SLICES = 4
 
@@ -123,7 +126,7 @@ class Blocks:
         self._frame = pieces.rdd.mapPartitions(_assembled)
 
     def __enter__(self) -> Blocks:
-        self._frame.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frame.persist(_CACHE_LEVEL)
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -179,7 +182,7 @@ class Blocks:
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by `change(block)`. The result is checkpointed, so lineage does not pile up."""
-        previous, self._frame = self._frame, self._frame.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        previous, self._frame = self._frame, self._frame.map(change).persist(_CACHE_LEVEL)
         self._frame.checkpoint()
         self._frame.count()
         previous.unpersist()

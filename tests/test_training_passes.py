@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tagloom.features.vectors import Shape, backward, feature_block
@@ -58,6 +59,24 @@ def test_large_blocks_are_stored_in_small_rows_and_come_back_whole(spark, monkey
     assert max(widest) < 2**18
 
 
+def test_blocks_are_cached_off_the_heap_and_read_only_once(spark, monkeypatch):
+    persist, levels, n_reads = RDD.persist, [], spark.sparkContext.accumulator(0)
+
+    def noted(rdd, level):
+        levels.append(level)
+        return persist(rdd, level)
+
+    monkeypatch.setattr(RDD, "persist", noted)
+    monkeypatch.setattr(blocks, "return_freed_memory", lambda: n_reads.add(1))
+    with blocks.Blocks(spark.range(0, 10, 1, 2), lambda batch: np.array([len(batch)])) as packed:
+        n_reads.value = 0
+        totals = [packed.total(lambda block, _: (block,)) for _ in range(2)]
+        packed.update(lambda block: block * 3)
+        totals.append(packed.total(lambda block, _: (block,)))
+    assert [total.item() for (total,) in totals] == [10, 10, 30] and n_reads.value == 2
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, True)] * 2
+
+
 def test_a_pass_fills_all_cores_in_its_last_wave_too(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 1)
     monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 10)
