scan_licences (op2): cut each text into words once, and cheaply

Symptom: The licence scan took 431 CPU seconds a GB on 0.51 GB of documents, although it shuffles nothing.
Evidence: The IDF pass (104 s of JVM CPU) and the match pass (113 s) each lowered every text with translate and cut it with a regex class of ranges; the match pass then walked every word of every text.
Fix: Tokenise in one pass, with lower() where it gives the same matches and a class of single characters, and store only the id, the word count and the template words. The IDF and the positional index read that narrow table.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 710 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6424 -> 885 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.14 GB, longest task 73 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 324 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -55,7 +55,7 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licences that it states. The base columns cover plain family names alone."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     names = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
-    return licences.scan_licences(docs, FAMILY_NAMES + NOTICES).select(
+    return licences.scan_licences(docs, FAMILY_NAMES + NOTICES, keep=["doc_id"]).select(
         "doc_id",
         "n_words",
         F.size(names).cast("bigint").alias("n_base"),

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import constant, strings
+from tagloom.functions.text import lower_case
 from tagloom.llm.licence_templates import STANDARD_TEMPLATES, Template
 from tagloom.llm.words import ALPHANUMERIC
 from tagloom.plans.bounded import TooLargeError
 from tagloom.plans.joins import unused_name
+from tagloom.plans.storage import stored
 
 # The index travels inside the query plan, which this bound keeps small.
 MAX_TEMPLATE_WORDS = 100_000
@@ -30,6 +32,8 @@ POSTINGS_PER_TEMPLATE = 3
 # A vote is one number: the start above these bits, and the template in them.
 _TEMPLATE_BITS = 20
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Java looks up the single characters of a class in a table, but tests its ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(ALPHANUMERIC, chr(code)))
 _POSTINGS_TYPE = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES_TYPE = (
     "array<struct<label: string, n_postings: int, words: array<struct<word: string, offset: int, share: double>>,"
@@ -38,7 +42,11 @@ _TEMPLATES_TYPE = (
 
 
 def scan_licences(
-    docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, min_coverage: float = 0.6, slack: int = 4
+    docs: DataFrame,
+    templates: Sequence[Template] = STANDARD_TEMPLATES,
+    min_coverage: float = 0.6,
+    slack: int = 4,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add `n_words`, `matches`, the sorted distinct `labels` and `score`, the best coverage of a match or else 0.
 
@@ -47,34 +55,43 @@ def scan_licences(
     overlap. A null or empty text has no words and no matches, and repeated rows get equal results. Of key phrases or
     words with equal IDF, the first counts as the rarest. A very long text is scanned whole by one task, and an empty
     table stays empty.
+
+    By default all columns stay, and the texts are read twice: for the IDF and for the matches. If `keep` names the
+    columns that are to stay, the texts are read once, and those columns are stored with the template words found.
     """
     wordings = [_split(template.wording) for template in templates]
     if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise TooLargeError(f"the templates have more than {MAX_TEMPLATE_WORDS:,} words")
-    idf = inverse_document_frequencies(docs, sorted({word for wording in wordings for word in wording}))
-    index = _Index(templates, idf, slack)
+    vocabulary, found = sorted({word for wording in wordings for word in wording}), unused_name()
+    rows = docs.withColumn(found, _template_words(templates, vocabulary))
+    if keep is not None:
+        rows = stored(rows.select(*keep, found))
+    index = _Index(templates, inverse_document_frequencies(rows, vocabulary, F.col(found)["present"]), slack)
 
     def scan(words: Column) -> Column:
         matches = F.transform(index.candidates(words), lambda vote: index.verify(words, vote))
-        covered = F.filter(matches, lambda match: match["coverage"] >= min_coverage)
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), F.sort_array(covered).alias("matches"))
+        return F.sort_array(F.filter(matches, lambda match: match["coverage"] >= min_coverage))
 
     result = unused_name()
-    matches = F.col(result)["matches"]
+    matches = F.col(result)
     columns = {
-        "n_words": F.col(result)["n_words"],
+        "n_words": F.col(found)["n_words"],
         "matches": matches,
         "labels": F.sort_array(F.array_distinct(matches["label"])),
         "score": F.coalesce(F.array_max(matches["coverage"]), F.lit(0.0)),
     }
-    return docs.withColumn(result, _let(_words(), scan)).withColumns(columns).drop(result)
+    words = F.split(F.col(found)["outline"], " ")
+    return rows.withColumn(result, _let(words, scan)).withColumns(columns).drop(found, result)
 
 
-def inverse_document_frequencies(docs: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
-    """The smoothed IDF of some words over all documents."""
+def inverse_document_frequencies(
+    docs: DataFrame, vocabulary: Sequence[str], present: Column | None = None
+) -> dict[str, float]:
+    """The smoothed IDF of some words over all documents. `present` lists each one's distinct such words, if known."""
+    if present is None:
+        present = F.array_intersect(_words(vocabulary), strings(vocabulary))
     # The empty string, which is no word, counts the documents in the same pass.
-    present = F.array_append(F.array_intersect(_words(), strings(vocabulary)), "")
-    n_docs = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    n_docs = dict(docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + n_docs.get("", 0)) / (1 + n_docs.get(word, 0))) for word in vocabulary}
 
 
@@ -158,10 +175,40 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words() -> Column:
+def _template_words(templates: Sequence[Template], vocabulary: Sequence[str]) -> Column:
+    """All that the scan needs of a text: `n_words`, the distinct template words `present`, and its `outline`.
+
+    The outline has the text's words between single spaces, with those of no template left blank. It is empty if the
+    text lacks a word of every template's key phrases, because nothing can match then.
+    """
+    key_words = [_split(" ".join(template.key_phrases or [template.wording])) for template in templates]
+
+    def describe(words: Column, present: Column) -> Column:
+        def are_present(needed: Column) -> Column:
+            return F.forall(needed, lambda word: F.array_contains(present, word))
+
+        may_match = F.exists(constant(key_words, "array<array<string>>"), are_present)
+        outline = F.array_join(F.transform(words, lambda word: F.when(word.isin(vocabulary), word).otherwise("")), " ")
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            present.alias("present"),
+            F.when(may_match, outline).otherwise("").alias("outline"),
+        )
+
+    def of_words(words: Column) -> Column:
+        return _let(F.array_intersect(words, strings(vocabulary)), lambda present: describe(words, present))
+
+    return _let(_words(vocabulary), of_words)
+
+
+def _words(vocabulary: Sequence[str]) -> Column:
+    """The words of a text. One equals a word of the `vocabulary` just if they differ at most in the case of A-Z."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"{ALPHANUMERIC}+"), 0)
+    if all(word.isascii() for word in vocabulary):
+        # Lowering all letters is much faster, and only the Kelvin sign could thereby turn a word into an ASCII one.
+        lowered = F.when(text.contains("\N{KELVIN SIGN}"), lowered).otherwise(lower_case(text))
+    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
 def _split(wording: str) -> list[str]:

@@ -63,3 +63,30 @@ def test_of_equally_rare_key_phrases_the_first_gives_the_position(spark):
     docs = spark.createDataFrame([("so one two three four",)], "text string")
     templates = [Template("own", "one two three four", phrases) for phrases in (("one", "four"), ("four", "one"))]
     assert [match[:2] for match in scan_licences(docs, templates).first().matches] == [(1, 0), (4, 1)]
+
+
+def test_the_job_does_not_read_the_texts_again_after_weighing_their_words(spark, tiny_dir):
+    scanned = jobs.scan_licences(spark, tiny_dir)
+    assert not any("documents.parquet" in path for path in scanned.inputFiles())
+    assert not any(node in physical_plan(scanned) for node in ("regexp_extract_all", "Python", "Exchange"))
+
+
+def test_naming_the_columns_to_keep_changes_no_result(spark, tmp_path):
+    documents = [(1, MIT_NOTICE), (1, "by CC, not the MIT-License"), (None, "cc by"), *ODD_DOCUMENTS]
+    docs = jobs.read_table(spark, write_tables(tmp_path, documents=documents), "documents")
+    narrow = scan_licences(docs, keep=["doc_id"])
+    assert narrow.columns == ["doc_id", "n_words", "matches", "labels", "score"]
+    assert in_order(narrow.collect()) == in_order(scan_licences(docs).select(narrow.columns).collect())
+    labelled = narrow.where("score > 0").select("doc_id", "labels")
+    assert in_order(labelled.collect()) == [(1, ["mit"]), (1, ["mit"]), (None, ["cc-by"])]
+    assert scan_licences(docs.limit(0), keep=["doc_id"]).isEmpty()
+
+
+@pytest.mark.parametrize(("wording", "matching"), [("kit", [0, 5]), ("Été", [3])])
+def test_only_the_case_of_a_to_z_is_ignored(spark, wording, matching):
+    # The last two texts are made up to be invalid UTF-8.
+    texts = [*map(str.encode, ["É KIT", "\N{KELVIN SIGN}it", "Kİt", "ÉTé", "été"]), b"\xe2 KIT \xf0", b"\xe2kit"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text binary")
+    rows = sorted(scan_licences(docs, [Template("own", wording)], keep=["doc_id"]).collect())
+    assert [row.doc_id for row in rows if row.labels] == matching
+    assert [row.n_words for row in rows] == [2, 1, 1, 1, 1, 3, 1]
