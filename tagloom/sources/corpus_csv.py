ingest_corpus_csv: let small CSV files share a task

Symptom: Landing 3,000 small CSV files took 2,720 CPU seconds a GB, far more than parsing them needs.
Evidence: Spark charges 4 MB for opening a file, so the size check, the parse and the four table writes each ran about 750 tasks of four files, and reading the landed tables back took 295 more.
Fix: Read the folder in a sibling session that charges 64 KB a file, unless the caller has set that cost. Tasks fill up to the usual split size, so their number still follows the data.
Effect: at 1 GB of input CPU 1268 -> 998 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 56 -> 66 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5009 -> 3693 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.05 GB, longest task 338 -> 330 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1595 -> 1040 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 99 -> 70 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,7 +19,7 @@ from tagloom.plans.bounded import collect_bounded, distribute
 from tagloom.plans.joins import look_up
 from tagloom.plans.running import running_totals
 from tagloom.plans.storage import checkpoint, stored
-from tagloom.sources.csv_files import EMPTY_FILE, deliveries, file_id, literal_paths, read_csv_files
+from tagloom.sources.csv_files import EMPTY_FILE, deliveries, file_id, literal_paths, packing_session, read_csv_files
 from tagloom.sources.csv_splits import split_records
 from tagloom.sources.listing import listed_files
 from tagloom.sources.tables import LABELLED, UNLABELLED
@@ -56,7 +56,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     with listed_files(spark, folder) as listed:
         unread = checkpoint(_rejected_files(deliveries(listed)).repartition("path"))
-    return _parse(read_csv_files(spark, folder)).unionByName(unread)
+    return _parse(read_csv_files(packing_session(spark), folder)).unionByName(unread)
 
 
 def read_delivered_records(spark: SparkSession, delivered: pa.Table) -> DataFrame:

@@ -8,12 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.session import session_with
 from tagloom.sources.outputs import write_output
 
 DELIVERY_SCHEMA = "path string, length bigint, reason string"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 EMPTY_FILE, HIDDEN_FILE = "empty file", "name begins with _ or ."
 
+# When it fills a task, Spark adds this much to the size of each file. Its default of 4 MB takes far longer to parse
+# than a file takes to open, and leaves the tasks of small files nearly empty.
+FILE_OPEN_BYTES = 64 * 2**10
+
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 # What Spark and this library leave beside the files that they write.
 _BOOKKEEPING = r"/_temporary/|/_SUCCESS$|/_[^/]*\.tagloom$|/\.[^/]*\.crc$|\._COPYING_$"
 
@@ -23,6 +29,13 @@ def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.load(paths, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
 
 
+def packing_session(spark: SparkSession) -> SparkSession:
+    """A session in which many small files share a task. An open cost that the caller has set holds."""
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        return spark
+    return session_with(spark, {_OPEN_COST_SETTING: FILE_OPEN_BYTES})
+
+
 def deliveries(listed: DataFrame) -> DataFrame:
     """The delivered ones among `listed_files`. Those that Spark's readers pass over in silence have a `reason`."""
     reason = F.when(F.col("name").rlike("/[_.]"), HIDDEN_FILE).when(F.col("length") == 0, EMPTY_FILE)

@@ -12,6 +12,7 @@ import pytest
 from tagloom.jobs.audit import audit_corpus, ingest_corpus_csv, ingest_csv_folder
 from tagloom.jobs.streams import stream_ingest_csv
 from tagloom.jobs.text import preprocess_corpus
+from tagloom.plans.parallel import n_partitions
 from tagloom.session import session_with
 from tagloom.sources import corpus_csv, files, listing
 from tagloom.sources.corpus_csv import read_records
@@ -93,6 +94,26 @@ def test_large_files_are_split_across_tasks_with_the_same_result(spark, dirty_di
     assert rows_of(read_records(session_with(spark, tiny_splits), str(tmp_path))) == whole
 
 
+def test_small_files_share_tasks_and_output_files_and_odd_ones_keep_their_rows(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    cores = spark.sparkContext.defaultParallelism
+    contents = ["", "Other,Header\n1,2\n", *["Unique ID,Type,Text\n,NA,\n7,a\n7,a\n1,2,3,4\n"] * (20 * cores)]
+    for number, content in enumerate(contents):
+        (inbox / f"file_id={number}.csv").write_text(content)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8m"})
+
+    accepted = ingest_csv_folder(session, str(inbox), tmp_path / "out")
+    assert len(list(tmp_path.glob("out/unlabelled_docs.parquet/part-*"))) <= 2 * cores
+    numbers, records = range(2, len(contents)), [(1, None, None, None), (2, "7", "a", None), (3, "7", "a", None)]
+    assert rows_of(accepted.drop("corpus", "labels")) == [(number, *own) for number in numbers for own in records]
+    ledger = [(0, "rejected", 0, 0), (1, "rejected", 0, 0), *((number, "unlabelled", 3, 1) for number in numbers)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/file_ledger.parquet")) == ledger
+
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    assert n_partitions(read_records(session, str(inbox))) >= len(numbers)
+
+
 def test_every_delivered_file_gets_one_ledger_row_in_a_batch_and_in_a_stream(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_csv, "MAX_UNSPLIT_BYTES", 50)
     (inbox := tmp_path / "inbox").mkdir()
