group_near_duplicates (op7): filter rows before the joins shuffle them

Symptom: Shuffle grew faster than the corpus: 117 MB on 0.10 GB and 777 MB on 0.51 GB, a power of 1.18.
Evidence: The bucket join shuffled all 9.4 million placements (158 MB), though nine in ten sit alone in their bucket. Once a pool was crowded, two more joins each shuffled all 35,900 candidate texts (73 MB) to reach 2,338 of them.
Fix: Pass the placements through the bounded Bloom filter of the shared buckets before the salted join, and pick out the crowd's texts once for all later comparisons.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 702 -> 616 s, shuffle 1.05 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.89 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 3221 -> 2512 s, shuffle 13.45 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 26.68 -> 25.15 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 672 -> 573 s, shuffle 0.67 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -24,7 +24,7 @@ from tagloom.llm.joins import fingerprint
 from tagloom.llm.prefix_filter import possible_partners
 from tagloom.llm.shingles import band_keys, fast_sketches, shingle_sets, similar_pairs
 from tagloom.llm.words import map_texts, struct_array, text_column
-from tagloom.plans.joins import look_up, salted_look_up, unused_name
+from tagloom.plans.joins import look_up, possible_matches, salted_look_up, unused_name
 from tagloom.plans.storage import stored
 
 # Random tiles only have to connect copies, so they are this many times smaller than the others.
@@ -124,7 +124,9 @@ class NearDuplicates:
             return components
 
         crowd = look_up(members, "pool", crowded, "inner").select("node", "n_bytes").distinct()
-        members = possible_partners(stored(_rooted(crowd, components).join(texts, "node")), *self._similarity)
+        # From here on only the crowd is compared, so no later join has to shuffle the other texts.
+        texts = stored(look_up(texts, "node", stored(_rooted(crowd, components)), "inner"))
+        members = possible_partners(texts, *self._similarity)
         if members.isEmpty():
             return components
         # A group of copies that was too thinly spread over its first pool fills its new one.
@@ -179,7 +181,7 @@ class NearDuplicates:
         # The tiles of a pool go to the tasks in turn. By hash, some tasks would get several and others none.
         n_tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         task = F.pmod(F.hash("pool", F.shiftright("tile", 32)) + F.col("tile"), F.lit(n_tasks)).cast("int")
-        filled = placed.select(task.alias("task"), "pool", "tile", "node").join(texts, "node")
+        filled = placed.select(task.alias("task"), "pool", "tile", "node").join(texts.select("node", "text"), "node")
         tiles = filled.repartitionById(n_tasks, "task").groupBy("task", "pool", "tile")
         return stored(tiles.applyInArrow(span_tile, LINK_SCHEMA))
 
@@ -225,7 +227,9 @@ def _suspects(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with the `leaders` of their buckets: the smallest node of each."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    sharing = salted_look_up(placed, "bucket", buckets.where(F.col("n") > 1).drop("n"), "inner")
+    shared = stored(buckets.where(F.col("n") > 1).drop("n"))
+    # Most buckets hold a single node. The filter keeps their rows out of the join's shuffle.
+    sharing = salted_look_up(possible_matches(placed, "bucket", shared, shared.count()), "bucket", shared, "inner")
     led = sharing.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
     return stored(led.join(nodes.select("node", "digest", "n_bytes"), "node"))
 

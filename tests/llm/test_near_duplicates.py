@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tagloom.llm import near_duplicates
 from tagloom.llm.jobs import group_near_duplicates, read_table
 from tagloom.llm.near_duplicates import NearDuplicates
 from tagloom.llm.prefix_filter import possible_partners
@@ -102,6 +103,35 @@ def test_templated_texts_take_linear_work_and_lose_no_link(spark, monkeypatch):
     assert tile_rows[1] <= 4.5 * tile_rows[0]
 
 
+def test_joins_leave_out_lone_buckets_and_the_texts_outside_a_crowd(spark, tmp_path, monkeypatch):
+    rng, n_placed, n_texts, links = random.Random(25), [], [], NearDuplicates._links
+
+    def counted_join(placed, *others):
+        n_placed.append(placed.count())
+        return joins.salted_look_up(placed, *others)
+
+    def counted_links(self, placed, texts):
+        n_texts.append(texts.count())
+        return links(self, placed, texts)
+
+    monkeypatch.setattr(near_duplicates, "salted_look_up", counted_join)
+    monkeypatch.setattr(NearDuplicates, "_links", counted_links)
+    star, lone = prose(rng, 100), [prose(rng, 50) for _ in range(400)]
+    crowd, twins = [star, *(star + prose(rng, 20) for _ in range(40))], [text[:-1] for text in lone[:10]]
+    documents = [*enumerate(map(" ".join, crowd + lone + twins)), *ODD_DOCUMENTS]
+    search = NearDuplicates(shingle_words=2, tile_docs=10)
+    found = search.find(read_table(spark, write_tables(tmp_path, documents=documents), "documents"))
+    assert in_order(found.collect()) == expected_rows(documents, 2)
+    assert n_placed[0] < 0.2 * search.n_bands * len(documents)
+    assert max(n_texts[1:]) <= len(crowd) < n_texts[0]
+
+
+@pytest.mark.parametrize("rows", [[], ODD_DOCUMENTS], ids=["empty", "odd"])
+def test_a_table_without_a_shared_bucket_keeps_its_rows(spark, tmp_path, rows):
+    found = group_near_duplicates(spark, write_tables(tmp_path, documents=rows))
+    assert in_order(found.collect()) == expected_rows(rows, 2)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark, tmp_path, documents):
     docs = read_table(spark, write_tables(tmp_path, documents=documents), "documents")
     kept = {doc_id for doc_id, *_, is_kept in expected_rows(documents, 5) if is_kept}
