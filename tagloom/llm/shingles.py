group_near_duplicates (op7): fill sketches on NumPy's fast path

Symptom: Sketching was the costliest stage, with 61 s of task time on 0.51 GB of documents.
Evidence: A profile put most of it in np.minimum.at. The sketch array had the type ulonglong and the values uint64, which sends that call down its slow, casting path.
Fix: Create the sketch array as uint64. The sketches stay the same bit for bit.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 702 -> 616 s, shuffle 1.05 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.89 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 135 -> 134 MB; at 6 GB of input CPU 3221 -> 2512 s, shuffle 13.45 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 26.68 -> 25.15 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 672 -> 573 s, shuffle 0.67 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -55,7 +55,8 @@ def fast_sketches(sets: ShingleSets, n_bins: int) -> np.ndarray:
     full, which takes O(size + n_bins log n_bins) work. Two sketches agree in a bin with a probability equal to the
     Jaccard similarity, and the number of agreeing bins obeys Chernoff bounds, also for small sets.
     """
-    sketches = np.full((len(sets.sizes), n_bins), _EMPTY)
+    # Left to itself NumPy picks `ulonglong`, and `minimum.at` is only fast on the very type of the values.
+    sketches = np.full((len(sets.sizes), n_bins), _EMPTY, np.uint64)
     shingles, owners, unfilled, done = sets.shingles, sets.owners, np.flatnonzero(sets.sizes), 0
     while unfilled.size:
         n_rounds = min(max(1, _PLACEMENTS_PER_STEP // len(shingles)), 2 * n_bins - done)

@@ -58,6 +58,12 @@ def test_sketches_fill_every_bin_and_concentrate_around_the_similarity(size):
     assert (band_keys(larger, 40) == band_keys(smaller, 40)).mean() == pytest.approx(0.8**6, abs=0.02)
 
 
+def test_sketches_have_the_type_of_their_shingles_and_an_empty_set_fills_no_bin():
+    sketches = fast_sketches(ShingleSets(np.array([0, 2**63, 2**64 - 1], np.uint64), np.array([0, 3])), 12)
+    assert sketches.dtype.type is np.uint64
+    assert sketches[0].min() == 2**64 - 1 and sketches[1].max() < 2**63
+
+
 def test_groups_equal_brute_force(spark, tmp_path, tiny_dir, documents):
     documents = documents + [(doc_id + 1_000, text) for doc_id, text, *_ in read_rows(tiny_dir, "documents")]
     found = group_near_duplicates(spark, write_tables(tmp_path, documents=documents))
